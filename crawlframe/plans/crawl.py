@@ -85,7 +85,7 @@ def _split_by_depth(queue: DataFrame, cross_domain: bool) -> tuple[DataFrame, Da
 
 
 def _run_wave(due: DataFrame, waiting: DataFrame | None, web: Web, state: CrawlState, cross_domain: bool) -> None:
-    outcomes = web.visit(due, f"step-{state.version()}", with_links=True)
+    outcomes = web.visit(due, state.next_step(), with_links=True)
     offers = outcomes.where("outcome = 'fetched'").select(
         F.explode(urls.in_scope("url", "targets", cross_domain)).alias("url"), F.expr("depth + 1 AS depth")
     )

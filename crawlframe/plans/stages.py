@@ -44,7 +44,7 @@ def fetch(web: Web, state: CrawlState, queue: DataFrame | None = None) -> None:
     gated = apply_robots(todo, web.policies(todo))
     allowed = gated.where("allowed").withColumn("ready_at", F.current_timestamp())
     schedule = politeness_slots(allowed, "ready_at", ["depth", "url"])
-    outcomes = materialize(classify_outcomes(gated, web.request(schedule, f"step-{state.version()}")))
+    outcomes = materialize(classify_outcomes(gated, web.request(schedule, state.next_step())))
     records = fetch_records(outcomes, web.responses())
     state.commit(append={**records, "parser_queue": records["claim_checks"], "schedule": schedule}, clear=drained)
 

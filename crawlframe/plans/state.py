@@ -40,6 +40,10 @@ class CrawlState(Store):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder, TABLES)
 
+    def next_step(self) -> str:
+        """A name for the coming fetch step that stays the same until the step's outcomes are stored."""
+        return f"after-{self.last_written('unfiled', 'outcomes') or 'start'}"
+
     def take_over(
         self,
         visited: DataFrame | None = None,

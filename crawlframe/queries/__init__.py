@@ -3,3 +3,20 @@
 A job that stores something takes a `folder` as well. Without one it works in a fresh folder under
 `spark.checkpoint.dir`, which lasts as long as the application.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from crawlframe.queries import archiving, crawling, learning, linking, monitoring, parsing, queueing, streams
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name."""
+    return {
+        name: job
+        for module in (crawling, queueing, parsing, archiving, monitoring, linking, learning, streams)
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
