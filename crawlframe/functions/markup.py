@@ -24,17 +24,17 @@ _WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not
 _SPACE = r"\t\n\f\r "
 _NAME_END = rf"(?=[{_SPACE}/>])"
 _EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
-_VALUE = rf"""(?>"[^"]*+"?|'[^']*+'?|[^{_SPACE}>]*+)"""
+_VALUE = rf"""(?>"[^"]*"?|'[^']*'?|[^{_SPACE}>]*)"""
 _ATTRIBUTE = rf"[^{_SPACE}/>][^{_SPACE}/>=]*+(?:{_EQUALS}{_VALUE})?+"
-_ATTRIBUTES = rf"(?:[{_SPACE}]++|/(?!>)|{_ATTRIBUTE})*+"
-_TAG = rf"</?[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}(?:/?>|\z)"
-_COMMENT = r"<!--(?>-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?+)|<(?:[!?]|/(?=[^a-z]))[^>]*+>?+"
-_TEXT = r"(?:[^<]++|<(?![a-z!?]|/.))++"
+_ATTRIBUTES = rf"(?:[{_SPACE}]+|{_ATTRIBUTE}|/(?!>))*+"
+_TAG = rf"</?+[a-z][^{_SPACE}/>]*+(?>>|{_ATTRIBUTES}(?:/?>|\z))"
+_COMMENT = r"<!--(?>-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?+)|<(?:[!?]|/(?=[^a-z]))[^>]*+>?+"
+_TEXT = r"(?:[^<]+|<(?![a-z!?]|/.))++"
 
 # After `<!--`, a script may hold a nested `<script>...</script>` that does not end it.
 _SCRIPT_LT = rf"<(?!/script{_NAME_END})"
-_NESTED_SCRIPT = rf"<script{_NAME_END}(?:[^<\-]++|-(?!->)|{_SCRIPT_LT})*+(?:</script)?+"
-_SCRIPT = rf"(?:[^<]++|<!(?=--)(?:[^<\-]++|-(?!->)|{_NESTED_SCRIPT}|{_SCRIPT_LT})*+|{_SCRIPT_LT})*+"
+_NESTED_SCRIPT = rf"<script{_NAME_END}(?:[^<\-]+|-(?!->)|{_SCRIPT_LT})*+(?:</script)?+"
+_SCRIPT = rf"(?:[^<]+|<!(?=--)(?:[^<\-]+|-(?!->)|{_NESTED_SCRIPT}|{_SCRIPT_LT})*+|{_SCRIPT_LT})*+"
 
 
 def _opens(*names: str) -> str:
@@ -43,7 +43,7 @@ def _opens(*names: str) -> str:
 
 def _raw_element(name: str) -> str:
     """The start tag and content of an element that holds only text."""
-    content = {"script": _SCRIPT, "plaintext": ".*+"}.get(name, rf"(?:[^<]++|<(?!/{name}{_NAME_END}))*+")
+    content = {"script": _SCRIPT, "plaintext": ".*+"}.get(name, rf"(?:[^<]+|<(?!/{name}{_NAME_END}))*+")
     return rf"{_opens(name)}{_ATTRIBUTES}/?>{content}"
 
 
@@ -51,9 +51,10 @@ def _pattern(regex: str) -> str:
     return quote(f"(?is){regex}")
 
 
-_RAW_ELEMENT = rf"(?={_opens(*_RAW_TEXT)})(?:{'|'.join(map(_raw_element, _RAW_TEXT))})"
+_MAY_BE_RAW = rf"(?=<[{''.join(name[0] for name in _RAW_TEXT)}][{''.join(name[1] for name in _RAW_TEXT)}])"
+_RAW_ELEMENT = rf"{_MAY_BE_RAW}(?:{'|'.join(map(_raw_element, _RAW_TEXT))})"
 _TOKEN = rf"(?>{_TEXT}|{_RAW_ELEMENT}|{_TAG}|{_COMMENT})"
-_RAW_START_TAG = rf"{_opens(*_RAW_TEXT)}{_ATTRIBUTES}/?>"
+_RAW_START_TAG = rf"{_MAY_BE_RAW}{_opens(*_RAW_TEXT)}{_ATTRIBUTES}/?>"
 _ANCHOR_TAG = rf"{_opens('a')}{_ATTRIBUTES}>"
 _UP_TO_ANCHOR = rf"\G(?:(?!{_opens('a')}){_TOKEN})*+"
 
@@ -69,6 +70,7 @@ _TEXT_TOKENS = _pattern(rf"\G(?:(?!{_RAW_START_TAG})(?>{_TAG}|{_COMMENT}))*+({_T
 _FIRST_TITLE = _pattern(rf"\A(?:(?!{_opens('title')}){_TOKEN})*+({_raw_element('title')})")
 _LEADING_TAG = _pattern(rf"\A{_TAG}")
 _ONLY_A_TAG = _pattern(rf"\A{_TAG}\z")
+_UNTIDY_SPACE = quote(r"(?! [!-~])\p{IsWhite_Space}+")
 _IS_RAW_TEXT = _pattern(r"\A<[a-z]")
 _IS_HIDDEN = _pattern(rf"\A{_opens(*_HIDDEN)}")
 _IS_UNDECODED = _pattern(rf"\A{_opens(*_HIDDEN, *_VERBATIM)}")
@@ -136,7 +138,7 @@ def _visible_text(html: str) -> str:
 
 
 def _collapsed(text: str) -> str:
-    return rf"trim(regexp_replace({text}, '\\p{{IsWhite_Space}}++', ' '))"
+    return f"trim(regexp_replace({text}, {_UNTIDY_SPACE}, ' '))"
 
 
 def _with_line_feeds(text: str) -> str:

@@ -4,6 +4,7 @@ Spark's `parse_url` drops ports and rejects addresses that are common on the web
 host, a space in the path), and `url_decode` reads `+` as a space, so URLs are split by regular expressions.
 """
 
+from itertools import takewhile
 from string import ascii_letters, digits
 
 from pyspark.sql import Column
@@ -30,9 +31,12 @@ _VALID = quote(
 )
 _HOST = quote(rf"\A(?:{_SCHEME})?+//{_USER_INFO}([^/?#]*+)")
 
-# Each part keeps its delimiter, so that an absent part differs from an empty one.
-_PARTS = quote(rf"\A((?:{_SCHEME})?+)((?://[^/?#]*+)?+)([^?#]*+)([^#]*+)")
-_PART_GROUPS = {"scheme": 1, "authority": 2, "path": 3, "query": 4}
+# Nine URLs in ten have this form. They are valid and can be cut at their slashes, which is much faster.
+_PLAIN_ORIGIN = r"https?://[\w.\-]+"
+_PLAIN = quote(rf"\A{_PLAIN_ORIGIN}(?>/[&-~]*)?\z")
+
+# In order of appearance. Each part keeps its delimiter, so that an absent part differs from an empty one.
+_PARTS = {"scheme": f"(?:{_SCHEME})?", "authority": "(?://[^/?#]*)?", "path": "[^?#]*", "query": "[^#]*"}
 
 # A path made of these characters alone counts as properly encoded.
 _ENCODED_PATH = quote(r"\A[A-Za-z0-9%\-_.~!$&'()*+,/:;=@\[\]]*+\z")
@@ -41,8 +45,8 @@ _SPARED = ascii_letters + digits + "-_.~$&+,/:;=@"
 _OPAQUE = quote(rf"\A{_SCHEME}(?!/)")
 
 # Most links need neither encoding nor dot-segment removal and skip the general algorithm.
-_TIDY_TAIL = rf"(?:/(?!\.)|[\w\-.~+,=]++|{_ESCAPE})*+(?:\?[^#{_CONTROL}]*+)?+(?:#[^%]*+)?+\z"
-_TIDY_ABSOLUTE = quote(rf"\Ahttps?://[\w\-.]++{_AUTHORITY_END}{_TIDY_TAIL}")
+_TIDY_TAIL = rf"(?:[\w\-.~+,=()]+|/(?!\.)|{_ESCAPE})*+(?:\?[^#{_CONTROL}]*)?+(?:#[^%]*)?+\z"
+_TIDY_ABSOLUTE = quote(rf"\A{_PLAIN_ORIGIN}{_AUTHORITY_END}{_TIDY_TAIL}")
 _TIDY_ROOTED = quote(rf"\A(?=/(?!/)){_TIDY_TAIL}")
 
 
@@ -52,12 +56,13 @@ def is_valid(url: str) -> Column:
     Invalid are: a control character before the fragment, a broken `%` escape outside the query, a space in
     the authority, a port that is not a number, and a colon in the first segment of a scheme-less path.
     """
-    return F.expr(f"{url} RLIKE {_VALID}")
+    return F.expr(f"{url} RLIKE {_PLAIN} OR {url} RLIKE {_VALID}")
 
 
 def scheme(url: str) -> Column:
     """The lower-case scheme; empty when absent, null for an invalid URL."""
-    return F.expr(f"if({url} RLIKE {_VALID}, replace({ascii_lower(_part(url, 'scheme'))}, ':'), NULL)")
+    general = f"replace({ascii_lower(_part(url, 'scheme'))}, ':')"
+    return F.expr(_if_valid(url, general, if_plain=f"substring_index({url}, ':', 1)"))
 
 
 def host(url: str) -> Column:
@@ -136,17 +141,23 @@ def canonical(url: str) -> Column:
     parameters = f"""array_sort(filter(split(substr({_part(url, 'query')}, 2), '&'),
         _parameter -> _parameter != '' AND NOT startswith(_parameter, 'utm_')))"""
     return F.expr(f"""concat(
-        {let('_site', ascii_lower(f'regexp_extract({url}, {_HOST}, 1)'), site)},
+        {let('_site', ascii_lower(_host(url)), site)},
         regexp_replace({_part(url, 'path')}, '/(index[.]html)?\\\\z', ''),
         {let('_kept', parameters, "if(size(_kept) = 0, '', concat('?', array_join(_kept, '&')))")})""")
 
 
 def _part(url: str, name: str) -> str:
-    return f"regexp_extract({url}, {_PARTS}, {_PART_GROUPS[name]})"
+    before = "".join(_PARTS[other] for other in takewhile(lambda other: other != name, _PARTS))
+    return f"regexp_extract({url}, {quote(f'{before}({_PARTS[name]})')}, 1)"
+
+
+def _if_valid(url: str, general: str, if_plain: str) -> str:
+    return f"CASE WHEN {url} RLIKE {_PLAIN} THEN {if_plain} WHEN {url} RLIKE {_VALID} THEN {general} END"
 
 
 def _host(url: str) -> str:
-    return f"if({url} RLIKE {_VALID}, regexp_extract({url}, {_HOST}, 1), NULL)"
+    between_slashes = f"substring_index(substring_index({url}, '/', 3), '/', -1)"
+    return _if_valid(url, f"regexp_extract({url}, {_HOST}, 1)", if_plain=between_slashes)
 
 
 def _resolve_all(base: str, hrefs: str) -> str:
@@ -156,7 +167,7 @@ def _resolve_all(base: str, hrefs: str) -> str:
         WHEN _href RLIKE {_TIDY_ROOTED} THEN concat(_origin, substring_index(_href, '#', 1))
         WHEN _href RLIKE {_TIDY_ABSOLUTE} THEN substring_index(_href, '#', 1)
         WHEN _href RLIKE {_VALID} THEN {_resolve_any(base, '_href')} END)"""
-    return let("_origin", f"if({base} RLIKE {_VALID}, {origin}, NULL)", targets)
+    return let("_origin", _if_valid(base, origin, if_plain=f"substring_index({base}, '/', 3)"), targets)
 
 
 def _resolve_any(base: str, href: str) -> str:

@@ -47,21 +47,22 @@ def click_depth(candidates: DataFrame) -> DataFrame:
 
 
 def _search_in_task(site: pa.Table) -> pa.Table:
-    targets, routes = defaultdict(list), {}
-    for link in site.to_pylist():
-        targets[link["parent_url"]].append(link["url"])
-        for url, is_home in ((link["parent_url"], link["from_home"]), (link["url"], link["to_home"])):
-            routes[url] = {"url": url, "host": link["host"], "clicks": 0 if is_home else None}
-    level = [url for url, route in routes.items() if route["clicks"] == 0]
+    links, targets = site.to_pydict(), defaultdict(list)
+    for parent_url, url in zip(links["parent_url"], links["url"]):
+        targets[parent_url].append(url)
+    is_home = dict(zip(links["parent_url"] + links["url"], links["from_home"] + links["to_home"]))
+    level = [url for url in is_home if is_home[url]]
+    clicks, via = dict.fromkeys(level, 0), {}
     while level:
         reached = []
         for via_url in sorted(level):
             for url in targets[via_url]:
-                if routes[url]["clicks"] is None:
-                    routes[url].update(clicks=routes[via_url]["clicks"] + 1, via_url=via_url)
+                if url not in clicks:
+                    clicks[url], via[url] = clicks[via_url] + 1, via_url
                     reached.append(url)
         level = reached
-    return pa.Table.from_pylist(list(routes.values()), _ROUTES)
+    routes = ((url, links["host"][0], clicks.get(url), via.get(url)) for url in is_home)
+    return pa.table(list(zip(*routes)), schema=_ROUTES)
 
 
 def _search_by_joins(links: DataFrame) -> DataFrame:

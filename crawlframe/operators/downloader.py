@@ -32,6 +32,7 @@ _ATTEMPT = pa.schema({
     "content_type": pa.string(),
     "error": pa.string(),
 })
+_ATTEMPTS_PER_STEP = 16
 _ATTEMPTS_PER_BATCH = 256
 
 
@@ -81,9 +82,9 @@ class Downloads(Store):
         super().__init__(spark, folder, {"attempts": f"batch string, {from_arrow_schema(_ATTEMPT).toDDL()}"})
 
     def attempts(self, batch: str | None = None) -> DataFrame:
-        """The attempts of one batch, or of all."""
-        attempts = self.read("attempts")
-        return attempts if batch is None else attempts.where(F.col("batch") == batch)
+        """All attempts, or those of one batch and of its parts, which are named `<batch>/<part>`."""
+        attempts, name = self.read("attempts"), F.col("batch")
+        return attempts if batch is None else attempts.where((name == batch) | name.startswith(f"{batch}/"))
 
 
 def fetch_urls(requests: DataFrame, client: Client, downloads: Downloads, batch: str = "default") -> DataFrame:
@@ -93,23 +94,14 @@ def fetch_urls(requests: DataFrame, client: Client, downloads: Downloads, batch:
     bounded size. Each pass is stored before the next begins: reading the result repeats no request, and
     neither does calling again with the same `batch`. A lost executor repeats the requests of its own tasks.
     """
-    spark = requests.sparkSession
     wanted = requests.where(urls.has_http_scheme("url")).where("host != ''").select("url", "host", "delay_ms")
     pending = unseen(wanted.distinct(), downloads.attempts(batch))
-    numbered = OrderedGroups.of(pending, ["host"], ["url"]).with_running(
-        position=Running("sum", "1", include_current=False)
-    )
-    planned, plan = materialize_measuring(
-        numbered.rows.selectExpr("*", f"position DIV {chunk_rows(spark)} AS pass_no"),
-        n_passes="coalesce(max(pass_no) + 1, 0)",
-    )
-    for pass_no in range(plan["n_passes"]):
+    for todo in _passes(pending):
         last_starts = downloads.attempts().groupBy("host").agg(F.max("start_ms").alias("last_start_ms"))
         attempts = (
-            planned.where(f"pass_no = {pass_no}")
-            .join(last_starts, "host", "left")
+            todo.join(last_starts, "host", "left")
             .selectExpr("url", "host", "delay_ms", "coalesce(last_start_ms + delay_ms, 0) AS free_ms")
-            .repartition(task_count(spark), "host")
+            .repartition(task_count(downloads.spark), "host")
             .sortWithinPartitions("host", "url")
             .mapInArrow(client.fetch_partition, from_arrow_schema(_ATTEMPT))
         )
@@ -117,22 +109,32 @@ def fetch_urls(requests: DataFrame, client: Client, downloads: Downloads, batch:
     return downloads.attempts(batch)
 
 
+def _passes(requests: DataFrame) -> list[DataFrame]:
+    """All requests, in parts that hold a bounded number of any one host's URLs."""
+    per_pass = chunk_rows(requests.sparkSession)
+    by_host = OrderedGroups.of(requests, ["host"], ["url"])
+    if by_host.n_rows <= per_pass:
+        return [by_host.rows] if by_host.n_rows else []
+    numbered = by_host.with_running(position=Running("sum", "1", include_current=False)).rows
+    planned, measured = materialize_measuring(
+        numbered.selectExpr("*", f"position DIV {per_pass} AS pass_no"), last_pass="max(pass_no)"
+    )
+    return [planned.where(f"pass_no = {pass_no}") for pass_no in range(measured["last_pass"] + 1)]
+
+
 def _backoff_ms(url: str, attempt: int) -> int:
     base = min(FIRST_BACKOFF_MS << attempt, MAX_BACKOFF_MS)
     return base + random.Random(f"{url}:{attempt}").randrange(base // 2)
 
 
 def _interleaved(sources: Iterable[Iterator[dict]], at_once: int) -> Iterator[dict]:
-    """Advance `at_once` blocking iterators side by side, holding one item of each in memory."""
-    sources = iter(sources)
+    """Advance `at_once` blocking iterators side by side, holding only a few items of each in memory."""
+    sources = (batched(source, _ATTEMPTS_PER_STEP) for source in sources)
     with ThreadPoolExecutor(at_once) as pool:
-        running = {pool.submit(next, source, None): source for source in islice(sources, at_once)}
+        running = {pool.submit(next, source, ()): source for source in islice(sources, at_once)}
         while running:
             for step in wait(running, return_when=FIRST_COMPLETED).done:
-                source, item = running.pop(step), step.result()
-                if item is None:
-                    source = next(sources, None)
-                else:
-                    yield item
-                if source is not None:
-                    running[pool.submit(next, source, None)] = source
+                source, items = running.pop(step), step.result()
+                if source := source if items else next(sources, None):
+                    running[pool.submit(next, source, ())] = source
+                yield from items

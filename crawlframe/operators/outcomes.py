@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions import urls
+from crawlframe.functions import markup, urls
 from crawlframe.operators.attempts import UNCAPTURED_STATUS, settle_attempts
-from crawlframe.operators.pages import with_targets
-from crawlframe.operators.skew import lookup
 
 # The dead-letter reasons of the queue's wire format.
 BAD_STATUS_REASON = "non-200 status code: "
@@ -18,19 +16,26 @@ OUTCOME_DETAILS = ("outcome", "status_code", "n_attempts", "reason", "store_key"
 _IS_FAILURE = "outcome IN ('fetch_failed', 'read_error', 'nil_body')"
 
 
-def settled_answers(responses: DataFrame, with_links: bool = False) -> DataFrame:
-    """The deciding attempt per URL, without its body; `with_links` adds the body's link `targets`."""
-    responses = responses.withColumn("has_body", F.col("body").isNotNull())
-    if not with_links:
-        return settle_attempts(responses, ["has_body"])
-    usable = responses.withColumn("body", F.expr("if(status_code = 200 AND error IS NULL, body, NULL)"))
-    return settle_attempts(with_targets(usable), ["has_body", "targets"])
+def settled_answers(responses: DataFrame) -> DataFrame:
+    """The deciding attempt per URL, with `has_body` in place of the body."""
+    return settle_attempts(responses.withColumn("has_body", F.col("body").isNotNull()), keep=["has_body"])
+
+
+def delivered_links(responses: DataFrame, cross_domain: bool) -> DataFrame:
+    """`(url, targets)`: the distinct link targets in scope of each URL whose deciding attempt gave a page."""
+    hrefs = F.when(F.expr("status_code = 200 AND error IS NULL"), markup.hrefs("body"))
+    return (
+        settle_attempts(responses.withColumn("hrefs", hrefs), keep=["hrefs"])
+        .where("hrefs IS NOT NULL")
+        .withColumn("targets", F.array_distinct(urls.resolve_all("url", "hrefs")))
+        .select("url", urls.in_scope("url", "targets", cross_domain).alias("targets"))
+    )
 
 
 def classify_outcomes(gated: DataFrame, answers: DataFrame) -> DataFrame:
-    """Give each row of `apply_robots` one `outcome`, with the dead-letter `reason` or the `store_key`."""
+    """Give each distinct URL from `apply_robots` one `outcome`, with the dead-letter `reason` or the `store_key`."""
     return (
-        lookup(gated, answers, "url", "left")
+        gated.join(answers, "url", "left")
         .withColumns({
             "outcome": F.expr("""CASE
                 WHEN host IS NULL THEN 'invalid_url'
@@ -56,12 +61,14 @@ def classify_outcomes(gated: DataFrame, answers: DataFrame) -> DataFrame:
 
 def fetched_pages(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
     """One archive write per fetched URL, holding the deciding body unchanged."""
-    wanted = outcomes.where("outcome = 'fetched'").select("url", "response_id", "store_key", "finished_at")
-    usable = responses.where("status_code = 200").select("url", "response_id", "body")
+    key = ["url", "response_id"]
+    fetched = outcomes.where("outcome = 'fetched'")
+    # Catalyst moves the semi-join down to the scan when few pages are wanted. Either way bodies shuffle once.
+    bodies = responses.where("status_code = 200").select(*key, "body").dropDuplicates(key)
     return (
-        lookup(usable, wanted.distinct(), ["url", "response_id"])
+        bodies.join(fetched, key, "left_semi")
+        .join(fetched.dropDuplicates(key), key)
         .selectExpr("response_id AS put_id", "store_key", "url", "finished_at AS saved_at", "body")
-        .distinct()
     )
 
 

@@ -78,6 +78,7 @@ class OrderedGroups:
     chunked: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    n_rows: int
     n_chunks: int
 
     @classmethod
@@ -87,10 +88,10 @@ class OrderedGroups:
         rows, measured = materialize_measuring(rows, rows="count(*)")
         n_chunks = min(math.ceil(measured["rows"] / chunk_rows(spark)), task_count(spark))
         if n_chunks <= 1:
-            return cls(rows.withColumn("_chunk", F.lit(0)), keys, order, 1)
+            return cls(rows.withColumn("_chunk", F.lit(0)), keys, order, measured["rows"], 1)
         # Range bounds come from a sample, so the chunk numbers are written down before anyone reads them.
         chunked = rows.repartitionByRange(n_chunks, *keys, *order).withColumn("_chunk", F.spark_partition_id())
-        return cls(materialize(chunked), keys, order, n_chunks)
+        return cls(materialize(chunked), keys, order, measured["rows"], n_chunks)
 
     @property
     def rows(self) -> DataFrame:

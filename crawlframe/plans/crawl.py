@@ -11,7 +11,7 @@ from crawlframe.operators.skew import lookup
 from crawlframe.plans import stages
 from crawlframe.plans.state import CrawlState
 from crawlframe.plans.web import LiveWeb, Web
-from crawlframe.sources.scratch import materialize, materialize_measuring
+from crawlframe.sources.scratch import materialize, scratch_scope
 
 
 def crawl(
@@ -49,52 +49,52 @@ def resume(
     """Work off both stored queues until nothing new appears, and return all outcomes.
 
     Pending claim checks are parsed first, against `archive` if their pages were stored elsewhere. The waves
-    move only URLs; bodies go into the state's `pages` by a single join at the end.
+    move only URLs; outcomes, pages, claim checks and dead letters are filed in one step at the end.
     """
     if not state.is_empty("parser_queue"):
         stages.parse(state, cross_domain, archive=archive)
     n_waves, is_level = 0, False
     while not state.is_empty("frontier") and n_waves != max_waves:
-        due, waiting = state.read("frontier"), None
-        if not is_level:
-            due, waiting = _split_by_depth(due, cross_domain)
-            is_level = waiting is None
-        _run_wave(due, waiting, web, state, cross_domain)
+        is_level = is_level or _is_level(state.read("frontier"))
+        with scratch_scope(state.spark):
+            _run_wave(web, state, cross_domain, is_level)
         n_waves += 1
     if not state.is_empty("unfiled"):
-        state.commit(append=fetch_records(state.read("unfiled"), web.responses()), clear=["unfiled"])
+        outcomes = materialize(web.visit(state.read("unfiled"), state.next_step()))
+        state.commit(append=fetch_records(outcomes, web.responses()), clear=["unfiled"])
     return state.read("outcomes")
 
 
-def _split_by_depth(queue: DataFrame, cross_domain: bool) -> tuple[DataFrame, DataFrame | None]:
-    """Hold back the found URLs that a shallower page might yet offer at a smaller depth.
-
-    No future offer lies above one level below the shallowest queued page that can link there. A queue with
-    nothing deeper than that is level and stays so in all later waves; then the second result is None.
-    """
-    scoped = queue.withColumn("scope", F.lit("") if cross_domain else F.coalesce(urls.host("url"), F.lit("")))
-    floors = scoped.groupBy("scope").agg(F.min("depth").alias("floor"))
-    marked, measured = materialize_measuring(
-        lookup(scoped, floors, "scope").selectExpr(*queue.columns, "depth > floor + 1L AS is_deep"),
-        n_deep="count_if(is_deep)",
-    )
-    if not measured["n_deep"]:
-        return queue, None
-    must_wait = F.expr("is_deep AND origin = 'link'")
-    return marked.where(~must_wait).drop("is_deep"), marked.where(must_wait).select("url", "depth")
+def _is_level(queue: DataFrame) -> bool:
+    """Whether depths differ by one at most. Then none can be improved on, in this wave or a later one."""
+    return queue.selectExpr("max(depth) <= min(depth) + 1L").first()[0]
 
 
-def _run_wave(due: DataFrame, waiting: DataFrame | None, web: Web, state: CrawlState, cross_domain: bool) -> None:
-    outcomes = web.visit(due, state.next_step(), with_links=True)
-    offers = outcomes.where("outcome = 'fetched'").select(
-        F.explode(urls.in_scope("url", "targets", cross_domain)).alias("url"), F.expr("depth + 1 AS depth")
+def _run_wave(web: Web, state: CrawlState, cross_domain: bool, is_level: bool) -> None:
+    queue, visited = state.read("frontier"), state.read("visited")
+    due, waiting = (queue, None) if is_level else _split_by_depth(queue, cross_domain)
+    step = f"{state.next_step()}/{len(state.paths('unfiled'))}"
+    offers = due.join(web.links(due, step, cross_domain), "url").selectExpr(
+        "explode(targets) AS url", "depth + 1 AS depth"
     )
     if waiting is None:
-        queue = admitted = unseen(shallowest(offers), state.read("visited")).withColumn("origin", F.lit("link"))
+        queue = admitted = unseen(shallowest(offers), visited).withColumn("origin", F.lit("link"))
     else:
-        queue = materialize(_merge_into_waiting(offers, waiting, state.read("visited")))
+        queue = materialize(_merge_into_waiting(offers, waiting, visited))
         admitted = queue.where("NOT was_waiting")
-    state.commit(append={"unfiled": outcomes, "visited": admitted}, replace={"frontier": queue})
+    state.commit(append={"unfiled": due, "visited": admitted}, replace={"frontier": queue})
+
+
+def _split_by_depth(queue: DataFrame, cross_domain: bool) -> tuple[DataFrame, DataFrame]:
+    """The URLs that are due, and the found ones that a shallower page might yet offer at a smaller depth.
+
+    No future offer is shallower than one level below the shallowest queued page that can link there.
+    """
+    scoped = queue.withColumn("scope", F.lit("") if cross_domain else F.coalesce(urls.host("url"), F.lit("")))
+    floors = scoped.groupBy("scope").agg(F.min("depth").alias("floor"))
+    must_wait = "origin = 'link' AND depth > floor + 1L AS must_wait"
+    marked = materialize(lookup(scoped, floors, "scope").selectExpr(*queue.columns, must_wait))
+    return marked.where("NOT must_wait").drop("must_wait"), marked.where("must_wait").select("url", "depth")
 
 
 def _merge_into_waiting(offers: DataFrame, waiting: DataFrame, visited: DataFrame) -> DataFrame:

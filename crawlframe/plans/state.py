@@ -13,13 +13,14 @@ OUTCOME = (
     "store_key string, response_id bigint, finished_at timestamp"
 )
 _CLAIM = "url string, store_key string, depth int, saved_at timestamp"
-
 # `origin` says how a URL came in: 'import', 'seed', 'link', 'replay' or 'recovery'.
+_ITEM = "url string, depth int, origin string"
+
 TABLES = {
-    "frontier": "url string, depth int, origin string",
-    "visited": "url string, depth int, origin string",
+    "frontier": _ITEM,
+    "visited": _ITEM,
+    "unfiled": _ITEM,
     "schedule": "url string, host string, delay_ms bigint, start_at timestamp",
-    "unfiled": f"{OUTCOME}, origin string",
     "outcomes": f"{OUTCOME}, origin string",
     "pages": "put_id bigint, store_key string, url string, saved_at timestamp, body binary",
     "claim_checks": _CLAIM,
@@ -34,7 +35,7 @@ class CrawlState(Store):
     """A crawl's queues, visited set and outputs.
 
     `frontier` and `parser_queue` hold pending work only, and `frontier` and `visited` hold each URL once.
-    `unfiled` has the outcomes of a running crawl whose pages and letters are yet to be written.
+    `unfiled` has the URLs that a running crawl has followed and whose records are yet to be written.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -42,7 +43,7 @@ class CrawlState(Store):
 
     def next_step(self) -> str:
         """A name for the coming fetch step that stays the same until the step's outcomes are stored."""
-        return f"after-{self.last_written('unfiled', 'outcomes') or 'start'}"
+        return f"after-{self.last_written('outcomes') or 'start'}"
 
     def take_over(
         self,

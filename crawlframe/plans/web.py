@@ -10,60 +10,78 @@ from pyspark.sql import functions as F
 from crawlframe.functions import markup
 from crawlframe.operators.addresses import requestable
 from crawlframe.operators.downloader import Client, Downloads, fetch_urls
-from crawlframe.operators.outcomes import classify_outcomes, settled_answers
+from crawlframe.operators.outcomes import classify_outcomes, delivered_links, settled_answers
 from crawlframe.operators.robots import MIN_DELAY_MS, USER_AGENT, apply_robots, host_policies, robots_targets
 from crawlframe.sources.scratch import materialize
+from crawlframe.sources.tables import spread
 
 
 class Web(ABC):
-    """Where robots rules and pages come from."""
+    """Where robots rules and pages come from.
+
+    A `queue` holds each `url` once. A `step` names a batch of requests, so that repeating it after a crash
+    asks for nothing twice; it also covers the steps named `<step>/<part>`.
+    """
 
     @abstractmethod
     def policies(self, queue: DataFrame) -> DataFrame:
         """`host_policies` for at least the hosts of the queued URLs."""
 
     @abstractmethod
-    def request(self, requests: DataFrame, step: str, with_links: bool = False) -> DataFrame:
-        """`settled_answers` for at least the allowed rows of `apply_robots` given.
+    def request(self, requests: DataFrame, step: str) -> DataFrame:
+        """`settled_answers` for at least these allowed rows of `gate`."""
 
-        `step` names this batch of requests, so that repeating it after a crash asks for nothing twice.
-        """
+    @abstractmethod
+    def links(self, queue: DataFrame, step: str, cross_domain: bool) -> DataFrame:
+        """`delivered_links` of the pages that robots.txt allows, at least of the queued ones."""
 
     @abstractmethod
     def responses(self) -> DataFrame:
         """All attempts so far, with their bodies."""
 
-    def visit(self, queue: DataFrame, step: str, with_links: bool = False) -> DataFrame:
-        """Take each queued row through validation, robots.txt and the fetch to its outcome."""
-        gated = apply_robots(queue, self.policies(queue))
-        answers = self.request(gated.where("allowed"), step, with_links)
+    def gate(self, queue: DataFrame) -> DataFrame:
+        """The queue with the host, delay and robots.txt verdict of each URL."""
+        return apply_robots(queue, self.policies(queue))
+
+    def visit(self, queue: DataFrame, step: str) -> DataFrame:
+        """Take each queued URL through validation, robots.txt and the fetch to its outcome."""
+        gated = self.gate(queue)
+        answers = self.request(gated.where("allowed"), step)
         # An outer join cannot broadcast its outer side; this lets a short queue spare the answers a shuffle.
-        return classify_outcomes(gated, answers.join(queue.select("url").distinct(), "url", "left_semi"))
+        return classify_outcomes(gated, answers.join(queue, "url", "left_semi"))
 
 
 class CapturedWeb(Web):
     """A replay from tables of responses and robots.txt downloads; an uncaptured URL answers 404.
 
-    The bodies are read once to prepare a table of answers, so the steps of a crawl join narrow rows only.
+    Answers and links are worked out once for all captures, so the steps of a crawl scan no bodies.
     """
 
     def __init__(self, responses: DataFrame, robots_files: DataFrame, user_agent: str = USER_AGENT):
         self._responses = responses
         self._robots_files = robots_files
         self._user_agent = user_agent
-        self._answers: dict[bool, DataFrame] = {}
+        self._links: dict[bool, DataFrame] = {}
 
     @cached_property
     def _policies(self) -> DataFrame:
         return materialize(host_policies(self._robots_files, self._user_agent), lasting=True)
 
+    @cached_property
+    def _answers(self) -> DataFrame:
+        return materialize(settled_answers(self._responses), lasting=True)
+
     def policies(self, queue: DataFrame) -> DataFrame:
         return self._policies
 
-    def request(self, requests: DataFrame, step: str, with_links: bool = False) -> DataFrame:
-        if with_links not in self._answers:
-            self._answers[with_links] = materialize(settled_answers(self._responses, with_links), lasting=True)
-        return self._answers[with_links]
+    def request(self, requests: DataFrame, step: str) -> DataFrame:
+        return self._answers
+
+    def links(self, queue: DataFrame, step: str, cross_domain: bool) -> DataFrame:
+        if cross_domain not in self._links:
+            allowed = self.gate(delivered_links(spread(self._responses), cross_domain)).where("allowed")
+            self._links[cross_domain] = materialize(allowed.select("url", "targets"), lasting=True)
+        return self._links[cross_domain]
 
     def responses(self) -> DataFrame:
         return self._responses
@@ -95,13 +113,18 @@ class LiveWeb(Web):
         needed = self.robots_files().join(requestable(queue).select("host").distinct(), "host", "left_semi")
         return materialize(host_policies(needed, self._client.user_agent))
 
-    def request(self, requests: DataFrame, step: str, with_links: bool = False) -> DataFrame:
-        attempts = fetch_urls(requests, self._client, self._downloads, step)
-        return materialize(settled_answers(_as_responses(attempts), with_links))
+    def request(self, requests: DataFrame, step: str) -> DataFrame:
+        return settled_answers(self._download(requests, step))
+
+    def links(self, queue: DataFrame, step: str, cross_domain: bool) -> DataFrame:
+        return delivered_links(self._download(self.gate(queue).where("allowed"), step), cross_domain)
 
     def responses(self) -> DataFrame:
         return _as_responses(self._downloads.attempts())
 
+    def _download(self, requests: DataFrame, step: str) -> DataFrame:
+        return _as_responses(fetch_urls(requests, self._client, self._downloads, step))
+
 
 def _as_responses(attempts: DataFrame) -> DataFrame:
     """No two requests to a host start together, so the start tells a URL's attempts apart."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.times import MICROS_PER_DAY
 from crawlframe.operators import pages
-from crawlframe.reports import history
+from crawlframe.reports import costs, history
 from crawlframe.sources import records
 from crawlframe.sources.archive import PageArchive, writes_of
 from crawlframe.sources.scratch import write_table
@@ -29,6 +29,11 @@ def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.load_pages(*read_tables(spark, data_dir, "claim_checks", "page_store"))
 
 
+def archive_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the archive keys that are also folders of other keys, which a file system cannot hold."""
+    return costs.key_conflicts(read_table(spark, data_dir, "page_store"))
+
+
 def archive_snapshot(
     spark: SparkSession, data_dir: str, folder: str | None = None, instant: datetime | None = None
 ) -> DataFrame:

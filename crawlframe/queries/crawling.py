@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlframe.operators import recovery
+from crawlframe.operators import outcomes, recovery
+from crawlframe.operators.frontier import shallowest
 from crawlframe.operators.outcomes import OUTCOME_DETAILS
 from crawlframe.operators.robots import USER_AGENT, host_policies
 from crawlframe.plans import crawl as waves
@@ -10,6 +11,7 @@ from crawlframe.plans import repair, stages
 from crawlframe.plans.state import CrawlState
 from crawlframe.queries.inputs import captured_web
 from crawlframe.sources.records import dumped_letters
+from crawlframe.sources.scratch import write_table
 from crawlframe.sources.tables import read_for_parsing, read_table, read_tables
 
 
@@ -37,6 +39,21 @@ def fetch_stage(
     return state.read("outcomes").select("url", "depth", "host", *OUTCOME_DETAILS)
 
 
+def classify_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the fetch stage: tell what would become of each queued URL, changing no state."""
+    return _dry_run(spark, data_dir).select("url", "depth", "host", *OUTCOME_DETAILS)
+
+
+def page_manifest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write one body-free pointer for each queued URL whose captured responses deliver a page."""
+    return write_table(outcomes.claim_checks(_dry_run(spark, data_dir)), folder).drop("saved_at")
+
+
+def dead_letters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write one dead letter, with its reason, for each queued URL that cannot be fetched."""
+    return write_table(outcomes.dead_letters(_dry_run(spark, data_dir)), folder).select("url", "depth", "reason")
+
+
 def discover_urls(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Parse the claimed pages and queue their same-host link targets that were never seen."""
     return _discover(spark, data_dir, folder, cross_domain=False).select("url", "depth", "parent_url")
@@ -91,6 +108,10 @@ def lost_url_recovery(spark: SparkSession, data_dir: str, folder: str | None = N
     )
 
 
+def _dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return captured_web(spark, data_dir).visit(shallowest(read_table(spark, data_dir, "frontier")), "dry-run")
+
+
 def _discover(spark: SparkSession, data_dir: str, folder: str | None, cross_domain: bool) -> DataFrame:
     state = CrawlState(spark, folder)
     state.take_over(visited=read_table(spark, data_dir, "visited"))

@@ -1,10 +1,10 @@
-"""Crawl health, from the event log and the queues' pushes and pops."""
+"""Crawl health, from the event log, the captured responses and the queues' pushes and pops."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.queries.inputs import policies
-from crawlframe.reports import hosts, metrics, queues, sketches
-from crawlframe.sources.tables import read_table, read_tables
+from crawlframe.reports import costs, hosts, metrics, queues, sketches
+from crawlframe.sources.tables import read_for_parsing, read_table, read_tables
 
 
 def pages_fetched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,16 @@ def robots_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.robots_change_audit(*read_tables(spark, data_dir, "page_store", "robots_files"))
 
 
+def retry_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each kind of first failure how many URLs the retries rescue and what they cost."""
+    return costs.retry_payoff(read_table(spark, data_dir, "responses"))
+
+
+def content_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each media type how much the crawl stores and whether parsing it as HTML finds any links."""
+    return costs.content_type_audit(read_for_parsing(spark, data_dir, "responses"))
+
+
 def queue_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the backlog of each queue at the end of every 5-second interval with activity."""
     return queues.queue_depth(read_table(spark, data_dir, "queue_events"))

@@ -44,9 +44,9 @@ class Store:
         """Whether a commit with this label has been published."""
         return bool(self._files.glob(f"{self.folder}/commit-{'?' * 9}-{label}"))
 
-    def last_written(self, *tables: str) -> str | None:
-        """The name of the latest commit that added rows to any of the tables."""
-        paths = self._files.glob(f"{self.folder}/commit-*/{{{','.join(tables)}}}")
+    def last_written(self, table: str) -> str | None:
+        """The name of the latest commit that holds current rows of the table."""
+        paths = self.paths(table)
         return paths[-1].split("/")[-2] if paths else None
 
     def paths(self, table: str) -> list[str]:

@@ -24,8 +24,9 @@ _HOST_FETCHES = "op = 'fetch' AND host IS NOT NULL"
 class Monitor(Store, ABC):
     """A view with the tables `settled` and `provisional`, and the `open` rows that the next batch needs."""
 
-    #: The events that the view uses, as a SQL condition.
+    #: The events that the view uses, as a SQL condition, and their columns other than id and times.
     events: str
+    columns: tuple[str, ...]
     #: The schemas of the result and of the rows that are carried from batch to batch.
     result_schema: str
     open_schema: str
@@ -57,8 +58,14 @@ class Monitor(Store, ABC):
                 label=label,
             )
 
-        events = on_time(log).where(self.events).withWatermark("arrived_at", LATENESS)
-        return consume(events.dropDuplicates(["event_id", "arrived_at"]), self, "monitor", record, every, stateful=True)
+        events = (
+            on_time(log)
+            .where(self.events)
+            .select("event_id", "ts", "arrived_at", *self.columns)
+            .withWatermark("arrived_at", LATENESS)
+            .dropDuplicates(["event_id", "arrived_at"])
+        )
+        return consume(events, self, "monitor", record, every, stateful=True)
 
     def result(self) -> DataFrame:
         """All rows so far, settled and provisional."""
@@ -69,6 +76,7 @@ class HostSessions(Monitor):
     """The crawler's visits to each host: runs of fetches with no pause of more than a minute."""
 
     events = _HOST_FETCHES
+    columns = ("host", "ok")
     result_schema = "host string, started_at timestamp, last_at timestamp, n_fetches bigint, n_failed bigint"
     open_schema = result_schema
     gap = "60 seconds"
@@ -103,6 +111,7 @@ class ErrorAlerts(Monitor):
     """The sliding five-minute windows in which at least half of a host's ten or more fetches failed."""
 
     events = _HOST_FETCHES
+    columns = ("host", "ok", "status_code")
     result_schema = "host string, window_start timestamp, n_fetches bigint, n_failed bigint, n_throttled bigint"
     open_schema = result_schema
     width, slide = "5 minutes", "1 minute"
@@ -131,6 +140,7 @@ class HandoffLag(Monitor):
     """For each stored page, the time until a parser asked for it; `stalled` after five minutes without."""
 
     events = "url IS NOT NULL AND (op = 'download' OR (op = 'upload' AND ok))"
+    columns = ("url", "op")
     result_schema = "event_id bigint, url string, lag_ms bigint, stalled boolean"
     open_schema = "event_id bigint, url string, ts timestamp, is_download boolean"
     patience = "5 minutes"

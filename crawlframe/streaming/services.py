@@ -82,7 +82,7 @@ class FetchService(Store):
         """Consume `(item_id, url, depth)`. A URL that is queued twice gets two outcomes."""
 
         def fetch(batch: DataFrame, label: str) -> None:
-            outcomes = materialize(web.visit(batch, label))
+            outcomes = materialize(lookup(batch, web.visit(batch.select("url").distinct(), label), "url"))
             self.commit(append=fetch_records(outcomes, web.responses()), label=label)
 
         return consume(items.select("item_id", "url", "depth"), self, "fetch", fetch, every)

@@ -73,6 +73,49 @@ def fetch_stage(t):
     return [(url, depth, urls.host(url), *t.outcome(url)) for url, depth in queued_depths(t).items()]
 
 
+@job
+def classify_outcomes(t):
+    return fetch_stage(t)
+
+
+@job
+def page_manifest(t):
+    return [(url, key, depth) for url, depth, _, outcome, *_, key in fetch_stage(t) if outcome == "fetched"]
+
+
+@job
+def dead_letters(t):
+    failures = ("fetch_failed", "read_error", "nil_body")
+    return [(url, depth, reason) for url, depth, _, outcome, *_, reason, _ in fetch_stage(t) if outcome in failures]
+
+
+@job
+def retry_payoff(t):
+    tried = [made for made in map(t.attempts_made, t.captures) if made and made[0].attempt == 0]
+    for status, found in grouped(tried, lambda made: made[0].status_code or 0).items():
+        retries = [retry for made in found for retry in made[1:]]
+        n_rescued = sum(retry.status_code == 200 for retry in retries)
+        if status != 200:
+            yield status, len(found), n_rescued, len(retries), sum(retry.duration_ms for retry in retries)
+
+
+@job
+def content_type_audit(t):
+    deciding = [made[-1] for made in map(t.attempts_made, t.captures) if made]
+    pages = [r for r in deciding if r.status_code == 200 and r.error is None and r.body is not None]
+    for media_type, found in grouped(pages, lambda r: (r.content_type or "").split(";")[0].strip().lower()).items():
+        bodies = [response.body for response in found]
+        n_not_utf8 = sum(body.decode(errors="replace").encode() != body for body in bodies)
+        yield media_type, len(bodies), sum(map(len, bodies)), sum(bool(markup.hrefs(b)) for b in bodies), n_not_utf8
+
+
+@job
+def archive_key_conflicts(t):
+    for key in t.objects:
+        if below := [other for other in t.objects if other.startswith(key + "/")]:
+            yield key, len(below), min(below)
+
+
 @job
 def stream_fetch(t):
     return [(item.item_id, item.url, item.depth, *t.outcome(item.url)) for item in t.frontier]
