@@ -17,7 +17,7 @@ from crawlframe.sources.scratch import materialize, materialize_measuring
 def communities(graph: Graph, sweeps_per_level: Sequence[int] = (8, 4, 2)) -> DataFrame:
     """`(name, community, size, internal_share)`; a community is named after its smallest member.
 
-    At each level nodes move for at most the given number of sweeps, and then every community becomes a
+    At each level nodes move for the given number of sweeps, and then every community becomes a
     node of the next. `internal_share` is the part of a community's edge ends whose other end is in it too;
     near 1 it marks a closed circle such as a link farm. A returned link counts twice.
     """

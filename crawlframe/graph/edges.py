@@ -59,14 +59,21 @@ def hosted_links(candidates: DataFrame) -> DataFrame:
     return hosts.where("src_host != '' AND dst_host != ''")
 
 
+def cross_host_links(candidates: DataFrame) -> DataFrame:
+    """The `hosted_links` between two different hosts."""
+    # Most links stay on their site, which shows without parsing: a host ends before the third slash.
+    leaving = candidates.where("substring_index(parent_url, '/', 3) != substring_index(url, '/', 3)")
+    return hosted_links(leaving).where("src_host != dst_host")
+
+
 def host_edges(candidates: DataFrame) -> DataFrame:
     """The distinct `(src_host, dst_host)` pairs of links between different hosts."""
-    return hosted_links(candidates).where("src_host != dst_host").select("src_host", "dst_host").distinct()
+    return cross_host_links(candidates).select("src_host", "dst_host").distinct()
 
 
 def host_graph(candidates: DataFrame) -> DataFrame:
     """Each edge between hosts with its links, its linking pages, whether it is returned, and both degrees."""
-    links = hosted_links(candidates).where("src_host != dst_host").distinct()
+    links = cross_host_links(candidates).distinct()
     edges = materialize(
         links.groupBy("src_host", "dst_host").agg(
             F.expr("count(*) AS n_links"), F.expr("count(DISTINCT parent_url) AS n_src_pages")

@@ -29,7 +29,9 @@ def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> Data
     inflows, base = graph.nodes.selectExpr("id", "out_degree", "0D AS inflow").limit(0), 1 / n_nodes
     try:
         for remaining in reversed(range(iterations)):
-            sent = inflows.selectExpr("id AS src", f"explode(sequence(0L, out_degree DIV {shard_rows})) AS shard", "inflow")
+            sent = inflows.selectExpr(
+                "id AS src", f"explode(sequence(0L, out_degree DIV {shard_rows})) AS shard", "inflow"
+            )
             share = f"({base!r}D + {damping!r}D * coalesce(inflow, 0)) / src_degree"
             # Most URLs link nowhere. Until the last iteration only their total matters, so they share one id.
             receiver = "if(dst_degree = 0, -1, dst)" if remaining else "dst"

@@ -108,7 +108,8 @@ def split_by_time(events: DataFrame, held_out: str = "24 hours") -> tuple[DataFr
 
 def _with_levels(events: DataFrame) -> DataFrame:
     section = F.regexp_replace(F.substring_index(urls.path("url"), "/", 2), "[0-9]+", "0")
-    return events.withColumns({"host_level": F.expr("coalesce(host, '')"), "section_level": F.coalesce(section, F.lit(""))})
+    levels = {"host_level": F.col("host"), "section_level": section}
+    return events.withColumns(levels).fillna("", list(levels))
 
 
 def _with_mean(rows: DataFrame, intercept: float, tables: dict[str, DataFrame], target: Target) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import markup, urls
-from crawlframe.operators.frontier import unseen
+from crawlframe.operators.frontier import unseen, unseen_increment
 from crawlframe.operators.pages import latest, with_targets
 from crawlframe.operators.skew import lookup
 
@@ -54,7 +54,7 @@ def discover_urls(parsed: DataFrame, visited: DataFrame) -> DataFrame:
         F.min("offer").alias("offer"),
         F.bool_and(~urls.host("target").eqNullSafe(F.col("parent_host"))).alias("only_external"),
     )
-    return unseen(best, visited).select("url", "offer.*", "only_external")
+    return unseen_increment(best, visited).select("url", "offer.*", "only_external")
 
 
 def discover_from_pages(pages: DataFrame) -> DataFrame:

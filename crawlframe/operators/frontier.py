@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.operators.skew import lookup
+from crawlframe.sources.scratch import materialize
 
 
 def listed_urls(start_lists: DataFrame) -> DataFrame:
@@ -21,6 +22,19 @@ def unseen(offers: DataFrame, visited: DataFrame) -> DataFrame:
     return offers.join(visited.select("url"), "url", "left_anti")
 
 
+def unseen_increment(offers: DataFrame, visited: DataFrame) -> DataFrame:
+    """`unseen` for one of many steps against a stored visited set, which may dwarf the step's offers.
+
+    An anti-join can broadcast only the visited side, so every step would shuffle the whole set. Once the set
+    is too large for the cluster to scan at one go, the offers are written down instead. If Spark then finds
+    them small, it broadcasts them and the set is merely scanned.
+    """
+    if visited.rdd.getNumPartitions() <= 2 * visited.sparkSession.sparkContext.defaultParallelism:
+        return unseen(offers, visited)
+    offers = materialize(offers)
+    return unseen(offers, visited.join(offers, "url", "left_semi"))
+
+
 def admit_urls(candidates: DataFrame, visited: DataFrame) -> DataFrame:
     """Each never-seen URL on offer once, with its smallest depth, first sighting and number of offers."""
     offers = candidates.where("url != ''").groupBy("url").agg(

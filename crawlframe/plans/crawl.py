@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions import urls
 from crawlframe.operators.downloader import Client, Downloads
-from crawlframe.operators.frontier import shallowest, unseen
+from crawlframe.operators.frontier import shallowest, unseen_increment
 from crawlframe.operators.outcomes import fetch_records
 from crawlframe.operators.skew import lookup
 from crawlframe.plans import stages
@@ -71,17 +71,15 @@ def _is_level(queue: DataFrame) -> bool:
 
 
 def _run_wave(web: Web, state: CrawlState, cross_domain: bool, is_level: bool) -> None:
-    queue, visited = state.read("frontier"), state.read("visited")
+    queue = state.read("frontier")
     due, waiting = (queue, None) if is_level else _split_by_depth(queue, cross_domain)
-    step = f"{state.next_step()}/{len(state.paths('unfiled'))}"
-    offers = due.join(web.links(due, step, cross_domain), "url").selectExpr(
-        "explode(targets) AS url", "depth + 1 AS depth"
-    )
-    if waiting is None:
-        queue = admitted = unseen(shallowest(offers), visited).withColumn("origin", F.lit("link"))
-    else:
-        queue = materialize(_merge_into_waiting(offers, waiting, visited))
-        admitted = queue.where("NOT was_waiting")
+    links = web.links(due, f"{state.next_step()}/{len(state.paths('unfiled'))}", cross_domain)
+    offers = shallowest(due.join(links, "url").selectExpr("explode(targets) AS url", "depth + 1 AS depth"))
+    offers = offers if is_level else materialize(offers)
+    queue = admitted = unseen_increment(offers, state.read("visited")).withColumn("origin", F.lit("link"))
+    if not is_level:
+        reoffered = waiting.join(offers.withColumnRenamed("depth", "offered"), "url", "left")
+        queue = admitted.unionByName(reoffered.selectExpr("url", "least(depth, offered) AS depth", "origin"))
     state.commit(append={"unfiled": due, "visited": admitted}, replace={"frontier": queue})
 
 
@@ -94,18 +92,4 @@ def _split_by_depth(queue: DataFrame, cross_domain: bool) -> tuple[DataFrame, Da
     floors = scoped.groupBy("scope").agg(F.min("depth").alias("floor"))
     must_wait = "origin = 'link' AND depth > floor + 1L AS must_wait"
     marked = materialize(lookup(scoped, floors, "scope").selectExpr(*queue.columns, must_wait))
-    return marked.where("NOT must_wait").drop("must_wait"), marked.where("must_wait").select("url", "depth")
-
-
-def _merge_into_waiting(offers: DataFrame, waiting: DataFrame, visited: DataFrame) -> DataFrame:
-    """The waiting URLs and the never-seen offers, each at the smallest depth known for it."""
-    pooled = (
-        offers.withColumn("was_waiting", F.lit(False))
-        .unionByName(waiting.withColumn("was_waiting", F.lit(True)))
-        .groupBy("url")
-        .agg(F.min("depth").alias("depth"), F.max("was_waiting").alias("was_waiting"))
-    )
-    seen_before = F.expr("url = seen_url AND NOT was_waiting")
-    return pooled.join(visited.selectExpr("url AS seen_url"), seen_before, "left_anti").withColumn(
-        "origin", F.lit("link")
-    )
+    return marked.where("NOT must_wait"), marked.where("must_wait")

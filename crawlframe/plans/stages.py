@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.operators import discovery
-from crawlframe.operators.frontier import listed_urls, shallowest, unseen
+from crawlframe.operators.frontier import listed_urls, shallowest, unseen, unseen_increment
 from crawlframe.operators.outcomes import classify_outcomes, fetch_records
 from crawlframe.operators.politeness import politeness_slots
 from crawlframe.operators.robots import apply_robots
@@ -27,7 +27,7 @@ def seed(start_lists: DataFrame, state: CrawlState) -> DataFrame:
 
 def merge_visited(offers: DataFrame, state: CrawlState) -> None:
     """Mark offered URLs as visited without queueing them. Rows that are already there never change."""
-    new = unseen(shallowest(offers.where("url != ''")), state.read("visited"))
+    new = unseen_increment(shallowest(offers.where("url != ''")), state.read("visited"))
     state.commit(append={"visited": new.withColumn("origin", F.lit("link"))})
 
 

@@ -1,5 +1,7 @@
 """Reading pages: their links and text, and the site audits built on them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators import custom_parser, discovery, pages
@@ -46,9 +48,9 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.duplicate_titles(read_for_parsing(spark, data_dir, "page_store"))
 
 
-def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_scan(spark: SparkSession, data_dir: str, patterns: Mapping[str, str] = content.SECRET_PATTERNS) -> DataFrame:
     """Count exposed keys, tokens and passwords per archived page, without revealing them."""
-    return content.secret_scan(read_for_parsing(spark, data_dir, "page_store"))
+    return content.secret_scan(read_for_parsing(spark, data_dir, "page_store"), patterns)
 
 
 def secret_exposure_spans(spark: SparkSession, data_dir: str) -> DataFrame:

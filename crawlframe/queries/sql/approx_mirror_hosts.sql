@@ -1,6 +1,6 @@
 WITH paths AS (
     SELECT *, count(*) OVER (PARTITION BY host) AS n
-    FROM (SELECT DISTINCT host, path_and_query FROM parsed_urls WHERE host != '' AND url IN (SELECT url FROM candidates))
+    FROM (SELECT DISTINCT host, path_and_query FROM parsed_urls JOIN candidates USING (url) WHERE host != '')
     QUALIFY n >= 10
 )
 SELECT a.host AS host_a, b.host AS host_b, count(*) AS n_shared, n_shared / (a.n + b.n - n_shared) AS similarity

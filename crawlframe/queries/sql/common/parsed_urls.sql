@@ -5,8 +5,9 @@ WITH parts AS (
            regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 1) AS authority,
            regexp_extract(authority, '[^@]*$') AS written_host,
            regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^#]*)', 1) AS path_and_query,
+           regexp_replace(url, '^([^?#]*)\?[^#]*', '\1') AS outside_query,
            NOT (regexp_matches(split_part(url, '#', 1), '[\x00-\x1f\x7f]')
-                OR contains(regexp_replace(regexp_replace(url, '^([^?#]*)\?[^#]*', '\1'), '%[0-9A-Fa-f]{2}', '', 'g'), '%')
+                OR contains(regexp_replace(outside_query, '%[0-9A-Fa-f]{2}', '', 'g'), '%')
                 OR contains(authority, ' ')
                 OR regexp_matches(regexp_replace(written_host, '\[[^\]]*\]', 'x', 'g'), ':[^:]*[^:0-9][^:]*$')
                 OR (written_scheme = '' AND regexp_matches(url, '^[^/?#]*:'))) AS is_valid

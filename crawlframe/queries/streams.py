@@ -15,7 +15,8 @@ from crawlframe.streaming.crawl import StreamingCrawl
 def stream_admit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Let each offered URL onto the fetch queue exactly once."""
     service = services.AdmitService(spark, folder)
-    service.start(stream_table(spark, data_dir, "candidates"), read_table(spark, data_dir, "visited")).awaitTermination()
+    offers = stream_table(spark, data_dir, "candidates")
+    service.start(offers, read_table(spark, data_dir, "visited")).awaitTermination()
     return service.read("queue")
 
 

@@ -38,8 +38,8 @@ def orphan_pages(writes: DataFrame, start_lists: DataFrame) -> DataFrame:
 
 def broken_links(writes: DataFrame, responses: DataFrame, policies: DataFrame) -> DataFrame:
     """The links whose target may be fetched, was tried and never answered 200."""
-    failed = settle_attempts(responses).where("NOT succeeded")
-    broken = apply_robots(failed, policies).where("allowed").selectExpr("url AS dst_url", "host", "status_code", "error")
+    failed = apply_robots(settle_attempts(responses).where("NOT succeeded"), policies)
+    broken = failed.where("allowed").selectExpr("url AS dst_url", "host", "status_code", "error")
     return (
         lookup(resolve_links(writes), broken, "dst_url")
         .groupBy("src_url", *broken.columns)

@@ -31,10 +31,11 @@ def queue_wait_times(events: DataFrame) -> DataFrame:
         lookup(events, pushes, entry)
         .groupBy(*entry, "pushed_at")
         .agg(F.expr("min(ts) FILTER (WHERE delta < 0 AND ts >= pushed_at) AS popped_at"))
+        .withColumns({"hour_start": utc_hour("pushed_at"), "wait_ms": millis_between("pushed_at", "popped_at")})
+    )
+    histogram = entries.groupBy(*hour, "wait_ms").agg(
+        F.expr("count(*) AS n_entries"), F.expr("count(popped_at) AS n_popped")
     )
-    histogram = entries.groupBy(
-        "queue_name", utc_hour("pushed_at").alias("hour_start"), millis_between("pushed_at", "popped_at").alias("wait_ms")
-    ).agg(F.expr("count(*) AS n_entries"), F.expr("count(popped_at) AS n_popped"))
     cumulative = OrderedGroups.of(histogram, hour, ["wait_ms"]).with_running(
         n_within=Running("sum", "n_popped"),
         n_beyond=Running("sum", "n_popped", backward=True, include_current=False),

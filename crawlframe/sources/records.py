@@ -103,7 +103,7 @@ class ExportedRecords(Store):
 
     def export(self, frontier: DataFrame, claims: DataFrame, letters: DataFrame) -> None:
         target = ["url AS ID", "url AS URL", "depth AS Depth"]
-        in_utc = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + (recorded_at - timestamp_micros(0))"
+        in_utc = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros(recorded_at) * INTERVAL 1 MICROSECOND"
         time = f"""date_format({in_utc}, "yyyy-MM-dd'T'HH:mm:ss'Z'")"""
         self.commit(
             replace={

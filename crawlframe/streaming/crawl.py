@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlframe.operators import discovery
-from crawlframe.operators.frontier import listed_urls, shallowest, unseen
+from crawlframe.operators.frontier import listed_urls, shallowest, unseen_increment
 from crawlframe.operators.outcomes import fetch_records
 from crawlframe.plans.state import OUTCOME
 from crawlframe.plans.web import Web
@@ -33,7 +33,7 @@ class StreamingCrawl:
         """Admit and fetch what a stream of start lists and the parser offer."""
 
         def fetch(offers: DataFrame, label: str) -> None:
-            admitted = unseen(shallowest(offers), self.fetcher.read("outcomes"))
+            admitted = unseen_increment(shallowest(offers), self.fetcher.read("outcomes"))
             outcomes = materialize(web.visit(admitted, label))
             self.fetcher.commit(append=fetch_records(outcomes, web.responses()), label=label)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlframe.operators import discovery
-from crawlframe.operators.frontier import unseen
+from crawlframe.operators.frontier import unseen_increment
 from crawlframe.operators.outcomes import fetch_records
 from crawlframe.operators.politeness import politeness_slots
 from crawlframe.operators.robots import apply_robots
@@ -43,7 +43,7 @@ class AdmitService(Store):
         def admit(batch: DataFrame, label: str) -> None:
             best = batch.where("url != ''").groupBy("url").agg(F.expr("min(struct(depth, candidate_id)) AS offer"))
             seen = visited.select("url").union(self.read("queue").select("url"))
-            self.commit(append={"queue": unseen(best, seen).select("url", "offer.*")}, label=label)
+            self.commit(append={"queue": unseen_increment(best, seen).select("url", "offer.*")}, label=label)
 
         return consume(offers, self, "admit", admit, every)
 
@@ -52,8 +52,8 @@ class PolitenessService(Store):
     """Appends start times to `starts` and carries each host's next free moment in `hosts`."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        tables = {"starts": "item_id bigint, host string, start_at timestamp", "hosts": "host string, free_at timestamp"}
-        super().__init__(spark, folder, tables)
+        starts = "item_id bigint, host string, start_at timestamp"
+        super().__init__(spark, folder, {"starts": starts, "hosts": "host string, free_at timestamp"})
 
     def start(self, items: DataFrame, policies: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume `(item_id, url, enqueued_at)` in `item_id` order; blocked and invalid items take no slot."""

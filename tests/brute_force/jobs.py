@@ -345,8 +345,8 @@ def stream_politeness(t):
 
 @job
 def politeness_audit(t):
-    fetches = sorted({(e.ts, e.event_id, e.host, e.node) for e in t.crawl_log if e.op == "fetch" and e.host is not None})
-    for host, events in grouped(fetches, lambda event: event[2]).items():
+    fetches = {(e.ts, e.event_id, e.host, e.node) for e in t.crawl_log if e.op == "fetch" and e.host is not None}
+    for host, events in grouped(sorted(fetches), lambda event: event[2]).items():
         delay_ms = robots.delay_ms(t.robots_txt(host))
         gaps = [((b[0] - a[0]) // MILLISECOND, a[3] != b[3]) for a, b in pairwise(events)]
         violations = [crosses for gap_ms, crosses in gaps if gap_ms < delay_ms]

@@ -10,7 +10,8 @@ from pathlib import Path
 from tests.brute_force import urls
 from tests.helpers import at, write_tables
 
-HOSTS = ["hot.test"] * 5 + ["a.test", "A.test", "a.test:443", "b.test", "c.test", "d.test", "intra", "[::1]:80", "ü.test"]
+SMALL_HOSTS = ["a.test", "A.test", "a.test:443", "b.test", "c.test", "d.test", "intra", "[::1]:80", "ü.test"]
+HOSTS = ["hot.test"] * 5 + SMALL_HOSTS
 PATHS = ["", "/", "/", "/index.html", "/p", "/p/", "/p/ok", "/für", "/f%C3%BCr", "/a.pdf", "/s?q=1&utm_x=2", "/p#top"]
 ODD_URLS = ["", " ", "mailto:x@a.test", "http://a.test:x/", "http://a.test/%zz", "a.test/x", "://", "http://a.test/\n"]
 HREFS = ["", "#", "..", "../p", "./ok", "?q=1", "/p", "/für", "/a b", "/%zz", "//b.test/", "/c/1", "/c/2", "2", "p/"]
@@ -30,6 +31,7 @@ ROBOTS_LINES = [
     *["Disallow: /p", "Allow: /p", "Allow: /p/ok$", "Disallow: /*.pdf$", "Disallow: /für # why", "Disallow:", "junk"],
     *["Crawl-delay: 2.5009", "Crawl-delay: 0.1", "Crawl-delay: soon", "Sitemap: https://a.test/map.xml"],
 ]
+QUEUES = ["frontier", "parser_queue", "dlq", "dlq", "DLQ"]
 REASONS = ["non-200 status code: 503", "non-200 status code: 404", "Nil Body Response", "timeout", "", None, 7]
 TIMES = ["2025-03-03T00:00:10Z", "2025-03-03T05:30:20.5+05:30", "2025-02-30T00:00:00Z", "2025-03-03", "", None]
 
@@ -59,7 +61,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
 
     def new_body() -> bytes:
         anchors = [f'<a href="{pick([*HREFS, *known[:20]])}">{pick(["Home", "HOME", " ", "x"])}</a>' for _ in range(5)]
-        return "".join(rng.sample(anchors + SNIPPETS, 7)).encode() + pick([b"", b"</html>", b"\xff\xed\xa0", b"<a href='"])
+        page = "".join(rng.sample(anchors + SNIPPETS, 7)).encode()
+        return page + pick([b"", b"</html>", b"\xff\xed\xa0", b"<a href='"])
 
     bodies = [new_body() for _ in range(25)] + [b""]
 
@@ -85,26 +88,31 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         details = pick([200, 429, 503, None]), maybe("network"), maybe(pick([0, 5, 6, 20_000])), maybe(pick([0, 3]))
         return number, *times, pick(["n1", "n2"]), maybe(pick(HOSTS)), maybe(url()), op, rng.random() < 0.35, *details
 
+    def robots_file(number: int) -> tuple:
+        body = pick(["", "\ufeff"]) + pick(["\n", "\r", "\r\n"]).join(rng.choices(ROBOTS_LINES, k=12))
+        return number, pick(HOSTS), moment(3), pick([200] * 6 + [503, None]), maybe(body)
+
+    def claim(number: int) -> tuple:
+        return number, (page := url()), urls.storage_key(page), pick([0, 3, 6]), moment()
+
+    def queue_event(number: int) -> tuple:
+        return number, moment(), pick(QUEUES), rng.randrange(12), pick([1, 1, -1, 0, 2])
+
     offered = [url() for _ in range(150)] + [f"https://{h}/c/{n}" for h in ("hot.test", "m.test") for n in range(40)]
     offers = [(n, target, rng.randrange(5), maybe(url()), moment(200_000)) for n, target in enumerate(offered)]
-    claimed = [url() for _ in range(25)]
-    queues = ["frontier", "parser_queue", "dlq", "dlq", "DLQ"]
     return write_tables(
         folder,
         start_urls=[(n, maybe(",".join(url() for _ in range(3)))) for n in range(5)],
         candidates=with_copies(offers),
         visited=[(seen, maybe(rng.randrange(4))) for seen in sorted({pick([url(), new_url()]) for _ in range(20)})],
         frontier=[(n, url(), pick([0, 1, 2, 7]), moment(10)) for n in range(30)],
-        robots_files=[
-            (n, pick(HOSTS), moment(3), pick([200] * 6 + [503, None]), maybe(pick(["", "﻿"]) + lines))
-            for n, lines in enumerate(pick(["\n", "\r", "\r\n"]).join(rng.choices(ROBOTS_LINES, k=12)) for _ in range(25))
-        ],
+        robots_files=[robots_file(n) for n in range(25)],
         responses=with_copies([response(n) for n in range(150)]),
         page_store=[(n, urls.storage_key(page := url()), page, moment(), pick(bodies)) for n in range(90)],
         page_labels=[(n, n % 3 == 0) for n in range(50, 100)],
-        claim_checks=with_copies([(n, c, urls.storage_key(c), pick([0, 3, 6]), moment()) for n, c in enumerate(claimed)]),
-        queue_dump=[(n, queue, payload(queue)) for n, queue in enumerate(rng.choices(queues, k=200))],
+        claim_checks=with_copies([claim(n) for n in range(25)]),
+        queue_dump=[(n, queue, payload(queue)) for n, queue in enumerate(rng.choices(QUEUES, k=200))],
         crawl_log=with_copies([event(n) for n in range(500)]),
-        queue_events=with_copies([(n, moment(), pick(queues), rng.randrange(12), pick([1, 1, -1, 0, 2])) for n in range(90)]),
+        queue_events=with_copies([queue_event(n) for n in range(90)]),
         pages=[(n, maybe(url()), maybe(pick(bodies).decode(errors="replace"))) for n in range(30)],
     )

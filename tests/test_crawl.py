@@ -64,11 +64,11 @@ def test_repeating_a_stage_adds_nothing(spark):
     web, state = captured_site(spark), CrawlState(spark)
     queue = frame(spark, "visited", [(HOME, 0), (HOME, 3), (f"{HOME}gone", 0), (f"{HOME}private", 0), ("%", 0)])
     claims = frame(spark, "url string, store_key string, depth int", [(HOME, "a.test/index.html", 0), ("u", "lost", 0)])
-    for n_new in (4, 0):
+    for n_new in (5, 0):
         stages.fetch(web, state, queue)
-        assert stages.parse(state, claims=claims, archive=state.read("pages")).where(f"url != '{HOME}'").count() == n_new
-    sizes = {name: state.read(name).count() for name in ("outcomes", "pages", "parser_queue", "dead_letters", "frontier")}
-    assert sizes == {"outcomes": 4, "pages": 1, "parser_queue": 1, "dead_letters": 1, "frontier": 5}
+        assert stages.parse(state, claims=claims, archive=state.read("pages")).count() == n_new
+    sizes = {"outcomes": 4, "pages": 1, "parser_queue": 1, "dead_letters": 1, "frontier": 5}
+    assert {name: state.read(name).count() for name in sizes} == sizes
     assert set(rows_of(state.read("download_errors"))) == {("u", "lost", 0)}
     first, second = sorted(start for start, in rows_of(state.read("schedule").select("start_at")))
     assert (second - first).total_seconds() == 2

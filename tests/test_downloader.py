@@ -72,7 +72,8 @@ def get(url: str) -> Reply:
 
 
 def test_the_transport_follows_redirects(wire):
-    wire.answers += [b"HTTP/1.1 301 Moved\r\nLocation: /new\r\n\r\n", b"HTTP/1.1 200 OK\r\nContent-Type: a/b\r\n\r\n\xff"]
+    wire.answers.append(b"HTTP/1.1 301 Moved\r\nLocation: /new\r\n\r\n")
+    wire.answers.append(b"HTTP/1.1 200 OK\r\nContent-Type: a/b\r\n\r\n\xff")
     assert get("http://guest@a.test/für %41?q=ü#top") == Reply(200, b"\xff", "a/b")
     assert wire.sent.startswith(b"GET /f%C3%BCr%20%41?q=%C3%BC HTTP/1.1\r\n") and b"GET /new " in wire.sent
     assert wire.sent.count(b"User-Agent: bot/2\r\n") == wire.sent.count(b"Host: a.test\r\n") == 2

@@ -24,7 +24,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_strong_components_of_a_bow_tie(spark):
     core, tied_ring = chain("a", 60) | {("a59", "a0")}, chain("b", 60) | {("b59", "b0")}
-    edges = core | tied_ring | chain("in", 4) | {("in3", "a7"), ("a9", "b5"), ("in0", "tendril"), ("x", "y"), ("y", "x")}
+    bridges = {("in3", "a7"), ("a9", "b5"), ("in0", "tendril")}
+    edges = core | tied_ring | chain("in", 4) | bridges | {("x", "y"), ("y", "x")}
     expected = graphs.strong_components(edges)
     assert {role for *_, role in expected} == {"core", "in", "out", "other"}
     assert_same_rows(components.strong_components(graph_of(spark, edges)), expected)

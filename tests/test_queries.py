@@ -17,10 +17,14 @@ from tests.odd_tables import write_odd_tables
 
 JOBS, SQL = catalog(), statements()
 
-# The odd tables run as on a cluster with hot keys, and in a time zone that is half an hour off UTC's hours.
+# The odd tables run as on a cluster with hot keys, and in a time zone whose offset is neither whole nor constant.
 SETTINGS = {
     "sample": {},
-    "odd": {CHUNK_ROWS_SETTING: "15", "spark.sql.session.timeZone": "Asia/Kolkata", "spark.sql.shuffle.partitions": "3"},
+    "odd": {
+        CHUNK_ROWS_SETTING: "15",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.shuffle.partitions": "3",
+    },
     "empty": {"spark.sql.shuffle.partitions": "1"},
 }
 

@@ -49,7 +49,7 @@ def test_files_are_imported_by_queue_and_bad_lines_quarantined(spark, tmp_path):
 
 
 def test_an_export_keeps_every_character_and_replaces_the_last(spark):
-    url = 'h\r\n"\\\0 😀'
+    url = 'h\r\n"\\\0\u2028😀'
     schema = "url string, depth int, store_key string, reason string, recorded_at timestamp"
     rows = frame(spark, schema, [(url, 1, "k", None, at(1.9))])
     exported = records.ExportedRecords(spark)

@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from crawlframe.operators import similarity
+from crawlframe.operators.frontier import unseen_increment
 from crawlframe.operators.skew import OrderedGroups, Running, lookup
 from tests.helpers import assert_same_rows, frame, rows_of
 
@@ -53,6 +54,14 @@ def test_lookup_lets_spark_split_a_join_with_an_aggregate(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_few_offers_do_not_shuffle_a_large_visited_set(spark):
+    n_splits = 4 * spark.sparkContext.defaultParallelism
+    visited = spark.range(0, 2_000_000, 1, n_splits).selectExpr("string(id) AS url")
+    new = unseen_increment(frame(spark, "url string", [("7",), ("new",), ("new",)]).distinct(), visited)
+    assert new.collect() == [("new",)]
+    assert "LeftSemi, BuildRight" in new._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_sets_equal_all_pairs(spark, tiny_chunks, monkeypatch):
     monkeypatch.setattr(similarity, "_TILE_SETS", 7)
     rng = random.Random(0)

@@ -49,7 +49,7 @@ WEB_EXAMPLES = {
 PIECES = [
     *["http://", "HTTPS://", "https://a.test", "mailto:", "//", "/", "/", "/", ".", "..", "../", "./", "a", "B.c"],
     *[":", ":80", ":443", "@", "[::1]", "[", "]", "?", "#", "%", "%2F", "%c3%bc", "%FF", "%ED%A0", " ", "ü", "😀"],
-    *["\n", "\x7f", " ", "+", "&", "utm_a=1", "=", "(", "\\", "$1", "index.html"],
+    *["\n", "\x7f", "\u2028", "+", "&", "utm_a=1", "=", "(", "\\", "$1", "index.html"],
 ]
 
 
