@@ -3,54 +3,69 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crawlframe.operators.downloader import Client
 from crawlframe.operators.robots import USER_AGENT
 from crawlframe.plans.crawl import crawl_live
+from crawlframe.plans.export import export_tables
 from crawlframe.queries import catalog
 from crawlframe.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command; a job's result goes to `--output` or, in part, to the terminal."""
+    """Run one command."""
     options = _parser().parse_args(argv)
-    if options.command == "list":
-        for name, job in catalog().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    result = _run(options) if options.command == "run" else _crawl(options)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    options.command(options)
+
 
+def _list(options: argparse.Namespace) -> None:
+    for name, job in catalog().items():
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
-def _run(options: argparse.Namespace) -> DataFrame:
+
+def _run(options: argparse.Namespace) -> None:
     job = catalog()[options.job]
-    if options.state and "folder" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} stores nothing, so it takes no --state")
-    return job(build_session(options.job), options.data, **({"folder": options.state} if options.state else {}))
+    if options.state:
+        if "folder" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} stores nothing, so it takes no --state")
+        job = partial(job, folder=options.state)
+    _deliver(job(build_session(options.job), options.data), options.output)
 
 
-def _crawl(options: argparse.Namespace) -> DataFrame:
-    start_lists = build_session("crawl").sql("SELECT :urls AS urls", {"urls": ",".join(options.seed)})
+def _crawl(options: argparse.Namespace) -> None:
+    start_lists = build_session("crawl").range(1).select(F.lit(",".join(options.seed)).alias("urls"))
     client = Client(user_agent=options.user_agent, hosts_at_once=options.hosts_at_once)
-    return crawl_live(start_lists, client, options.state, options.cross_domain, options.max_waves)
+    _deliver(crawl_live(start_lists, client, options.state, options.cross_domain, options.max_waves), options.output)
+
+
+def _export(options: argparse.Namespace) -> None:
+    print("wrote", ", ".join(export_tables(build_session("export"), options.state, options.data)))
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("crawlframe", description="Web crawling and crawl analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a job over a folder of crawl tables")
+    run.set_defaults(command=_run)
     run.add_argument("job", choices=catalog(), metavar="job", help="a name from `list`")
     run.add_argument("--data", required=True, help="folder that holds the tables")
     run.add_argument("--state", help="folder in which the job keeps what it stores")
 
     crawl = commands.add_parser("crawl", help="crawl real hosts, or carry on a stopped crawl")
+    crawl.set_defaults(command=_crawl)
     crawl.add_argument("--seed", action="append", default=[], help="comma-separated start URLs")
     crawl.add_argument("--state", required=True, help="folder for the queue, the visited set and the pages")
     crawl.add_argument("--cross-domain", action="store_true", help="follow links to other hosts")
@@ -59,7 +74,12 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("--hosts-at-once", type=int, default=Client.hosts_at_once, help="hosts that a task serves")
 
     for command in (run, crawl):
-        command.add_argument("--output", help="new folder for the result, as Parquet")
+        command.add_argument("--output", help="new folder for the result, as Parquet; else its first rows are shown")
+
+    export = commands.add_parser("export", help="turn the state of `crawl` into tables for `run`")
+    export.set_defaults(command=_export)
+    export.add_argument("--state", required=True, help="the crawl's state folder")
+    export.add_argument("--data", required=True, help="new folder for the tables")
     return parser
 
 

@@ -196,9 +196,10 @@ def _resolve_any(base: str, href: str) -> str:
 
 def _without_dot_segments(written: str) -> str:
     """RFC 3986 section 5.2.4, as a fold over the segments, each with its leading slash."""
+    any_dots = quote(r"(?<![^/])\.\.?(?![^/])")
     leading_dots, final_dots = quote(r"\A(?:\.\.?(?:/|\z))++"), quote(r"/\.\.?\z")
-    prepared = f"regexp_replace(regexp_replace({written}, {leading_dots}, ''), {final_dots}, '$0/')"
-    return f"""aggregate(
+    prepared = f"regexp_replace(regexp_replace(_merged, {leading_dots}, ''), {final_dots}, '$0/')"
+    folded = f"""aggregate(
         regexp_extract_all({prepared}, '/[^/]*|[^/]+', 0),
         CAST(array() AS array<string>),
         (_kept, _segment) -> CASE _segment
@@ -206,6 +207,7 @@ def _without_dot_segments(written: str) -> str:
             WHEN '/..' THEN slice(_kept, 1, greatest(size(_kept) - 1, 0))
             ELSE concat(_kept, array(_segment)) END,
         _kept -> array_join(_kept, ''))"""
+    return let("_merged", written, f"if(_merged RLIKE {any_dots}, {folded}, _merged)")
 
 
 def _decoded_hex(written: str) -> str:

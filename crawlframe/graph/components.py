@@ -1,7 +1,7 @@
 """Connected and strongly connected components, by propagating the smallest node id.
 
-A node also adopts the label of its label. As ids are in random order, that crosses a chain or a ring of
-any length in a logarithmic number of iterations.
+A node also adopts the label of its label. As ids are in random order, labels then cross long one-way chains
+and rings in about a logarithmic number of iterations. There is no iteration limit.
 """
 
 from functools import reduce

@@ -17,7 +17,7 @@ from crawlframe.functions import urls
 from crawlframe.operators.skew import lookup
 from crawlframe.sources.scratch import materialize, materialize_measuring, write_table
 
-# The factors in the order of fitting. Each comes twice, as the first pass credits it with the other's effect.
+# The factors in the order of fitting. A first pass credits a factor with part of the next one's effect.
 _FACTORS = ("section", "host")
 _PASSES = 2
 
@@ -28,7 +28,7 @@ class Target:
 
     #: The value to learn, from an event's columns.
     label: str
-    #: The margin that predicts `mean`, and the mean that `margin` predicts.
+    #: The margin that predicts a given `{mean}`, and the mean that the column `margin` predicts.
     link: str
     mean: str
     #: The second derivative of the loss at `mean`.
@@ -42,7 +42,7 @@ class Target:
 
 FAILURE = Target(
     label="double(NOT ok)",
-    link="ln(mean / (1 - mean))",
+    link="ln({mean} / (1 - {mean}))",
     mean="1 / (1 + exp(-margin))",
     curvature="mean * (1 - mean)",
     prediction="mean",
@@ -51,7 +51,7 @@ FAILURE = Target(
 )
 DURATION = Target(
     label="log1p(duration_ms)",
-    link="mean",
+    link="{mean}",
     mean="margin",
     curvature="1",
     prediction="expm1(greatest(mean, 0))",
@@ -72,17 +72,17 @@ class FetchModel:
         """Learn from fetch events with a `host`, a `url` and the label's columns; saves to a new `folder`."""
         examples, measured = materialize_measuring(
             _with_levels(events).selectExpr(*(f"{factor}_level" for factor in _FACTORS), f"{target.label} AS label"),
-            mean="(coalesce(sum(label), 0) + 0.5) / (count(*) + 1)",
+            # Half an event keeps the mean off 0 and 1, and defined when there is nothing to learn from.
+            intercept=target.link.format(mean="((coalesce(sum(label), 0) + 0.5) / (count(*) + 1))"),
         )
-        intercept = events.sparkSession.sql(
-            f"SELECT 'intercept' AS factor, '' AS level, {target.link} AS effect FROM VALUES (:mean) AS t(mean)",
-            measured,
+        intercept = events.sparkSession.sql("SELECT 'intercept' AS factor, '' AS level").withColumn(
+            "effect", F.lit(measured["intercept"])
         )
-        tables = {factor: intercept.limit(0) for factor in _FACTORS}
-        base = intercept.first().effect
+        effects = {factor: intercept.limit(0) for factor in _FACTORS}
         for factor in _FACTORS * _PASSES:
-            tables[factor] = materialize(_newton_step(_with_mean(examples, base, tables, target), factor, target))
-        return cls(target, write_table(reduce(DataFrame.unionByName, tables.values(), intercept), folder))
+            scored = _with_mean(examples, measured["intercept"], effects, target)
+            effects[factor] = materialize(_newton_step(scored, factor, target))
+        return cls(target, write_table(reduce(DataFrame.unionByName, effects.values(), intercept), folder))
 
     @classmethod
     def load(cls, spark: SparkSession, target: Target, folder: str) -> FetchModel:

@@ -25,8 +25,8 @@ def parse_claims(claims: DataFrame, writes: DataFrame, cross_domain: bool, by: s
 
 
 def download_errors(parsed: DataFrame) -> DataFrame:
-    """The parsed claims whose page is missing from the archive."""
-    return parsed.where("targets IS NULL").drop("targets")
+    """`(url, store_key, depth)` of the parsed claims whose page is missing from the archive."""
+    return parsed.where("targets IS NULL").select("url", "store_key", "depth")
 
 
 def parse_counts(parsed: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """What became of each queued URL, and the records that follow: pages, claim checks and dead letters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import markup, urls
+from crawlframe.functions.sql import evaluate_once
 from crawlframe.operators.attempts import UNCAPTURED_STATUS, settle_attempts
 
 # The dead-letter reasons of the queue's wire format.
@@ -16,20 +17,19 @@ OUTCOME_DETAILS = ("outcome", "status_code", "n_attempts", "reason", "store_key"
 _IS_FAILURE = "outcome IN ('fetch_failed', 'read_error', 'nil_body')"
 
 
-def settled_answers(responses: DataFrame) -> DataFrame:
-    """The deciding attempt per URL, with `has_body` in place of the body."""
-    return settle_attempts(responses.withColumn("has_body", F.col("body").isNotNull()), keep=["has_body"])
+def settled_answers(responses: DataFrame, **extracts: Column) -> DataFrame:
+    """The deciding attempt per URL, with `has_body` and any named `extracts` in place of the body."""
+    extracts = {"has_body": F.col("body").isNotNull(), **extracts}
+    return settle_attempts(responses.withColumns(extracts), keep=list(extracts))
 
 
-def delivered_links(responses: DataFrame, cross_domain: bool) -> DataFrame:
-    """`(url, targets)`: the distinct link targets in scope of each URL whose deciding attempt gave a page."""
+def answers_with_links(responses: DataFrame, cross_domain: bool) -> DataFrame:
+    """`settled_answers` with `targets`: the page's distinct link targets in scope, null without a page."""
     hrefs = F.when(F.expr("status_code = 200 AND error IS NULL"), markup.hrefs("body"))
-    return (
-        settle_attempts(responses.withColumn("hrefs", hrefs), keep=["hrefs"])
-        .where("hrefs IS NOT NULL")
-        .withColumn("targets", F.array_distinct(urls.resolve_all("url", "hrefs")))
-        .select("url", urls.in_scope("url", "targets", cross_domain).alias("targets"))
+    resolved = settled_answers(responses, hrefs=hrefs).withColumn(
+        "resolved", F.array_distinct(urls.resolve_all("url", "hrefs"))
     )
+    return evaluate_once(resolved, targets=urls.in_scope("url", "resolved", cross_domain)).drop("hrefs", "resolved")
 
 
 def classify_outcomes(gated: DataFrame, answers: DataFrame) -> DataFrame:
@@ -62,12 +62,12 @@ def classify_outcomes(gated: DataFrame, answers: DataFrame) -> DataFrame:
 def fetched_pages(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
     """One archive write per fetched URL, holding the deciding body unchanged."""
     key = ["url", "response_id"]
-    fetched = outcomes.where("outcome = 'fetched'")
+    fetched = outcomes.where("outcome = 'fetched'").dropDuplicates(key)
     # Catalyst moves the semi-join down to the scan when few pages are wanted. Either way bodies shuffle once.
     bodies = responses.where("status_code = 200").select(*key, "body").dropDuplicates(key)
     return (
         bodies.join(fetched, key, "left_semi")
-        .join(fetched.dropDuplicates(key), key)
+        .join(fetched, key)
         .selectExpr("response_id AS put_id", "store_key", "url", "finished_at AS saved_at", "body")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import markup, urls
+from crawlframe.functions.sql import evaluate_once
 from crawlframe.operators.skew import lookup
 
 WRITE_ORDER = ("saved_at", "put_id")
@@ -27,11 +28,7 @@ def body_sha256() -> Column:
 
 def with_targets(pages: DataFrame) -> DataFrame:
     """Replace `body` by `targets`, the distinct URLs that its links resolve to against `url`."""
-    return (
-        pages.withColumn("hrefs", markup.hrefs("body"))
-        .withColumn("targets", F.array_compact(F.array_distinct(urls.resolve_all("url", "hrefs"))))
-        .drop("hrefs", "body")
-    )
+    return _hrefs_to_targets(pages.withColumn("hrefs", markup.hrefs("body")).drop("body"))
 
 
 def extract_links(writes: DataFrame) -> DataFrame:
@@ -56,8 +53,7 @@ def resolve_links(writes: DataFrame) -> DataFrame:
 
 def current_targets(writes: DataFrame) -> DataFrame:
     """`(url, targets)` for every archived URL, from its latest body."""
-    pages = latest(writes, "url", hrefs=markup.hrefs("body"))
-    return pages.select("url", F.array_compact(F.array_distinct(urls.resolve_all("url", "hrefs"))).alias("targets"))
+    return _hrefs_to_targets(latest(writes, "url", hrefs=markup.hrefs("body")))
 
 
 def load_pages(claims: DataFrame, writes: DataFrame) -> DataFrame:
@@ -70,3 +66,8 @@ def load_pages(claims: DataFrame, writes: DataFrame) -> DataFrame:
     return lookup(claims.select(*claim).distinct(), objects, "store_key", "left").selectExpr(
         *claim, f"{status} AS status", "n_bytes", "body_sha256"
     )
+
+
+def _hrefs_to_targets(pages: DataFrame) -> DataFrame:
+    targets = F.array_compact(F.array_distinct(urls.resolve_all("url", "hrefs")))
+    return evaluate_once(pages, targets=targets).drop("hrefs")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import urls
-from crawlframe.operators.downloader import Client, Downloads
+from crawlframe.operators.downloader import Client
 from crawlframe.operators.frontier import shallowest, unseen_increment
 from crawlframe.operators.outcomes import fetch_records
 from crawlframe.operators.skew import lookup
@@ -35,8 +35,7 @@ def crawl_live(
 ) -> DataFrame:
     """`crawl` against real hosts, keeping the state and every download in `folder`."""
     state = CrawlState(start_lists.sparkSession, folder)
-    web = LiveWeb(client, Downloads(state.spark, f"{state.folder}/downloads"))
-    return crawl(start_lists, web, state, cross_domain, max_waves)
+    return crawl(start_lists, LiveWeb(client, state.downloads()), state, cross_domain, max_waves)
 
 
 def resume(
@@ -56,12 +55,14 @@ def resume(
     n_waves, is_level = 0, False
     while not state.is_empty("frontier") and n_waves != max_waves:
         is_level = is_level or _is_level(state.read("frontier"))
+        run_wave = _level_wave if is_level else _uneven_wave
         with scratch_scope(state.spark):
-            _run_wave(web, state, cross_domain, is_level)
+            run_wave(web, state, cross_domain)
         n_waves += 1
     if not state.is_empty("unfiled"):
-        outcomes = materialize(web.visit(state.read("unfiled"), state.next_step()))
-        state.commit(append=fetch_records(outcomes, web.responses()), clear=["unfiled"])
+        step = state.next_step()
+        outcomes = materialize(web.visit(state.read("unfiled"), step))
+        state.commit(append=fetch_records(outcomes, web.responses(step)), clear=["unfiled"])
     return state.read("outcomes")
 
 
@@ -70,26 +71,40 @@ def _is_level(queue: DataFrame) -> bool:
     return queue.selectExpr("max(depth) <= min(depth) + 1L").first()[0]
 
 
-def _run_wave(web: Web, state: CrawlState, cross_domain: bool, is_level: bool) -> None:
+def _level_wave(web: Web, state: CrawlState, cross_domain: bool) -> None:
+    """Follow the whole queue; the URLs that it newly leads to are the next queue."""
     queue = state.read("frontier")
-    due, waiting = (queue, None) if is_level else _split_by_depth(queue, cross_domain)
-    links = web.links(due, f"{state.next_step()}/{len(state.paths('unfiled'))}", cross_domain)
-    offers = shallowest(due.join(links, "url").selectExpr("explode(targets) AS url", "depth + 1 AS depth"))
-    offers = offers if is_level else materialize(offers)
-    queue = admitted = unseen_increment(offers, state.read("visited")).withColumn("origin", F.lit("link"))
-    if not is_level:
-        reoffered = waiting.join(offers.withColumnRenamed("depth", "offered"), "url", "left")
-        queue = admitted.unionByName(reoffered.selectExpr("url", "least(depth, offered) AS depth", "origin"))
-    state.commit(append={"unfiled": due, "visited": admitted}, replace={"frontier": queue})
+    admitted = _admitted(_offers(queue, web, state, cross_domain), state)
+    state.commit(append={"unfiled": queue, "visited": admitted}, replace={"frontier": admitted})
 
 
-def _split_by_depth(queue: DataFrame, cross_domain: bool) -> tuple[DataFrame, DataFrame]:
-    """The URLs that are due, and the found ones that a shallower page might yet offer at a smaller depth.
+def _uneven_wave(web: Web, state: CrawlState, cross_domain: bool) -> None:
+    """Follow a queue of mixed depths, as a taken-over crawl has, so that each URL gets its smallest depth.
 
-    No future offer is shallower than one level below the shallowest queued page that can link there.
+    A found URL waits while a queued page that could link to it is more than one level shallower.
     """
-    scoped = queue.withColumn("scope", F.lit("") if cross_domain else F.coalesce(urls.host("url"), F.lit("")))
+    scope = F.lit("") if cross_domain else F.coalesce(urls.host("url"), F.lit(""))
+    scoped = state.read("frontier").withColumn("scope", scope)
     floors = scoped.groupBy("scope").agg(F.min("depth").alias("floor"))
-    must_wait = "origin = 'link' AND depth > floor + 1L AS must_wait"
-    marked = materialize(lookup(scoped, floors, "scope").selectExpr(*queue.columns, must_wait))
-    return marked.where("NOT must_wait"), marked.where("must_wait")
+    queue = materialize(lookup(scoped, floors, "scope"))
+    must_wait = F.expr("origin = 'link' AND depth > floor + 1L")
+
+    due = queue.where(~must_wait)
+    offers = materialize(_offers(due, web, state, cross_domain))
+    waiting = (
+        queue.where(must_wait)
+        .join(offers.withColumnRenamed("depth", "offered"), "url", "left")
+        .selectExpr("url", "least(depth, offered) AS depth", "origin")
+    )
+    admitted = _admitted(offers, state)
+    state.commit(append={"unfiled": due, "visited": admitted}, replace={"frontier": waiting.unionByName(admitted)})
+
+
+def _offers(due: DataFrame, web: Web, state: CrawlState, cross_domain: bool) -> DataFrame:
+    wave_no = len(state.paths("unfiled"))
+    pages = due.join(web.links(due, f"{state.next_step()}/{wave_no}", cross_domain), "url")
+    return shallowest(pages.selectExpr("explode(targets) AS url", "depth + 1 AS depth"))
+
+
+def _admitted(offers: DataFrame, state: CrawlState) -> DataFrame:
+    return unseen_increment(offers, state.read("visited")).withColumn("origin", F.lit("link"))

@@ -7,7 +7,6 @@ from crawlframe.operators import discovery
 from crawlframe.operators.frontier import listed_urls, shallowest, unseen, unseen_increment
 from crawlframe.operators.outcomes import classify_outcomes, fetch_records
 from crawlframe.operators.politeness import politeness_slots
-from crawlframe.operators.robots import apply_robots
 from crawlframe.plans.state import CrawlState
 from crawlframe.plans.web import Web
 from crawlframe.sources.scratch import materialize
@@ -16,11 +15,8 @@ from crawlframe.sources.scratch import materialize
 def seed(start_lists: DataFrame, state: CrawlState) -> DataFrame:
     """Queue the listed URLs that were never seen. Returns `(url, depth, times_listed, admitted)`."""
     listed = listed_urls(start_lists).groupBy("url", "depth").agg(F.count("*").alias("times_listed"))
-    seeds = materialize(
-        listed.join(state.read("visited").select("url", "origin"), "url", "left").selectExpr(
-            "url", "depth", "times_listed", "origin IS NULL AS admitted"
-        )
-    )
+    seen = state.read("visited").join(listed, "url", "left_semi").selectExpr("url", "false AS admitted")
+    seeds = materialize(listed.join(seen, "url", "left").fillna({"admitted": True}))
     state.enqueue(seeds.where("admitted"), "seed")
     return seeds
 
@@ -37,16 +33,19 @@ def fetch(web: Web, state: CrawlState, queue: DataFrame | None = None) -> None:
     Empties the state's own frontier. Given a `queue` of `(url, depth)`, works on that instead and skips the
     URLs that already have an outcome.
     """
-    if queue is None:
-        todo, drained = state.read("frontier"), ["frontier"]
-    else:
-        todo, drained = unseen(shallowest(queue), state.read("outcomes")).withColumn("origin", F.lit("import")), []
-    gated = apply_robots(todo, web.policies(todo))
+    todo, newly_seen = state.read("frontier"), {}
+    if queue is not None:
+        todo = unseen(shallowest(queue), state.read("outcomes")).withColumn("origin", F.lit("import"))
+        newly_seen = {"visited": unseen(todo, state.read("visited"))}
+    step, gated = state.next_step(), web.gate(todo)
     allowed = gated.where("allowed").withColumn("ready_at", F.current_timestamp())
     schedule = politeness_slots(allowed, "ready_at", ["depth", "url"])
-    outcomes = materialize(classify_outcomes(gated, web.request(schedule, state.next_step())))
-    records = fetch_records(outcomes, web.responses())
-    state.commit(append={**records, "parser_queue": records["claim_checks"], "schedule": schedule}, clear=drained)
+    outcomes = materialize(classify_outcomes(gated, web.request(schedule, step)))
+    records = fetch_records(outcomes, web.responses(step))
+    state.commit(
+        append={**records, **newly_seen, "parser_queue": records["claim_checks"], "schedule": schedule},
+        clear=["frontier"] if queue is None else [],
+    )
 
 
 def parse(
@@ -62,6 +61,7 @@ def parse(
     writes, by = (state.read("pages"), "url") if archive is None else (archive, "store_key")
     parsed = materialize(discovery.parse_claims(claims, writes, cross_domain, by))
     discovered = materialize(discovery.discover_urls(parsed, state.read("visited")))
-    reports = {"download_errors": discovery.download_errors(parsed), "counts": discovery.parse_counts(parsed)}
+    new_errors = discovery.download_errors(parsed).exceptAll(state.read("download_errors"))
+    reports = {"download_errors": new_errors, "counts": discovery.parse_counts(parsed)}
     state.enqueue(discovered, "link", also=reports, clear=drained)
     return discovered

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.operators.downloader import Downloads
 from crawlframe.operators.frontier import shallowest, unseen
 from crawlframe.sources.store import Store
 
@@ -41,6 +42,10 @@ class CrawlState(Store):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder, TABLES)
 
+    def downloads(self) -> Downloads:
+        """Every request that this crawl has made to real hosts."""
+        return Downloads(self.spark, f"{self.folder}/downloads")
+
     def next_step(self) -> str:
         """A name for the coming fetch step that stays the same until the step's outcomes are stored."""
         return f"after-{self.last_written('outcomes') or 'start'}"

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from crawlframe.functions import markup
 from crawlframe.operators.addresses import requestable
 from crawlframe.operators.downloader import Client, Downloads, fetch_urls
-from crawlframe.operators.outcomes import classify_outcomes, delivered_links, settled_answers
+from crawlframe.operators.outcomes import answers_with_links, classify_outcomes, settled_answers
 from crawlframe.operators.robots import MIN_DELAY_MS, USER_AGENT, apply_robots, host_policies, robots_targets
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import spread
 
+# The batch under which a live crawl keeps its robots.txt downloads.
+ROBOTS_BATCH = "robots"
+
 
 class Web(ABC):
     """Where robots rules and pages come from.
@@ -33,11 +36,11 @@ class Web(ABC):
 
     @abstractmethod
     def links(self, queue: DataFrame, step: str, cross_domain: bool) -> DataFrame:
-        """`delivered_links` of the pages that robots.txt allows, at least of the queued ones."""
+        """`(url, targets)` of the pages that robots.txt allows, at least of the queued ones."""
 
     @abstractmethod
-    def responses(self) -> DataFrame:
-        """All attempts so far, with their bodies."""
+    def responses(self, step: str) -> DataFrame:
+        """The attempts behind the step's answers, with their bodies."""
 
     def gate(self, queue: DataFrame) -> DataFrame:
         """The queue with the host, delay and robots.txt verdict of each URL."""
@@ -61,71 +64,73 @@ class CapturedWeb(Web):
         self._responses = responses
         self._robots_files = robots_files
         self._user_agent = user_agent
+        self._answers: DataFrame | None = None
         self._links: dict[bool, DataFrame] = {}
 
     @cached_property
     def _policies(self) -> DataFrame:
         return materialize(host_policies(self._robots_files, self._user_agent), lasting=True)
 
-    @cached_property
-    def _answers(self) -> DataFrame:
-        return materialize(settled_answers(self._responses), lasting=True)
-
     def policies(self, queue: DataFrame) -> DataFrame:
         return self._policies
 
     def request(self, requests: DataFrame, step: str) -> DataFrame:
+        if self._answers is None:
+            self._answers = materialize(settled_answers(self._responses), lasting=True)
         return self._answers
 
     def links(self, queue: DataFrame, step: str, cross_domain: bool) -> DataFrame:
         if cross_domain not in self._links:
-            allowed = self.gate(delivered_links(spread(self._responses), cross_domain)).where("allowed")
-            self._links[cross_domain] = materialize(allowed.select("url", "targets"), lasting=True)
+            answers = answers_with_links(spread(self._responses), cross_domain)
+            gated = materialize(self.gate(answers), lasting=True)
+            self._answers = gated.select(*answers.columns).drop("targets")
+            self._links[cross_domain] = gated.where("allowed").select("url", "targets")
         return self._links[cross_domain]
 
-    def responses(self) -> DataFrame:
+    def responses(self, step: str) -> DataFrame:
         return self._responses
 
 
 class LiveWeb(Web):
     """Real hosts, reached through `client`. Each host's robots.txt is asked for once and kept for good."""
 
-    _ROBOTS_BATCH = "robots"
-
     def __init__(self, client: Client, downloads: Downloads):
         self._client = client
         self._downloads = downloads
 
-    def robots_files(self) -> DataFrame:
-        """The robots.txt downloads so far, failed ones included."""
-        return self._downloads.attempts(self._ROBOTS_BATCH).select(
-            F.col("start_ms").alias("fetch_id"),
-            "host",
-            F.timestamp_millis("start_ms").alias("fetched_at"),
-            "status_code",
-            markup.source("body").alias("body"),
-        )
-
     def policies(self, queue: DataFrame) -> DataFrame:
-        new_hosts = robots_targets(queue, self.robots_files(), position="url")
+        new_hosts = robots_targets(queue, downloaded_robots(self._downloads), position="url")
         requests = new_hosts.selectExpr("robots_url AS url", "host", f"{MIN_DELAY_MS}L AS delay_ms")
-        fetch_urls(requests, replace(self._client, max_attempts=1), self._downloads, self._ROBOTS_BATCH)
-        needed = self.robots_files().join(requestable(queue).select("host").distinct(), "host", "left_semi")
+        fetch_urls(requests, replace(self._client, max_attempts=1), self._downloads, ROBOTS_BATCH)
+        hosts = requestable(queue).select("host").distinct()
+        needed = downloaded_robots(self._downloads).join(hosts, "host", "left_semi")
         return materialize(host_policies(needed, self._client.user_agent))
 
     def request(self, requests: DataFrame, step: str) -> DataFrame:
         return settled_answers(self._download(requests, step))
 
     def links(self, queue: DataFrame, step: str, cross_domain: bool) -> DataFrame:
-        return delivered_links(self._download(self.gate(queue).where("allowed"), step), cross_domain)
+        responses = self._download(self.gate(queue).where("allowed"), step)
+        return answers_with_links(responses, cross_domain).select("url", "targets")
 
-    def responses(self) -> DataFrame:
-        return _as_responses(self._downloads.attempts())
+    def responses(self, step: str) -> DataFrame:
+        return _as_responses(self._downloads.attempts(step))
 
     def _download(self, requests: DataFrame, step: str) -> DataFrame:
         return _as_responses(fetch_urls(requests, self._client, self._downloads, step))
 
 
+def downloaded_robots(downloads: Downloads) -> DataFrame:
+    """A live crawl's robots.txt downloads, failed ones included, as a `robots_files` table."""
+    return downloads.attempts(ROBOTS_BATCH).select(
+        F.col("start_ms").alias("fetch_id"),
+        "host",
+        F.timestamp_millis("start_ms").alias("fetched_at"),
+        "status_code",
+        markup.source("body").alias("body"),
+    )
+
+
 def _as_responses(attempts: DataFrame) -> DataFrame:
     """No two requests to a host start together, so the start tells a URL's attempts apart."""
     return attempts.withColumn("response_id", F.col("start_ms"))

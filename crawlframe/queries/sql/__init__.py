@@ -9,12 +9,17 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent
 
 
+def statement(name: str) -> str:
+    """The statement for one job, ready to run over views named after the input tables."""
+    return _with_common_tables((_FOLDER / f"{name}.sql").read_text())
+
+
 def statements() -> dict[str, str]:
-    """Every statement by job name, ready to run over views named after the input tables."""
-    return {path.stem: _with_common_tables(path.read_text()) for path in sorted(_FOLDER.glob("*.sql"))}
+    """Every statement by job name."""
+    return {path.stem: statement(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}
 
 
-def _with_common_tables(statement: str) -> str:
-    used = [path for path in sorted(_FOLDER.glob("common/*.sql")) if path.stem in statement]
+def _with_common_tables(text: str) -> str:
+    used = [path for path in sorted(_FOLDER.glob("common/*.sql")) if path.stem in text]
     tables = ",\n".join(f"{path.stem} AS (\n{_with_common_tables(path.read_text())})" for path in used)
-    return f"WITH {tables}\nSELECT * FROM (\n{statement})" if used else statement
+    return f"WITH {tables}\nSELECT * FROM (\n{text})" if used else text

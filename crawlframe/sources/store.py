@@ -15,10 +15,10 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from crawlframe.sources.files import FileSystem
 from crawlframe.sources.scratch import observed, scratch_folder
+from crawlframe.sources.tables import conform
 
 # An empty file `_reset_<table>` in a commit says that the table's earlier rows no longer count.
 _RESET = "_reset_"
@@ -47,20 +47,23 @@ class Store:
     def last_written(self, table: str) -> str | None:
         """The name of the latest commit that holds current rows of the table."""
         paths = self.paths(table)
-        return paths[-1].split("/")[-2] if paths else None
+        return _commit_of(paths[-1]) if paths else None
 
-    def paths(self, table: str) -> list[str]:
-        """The folders that hold the table's current rows, oldest first."""
-        resets = self._files.glob(f"{self.folder}/commit-*/{_RESET}{table}")
-        since = resets[-1].rpartition("/")[0] if resets else ""
-        return [path for path in self._files.glob(f"{self.folder}/commit-*/{table}") if path > since]
+    def paths(self, table: str, version: int | None = None) -> list[str]:
+        """The folders that hold the table's rows, oldest first: now, or after `version` commits."""
+        found = self._files.glob(f"{self.folder}/commit-*/{{{table},{_RESET}{table}}}")
+        if version is not None:
+            found = [path for path in found if _commit_of(path) < _commit_name(version)]
+        since = max((_commit_of(path) for path in found if path.endswith(f"/{_RESET}{table}")), default="")
+        return [path for path in found if path.endswith(f"/{table}") and _commit_of(path) >= since]
 
     def is_empty(self, table: str) -> bool:
+        """Whether the table has no rows, told from the folders alone."""
         return not self.paths(table)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now; later commits do not change the returned DataFrame."""
-        schema, paths = self._schemas[table], self.paths(table)
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        """The table now, or after `version` commits. Later commits do not change the returned DataFrame."""
+        schema, paths = self._schemas[table], self.paths(table, version)
         if not paths:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
         return self.spark.read.load(paths, self._format, schema)
@@ -82,7 +85,7 @@ class Store:
         """
         if label and self.has(label):
             return
-        name = f"commit-{self.version():09d}" + (f"-{label}" if label else "")
+        name = _commit_name(self.version()) + (f"-{label}" if label else "")
         staging = f"{self.folder}/_staging/{uuid4().hex}"
         self._files.make_folder(staging)
         try:
@@ -111,12 +114,20 @@ class Store:
             write.result()
 
     def _write(self, rows: DataFrame, tables: list[str], staging: str) -> None:
+        """Write the first table and copy it to the others. An empty table leaves no folder."""
         for table in tables:
-            schema, path = StructType.fromDDL(self._schemas[table]), f"{staging}/{table}"
-            columns = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-            conformed, written = observed(rows.selectExpr(*columns), rows="count(*)")
+            schema, path = self._schemas[table], f"{staging}/{table}"
+            conformed, written = observed(conform(rows, schema), rows="count(*)")
             conformed.write.save(path, self._format)
             if not written.get["rows"]:
                 self._files.remove(path)
                 return
             rows = self.spark.read.load(path, self._format, schema)
+
+
+def _commit_name(number: int) -> str:
+    return f"commit-{number:09d}"
+
+
+def _commit_of(table_path: str) -> str:
+    return table_path.split("/")[-2]

@@ -35,7 +35,7 @@ class StreamingCrawl:
         def fetch(offers: DataFrame, label: str) -> None:
             admitted = unseen_increment(shallowest(offers), self.fetcher.read("outcomes"))
             outcomes = materialize(web.visit(admitted, label))
-            self.fetcher.commit(append=fetch_records(outcomes, web.responses()), label=label)
+            self.fetcher.commit(append=fetch_records(outcomes, web.responses(label)), label=label)
 
         offered = listed_urls(start_lists).unionByName(self.parser.read_stream("offers"))
         return consume(offered, self.fetcher, "fetch", fetch, every)

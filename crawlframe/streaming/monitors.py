@@ -69,7 +69,8 @@ class Monitor(Store, ABC):
 
     def result(self) -> DataFrame:
         """All rows so far, settled and provisional."""
-        return self.read("settled").union(self.read("provisional"))
+        version = self.version()
+        return self.read("settled", version).union(self.read("provisional", version))
 
 
 class HostSessions(Monitor):

@@ -83,7 +83,7 @@ class FetchService(Store):
 
         def fetch(batch: DataFrame, label: str) -> None:
             outcomes = materialize(lookup(batch, web.visit(batch.select("url").distinct(), label), "url"))
-            self.commit(append=fetch_records(outcomes, web.responses()), label=label)
+            self.commit(append=fetch_records(outcomes, web.responses(label)), label=label)
 
         return consume(items.select("item_id", "url", "depth"), self, "fetch", fetch, every)
 

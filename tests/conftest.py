@@ -22,7 +22,7 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePara
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-XX:+IgnoreUnrecognizedVMOptions {QUICK_JVM}",
         "spark.sql.shuffle.partitions": "8",

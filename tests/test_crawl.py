@@ -4,7 +4,9 @@ import pytest
 
 from crawlframe.operators.downloader import Client
 from crawlframe.plans import crawl, repair, stages
+from crawlframe.plans.export import export_tables
 from crawlframe.plans.state import CrawlState
+from crawlframe.queries import linking, monitoring, parsing
 from crawlframe.sources.files import FileSystem
 from crawlframe.sources.http import InstantClock
 from tests.helpers import assert_same_rows, at, frame, rows_of
@@ -64,12 +66,12 @@ def test_repeating_a_stage_adds_nothing(spark):
     web, state = captured_site(spark), CrawlState(spark)
     queue = frame(spark, "visited", [(HOME, 0), (HOME, 3), (f"{HOME}gone", 0), (f"{HOME}private", 0), ("%", 0)])
     claims = frame(spark, "url string, store_key string, depth int", [(HOME, "a.test/index.html", 0), ("u", "lost", 0)])
-    for n_new in (5, 0):
+    for n_new in (2, 0):
         stages.fetch(web, state, queue)
         assert stages.parse(state, claims=claims, archive=state.read("pages")).count() == n_new
-    sizes = {"outcomes": 4, "pages": 1, "parser_queue": 1, "dead_letters": 1, "frontier": 5}
+    sizes = {"outcomes": 4, "pages": 1, "parser_queue": 1, "dead_letters": 1, "frontier": 2, "visited": 6}
     assert {name: state.read(name).count() for name in sizes} == sizes
-    assert set(rows_of(state.read("download_errors"))) == {("u", "lost", 0)}
+    assert rows_of(state.read("download_errors")) == [("u", "lost", 0)]
     first, second = sorted(start for start, in rows_of(state.read("schedule").select("start_at")))
     assert (second - first).total_seconds() == 2
 
@@ -97,6 +99,21 @@ def test_a_live_crawl_repeats_no_request_after_a_crash(spark, start_lists, tmp_p
     assert [request[:2] for request in transport.requests()] == sorted(expected)
 
 
+def test_the_reports_run_on_an_exported_live_crawl(spark, start_lists, tmp_path):
+    folder, data_dir = str(tmp_path / "state"), str(tmp_path / "tables")
+    client = Client(LoggingTransport(tmp_path), InstantClock())
+    crawl.crawl_live(start_lists, client, folder)
+    assert repair.replay_dead_letters(CrawlState(spark, folder)).count() == 1
+    assert crawl.crawl_live(start_lists, client, folder).where(f"url = '{HOME}gone'").count() == 2
+    assert sum(request.url == f"{HOME}gone" for request in client.transport.requests()) == 6
+
+    export_tables(spark, folder, data_dir)
+    assert rows_of(parsing.broken_links(spark, data_dir)) == [(HOME, f"{HOME}gone", 503, None, 1, True)]
+    assert rows_of(monitoring.politeness_audit(spark, data_dir)) == [("a.test", 2000, 5, 0, 0, 2000)]
+    assert rows_of(linking.host_graph(spark, data_dir)) == [("a.test", "b.test", 1, 1, False, 1, 1)]
+    assert rows_of(parsing.orphan_pages(spark, data_dir)) == []
+
+
 def test_replay_moves_only_temporary_failures(spark):
     schema = "letter_no bigint, url string, depth int, reason string, recorded_at timestamp"
     gone = "non-200 status code: 404"

@@ -2,11 +2,13 @@
 
 import http.client
 import io
+import os
 import time
 from itertools import pairwise
 from urllib.error import URLError
 
 import pytest
+from pyspark import TaskContext
 
 from crawlframe.operators.downloader import Client, Downloads, fetch_urls
 from crawlframe.sources.http import HttpTransport, InstantClock, Reply, Request, SystemClock
@@ -33,6 +35,17 @@ def test_delays_hold_across_retries_and_passes(spark, tmp_path, tiny_chunks):
     assert 1000 <= second[1] - first[1] < 1500 and 2000 <= third[1] - second[1] < 3000
 
 
+def test_a_lost_worker_doubles_no_stored_attempt(spark):
+    def dying(request: Request) -> Reply:
+        if request.url.endswith("/9") and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return Reply(200, b"")
+
+    wanted = [(f"http://h{n % 2}.test/{n}", f"h{n % 2}.test", 1000) for n in range(1200)]
+    attempts = fetch_urls(frame(spark, REQUESTS, wanted), Client(dying, InstantClock()), Downloads(spark))
+    assert sorted(rows_of(attempts.select("url"))) == sorted(row[:1] for row in wanted)
+
+
 def test_hosts_wait_side_by_side_in_real_time(spark):
     wanted = [(f"http://h{host}.test/{page}", f"h{host}.test", 400) for host in range(80) for page in range(2)]
     client = Client(lambda request: Reply(200, str(time.time()).encode()), SystemClock())

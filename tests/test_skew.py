@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlframe.operators import similarity
 from crawlframe.operators.frontier import unseen_increment
 from crawlframe.operators.skew import OrderedGroups, Running, lookup
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
 
 
 def test_ordered_groups_equal_plain_windows(spark, tiny_chunks):
@@ -51,7 +51,7 @@ def test_lookup_lets_spark_split_a_join_with_an_aggregate(spark):
     facts = session.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
     joined = lookup(facts, facts.groupBy("key").count(), "key").groupBy("key").agg(F.max("payload"), F.max("count"))
     assert len(joined.collect()) == 40_001
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(joined)
 
 
 def test_a_few_offers_do_not_shuffle_a_large_visited_set(spark):
@@ -59,7 +59,7 @@ def test_a_few_offers_do_not_shuffle_a_large_visited_set(spark):
     visited = spark.range(0, 2_000_000, 1, n_splits).selectExpr("string(id) AS url")
     new = unseen_increment(frame(spark, "url string", [("7",), ("new",), ("new",)]).distinct(), visited)
     assert new.collect() == [("new",)]
-    assert "LeftSemi, BuildRight" in new._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in physical_plan(new)
 
 
 def test_similar_sets_equal_all_pairs(spark, tiny_chunks, monkeypatch):
