@@ -1,6 +1,7 @@
 """Shortest routes from each site's home page."""
 
 from collections import defaultdict
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.graph.edges import hosted_links
 from crawlframe.operators.frontier import unseen
-from crawlframe.operators.skew import chunk_rows, lookup
+from crawlframe.operators.skew import chunk_rows, lookup, task_count
 from crawlframe.sources.scratch import materialize, materialize_measuring
 
 _ROUTES = pa.schema({"url": pa.string(), "host": pa.string(), "clicks": pa.int32(), "via_url": pa.string()})
@@ -21,48 +22,54 @@ _LEVELS_PER_TABLE = 16
 def click_depth(candidates: DataFrame) -> DataFrame:
     """`(url, host, clicks, via_url)` over links within a host; `clicks` is null without a route.
 
-    Routes never leave a host, so a site of modest size is searched by one task in a single pass, however
-    deep it is. Larger sites are searched level by level with joins.
+    Routes never leave a host, so sites of modest size are packed into bins and searched in a single pass,
+    however deep they are. Larger sites are searched level by level with joins.
     """
-    links = (
-        hosted_links(candidates)
-        .where("src_host = dst_host")
-        .selectExpr("src_host AS host", "parent_url", "url")
-        .distinct()
-        .selectExpr("*", f"parent_url {_IS_HOME} AS from_home", f"url {_IS_HOME} AS to_home")
-    )
-    links = materialize(links)
-    large_hosts, measured = materialize_measuring(
-        links.groupBy("host").count().where(f"count > {chunk_rows(candidates.sparkSession)}").select("host"),
-        n_hosts="count(*)",
+    max_links = chunk_rows(candidates.sparkSession)
+    links, totals = materialize_measuring(_site_links(candidates), n_links="count(*)")
+    large_hosts, found = materialize_measuring(
+        links.groupBy("host").count().where(f"count > {max_links}").select("host"), n_hosts="count(*)"
     )
+    n_bins = max(task_count(candidates.sparkSession), totals["n_links"] // max_links)
     routes = (
         lookup(links, large_hosts, "host", "left_anti")
-        .groupBy("host")
+        .withColumn("bin", F.pmod(F.xxhash64("host"), n_bins))
+        .groupBy("bin")
         .applyInArrow(_search_in_task, "url string, host string, clicks int, via_url string")
     )
-    if measured["n_hosts"]:
+    if found["n_hosts"]:
         routes = routes.unionByName(_search_by_joins(materialize(lookup(links, large_hosts, "host", "left_semi"))))
     return routes
 
 
-def _search_in_task(site: pa.Table) -> pa.Table:
-    links, targets = site.to_pydict(), defaultdict(list)
+def _site_links(candidates: DataFrame) -> DataFrame:
+    return (
+        hosted_links(candidates)
+        .where("src_host = dst_host")
+        .selectExpr("src_host AS host", "parent_url", "url")
+        .distinct()
+        .selectExpr("*", f"parent_url {_IS_HOME} AS from_home", f"url {_IS_HOME} AS to_home")
+    )
+
+
+def _search_in_task(sites: pa.Table) -> pa.Table:
+    links, targets = sites.to_pydict(), defaultdict(list)
     for parent_url, url in zip(links["parent_url"], links["url"]):
         targets[parent_url].append(url)
-    is_home = dict(zip(links["parent_url"] + links["url"], links["from_home"] + links["to_home"]))
-    level = [url for url in is_home if is_home[url]]
+    ends = links["parent_url"] + links["url"]
+    level = set(compress(ends, links["from_home"] + links["to_home"]))
     clicks, via = dict.fromkeys(level, 0), {}
     while level:
-        reached = []
+        reached = set()
         for via_url in sorted(level):
             for url in targets[via_url]:
                 if url not in clicks:
                     clicks[url], via[url] = clicks[via_url] + 1, via_url
-                    reached.append(url)
+                    reached.add(url)
         level = reached
-    routes = ((url, links["host"][0], clicks.get(url), via.get(url)) for url in is_home)
-    return pa.table(list(zip(*routes)), schema=_ROUTES)
+    hosts = dict(zip(ends, 2 * links["host"]))
+    columns = (hosts, hosts.values(), map(clicks.get, hosts), map(via.get, hosts))
+    return pa.table([list(column) for column in columns], schema=_ROUTES)
 
 
 def _search_by_joins(links: DataFrame) -> DataFrame:
