@@ -6,6 +6,8 @@ from zlib import crc32
 
 from crawlframe.functions.sql import let, quote
 
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+
 # Spark searches a map literal linearly, so the two thousand names are hashed into short lists.
 _NAME_BUCKETS = 256
 
@@ -40,6 +42,7 @@ def decode_entities(text: str, in_attribute: bool = False) -> str:
 
 @cache
 def _named_character(name: str) -> str:
+    """SQL for what an entity name stands for; null for an unknown name."""
     buckets: list[list[str]] = [[] for _ in range(_NAME_BUCKETS)]
     for known, characters in html5.items():
         buckets[crc32(known.encode()) % _NAME_BUCKETS].append(f"{known}={characters.encode().hex()}")
@@ -49,12 +52,14 @@ def _named_character(name: str) -> str:
 
 
 def _numeric_character(piece: str) -> str:
+    """SQL for the character that the numeric entity at the start of `piece` stands for."""
     # Eight significant digits already exceed Unicode in either base; cutting there avoids overflow.
     code = f"""bigint(if({piece} RLIKE '^&#[xX]',
         conv(substr(regexp_extract({piece}, {_NUMERIC}, 1), 1, 8), 16, 10),
         substr(regexp_extract({piece}, {_NUMERIC}, 2), 1, 8)))"""
+    # The leading byte order mark keeps the decoder from taking U+FEFF itself for one.
     character = f"""CASE
-        WHEN _code = 0 OR _code > {0x10FFFF} OR (_code >= {0xD800} AND _code <= {0xDFFF}) THEN '�'
+        WHEN _code = 0 OR _code > {0x10FFFF} OR (_code >= {0xD800} AND _code <= {0xDFFF}) THEN '{REPLACEMENT}'
         WHEN _code >= 128 AND _code < 160 THEN substr({quote(_WINDOWS_1252)}, int(_code) - 127, 1)
         ELSE decode(unhex(concat('0000FEFF', lpad(hex(_code), 8, '0'))), 'UTF-32') END"""
     return let("_code", code, character)

@@ -8,7 +8,7 @@ ended, so a page of any size or quality is scanned in linear time and constant s
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlframe.functions.entities import decode_entities
+from crawlframe.functions.entities import REPLACEMENT, decode_entities
 from crawlframe.functions.sql import let, quote
 
 # Elements whose content is text and never tags: those a browser does not show, those shown as written,
@@ -21,6 +21,8 @@ _RAW_TEXT = _HIDDEN + _VERBATIM + _DECODED
 # Unicode's White_Space property; Python also counts the four information separators.
 _WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 
+# The tokens. A quote, tag or comment that is never closed runs to the end of the page. Doctypes, `<?...>`
+# and end tags without a name count as comments, and a `<` that opens nothing is text.
 _SPACE = r"\t\n\f\r "
 _NAME_END = rf"(?=[{_SPACE}/>])"
 _EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
@@ -51,6 +53,7 @@ def _pattern(regex: str) -> str:
     return quote(f"(?is){regex}")
 
 
+# Two letters rule out most tags before ten names have to be tried.
 _MAY_BE_RAW = rf"(?=<[{''.join(name[0] for name in _RAW_TEXT)}][{''.join(name[1] for name in _RAW_TEXT)}])"
 _RAW_ELEMENT = rf"{_MAY_BE_RAW}(?:{'|'.join(map(_raw_element, _RAW_TEXT))})"
 _TOKEN = rf"(?>{_TEXT}|{_RAW_ELEMENT}|{_TAG}|{_COMMENT})"
@@ -61,20 +64,24 @@ _UP_TO_ANCHOR = rf"\G(?:(?!{_opens('a')}){_TOKEN})*+"
 # A self-closing or cut-off anchor is matched by the last alternative and captures nothing.
 _ANCHOR_TAGS = _pattern(rf"{_UP_TO_ANCHOR}(?:({_ANCHOR_TAG})|{_TAG})")
 _ANCHOR_ELEMENTS = _pattern(rf"{_UP_TO_ANCHOR}(?:({_ANCHOR_TAG}(?:(?!</?a{_NAME_END}){_TOKEN})*+)|{_TAG})")
+
+# Runs over a row of anchor tags. The value is captured without its quotes, and is empty for a bare `href`.
 _HREF_NAME = rf"href(?=[{_SPACE}/>=])"
-_HREF_VALUES = _pattern(
-    rf"\G(?:[{_SPACE}/>]++|(?!{_HREF_NAME}){_ATTRIBUTE})*+{_HREF_NAME}(?:{_EQUALS}[\"']?+)?+"
-    rf"""((?<=")[^"]*+|(?<=')[^']*+|(?<=href)|[^{_SPACE}>]*+)["']?+"""
-)
+_UP_TO_HREF = rf"\G(?:[{_SPACE}/>]++|(?!{_HREF_NAME}){_ATTRIBUTE})*+"
+_BARE_VALUE = rf"""(?<=")[^"]*|(?<=')[^']*|(?<=href)|[^{_SPACE}>]*"""
+_HREF_VALUES = _pattern(rf"""{_UP_TO_HREF}{_HREF_NAME}(?:{_EQUALS}["']?+)?+({_BARE_VALUE})["']?+""")
+
 _TEXT_TOKENS = _pattern(rf"\G(?:(?!{_RAW_START_TAG})(?>{_TAG}|{_COMMENT}))*+({_TEXT}|{_RAW_ELEMENT})")
 _FIRST_TITLE = _pattern(rf"\A(?:(?!{_opens('title')}){_TOKEN})*+({_raw_element('title')})")
 _LEADING_TAG = _pattern(rf"\A{_TAG}")
 _ONLY_A_TAG = _pattern(rf"\A{_TAG}\z")
-_UNTIDY_SPACE = quote(r"(?! [!-~])\p{IsWhite_Space}+")
 _IS_RAW_TEXT = _pattern(r"\A<[a-z]")
 _IS_HIDDEN = _pattern(rf"\A{_opens(*_HIDDEN)}")
 _IS_UNDECODED = _pattern(rf"\A{_opens(*_HIDDEN, *_VERBATIM)}")
 
+# A run of white space, unless it is the single space before an ASCII word, which needs no replacing.
+_UNTIDY_SPACE = quote(r"(?! [!-~])\p{IsWhite_Space}+")
+
 
 def source(body: str) -> Column:
     """The whole body as text, markup included."""
@@ -146,4 +153,4 @@ def _with_line_feeds(text: str) -> str:
 
 
 def _without_nul(text: str) -> str:
-    return f"replace({text}, chr(0), '�')"
+    return f"replace({text}, chr(0), '{REPLACEMENT}')"

@@ -16,22 +16,22 @@ _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*+:"
 _ESCAPE = r"%[0-9A-Fa-f]{2}"
 _CONTROL = r"\x00-\x1f\x7f"
 _USER_INFO = r"(?:[^/?#@]*+@)*+"
-_HOST_NAME = r"(?:[^/?#:\[]++|\[[^\]/?#]*+\]|\[)*+"
 _AUTHORITY_END = r"(?![^/?#])"
-_VALID_AUTHORITY = (
-    rf"(?=(?:[^/?#% {_CONTROL}]++|{_ESCAPE})*+{_AUTHORITY_END})"
-    rf"{_USER_INFO}{_HOST_NAME}(?::(?:{_HOST_NAME}:)*+[0-9]*+)?+{_AUTHORITY_END}"
-)
-_VALID = quote(
-    rf"\A(?>{_SCHEME}|(?![^/?#:]*+:))"
-    rf"(?://{_VALID_AUTHORITY}|(?!//))"
-    rf"(?:[^?#%{_CONTROL}]++|{_ESCAPE})*+"
-    rf"(?:\?[^#{_CONTROL}]*+)?+"
-    rf"(?:#(?:[^%]++|{_ESCAPE})*+)?+\z"
-)
+
+# The grammar of a valid URL. Colons inside square brackets belong to an IPv6 address, not to the port.
+_UP_TO_COLON = r"(?:[^/?#:\[]++|\[[^\]/?#]*+\]|\[)*+"
+_HOST_AND_PORT = rf"{_UP_TO_COLON}(?::(?:{_UP_TO_COLON}:)*+[0-9]*+)?+{_AUTHORITY_END}"
+_CLEAN_AUTHORITY = rf"(?=(?:[^/?#% {_CONTROL}]++|{_ESCAPE})*+{_AUTHORITY_END})"
+_VALID_START = rf"(?>{_SCHEME}|(?![^/?#:]*+:))"
+_VALID_AUTHORITY = rf"(?://{_CLEAN_AUTHORITY}{_USER_INFO}{_HOST_AND_PORT}|(?!//))"
+_VALID_PATH = rf"(?:[^?#%{_CONTROL}]++|{_ESCAPE})*+"
+_VALID_QUERY = rf"(?:\?[^#{_CONTROL}]*)?+"
+_VALID_FRAGMENT = rf"(?:#(?:[^%]++|{_ESCAPE})*+)?+"
+_VALID = quote(rf"\A{_VALID_START}{_VALID_AUTHORITY}{_VALID_PATH}{_VALID_QUERY}{_VALID_FRAGMENT}\z")
+
 _HOST = quote(rf"\A(?:{_SCHEME})?+//{_USER_INFO}([^/?#]*+)")
 
-# Nine URLs in ten have this form. They are valid and can be cut at their slashes, which is much faster.
+# Most URLs have no port, escape or fragment. They are valid and can be cut at their slashes, which is faster.
 _PLAIN_ORIGIN = r"https?://[\w.\-]+"
 _PLAIN = quote(rf"\A{_PLAIN_ORIGIN}(?>/[&-~]*)?\z")
 
@@ -45,7 +45,7 @@ _SPARED = ascii_letters + digits + "-_.~$&+,/:;=@"
 _OPAQUE = quote(rf"\A{_SCHEME}(?!/)")
 
 # Most links need neither encoding nor dot-segment removal and skip the general algorithm.
-_TIDY_TAIL = rf"(?:[\w\-.~+,=()]+|/(?!\.)|{_ESCAPE})*+(?:\?[^#{_CONTROL}]*)?+(?:#[^%]*)?+\z"
+_TIDY_TAIL = rf"(?:[\w\-.~+,=()]+|/(?!\.)|{_ESCAPE})*+{_VALID_QUERY}{_VALID_FRAGMENT}\z"
 _TIDY_ABSOLUTE = quote(rf"\A{_PLAIN_ORIGIN}{_AUTHORITY_END}{_TIDY_TAIL}")
 _TIDY_ROOTED = quote(rf"\A(?=/(?!/)){_TIDY_TAIL}")
 

@@ -9,57 +9,67 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.graph.edges import Graph
+from crawlframe.graph.components import connected_labels
+from crawlframe.graph.edges import Graph, both_ways, with_ends
 from crawlframe.operators.skew import lookup
 from crawlframe.sources.scratch import materialize, materialize_measuring
 
 
-def communities(graph: Graph, sweeps_per_level: Sequence[int] = (8, 4, 2)) -> DataFrame:
-    """`(name, community, size, internal_share)`; a community is named after its smallest member.
+def communities(graph: Graph, sweeps_per_level: Sequence[int] = (12, 4)) -> DataFrame:
+    """`(name, community, size, internal_share)`. A community is connected and named after its smallest member.
 
-    At each level nodes move for the given number of sweeps, and then every community becomes a
-    node of the next. `internal_share` is the part of a community's edge ends whose other end is in it too;
-    near 1 it marks a closed circle such as a link farm. A returned link counts twice.
+    At each level nodes move for the given number of sweeps, and every community becomes a node of the next
+    level. `internal_share` is the part of a community's edge ends whose other end is in it too; near 1 it
+    marks a closed circle such as a link farm.
     """
-    ties = graph.edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "1L AS weight")
-    labels = graph.nodes.selectExpr("id", "id AS label")
-    for n_sweeps in sweeps_per_level:
-        moved = _move_nodes(ties, n_sweeps)
-        labels = lookup(labels, moved.selectExpr("src AS label", "community"), "label").selectExpr(
-            "id", "community AS label"
-        )
-        for end in ("src", "dst"):
-            renamed = lookup(ties, moved.selectExpr(f"src AS {end}", "community"), end)
-            ties = renamed.drop(end).withColumnRenamed("community", end)
-        ties = materialize(ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    shares = ties.groupBy(F.col("src").alias("label")).agg(
-        F.expr("sum(if(src = dst, weight, 0)) / sum(weight) AS internal_share")
+    ties = both_ways(graph.edges).withColumn("weight", F.lit(1))
+    found = _optimize(ties, sweeps_per_level)
+    # Members can move away from under one another, so a community may have come apart.
+    inner = with_ends(graph.edges, found, "community").where("src_community = dst_community")
+    labels = graph.nodes.join(connected_labels(materialize(inner.select("src", "dst"))), "id", "left").selectExpr(
+        "id", "coalesce(label, id) AS label"
     )
-    return lookup(graph.name_groups(materialize(labels)), shares, "label").selectExpr(
+    shares = with_ends(ties, labels, "label").groupBy(F.col("src_label").alias("label")).agg(
+        F.expr("count_if(src_label = dst_label) / count(*) AS internal_share")
+    )
+    return lookup(graph.name_groups(labels), shares, "label").selectExpr(
         "name", "group_name AS community", "size", "internal_share"
     )
 
 
-def _move_nodes(ties: DataFrame, n_sweeps: int) -> DataFrame:
-    """`(src, strength, community)` after every node has repeatedly joined its best neighbouring community."""
-    alone = ties.groupBy("src").agg(F.sum("weight").alias("strength")).withColumn("community", F.col("src"))
-    nodes, measured = materialize_measuring(alone, total="coalesce(sum(strength), 1)")
-    gain = f"weight - strength / {measured['total']} * (volume - if(is_home, strength, 0))"
-    links = materialize(lookup(ties.where("src != dst"), nodes.drop("community"), "src"))
+def _optimize(ties: DataFrame, sweeps_per_level: Sequence[int]) -> DataFrame:
+    """`(id, strength, community)` for the nodes of a symmetric graph of `(src, dst, weight)`."""
+    alone = ties.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
+    nodes, measured = materialize_measuring(alone.selectExpr("*", "id AS community"), total="sum(strength)")
+    total = measured["total"] or 1
+    links = materialize(lookup(ties.where("src != dst"), nodes.selectExpr("id AS src", "strength"), "src"))
+    n_sweeps, *higher_levels = sweeps_per_level
     for sweep in range(n_sweeps):
-        # Neighbours that move at once would swap places for ever. So the first sweep moves only towards
-        # smaller ids, and in each later one a different quarter of the nodes rests.
-        may_move = f"pmod(xxhash64(src, {sweep}), 4) != 0" if sweep else "dst < src"
-        neighbours = lookup(links.where(may_move), nodes.selectExpr("src AS dst", "community"), "dst")
-        options = (
-            neighbours.selectExpr("src", "strength", "community", "weight", "false AS is_home")
-            .union(nodes.selectExpr("src", "strength", "community", "0", "true"))
-            .groupBy("src", "strength", "community")
-            .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_home) AS is_home"))
-        )
-        volumes = nodes.groupBy("community").agg(F.expr("sum(strength) AS volume"))
-        best = lookup(options, volumes, "community").groupBy("src", "strength").agg(
-            F.expr(f"max(struct({gain} AS gain, is_home, -community AS tie, community)) AS choice")
-        )
-        nodes = materialize(best.select("src", "strength", "choice.community"))
-    return nodes
+        nodes = _sweep(nodes, links, total, sweep)
+    if not higher_levels:
+        return nodes
+
+    merged = with_ends(ties, nodes, "community").groupBy("src_community", "dst_community").sum("weight")
+    above = _optimize(materialize(merged.toDF("src", "dst", "weight")), higher_levels)
+    return lookup(nodes.withColumnRenamed("community", "part"), above.selectExpr("id AS part", "community"), "part")
+
+
+def _sweep(nodes: DataFrame, links: DataFrame, total_strength: int, sweep: int) -> DataFrame:
+    """Let nodes join the neighbouring community that gains the most modularity."""
+    # Neighbours that move at once would swap places for ever. So the first sweep moves only towards smaller
+    # ids, and in each later one a different quarter of the nodes rests.
+    may_move = f"pmod(xxhash64(src, {sweep}), 4) != 0" if sweep else "dst < src"
+    neighbours = lookup(links.where(may_move), nodes.selectExpr("id AS dst", "community"), "dst")
+    options = (
+        neighbours.selectExpr("src AS id", "strength", "community", "weight", "false AS is_home")
+        .unionByName(nodes.selectExpr("id", "strength", "community", "0 AS weight", "true AS is_home"))
+        .groupBy("id", "strength", "community")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("is_home").alias("is_home"))
+    )
+    volumes = nodes.groupBy("community").agg(F.sum("strength").alias("volume"))
+    gain = f"weight - strength / {total_strength} * (volume - if(is_home, strength, 0))"
+    return materialize(
+        lookup(options, volumes, "community")
+        .groupBy("id", "strength")
+        .agg(F.expr(f"max_by(community, struct({gain}, is_home, -community)) AS community"))
+    )

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.graph.edges import Graph
+from crawlframe.graph.edges import Graph, both_ways, with_ends
 from crawlframe.operators.skew import lookup
 from crawlframe.sources.scratch import materialize, materialize_measuring
 
@@ -19,9 +19,12 @@ _CORE = -1
 
 def connected_components(graph: Graph) -> DataFrame:
     """`(name, component, size)`, ignoring direction. A component is named after its smallest member."""
-    both_ways = graph.edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    labels = _smallest_upstream(both_ways, undirected=True)
-    return graph.name_groups(labels).selectExpr("name", "group_name AS component", "size")
+    return graph.name_groups(connected_labels(graph.edges)).selectExpr("name", "group_name AS component", "size")
+
+
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """`(id, label)` for both ends of every edge, equal where a route in any direction connects them."""
+    return _smallest_upstream(both_ways(edges), undirected=True)
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -35,7 +38,7 @@ def strong_components(graph: Graph) -> DataFrame:
     )
     members = members.withColumn("label", F.expr(f"if(label = {measured['core']}, {_CORE}, label)"))
     condensed = (
-        _with_ends(graph.edges, members, "label")
+        with_ends(graph.edges, members, "label")
         .where("src_label != dst_label")
         .selectExpr("src_label AS src", "dst_label AS dst")
     )
@@ -57,20 +60,13 @@ def _strong_labels(graph: Graph) -> DataFrame:
         reach = _reach(edges)
         found.append(reach.where("upstream = downstream").selectExpr("id", "upstream AS label"))
         undecided = reach.where("upstream != downstream").selectExpr("id", "struct(upstream, downstream) AS reach")
-        inner = _with_ends(edges, undecided, "reach").where("src_reach = dst_reach").select("src", "dst")
+        inner = with_ends(edges, undecided, "reach").where("src_reach = dst_reach").select("src", "dst")
         edges, measured = materialize_measuring(inner, n_edges="count(*)")
         if not measured["n_edges"]:
             labelled = graph.nodes.join(reduce(DataFrame.union, found), "id", "left")
             return labelled.selectExpr("id", "coalesce(label, id) AS label")
 
 
-def _with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add the nodes' `column` to the edges as `src_<column>` and `dst_<column>`."""
-    for end in ("src", "dst"):
-        edges = lookup(edges, nodes.selectExpr(f"id AS {end}", f"{column} AS {end}_{column}"), end)
-    return edges
-
-
 def _reach(edges: DataFrame) -> DataFrame:
     """`(id, upstream, downstream)`: the smallest id that reaches each node, and the smallest it reaches.
 
@@ -85,17 +81,15 @@ def _reach(edges: DataFrame) -> DataFrame:
 
 def _smallest_upstream(edges: DataFrame, undirected: bool = False) -> DataFrame:
     """`(id, label)` with the smallest id from which each node can be reached, its own included."""
-    offers = edges.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (id, label)").withColumn(
-        "previous", F.col("id")
-    )
+    offers = edges.selectExpr("stack(2, src, src, src, dst, least(src, dst), dst) AS (id, label, previous)")
     while True:
-        lowest = offers.groupBy("id").min("label", "previous").toDF("id", "label", "previous")
+        lowest = offers.groupBy("id").agg(F.min("label").alias("label"), F.min("previous").alias("previous"))
         labels, measured = materialize_measuring(lowest, n_changed="count_if(label != previous)")
         if not measured["n_changed"]:
             return labels.drop("previous")
-        routes = edges.union(labels.select("label", "id"))
-        passed = lookup(routes, labels.selectExpr("id AS src", "label"), "src").selectExpr("dst", "label", "NULL")
-        offers = labels.selectExpr("id", "label", "label AS previous").union(passed)
+        routes = edges.unionByName(labels.selectExpr("label AS src", "id AS dst"))
+        passed = lookup(routes, labels.selectExpr("id AS src", "label"), "src").selectExpr("dst AS id", "label")
         if undirected:
-            # Telling the former label moves all the nodes that still follow it in the next iteration.
-            offers = offers.union(labels.selectExpr("previous", "label", "NULL"))
+            # Telling its former label moves, in the next iteration, all the nodes that still follow that one.
+            passed = passed.unionByName(labels.selectExpr("previous AS id", "label"))
+        offers = labels.withColumn("previous", F.col("label")).unionByName(passed, allowMissingColumns=True)

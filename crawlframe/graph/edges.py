@@ -46,6 +46,18 @@ class Graph:
         return lookup(named, groups, "label")
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each `(src, dst)` and its reverse."""
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+
+
+def with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """The edges between the given nodes, with their `column` as `src_<column>` and `dst_<column>`."""
+    for end in ("src", "dst"):
+        edges = lookup(edges, nodes.selectExpr(f"id AS {end}", f"{column} AS {end}_{column}"), end)
+    return edges
+
+
 def page_edges(candidates: DataFrame) -> DataFrame:
     """The distinct links between two different `http://` or `https://` URLs."""
     is_link = "parent_url != url AND parent_url RLIKE '^https?://' AND url RLIKE '^https?://'"

@@ -13,6 +13,8 @@ from crawlframe.operators.addresses import requestable, with_host
 from crawlframe.operators.skew import lookup
 
 USER_AGENT = "crawlframe/1.0"
+
+# The least pause between two requests to a host, whatever its robots.txt says.
 MIN_DELAY_MS = 1000
 
 _DIRECTIVE = quote(r"\A[ \t]*+(?i)(user-agent|allow|disallow|crawl-delay)[ \t]*+:([^#]*+)")

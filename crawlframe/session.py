@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A speculative copy of a fetch task would send every request twice.
     "spark.speculation": "false",
+    # The default of 4096 rows at a time can hold a gigabyte of page bodies in each task.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording a Python call site for every column slows down the iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -155,6 +155,8 @@ def host_communities(rows, t):
     for _, name, n_hosts, internal_share in rows:
         assert (name, n_hosts) == (min(members[name]), len(members[name]))
         assert math.isclose(internal_share, sum(community[other] == name for _, other in ends[name]) / len(ends[name]))
+    inner = {(a, b) for a, b in t.host_edges if community[a] == community[b]} | {(host, host) for host in community}
+    assert sorted(graphs.components(inner)) == sorted(row[:3] for row in rows)
     assert len(rows) < 100 or graphs.modularity(t.host_edges, community) > 0.35
 
 

@@ -5,6 +5,7 @@ All of it is made up for the tests, including the corrupted text and the credent
 
 import json
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from tests.brute_force import urls
@@ -52,9 +53,12 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     def maybe(value):
         return None if rng.random() < 0.1 else value
 
-    def moment(span_s: int = 30):
+    def moment(span_s: int = 30) -> datetime:
         return at(rng.randrange(span_s) + pick([0, 0, 0, 0.0005, 0.25]))
 
+    def save_time() -> datetime:
+        return moment() - timedelta(days=pick([0, 0, 7]))
+
     def with_copies(rows: list) -> list:
         rows = rows + rng.choices(rows, k=len(rows) // 8) + [rows[0]] * (len(rows) // 3)
         return rng.sample(rows, len(rows))
@@ -98,21 +102,28 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     def queue_event(number: int) -> tuple:
         return number, moment(), pick(QUEUES), rng.randrange(12), pick([1, 1, -1, 0, 2])
 
+    queued = [url() for _ in range(30)] + ["HTTP://new.test/", "https://new.test/", *ODD_URLS]
     offered = [url() for _ in range(150)] + [f"https://{h}/c/{n}" for h in ("hot.test", "m.test") for n in range(40)]
     offers = [(n, target, rng.randrange(5), maybe(url()), moment(200_000)) for n, target in enumerate(offered)]
+    # Rare coincidences are planted: a link to a failed URL, from a page that robots.txt later forbids and whose
+    # key is a folder of another key.
+    stored = [(url(), pick(bodies)) for _ in range(90)]
+    stored += [("https://e.test/p", b"<a href=/gone><a href=gone#x>"), ("https://e.test/p/q", b"")]
+    gone = (150, "https://e.test/gone", 0, at(0), 1, None, None, None, None, "timeout")
+    forbidding = [(25, "e.test", at(0), 404, None), (26, "e.test", at(0), 200, "User-agent: *\nDisallow: /p$")]
     return write_tables(
         folder,
         start_urls=[(n, maybe(",".join(url() for _ in range(3)))) for n in range(5)],
         candidates=with_copies(offers),
         visited=[(seen, maybe(rng.randrange(4))) for seen in sorted({pick([url(), new_url()]) for _ in range(20)})],
-        frontier=[(n, url(), pick([0, 1, 2, 7]), moment(10)) for n in range(30)],
-        robots_files=[robots_file(n) for n in range(25)],
-        responses=with_copies([response(n) for n in range(150)]),
-        page_store=[(n, urls.storage_key(page := url()), page, moment(), pick(bodies)) for n in range(90)],
+        frontier=[(n, item, pick([0, 1, 2, 7]), moment(10)) for n, item in enumerate(queued)],
+        robots_files=[robots_file(n) for n in range(25)] + forbidding,
+        responses=with_copies([response(n) for n in range(150)] + [gone]),
+        page_store=[(n, urls.storage_key(page), page, save_time(), body) for n, (page, body) in enumerate(stored)],
         page_labels=[(n, n % 3 == 0) for n in range(50, 100)],
         claim_checks=with_copies([claim(n) for n in range(25)]),
         queue_dump=[(n, queue, payload(queue)) for n, queue in enumerate(rng.choices(QUEUES, k=200))],
-        crawl_log=with_copies([event(n) for n in range(500)]),
+        crawl_log=with_copies([event(n) for n in range(900)]),
         queue_events=with_copies([queue_event(n) for n in range(90)]),
         pages=[(n, maybe(url()), maybe(pick(bodies).decode(errors="replace"))) for n in range(30)],
     )

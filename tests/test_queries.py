@@ -67,6 +67,7 @@ def test_every_job_has_one_check():
 @pytest.mark.parametrize("data", SETTINGS)
 def test_job_result(data, name, results, folders, tables):
     result = results[data, name].result()
+    assert (result.num_rows == 0) == (data == "empty")
     if name in SQL:
         expected = run_sql(SQL[name], folders[data])
         assert result.column_names == expected.column_names
