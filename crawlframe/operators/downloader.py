@@ -25,6 +25,7 @@ _ATTEMPT = pa.schema({
     "url": pa.string(),
     "attempt": pa.int32(),
     "host": pa.string(),
+    "delay_ms": pa.int64(),
     "start_ms": pa.int64(),
     "duration_ms": pa.int64(),
     "status_code": pa.int32(),
@@ -32,6 +33,8 @@ _ATTEMPT = pa.schema({
     "content_type": pa.string(),
     "error": pa.string(),
 })
+
+# How many attempts, bodies included, a thread gathers before handing over, and a task before emitting.
 _ATTEMPTS_PER_STEP = 16
 _ATTEMPTS_PER_BATCH = 256
 
@@ -97,10 +100,10 @@ def fetch_urls(requests: DataFrame, client: Client, downloads: Downloads, batch:
     wanted = requests.where(urls.has_http_scheme("url")).where("host != ''").select("url", "host", "delay_ms")
     pending = unseen(wanted.distinct(), downloads.attempts(batch))
     for todo in _passes(pending):
-        last_starts = downloads.attempts().groupBy("host").agg(F.max("start_ms").alias("last_start_ms"))
+        busy_hosts = downloads.attempts().groupBy("host").agg(F.expr("max(start_ms + delay_ms) AS free_ms"))
         attempts = (
-            todo.join(last_starts, "host", "left")
-            .selectExpr("url", "host", "delay_ms", "coalesce(last_start_ms + delay_ms, 0) AS free_ms")
+            todo.join(busy_hosts, "host", "left")
+            .selectExpr("url", "host", "delay_ms", "coalesce(free_ms, 0) AS free_ms")
             .repartition(task_count(downloads.spark), "host")
             .sortWithinPartitions("host", "url")
             .mapInArrow(client.fetch_partition, from_arrow_schema(_ATTEMPT))
@@ -135,6 +138,8 @@ def _interleaved(sources: Iterable[Iterator[dict]], at_once: int) -> Iterator[di
         while running:
             for step in wait(running, return_when=FIRST_COMPLETED).done:
                 source, items = running.pop(step), step.result()
-                if source := source if items else next(sources, None):
+                if not items:
+                    source = next(sources, None)
+                if source is not None:
                     running[pool.submit(next, source, ())] = source
                 yield from items

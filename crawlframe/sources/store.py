@@ -38,7 +38,8 @@ class Store:
 
     def version(self) -> int:
         """The number of commits so far."""
-        return len(self._files.glob(f"{self.folder}/commit-*"))
+        commits = self._files.glob(f"{self.folder}/commit-*")
+        return int(commits[-1].split("/")[-1].split("-")[1]) + 1 if commits else 0
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has been published."""
@@ -85,13 +86,16 @@ class Store:
         """
         if label and self.has(label):
             return
-        name = _commit_name(self.version()) + (f"-{label}" if label else "")
+        version = self.version()
+        name = _commit_name(version) + (f"-{label}" if label else "")
         staging = f"{self.folder}/_staging/{uuid4().hex}"
         self._files.make_folder(staging)
         try:
             self._write_all({**(append or {}), **(replace or {})}, staging)
             for table in (*(replace or {}), *clear):
                 self._files.touch(f"{staging}/{_RESET}{table}")
+            if self.version() != version:
+                raise RuntimeError(f"another writer has changed {self.folder}")
             self._files.rename(staging, f"{self.folder}/{name}")
         finally:
             self._files.remove(staging)

@@ -7,11 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from crawlframe.functions.times import floor_to
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.store import Store
+from crawlframe.streaming.events import on_time, once_each
 from crawlframe.streaming.runner import consume
 
-# An event that reaches the log later than this after it began is left out of all live views.
-LATENESS = "10 minutes"
-
 _COUNTERS = {
     "pages_fetched": "count_if(op = 'fetch' AND status_code = 200)",
     "fetch_errors": "count_if(op = 'fetch' AND NOT ok)",
@@ -23,11 +21,6 @@ _COUNTERS = {
 }
 
 
-def on_time(log: DataFrame) -> DataFrame:
-    """The events that are not late. Judged row by row, so batch boundaries play no part."""
-    return log.where(f"arrived_at <= ts + INTERVAL {LATENESS}")
-
-
 class CrawlCounters(Store):
     """The fetchers' and parsers' counters per tumbling window; `windows` logs every change to one."""
 
@@ -43,11 +36,11 @@ class CrawlCounters(Store):
         A node whose clock runs ahead must not drag the watermark along and make punctual events look late.
         So event time stops at the arrival, and such a node's events form a slice of their window.
         """
+        events = on_time(log).selectExpr(
+            "event_id", "ts", "least(ts, arrived_at) AS event_time", "op", "ok", "status_code", "n_links"
+        )
         changes = (
-            on_time(log)
-            .withColumn("event_time", F.least("ts", "arrived_at"))
-            .withWatermark("event_time", f"{LATENESS} 1 second")
-            .dropDuplicates(["event_id", "event_time"])
+            once_each(events, "event_id", "event_time")
             .groupBy(
                 F.window("event_time", f"{self._window_s} seconds"),
                 floor_to("ts", self._window_s).alias("window_start"),
@@ -87,7 +80,7 @@ class QueueGauges(Store):
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume `(event_id, ts, queue_name, entry_id, delta)`, each `event_id` once."""
         changes = (
-            events.dropDuplicates(["event_id"])
+            once_each(events, "event_id")
             .selectExpr("queue_name", "explode(array(entry_id, NULL)) AS entry_id", "ts", "delta")
             .groupBy("queue_name", "entry_id")
             .agg(

@@ -15,7 +15,7 @@ from crawlframe.functions.times import millis_between
 from crawlframe.operators.skew import OrderedGroups, Running
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.store import Store
-from crawlframe.streaming.gauges import LATENESS, on_time
+from crawlframe.streaming.events import LATENESS, on_time, once_each
 from crawlframe.streaming.runner import consume
 
 _HOST_FETCHES = "op = 'fetch' AND host IS NOT NULL"
@@ -49,7 +49,8 @@ class Monitor(Store, ABC):
         def record(batch: DataFrame, label: str) -> None:
             now = batch.agg(F.max("arrived_at")).scalar()
             rows = self.advance(batch, self.read("open"))
-            is_settled = F.coalesce(F.expr(f"reaches + INTERVAL {LATENESS}") < now, F.lit(False))
+            # Once for an event's way to the log, and once for the disorder that the watermark lets through.
+            is_settled = F.coalesce(F.expr(f"reaches + 2 * INTERVAL {LATENESS}") < now, F.lit(False))
             rows = materialize(rows.withColumn("is_settled", is_settled))
             still_open = rows.where("NOT is_settled")
             self.commit(
@@ -58,14 +59,8 @@ class Monitor(Store, ABC):
                 label=label,
             )
 
-        events = (
-            on_time(log)
-            .where(self.events)
-            .select("event_id", "ts", "arrived_at", *self.columns)
-            .withWatermark("arrived_at", LATENESS)
-            .dropDuplicates(["event_id", "arrived_at"])
-        )
-        return consume(events, self, "monitor", record, every, stateful=True)
+        events = on_time(log).where(self.events).select("event_id", "ts", "arrived_at", *self.columns)
+        return consume(once_each(events, "event_id", "arrived_at"), self, "monitor", record, every, stateful=True)
 
     def result(self) -> DataFrame:
         """All rows so far, settled and provisional."""

@@ -21,6 +21,7 @@ from crawlframe.plans.web import Web
 from crawlframe.sources.archive import PageArchive
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.store import Store
+from crawlframe.streaming.events import once_each
 from crawlframe.streaming.runner import consume
 
 FETCH_TABLES = {name: TABLES[name] for name in ("pages", "claim_checks", "dead_letters", "counts")}
@@ -117,7 +118,7 @@ class ParseService(Store):
             }
             self.commit(append=tables, label=label)
 
-        return consume(claims.dropDuplicates(["claim_id"]), self, "parse", parse, every, stateful=True)
+        return consume(once_each(claims, "claim_id"), self, "parse", parse, every, stateful=True)
 
 
 class ArchiveService(PageArchive):
