@@ -2,23 +2,26 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.operators.downloader import Client
+from crawlframe.operators.downloader import Client, Downloads
 from crawlframe.operators.robots import USER_AGENT
 from crawlframe.plans.crawl import crawl_live
 from crawlframe.plans.export import export_tables
+from crawlframe.plans.web import LiveWeb
 from crawlframe.queries import catalog
 from crawlframe.session import build_session
+from crawlframe.sources.store import Store
+from crawlframe.streaming.crawl import StreamingCrawl
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(argv)
+    options = _arguments().parse_args(argv)
     options.command(options)
 
 
@@ -37,15 +40,37 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _crawl(options: argparse.Namespace) -> None:
-    start_lists = build_session("crawl").range(1).select(F.lit(",".join(options.seed)).alias("urls"))
-    client = Client(user_agent=options.user_agent, hosts_at_once=options.hosts_at_once)
-    _deliver(crawl_live(start_lists, client, options.state, options.cross_domain, options.max_waves), options.output)
+    start_lists = _start_lists(build_session("crawl"), options)
+    outcomes = crawl_live(start_lists, _client(options), options.state, options.cross_domain, options.max_waves)
+    _deliver(outcomes, options.output)
 
 
 def _export(options: argparse.Namespace) -> None:
     print("wrote", ", ".join(export_tables(build_session("export"), options.state, options.data)))
 
 
+def _fetcher(options: argparse.Namespace) -> None:
+    spark = build_session("fetcher")
+    seeds = Store(spark, f"{options.state}/seeds", {"start_lists": "urls string"})
+    seeds.commit(append={"start_lists": _start_lists(spark, options)})
+    web = LiveWeb(_client(options), Downloads(spark, f"{options.state}/downloads"))
+    services = StreamingCrawl(spark, options.state)
+    services.start_fetcher(seeds.read_stream("start_lists"), web, options.every).awaitTermination()
+
+
+def _parser(options: argparse.Namespace) -> None:
+    services = StreamingCrawl(build_session("parser"), options.state)
+    services.start_parser(options.cross_domain, options.every).awaitTermination()
+
+
+def _start_lists(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spark.range(1).select(F.lit(",".join(options.seed)).alias("urls"))
+
+
+def _client(options: argparse.Namespace) -> Client:
+    return Client(user_agent=options.user_agent, hosts_at_once=options.hosts_at_once)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -53,34 +78,40 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("crawlframe", description="Web crawling and crawl analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+def _arguments() -> argparse.ArgumentParser:
+    arguments = argparse.ArgumentParser("crawlframe", description="Web crawling and crawl analytics on Spark.")
+    commands = arguments.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, action: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(command=action)
+        return added
+
+    add("list", _list, "list the jobs")
+    run = add("run", _run, "run a job over a folder of crawl tables")
+    crawl = add("crawl", _crawl, "crawl real hosts until nothing new appears, or carry on a stopped crawl")
+    export = add("export", _export, "turn the state of `crawl` into tables for `run`")
+    fetcher = add("fetcher", _fetcher, "the streaming service that fetches from real hosts")
+    parser = add("parser", _parser, "the streaming service that parses what `fetcher` stores")
 
-    run = commands.add_parser("run", help="run a job over a folder of crawl tables")
-    run.set_defaults(command=_run)
     run.add_argument("job", choices=catalog(), metavar="job", help="a name from `list`")
     run.add_argument("--data", required=True, help="folder that holds the tables")
     run.add_argument("--state", help="folder in which the job keeps what it stores")
-
-    crawl = commands.add_parser("crawl", help="crawl real hosts, or carry on a stopped crawl")
-    crawl.set_defaults(command=_crawl)
-    crawl.add_argument("--seed", action="append", default=[], help="comma-separated start URLs")
-    crawl.add_argument("--state", required=True, help="folder for the queue, the visited set and the pages")
-    crawl.add_argument("--cross-domain", action="store_true", help="follow links to other hosts")
+    export.add_argument("--data", required=True, help="new folder for the tables")
     crawl.add_argument("--max-waves", type=int, help="pause after this many breadth-first waves")
-    crawl.add_argument("--user-agent", default=USER_AGENT)
-    crawl.add_argument("--hosts-at-once", type=int, default=Client.hosts_at_once, help="hosts that a task serves")
-
+    for command in (crawl, export, fetcher, parser):
+        command.add_argument("--state", required=True, help="folder of the queues, the visited set and the pages")
+    for command in (crawl, fetcher):
+        command.add_argument("--seed", action="append", default=[], help="comma-separated start URLs")
+        command.add_argument("--user-agent", default=USER_AGENT)
+        command.add_argument("--hosts-at-once", type=int, default=Client.hosts_at_once, help="hosts per task")
+    for command in (crawl, parser):
+        command.add_argument("--cross-domain", action="store_true", help="follow links to other hosts")
+    for command in (fetcher, parser):
+        command.add_argument("--every", help="poll endlessly, e.g. '1 minute'; else stop when the queue is empty")
     for command in (run, crawl):
         command.add_argument("--output", help="new folder for the result, as Parquet; else its first rows are shown")
-
-    export = commands.add_parser("export", help="turn the state of `crawl` into tables for `run`")
-    export.set_defaults(command=_export)
-    export.add_argument("--state", required=True, help="the crawl's state folder")
-    export.add_argument("--data", required=True, help="new folder for the tables")
-    return parser
+    return arguments
 
 
 if __name__ == "__main__":

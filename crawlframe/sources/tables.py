@@ -1,28 +1,44 @@
-"""The tables of a crawl, each kept as `<name>.parquet` in one folder, with their declared schemas."""
+"""The tables of a crawl, each kept as `<name>.parquet` in one folder, with their declared schemas.
+
+URLs are raw and may be invalid. Tables that are fed by a log can repeat a row, id and all.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
+    # Lists of start URLs, joined by commas.
     "start_urls": "list_id bigint, urls string",
+    # Every URL offered to the frontier, before deduplication, with the page that linked to it.
     "candidates": "candidate_id bigint, url string, depth int, parent_url string, found_at timestamp",
+    # Every URL that was ever queued, once.
     "visited": "url string, depth int",
+    # The fetch queue, smallest `item_id` first.
     "frontier": "item_id bigint, url string, depth int, enqueued_at timestamp",
+    # Each download of a host's robots.txt; the status is null after a network error.
     "robots_files": "fetch_id bigint, host string, fetched_at timestamp, status_code int, body string",
+    # Captured HTTP attempts, numbered from 0 per URL. They stand for the network in a replay.
     "responses": (
         "response_id bigint, url string, attempt int, started_at timestamp, duration_ms bigint, "
         "status_code int, content_type string, redirects array<struct<status_code int, location string>>, "
         "body binary, error string"
     ),
+    # Every write to the page archive. The greatest `saved_at`, then `put_id`, is the latest.
     "page_store": "put_id bigint, store_key string, url string, saved_at timestamp, body binary",
+    # Manual verdicts on some writes: is this an error page served with status 200?
     "page_labels": "put_id bigint, soft_404 boolean",
+    # The parser's queue of pointers to stored pages.
     "claim_checks": "claim_id bigint, url string, store_key string, depth int, enqueued_at timestamp",
+    # The queues `frontier`, `parser_queue` and `dlq` (dead letters), exported as JSON lines.
     "queue_dump": "line_id bigint, queue_name string, payload string",
+    # One event per `robots`, `fetch`, `upload`, `download` or `parse` operation, which began at `ts`.
     "crawl_log": (
         "event_id bigint, ts timestamp, arrived_at timestamp, node string, host string, url string, "
         "op string, ok boolean, status_code int, error_type string, duration_ms bigint, n_links int"
     ),
+    # Pushes (`delta` 1) and pops (-1) of the queues; `entry_id` ties a pop to its push.
     "queue_events": "event_id bigint, ts timestamp, queue_name string, entry_id bigint, delta int",
+    # Pages obtained elsewhere.
     "pages": "page_id bigint, url string, html string",
 }
 

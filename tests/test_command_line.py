@@ -2,28 +2,45 @@
 
 import pytest
 
-from crawlframe.__main__ import main
+from crawlframe import __main__ as command_line
+from crawlframe.operators.downloader import Client
 from crawlframe.queries import catalog
-from tests.helpers import rows_of, write_tables
+from crawlframe.sources.http import InstantClock
+from crawlframe.streaming.crawl import StreamingCrawl
+from tests.helpers import assert_same_rows, rows_of, write_tables
+from tests.sites import HOME, OUTCOMES, LoggingTransport
+
+
+@pytest.fixture
+def made_up_site(tmp_path, monkeypatch) -> None:
+    monkeypatch.setattr(command_line, "_client", lambda options: Client(LoggingTransport(tmp_path), InstantClock()))
 
 
 def test_list_describes_every_job(capsys):
-    main(["list"])
+    command_line.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
 
 
 def test_run_keeps_its_state_between_calls(spark, tmp_path):
     data = write_tables(tmp_path, start_urls=[(1, "u")])
-    for output, admitted in [("first", True), ("second", False)]:
-        main(["run", "seed_frontier", "--data", data, "--state", f"{data}/state", "--output", f"{data}/{output}"])
-        assert rows_of(spark.read.parquet(f"{data}/{output}")) == [("u", 0, 1, admitted)]
+    for output, admitted in [(f"{data}/first", True), (f"{data}/second", False)]:
+        command_line.main(["run", "seed_frontier", "--data", data, "--state", f"{data}/state", "--output", output])
+        assert rows_of(spark.read.parquet(output)) == [("u", 0, 1, admitted)]
 
 
 def test_a_report_takes_no_state():
     with pytest.raises(SystemExit, match="stores nothing"):
-        main(["run", "fetch_errors", "--data", "anywhere", "--state", "anywhere"])
+        command_line.main(["run", "fetch_errors", "--data", "anywhere", "--state", "anywhere"])
+
+
+def test_crawl_and_export(spark, tmp_path, made_up_site):
+    command_line.main(["crawl", "--state", f"{tmp_path}/state", "--seed", f"{HOME},{HOME}%zz", "--max-waves", "1"])
+    command_line.main(["export", "--state", f"{tmp_path}/state", "--data", f"{tmp_path}/tables"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/tables/page_store.parquet").select("url")) == [(HOME,)]
 
 
-def test_crawl_settles_seeds_that_need_no_request(spark, tmp_path):
-    main(["crawl", "--seed", "http://a.test/%zz", "--state", f"{tmp_path}/state", "--output", f"{tmp_path}/result"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/result").select("outcome")) == [("invalid_url",)]
+def test_fetcher_and_parser_feed_each_other(spark, tmp_path, made_up_site):
+    for command in (["fetcher", "--seed", HOME], ["parser"], ["fetcher"]):
+        command_line.main([*command, "--state", f"{tmp_path}/state"])
+    outcomes = StreamingCrawl(spark, f"{tmp_path}/state").fetcher.read("outcomes")
+    assert_same_rows(outcomes.select("url", "depth", "outcome"), [row for row in OUTCOMES if row[1] <= 1])
