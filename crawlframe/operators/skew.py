@@ -79,19 +79,22 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     n_rows: int
-    n_chunks: int
+    #: The last group of each chunk, which are the only ones that can go on in another; None for one chunk.
+    border_groups: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group by the non-null columns `keys`. The columns `order` must tell a group's rows apart."""
-        spark = rows.sparkSession
-        rows, measured = materialize_measuring(rows, rows="count(*)")
-        n_chunks = min(math.ceil(measured["rows"] / chunk_rows(spark)), task_count(spark))
+        rows, measured = materialize_measuring(rows, n_rows="count(*)")
+        n_rows, spark = measured["n_rows"], rows.sparkSession
+        n_chunks = min(math.ceil(n_rows / chunk_rows(spark)), task_count(spark))
         if n_chunks <= 1:
-            return cls(rows.withColumn("_chunk", F.lit(0)), keys, order, measured["rows"], 1)
+            return cls(rows.withColumn("_chunk", F.lit(0)), keys, order, n_rows, None)
         # Range bounds come from a sample, so the chunk numbers are written down before anyone reads them.
-        chunked = rows.repartitionByRange(n_chunks, *keys, *order).withColumn("_chunk", F.spark_partition_id())
-        return cls(materialize(chunked), keys, order, measured["rows"], n_chunks)
+        ranges = rows.repartitionByRange(n_chunks, *keys, *order)
+        chunked = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
+        border_groups = chunked.groupBy("_chunk").agg(F.max(F.struct(*keys)).alias("last")).select("last.*")
+        return cls(chunked, keys, order, n_rows, border_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -110,7 +113,7 @@ class OrderedGroups:
         """Add one column for each named running aggregate."""
         piece = [*self.keys, "_chunk"]
         rows = self.chunked.withColumns({name: a.over(piece, self.order) for name, a in aggregates.items()})
-        if self.n_chunks > 1:
+        if self.border_groups is not None:
             rows = (
                 rows.join(F.broadcast(self._carried(aggregates)), piece, "left")
                 .withColumns({name: a.combine(name, f"_carried_{name}") for name, a in aggregates.items()})
@@ -119,13 +122,14 @@ class OrderedGroups:
         return replace(self, chunked=rows)
 
     def _carried(self, aggregates: dict[str, Running]) -> DataFrame:
-        """What a group's other chunks add. At most two rows per chunk: its first and its last group."""
-        totals = self.chunked.groupBy(*self.keys, "_chunk").agg(
-            *(F.expr(f"{a.function}({a.value}) AS {name}") for name, a in aggregates.items())
+        """What a group's other chunks add. Both broadcasts are bounded: two rows per chunk at most."""
+        totals = (
+            self.chunked.join(F.broadcast(self.border_groups), list(self.keys), "left_semi")
+            .groupBy(*self.keys, "_chunk")
+            .agg(*(F.expr(f"{a.function}({a.value}) AS {name}") for name, a in aggregates.items()))
         )
         carried = (
             replace(a, value=name, include_current=False).over(self.keys, ["_chunk"]).alias(f"_carried_{name}")
             for name, a in aggregates.items()
         )
-        is_split = F.expr(f"count(*) OVER (PARTITION BY {', '.join(self.keys)}) > 1 AS _is_split")
-        return totals.select(*self.keys, "_chunk", *carried, is_split).where("_is_split").drop("_is_split")
+        return totals.select(*self.keys, "_chunk", *carried)

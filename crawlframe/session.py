@@ -14,7 +14,8 @@ SETTINGS = {
     "spark.speculation": "false",
     # The default of 4096 rows at a time can hold a gigabyte of page bodies in each task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Recording a Python call site for every column slows down the iterative jobs.
+    # Iterative jobs build the same plans again and again: keep their generated code, and record no call sites.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -33,7 +33,7 @@ class StreamingCrawl:
         """Admit and fetch what a stream of start lists and the parser offer."""
 
         def fetch(offers: DataFrame, label: str) -> None:
-            admitted = unseen_increment(shallowest(offers), self.fetcher.read("outcomes"))
+            admitted = materialize(unseen_increment(shallowest(offers), self.fetcher.read("outcomes")))
             outcomes = materialize(web.visit(admitted, label))
             self.fetcher.commit(append=fetch_records(outcomes, web.responses(label)), label=label)
 
