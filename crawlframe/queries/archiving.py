@@ -69,7 +69,7 @@ def recrawl_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_crawl_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Import a JSON-lines dump of the three queues as typed tables, setting bad lines aside."""
-    return records.ImportedRecords(spark, folder).load(read_table(spark, data_dir, "queue_dump"))
+    return records.ImportedRecords(spark, folder).load(read_for_parsing(spark, data_dir, "queue_dump"))
 
 
 def write_crawl_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

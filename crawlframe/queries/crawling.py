@@ -85,7 +85,7 @@ def crawl_resume(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the dumped dead letters by host and cause."""
-    return recovery.dead_letter_triage(dumped_letters(read_table(spark, data_dir, "queue_dump")))
+    return recovery.dead_letter_triage(dumped_letters(read_for_parsing(spark, data_dir, "queue_dump")))
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -60,15 +60,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of bodies, `spread` over the cores."""
+    """A table whose rows are costly to parse, `spread` over the cores."""
     return spread(read_table(spark, data_dir, name))
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan that would leave most cores idle.
 
-    HTML compresses so well that a few megabytes of Parquet hold seconds of parsing. A table of any real
-    size has enough splits and is never shuffled here.
+    HTML, JSON and URLs compress so well that a few megabytes of Parquet hold seconds of parsing. A table of
+    any real size has enough splits and is never shuffled here.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
