@@ -17,6 +17,7 @@ USER_AGENT = "crawlframe/1.0"
 # The least pause between two requests to a host, whatever its robots.txt says.
 MIN_DELAY_MS = 1000
 
+_RULES_PER_BLOCK = 32
 _DIRECTIVE = quote(r"\A[ \t]*+(?i)(user-agent|allow|disallow|crawl-delay)[ \t]*+:([^#]*+)")
 _SECONDS = quote(r"\A[0-9]{1,9}(\.[0-9]+)?\z")
 
@@ -58,31 +59,17 @@ def robots_policy(robots_files: DataFrame, user_agent: str = USER_AGENT, newest:
 
 
 def host_policies(robots_files: DataFrame, user_agent: str = USER_AGENT, newest: bool = False) -> DataFrame:
-    """`(host, rules, crawl_delay_ms)`: the binding rules in order of precedence and the last usable delay.
-
-    A rule is a literal prefix, plus a regular expression if it has `*` or a final `$`. Each wildcard becomes
-    an atomic group, so a hostile pattern cannot make matching backtrack without end.
-    """
-    pattern = r"regexp_replace(value, '[$]\\z', '')"
-    escaped = rf"regexp_replace({pattern}, '[\\p{{Punct}}&&[^*]]', '\\\\$0')"
-    anchored = rf"concat('(?s)\\A', {escaped}, if(endswith(value, '$'), '\\z', ''))"
-    rule = f"""struct(
-        -length(value) AS rank,
-        directive = 'disallow' AS blocks,
-        line_no,
-        substring_index({pattern}, '*', 1) AS prefix,
-        if(contains(value, '*') OR endswith(value, '$'),
-           regexp_replace({anchored}, '[*]+([^*]*)', '(?>.*?$1)'), NULL) AS regex)"""
+    """`(host, rules, crawl_delay_ms)`: the binding rules, ready for `apply_robots`, and the last usable delay."""
     milliseconds = """bigint(concat(
         substring_index(value, '.', 1), rpad(regexp_extract(value, '[.]([0-9]+)', 1), 3, '0')))"""
     lines = robots_policy(robots_files, user_agent, newest).selectExpr(
         "host",
         "line_no",
-        f"if(directive IN ('allow', 'disallow') AND value != '', {rule}, NULL) AS rule",
+        f"if(directive IN ('allow', 'disallow') AND value != '', {_compiled_rule()}, NULL) AS rule",
         f"if(directive = 'crawl-delay' AND value RLIKE {_SECONDS}, {milliseconds}, NULL) AS delay",
     )
     return lines.groupBy("host").agg(
-        F.expr("sort_array(collect_list(rule)) AS rules"),
+        F.expr(_in_blocks("collect_list(rule)")).alias("rules"),
         F.expr("max_by(delay, line_no) FILTER (WHERE delay IS NOT NULL) AS crawl_delay_ms"),
     )
 
@@ -98,20 +85,54 @@ def apply_robots(queue: DataFrame, policies: DataFrame) -> DataFrame:
 
     An invalid URL has a null `host` and is not allowed.
     """
-    matches = "startswith(_path, _rule.prefix) AND (_rule.regex IS NULL OR regexp_like(_path, _rule.regex))"
-    deciding = let("_path", "path", f"get(filter(rules, _rule -> {matches}), 0)")
     ruled = with_policy(with_host(queue), policies).withColumn(
         "path", F.when(F.col("rules").isNotNull(), urls.decoded_path("url"))
     )
-    return evaluate_once(ruled, deciding=F.expr(deciding)).selectExpr(
+    return evaluate_once(ruled, deciding=F.expr(_deciding_rule("rules", "path"))).selectExpr(
         *(name for name in queue.columns if name != "host"),
         "host",
         "delay_ms",
-        "host IS NOT NULL AND NOT coalesce(deciding.blocks, false) AS allowed",
+        "host IS NOT NULL AND NOT coalesce(deciding.disallows, false) AS allowed",
         "deciding.line_no AS rule_line",
     )
 
 
+def _compiled_rule() -> str:
+    """SQL for a rule line as a literal `prefix`, a `regex` if it has `*` or a final `$`, and its `verdict`.
+
+    Each wildcard becomes an atomic group, so a hostile pattern cannot make matching backtrack without end.
+    The smallest verdict has precedence: the longest rule, then `Allow`, then the earliest line.
+    """
+    pattern = r"regexp_replace(value, '[$]\\z', '')"
+    escaped = rf"regexp_replace({pattern}, '[\\p{{Punct}}&&[^*]]', '\\\\$0')"
+    anchored = rf"concat('(?s)\\A', {escaped}, if(endswith(value, '$'), '\\z', ''))"
+    return f"""struct(
+        substring_index({pattern}, '*', 1) AS prefix,
+        if(contains(value, '*') OR endswith(value, '$'),
+           regexp_replace({anchored}, '[*]+([^*]*)', '(?>.*?$1)'), NULL) AS regex,
+        struct(-length(value) AS rank, directive = 'disallow' AS disallows, line_no) AS verdict)"""
+
+
+def _in_blocks(rules: str) -> str:
+    """SQL that sorts rules by prefix into blocks. Large sites have thousands, and a path can skip most blocks."""
+    starts = f"sequence(1, greatest(size(_sorted), 1), {_RULES_PER_BLOCK})"
+    slices = f"transform({starts}, _start -> slice(_sorted, _start, {_RULES_PER_BLOCK}))"
+    block = """named_struct(
+        'first', array_min(_some.prefix),
+        'last', array_max(_some.prefix),
+        'shortest', array_min(transform(_some, _rule -> length(_rule.prefix))),
+        'rules', _some)"""
+    return let("_sorted", f"sort_array({rules})", f"transform({slices}, _some -> {block})")
+
+
+def _deciding_rule(blocks: str, path: str) -> str:
+    """SQL for the verdict on a path, null if no rule matches. A prefix sorts between the path and its start."""
+    may_match = "_block.first <= _path AND _block.last >= substr(_path, 1, _block.shortest)"
+    matches = "startswith(_path, _rule.prefix) AND (_rule.regex IS NULL OR regexp_like(_path, _rule.regex))"
+    best_of_block = f"if({may_match}, array_min(filter(_block.rules, _rule -> {matches}).verdict), NULL)"
+    return let("_path", path, f"array_min(transform({blocks}, _block -> {best_of_block}))")
+
+
 def _grouped_lines(robots_files: DataFrame, newest: bool) -> DataFrame:
     """One download's directives per host, numbered by group; `agent` is set on `User-agent` lines."""
     choose = "max_by" if newest else "min_by"

@@ -50,6 +50,21 @@ def test_random_files_judge_as_line_by_line(spark):
     assert judge(spark, cases) == expected
 
 
+def test_long_files_judge_as_line_by_line(spark):
+    rng = random.Random(1)
+
+    def text(alphabet: str, lengths: range) -> str:
+        return "/" + "".join(rng.choices(alphabet, k=rng.choice(lengths)))
+
+    cases = []
+    for alphabet, lengths in [("abcdü😀", range(1, 7)), ("abcdü😀", range(4, 7)), ("abcdü😀*$", range(3, 7))]:
+        rules = (f"{rng.choice(['Allow', 'Disallow'])}: {text(alphabet, lengths)}" for _ in range(700))
+        body = "\n".join(["User-agent: *", *rules])
+        cases += [(body, text("abcdü😀", range(8))) for _ in range(100)]
+    expected = [plain.verdict(body, f"http://h{path}") for body, path in cases]
+    assert [verdict[:2] for verdict in judge(spark, cases)] == expected
+
+
 def test_policy_follows_the_user_agent_and_the_first_download(spark):
     body = "User-agent: *\nDisallow: /all\nUser-agent: o'brien\nDisallow: /own"
     files = frame(spark, "robots_files", [(2, "h", at(0), 200, body), (1, "h", at(1), 200, "User-agent: O'Brien")])
