@@ -32,6 +32,7 @@ _ATTEMPT = pa.schema({
     "body": pa.binary(),
     "content_type": pa.string(),
     "error": pa.string(),
+    "redirects": pa.list_(pa.struct({"status_code": pa.int32(), "location": pa.string()})),
 })
 
 # How many attempts, bodies included, a thread gathers before handing over, and a task before emitting.

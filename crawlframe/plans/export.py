@@ -13,7 +13,7 @@ from crawlframe.sources.tables import SCHEMAS, conform
 def export_tables(spark: SparkSession, state_folder: str, data_dir: str) -> list[str]:
     """Write the tables that a live crawl can fill into `data_dir`, and return their names.
 
-    Of the log there are only the `fetch` events, and responses list no redirects.
+    Of the log there are only the `fetch` events.
     """
     state = CrawlState(spark, state_folder)
     visited, pages, attempts = state.read("visited"), state.read("pages"), _last_visits(state)
@@ -23,7 +23,7 @@ def export_tables(spark: SparkSession, state_folder: str, data_dir: str) -> list
         "visited": visited,
         "candidates": lookup(links, visited.selectExpr("url AS parent_url", "depth + 1 AS depth"), "parent_url"),
         "robots_files": downloaded_robots(state.downloads()),
-        "responses": attempts.withColumn("redirects", F.lit(None)),
+        "responses": attempts,
         "page_store": pages,
         "crawl_log": _fetch_events(attempts),
     }

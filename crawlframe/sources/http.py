@@ -24,6 +24,8 @@ class Reply(NamedTuple):
     body: bytes | None = None
     content_type: str | None = None
     error: str | None = None
+    #: The `(status_code, location)` of each redirect on the way.
+    redirects: tuple[tuple[int, str], ...] = ()
 
 
 # A transport may raise; that counts as an attempt without a status. Several threads call it at once.
@@ -59,14 +61,26 @@ class HttpTransport:
     def __call__(self, request: Request) -> Reply:
         deadline = time.monotonic() + request.timeout_s
         get = urllib.request.Request(_ascii_url(request.url), headers={"User-Agent": request.user_agent})
+        get.hops = []
         # Made on first use, in the task: loading the trusted certificates is slow and cannot be pickled.
         self._opener = self._opener or _http_opener()
         try:
             with self._opener.open(get, timeout=request.timeout_s) as response:
-                return _read(response, deadline) if response.status == 200 else Reply(response.status)
+                reply = _read(response, deadline) if response.status == 200 else Reply(response.status)
         except urllib.error.HTTPError as refusal:
             refusal.close()
-            return Reply(refusal.code)
+            reply = Reply(refusal.code)
+        return reply._replace(redirects=tuple(get.hops))
+
+
+class _RecordingRedirects(urllib.request.HTTPRedirectHandler):
+    """Notes each hop in the list `hops`, which all requests of one chain share."""
+
+    def redirect_request(self, request, stream, code, message, headers, new_url):
+        following = super().redirect_request(request, stream, code, message, headers, new_url)
+        following.hops = request.hops
+        following.hops.append((code, new_url))
+        return following
 
 
 def _http_opener() -> urllib.request.OpenerDirector:
@@ -77,7 +91,7 @@ def _http_opener() -> urllib.request.OpenerDirector:
         urllib.request.HTTPHandler,
         urllib.request.HTTPSHandler,
         urllib.request.HTTPDefaultErrorHandler,
-        urllib.request.HTTPRedirectHandler,
+        _RecordingRedirects,
         urllib.request.HTTPErrorProcessor,
     ):
         opener.add_handler(handler())

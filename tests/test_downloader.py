@@ -5,6 +5,7 @@ import io
 import os
 import time
 from itertools import pairwise
+from unittest.mock import patch
 from urllib.error import URLError
 
 import pytest
@@ -87,7 +88,8 @@ def get(url: str) -> Reply:
 def test_the_transport_follows_redirects(wire):
     wire.answers.append(b"HTTP/1.1 301 Moved\r\nLocation: /new\r\n\r\n")
     wire.answers.append(b"HTTP/1.1 200 OK\r\nContent-Type: a/b\r\n\r\n\xff")
-    assert get("http://guest@a.test/für %41?q=ü#top") == Reply(200, b"\xff", "a/b")
+    hops = ((301, "http://a.test/new"),)
+    assert get("http://guest@a.test/für %41?q=ü#top") == Reply(200, b"\xff", "a/b", None, hops)
     assert wire.sent.startswith(b"GET /f%C3%BCr%20%41?q=%C3%BC HTTP/1.1\r\n") and b"GET /new " in wire.sent
     assert wire.sent.count(b"User-Agent: bot/2\r\n") == wire.sent.count(b"Host: a.test\r\n") == 2
 
@@ -104,3 +106,17 @@ def test_the_transport_speaks_only_http(wire):
     assert get("http://a.test/") == Reply(302)
     with pytest.raises(URLError):
         get("file:///etc/hosts")
+
+
+def test_the_http_transport_travels_to_the_tasks(spark):
+    transport = HttpTransport()
+
+    def over_canned_wire(request: Request) -> Reply:
+        socket = CannedSocket()
+        socket.answers += [b"HTTP/1.1 308 Moved\r\nLocation: /new\r\n\r\n", b"HTTP/1.1 200 OK\r\n\r\npage"]
+        with patch.object(http.client.HTTPConnection, "connect", lambda link: setattr(link, "sock", socket)):
+            return transport(request)
+
+    wanted = frame(spark, REQUESTS, [("http://a.test/", "a.test", 1000)])
+    attempts = fetch_urls(wanted, Client(over_canned_wire), Downloads(spark)).select("body", "error", "redirects")
+    assert rows_of(attempts) == [(b"page", None, [{"status_code": 308, "location": "http://a.test/new"}])]
