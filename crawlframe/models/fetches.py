@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions import urls
+from crawlframe.functions.times import MICROS_PER_DAY
 from crawlframe.operators.skew import lookup
 from crawlframe.sources.scratch import materialize, materialize_measuring, write_table
 
@@ -97,11 +98,10 @@ class FetchModel:
         return scored.selectExpr(*events.columns, f"{self.target.prediction} AS {column}")
 
 
-def split_by_time(events: DataFrame, held_out: str = "24 hours") -> tuple[DataFrame, DataFrame]:
-    """The events up to `held_out` before the last one, for training, and the later ones, for testing."""
-    events, measured = materialize_measuring(
-        events, cut=f"coalesce(unix_micros(max(ts)) - unix_micros(timestamp_micros(0) + INTERVAL {held_out}), 0)"
-    )
+def split_by_time(events: DataFrame, held_out_days: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The events up to `held_out_days` before the last one, for training, and the later ones, for testing."""
+    cut = f"coalesce(unix_micros(max(ts)), 0) - {held_out_days * MICROS_PER_DAY}"
+    events, measured = materialize_measuring(events, cut=cut)
     is_late = F.expr(f"ts > timestamp_micros({measured['cut']})")
     return events.where(~is_late), events.where(is_late)
 

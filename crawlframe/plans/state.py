@@ -57,20 +57,20 @@ class CrawlState(Store):
         claims: DataFrame | None = None,
         letters: DataFrame | None = None,
     ) -> None:
-        """Load the tables of a crawl that ran elsewhere as the starting state. Only the first call counts."""
-        tables = {}
-        known = self.read("visited")
+        """Load tables of a crawl that ran elsewhere. Loading the same choice of tables again does nothing."""
+        tables, origin = {}, F.lit("import")
         if frontier is not None:
             frontier = shallowest(frontier)
-            tables["frontier"] = unseen(frontier, self.read("frontier")).withColumn("origin", F.lit("import"))
+            handled = self.read("frontier").select("url").union(self.read("outcomes").select("url"))
+            tables["frontier"] = unseen(frontier, handled).withColumn("origin", origin)
             visited = frontier if visited is None else visited.unionByName(unseen(frontier, visited))
         if visited is not None:
-            tables["visited"] = unseen(visited, known).withColumn("origin", F.lit("import"))
+            tables["visited"] = unseen(visited, self.read("visited")).withColumn("origin", origin)
         if claims is not None:
             tables["parser_queue"] = claims.distinct().withColumnRenamed("enqueued_at", "saved_at")
         if letters is not None:
             tables["dead_letters"] = letters
-        self.commit(append=tables, label="import")
+        self.commit(append=tables, label="-".join(["import", *tables]))
 
     def enqueue(
         self, admitted: DataFrame, origin: str, also: Mapping[str, DataFrame] | None = None, clear: Iterable[str] = ()

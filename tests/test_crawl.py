@@ -87,6 +87,17 @@ def test_a_taken_over_crawl_finds_the_smallest_depth(spark):
     assert state.read("visited").count() == state.read("outcomes").count() == 6
 
 
+def test_tables_can_be_taken_over_one_after_another(spark):
+    state = CrawlState(spark)
+    claims = frame(spark, "claim_checks", [(1, "u", "k", 0, at(0))])
+    for _ in range(2):
+        state.take_over(visited=frame(spark, "visited", [("u", None)]))
+        state.take_over(frontier=frame(spark, "visited", [("u", 2), ("v", 3), ("v", 1)]), claims=claims)
+    assert_same_rows(state.read("visited").drop("origin"), [("u", None), ("v", 1)])
+    assert_same_rows(state.read("frontier").drop("origin"), [("u", 2), ("v", 1)])
+    assert state.read("parser_queue").count() == 1
+
+
 def test_a_live_crawl_repeats_no_request_after_a_crash(spark, start_lists, tmp_path, monkeypatch):
     transport, folder = LoggingTransport(tmp_path), str(tmp_path / "state")
     client = Client(transport, InstantClock())
