@@ -195,18 +195,18 @@ def _resolve_any(base: str, href: str) -> str:
 
 
 def _without_dot_segments(written: str) -> str:
-    """RFC 3986 section 5.2.4, as a fold over the segments, each with its leading slash."""
+    """RFC 3986 section 5.2.4, as a fold over the segments from the last one back, each with its leading slash."""
     any_dots = quote(r"(?<![^/])\.\.?(?![^/])")
     leading_dots, final_dots = quote(r"\A(?:\.\.?(?:/|\z))++"), quote(r"/\.\.?\z")
     prepared = f"regexp_replace(regexp_replace(_merged, {leading_dots}, ''), {final_dots}, '$0/')"
     folded = f"""aggregate(
-        regexp_extract_all({prepared}, '/[^/]*|[^/]+', 0),
-        CAST(array() AS array<string>),
-        (_kept, _segment) -> CASE _segment
-            WHEN '/.' THEN _kept
-            WHEN '/..' THEN slice(_kept, 1, greatest(size(_kept) - 1, 0))
-            ELSE concat(_kept, array(_segment)) END,
-        _kept -> array_join(_kept, ''))"""
+        reverse(regexp_extract_all({prepared}, '/[^/]*|[^/]+', 0)),
+        named_struct('to_skip', 0, 'tail', ''),
+        (_kept, _segment) -> CASE
+            WHEN _segment = '/.' THEN _kept
+            WHEN _segment = '/..' THEN named_struct('to_skip', _kept.to_skip + 1, 'tail', _kept.tail)
+            WHEN _kept.to_skip > 0 THEN named_struct('to_skip', _kept.to_skip - 1, 'tail', _kept.tail)
+            ELSE named_struct('to_skip', 0, 'tail', concat(_segment, _kept.tail)) END).tail"""
     return let("_merged", written, f"if(_merged RLIKE {any_dots}, {folded}, _merged)")
 
 

@@ -26,12 +26,20 @@ class _Layout(NamedTuple):
 # The wire format of each queue, with field names as the services spell them.
 _TARGET = "ID string, URL string, Depth int"
 _LAYOUTS = {
-    "frontier": _Layout(_TARGET, "URL", "Depth"),
+    "frontier": _Layout(_TARGET, url="URL", depth="Depth"),
     "parser_queue": _Layout(
-        "url string, s3_key string, depth int, saved_at string", "url", "depth", "s3_key", None, "saved_at"
+        "url string, s3_key string, depth int, saved_at string",
+        url="url",
+        depth="depth",
+        store_key="s3_key",
+        recorded_at="saved_at",
     ),
     "dlq": _Layout(
-        f"target struct<{_TARGET}>, error string, time string", "target.URL", "target.Depth", None, "error", "time"
+        f"target struct<{_TARGET}>, error string, time string",
+        url="target.URL",
+        depth="target.Depth",
+        reason="error",
+        recorded_at="time",
     ),
 }
 
