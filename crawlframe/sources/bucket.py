@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators.skew import task_count
-from crawlframe.sources.files import FileSystem
+from crawlframe.sources.files import arrow_uri
 from crawlframe.sources.scratch import write_table
 
 # Escaping leaves no `@` in a name, so these endings cannot clash with a folder or with one another.
@@ -54,7 +54,7 @@ def write_bucket(objects: DataFrame, folder: str) -> int:
     """
     spark = objects.sparkSession
     spread = objects.select("store_key", "body").repartition(task_count(spark), "store_key")
-    written = spread.mapInArrow(partial(_write_files, _uri(spark, folder)), "n_files bigint")
+    written = spread.mapInArrow(partial(_write_files, arrow_uri(spark, folder)), "n_files bigint")
     return written.agg(F.sum("n_files")).first()[0] or 0
 
 
@@ -64,7 +64,7 @@ def read_bucket(spark: SparkSession, folder: str, escaped: bool = True, shuffled
     The first `shuffled_levels` are listed one by one, so that a large host is divided among tasks by its
     subfolders; the files are then spread evenly before they are read.
     """
-    uri, n_tasks = _uri(spark, folder), task_count(spark)
+    uri, n_tasks = arrow_uri(spark, folder), task_count(spark)
     entries = spark.sql("SELECT '' AS path, true AS is_folder")
     for level in range(shuffled_levels):
         list_folders = partial(_list_folders, uri, level == shuffled_levels - 1)
@@ -77,12 +77,6 @@ def import_bucket(spark: SparkSession, bucket: str, folder: str | None = None, e
     return write_table(read_bucket(spark, bucket, escaped), folder)
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    """The folder as Arrow's file systems name it."""
-    qualified = FileSystem(spark, folder).qualified(folder)
-    return re.sub(r"\As3a:", "s3:", qualified).removeprefix("file:")
-
-
 def _escape(match: re.Match) -> str:
     return "".join(f"%{byte:02x}" for byte in match[0].encode())
 

@@ -1,8 +1,16 @@
 """Folder operations on whichever Hadoop file system a path belongs to."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A Hadoop path as Arrow's file systems name it, for tasks that open files themselves."""
+    qualified = FileSystem(spark, path).qualified(path)
+    return re.sub(r"\As3a:", "s3:", qualified).removeprefix("file:")
+
+
 class FileSystem:
     """The file system that holds `location`, configured as Spark's own readers and writers see it."""
 
