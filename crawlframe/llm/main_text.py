@@ -33,7 +33,7 @@ _TAG_CHANCES = (0.001, 0.999)
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """For each kind of token, how many were seen inside main text and in all. Without counts, defaults apply."""
+    """For each kind of token, how often it was seen inside main text and in all. Without counts, defaults apply."""
 
     counts: Mapping[tuple[str, ...], tuple[int, int]] = field(default_factory=dict)
 
@@ -63,8 +63,9 @@ class TokenWeights:
 def train_weights(labelled: DataFrame, max_kinds: int = 100_000) -> TokenWeights:
     """Learn from rows of `html` and `main_text`, which has one block on each line; null labels are skipped.
 
-    Each page is also learned with its landmarks hidden, for the sake of pages that have none. The model keeps
-    the `max_kinds` most frequent kinds of token, and rarer ones fall back on a more general kind.
+    Like tokens count once per page, so that no long page outweighs the others. Each page is also learned with its
+    landmarks hidden, for the sake of pages that have none. The model keeps the `max_kinds` most frequent kinds of
+    token, and rarer ones fall back on a more general kind.
     """
     counts = (
         labelled.select("html", "main_text")
@@ -146,7 +147,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         seen, n, n_inside = Counter(), Counter(), Counter()
         for page, main_text in zip(map(Page.parse, rows["html"].to_pylist()), rows["main_text"].to_pylist()):
             labels = zip(page.tokens, _labels(page, main_text))
-            seen.update((token.tag, token.context, page.landmark, inside) for token, inside in labels)
+            seen.update({(token.tag, token.context, page.landmark, inside) for token, inside in labels})
         for (tag, context, landmark, inside), count in seen.items():
             for kind in {*_kinds(tag, context, landmark), *_kinds(tag, context, 0)}:
                 n[kind] += count
