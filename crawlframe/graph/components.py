@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.graph.edges import Graph, both_ways, with_ends
 from crawlframe.operators.skew import lookup
-from crawlframe.sources.scratch import materialize, materialize_measuring
+from crawlframe.sources.scratch import materialize, materialize_measuring, release
 
 # Stands for the whole core while roles are worked out; it is below every node's id.
 _CORE = -1
@@ -82,9 +82,12 @@ def _reach(edges: DataFrame) -> DataFrame:
 def _smallest_upstream(edges: DataFrame, undirected: bool = False) -> DataFrame:
     """`(id, label)` with the smallest id from which each node can be reached, its own included."""
     offers = edges.selectExpr("stack(2, src, src, src, dst, least(src, dst), dst) AS (id, label, previous)")
+    superseded = offers
     while True:
         lowest = offers.groupBy("id").agg(F.min("label").alias("label"), F.min("previous").alias("previous"))
         labels, measured = materialize_measuring(lowest, n_changed="count_if(label != previous)")
+        release(superseded)
+        superseded = labels
         if not measured["n_changed"]:
             return labels.drop("previous")
         routes = edges.unionByName(labels.selectExpr("label AS src", "id AS dst"))

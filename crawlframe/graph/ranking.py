@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.graph.edges import Graph
 from crawlframe.operators.skew import chunk_rows, lookup, task_count
-from crawlframe.sources.scratch import materialize_measuring
+from crawlframe.sources.scratch import materialize_measuring, release
 
 # Scaling commutes with a step, so hub and authority scores are written and rescaled only this often.
 _STEPS_PER_WRITE = 8
@@ -40,7 +40,9 @@ def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> Data
                 .groupBy(F.expr(f"{receiver} AS id"), F.expr("dst_degree AS out_degree"))
                 .agg(F.expr(f"sum({share}) AS inflow"))
             )
+            superseded = inflows
             inflows, measured = materialize_measuring(received, passed_on="coalesce(sum(inflow), 0)")
+            release(superseded)
             base = (1 - damping * measured["passed_on"]) / n_nodes
     finally:
         edges.unpersist()

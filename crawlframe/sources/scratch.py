@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from crawlframe.sources.files import FileSystem
 
 _application_folders: dict[str, str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,7 +49,17 @@ def write_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute `rows` once, for a result that several steps read; a `lasting` one outlives any scope."""
-    return write_table(rows, f"{_application_folder(rows.sparkSession)}/{uuid4().hex}" if lasting else None)
+    spark = rows.sparkSession
+    folder = f"{_application_folder(spark)}/{uuid4().hex}" if lasting else scratch_folder(spark)
+    table = write_table(rows, folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a result of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    if folder := _table_folders.pop(table, None):
+        FileSystem(table.sparkSession, folder).remove(folder)
 
 
 def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
