@@ -4,7 +4,9 @@ Plain label propagation lets a few hubs flood the whole web with one label. Movi
 modularity charges a community for its size, which keeps topics and link farms apart.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +14,21 @@ from pyspark.sql import functions as F
 from crawlframe.graph.components import connected_labels
 from crawlframe.graph.edges import Graph, both_ways, with_ends
 from crawlframe.operators.skew import lookup
-from crawlframe.sources.scratch import materialize, materialize_measuring
+from crawlframe.sources.scratch import materialize, materialize_measuring, release
 
+# Neighbours that all move at once would swap places for ever, so in each sweep only some may.
+_FIRST_MOVING_SHARE = 0.75
 
-def communities(graph: Graph, sweeps_per_level: Sequence[int] = (12, 4)) -> DataFrame:
+
+def communities(graph: Graph, tolerance: float = 0.004) -> DataFrame:
     """`(name, community, size, internal_share)`. A community is connected and named after its smallest member.
 
-    At each level nodes move for the given number of sweeps, and every community becomes a node of the next
-    level. `internal_share` is the part of a community's edge ends whose other end is in it too; near 1 it
-    marks a closed circle such as a link farm.
+    Nodes move in sweeps while these raise modularity by more than `tolerance`. Every community then becomes a node
+    of the next level, until a level gains nothing. `internal_share` is the part of a community's edge ends whose
+    other end is in it too; near 1 it marks a closed circle such as a link farm.
     """
     ties = both_ways(graph.edges).withColumn("weight", F.lit(1))
-    found = _optimize(ties, sweeps_per_level)
+    found = _optimize(ties, tolerance, refine=True)
     # Members can move away from under one another, so a community may have come apart.
     inner = with_ends(graph.edges, found, "community").where("src_community = dst_community")
     labels = graph.nodes.join(connected_labels(materialize(inner.select("src", "dst"))), "id", "left").selectExpr(
@@ -37,39 +42,78 @@ def communities(graph: Graph, sweeps_per_level: Sequence[int] = (12, 4)) -> Data
     )
 
 
-def _optimize(ties: DataFrame, sweeps_per_level: Sequence[int]) -> DataFrame:
-    """`(id, strength, community)` for the nodes of a symmetric graph of `(src, dst, weight)`."""
+def _optimize(ties: DataFrame, tolerance: float, refine: bool = False) -> DataFrame:
+    """`(id, strength, community)` for the nodes of a symmetric graph of `(src, dst, weight)`.
+
+    With `refine`, single nodes may move again at the end, which mends the mistakes of the first merges.
+    """
     alone = ties.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
-    nodes, measured = materialize_measuring(alone.selectExpr("*", "id AS community"), total="sum(strength)")
-    total = measured["total"] or 1
-    links = materialize(lookup(ties.where("src != dst"), nodes.selectExpr("id AS src", "strength"), "src"))
-    n_sweeps, *higher_levels = sweeps_per_level
-    for sweep in range(n_sweeps):
-        nodes = _sweep(nodes, links, total, sweep)
-    if not higher_levels:
+    alone, measured = materialize_measuring(alone.selectExpr("*", "id AS community"), total="sum(strength)")
+    links = materialize(lookup(ties.where("src != dst"), alone.selectExpr("id AS src", "strength"), "src"))
+    level = _Level(links, measured["total"] or 1, tolerance)
+    nodes = level.settle(alone, first_moves="community < id")
+    if nodes is alone:
         return nodes
 
     merged = with_ends(ties, nodes, "community").groupBy("src_community", "dst_community").sum("weight")
-    above = _optimize(materialize(merged.toDF("src", "dst", "weight")), higher_levels)
-    return lookup(nodes.withColumnRenamed("community", "part"), above.selectExpr("id AS part", "community"), "part")
-
-
-def _sweep(nodes: DataFrame, links: DataFrame, total_strength: int, sweep: int) -> DataFrame:
-    """Let nodes join the neighbouring community that gains the most modularity."""
-    # Neighbours that move at once would swap places for ever. So the first sweep moves only towards smaller
-    # ids, and in each later one a different quarter of the nodes rests.
-    may_move = f"pmod(xxhash64(src, {sweep}), 4) != 0" if sweep else "dst < src"
-    neighbours = lookup(links.where(may_move), nodes.selectExpr("id AS dst", "community"), "dst")
-    options = (
-        neighbours.selectExpr("src AS id", "strength", "community", "weight", "false AS is_home")
-        .unionByName(nodes.selectExpr("id", "strength", "community", "0 AS weight", "true AS is_home"))
-        .groupBy("id", "strength", "community")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("is_home").alias("is_home"))
-    )
-    volumes = nodes.groupBy("community").agg(F.sum("strength").alias("volume"))
-    gain = f"weight - strength / {total_strength} * (volume - if(is_home, strength, 0))"
-    return materialize(
-        lookup(options, volumes, "community")
-        .groupBy("id", "strength")
-        .agg(F.expr(f"max_by(community, struct({gain}, is_home, -community)) AS community"))
-    )
+    above = _optimize(materialize(merged.toDF("src", "dst", "weight")), tolerance)
+    nodes = lookup(nodes.withColumnRenamed("community", "part"), above.selectExpr("id AS part", "community"), "part")
+    return level.settle(materialize(nodes), _some_nodes(0, _FIRST_MOVING_SHARE)) if refine else nodes
+
+
+class _Sweep(NamedTuple):
+    before: DataFrame
+    #: Of `before`, up to a constant.
+    modularity: float
+    #: What all nodes would gain if each made its best move alone.
+    potential: float
+    after: DataFrame
+
+
+@dataclass(frozen=True)
+class _Level:
+    links: DataFrame
+    total_strength: int
+    tolerance: float
+
+    def settle(self, nodes: DataFrame, first_moves: str) -> DataFrame:
+        """The best assignment that sweeps reach; `nodes` itself if none is better.
+
+        Moves made together can undo each other. After a sweep that gains too little, half as many nodes move.
+        """
+        best = last = self.sweep(nodes, first_moves)
+        share = _FIRST_MOVING_SHARE
+        for number in count(1):
+            if share * best.potential <= self.tolerance:
+                release(last.after)
+                return best.before
+            last = self.sweep(last.after, _some_nodes(number, share))
+            if last.modularity <= best.modularity + self.tolerance:
+                share /= 2
+            best, beaten = (last, best) if last.modularity > best.modularity + 1e-9 else (best, last)
+            release(beaten.before)
+
+    def sweep(self, nodes: DataFrame, may_move: str) -> _Sweep:
+        """Let nodes join the neighbouring community that gains the most modularity."""
+        options = (
+            lookup(self.links, nodes.selectExpr("id AS dst", "community"), "dst")
+            .selectExpr("src AS id", "strength", "community", "weight", "false AS is_home")
+            .unionByName(nodes.selectExpr("id", "strength", "community", "0 AS weight", "true AS is_home"))
+            .groupBy("id", "strength", "community")
+            .agg(F.sum("weight").alias("weight"), F.bool_or("is_home").alias("is_home"))
+        )
+        volumes = nodes.groupBy("community").agg(F.sum("strength").alias("volume"))
+        gain = f"weight - strength / {self.total_strength} * (volume - if(is_home, strength, 0))"
+        choices = lookup(options, volumes, "community").groupBy("id", "strength").agg(
+            F.expr(f"max_by(community, struct(is_home OR {may_move}, {gain}, is_home, -community)) AS community"),
+            F.expr(f"max({gain}) FILTER (WHERE is_home) / {self.total_strength} AS at_home"),
+            F.expr(f"max({gain}) / {self.total_strength} AS at_best"),
+        )
+        moved, measured = materialize_measuring(
+            choices, modularity="coalesce(sum(at_home), 0)", potential="coalesce(sum(at_best - at_home), 0)"
+        )
+        return _Sweep(before=nodes, after=moved, **measured)
+
+
+def _some_nodes(seed: int, share: float) -> str:
+    return f"pmod(xxhash64(id, {seed}), 1000000) < {round(share * 1_000_000)}"

@@ -1,7 +1,7 @@
 """Shortest routes from each site's home page."""
 
 from collections import defaultdict
-from itertools import compress
+from itertools import compress, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,31 +15,34 @@ from crawlframe.sources.scratch import materialize, materialize_measuring
 _ROUTES = pa.schema({"url": pa.string(), "host": pa.string(), "clicks": pa.int32(), "via_url": pa.string()})
 _IS_HOME = r"RLIKE '\\A[^/]*//[^/?#]*/?\\z'"
 
-# The levels found so far are rewritten as one table this often, so that a deep site keeps a short plan.
-_LEVELS_PER_TABLE = 16
+# Levels are gathered into one table at least this often, so that a deep site keeps a short plan.
+_MOST_LEVELS_AT_ONCE = 16
 
 
 def click_depth(candidates: DataFrame) -> DataFrame:
     """`(url, host, clicks, via_url)` over links within a host; `clicks` is null without a route.
 
     Routes never leave a host, so sites of modest size are packed into bins and searched in a single pass,
-    however deep they are. Larger sites are searched level by level with joins.
+    however deep they are. A larger site is searched level by level with joins, but only until what is left of
+    it is of modest size too. Cost thus grows gradually, and the thin tail of an endless calendar takes one pass.
     """
     max_links = chunk_rows(candidates.sparkSession)
     links, totals = materialize_measuring(_site_links(candidates), n_links="count(*)")
-    large_hosts, found = materialize_measuring(
-        links.groupBy("host").count().where(f"count > {max_links}").select("host"), n_hosts="count(*)"
-    )
+    large_hosts, found = materialize_measuring(_hosts_over(max_links, links), n_hosts="count(*)")
     n_bins = max(task_count(candidates.sparkSession), totals["n_links"] // max_links)
-    routes = (
-        lookup(links, large_hosts, "host", "left_anti")
-        .withColumn("bin", F.pmod(F.xxhash64("host"), n_bins))
-        .groupBy("bin")
-        .applyInArrow(_search_in_task, "url string, host string, clicks int, via_url string")
+    if not found["n_hosts"]:
+        return _search_in_bins(links, n_bins)
+
+    large = lookup(links, large_hosts, "host", "left_semi")
+    parents = _linking_pages(large, max_links, n_bins).selectExpr("url AS parent_url", "clicks")
+    offers = lookup(large, parents, "parent_url", "left").selectExpr(
+        "host",
+        """stack(2, parent_url, if(from_start, 0, NULL), NULL, url, if(to_start, 0, clicks + 1),
+            if(to_start, NULL, parent_url)) AS (url, clicks, via_url)""",
     )
-    if found["n_hosts"]:
-        routes = routes.unionByName(_search_by_joins(materialize(lookup(links, large_hosts, "host", "left_semi"))))
-    return routes
+    best = "min(struct(clicks, via_url)) FILTER (WHERE clicks IS NOT NULL) AS route"
+    routes = offers.groupBy("url", "host").agg(F.expr(best)).select("url", "host", "route.*")
+    return routes.unionByName(_search_in_bins(lookup(links, large_hosts, "host", "left_anti"), n_bins))
 
 
 def _site_links(candidates: DataFrame) -> DataFrame:
@@ -48,16 +51,47 @@ def _site_links(candidates: DataFrame) -> DataFrame:
         .where("src_host = dst_host")
         .selectExpr("src_host AS host", "parent_url", "url")
         .distinct()
-        .selectExpr("*", f"parent_url {_IS_HOME} AS from_home", f"url {_IS_HOME} AS to_home")
+        .selectExpr("*", f"parent_url {_IS_HOME} AS from_start", f"url {_IS_HOME} AS to_start")
     )
 
 
+def _hosts_over(max_links: int, links: DataFrame) -> DataFrame:
+    return links.groupBy("host").count().where(f"count > {max_links}").select("host")
+
+
+def _linking_pages(links: DataFrame, max_links: int, n_bins: int) -> DataFrame:
+    """`(url, clicks)` of the reachable pages that have links. Most pages have none, and no route crosses them."""
+    reached = level = materialize(links.where("from_start").selectExpr("parent_url AS url", "0 AS clicks").distinct())
+    ahead, clicks = lookup(links, links.selectExpr("parent_url AS url").distinct(), "url", "left_semi"), 0
+    for doubling in count():
+        ahead = materialize(lookup(ahead, reached.select("url"), "url", "left_anti"))
+        if _hosts_over(max_links, ahead).isEmpty():
+            starts = level.selectExpr("url AS parent_url", "true AS from_start")
+            rest = _search_in_bins(lookup(ahead.drop("from_start"), starts, "parent_url", "left"), n_bins)
+            return reached.union(rest.where("clicks > 0").selectExpr("url", f"clicks + {clicks}"))
+        for _ in range(min(2**doubling, _MOST_LEVELS_AT_ONCE)):
+            clicks += 1
+            steps = lookup(ahead, level.selectExpr("url AS parent_url"), "parent_url", "left_semi")
+            offered = steps.selectExpr("url", f"{clicks} AS clicks").distinct()
+            level, measured = materialize_measuring(unseen(offered, reached), n_urls="count(*)")
+            if not measured["n_urls"]:
+                return reached
+            reached = reached.union(level)
+        if clicks >= _MOST_LEVELS_AT_ONCE:
+            reached = materialize(reached)
+
+
+def _search_in_bins(links: DataFrame, n_bins: int) -> DataFrame:
+    bins = links.withColumn("bin", F.pmod(F.xxhash64("host"), n_bins)).groupBy("bin")
+    return bins.applyInArrow(_search_in_task, "url string, host string, clicks int, via_url string")
+
+
 def _search_in_task(sites: pa.Table) -> pa.Table:
     links, targets = sites.to_pydict(), defaultdict(list)
     for parent_url, url in zip(links["parent_url"], links["url"]):
         targets[parent_url].append(url)
     ends = links["parent_url"] + links["url"]
-    level = set(compress(ends, links["from_home"] + links["to_home"]))
+    level = set(compress(ends, links["from_start"] + links["to_start"]))
     clicks, via = dict.fromkeys(level, 0), {}
     while level:
         reached = set()
@@ -70,20 +104,3 @@ def _search_in_task(sites: pa.Table) -> pa.Table:
     hosts = dict(zip(ends, 2 * links["host"]))
     columns = (hosts, hosts.values(), map(clicks.get, hosts), map(via.get, hosts))
     return pa.table([list(column) for column in columns], schema=_ROUTES)
-
-
-def _search_by_joins(links: DataFrame) -> DataFrame:
-    pages = links.selectExpr("stack(2, parent_url, from_home, url, to_home) AS (url, is_home)", "host")
-    homes = pages.where("is_home").selectExpr("url", "0 AS clicks", "string(NULL) AS via_url").distinct()
-    reached = level = materialize(homes)
-    clicks = 0
-    while True:
-        clicks += 1
-        steps = lookup(links, level.selectExpr("url AS parent_url"), "parent_url", "left_semi")
-        offered = steps.groupBy("url").agg(F.lit(clicks).alias("clicks"), F.min("parent_url").alias("via_url"))
-        level, measured = materialize_measuring(unseen(offered, reached), n_urls="count(*)")
-        if not measured["n_urls"]:
-            return pages.select("url", "host").distinct().join(reached, "url", "left")
-        reached = reached.union(level)
-        if clicks % _LEVELS_PER_TABLE == 0:
-            reached = materialize(reached)

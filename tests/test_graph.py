@@ -3,6 +3,8 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from crawlframe.graph import communities, components, paths
 from crawlframe.graph.edges import Graph
 from tests.brute_force import graphs
@@ -40,7 +42,36 @@ def test_planted_communities_stay_apart_under_a_hub(spark):
     assert [{found[host] for host in group} for group in groups] == [{group[0]} for group in groups]
 
 
-def test_click_depth_has_no_limit(spark):
+def test_large_sparse_communities_are_not_shattered(spark):
+    rng, n_nodes, size = random.Random(0), 9000, 1500
+
+    def target(node: int) -> int:
+        return node // size * size + rng.randrange(size) if rng.random() < 0.95 else rng.randrange(n_nodes)
+
+    edges = {(str(node), str(other)) for node in range(n_nodes) for _ in range(3) if (other := target(node)) != node}
+    found = dict(rows_of(communities.communities(graph_of(spark, edges)).select("name", "community")))
+    planted = {str(node): node // size for node in range(n_nodes)}
+    assert graphs.modularity(edges, found) >= 0.95 * graphs.modularity(edges, planted)
+
+
+def test_the_thin_tail_of_a_large_site_takes_few_jobs(spark, monkeypatch):
+    home, sections = "https://a.test/", [f"https://a.test/section/{n}" for n in range(400)]
+    calendar = [sections[0], *(f"https://a.test/day/{n}" for n in range(500))]
+    links = [*((home, url) for url in sections), *pairwise(sections), *pairwise(calendar)]
+    links += [(url, target) for url in calendar for target in (home, f"{url}.ics")]
+    expected = [(home, 0, None), *((url, 1, home) for url in sections)]
+    expected += [(url, n + 2, via) for n, (via, url) in enumerate(pairwise(calendar))]
+    expected += [(f"{via}.ics", n + 2, via) for n, via in enumerate(calendar)]
+    levels, unseen = [], paths.unseen
+    monkeypatch.setattr(paths, "chunk_rows", lambda spark: 600)
+    monkeypatch.setattr(paths, "unseen", lambda *tables: levels.append(1) or unseen(*tables))
+    assert_same_rows(paths.click_depth(frame(spark, "parent_url string, url string", links)).drop("host"), expected)
+    assert len(levels) == 1
+
+
+@pytest.mark.parametrize("max_links", [1000, 495])
+def test_click_depth_has_no_limit(spark, monkeypatch, max_links):
+    monkeypatch.setattr(paths, "chunk_rows", lambda spark: max_links)
     pages = ["https://a.test/", *(f"https://a.test/page/{n}" for n in range(1, 500))]
     links = frame(spark, "parent_url string, url string", [*pairwise(pages), ("https://a.test/?x", pages[9])])
     expected = [(url, n, pages[n - 1] if n else None) for n, url in enumerate(pages)]
