@@ -7,6 +7,7 @@ It is fitted by ridge-penalised Newton steps, one factor at a time, each of whic
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,11 +17,10 @@ from pyspark.sql import functions as F
 from crawlframe.functions import urls
 from crawlframe.functions.times import MICROS_PER_DAY
 from crawlframe.operators.skew import lookup
-from crawlframe.sources.scratch import materialize, materialize_measuring, write_table
+from crawlframe.sources.scratch import materialize_measuring, release, write_table
 
 # The factors in the order of fitting. A first pass credits a factor with part of the next one's effect.
 _FACTORS = ("section", "host")
-_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -69,21 +69,31 @@ class FetchModel:
     effects: DataFrame
 
     @classmethod
-    def train(cls, events: DataFrame, target: Target, folder: str | None = None) -> FetchModel:
-        """Learn from fetch events with a `host`, a `url` and the label's columns; saves to a new `folder`."""
+    def train(cls, events: DataFrame, target: Target, folder: str | None = None, tolerance: float = 1e-4) -> FetchModel:
+        """Learn from fetch events with a `host`, a `url` and the label's columns; saves to a new `folder`.
+
+        Fitting stops after a pass over the factors that lowers the loss per event by `tolerance` or less.
+        """
+        cells = _with_levels(events).groupBy(*(f"{factor}_level" for factor in _FACTORS))
         examples, measured = materialize_measuring(
-            _with_levels(events).selectExpr(*(f"{factor}_level" for factor in _FACTORS), f"{target.label} AS label"),
+            cells.agg(F.expr("count(*) AS n_events"), F.expr(f"sum({target.label}) AS total")),
+            n_events="coalesce(sum(n_events), 0)",
             # Half an event keeps the mean off 0 and 1, and defined when there is nothing to learn from.
-            intercept=target.link.format(mean="((coalesce(sum(label), 0) + 0.5) / (count(*) + 1))"),
+            intercept=target.link.format(mean="((coalesce(sum(total), 0) + 0.5) / (coalesce(sum(n_events), 0) + 1))"),
         )
         intercept = events.sparkSession.sql("SELECT 'intercept' AS factor, '' AS level").withColumn(
             "effect", F.lit(measured["intercept"])
         )
         effects = {factor: intercept.limit(0) for factor in _FACTORS}
-        for factor in _FACTORS * _PASSES:
-            scored = _with_mean(examples, measured["intercept"], effects, target)
-            effects[factor] = materialize(_newton_step(scored, factor, target))
-        return cls(target, write_table(reduce(DataFrame.unionByName, effects.values(), intercept), folder))
+        gains = dict.fromkeys(_FACTORS, math.inf)
+        while sum(gains.values()) > tolerance * measured["n_events"]:
+            for factor, superseded in list(effects.items()):
+                stepped = _newton_step(_with_mean(examples, measured["intercept"], effects, target), factor, target)
+                effects[factor], step = materialize_measuring(stepped, gain="coalesce(sum(gain), 0)")
+                gains[factor] = step["gain"]
+                release(superseded)
+        fitted = (table.drop("gain") for table in effects.values())
+        return cls(target, write_table(reduce(DataFrame.unionByName, fitted, intercept), folder))
 
     @classmethod
     def load(cls, spark: SparkSession, target: Target, folder: str) -> FetchModel:
@@ -122,10 +132,16 @@ def _with_mean(rows: DataFrame, intercept: float, tables: dict[str, DataFrame],
 
 
 def _newton_step(scored: DataFrame, factor: str, target: Target) -> DataFrame:
-    step = f"(sum(label - mean) - {target.penalty} * {factor}_effect) / (sum({target.curvature}) + {target.penalty})"
-    limited = f"least(greatest({step}, -{target.max_step}), {target.max_step})"
+    """The factor's new effects, each with the `gain` by which its step is expected to lower the loss."""
+    step = f"least(greatest(slope / curvature, -{target.max_step}), {target.max_step})"
     return (
         scored.groupBy(f"{factor}_level", f"{factor}_effect")
-        .agg(F.expr(f"{factor}_effect + {limited} AS effect"))
-        .selectExpr(f"'{factor}' AS factor", f"{factor}_level AS level", "effect")
+        .agg(
+            F.expr(f"sum(total - n_events * mean) - {target.penalty} * {factor}_effect AS slope"),
+            F.expr(f"sum(n_events * {target.curvature}) + {target.penalty} AS curvature"),
+        )
+        .selectExpr(
+            *(f"'{factor}' AS factor", f"{factor}_level AS level"),
+            *(f"{factor}_effect + {step} AS effect", f"slope * {step} / 2 AS gain"),
+        )
     )

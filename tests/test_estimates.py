@@ -21,6 +21,12 @@ def test_saved_fetch_models_score_new_and_unknown_rows(spark, tmp_path):
     assert predicted["duration"]["good"] < 35 < predicted["duration"][None] < 2700 < predicted["duration"]["bad"]
 
 
+def test_fitting_goes_on_until_large_effects_are_reached(spark):
+    log = spark.range(100_000).selectExpr("if(id < 300, 'dead', 'fine') AS host", "'/' AS url", "id >= 400 AS ok")
+    predicted = dict(rows_of(FetchModel.train(log, FAILURE).predict(log.select("host", "url").distinct()).drop("url")))
+    assert predicted["dead"] > 0.95 and predicted["fine"] < 0.002
+
+
 def test_a_saved_error_page_model_scores_any_body(spark, tmp_path):
     # Made-up pages.
     examples = [(f"<p>sorry, page {n} not found".encode(), True) for n in range(20)]
