@@ -1,10 +1,6 @@
-"""An exact Jaccard similarity join by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008).
-
-With every set's elements ordered from rare to common, two similar sets must meet in an element that has
-enough elements after it in both. Elements that nearly every set has come last and pair nobody. Sets stay
-as rows throughout, so none has to fit in one task.
-"""
+"""Jaccard similarity joins. Sets stay as rows throughout, so none has to fit in one task."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -16,18 +12,55 @@ from crawlframe.sources.scratch import materialize
 # The sets that share an element are compared in tiles of about this many, each tile in its own task.
 _TILE_SETS = 1000
 
+_HASHES_PER_BAND = 5
+
 
 def similar_sets(members: DataFrame, min_similarity: float, min_shared: int = 1, min_size: int = 1) -> DataFrame:
     """All pairs of sets at or above the thresholds, as `(name_a, name_b, n_shared, similarity)`.
 
-    `members` holds distinct rows of `(name, element)`; `name_a` is the smaller name.
+    `members` holds distinct rows of `(name, element)`; `name_a` is the smaller name. Candidates come from prefix
+    filtering (Xiao, Wang, Lin and Yu, 2008): with elements ordered from rare to common, two similar sets must meet
+    in one that has enough elements after it in both. Sets made of common elements alone still meet in numbers.
     """
     threshold = Fraction(min_similarity).limit_denominator(10_000)
     ordered = OrderedGroups.of(_shared_members(members, max(min_size, min_shared)), ["name"], ["n_sets", "element"])
     ranked = ordered.with_running(remaining=Running("sum", "1", backward=True)).rows
     pairs = _candidate_pairs(ranked.where(f"remaining >= {min_shared}"), threshold)
-    of_smaller = lookup(pairs, ordered.rows.selectExpr("name AS smaller", "element"), "smaller")
-    of_both = lookup(of_smaller, ordered.rows.selectExpr("name AS larger", "element"), ["larger", "element"])
+    return _verified(pairs, ordered.rows, threshold, min_shared)
+
+
+def most_similar_sets(members: DataFrame, min_similarity: float, min_size: int = 1, recall: float = 0.999) -> DataFrame:
+    """Like `similar_sets`, but a pair at the threshold is found only with chance `recall`, and closer ones more often.
+
+    Candidates agree on a band of MinHash values, which dissimilar sets rarely do however common their elements are.
+    """
+    threshold = Fraction(min_similarity).limit_denominator(10_000)
+    shared = materialize(_shared_members(members, min_size))
+    return _verified(minhash_pairs(shared, threshold, recall), shared, threshold, min_shared=1)
+
+
+def minhash_pairs(shared: DataFrame, threshold: Fraction, recall: float) -> DataFrame:
+    """The candidates `(smaller, larger, sizes)` among rows of `(name, size, element)`.
+
+    Elements that only one set has may be left out, which makes the sets look more alike and never less.
+    """
+    agreement = float(threshold) ** _HASHES_PER_BAND
+    n_bands = math.ceil(math.log1p(-recall) / math.log1p(-agreement)) if agreement < 1 else 1
+    minima = ", ".join(f"min(xxhash64(hash, band, {number}))" for number in range(_HASHES_PER_BAND))
+    bands = materialize(
+        shared.selectExpr("name", "size", "xxhash64(element) AS hash")
+        .selectExpr("*", f"explode(sequence(1, {n_bands})) AS band")
+        .groupBy("name", "size", "band")
+        .agg(F.expr(f"xxhash64({minima}) AS element"), F.expr("count(*) AS remaining"))
+        .where(_suffices("remaining", "remaining + size", threshold))
+    )
+    buckets = bands.groupBy("element").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    return _candidate_pairs(lookup(bands, buckets, "element"), threshold)
+
+
+def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
+    of_smaller = lookup(pairs, members.selectExpr("name AS smaller", "element"), "smaller")
+    of_both = lookup(of_smaller, members.selectExpr("name AS larger", "element"), ["larger", "element"])
     return (
         of_both.groupBy("smaller", "larger", "sizes")
         .agg(F.count("*").alias("n_shared"))

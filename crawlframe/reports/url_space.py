@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions import urls
 from crawlframe.operators.addresses import hosted, requestable
-from crawlframe.operators.similarity import similar_sets
+from crawlframe.operators.similarity import most_similar_sets
 from crawlframe.operators.skew import lookup
 from crawlframe.sources.scratch import materialize
 
@@ -36,9 +36,9 @@ def url_variant_groups(candidates: DataFrame) -> DataFrame:
 
 
 def mirror_hosts(candidates: DataFrame, min_similarity: float = 0.7, min_paths: int = 10) -> DataFrame:
-    """The pairs of hosts that serve nearly the same set of paths and queries. None is missed."""
+    """The pairs of hosts that serve nearly the same set of paths and queries. At most one in a thousand is missed."""
     paths = hosted(candidates.select("url").distinct()).select(
         F.col("host").alias("name"), urls.path_and_query("url").alias("element")
     )
-    pairs = similar_sets(paths.distinct(), min_similarity, min_size=min_paths)
+    pairs = most_similar_sets(paths.distinct(), min_similarity, min_size=min_paths)
     return pairs.toDF("host_a", "host_b", "n_shared", "similarity")

@@ -1,6 +1,7 @@
 """Hot keys are really split, and splitting changes no result."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -79,3 +80,13 @@ def test_an_element_of_every_set_pairs_nobody(spark):
     elements = "explode(array(-1, -2, id DIV 2)) AS element"
     members = spark.range(50_000).selectExpr("id AS name", elements)
     assert similarity.similar_sets(members, 0.25, min_shared=3).count() == 25_000
+
+
+def test_sets_of_common_elements_make_few_candidates(spark):
+    rng = random.Random(0)
+    sets = [rng.sample(range(200), 20) for _ in range(4000)]
+    sets += [[*original[:17], *range(200 + 3 * number, 203 + 3 * number)] for number, original in enumerate(sets[:100])]
+    members = frame(spark, "name int, element int", [(name, e) for name, own in enumerate(sets) for e in own])
+    assert similarity.minhash_pairs(members.withColumn("size", F.lit(20)), Fraction(7, 10), 0.999).count() < len(sets)
+    found = set(rows_of(similarity.most_similar_sets(members, 0.7)))
+    assert len(found) >= 98 and found <= {(number, 4000 + number, 17, 17 / 23) for number in range(100)}
