@@ -98,19 +98,19 @@ def apply_robots(queue: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def _compiled_rule() -> str:
-    """SQL for a rule line as a literal `prefix`, a `regex` if it has `*` or a final `$`, and its `verdict`.
+    """SQL for a rule line as its literal `prefix`, the `pieces` after each `*`, the longest of those, and its `verdict`.
 
-    Each wildcard becomes an atomic group, so a hostile pattern cannot make matching backtrack without end.
-    The smallest verdict has precedence: the longest rule, then `Allow`, then the earliest line.
+    A final `$` becomes `#`, which no rule can contain and which marks the end of a path. The smallest verdict has
+    precedence: the longest rule, then `Allow`, then the earliest line.
     """
-    pattern = r"regexp_replace(value, '[$]\\z', '')"
-    escaped = rf"regexp_replace({pattern}, '[\\p{{Punct}}&&[^*]]', '\\\\$0')"
-    anchored = rf"concat('(?s)\\A', {escaped}, if(endswith(value, '$'), '\\z', ''))"
-    return f"""struct(
-        substring_index({pattern}, '*', 1) AS prefix,
-        if(contains(value, '*') OR endswith(value, '$'),
-           regexp_replace({anchored}, '[*]+([^*]*)', '(?>.*?$1)'), NULL) AS regex,
+    literals = r"split(regexp_replace(value, '[$]\\z', '#'), '[*]+')"
+    pieces = "slice(_literals, 2, size(_literals))"
+    rule = f"""struct(
+        _literals[0] AS prefix,
+        {pieces} AS pieces,
+        array_max(transform({pieces}, _piece -> struct(length(_piece) AS size, _piece AS text))).text AS longest,
         struct(-length(value) AS rank, directive = 'disallow' AS disallows, line_no) AS verdict)"""
+    return let("_literals", literals, rule)
 
 
 def _in_blocks(rules: str) -> str:
@@ -128,9 +128,15 @@ def _in_blocks(rules: str) -> str:
 def _deciding_rule(blocks: str, path: str) -> str:
     """SQL for the verdict on a path, null if no rule matches. A prefix sorts between the path and its start."""
     may_match = "_block.first <= _path AND _block.last >= substr(_path, 1, _block.shortest)"
-    matches = "startswith(_path, _rule.prefix) AND (_rule.regex IS NULL OR regexp_like(_path, _rule.regex))"
+    # Taking each piece at its first occurrence is never wrong, so there is no backtracking.
+    in_order = """aggregate(_rule.pieces, length(_rule.prefix) + 1,
+        (_from, _piece) -> nullif(locate(_piece, _path, _from), 0) + length(_piece)) IS NOT NULL"""
+    matches = f"""if(_rule.longest IS NULL, startswith(_path, _rule.prefix),
+        contains(_path, _rule.longest) AND startswith(_path, _rule.prefix) AND {in_order})"""
     best_of_block = f"if({may_match}, array_min(filter(_block.rules, _rule -> {matches}).verdict), NULL)"
-    return let("_path", path, f"array_min(transform({blocks}, _block -> {best_of_block}))")
+    # Only a wildcard can match a `#` inside the path, and the same goes for a line feed.
+    marked = rf"concat(replace({path}, '#', '\n'), '#')"
+    return let("_path", marked, f"array_min(transform({blocks}, _block -> {best_of_block}))")
 
 
 def _grouped_lines(robots_files: DataFrame, newest: bool) -> DataFrame:

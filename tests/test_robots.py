@@ -25,6 +25,10 @@ def test_verdict_examples(spark):
         ("Disallow: /s?q=", "/s?q=1"): (True, None),
         ("Disallow: /für+", "/f%C3%BCr+"): (False, 2),
         ("Disallow: /$", ""): (False, 2),
+        ("Disallow: /p$", "/p%23"): (True, None),
+        ("Disallow: /p*q$", "/p%23qq"): (False, 2),
+        ("Disallow: /ab*b*", "/ab"): (True, None),
+        ("Disallow: *b*a", "/ab"): (True, None),
         ("Disallow: /\nUser-agent: CrawlFrame", "/x"): (True, None),
         ("Disallow: /" + "*a" * 40 + "b", "/" + "a" * 2000): (True, None),
     }
