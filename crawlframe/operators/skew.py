@@ -14,6 +14,9 @@ from crawlframe.sources.scratch import materialize, materialize_measuring
 
 CHUNK_ROWS_SETTING = "spark.crawlframe.chunkRows"
 
+# A sieve has at most 2 ** 18 words of 64 bits, which is enough for a few million keys.
+_SIEVE_WORD_BITS = 18
+
 
 def chunk_rows(spark: SparkSession) -> int:
     """The number of rows beyond which a group is split over several tasks."""
@@ -39,6 +42,19 @@ def lookup(facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Without a shuffle, drop most of the `rows` whose `keys` are not in `wanted`, and none of the others.
+
+    Use it before parsing or moving wide rows for a join that will discard many. It broadcasts a Bloom filter of
+    fixed size, which lets more and more rows pass once `wanted` outgrows it.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({key_hash}, {64 - _SIEVE_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {offset}) & 63))" for offset in (0, 6, 12))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate of the SQL expression `value` over a group's rows up to the current one.

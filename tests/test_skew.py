@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.operators import similarity
 from crawlframe.operators.frontier import unseen_increment
-from crawlframe.operators.skew import OrderedGroups, Running, lookup
+from crawlframe.operators.skew import OrderedGroups, Running, lookup, sieve
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
 
 
@@ -90,3 +90,9 @@ def test_sets_of_common_elements_make_few_candidates(spark):
     assert similarity.minhash_pairs(members.withColumn("size", F.lit(20)), Fraction(7, 10), 0.999).count() < len(sets)
     found = set(rows_of(similarity.most_similar_sets(members, 0.7)))
     assert len(found) >= 98 and found <= {(number, 4000 + number, 17, 17 / 23) for number in range(100)}
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(600_000).selectExpr("string(id) AS key", "id % 3 = 0 AS is_wanted")
+    passed = dict(rows_of(sieve(rows, rows.where("is_wanted"), "key").groupBy("is_wanted").count()))
+    assert passed[True] == 200_000 and passed.get(False, 0) < 1000
