@@ -12,6 +12,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.llm.batches import Words, map_slices, merged, run_hashes, shared, utf8_bytes
 from crawlframe.llm.cgk import PADDING, Walks
-from crawlframe.llm.frames import DOCUMENT_KEY, attach, keyed_texts
+from crawlframe.llm.frames import DOCUMENT_KEY, attach, keyed_texts, on_columns, with_fields
 from crawlframe.operators.skew import OrderedGroups, Running
 from crawlframe.sources.scratch import materialize
 
@@ -68,15 +69,28 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     match nothing, repeated items count once and a null `item_id` is reported as such. The verdict depends on the
     text alone, so document ids may be null or repeated.
     """
-    return attach(docs, _leaks(docs, benchmark, search), **DOCUMENT_KEY).withColumns({
-        "contaminated": F.expr("matches IS NOT NULL"),
-        "matches": F.expr("coalesce(matches, array())"),
-    })
+    if not 0 <= search.max_edit_rate < 1:
+        raise ValueError("max_edit_rate must be at least 0 and below 1")
+    # The last block is searched in passing, so that a benchmark of one block needs no shuffle at all.
+    matches, earlier = F.expr(f"CAST(array() AS {_MATCHES})"), []
+    for number, items in enumerate(_blocks(benchmark, search.block_bytes)):
+        if number:
+            earlier.append(materialize(keyed_texts(docs).select(*DOCUMENT_KEY, F.explode(matches).alias("match"))))
+        matches = map_slices(shared(docs.sparkSession, _Index(items, search).matches), "text", _MATCHES)
+    if earlier:
+        found = reduce(DataFrame.union, earlier).groupBy(*DOCUMENT_KEY).agg(F.collect_set("match").alias("matches"))
+        docs, matches = attach(docs, found, **DOCUMENT_KEY), F.concat(matches, F.coalesce("matches", F.array()))
+    flagged = with_fields(docs, F.struct(F.sort_array(matches).alias("matches")))
+    return flagged.withColumn("contaminated", F.size("matches") > 0)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, unchanged."""
-    return attach(docs, _leaks(docs, benchmark, search).select(*DOCUMENT_KEY), "left_anti", **DOCUMENT_KEY)
+
+    def clean(some: DataFrame) -> DataFrame:
+        return flag_contaminated(some, benchmark, search).where("NOT contaminated")
+
+    return on_columns(docs, ["doc_id", "text"], clean)
 
 
 def closest_passage(item: Sequence[str], words: Sequence[str]) -> tuple[int, int]:
@@ -97,19 +111,6 @@ def closest_passage(item: Sequence[str], words: Sequence[str]) -> tuple[int, int
     return best
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    """The `DOCUMENT_KEY` and `matches` of the contaminated documents."""
-    if not 0 <= search.max_edit_rate < 1:
-        raise ValueError("max_edit_rate must be at least 0 and below 1")
-    texts = keyed_texts(docs)
-    found = texts.selectExpr(*DOCUMENT_KEY, f"inline(CAST(NULL AS {_MATCHES}))").limit(0)
-    for items in _blocks(benchmark, search.block_bytes):
-        matches = map_slices(shared(docs.sparkSession, _Index(items, search).matches), "text", _MATCHES)
-        found = found.union(materialize(texts.select(*DOCUMENT_KEY, F.inline(matches))))
-    closest = found.groupBy(*DOCUMENT_KEY, "item_id").agg(F.expr("min(struct(edits, item_id, start, stop)) AS match"))
-    return closest.groupBy(*DOCUMENT_KEY).agg(F.expr("sort_array(collect_list(match)) AS matches"))
-
-
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, in tables that exceed `block_bytes` by one item at most."""
     items = benchmark.where("text != ''").selectExpr("0 AS suite", "bigint(item_id) AS item_id", "text").distinct()
@@ -128,6 +129,11 @@ def _normalized_words(texts: pa.Array) -> Words:
     return Words.of(pa.array(spaced, pa.large_binary()).view(pa.large_string()))
 
 
+def _fewest_edits_then_longest(match: tuple) -> tuple[int, int, int]:
+    edits, _, start, stop = match
+    return edits, start - stop, start
+
+
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All members of some half-open ranges, and the number of the range that each comes from."""
     origins = np.repeat(np.arange(len(starts)), stops - starts)
@@ -177,7 +183,8 @@ class _Index:
         lines, parents = split.flatten(), pc.list_parent_indices(split).to_numpy()
         line_words, item_words = (np.diff(_normalized_words(some).bounds) for some in (lines, texts))
         stands_alone = (line_words >= search.min_line_words) & (line_words < item_words[parents])
-        self._item_ids = items["item_id"].take([*range(len(texts)), *parents[stands_alone]]).to_pylist()
+        self._item_ids = items["item_id"].to_pylist()
+        self._parents = [*range(len(texts)), *parents[stands_alone].tolist()]
         self._passages = _normalized_words(pa.concat_arrays([texts, lines.filter(stands_alone)]))
 
         pieces: dict[int, list[int]] = defaultdict(list)
@@ -197,9 +204,9 @@ class _Index:
             self._lengths[cells[table.ngram_words][positions]] |= np.uint64(1 << table.length - 1)
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        """For each text, the closest verified match of each passage."""
+        """For each text, the closest verified match of each item."""
         words = _normalized_words(texts)
-        found: list[list[tuple]] = [[] for _ in range(len(texts))]
+        found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for (owner, passage), starts in self._candidates(words).items():
             item = self._passages.between(*self._passages.bounds[passage : passage + 2])
             slack, (begin, end) = self._search.max_edits(len(item)), words.bounds[owner : owner + 2].tolist()
@@ -207,9 +214,10 @@ class _Index:
             regions = merged([(max(at - len(item), begin), min(at + 2 * len(item) + slack, end)) for at in starts])
             edits, stop, low = min((*closest_passage(item, words.between(low, high)), low) for low, high in regions)
             if edits <= slack:
-                stop += low - begin
-                found[owner].append((edits, self._item_ids[passage], max(stop - len(item) - edits, 0), stop))
-        return pa.array(found, _ARROW_MATCHES)
+                parent, stop = self._parents[passage], stop + low - begin
+                match = (edits, self._item_ids[parent], max(stop - len(item) - edits, 0), stop)
+                found[owner][parent] = min(match, found[owner].get(parent, match), key=_fewest_edits_then_longest)
+        return pa.array([list(by_item.values()) for by_item in found], _ARROW_MATCHES)
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], list[int]]:
         """By text and passage, where colliding windows suggest that the passage starts."""
