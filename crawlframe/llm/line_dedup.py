@@ -95,20 +95,22 @@ def _fetched(meetings: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame
 def _near_repeats(entries: DataFrame, max_edits: int, bucket_limit: int) -> DataFrame:
     """The `place` of each line that is close to an earlier one in one of its buckets.
 
-    Lines from a template fill buckets without bound. Two close lines are still close once the segment that they
-    share is cut out, so a crowded bucket is searched by the same join on the `rest` of its lines.
+    Lines from a template fill buckets without bound. A probe is verified against a few lengths only, so a bucket
+    is crowded if it has too many lines of one length. Two close lines are still close once the segment that they
+    share is cut out, so such a bucket is searched by the same join on the `rest` of its lines.
     """
-    found = []
+    found, sparse = [], []
     while True:
-        sizes = entries.where("indexed AND width > 0").groupBy("bucket").count()
-        crowded, measured = materialize_measuring(sizes.where(F.col("count") > bucket_limit), n_crowded="count(*)")
+        sizes = entries.where("indexed AND width > 0").groupBy("bucket", "line.n_chars").count()
+        crowded = sizes.where(F.col("count") > bucket_limit).select("bucket")
+        crowded, measured = materialize_measuring(crowded, n_crowded="count(*)")
         if not measured["n_crowded"]:
-            return reduce(DataFrame.union, found, _verified(entries, max_edits))
-        found.append(_verified(lookup(entries, crowded, "bucket", "left_anti"), max_edits))
+            return reduce(DataFrame.union, found, _verified(reduce(DataFrame.unionByName, sparse, entries), max_edits))
+        sparse.append(lookup(entries, crowded, "bucket", "left_anti"))
         members = materialize(_narrowed(lookup(entries, crowded, "bucket", "left_semi"), max_edits))
         found.append(members.where("is_repeat").select("line.place"))
         undecided = members.where("probing").select("scope").distinct()
-        entries = _entries(lookup(members, undecided, "scope", "left_semi"), max_edits)
+        entries = materialize(_entries(lookup(members, undecided, "scope", "left_semi"), max_edits))
 
 
 def _verified(entries: DataFrame, max_edits: int) -> DataFrame:
