@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.sql import evaluate_once, let
 from crawlframe.llm.edit_distance import common_prefix, within_edits
 from crawlframe.llm.frames import DOCUMENT_KEY, attach, keyed_texts, prompt_shuffle_cleanup
-from crawlframe.operators.skew import lookup
+from crawlframe.operators.skew import lookup, sieve
 from crawlframe.sources.scratch import materialize, materialize_measuring
 
 _LINES = r"split(text, '\n')"
@@ -82,7 +82,7 @@ def _fetched(meetings: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame
     """The meetings as index entries with the text of their lines."""
     picked = "transform(wanted, _it -> struct(_it.line_no AS line_no, _it.slot AS slot, _all[_it.line_no] AS line))"
     lines = (
-        lookup(texts, meetings, list(DOCUMENT_KEY))
+        lookup(sieve(texts, meetings, *DOCUMENT_KEY), meetings, list(DOCUMENT_KEY))
         .selectExpr(*DOCUMENT_KEY, f"inline({let('_all', _LINES, picked)})")
         .selectExpr(
             f"struct({_PLACE} AS place, length(line) AS n_chars, {_WORD_SKETCH} AS sketch, line AS text) AS line",
