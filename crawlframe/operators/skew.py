@@ -33,13 +33,13 @@ def lookup(facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: s
 
     Spark splits a skewed partition only if both sides come straight out of a shuffle and no later step
     reuses the join's partitioning. Neither holds next to an aggregation on the join key, which is where
-    most of our joins stand. Joining on the key's hash as well gives the join a partitioning of its own.
-    A side that Spark measures to be small is still broadcast.
+    most of our joins stand. Joining on one bit of the key's hash as well gives the join a partitioning of
+    its own. A side that Spark measures to be small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
+    key_hash = F.expr(f"xxhash64({', '.join(keys)}) < 0")
     left, right = facts.withColumn("_key_hash", key_hash), details.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
