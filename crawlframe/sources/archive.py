@@ -31,14 +31,20 @@ class PageArchive(Store):
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder, {"objects": _OBJECTS})
+        super().__init__(spark, folder, {"objects": _OBJECTS, "writes": "store_key string, generation int, put_id bigint"})
 
     def upsert(self, writes: DataFrame, generation: int = 0, label: str | None = None) -> None:
-        """Apply rows of `(put_id, store_key, url, saved_at, body)`; with a `label`, at most once."""
-        counted = writes.selectExpr(
-            "*", f"{generation} AS generation", f"{generation} AS first_generation", "1L AS n_writes"
-        )
-        self.commit(append={"objects": _winners(counted, body=F.col("body"))}, label=label)
+        """Apply rows of `(put_id, store_key, url, saved_at, body)`. Copies and writes applied before do not count.
+
+        A batch with a `label` is applied at most once, and is trusted to hold only new writes.
+        """
+        writes = writes.selectExpr("*", f"{generation} AS generation", f"{generation} AS first_generation", "0 AS n_writes")
+        new = writes.select("store_key", "generation", "put_id").distinct()
+        if not label:
+            new = new.join(self.read("writes").where(f"generation = {generation}"), new.columns, "left_anti")
+        counts = new.groupBy("store_key").agg(F.count("*").alias("n_writes"))
+        objects = _winners(writes, body=F.col("body")).drop("n_writes").join(counts, "store_key")
+        self.commit(append={"objects": objects, "writes": new}, label=label)
 
     def objects(self) -> DataFrame:
         """The current object of each key, with its body."""

@@ -1,17 +1,18 @@
 """Archives kept as one file per page, in nested folders that follow the key.
 
 An object store takes any key as a name. A file system does not: `a/b` cannot be both file and folder, names
-are short and case may be ignored. `write_bucket` therefore escapes keys, and `read_bucket` reads both that
-layout and buckets whose names are the keys verbatim.
+are short and case may be ignored. Keys are therefore escaped by default; with `escaped=False` the names
+are the keys verbatim.
 
 Spark's `binaryFile` source is not used because it skips empty files and gathers the whole listing in one
 process. Here tasks walk the folders, with a shuffle between levels.
 """
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 from urllib.parse import unquote
 
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators.skew import task_count
-from crawlframe.sources.files import arrow_uri
-from crawlframe.sources.scratch import write_table
+from crawlframe.sources.files import FileSystem, arrow_uri
+from crawlframe.sources.scratch import materialize_measuring, write_table
 
 # Escaping leaves no `@` in a name, so these endings cannot clash with a folder or with one another.
 _OBJECT_ENDING = "@"
@@ -33,6 +34,11 @@ _MAX_PATH_LENGTH = 720
 
 _OBJECTS = pa.schema({"store_key": pa.string(), "body": pa.binary()})
 _OBJECTS_PER_BATCH = 256
+_LEVELS_PER_JOB = 4
+
+#: SQL for a `store_key` that cannot be a path verbatim, or that would lead out of the bucket.
+IS_UNSAFE_KEY = r"""(store_key RLIKE '[\\x00-\\x1f\\x7f]' OR octet_length(store_key) > 1024
+    OR exists(split(store_key, '/'), name -> name IN ('', '.', '..') OR octet_length(name) > 255))"""
 
 
 def object_path(key: str) -> str:
@@ -47,29 +53,38 @@ def object_path(key: str) -> str:
     return f"%long/{digest[:2]}/{digest}{_DIGEST_ENDING}"
 
 
-def write_bucket(objects: DataFrame, folder: str) -> int:
+def write_bucket(objects: DataFrame, folder: str, escaped: bool = True) -> int:
     """Write rows of `(store_key, body)` with distinct keys as files, and return how many.
 
-    A repeated task writes the same bytes to the same paths.
+    A repeated task writes the same bytes to the same paths. Without escaping, an unsafe key is an error.
     """
     spark = objects.sparkSession
-    spread = objects.select("store_key", "body").repartition(task_count(spark), "store_key")
-    written = spread.mapInArrow(partial(_write_files, arrow_uri(spark, folder)), "n_files bigint")
+    FileSystem(spark, folder).make_folder(folder)
+    key = "store_key" if escaped else f"if({IS_UNSAFE_KEY}, raise_error('unsafe key: ' || store_key), store_key)"
+    spread = objects.selectExpr(f"{key} AS store_key", "body").repartition(task_count(spark), "store_key")
+    written = spread.mapInArrow(partial(_write_files, arrow_uri(spark, folder), escaped), "n_files bigint")
     return written.agg(F.sum("n_files")).first()[0] or 0
 
 
-def read_bucket(spark: SparkSession, folder: str, escaped: bool = True, shuffled_levels: int = 3) -> DataFrame:
+def read_bucket(spark: SparkSession, folder: str, escaped: bool = True) -> DataFrame:
     """Scan a bucket into `(store_key, body)`, empty objects included.
 
-    The first `shuffled_levels` are listed one by one, so that a large host is divided among tasks by its
-    subfolders; the files are then spread evenly before they are read.
+    Folders are listed level by level to any depth, so no task holds more than one folder's entries, and the files
+    are spread evenly before they are read. A missing bucket is an error, and so is a name that is not escaped
+    when it should be.
     """
+    if not FileSystem(spark, folder).exists(folder):
+        raise FileNotFoundError(f"there is no bucket at {folder}")
     uri, n_tasks = arrow_uri(spark, folder), task_count(spark)
-    entries = spark.sql("SELECT '' AS path, true AS is_folder")
-    for level in range(shuffled_levels):
-        list_folders = partial(_list_folders, uri, level == shuffled_levels - 1)
-        entries = entries.mapInArrow(list_folders, "path string, is_folder boolean").repartition(n_tasks, "path")
-    return entries.mapInArrow(partial(_read_files, uri, escaped), "store_key string, body binary")
+    entries, files, n_folders = spark.sql("SELECT '' AS path, true AS is_folder"), [], 1
+    while n_folders:
+        for _ in range(_LEVELS_PER_JOB):
+            entries = entries.repartition(n_tasks, "path").mapInArrow(partial(_list_folders, uri), entries.schema)
+        listed, measured = materialize_measuring(entries, n_folders="count_if(is_folder)")
+        entries, n_folders = listed.where("is_folder"), measured["n_folders"]
+        files.append(listed.where("NOT is_folder"))
+    spread = reduce(DataFrame.union, files).repartition(n_tasks, "path")
+    return spread.mapInArrow(partial(_read_files, uri, escaped), "store_key string, body binary")
 
 
 def import_bucket(spark: SparkSession, bucket: str, folder: str | None = None, escaped: bool = True) -> DataFrame:
@@ -81,7 +96,7 @@ def _escape(match: re.Match) -> str:
     return "".join(f"%{byte:02x}" for byte in match[0].encode())
 
 
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(uri: str, escaped: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = fs.FileSystem.from_uri(uri)
 
     def write(path: str, content: bytes) -> None:
@@ -90,27 +105,27 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
     for batch in batches:
         for key, body in zip(batch["store_key"].to_pylist(), batch["body"]):
-            path = f"{root}/{object_path(key)}"
+            path = f"{root}/{object_path(key) if escaped else key}"
             system.create_dir(path.rpartition("/")[0])
-            if path.endswith(_DIGEST_ENDING):
+            if escaped and path.endswith(_DIGEST_ENDING):
                 write(path + _KEY_ENDING, key.encode())
             write(path, body.as_py())
         yield pa.record_batch({"n_files": [batch.num_rows]})
 
 
-def _list_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its entries or, if `recursive`, by all files below it."""
+def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its entries. A mounted file system hands them over one at a time."""
     system, root = fs.FileSystem.from_uri(uri)
 
-    def expand(entry: dict) -> list[dict]:
+    def expand(entry: dict) -> Iterator[dict]:
+        path = root + entry["path"]
         if not entry["is_folder"]:
-            return [entry]
-        found = system.get_file_info(fs.FileSelector(root + entry["path"], True, recursive))
-        return [
-            {"path": child.path.removeprefix(root), "is_folder": not child.is_file}
-            for child in found
-            if child.is_file or not recursive
-        ]
+            children = [(path, True)]
+        elif isinstance(system, fs.LocalFileSystem):
+            children = ((child.path, child.is_file()) for child in os.scandir(path))
+        else:
+            children = ((child.path, child.is_file) for child in system.get_file_info(fs.FileSelector(path)))
+        return ({"path": child.removeprefix(root), "is_folder": not is_file} for child, is_file in children)
 
     entries = (child for batch in batches for entry in batch.to_pylist() for child in expand(entry))
     return map(pa.RecordBatch.from_pylist, batched(entries, 10_000))
@@ -130,7 +145,9 @@ def _read_files(uri: str, escaped: bool, batches: Iterator[pa.RecordBatch]) -> I
             return read(path + _KEY_ENDING).decode()
         if path.endswith(_OBJECT_ENDING):
             return "/".join("" if name == "%" else unquote(name) for name in path[1:-1].split("/"))
-        return None
+        if path.endswith(_KEY_ENDING):
+            return None
+        raise ValueError(f"{path} is not an escaped name; read a bucket of plain keys with escaped=False")
 
     paths = (path for batch in batches for path in batch["path"].to_pylist())
     objects = ({"store_key": key, "body": read(path)} for path in paths if (key := key_of(path)) is not None)

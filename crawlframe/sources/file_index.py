@@ -1,0 +1,64 @@
+"""Reading just the files of a table of bodies that hold the keys of a batch."""
+
+import re
+from collections.abc import Collection
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from crawlframe.functions.sql import quote
+from crawlframe.sources.store import Store
+
+# Spark spells a scheme in two ways, so files are named without it.
+_SCHEME = "^[^/]*:/*"
+_FILE = f"regexp_replace(_metadata.file_path, '{_SCHEME}', '')"
+
+# Up to this many keys are pushed into the scan of the index. More would touch most of it anyway.
+_MOST_PUSHED_KEYS = 1000
+
+
+class FileIndex:
+    """A body-free table from the hash of `key` to the file, for one Parquet table that grows by whole files.
+
+    New files are indexed when they are first met. Entries are sorted, so a few keys read a few pages of it.
+    """
+
+    def __init__(self, spark: SparkSession, key: str, folder: str | None = None):
+        self._key_hash = f"xxhash64({key}) AS key_hash"
+        self._store = Store(spark, folder, {"entries": "key_hash bigint, file string", "files": "file string"})
+        self._indexed: set[str] | None = None
+
+    def narrow(self, table: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The rows of those files of `table` that hold a key of `wanted`; all unless it is a scan of several files."""
+        files = {re.sub(_SCHEME, "", path) for path in table.inputFiles()}
+        if len(files) < 2 or not _is_scan(table):
+            return table
+        self._catch_up(table, files)
+        entries, hashes = self._store.read("entries"), wanted.selectExpr(self._key_hash).distinct()
+        some = [f"{row.key_hash}L" for row in hashes.take(_MOST_PUSHED_KEYS + 1)]
+        if len(some) <= _MOST_PUSHED_KEYS:
+            found = entries.where(f"key_hash IN ({', '.join(some or ['NULL'])})")
+        else:
+            found = entries.join(hashes, "key_hash", "left_semi")
+        return _from_files(table, [row.file for row in found.select("file").distinct().collect()])
+
+    def _catch_up(self, table: DataFrame, files: set[str]) -> None:
+        if self._indexed is None:
+            self._indexed = {row.file for row in self._store.read("files").collect()}
+        if new := files - self._indexed:
+            entries = _from_files(table, new).selectExpr(self._key_hash, f"{_FILE} AS file").distinct()
+            names = self._store.spark.sql(f"SELECT explode(array({', '.join(map(quote, new))})) AS file")
+            self._store.commit(append={"entries": entries.orderBy("key_hash"), "files": names})
+            self._indexed |= new
+
+
+def _is_scan(table: DataFrame) -> bool:
+    try:
+        table.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return True
+
+
+def _from_files(table: DataFrame, files: Collection[str]) -> DataFrame:
+    return table.where(f"{_FILE} IN ({', '.join(map(quote, files)) or 'NULL'})")

@@ -25,10 +25,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match, sorted."""
-        matches = self._system.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+    def names(self, folder: str) -> set[str]:
+        """The names of a folder's entries."""
+        return {entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))}
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

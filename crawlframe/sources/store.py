@@ -3,7 +3,7 @@
 A crawl step takes items off a queue, stores pages and queues new work; a crash between those writes would
 lose or repeat URLs. So a step writes all its tables under `_staging` and publishes them by one rename:
 
-    <folder>/commit-000000007[-<label>]/<table>/part-*.parquet
+    <folder>/commit-000000007/<table>/part-*.parquet
 
 Published files are never changed or removed. A folder has one writer at a time and any number of readers,
 and needs atomic renames, as Spark's streaming checkpoints do.
@@ -22,6 +22,8 @@ from crawlframe.sources.tables import conform
 
 # An empty file `_reset_<table>` in a commit says that the table's earlier rows no longer count.
 _RESET = "_reset_"
+# An empty folder `_label_<label>` names a commit.
+_LABEL = "_label_"
 
 
 class Store:
@@ -35,36 +37,37 @@ class Store:
         self._schemas = schemas
         self._format = file_format
         self._files = FileSystem(spark, self.folder)
+        self._listed: dict[int, set[str]] = {}
 
     def version(self) -> int:
         """The number of commits so far."""
-        commits = self._files.glob(f"{self.folder}/commit-*")
-        return int(commits[-1].split("/")[-1].split("-")[1]) + 1 if commits else 0
+        return len(self._commits())
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has been published."""
-        return bool(self._files.glob(f"{self.folder}/commit-{'?' * 9}-{label}"))
+        return any(_LABEL + label in entries for entries in self._commits())
 
     def last_written(self, table: str) -> str | None:
         """The name of the latest commit that holds current rows of the table."""
         paths = self.paths(table)
-        return _commit_of(paths[-1]) if paths else None
+        return paths[-1].split("/")[-2] if paths else None
 
-    def paths(self, table: str, version: int | None = None) -> list[str]:
-        """The folders that hold the table's rows, oldest first: now, or after `version` commits."""
-        found = self._files.glob(f"{self.folder}/commit-*/{{{table},{_RESET}{table}}}")
-        if version is not None:
-            found = [path for path in found if _commit_of(path) < _commit_name(version)]
-        since = max((_commit_of(path) for path in found if path.endswith(f"/{_RESET}{table}")), default="")
-        return [path for path in found if path.endswith(f"/{table}") and _commit_of(path) >= since]
+    def paths(self, table: str, version: int | None = None, since: int = 0) -> list[str]:
+        """The folders that hold the table's rows, oldest first: now, or after `version` commits.
+
+        With `since`, only those that were added after that many commits.
+        """
+        commits = list(enumerate(self._commits()))[since:version]
+        reset = max((number for number, entries in commits if _RESET + table in entries), default=0)
+        return [f"{self._path(number)}/{table}" for number, entries in commits if table in entries and number >= reset]
 
     def is_empty(self, table: str) -> bool:
         """Whether the table has no rows, told from the folders alone."""
         return not self.paths(table)
 
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        """The table now, or after `version` commits. Later commits do not change the returned DataFrame."""
-        schema, paths = self._schemas[table], self.paths(table, version)
+    def read(self, table: str, version: int | None = None, since: int = 0) -> DataFrame:
+        """The rows in the table's `paths`. Later commits do not change the returned DataFrame."""
+        schema, paths = self._schemas[table], self.paths(table, version, since)
         if not paths:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
         return self.spark.read.load(paths, self._format, schema)
@@ -87,16 +90,15 @@ class Store:
         if label and self.has(label):
             return
         version = self.version()
-        name = _commit_name(version) + (f"-{label}" if label else "")
         staging = f"{self.folder}/_staging/{uuid4().hex}"
-        self._files.make_folder(staging)
+        self._files.make_folder(f"{staging}/{_LABEL}{label}" if label else staging)
         try:
             self._write_all({**(append or {}), **(replace or {})}, staging)
             for table in (*(replace or {}), *clear):
                 self._files.touch(f"{staging}/{_RESET}{table}")
             if self.version() != version:
                 raise RuntimeError(f"another writer has changed {self.folder}")
-            self._files.rename(staging, f"{self.folder}/{name}")
+            self._files.rename(staging, self._path(version))
         finally:
             self._files.remove(staging)
 
@@ -104,6 +106,15 @@ class Store:
         """Rewrite tables that many small commits have fragmented. Not for tables read as a stream."""
         self.commit(replace={table: self.read(table).hint("rebalance") for table in tables})
 
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/commit-{number:09d}"
+
+    def _commits(self) -> list[set[str]]:
+        """What each commit holds. As it never changes, it is listed once; after that only the next is looked for."""
+        while self._files.exists(self._path(number := len(self._listed))):
+            self._listed[number] = self._files.names(self._path(number))
+        return list(self._listed.values())
+
     def _write_all(self, tables: Mapping[str, DataFrame], staging: str) -> None:
         """Run the writes as concurrent jobs. A DataFrame that goes to several tables is computed once."""
         names_by_frame: dict[int, list[str]] = {}
@@ -127,11 +138,3 @@ class Store:
                 self._files.remove(path)
                 return
             rows = self.spark.read.load(path, self._format, schema)
-
-
-def _commit_name(number: int) -> str:
-    return f"commit-{number:09d}"
-
-
-def _commit_of(table_path: str) -> str:
-    return table_path.split("/")[-2]
