@@ -90,7 +90,7 @@ def _arguments() -> argparse.ArgumentParser:
     add("list", _list, "list the jobs")
     run = add("run", _run, "run a job over a folder of crawl tables")
     crawl = add("crawl", _crawl, "crawl real hosts until nothing new appears, or carry on a stopped crawl")
-    export = add("export", _export, "turn the state of `crawl` into tables for `run`")
+    export = add("export", _export, "turn the state of `crawl`, or of the services, into tables for `run`")
     fetcher = add("fetcher", _fetcher, "the streaming service that fetches from real hosts")
     parser = add("parser", _parser, "the streaming service that parses what `fetcher` stores")
 

@@ -1,12 +1,13 @@
 """Running a caller's own page parser over a table."""
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from crawlframe.functions.sql import evaluate_once
 
 Parser = Callable[[bytes | None], tuple[str, Sequence[str]]]
 
@@ -22,6 +23,12 @@ def parse_with(pages: DataFrame, parser: Parser, body: str = "body") -> DataFram
     A page on which the parser raises, or returns anything but a text and links, is flagged with the
     message and the job goes on.
     """
+    parsed = evaluate_once(pages, **{body: run_parser(parser, body)})
+    return parsed.select(*pages.drop(body).columns, f"{body}.*")
+
+
+def run_parser(parser: Parser, body: str = "body") -> Column:
+    """The result of `parse_with` as one struct."""
 
     def parse_page(content: bytes | None) -> pa.StructScalar:
         try:
@@ -30,14 +37,11 @@ def parse_with(pages: DataFrame, parser: Parser, body: str = "body") -> DataFram
         except Exception as error:
             return pa.scalar((True, None, [], repr(error)), _ARROW_RESULT)
 
-    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = pa.array([parse_page(content.as_py()) for content in batch[body]], _ARROW_RESULT)
-            kept = batch.drop_columns([body])
-            yield pa.record_batch(kept.columns + results.flatten(), kept.schema.names + _ARROW_RESULT.names)
+    @F.arrow_udf(_RESULT)
+    def parse_batch(contents: pa.Array) -> pa.Array:
+        return pa.array([parse_page(content.as_py()) for content in contents], _ARROW_RESULT)
 
-    schema = StructType(pages.drop(body).schema.fields + StructType.fromDDL(_RESULT).fields)
-    return pages.withColumn(body, F.col(body).cast("binary")).mapInArrow(parse_batches, schema)
+    return parse_batch(F.col(body).cast("binary"))
 
 
 def title_and_quoted_hrefs(content: bytes | None) -> tuple[str, list[str]]:

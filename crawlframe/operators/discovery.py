@@ -4,24 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import markup, urls
+from crawlframe.functions.sql import evaluate_once
+from crawlframe.operators.custom_parser import Parser, run_parser
 from crawlframe.operators.frontier import unseen, unseen_increment
 from crawlframe.operators.pages import latest, with_targets
-from crawlframe.operators.skew import lookup
+from crawlframe.operators.skew import lookup, sieve
 
 
-def parse_claims(claims: DataFrame, writes: DataFrame, cross_domain: bool, by: str = "store_key") -> DataFrame:
-    """Add `targets` to each claim check: its page's links in scope with repeats, or null without a page.
+def parse_pages(pages: DataFrame, cross_domain: bool, parser: Parser | None = None) -> DataFrame:
+    """Add `targets`, the links in scope of each `body` with repeats, and `parse_error`; both null without a body.
 
-    Pages are found `by` key or by URL. Only claimed pages are parsed, however many claims point at each;
-    links resolve against the claim's own URL.
+    A caller's `parser` takes the place of the built-in one, and adds its `text` and the number of its links as
+    `n_links`. A page on which it fails has no targets.
     """
-    claimed = lookup(writes, claims.select(by).distinct(), by, "left_semi")
-    return (
-        lookup(claims, latest(claimed, by, hrefs=markup.hrefs("body")), by, "left")
-        .withColumn("targets", urls.resolve_all("url", "hrefs"))
-        .withColumn("targets", urls.in_scope("url", "targets", cross_domain))
-        .drop("hrefs")
-    )
+    return _resolved(_extracted(pages, parser), cross_domain)
+
+
+def parse_claims(
+    claims: DataFrame, writes: DataFrame, cross_domain: bool, by: str = "store_key", parser: Parser | None = None
+) -> DataFrame:
+    """`parse_pages` for claim checks, whose pages are the latest `writes` found `by` key or by URL.
+
+    No body is shuffled: the wanted writes are picked from the other columns and parsed where they are scanned,
+    once however many claims point at each. Links resolve against the claim's own URL.
+    """
+    claimed = sieve(writes, claims, by)
+    wanted = sieve(writes, latest(claimed, by, put_id=F.col("put_id")), by, "put_id")
+    extracted = _extracted(wanted, parser)
+    extracts = {name: F.col(name) for name in extracted.columns if name not in writes.columns}
+    return _resolved(lookup(claims, latest(extracted, by, **extracts), by, "left"), cross_domain)
+
+
+def parse_records(parsed: DataFrame) -> dict[str, DataFrame]:
+    """By table name, the counts of a parse step and what a caller's parser has found or failed on."""
+    if "text" not in parsed.columns:
+        return {"counts": parse_counts(parsed)}
+    return {
+        "counts": parse_counts(parsed),
+        "texts": parsed.where("targets IS NOT NULL AND parse_error IS NULL"),
+        "parse_errors": parsed.where("parse_error IS NOT NULL"),
+    }
 
 
 def download_errors(parsed: DataFrame) -> DataFrame:
@@ -32,7 +54,7 @@ def download_errors(parsed: DataFrame) -> DataFrame:
 def parse_counts(parsed: DataFrame) -> DataFrame:
     """`(counter, value, counted_at)` for pages parsed, links in scope with repeats, and missing pages."""
     return parsed.selectExpr(
-        "count(targets) AS pages_parsed",
+        "count_if(targets IS NOT NULL AND parse_error IS NULL) AS pages_parsed",
         "coalesce(sum(array_size(targets)), 0) AS links_found",
         "count_if(targets IS NULL) AS download_errors",
         "current_timestamp() AS counted_at",
@@ -62,3 +84,19 @@ def discover_from_pages(pages: DataFrame) -> DataFrame:
     linked = with_targets(pages).select(F.explode(urls.in_scope("url", "targets", False)).alias("url"))
     counted = linked.groupBy("url").agg(F.lit(1).alias("depth"), F.count("*").alias("n_pages"))
     return unseen(counted, pages.select("url").distinct())
+
+
+def _extracted(pages: DataFrame, parser: Parser | None) -> DataFrame:
+    if parser is None:
+        return pages.withColumns({"hrefs": markup.hrefs("body"), "parse_error": F.expr("string(NULL)")})
+    result = run_parser(lambda content: (None, []) if content is None else parser(content))
+    return evaluate_once(pages, result=result).selectExpr(
+        *pages.columns,
+        *("if(body IS NULL, NULL, result.links) AS hrefs", "result.error AS parse_error"),
+        *("result.text AS text", "size(result.links) AS n_links"),
+    )
+
+
+def _resolved(pages: DataFrame, cross_domain: bool) -> DataFrame:
+    resolved = pages.withColumn("targets", urls.resolve_all("url", "hrefs")).drop("hrefs")
+    return evaluate_once(resolved, targets=urls.in_scope("url", "targets", cross_domain))

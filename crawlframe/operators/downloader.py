@@ -1,10 +1,14 @@
 """Bulk download of a table of URLs, keeping host delays and retrying with backoff."""
 
+import math
 import random
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
-from itertools import batched, groupby, islice
+from functools import partial
+from heapq import heappop, heappush
+from itertools import batched, count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,9 +20,9 @@ from crawlframe.functions import urls
 from crawlframe.operators.attempts import FIRST_BACKOFF_MS, MAX_ATTEMPTS, MAX_BACKOFF_MS
 from crawlframe.operators.frontier import unseen
 from crawlframe.operators.robots import USER_AGENT
-from crawlframe.operators.skew import OrderedGroups, Running, chunk_rows, task_count
+from crawlframe.operators.skew import OrderedGroups, Running, chunk_rows, lookup, task_count
 from crawlframe.sources.http import Clock, HttpTransport, Reply, Request, SystemClock, Transport
-from crawlframe.sources.scratch import materialize_measuring
+from crawlframe.sources.scratch import materialize_measuring, scratch_scope
 from crawlframe.sources.store import Store
 
 _ATTEMPT = pa.schema({
@@ -33,10 +37,11 @@ _ATTEMPT = pa.schema({
     "content_type": pa.string(),
     "error": pa.string(),
     "redirects": pa.list_(pa.struct({"status_code": pa.int32(), "location": pa.string()})),
+    # When the URL's next attempt is due; null after its last.
+    "retry_ms": pa.int64(),
 })
 
-# How many attempts, bodies included, a thread gathers before handing over, and a task before emitting.
-_ATTEMPTS_PER_STEP = 16
+# How many attempts, bodies included, a task gathers before emitting them.
 _ATTEMPTS_PER_BATCH = 256
 
 
@@ -50,97 +55,147 @@ class Client:
     timeout_s: float = 5.0
     max_attempts: int = MAX_ATTEMPTS
     hosts_at_once: int = 32
+    #: How long a task goes on starting requests. What is left is carried over to the next pass.
+    pass_s: float = 600.0
 
-    def fetch_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The attempts for a partition of requests that is sorted by host."""
+    def fetch_partition(self, pass_start_ms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The attempts of one pass for a partition of requests that is sorted by host and then in fetch order."""
         requests = (request for batch in batches for request in batch.to_pylist())
-        hosts = (self._fetch_host(list(same_host)) for _, same_host in groupby(requests, itemgetter("host")))
-        for attempts in batched(_interleaved(hosts, self.hosts_at_once), _ATTEMPTS_PER_BATCH):
+        hosts = {host: _HostQueue(list(own)) for host, own in groupby(requests, itemgetter("host"))}
+        for attempts in batched(self._serve(hosts, self.clock.wait_until(pass_start_ms)), _ATTEMPTS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(attempts, _ATTEMPT)
 
-    def _fetch_host(self, requests: list[dict]) -> Iterator[dict]:
-        free_ms = requests[0]["free_ms"]
-        for request in requests:
-            for attempt in range(self.max_attempts):
-                start_ms = self.clock.wait_until(free_ms)
-                reply = self._send(request["url"], attempt)
-                end_ms = self.clock.wait_until(start_ms)
-                timing = {"attempt": attempt, "start_ms": start_ms, "duration_ms": end_ms - start_ms}
-                yield request | timing | reply._asdict()
-                free_ms = start_ms + request["delay_ms"]
-                if reply.status_code == 200:
-                    break
-                free_ms = max(free_ms, end_ms + _backoff_ms(request["url"], attempt))
-
-    def _send(self, url: str, attempt: int) -> Reply:
+    def _serve(self, hosts: dict[str, "_HostQueue"], now_ms: int) -> Iterator[dict]:
+        """Threads only make requests and never wait for a turn, so a slow host occupies none."""
+        deadline_ms, running = now_ms + 1000 * self.pass_s, set()
+        idle = sorted((queue.due_ms(), host) for host, queue in hosts.items())
+        with ThreadPoolExecutor(self.hosts_at_once) as pool:
+            while True:
+                due_ms = max(idle[0][0], now_ms) if idle and len(running) < self.hosts_at_once else None
+                can_start = due_ms is not None and due_ms <= deadline_ms
+                if can_start and (due_ms == now_ms or not running):
+                    now_ms = self.clock.wait_until(due_ms)
+                    running.add(pool.submit(self._attempt, hosts[heappop(idle)[1]].take(now_ms), now_ms))
+                    continue
+                if not running:
+                    return
+                done, running = wait(running, min((due_ms - now_ms) / 1000, 60) if can_start else None, FIRST_COMPLETED)
+                for attempt in (future.result() for future in done):
+                    queue = hosts[attempt["host"]]
+                    queue.record(attempt)
+                    if queue.fresh or queue.retries:
+                        heappush(idle, (queue.due_ms(), attempt["host"]))
+                    yield attempt
+                now_ms = self.clock.wait_until(now_ms)
+
+    def _attempt(self, request: dict, now_ms: int) -> dict:
+        url, number, start_ms = request["url"], request["attempt"], self.clock.wait_until(now_ms)
         try:
-            return self.transport(Request(url, attempt, self.user_agent, self.timeout_s))
+            reply = self.transport(Request(url, number, self.user_agent, self.timeout_s))
         except Exception as error:
-            return Reply(None, error=str(error) or repr(error))
+            reply = Reply(None, error=str(error) or repr(error))
+        end_ms = self.clock.wait_until(start_ms)
+        is_last = reply.status_code == 200 or number + 1 >= self.max_attempts
+        retry_ms = None if is_last else end_ms + _backoff_ms(url, number)
+        return request | reply._asdict() | {"start_ms": start_ms, "duration_ms": end_ms - start_ms, "retry_ms": retry_ms}
+
+
+class _HostQueue:
+    """One host's requests. A URL that backs off steps aside, and goes first once its time has come."""
+
+    def __init__(self, requests: list[dict]):
+        self.free_ms = requests[0]["free_ms"]
+        self.fresh = deque(request for request in requests if not request["attempt"])
+        self.retries = sorted((it["retry_ms"], it["url"], it) for it in requests if it["attempt"])
+
+    def due_ms(self) -> int:
+        return self.free_ms if self.fresh else max(self.free_ms, self.retries[0][0])
+
+    def take(self, now_ms: int) -> dict:
+        return heappop(self.retries)[2] if self.retries and self.retries[0][0] <= now_ms else self.fresh.popleft()
+
+    def record(self, attempt: dict) -> None:
+        self.free_ms = attempt["start_ms"] + attempt["delay_ms"]
+        if attempt["retry_ms"] is not None:
+            heappush(self.retries, (attempt["retry_ms"], attempt["url"], attempt | {"attempt": attempt["attempt"] + 1}))
 
 
 class Downloads(Store):
-    """Every attempt ever made, under the name of the `batch` of requests that it belongs to."""
+    """Every attempt ever made, under the name of the `batch` of requests in which its URL was settled.
+
+    Until then a URL's failed attempts wait in `unsettled`. `hosts` has the moment from which each host is free.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder, {"attempts": f"batch string, {from_arrow_schema(_ATTEMPT).toDDL()}"})
+        attempt = from_arrow_schema(_ATTEMPT).toDDL()
+        schemas = {"attempts": f"batch string, {attempt}", "unsettled": attempt, "hosts": "host string, free_ms bigint"}
+        super().__init__(spark, folder, schemas)
 
     def attempts(self, batch: str | None = None) -> DataFrame:
-        """All attempts, or those of one batch and of its parts, which are named `<batch>/<part>`."""
-        attempts, name = self.read("attempts"), F.col("batch")
-        return attempts if batch is None else attempts.where((name == batch) | name.startswith(f"{batch}/"))
+        """The attempts of all settled URLs, or of those of one batch."""
+        attempts = self.read("attempts")
+        return attempts if batch is None else attempts.where(F.col("batch") == batch)
+
+    def add(self, made: DataFrame, batch: str) -> None:
+        """Store a written table of the attempts of one pass."""
+        attempts, settled = made.union(self.read("unsettled")), made.where("retry_ms IS NULL").select("url")
+        hosts = self.read("hosts").union(made.selectExpr("host", "start_ms + delay_ms"))
+        self.commit(
+            append={"attempts": attempts.join(settled, "url", "left_semi").withColumn("batch", F.lit(batch))},
+            replace={
+                "unsettled": unseen(attempts.where("retry_ms IS NOT NULL"), settled),
+                "hosts": hosts.groupBy("host").agg(F.max("free_ms").alias("free_ms")),
+            },
+        )
 
 
-def fetch_urls(requests: DataFrame, client: Client, downloads: Downloads, batch: str = "default") -> DataFrame:
-    """Request each HTTP URL among the rows `(url, host, delay_ms)` and return the stored attempts.
+def fetch_urls(
+    requests: DataFrame, client: Client, downloads: Downloads, batch: str = "default", max_passes: int | None = None
+) -> DataFrame:
+    """Request each HTTP URL among the rows `(url, host, delay_ms)` and return the attempts of those settled.
 
-    A host's delay can only be kept by one task at a time, so a large host is served in successive passes of
-    bounded size. Each pass is stored before the next begins: reading the result repeats no request, and
-    neither does calling again with the same `batch`. A lost executor repeats the requests of its own tasks.
+    A host's URLs go by `depth`, if there is such a column, and then by URL. Its delay can only be kept by one task
+    at a time, so requests are made in passes of bounded time and size, until all are settled or `max_passes` are
+    done. Each pass is stored before the next begins: reading the result repeats no request, and neither does
+    calling again with the same `batch`. A lost executor repeats the requests of its own tasks in that pass.
     """
-    wanted = requests.where(urls.has_http_scheme("url")).where("host != ''").select("url", "host", "delay_ms")
-    pending = unseen(wanted.distinct(), downloads.attempts(batch))
-    for todo in _passes(pending):
-        busy_hosts = downloads.attempts().groupBy("host").agg(F.expr("max(start_ms + delay_ms) AS free_ms"))
-        attempts = (
-            todo.join(busy_hosts, "host", "left")
-            .selectExpr("url", "host", "delay_ms", "coalesce(free_ms, 0) AS free_ms")
-            .repartition(task_count(downloads.spark), "host")
-            .sortWithinPartitions("host", "url")
-            .mapInArrow(client.fetch_partition, from_arrow_schema(_ATTEMPT))
-        )
-        downloads.commit(append={"attempts": attempts.withColumn("batch", F.lit(batch))})
+    wanted = requests.where(urls.has_http_scheme("url")).where("host != ''").groupBy("url", "host").agg(
+        F.max("delay_ms").alias("delay_ms"), F.min("depth" if "depth" in requests.columns else F.lit(0)).alias("depth")
+    )
+    for _ in islice(count(), max_passes):
+        with scratch_scope(downloads.spark):
+            if not _run_pass(unseen(wanted, downloads.attempts(batch)), client, downloads, batch):
+                break
     return downloads.attempts(batch)
 
 
-def _passes(requests: DataFrame) -> list[DataFrame]:
-    """All requests, in parts that hold a bounded number of any one host's URLs."""
-    per_pass = chunk_rows(requests.sparkSession)
-    by_host = OrderedGroups.of(requests, ["host"], ["url"])
-    if by_host.n_rows <= per_pass:
-        return [by_host.rows] if by_host.n_rows else []
-    numbered = by_host.with_running(position=Running("sum", "1", include_current=False)).rows
-    planned, measured = materialize_measuring(
-        numbered.selectExpr("*", f"position DIV {per_pass} AS pass_no"), last_pass="max(pass_no)"
+def _run_pass(pending: DataFrame, client: Client, downloads: Downloads, batch: str) -> int:
+    """Make and store one pass, and return how many URLs are still pending."""
+    retries = downloads.read("unsettled").groupBy("url").agg(
+        F.expr("max(attempt) + 1 AS attempt"), F.max("retry_ms").alias("retry_ms")
     )
-    return [planned.where(f"pass_no = {pass_no}") for pass_no in range(measured["last_pass"] + 1)]
+    pending = lookup(pending.join(retries, "url", "left"), downloads.read("hosts"), "host", "left").fillna(0)
+    measures = {"n_urls": "count(*)", "due_ms": "min(greatest(free_ms, retry_ms))"}
+    todo, measured = materialize_measuring(pending, **measures)
+    n_pending, per_task = measured["n_urls"], chunk_rows(downloads.spark)
+    if not n_pending:
+        return 0
+    if n_pending > per_task:
+        numbered = OrderedGroups.of(todo, ["host"], ["depth", "url"]).with_running(place=Running("sum", "1")).rows
+        in_reach = (F.col("place") <= per_task) & ((F.col("place") - 1.0) * F.col("delay_ms") <= 1000 * client.pass_s)
+        todo, measured = materialize_measuring(numbered.where(in_reach), **measures)
+
+    fetch = partial(client.fetch_partition, client.clock.wait_until(measured["due_ms"]))
+    attempts = (
+        todo.repartition(max(task_count(downloads.spark), math.ceil(measured["n_urls"] / per_task)), "host")
+        .sortWithinPartitions("host", "depth", "url")
+        .mapInArrow(fetch, from_arrow_schema(_ATTEMPT))
+    )
+    made, counted = materialize_measuring(attempts, n_settled="count_if(retry_ms IS NULL)")
+    downloads.add(made, batch)
+    return n_pending - counted["n_settled"]
 
 
 def _backoff_ms(url: str, attempt: int) -> int:
     base = min(FIRST_BACKOFF_MS << attempt, MAX_BACKOFF_MS)
     return base + random.Random(f"{url}:{attempt}").randrange(base // 2)
-
-
-def _interleaved(sources: Iterable[Iterator[dict]], at_once: int) -> Iterator[dict]:
-    """Advance `at_once` blocking iterators side by side, holding only a few items of each in memory."""
-    sources = (batched(source, _ATTEMPTS_PER_STEP) for source in sources)
-    with ThreadPoolExecutor(at_once) as pool:
-        running = {pool.submit(next, source, ()): source for source in islice(sources, at_once)}
-        while running:
-            for step in wait(running, return_when=FIRST_COMPLETED).done:
-                source, items = running.pop(step), step.result()
-                if not items:
-                    source = next(sources, None)
-                if source is not None:
-                    running[pool.submit(next, source, ())] = source
-                yield from items

@@ -1,10 +1,9 @@
 """What became of each queued URL, and the records that follow: pages, claim checks and dead letters."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions import markup, urls
-from crawlframe.functions.sql import evaluate_once
+from crawlframe.functions import urls
 from crawlframe.operators.attempts import UNCAPTURED_STATUS, settle_attempts
 
 # The dead-letter reasons of the queue's wire format.
@@ -17,23 +16,18 @@ OUTCOME_DETAILS = ("outcome", "status_code", "n_attempts", "reason", "store_key"
 _IS_FAILURE = "outcome IN ('fetch_failed', 'read_error', 'nil_body')"
 
 
-def settled_answers(responses: DataFrame, **extracts: Column) -> DataFrame:
-    """The deciding attempt per URL, with `has_body` and any named `extracts` in place of the body."""
-    extracts = {"has_body": F.col("body").isNotNull(), **extracts}
-    return settle_attempts(responses.withColumns(extracts), keep=list(extracts))
-
-
-def answers_with_links(responses: DataFrame, cross_domain: bool) -> DataFrame:
-    """`settled_answers` with `targets`: the page's distinct link targets in scope, null without a page."""
-    hrefs = F.when(F.expr("status_code = 200 AND error IS NULL"), markup.hrefs("body"))
-    resolved = settled_answers(responses, hrefs=hrefs).withColumn(
-        "resolved", F.array_distinct(urls.resolve_all("url", "hrefs"))
-    )
-    return evaluate_once(resolved, targets=urls.in_scope("url", "resolved", cross_domain)).drop("hrefs", "resolved")
+def settled_answers(responses: DataFrame, bodies: bool) -> DataFrame:
+    """The deciding attempt per URL, with `has_body` and, if `bodies` are wanted, the `body` of a success."""
+    answers = responses.withColumns({
+        "has_body": F.col("body").isNotNull(),
+        "body": F.expr("if(status_code = 200 AND error IS NULL, body, NULL)"),
+    })
+    return settle_attempts(answers, keep=["has_body", "body"] if bodies else ["has_body"])
 
 
 def classify_outcomes(gated: DataFrame, answers: DataFrame) -> DataFrame:
     """Give each distinct URL from `apply_robots` one `outcome`, with the dead-letter `reason` or the `store_key`."""
+    withheld = {"body": F.expr("if(outcome = 'fetched', body, NULL)")} if "body" in answers.columns else {}
     return (
         gated.join(answers, "url", "left")
         .withColumns({
@@ -54,22 +48,16 @@ def classify_outcomes(gated: DataFrame, answers: DataFrame) -> DataFrame:
                 WHEN 'nil_body' THEN '{NIL_BODY_REASON}' END"""),
             "store_key": F.when(F.expr("outcome = 'fetched'"), urls.storage_key("url")),
             "finished_at": F.current_timestamp(),
+            **withheld,
         })
-        .drop("allowed", "rule_line", "delay_ms", "succeeded", "error", "has_body", "total_ms")
+        .drop("allowed", "rule_line", "delay_ms", "succeeded", "error", "has_body")
     )
 
 
-def fetched_pages(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
-    """One archive write per fetched URL, holding the deciding body unchanged."""
-    key = ["url", "response_id"]
-    fetched = outcomes.where("outcome = 'fetched'").dropDuplicates(key)
-    # Catalyst moves the semi-join down to the scan when few pages are wanted. Either way bodies shuffle once.
-    bodies = responses.where("status_code = 200").select(*key, "body").dropDuplicates(key)
-    return (
-        bodies.join(fetched, key, "left_semi")
-        .join(fetched, key)
-        .selectExpr("response_id AS put_id", "store_key", "url", "finished_at AS saved_at", "body")
-    )
+def fetched_pages(visits: DataFrame) -> DataFrame:
+    """One archive write per fetched row, holding the deciding body unchanged."""
+    fetched = visits.where("outcome = 'fetched'")
+    return fetched.selectExpr("response_id AS put_id", "store_key", "url", "finished_at AS saved_at", "body")
 
 
 def claim_checks(outcomes: DataFrame) -> DataFrame:
@@ -95,11 +83,15 @@ def fetch_counts(outcomes: DataFrame) -> DataFrame:
     ).unpivot("counted_at", None, "counter", "value")
 
 
-def fetch_records(outcomes: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
-    """Everything that a fetch step stores, by table name. `outcomes` should be a written table."""
+def fetch_records(visits: DataFrame, outcomes: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Everything that a fetch step stores, by table name, from a written table of outcomes with bodies.
+
+    Where several queue items share a visit, `outcomes` has a row for each.
+    """
+    outcomes = visits if outcomes is None else outcomes
     return {
         "outcomes": outcomes,
-        "pages": fetched_pages(outcomes, responses),
+        "pages": fetched_pages(visits),
         "claim_checks": claim_checks(outcomes),
         "dead_letters": dead_letters(outcomes),
         "counts": fetch_counts(outcomes),

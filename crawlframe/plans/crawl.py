@@ -4,26 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import urls
+from crawlframe.operators import discovery, events
+from crawlframe.operators.custom_parser import Parser
 from crawlframe.operators.downloader import Client
-from crawlframe.operators.frontier import shallowest, unseen_increment
+from crawlframe.operators.frontier import shallowest, unseen, unseen_increment
 from crawlframe.operators.outcomes import fetch_records
 from crawlframe.operators.skew import lookup
 from crawlframe.plans import stages
-from crawlframe.plans.state import CrawlState
+from crawlframe.plans.state import CrawlState, together
 from crawlframe.plans.web import LiveWeb, Web
 from crawlframe.sources.scratch import materialize, scratch_scope
 
+# Each wave adds a folder to the visited set and reads them all, so they are merged when there are this many.
+_MOST_VISITED_FOLDERS = 32
+
 
 def crawl(
-    start_lists: DataFrame, web: Web, state: CrawlState, cross_domain: bool = False, max_waves: int | None = None
+    start_lists: DataFrame,
+    web: Web,
+    state: CrawlState,
+    cross_domain: bool = False,
+    max_waves: int | None = None,
+    parser: Parser | None = None,
 ) -> DataFrame:
     """Visit every URL that the start lists lead to, once, and return the outcomes.
 
     `depth` is the fewest links from a start URL. Calling again after a crash, or after `max_waves` has
-    paused the crawl, carries on where it stopped.
+    paused the crawl, carries on where it stopped. With a `parser`, its links lead on and its texts are stored.
     """
     stages.seed(start_lists, state)
-    return resume(web, state, cross_domain, max_waves)
+    return resume(web, state, cross_domain, max_waves, parser=parser)
 
 
 def crawl_live(
@@ -32,10 +42,15 @@ def crawl_live(
     folder: str | None = None,
     cross_domain: bool = False,
     max_waves: int | None = None,
+    parser: Parser | None = None,
 ) -> DataFrame:
-    """`crawl` against real hosts, keeping the state and every download in `folder`."""
+    """`crawl` against real hosts, keeping the state and every download in `folder`.
+
+    A wave lasts one pass of the client, and what a slow host has not served by then stays queued. Nothing waits
+    for it, so `depth` is the fewest links among the pages fetched before.
+    """
     state = CrawlState(start_lists.sparkSession, folder)
-    return crawl(start_lists, LiveWeb(client, state.downloads()), state, cross_domain, max_waves)
+    return crawl(start_lists, LiveWeb(client, state.downloads()), state, cross_domain, max_waves, parser)
 
 
 def resume(
@@ -44,25 +59,24 @@ def resume(
     cross_domain: bool = False,
     max_waves: int | None = None,
     archive: DataFrame | None = None,
+    parser: Parser | None = None,
 ) -> DataFrame:
     """Work off both stored queues until nothing new appears, and return all outcomes.
 
-    Pending claim checks are parsed first, against `archive` if their pages were stored elsewhere. The waves
-    move only URLs; outcomes, pages, claim checks and dead letters are filed in one step at the end.
+    Pending claim checks are parsed first, against `archive` if their pages were stored elsewhere. Each wave
+    fetches and parses its own URLs only, and publishes everything that it has learned of them.
     """
     if not state.is_empty("parser_queue"):
-        stages.parse(state, cross_domain, archive=archive)
-    n_waves, is_level = 0, False
+        stages.parse(state, cross_domain, archive=archive, parser=parser)
+    n_waves, is_level = 0, web.is_paced
     while not state.is_empty("frontier") and n_waves != max_waves:
-        is_level = is_level or _is_level(state.read("frontier"))
-        run_wave = _level_wave if is_level else _uneven_wave
+        queue = state.read("frontier")
+        is_level = is_level or _is_level(queue)
         with scratch_scope(state.spark):
-            run_wave(web, state, cross_domain)
+            _wave(web, state, queue, queue if is_level else _due(queue, cross_domain), cross_domain, parser)
+        if len(state.paths("visited")) >= _MOST_VISITED_FOLDERS:
+            state.compact("visited")
         n_waves += 1
-    if not state.is_empty("unfiled"):
-        step = state.next_step()
-        outcomes = materialize(web.visit(state.read("unfiled"), step))
-        state.commit(append=fetch_records(outcomes, web.responses(step)), clear=["unfiled"])
     return state.read("outcomes")
 
 
@@ -71,40 +85,34 @@ def _is_level(queue: DataFrame) -> bool:
     return queue.selectExpr("max(depth) <= min(depth) + 1L").first()[0]
 
 
-def _level_wave(web: Web, state: CrawlState, cross_domain: bool) -> None:
-    """Follow the whole queue; the URLs that it newly leads to are the next queue."""
-    queue = state.read("frontier")
-    admitted = _admitted(_offers(queue, web, state, cross_domain), state)
-    state.commit(append={"unfiled": queue, "visited": admitted}, replace={"frontier": admitted})
-
-
-def _uneven_wave(web: Web, state: CrawlState, cross_domain: bool) -> None:
-    """Follow a queue of mixed depths, as a taken-over crawl has, so that each URL gets its smallest depth.
+def _due(queue: DataFrame, cross_domain: bool) -> DataFrame:
+    """The part of a queue of mixed depths, as a taken-over crawl has, whose depths are final.
 
     A found URL waits while a queued page that could link to it is more than one level shallower.
     """
-    scope = F.lit("") if cross_domain else F.coalesce(urls.host("url"), F.lit(""))
-    scoped = state.read("frontier").withColumn("scope", scope)
+    scoped = queue.withColumn("scope", F.lit("") if cross_domain else F.coalesce(urls.host("url"), F.lit("")))
     floors = scoped.groupBy("scope").agg(F.min("depth").alias("floor"))
-    queue = materialize(lookup(scoped, floors, "scope"))
-    must_wait = F.expr("origin = 'link' AND depth > floor + 1L")
-
-    due = queue.where(~must_wait)
-    offers = materialize(_offers(due, web, state, cross_domain))
-    waiting = (
-        queue.where(must_wait)
-        .join(offers.withColumnRenamed("depth", "offered"), "url", "left")
-        .selectExpr("url", "least(depth, offered) AS depth", "origin")
+    is_due = "NOT (origin = 'link' AND depth > floor + 1L) <=> true"
+    return materialize(lookup(scoped, floors, "scope").where(is_due).select(queue.columns))
+
+
+def _wave(
+    web: Web, state: CrawlState, queue: DataFrame, due: DataFrame, cross_domain: bool, parser: Parser | None
+) -> None:
+    """Follow the URLs that are `due`. The rest of the queue and the URLs that they newly lead to are the next."""
+    visits = discovery.parse_pages(web.visit(due, state.next_step(), promptly=True), cross_domain, parser)
+    visits, page_ms = events.materialize_timed(visits)
+    parsed = visits.where("outcome = 'fetched'").withColumnRenamed("finished_at", "saved_at")
+    offers = shallowest(parsed.selectExpr("explode(targets) AS url", "depth + 1 AS depth"))
+    frontier = admitted = materialize(unseen_increment(offers, state.read("visited")).withColumn("origin", F.lit("link")))
+    if web.is_paced or due is not queue:
+        waiting = unseen(queue, visits).join(offers.withColumnRenamed("depth", "offered"), "url", "left")
+        frontier = admitted.union(waiting.selectExpr("url", "least(depth, offered) AS depth", "origin"))
+    records = together(
+        fetch_records(visits),
+        events.fetch_events(visits, page_ms),
+        discovery.parse_records(parsed),
+        events.parse_events(parsed, page_ms),
+        {"visited": admitted, "queue_events": events.pushes(admitted, "frontier")},
     )
-    admitted = _admitted(offers, state)
-    state.commit(append={"unfiled": due, "visited": admitted}, replace={"frontier": waiting.unionByName(admitted)})
-
-
-def _offers(due: DataFrame, web: Web, state: CrawlState, cross_domain: bool) -> DataFrame:
-    wave_no = len(state.paths("unfiled"))
-    pages = due.join(web.links(due, f"{state.next_step()}/{wave_no}", cross_domain), "url")
-    return shallowest(pages.selectExpr("explode(targets) AS url", "depth + 1 AS depth"))
-
-
-def _admitted(offers: DataFrame, state: CrawlState) -> DataFrame:
-    return unseen_increment(offers, state.read("visited")).withColumn("origin", F.lit("link"))
+    state.commit(append=records, replace={"frontier": frontier})

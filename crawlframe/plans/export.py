@@ -1,62 +1,46 @@
-"""A live crawl's results as input tables, so that the reports can run on them."""
+"""A crawl's results as input tables, so that the reports can run on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.operators.downloader import Downloads
 from crawlframe.operators.pages import with_targets
 from crawlframe.operators.skew import lookup
 from crawlframe.plans.state import CrawlState
 from crawlframe.plans.web import ROBOTS_BATCH, downloaded_robots
 from crawlframe.sources.tables import SCHEMAS, conform
+from crawlframe.streaming.crawl import StreamingCrawl
 
 
 def export_tables(spark: SparkSession, state_folder: str, data_dir: str) -> list[str]:
-    """Write the tables that a live crawl can fill into `data_dir`, and return their names.
+    """Write the tables that a batch or streaming crawl can fill into `data_dir`, and return their names.
 
-    Of the log there are only the `fetch` events.
+    `responses` and `robots_files` hold what was downloaded, so they are empty after a replay.
     """
-    state = CrawlState(spark, state_folder)
-    visited, pages, attempts = state.read("visited"), state.read("pages"), _last_visits(state)
+    state, services = CrawlState(spark, state_folder), StreamingCrawl(spark, state_folder)
+    crawl = services if services.fetcher.version() else state
+    visited, pages = crawl.read("visited" if crawl is state else "outcomes"), crawl.read("pages")
     links = with_targets(pages).selectExpr("url AS parent_url", "saved_at AS found_at", "explode(targets) AS url")
     tables = {
-        "start_urls": visited.where("origin = 'seed'").selectExpr("url AS urls"),
+        "start_urls": visited.where("depth = 0").selectExpr("url AS urls"),
         "visited": visited,
         "candidates": lookup(links, visited.selectExpr("url AS parent_url", "depth + 1 AS depth"), "parent_url"),
         "robots_files": downloaded_robots(state.downloads()),
-        "responses": attempts,
+        "responses": _last_visits(state.downloads()),
         "page_store": pages,
-        "crawl_log": _fetch_events(attempts),
+        "crawl_log": crawl.read("crawl_log"),
+        "queue_events": crawl.read("queue_events"),
     }
     for name, rows in tables.items():
         first_column = SCHEMAS[name].split()[0]
-        if first_column.endswith("_id"):
+        if first_column.endswith("_id") and first_column != "event_id":
             rows = rows.withColumn(first_column, F.monotonically_increasing_id())
         conform(rows, SCHEMAS[name]).write.parquet(f"{data_dir}/{name}.parquet")
     return list(tables)
 
 
-def _last_visits(state: CrawlState) -> DataFrame:
+def _last_visits(downloads: Downloads) -> DataFrame:
     """Each URL's attempts in the last batch that asked for it, so that a replay supersedes the failure."""
-    attempts = state.downloads().attempts().where(F.col("batch") != ROBOTS_BATCH)
+    attempts = downloads.attempts().where(F.col("batch") != ROBOTS_BATCH)
     last_batches = attempts.groupBy("url").agg(F.max_by("batch", "start_ms").alias("batch"))
     return attempts.join(last_batches, ["url", "batch"]).withColumn("started_at", F.timestamp_millis("start_ms"))
-
-
-def _fetch_events(attempts: DataFrame) -> DataFrame:
-    """One log event per URL, which covers all its attempts and the waits between them."""
-    visits = attempts.groupBy("url", "host").agg(
-        F.expr("min(start_ms) AS start_ms"),
-        F.expr("max(start_ms + duration_ms) AS end_ms"),
-        F.expr("max_by(status_code, attempt) AS status_code"),
-        F.expr("max_by(status_code <=> 200 AND error IS NULL, attempt) AS ok"),
-    )
-    return visits.selectExpr(
-        "*",
-        "timestamp_millis(start_ms) AS ts",
-        "timestamp_millis(end_ms) AS arrived_at",
-        "'spark' AS node",
-        "'fetch' AS op",
-        "if(ok, NULL, 'network') AS error_type",
-        "end_ms - start_ms AS duration_ms",
-        "NULL AS n_links",
-    )

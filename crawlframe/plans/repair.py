@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.operators import recovery
+from crawlframe.operators import events, recovery
 from crawlframe.operators.frontier import unseen
 from crawlframe.operators.skew import lookup
-from crawlframe.plans.state import CrawlState
+from crawlframe.plans.state import CrawlState, together, with_pushes
 from crawlframe.sources.scratch import materialize
 
 
@@ -18,8 +18,9 @@ def replay_dead_letters(state: CrawlState, archive: DataFrame | None = None) ->
     letters = state.read("dead_letters")
     writes = state.read("pages") if archive is None else archive
     replayed = materialize(recovery.replayable(letters, state.read("frontier"), writes))
+    withdrawn = {"queue_events": events.pops(lookup(letters, replayed.select("url"), "url", "left_semi"), "dlq")}
     state.commit(
-        append={"frontier": replayed.withColumn("origin", F.lit("replay"))},
+        append=together(with_pushes({"frontier": replayed.withColumn("origin", F.lit("replay"))}), withdrawn),
         replace={"dead_letters": lookup(letters, replayed.select("url"), "url", "left_anti")},
     )
     return replayed
@@ -37,5 +38,5 @@ def requeue_lost(never_fetched: DataFrame, never_parsed: DataFrame, state: Crawl
     )
     items = unseen(lost.where("action = 'refetch'"), state.read("frontier"))
     claims = unseen(lost.where("action = 'reparse'"), state.read("parser_queue").select("url").distinct())
-    state.commit(append={"frontier": items.withColumn("origin", F.lit("recovery")), "parser_queue": claims})
+    state.commit(with_pushes({"frontier": items.withColumn("origin", F.lit("recovery")), "parser_queue": claims}))
     return lost.select("url", "action", "depth", "store_key")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.operators import discovery
+from crawlframe.operators import discovery, events
+from crawlframe.operators.custom_parser import Parser
 from crawlframe.operators.frontier import listed_urls, shallowest, unseen, unseen_increment
-from crawlframe.operators.outcomes import classify_outcomes, fetch_records
+from crawlframe.operators.outcomes import fetch_records
 from crawlframe.operators.politeness import politeness_slots
-from crawlframe.plans.state import CrawlState
+from crawlframe.plans.state import CrawlState, together
 from crawlframe.plans.web import Web
 from crawlframe.sources.scratch import materialize
 
@@ -33,35 +34,51 @@ def fetch(web: Web, state: CrawlState, queue: DataFrame | None = None) -> None:
     Empties the state's own frontier. Given a `queue` of `(url, depth)`, works on that instead and skips the
     URLs that already have an outcome.
     """
-    todo, newly_seen = state.read("frontier"), {}
+    todo = state.read("frontier")
     if queue is not None:
         todo = unseen(shallowest(queue), state.read("outcomes")).withColumn("origin", F.lit("import"))
-        newly_seen = {"visited": unseen(todo, state.read("visited"))}
-    step, gated = state.next_step(), web.gate(todo)
+    gated = materialize(web.gate(todo))
     allowed = gated.where("allowed").withColumn("ready_at", F.current_timestamp())
-    schedule = politeness_slots(allowed, "ready_at", ["depth", "url"])
-    outcomes = materialize(classify_outcomes(gated, web.request(schedule, step)))
-    records = fetch_records(outcomes, web.responses(step))
+    added = {"schedule": politeness_slots(allowed, "ready_at", ["depth", "url"])}
+    visits, page_ms = events.materialize_timed(web.visit(gated, state.next_step()))
+    records = fetch_records(visits)
+    if queue is not None:
+        added["visited"] = unseen(gated, state.read("visited"))
+        added["queue_events"] = events.pushes(visits, "frontier", "finished_at")
     state.commit(
-        append={**records, **newly_seen, "parser_queue": records["claim_checks"], "schedule": schedule},
+        append=together(records, {"parser_queue": records["claim_checks"]}, events.fetch_events(visits, page_ms), added),
         clear=["frontier"] if queue is None else [],
     )
 
 
 def parse(
-    state: CrawlState, cross_domain: bool = False, claims: DataFrame | None = None, archive: DataFrame | None = None
+    state: CrawlState,
+    cross_domain: bool = False,
+    claims: DataFrame | None = None,
+    archive: DataFrame | None = None,
+    parser: Parser | None = None,
 ) -> DataFrame:
     """Load claimed pages and queue the link targets that were never seen; returns those URLs.
 
-    By default this empties the state's own parser queue and gives each URL its own stored page. Given
-    `claims` are parsed instead of that queue, and a given `archive` of writes is read by key.
+    By default this empties the state's own parser queue and gives each URL its own stored page. Given `claims`
+    are parsed instead of that queue, each only once, and a given `archive` of writes is read by key. With a
+    `parser`, its links lead on, its texts go to `texts` and the pages that it fails on to `parse_errors`.
     """
-    drained = ["parser_queue"] if claims is None else []
-    claims = state.read("parser_queue") if claims is None else claims.distinct()
+    todo = state.read("parser_queue")
+    if claims is not None:
+        todo = (
+            claims.distinct()
+            .selectExpr("*", "xxhash64(*) AS claim_hash")
+            .join(state.read("parsed_claims"), ["url", "claim_hash"], "left_anti")
+            .withColumnRenamed("enqueued_at", "saved_at")
+            .unionByName(todo.limit(0), allowMissingColumns=True)
+        )
     writes, by = (state.read("pages"), "url") if archive is None else (archive, "store_key")
-    parsed = materialize(discovery.parse_claims(claims, writes, cross_domain, by))
+    parsed, page_ms = events.materialize_timed(discovery.parse_claims(todo, writes, cross_domain, by, parser))
     discovered = materialize(discovery.discover_urls(parsed, state.read("visited")))
-    new_errors = discovery.download_errors(parsed).exceptAll(state.read("download_errors"))
-    reports = {"download_errors": new_errors, "counts": discovery.parse_counts(parsed)}
-    state.enqueue(discovered, "link", also=reports, clear=drained)
+    added = {"download_errors": discovery.download_errors(parsed)}
+    if claims is not None:
+        added |= {"parsed_claims": parsed, "queue_events": events.pushes(parsed, "parser_queue")}
+    reports = together(discovery.parse_records(parsed), events.parse_events(parsed, page_ms), added)
+    state.enqueue(discovered, "link", also=reports, clear=["parser_queue"] if claims is None else [])
     return discovered

@@ -5,9 +5,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.operators import events
 from crawlframe.operators.downloader import Downloads
 from crawlframe.operators.frontier import shallowest, unseen
 from crawlframe.sources.store import Store
+from crawlframe.sources.tables import SCHEMAS
 
 OUTCOME = (
     "url string, depth int, host string, outcome string, status_code int, n_attempts int, reason string, "
@@ -20,23 +22,49 @@ _ITEM = "url string, depth int, origin string"
 TABLES = {
     "frontier": _ITEM,
     "visited": _ITEM,
-    "unfiled": _ITEM,
     "schedule": "url string, host string, delay_ms bigint, start_at timestamp",
     "outcomes": f"{OUTCOME}, origin string",
     "pages": "put_id bigint, store_key string, url string, saved_at timestamp, body binary",
     "claim_checks": _CLAIM,
     "parser_queue": _CLAIM,
+    "parsed_claims": "url string, claim_hash bigint",
+    "texts": "url string, saved_at timestamp, text string, n_links bigint",
+    "parse_errors": f"{_CLAIM}, parse_error string",
     "download_errors": "url string, store_key string, depth int",
     "dead_letters": "letter_no bigint, url string, depth int, reason string, recorded_at timestamp",
     "counts": "counter string, value bigint, counted_at timestamp",
+    "crawl_log": SCHEMAS["crawl_log"],
+    "queue_events": SCHEMAS["queue_events"],
+    "revisits": (
+        "url string, outcome string, status_code int, change string, n_captures bigint, body_sha256 string, "
+        "n_new_links bigint"
+    ),
+    "gone_pages": "url string, status_code int, finished_at timestamp",
 }
 
+# The names that `queue_events` has for the tables that are queues.
+_QUEUES = {"frontier": "frontier", "parser_queue": "parser_queue", "dead_letters": "dlq"}
+
+
+def together(*parts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rows by table name from several sources, for one commit."""
+    tables: dict[str, DataFrame] = {}
+    for part in parts:
+        tables |= {name: tables[name].unionByName(rows) if name in tables else rows for name, rows in part.items()}
+    return tables
+
+
+def with_pushes(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rows by table name, and an event for each that goes to a queue."""
+    queued = (events.pushes(tables[name], queue) for name, queue in _QUEUES.items() if name in tables)
+    return together(tables, *({"queue_events": pushes} for pushes in queued))
+
 
 class CrawlState(Store):
     """A crawl's queues, visited set and outputs.
 
     `frontier` and `parser_queue` hold pending work only, and `frontier` and `visited` hold each URL once.
-    `unfiled` has the URLs that a running crawl has followed and whose records are yet to be written.
+    `crawl_log` and `queue_events` record the crawl's work in the form that the reports read.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -56,6 +84,7 @@ class CrawlState(Store):
         frontier: DataFrame | None = None,
         claims: DataFrame | None = None,
         letters: DataFrame | None = None,
+        pages: DataFrame | None = None,
     ) -> None:
         """Load tables of a crawl that ran elsewhere. Loading the same choice of tables again does nothing."""
         tables, origin = {}, F.lit("import")
@@ -70,11 +99,18 @@ class CrawlState(Store):
             tables["parser_queue"] = claims.distinct().withColumnRenamed("enqueued_at", "saved_at")
         if letters is not None:
             tables["dead_letters"] = letters
-        self.commit(append=tables, label="-".join(["import", *tables]))
+        if pages is not None:
+            tables["pages"] = pages
+        self.commit(append=with_pushes(tables), label="-".join(["import", *tables]))
 
     def enqueue(
-        self, admitted: DataFrame, origin: str, also: Mapping[str, DataFrame] | None = None, clear: Iterable[str] = ()
+        self,
+        admitted: DataFrame,
+        origin: str,
+        also: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame] | None = None,
+        clear: Iterable[str] = (),
     ) -> None:
         """Put never-seen URLs on the queue and into the visited set, in one commit with other changes."""
         admitted = admitted.withColumn("origin", F.lit(origin))
-        self.commit(append={"frontier": admitted, "visited": admitted, **(also or {})}, clear=clear)
+        self.commit(together(with_pushes({"frontier": admitted, "visited": admitted}), also or {}), replace, clear)

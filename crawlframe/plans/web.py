@@ -7,13 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions import markup
+from crawlframe.functions import markup, urls
 from crawlframe.operators.addresses import requestable
 from crawlframe.operators.downloader import Client, Downloads, fetch_urls
-from crawlframe.operators.outcomes import answers_with_links, classify_outcomes, settled_answers
+from crawlframe.operators.outcomes import classify_outcomes, settled_answers
 from crawlframe.operators.robots import MIN_DELAY_MS, USER_AGENT, apply_robots, host_policies, robots_targets
+from crawlframe.operators.skew import sieve
+from crawlframe.sources.file_index import FileIndex
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.tables import spread
 
 # The batch under which a live crawl keeps its robots.txt downloads.
 ROBOTS_BATCH = "robots"
@@ -23,49 +24,41 @@ class Web(ABC):
     """Where robots rules and pages come from.
 
     A `queue` holds each `url` once. A `step` names a batch of requests, so that repeating it after a crash
-    asks for nothing twice; it also covers the steps named `<step>/<part>`.
+    asks for nothing twice.
     """
 
+    #: Whether requests have to wait for their host's turn.
+    is_paced = False
+
     @abstractmethod
     def policies(self, queue: DataFrame) -> DataFrame:
         """`host_policies` for at least the hosts of the queued URLs."""
 
     @abstractmethod
-    def request(self, requests: DataFrame, step: str) -> DataFrame:
-        """`settled_answers` for at least these allowed rows of `gate`."""
-
-    @abstractmethod
-    def links(self, queue: DataFrame, step: str, cross_domain: bool) -> DataFrame:
-        """`(url, targets)` of the pages that robots.txt allows, at least of the queued ones."""
+    def visit(self, queue: DataFrame, step: str, bodies: bool = True, promptly: bool = False) -> DataFrame:
+        """Take each queued URL through validation, robots.txt and the fetch to its outcome and, if asked, `body`.
 
-    @abstractmethod
-    def responses(self, step: str) -> DataFrame:
-        """The attempts behind the step's answers, with their bodies."""
+        With `promptly`, URLs whose turn has not come after a bounded time are left out, to be visited later.
+        """
 
     def gate(self, queue: DataFrame) -> DataFrame:
-        """The queue with the host, delay and robots.txt verdict of each URL."""
-        return apply_robots(queue, self.policies(queue))
-
-    def visit(self, queue: DataFrame, step: str) -> DataFrame:
-        """Take each queued URL through validation, robots.txt and the fetch to its outcome."""
-        gated = self.gate(queue)
-        answers = self.request(gated.where("allowed"), step)
-        # An outer join cannot broadcast its outer side; this lets a short queue spare the answers a shuffle.
-        return classify_outcomes(gated, answers.join(queue, "url", "left_semi"))
+        """The queue with the host, delay and robots.txt verdict of each URL, unless it has them already."""
+        return queue if "allowed" in queue.columns else apply_robots(queue, self.policies(queue))
 
 
 class CapturedWeb(Web):
     """A replay from tables of responses and robots.txt downloads; an uncaptured URL answers 404.
 
-    Answers and links are worked out once for all captures, so the steps of a crawl scan no bodies.
+    A visit moves only the captures of its own URLs. With an `index` by `url` it also reads only their files.
     """
 
-    def __init__(self, responses: DataFrame, robots_files: DataFrame, user_agent: str = USER_AGENT):
+    def __init__(
+        self, responses: DataFrame, robots_files: DataFrame, user_agent: str = USER_AGENT, index: FileIndex | None = None
+    ):
         self._responses = responses
         self._robots_files = robots_files
         self._user_agent = user_agent
-        self._answers: DataFrame | None = None
-        self._links: dict[bool, DataFrame] = {}
+        self._index = index
 
     @cached_property
     def _policies(self) -> DataFrame:
@@ -74,26 +67,17 @@ class CapturedWeb(Web):
     def policies(self, queue: DataFrame) -> DataFrame:
         return self._policies
 
-    def request(self, requests: DataFrame, step: str) -> DataFrame:
-        if self._answers is None:
-            self._answers = materialize(settled_answers(self._responses), lasting=True)
-        return self._answers
-
-    def links(self, queue: DataFrame, step: str, cross_domain: bool) -> DataFrame:
-        if cross_domain not in self._links:
-            answers = answers_with_links(spread(self._responses), cross_domain)
-            gated = materialize(self.gate(answers), lasting=True)
-            self._answers = gated.select(*answers.columns).drop("targets")
-            self._links[cross_domain] = gated.where("allowed").select("url", "targets")
-        return self._links[cross_domain]
-
-    def responses(self, step: str) -> DataFrame:
-        return self._responses
+    def visit(self, queue: DataFrame, step: str, bodies: bool = True, promptly: bool = False) -> DataFrame:
+        responses = self._index.narrow(self._responses, queue) if self._index else self._responses
+        answers = settled_answers(sieve(responses, queue, "url"), bodies)
+        return classify_outcomes(self.gate(queue), answers.selectExpr("*", "timestamp(NULL) AS requested_at"))
 
 
 class LiveWeb(Web):
     """Real hosts, reached through `client`. Each host's robots.txt is asked for once and kept for good."""
 
+    is_paced = True
+
     def __init__(self, client: Client, downloads: Downloads):
         self._client = client
         self._downloads = downloads
@@ -103,21 +87,20 @@ class LiveWeb(Web):
         requests = new_hosts.selectExpr("robots_url AS url", "host", f"{MIN_DELAY_MS}L AS delay_ms")
         fetch_urls(requests, replace(self._client, max_attempts=1), self._downloads, ROBOTS_BATCH)
         hosts = requestable(queue).select("host").distinct()
-        needed = downloaded_robots(self._downloads).join(hosts, "host", "left_semi")
-        return materialize(host_policies(needed, self._client.user_agent))
-
-    def request(self, requests: DataFrame, step: str) -> DataFrame:
-        return settled_answers(self._download(requests, step))
-
-    def links(self, queue: DataFrame, step: str, cross_domain: bool) -> DataFrame:
-        responses = self._download(self.gate(queue).where("allowed"), step)
-        return answers_with_links(responses, cross_domain).select("url", "targets")
-
-    def responses(self, step: str) -> DataFrame:
-        return _as_responses(self._downloads.attempts(step))
-
-    def _download(self, requests: DataFrame, step: str) -> DataFrame:
-        return _as_responses(fetch_urls(requests, self._client, self._downloads, step))
+        return host_policies(downloaded_robots(self._downloads).join(hosts, "host", "left_semi"), self._client.user_agent)
+
+    def visit(self, queue: DataFrame, step: str, bodies: bool = True, promptly: bool = False) -> DataFrame:
+        gated = materialize(self.gate(queue))
+        attempts = fetch_urls(gated.where("allowed"), self._client, self._downloads, step, 1 if promptly else None)
+        spans = attempts.groupBy("url").agg(
+            F.expr("timestamp_millis(min(start_ms)) AS requested_at"),
+            F.expr("max(start_ms + duration_ms) - min(start_ms) AS total_ms"),
+        )
+        # No two requests to a host start together, so the start tells a URL's attempts apart.
+        answers = settled_answers(attempts.withColumn("response_id", F.col("start_ms")), bodies)
+        outcomes = classify_outcomes(gated, answers.drop("total_ms").join(spans, "url"))
+        is_unanswered = F.expr("n_attempts > 0 AND host != '' AND response_id IS NULL") & urls.has_http_scheme("url")
+        return outcomes.where(~is_unanswered)
 
 
 def downloaded_robots(downloads: Downloads) -> DataFrame:
@@ -129,8 +112,3 @@ def downloaded_robots(downloads: Downloads) -> DataFrame:
         "status_code",
         markup.source("body").alias("body"),
     )
-
-
-def _as_responses(attempts: DataFrame) -> DataFrame:
-    """No two requests to a host start together, so the start tells a URL's attempts apart."""
-    return attempts.withColumn("response_id", F.col("start_ms"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.times import MICROS_PER_DAY
 from crawlframe.operators import pages
+from crawlframe.plans.publish import publish_objects
 from crawlframe.reports import costs, history
 from crawlframe.sources import records
 from crawlframe.sources.archive import PageArchive, writes_of
-from crawlframe.sources.scratch import write_table
+from crawlframe.sources.scratch import scratch_folder, write_table
 from crawlframe.sources.store import Store
 from crawlframe.sources.tables import read_for_parsing, read_table, read_tables
 
@@ -24,6 +25,13 @@ def write_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -
     return archive.listing().selectExpr("store_key", "url", "saved_at", "n_bytes", "body_sha256", f"{change} AS change")
 
 
+def publish_page_objects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the archive as one file per page under its plain key, setting aside keys that cannot be files."""
+    folder = folder or scratch_folder(spark)
+    objects = publish_objects(read_table(spark, data_dir, "page_store"), f"{folder}/bucket", f"{folder}/quarantine")
+    return objects.selectExpr("store_key", "status", "bigint(length(body)) AS n_bytes", "sha2(body, 256) AS body_sha256")
+
+
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match claim checks with archived bodies, flagging objects that are missing or were overwritten."""
     return pages.load_pages(*read_tables(spark, data_dir, "claim_checks", "page_store"))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators import outcomes, recovery
+from crawlframe.operators.custom_parser import Parser, title_and_quoted_hrefs
 from crawlframe.operators.frontier import shallowest
 from crawlframe.operators.outcomes import OUTCOME_DETAILS
 from crawlframe.operators.robots import USER_AGENT, host_policies
 from crawlframe.plans import crawl as waves
-from crawlframe.plans import repair, stages
+from crawlframe.plans import refresh, repair, stages
 from crawlframe.plans.state import CrawlState
-from crawlframe.queries.inputs import captured_web
+from crawlframe.queries.inputs import captured_web, indexed_web
+from crawlframe.reports.metrics import event_counts
 from crawlframe.sources.records import dumped_letters
 from crawlframe.sources.scratch import write_table
 from crawlframe.sources.tables import read_for_parsing, read_table, read_tables
@@ -66,12 +68,36 @@ def discover_urls_cross_domain(spark: SparkSession, data_dir: str, folder: str |
 
 def crawl(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Crawl from the start lists, staying on each page's host, until nothing new appears."""
-    return _crawl(spark, data_dir, folder, cross_domain=False).select("url", "depth", "outcome", "n_attempts")
+    return _crawl(spark, data_dir, folder).read("outcomes").select("url", "depth", "outcome", "n_attempts")
 
 
 def crawl_cross_domain(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Crawl from the start lists, following every link, until nothing new appears."""
-    return _crawl(spark, data_dir, folder, cross_domain=True).select("url", "host", "depth", "outcome")
+    return _crawl(spark, data_dir, folder, cross_domain=True).read("outcomes").select("url", "host", "depth", "outcome")
+
+
+def crawl_with_parser(
+    spark: SparkSession, data_dir: str, folder: str | None = None, parser: Parser = title_and_quoted_hrefs
+) -> DataFrame:
+    """Crawl by the links that a parser of one's own finds, keeping its texts and setting its failures aside."""
+    state = _crawl(spark, data_dir, folder, parser=parser)
+    parsed = state.read("texts").selectExpr("url", "false AS parse_failed", "text", "n_links")
+    failed = state.read("parse_errors").selectExpr("url", "true AS parse_failed")
+    reached = state.read("outcomes").select("url", "depth", "outcome")
+    return reached.join(parsed.unionByName(failed, allowMissingColumns=True), "url", "left")
+
+
+def record_crawl_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Crawl, and count the operations and queue movements that the crawl has recorded of itself."""
+    state = _crawl(spark, data_dir, folder)
+    return event_counts(state.read("crawl_log"), state.read("queue_events"))
+
+
+def refresh_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Revisit every archived page: store those that changed, list those that are gone and queue new links."""
+    state = CrawlState(spark, folder)
+    state.take_over(visited=read_table(spark, data_dir, "visited"), pages=read_table(spark, data_dir, "page_store"))
+    return refresh.refresh_archive(captured_web(spark, data_dir), state)
 
 
 def crawl_resume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -79,7 +105,7 @@ def crawl_resume(spark: SparkSession, data_dir: str, folder: str | None = None)
     state = CrawlState(spark, folder)
     state.take_over(*read_tables(spark, data_dir, "visited", "frontier", "claim_checks"))
     archive = read_for_parsing(spark, data_dir, "page_store")
-    processed = waves.resume(captured_web(spark, data_dir), state, archive=archive)
+    processed = waves.resume(indexed_web(spark, data_dir, folder), state, archive=archive)
     return processed.selectExpr("url", "depth", "outcome", "origin = 'import' AS was_queued")
 
 
@@ -109,7 +135,8 @@ def lost_url_recovery(spark: SparkSession, data_dir: str, folder: str | None = N
 
 
 def _dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return captured_web(spark, data_dir).visit(shallowest(read_table(spark, data_dir, "frontier")), "dry-run")
+    queue = shallowest(read_table(spark, data_dir, "frontier"))
+    return captured_web(spark, data_dir).visit(queue, "dry-run", bodies=False)
 
 
 def _discover(spark: SparkSession, data_dir: str, folder: str | None, cross_domain: bool) -> DataFrame:
@@ -119,6 +146,9 @@ def _discover(spark: SparkSession, data_dir: str, folder: str | None, cross_doma
     return stages.parse(state, cross_domain, claims, read_for_parsing(spark, data_dir, "page_store"))
 
 
-def _crawl(spark: SparkSession, data_dir: str, folder: str | None, cross_domain: bool) -> DataFrame:
-    start_lists = read_table(spark, data_dir, "start_urls")
-    return waves.crawl(start_lists, captured_web(spark, data_dir), CrawlState(spark, folder), cross_domain)
+def _crawl(
+    spark: SparkSession, data_dir: str, folder: str | None, cross_domain: bool = False, parser: Parser | None = None
+) -> CrawlState:
+    start_lists, state = read_table(spark, data_dir, "start_urls"), CrawlState(spark, folder)
+    waves.crawl(start_lists, indexed_web(spark, data_dir, folder), state, cross_domain, parser=parser)
+    return state

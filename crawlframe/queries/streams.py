@@ -6,7 +6,7 @@ Run again with the same `folder`, each picks up just the files that were added s
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators.outcomes import OUTCOME_DETAILS
-from crawlframe.queries.inputs import captured_web, policies
+from crawlframe.queries.inputs import indexed_web, policies
 from crawlframe.sources.tables import read_for_parsing, read_table, stream_table
 from crawlframe.streaming import gauges, monitors, services
 from crawlframe.streaming.crawl import StreamingCrawl
@@ -30,7 +30,7 @@ def stream_politeness(spark: SparkSession, data_dir: str, folder: str | None = N
 def stream_fetch(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Gate, fetch, archive and hand over each queue item as it arrives."""
     service = services.FetchService(spark, folder)
-    service.start(stream_table(spark, data_dir, "frontier"), captured_web(spark, data_dir)).awaitTermination()
+    service.start(stream_table(spark, data_dir, "frontier"), indexed_web(spark, data_dir, folder)).awaitTermination()
     return service.read("outcomes").select("item_id", "url", "depth", *OUTCOME_DETAILS)
 
 
@@ -45,7 +45,7 @@ def stream_parse(spark: SparkSession, data_dir: str, folder: str | None = None)
 def stream_crawl(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run fetcher and parser as separate services that feed each other, until both are idle."""
     start_lists = stream_table(spark, data_dir, "start_urls")
-    outcomes = StreamingCrawl(spark, folder).run_until_idle(start_lists, captured_web(spark, data_dir))
+    outcomes = StreamingCrawl(spark, folder).run_until_idle(start_lists, indexed_web(spark, data_dir, folder))
     return outcomes.select("url", "depth", "outcome")
 
 

@@ -19,6 +19,18 @@ def distinct_events(log: DataFrame, condition: str, *columns: str) -> DataFrame:
     return log.where(condition).selectExpr("event_id", *columns).distinct()
 
 
+def event_counts(log: DataFrame, queue_events: DataFrame) -> DataFrame:
+    """Events and links found by `kind`, host, success and status. A kind is an operation, or a queue's push or pop."""
+    operations = distinct_events(
+        log, "true", "op AS kind", "coalesce(host, '') AS host", "ok", "coalesce(status_code, 0) AS status_code", "n_links"
+    )
+    moves = distinct_events(queue_events, "true", "concat(queue_name, if(delta > 0, '_push', '_pop')) AS kind")
+    both = operations.union(moves.selectExpr("*", "'' AS host", "true AS ok", "0 AS status_code", "0 AS n_links"))
+    return both.groupBy("kind", "host", "ok", "status_code").agg(
+        F.expr("count(*) AS n_events"), F.expr("coalesce(sum(n_links), 0) AS links_found")
+    )
+
+
 def pages_fetched(log: DataFrame) -> DataFrame:
     """Responses with status 200 per node and UTC hour, with the node's running total."""
     fetches = distinct_events(log, "op = 'fetch' AND status_code = 200", "node", "ts")

@@ -1,11 +1,13 @@
 """The network as the fetch tasks see it: a transport for one request, and a clock to wait on."""
 
+import io
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable
-from http.client import HTTPException, HTTPResponse
+from http.client import HTTPConnection, HTTPException, HTTPResponse
+from socket import socket
 from string import punctuation
 from typing import NamedTuple, Protocol
 
@@ -53,20 +55,22 @@ class InstantClock:
 
 
 class HttpTransport:
-    """A GET by the standard library. It follows redirects, but only to HTTP and HTTPS addresses."""
+    """A GET by the standard library. It follows redirects, but only to HTTP and HTTPS addresses.
+
+    The timeout covers the whole request: each hop and each read gets only the time that remains.
+    """
 
     def __init__(self):
         self._opener: urllib.request.OpenerDirector | None = None
 
     def __call__(self, request: Request) -> Reply:
-        deadline = time.monotonic() + request.timeout_s
         get = urllib.request.Request(_ascii_url(request.url), headers={"User-Agent": request.user_agent})
-        get.hops = []
+        get.hops, get.deadline = [], time.monotonic() + request.timeout_s
         # Made on first use, in the task: loading the trusted certificates is slow and cannot be pickled.
         self._opener = self._opener or _http_opener()
         try:
-            with self._opener.open(get, timeout=request.timeout_s) as response:
-                reply = _read(response, deadline) if response.status == 200 else Reply(response.status)
+            with self._opener.open(get) as response:
+                reply = _read(response) if response.status == 200 else Reply(response.status)
         except urllib.error.HTTPError as refusal:
             refusal.close()
             reply = Reply(refusal.code)
@@ -74,22 +78,65 @@ class HttpTransport:
 
 
 class _RecordingRedirects(urllib.request.HTTPRedirectHandler):
-    """Notes each hop in the list `hops`, which all requests of one chain share."""
+    """Notes each hop in the list `hops`, which all requests of one chain share, as they do the `deadline`."""
 
     def redirect_request(self, request, stream, code, message, headers, new_url):
         following = super().redirect_request(request, stream, code, message, headers, new_url)
-        following.hops = request.hops
+        following.hops, following.deadline = request.hops, request.deadline
         following.hops.append((code, new_url))
         return following
 
 
+class _TimedReader(io.RawIOBase):
+    """The reading side of a socket, which gives up at a deadline however slowly the bytes trickle in."""
+
+    def __init__(self, sock: socket, deadline: float):
+        self._socket, self._stream, self._deadline = sock, sock.makefile("rb"), deadline
+
+    def makefile(self, mode: str) -> io.BufferedReader:
+        return io.BufferedReader(self)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._socket.settimeout(_time_left(self._deadline))
+        received = self._stream.read1(len(buffer))
+        buffer[: len(received)] = received
+        return len(received)
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()
+
+
+def _with_deadline(handler: type[urllib.request.AbstractHTTPHandler]) -> type[urllib.request.AbstractHTTPHandler]:
+    class Timed(handler):
+        def do_open(self, http_class, request, **options):
+            def connect(host: str, **settings) -> HTTPConnection:
+                connection = http_class(host, **settings)
+                connection.response_class = lambda sock, **how: HTTPResponse(_TimedReader(sock, request.deadline), **how)
+                return connection
+
+            request.timeout = _time_left(request.deadline)
+            return super().do_open(connect, request, **options)
+
+    return Timed
+
+
+def _time_left(deadline: float) -> float:
+    if (seconds := deadline - time.monotonic()) <= 0:
+        raise TimeoutError("timed out")
+    return seconds
+
+
 def _http_opener() -> urllib.request.OpenerDirector:
     opener = urllib.request.OpenerDirector()
     for handler in (
         urllib.request.ProxyHandler,
         urllib.request.UnknownHandler,
-        urllib.request.HTTPHandler,
-        urllib.request.HTTPSHandler,
+        _with_deadline(urllib.request.HTTPHandler),
+        _with_deadline(urllib.request.HTTPSHandler),
         urllib.request.HTTPDefaultErrorHandler,
         _RecordingRedirects,
         urllib.request.HTTPErrorProcessor,
@@ -105,14 +152,11 @@ def _ascii_url(url: str) -> str:
     return urllib.parse.quote(parts._replace(netloc=host, fragment="").geturl(), safe=punctuation)
 
 
-def _read(response: HTTPResponse, deadline: float) -> Reply:
-    """Read in pieces against one deadline, so that a trickling server cannot hold a task."""
+def _read(response: HTTPResponse) -> Reply:
     content_type, pieces = response.headers.get("Content-Type"), []
     try:
         while piece := response.read1(1 << 16):
             pieces.append(piece)
-            if time.monotonic() > deadline:
-                raise TimeoutError("timed out reading the body")
         if response.length:
             raise ConnectionError("the body ended before its declared length")
     except (OSError, HTTPException) as error:

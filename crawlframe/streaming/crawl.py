@@ -6,52 +6,71 @@ Each service writes only its own subfolder and reads the other's, so they can ru
 separate applications. The queues carry pointers; bodies stay in the fetcher's `pages`.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crawlframe.operators import discovery
-from crawlframe.operators.frontier import listed_urls, shallowest, unseen_increment
+from crawlframe.operators import discovery, events
+from crawlframe.operators.custom_parser import Parser
+from crawlframe.operators.frontier import listed_urls, shallowest
 from crawlframe.operators.outcomes import fetch_records
-from crawlframe.plans.state import OUTCOME
+from crawlframe.plans.state import OUTCOME, TABLES, together
 from crawlframe.plans.web import Web
-from crawlframe.sources.scratch import materialize, scratch_folder
+from crawlframe.sources.scratch import scratch_folder
 from crawlframe.sources.store import Store
+from crawlframe.streaming.events import once_each
 from crawlframe.streaming.runner import consume
 from crawlframe.streaming.services import FETCH_TABLES, PARSE_TABLES
 
+_EVENT_TABLES = {name: TABLES[name] for name in ("crawl_log", "queue_events")}
+# A claim check names the commit that holds its page.
+_CLAIM = f"{TABLES['claim_checks']}, commit_no int"
+_FETCHER_TABLES = {"outcomes": OUTCOME, **FETCH_TABLES, "claim_checks": _CLAIM, **_EVENT_TABLES}
+_PARSER_TABLES = {"offers": "url string, depth int", **PARSE_TABLES, **_EVENT_TABLES}
+
 
 class StreamingCrawl:
-    """The stored side of both services. The fetcher's `outcomes` are the visited set: one row per URL."""
+    """The stored side of both services. The fetcher's `outcomes` have one row per URL ever admitted."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         folder = folder or scratch_folder(spark)
-        self.fetcher = Store(spark, f"{folder}/fetcher", {"outcomes": OUTCOME, **FETCH_TABLES})
-        self.parser = Store(spark, f"{folder}/parser", {"offers": "url string, depth int", **PARSE_TABLES})
+        self.fetcher = Store(spark, f"{folder}/fetcher", _FETCHER_TABLES)
+        self.parser = Store(spark, f"{folder}/parser", _PARSER_TABLES)
+
+    def read(self, table: str) -> DataFrame:
+        """The rows that either service has stored in a table."""
+        stores = [(self.fetcher, _FETCHER_TABLES), (self.parser, _PARSER_TABLES)]
+        return reduce(DataFrame.union, [store.read(table) for store, tables in stores if table in tables])
 
     def start_fetcher(self, start_lists: DataFrame, web: Web, every: str | None = None) -> StreamingQuery:
-        """Admit and fetch what a stream of start lists and the parser offer."""
+        """Admit and fetch what a stream of start lists and the parser offer. The URLs seen are keyed state."""
 
-        def fetch(offers: DataFrame, label: str) -> None:
-            admitted = materialize(unseen_increment(shallowest(offers), self.fetcher.read("outcomes")))
-            outcomes = materialize(web.visit(admitted, label))
-            self.fetcher.commit(append=fetch_records(outcomes, web.responses(label)), label=label)
+        def fetch(admitted: DataFrame, label: str) -> None:
+            visits, page_ms = events.materialize_timed(web.visit(admitted, label))
+            pushes = {"queue_events": events.pushes(visits, "frontier", "finished_at")}
+            tables = together(fetch_records(visits), events.fetch_events(visits, page_ms), pushes)
+            tables["claim_checks"] = tables["claim_checks"].withColumn("commit_no", F.lit(self.fetcher.version()))
+            self.fetcher.commit(append=tables, label=label)
 
         offered = listed_urls(start_lists).unionByName(self.parser.read_stream("offers"))
-        return consume(offered, self.fetcher, "fetch", fetch, every)
+        return consume(once_each(offered, "url"), self.fetcher, "fetch", fetch, every, stateful=True)
 
-    def start_parser(self, cross_domain: bool = False, every: str | None = None) -> StreamingQuery:
-        """Parse the pages that the fetcher hands over and offer their link targets."""
+    def start_parser(
+        self, cross_domain: bool = False, every: str | None = None, parser: Parser | None = None
+    ) -> StreamingQuery:
+        """Parse the pages that the fetcher hands over, with `parser` if given, and offer their link targets."""
 
         def parse(claims: DataFrame, label: str) -> None:
-            # A page is as old as its claim check, so the scan can skip the files of earlier batches.
-            oldest_claim = claims.agg(F.min("saved_at")).scalar()
-            pages = self.fetcher.read("pages").where(F.col("saved_at") >= oldest_claim)
-            parsed = materialize(discovery.parse_claims(claims, pages, cross_domain, by="url"))
+            since, version = claims.selectExpr("coalesce(min(commit_no), 0)", "coalesce(max(commit_no) + 1, 0)").first()
+            pages = self.fetcher.read("pages", version, since)
+            parsed, page_ms = events.materialize_timed(discovery.parse_claims(claims, pages, cross_domain, "url", parser))
             tables = {
                 "offers": shallowest(parsed.selectExpr("explode(targets) AS url", "depth + 1 AS depth")),
                 "download_errors": discovery.download_errors(parsed),
-                "counts": discovery.parse_counts(parsed),
+                **discovery.parse_records(parsed),
+                **events.parse_events(parsed, page_ms),
             }
             self.parser.commit(append=tables, label=label)
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlframe.operators import discovery
-from crawlframe.operators.frontier import unseen_increment
+from crawlframe.operators.custom_parser import Parser
+from crawlframe.operators.frontier import unseen
 from crawlframe.operators.outcomes import fetch_records
 from crawlframe.operators.politeness import politeness_slots
 from crawlframe.operators.robots import apply_robots
@@ -19,20 +20,21 @@ from crawlframe.operators.skew import lookup
 from crawlframe.plans.state import OUTCOME, TABLES
 from crawlframe.plans.web import Web
 from crawlframe.sources.archive import PageArchive
+from crawlframe.sources.file_index import FileIndex
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.store import Store
+from crawlframe.sources.tables import spread
 from crawlframe.streaming.events import once_each
 from crawlframe.streaming.runner import consume
 
 FETCH_TABLES = {name: TABLES[name] for name in ("pages", "claim_checks", "dead_letters", "counts")}
-PARSE_TABLES = {name: TABLES[name] for name in ("download_errors", "counts")}
+PARSE_TABLES = {name: TABLES[name] for name in ("download_errors", "texts", "parse_errors", "counts")}
 
 
 class AdmitService(Store):
-    """Lets each offered URL into the table `queue` once, which thereby is also the set of URLs seen.
+    """Lets each offered URL into the table `queue` once.
 
-    Offers are aggregated before they are shuffled, which `dropDuplicates` on a stream would not do for a
-    URL that a third of all pages link to.
+    The URLs seen are the stream's keyed state, so a batch looks up its own URLs and reads no others.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -40,13 +42,17 @@ class AdmitService(Store):
 
     def start(self, offers: DataFrame, visited: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume `(candidate_id, url, depth)`; `visited` is what was seen before the stream began."""
+        seen_before = Store(self.spark, f"{self.folder}/seen_before", {"urls": "url string"})
+        seen_before.commit(append={"urls": visited}, label="import")
 
         def admit(batch: DataFrame, label: str) -> None:
-            best = batch.where("url != ''").groupBy("url").agg(F.expr("min(struct(depth, candidate_id)) AS offer"))
-            seen = visited.select("url").union(self.read("queue").select("url"))
-            self.commit(append={"queue": unseen_increment(best, seen).select("url", "offer.*")}, label=label)
+            # All of `visited` enters the state with the first batch, in which an offer can come ahead of it.
+            new = batch.where("is_offer") if self.version() else unseen(batch, seen_before.read("urls"))
+            self.commit(append={"queue": new}, label=label)
 
-        return consume(offers, self, "admit", admit, every)
+        offers = offers.where("url != ''").selectExpr("url", "candidate_id", "depth", "true AS is_offer")
+        sightings = offers.unionByName(seen_before.read_stream("urls"), allowMissingColumns=True)
+        return consume(once_each(sightings, "url"), self, "admit", admit, every, stateful=True)
 
 
 class PolitenessService(Store):
@@ -83,8 +89,9 @@ class FetchService(Store):
         """Consume `(item_id, url, depth)`. A URL that is queued twice gets two outcomes."""
 
         def fetch(batch: DataFrame, label: str) -> None:
-            outcomes = materialize(lookup(batch, web.visit(batch.select("url").distinct(), label), "url"))
-            self.commit(append=fetch_records(outcomes, web.responses(label)), label=label)
+            visits = materialize(web.visit(batch.select("url").distinct(), label))
+            outcomes = materialize(lookup(batch, visits.drop("body"), "url"))
+            self.commit(append=fetch_records(visits, outcomes), label=label)
 
         return consume(items.select("item_id", "url", "depth"), self, "fetch", fetch, every)
 
@@ -102,19 +109,23 @@ class ParseService(Store):
         read_archive: Callable[[], DataFrame],
         cross_domain: bool = False,
         every: str | None = None,
+        parser: Parser | None = None,
     ) -> StreamingQuery:
         """Consume `(claim_id, url, store_key, depth)`, each `claim_id` once.
 
-        `read_archive` is called for every batch, so that pages stored after the start are found.
+        `read_archive` is called for every batch, so that pages stored after the start are found. If it returns a
+        scan of Parquet files, a batch reads only those that hold its pages.
         """
+        index = FileIndex(self.spark, "store_key", f"{self.folder}/archive_index")
 
         def parse(batch: DataFrame, label: str) -> None:
-            parsed = materialize(discovery.parse_claims(batch, read_archive(), cross_domain))
+            writes = spread(index.narrow(read_archive(), batch))
+            parsed = materialize(discovery.parse_claims(batch, writes, cross_domain, parser=parser))
             links = parsed.selectExpr("claim_id", "explode(targets) AS url", "depth + 1 AS depth")
             tables = {
                 "children": links.groupBy(links.columns).agg(F.count("*").alias("n_links")),
                 "download_errors": discovery.download_errors(parsed),
-                "counts": discovery.parse_counts(parsed),
+                **discovery.parse_records(parsed),
             }
             self.commit(append=tables, label=label)
 

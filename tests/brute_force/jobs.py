@@ -160,6 +160,66 @@ def crawl_resume(t):
     return [(url, depth, t.outcome(url)[0], url in queued) for url, depth in (queued | found).items()]
 
 
+@job
+def crawl_with_parser(t):
+    queue, rows = [(url, 0) for url in t.seeds], {}
+    for url, depth in queue:
+        if url in rows:
+            continue
+        outcome, parse = t.outcome(url)[0], (None, None, None)
+        if outcome == "fetched":
+            html, parse = t.attempts_made(url)[-1].body.decode(errors="replace"), (True, None, None)
+            if "</html>" in html:
+                title, hrefs = re.search("(?s)<title>(.*?)</title>", html), re.findall('href="([^"]*)"', html)
+                parse = (False, title[1] if title else "", len(hrefs))
+                resolved = (urls.resolve(url, href) for href in hrefs)
+                queue += [(to, depth + 1) for to in resolved if to is not None and urls.host(to) == urls.host(url)]
+        rows[url] = (url, depth, outcome, *parse)
+    return rows.values()
+
+
+@job
+def record_crawl_events(t):
+    events = []
+    for url, *_ in crawl(t):
+        (outcome, status, *_), host = t.outcome(url), urls.host(url)
+        moves = ["frontier_push", "frontier_pop"]
+        if outcome != "invalid_url":
+            events.append(("robots", host, outcome != "robots_blocked", 0, 0))
+        if t.allows(url):
+            events.append(("fetch", host, outcome in ("fetched", "read_error"), status or 0, 0))
+            moves += ["parser_queue_push", "parser_queue_pop"] if outcome == "fetched" else ["dlq_push"]
+        if outcome == "fetched":
+            n_links = {"upload": 0, "download": 0, "parse": len(t.leads_to(url))}
+            events += [(op, host, True, 0, n) for op, n in n_links.items()]
+        events += [(move, "", True, 0, 0) for move in moves]
+    return [(*key, len(same), sum(e[4] for e in same)) for key, same in grouped(events, lambda e: e[:4]).items()]
+
+
+@job
+def refresh_archive(t):
+    known = {row.url for row in t.visited} | set(t.bodies)
+    for url, body in t.bodies.items():
+        (outcome, status, *_), n_captures, n_links = t.outcome(url), len(t.history[url]), 0
+        change = "unchanged" if outcome == "fetched" else "gone" if status in (404, 410) else "unknown"
+        if outcome == "fetched" and t.attempts_made(url)[-1].body != body:
+            change, body = "changed", t.attempts_made(url)[-1].body
+            n_captures, n_links = n_captures + 1, len(set(t.leads_to(url)) - known)
+        yield url, outcome, status, change, n_captures, sha256(body), n_links
+
+
+@job
+def publish_page_objects(t):
+    def is_safe(key: str) -> bool:
+        has_plain_names = all(name not in ("", ".", "..") and len(name.encode()) <= 255 for name in key.split("/"))
+        return has_plain_names and len(key.encode()) <= 1024 and not re.search(r"[\x00-\x1f\x7f]", key)
+
+    folders = {key[: slash.start()] for key in filter(is_safe, t.objects) for slash in re.finditer("/", key)}
+    for key, body in t.objects.items():
+        status = "unsafe_key" if not is_safe(key) else "is_folder" if key in folders else "published"
+        yield key, status, len(body), sha256(body)
+
+
 @job
 def discover_from_page_table(t):
     held = {page.url for page in t.pages}

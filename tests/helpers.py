@@ -44,10 +44,10 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     """The plan as text; after `collect`, as adaptive execution ran it."""
     with redirect_stdout(StringIO()) as text:
-        rows.explain()
+        rows.explain(mode=mode)
     return text.getvalue()
 
 

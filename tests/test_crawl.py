@@ -1,14 +1,16 @@
 """The batch jobs: what they store, and what happens when they are stopped or repeated."""
 
+from uuid import uuid4
+
 import pytest
 
 from crawlframe.operators.downloader import Client
-from crawlframe.plans import crawl, repair, stages
+from crawlframe.plans import crawl, refresh, repair, stages
 from crawlframe.plans.export import export_tables
 from crawlframe.plans.state import CrawlState
 from crawlframe.queries import linking, monitoring, parsing
 from crawlframe.sources.files import FileSystem
-from crawlframe.sources.http import InstantClock
+from crawlframe.sources.http import InstantClock, Reply, Request
 from tests.helpers import assert_same_rows, at, frame, rows_of
 from tests.sites import BODIES, FETCHED, HOME, OUTCOMES, LoggingTransport, captured_site
 
@@ -50,6 +52,53 @@ def test_a_crashed_or_paused_crawl_carries_on(spark, start_lists, tmp_path, monk
     assert_site_is_crawled(CrawlState(spark, folder))
 
 
+def test_each_wave_is_published_and_never_parsed_again(spark, start_lists, tmp_path, monkeypatch):
+    def parser(content: bytes) -> tuple[str, list[str]]:
+        (tmp_path / f"{uuid4().hex}.parsed").write_bytes(content)
+        return str(1 / content.count(b"<a")), [href.decode() for href in content.split(b"'")[1::2]]
+
+    state = CrawlState(spark, str(tmp_path / "state"))
+    crash_on_commit(monkeypatch, "commit-000000003")
+    with pytest.raises(OSError, match="crash"):
+        crawl.crawl(start_lists, captured_site(spark), state, parser=parser)
+    sizes = {"outcomes": 5, "pages": 3, "claim_checks": 3, "dead_letters": 1, "texts": 3, "crawl_log": 18}
+    assert {name: state.read(name).count() for name in sizes} == sizes
+
+    crawl.crawl(start_lists, captured_site(spark), CrawlState(spark, state.folder), parser=parser)
+    assert_site_is_crawled(state)
+    # Only `deep` belongs to the wave that crashed.
+    expected = sorted(BODIES[url] for url in [*FETCHED, f"{HOME}deep"])
+    assert sorted(path.read_bytes() for path in tmp_path.glob("*.parsed")) == expected
+    ((url, error),) = rows_of(state.read("parse_errors").select("url", "parse_error"))
+    assert url == f"{HOME}deep" and "ZeroDivisionError" in error
+    in_time = state.read("crawl_log").where(f"url = '{url}'").orderBy("ts").select("op", "ok")
+    assert rows_of(in_time) == [(op, op != "parse") for op in ("robots", "fetch", "upload", "download", "parse")]
+
+
+def test_a_slow_host_holds_up_no_other(spark):
+    def answer(request: Request) -> Reply:
+        if request.url.endswith("robots.txt"):
+            return Reply(200, b"User-agent: *\nCrawl-delay: 3600") if "slow" in request.url else Reply(404)
+        return Reply(200, b"<a href=/deep>" if request.url.endswith("/a") else b"<a href=/a><a href=/b>")
+
+    start_lists = frame(spark, "start_urls", [(1, "http://slow.test/,http://fast.test/")])
+    state, client = CrawlState(spark), Client(answer, InstantClock())
+    done = crawl.crawl_live(start_lists, client, state.folder, max_waves=3).groupBy("host").count()
+    assert_same_rows(done, [("fast.test", 4), ("slow.test", 1)])
+    assert_same_rows(state.read("frontier").select("url"), [("http://slow.test/a",), ("http://slow.test/b",)])
+
+
+def test_a_second_refresh_stores_and_queues_nothing(spark):
+    stored = {HOME: b"outdated", f"{HOME}next": BODIES[f"{HOME}next"], f"{HOME}gone": b"", f"{HOME}private": b""}
+    state = CrawlState(spark)
+    state.take_over(pages=frame(spark, "page_store", [(0, "key", url, at(10**10), body) for url, body in stored.items()]))
+    for change, n_new_links in [("changed", 1), ("unchanged", 0)]:
+        revisits = refresh.refresh_archive(captured_site(spark), state).select("change", "n_captures", "n_new_links")
+        assert_same_rows(revisits, [(change, 2, n_new_links), ("unchanged", 1, 0), ("gone", 1, 0), ("unknown", 1, 0)])
+    assert rows_of(state.read("frontier")) == rows_of(state.read("visited")) == [(f"{HOME}index.html", 1, "link")]
+    assert rows_of(state.read("gone_pages").select("url")) == [(f"{HOME}gone",)] and state.read("pages").count() == 5
+
+
 def test_the_stages_in_turn_make_the_same_crawl(spark, start_lists):
     web, state = captured_site(spark), CrawlState(spark)
     assert rows_of(stages.seed(start_lists, state)) == [(HOME, 0, 2, True)]
@@ -72,6 +121,7 @@ def test_repeating_a_stage_adds_nothing(spark):
     sizes = {"outcomes": 4, "pages": 1, "parser_queue": 1, "dead_letters": 1, "frontier": 2, "visited": 6}
     assert {name: state.read(name).count() for name in sizes} == sizes
     assert rows_of(state.read("download_errors")) == [("u", "lost", 0)]
+    assert rows_of(state.read("counts").where("counter = 'pages_parsed'").groupBy().sum("value")) == [(1,)]
     first, second = sorted(start for start, in rows_of(state.read("schedule").select("start_at")))
     assert (second - first).total_seconds() == 2
 
@@ -120,7 +170,11 @@ def test_the_reports_run_on_an_exported_live_crawl(spark, start_lists, tmp_path)
 
     export_tables(spark, folder, data_dir)
     assert rows_of(parsing.broken_links(spark, data_dir)) == [(HOME, f"{HOME}gone", 503, None, 1, True)]
-    assert rows_of(monitoring.politeness_audit(spark, data_dir)) == [("a.test", 2000, 5, 0, 0, 2000)]
+    assert rows_of(monitoring.politeness_audit(spark, data_dir)) == [("a.test", 2000, 6, 0, 0, 2000)]
+    assert rows_of(monitoring.robots_blocked(spark, data_dir)) == [("a.test", 7, 1, 1 / 7)]
+    assert rows_of(monitoring.parse_yield(spark, data_dir).groupBy().sum()) == [(4, 8, 1)]
+    backlog = monitoring.queue_wait_times(spark, data_dir).groupBy("queue_name").sum("n_entries", "n_waiting")
+    assert_same_rows(backlog, [("frontier", 6, 0), ("parser_queue", 4, 0), ("dlq", 2, 1)])
     assert rows_of(linking.host_graph(spark, data_dir)) == [("a.test", "b.test", 1, 1, False, 1, 1)]
     assert rows_of(parsing.orphan_pages(spark, data_dir)) == []
 

@@ -36,6 +36,24 @@ def test_delays_hold_across_retries_and_passes(spark, tmp_path, tiny_chunks):
     assert 1000 <= second[1] - first[1] < 1500 and 2000 <= third[1] - second[1] < 3000
 
 
+def test_backoff_delays_only_its_own_url_and_shallow_urls_go_first(spark):
+    wanted = frame(spark, f"{REQUESTS}, depth int", [(f"http://a.test/{n}", "a.test", 1000, -n) for n in range(100)])
+    attempts = fetch_urls(wanted, Client(lambda request: Reply(503), InstantClock()), Downloads(spark))
+    starts = rows_of(attempts.orderBy("start_ms").select("url", "attempt", "start_ms"))
+    assert len(starts) == 300 and starts[-1][2] < 305_000
+    assert [url for url, attempt, _ in starts if not attempt] == [f"http://a.test/{n}" for n in reversed(range(100))]
+
+
+def test_a_pass_is_bounded_in_time_and_the_rest_is_carried_over(spark, tmp_path):
+    wanted = [(url, "a.test", 1000) for url in BODIES] + [("http://slow.test/", "slow.test", 3_600_000)]
+    requests, downloads = frame(spark, REQUESTS, wanted), Downloads(spark)
+    client = Client(LoggingTransport(tmp_path), InstantClock())
+    assert fetch_urls(requests, client, downloads, "first", max_passes=1).count() == len(BODIES)
+    rest = fetch_urls(requests.where("host = 'slow.test'"), client, downloads, "second")
+    assert sorted(rows_of(rest.select("attempt", "start_ms"))) == [(n, n * 3_600_000) for n in range(3)]
+    assert len(client.transport.requests()) == len(BODIES) + 3 and downloads.is_empty("unsettled")
+
+
 def test_a_lost_worker_doubles_no_stored_attempt(spark):
     def dying(request: Request) -> Reply:
         if request.url.endswith("/9") and TaskContext.get().attemptNumber() == 0:
@@ -66,8 +84,12 @@ class CannedSocket:
     def sendall(self, data: bytes) -> None:
         self.sent += data
 
+    def settimeout(self, seconds: float) -> None:
+        assert seconds > 0
+
     def makefile(self, mode: str) -> io.BufferedReader:
-        return io.BufferedReader(io.BytesIO(self.answers.pop(0)))
+        answer = self.answers.pop(0)
+        return io.BufferedReader(io.BytesIO(answer) if isinstance(answer, bytes) else answer)
 
     def close(self) -> None:
         pass
@@ -101,6 +123,25 @@ def test_the_transport_reports_statuses_and_short_bodies(wire):
     assert get("http://a.test/") == Reply(200, error="the body ended before its declared length")
 
 
+class Trickle(io.BytesIO):
+    """An answer that arrives at a hundred bytes a second."""
+
+    def readinto(self, buffer: memoryview) -> int:
+        time.sleep(0.01)
+        return super().readinto(buffer[:1])
+
+
+def test_the_timeout_covers_headers_redirects_and_bodies(wire):
+    hop, request = b"HTTP/1.1 302 X\r\nLocation: /\r\n\r\n", Request("http://a.test/", 0, "bot/2", 0.8)
+    for answers in ([b"HTTP/1.1 200 OK\r\n" + b"X: y\r\n" * 90 + b"\r\n"], [hop] * 3 + [b"HTTP/1.1 200 OK\r\n\r\n"]):
+        wire.answers, started = list(map(Trickle, answers)), time.monotonic()
+        with pytest.raises(TimeoutError):
+            HttpTransport()(request)
+        assert time.monotonic() - started < 2
+    wire.answers = [Trickle(b"HTTP/1.1 200 OK\r\n\r\n" + b"x" * 500)]
+    assert HttpTransport()(request) == Reply(200, error="timed out")
+
+
 def test_the_transport_speaks_only_http(wire):
     wire.answers.append(b"HTTP/1.1 302 Found\r\nLocation: file:///etc/hosts\r\n\r\n")
     assert get("http://a.test/") == Reply(302)
