@@ -97,7 +97,8 @@ class Client:
         end_ms = self.clock.wait_until(start_ms)
         is_last = reply.status_code == 200 or number + 1 >= self.max_attempts
         retry_ms = None if is_last else end_ms + _backoff_ms(url, number)
-        return request | reply._asdict() | {"start_ms": start_ms, "duration_ms": end_ms - start_ms, "retry_ms": retry_ms}
+        timing = {"start_ms": start_ms, "duration_ms": end_ms - start_ms, "retry_ms": retry_ms}
+        return request | reply._asdict() | timing
 
 
 class _HostQueue:

@@ -39,10 +39,11 @@ def pops(rows: DataFrame, queue: str, at: str = _NOW) -> DataFrame:
 def fetch_events(outcomes: DataFrame, page_ms: int) -> dict[str, DataFrame]:
     """By table, the events of taking URLs off the frontier and on to the parser's queue or the dead letters."""
     asked = "coalesce(requested_at, finished_at)"
+    checked = f"{asked} - INTERVAL 1 MICROSECOND"
     log = _log(
         outcomes,
         "fetcher",
-        _event("robots", "outcome != 'invalid_url'", f"{asked} - INTERVAL 1 MICROSECOND", "outcome != 'robots_blocked'"),
+        _event("robots", "outcome != 'invalid_url'", checked, "outcome != 'robots_blocked'"),
         _event(
             *("fetch", "n_attempts > 0", asked, "outcome NOT IN ('fetch_failed', 'nil_body')", "coalesce(total_ms, 0)"),
             status_code="status_code",
@@ -81,8 +82,9 @@ def _event(
     error_type: str = "NULL",
     n_links: str = "NULL",
 ) -> str:
-    return f"""struct({happened} AS happened, '{op}' AS op, {ts} AS ts, {ok} AS ok, bigint({duration_ms}) AS duration_ms,
-        int({status_code}) AS status_code, string({error_type}) AS error_type, int({n_links}) AS n_links)"""
+    return f"""struct({happened} AS happened, '{op}' AS op, {ts} AS ts, {ok} AS ok,
+        bigint({duration_ms}) AS duration_ms, int({status_code}) AS status_code,
+        string({error_type}) AS error_type, int({n_links}) AS n_links)"""
 
 
 def _log(rows: DataFrame, node: str, *events: str) -> DataFrame:

@@ -98,7 +98,7 @@ def apply_robots(queue: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def _compiled_rule() -> str:
-    """SQL for a rule line as its literal `prefix`, the `pieces` after each `*`, the longest of those, and its `verdict`.
+    """SQL for a rule line as its literal `prefix`, the `pieces` after each `*`, their `longest`, and its `verdict`.
 
     A final `$` becomes `#`, which no rule can contain and which marks the end of a path. The smallest verdict has
     precedence: the longest rule, then `Allow`, then the earliest line.

@@ -104,7 +104,8 @@ def _wave(
     visits, page_ms = events.materialize_timed(visits)
     parsed = visits.where("outcome = 'fetched'").withColumnRenamed("finished_at", "saved_at")
     offers = shallowest(parsed.selectExpr("explode(targets) AS url", "depth + 1 AS depth"))
-    frontier = admitted = materialize(unseen_increment(offers, state.read("visited")).withColumn("origin", F.lit("link")))
+    admitted = materialize(unseen_increment(offers, state.read("visited")).withColumn("origin", F.lit("link")))
+    frontier = admitted
     if web.is_paced or due is not queue:
         waiting = unseen(queue, visits).join(offers.withColumnRenamed("depth", "offered"), "url", "left")
         frontier = admitted.union(waiting.selectExpr("url", "least(depth, offered) AS depth", "origin"))

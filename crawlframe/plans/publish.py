@@ -8,7 +8,8 @@ from crawlframe.sources.bucket import IS_UNSAFE_KEY, read_bucket, write_bucket
 from crawlframe.sources.scratch import materialize, scratch_scope
 from crawlframe.sources.store import Store
 
-_FOLDERS = "transform(slice(split(store_key, '/'), 2, 1024), (name, depth) -> substring_index(store_key, '/', depth + 1))"
+# The folders above a safe key, which has at most 1024 bytes.
+_FOLDERS = "transform(slice(split(store_key, '/'), 2, 1024), (name, n) -> substring_index(store_key, '/', n + 1))"
 
 
 def publish_objects(writes: DataFrame, bucket: str, quarantine_folder: str | None = None) -> DataFrame:

@@ -42,11 +42,12 @@ def fetch(web: Web, state: CrawlState, queue: DataFrame | None = None) -> None:
     added = {"schedule": politeness_slots(allowed, "ready_at", ["depth", "url"])}
     visits, page_ms = events.materialize_timed(web.visit(gated, state.next_step()))
     records = fetch_records(visits)
+    added["parser_queue"] = records["claim_checks"]
     if queue is not None:
         added["visited"] = unseen(gated, state.read("visited"))
         added["queue_events"] = events.pushes(visits, "frontier", "finished_at")
     state.commit(
-        append=together(records, {"parser_queue": records["claim_checks"]}, events.fetch_events(visits, page_ms), added),
+        append=together(records, events.fetch_events(visits, page_ms), added),
         clear=["frontier"] if queue is None else [],
     )
 

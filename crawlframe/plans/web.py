@@ -53,7 +53,11 @@ class CapturedWeb(Web):
     """
 
     def __init__(
-        self, responses: DataFrame, robots_files: DataFrame, user_agent: str = USER_AGENT, index: FileIndex | None = None
+        self,
+        responses: DataFrame,
+        robots_files: DataFrame,
+        user_agent: str = USER_AGENT,
+        index: FileIndex | None = None,
     ):
         self._responses = responses
         self._robots_files = robots_files
@@ -87,7 +91,8 @@ class LiveWeb(Web):
         requests = new_hosts.selectExpr("robots_url AS url", "host", f"{MIN_DELAY_MS}L AS delay_ms")
         fetch_urls(requests, replace(self._client, max_attempts=1), self._downloads, ROBOTS_BATCH)
         hosts = requestable(queue).select("host").distinct()
-        return host_policies(downloaded_robots(self._downloads).join(hosts, "host", "left_semi"), self._client.user_agent)
+        needed = downloaded_robots(self._downloads).join(hosts, "host", "left_semi")
+        return host_policies(needed, self._client.user_agent)
 
     def visit(self, queue: DataFrame, step: str, bodies: bool = True, promptly: bool = False) -> DataFrame:
         gated = materialize(self.gate(queue))

@@ -29,7 +29,9 @@ def publish_page_objects(spark: SparkSession, data_dir: str, folder: str | None
     """Publish the archive as one file per page under its plain key, setting aside keys that cannot be files."""
     folder = folder or scratch_folder(spark)
     objects = publish_objects(read_table(spark, data_dir, "page_store"), f"{folder}/bucket", f"{folder}/quarantine")
-    return objects.selectExpr("store_key", "status", "bigint(length(body)) AS n_bytes", "sha2(body, 256) AS body_sha256")
+    return objects.selectExpr(
+        "store_key", "status", "bigint(length(body)) AS n_bytes", "sha2(body, 256) AS body_sha256"
+    )
 
 
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:

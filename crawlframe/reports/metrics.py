@@ -21,9 +21,8 @@ def distinct_events(log: DataFrame, condition: str, *columns: str) -> DataFrame:
 
 def event_counts(log: DataFrame, queue_events: DataFrame) -> DataFrame:
     """Events and links found by `kind`, host, success and status. A kind is an operation, or a queue's push or pop."""
-    operations = distinct_events(
-        log, "true", "op AS kind", "coalesce(host, '') AS host", "ok", "coalesce(status_code, 0) AS status_code", "n_links"
-    )
+    details = ("coalesce(host, '') AS host", "ok", "coalesce(status_code, 0) AS status_code", "n_links")
+    operations = distinct_events(log, "true", "op AS kind", *details)
     moves = distinct_events(queue_events, "true", "concat(queue_name, if(delta > 0, '_push', '_pop')) AS kind")
     both = operations.union(moves.selectExpr("*", "'' AS host", "true AS ok", "0 AS status_code", "0 AS n_links"))
     return both.groupBy("kind", "host", "ok", "status_code").agg(

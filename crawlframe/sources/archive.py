@@ -10,6 +10,7 @@ _OBJECTS = (
     "store_key string, saved_at timestamp, generation int, put_id bigint, url string, body binary, "
     "first_generation int, n_writes bigint"
 )
+_WRITES = "store_key string, generation int, put_id bigint"
 
 
 def writes_of(responses: DataFrame) -> DataFrame:
@@ -31,14 +32,14 @@ class PageArchive(Store):
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder, {"objects": _OBJECTS, "writes": "store_key string, generation int, put_id bigint"})
+        super().__init__(spark, folder, {"objects": _OBJECTS, "writes": _WRITES})
 
     def upsert(self, writes: DataFrame, generation: int = 0, label: str | None = None) -> None:
         """Apply rows of `(put_id, store_key, url, saved_at, body)`. Copies and writes applied before do not count.
 
         A batch with a `label` is applied at most once, and is trusted to hold only new writes.
         """
-        writes = writes.selectExpr("*", f"{generation} AS generation", f"{generation} AS first_generation", "0 AS n_writes")
+        writes = writes.selectExpr("*", f"{generation} AS generation", "generation AS first_generation", "0 AS n_writes")
         new = writes.select("store_key", "generation", "put_id").distinct()
         if not label:
             new = new.join(self.read("writes").where(f"generation = {generation}"), new.columns, "left_anti")

@@ -113,9 +113,12 @@ class _TimedReader(io.RawIOBase):
 def _with_deadline(handler: type[urllib.request.AbstractHTTPHandler]) -> type[urllib.request.AbstractHTTPHandler]:
     class Timed(handler):
         def do_open(self, http_class, request, **options):
+            def respond(sock: socket, **settings) -> HTTPResponse:
+                return HTTPResponse(_TimedReader(sock, request.deadline), **settings)
+
             def connect(host: str, **settings) -> HTTPConnection:
                 connection = http_class(host, **settings)
-                connection.response_class = lambda sock, **how: HTTPResponse(_TimedReader(sock, request.deadline), **how)
+                connection.response_class = respond
                 return connection
 
             request.timeout = _time_left(request.deadline)

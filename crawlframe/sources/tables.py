@@ -65,13 +65,13 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that would leave most cores idle.
+    """Repartition a scan that would leave cores idle.
 
     HTML, JSON and URLs compress so well that a few megabytes of Parquet hold seconds of parsing. A table of
     any real size has enough splits and is never shuffled here.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

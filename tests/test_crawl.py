@@ -91,7 +91,8 @@ def test_a_slow_host_holds_up_no_other(spark):
 def test_a_second_refresh_stores_and_queues_nothing(spark):
     stored = {HOME: b"outdated", f"{HOME}next": BODIES[f"{HOME}next"], f"{HOME}gone": b"", f"{HOME}private": b""}
     state = CrawlState(spark)
-    state.take_over(pages=frame(spark, "page_store", [(0, "key", url, at(10**10), body) for url, body in stored.items()]))
+    from_a_fast_clock = [(0, "key", url, at(10**9), body) for url, body in stored.items()]
+    state.take_over(pages=frame(spark, "page_store", from_a_fast_clock))
     for change, n_new_links in [("changed", 1), ("unchanged", 0)]:
         revisits = refresh.refresh_archive(captured_site(spark), state).select("change", "n_captures", "n_new_links")
         assert_same_rows(revisits, [(change, 2, n_new_links), ("unchanged", 1, 0), ("gone", 1, 0), ("unknown", 1, 0)])

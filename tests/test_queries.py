@@ -12,7 +12,8 @@ from crawlframe.queries.sql import statements
 from tests.brute_force.jobs import EXPECTED
 from tests.brute_force.laws import LAWS
 from tests.brute_force.tables import Tables
-from tests.helpers import assert_same_rows, rows_of, run_sql, write_tables
+from tests.columns import COLUMNS
+from tests.helpers import arrow_table, assert_same_rows, rows_of, run_sql, write_tables
 from tests.odd_tables import write_odd_tables
 
 JOBS, SQL = catalog(), statements()
@@ -59,8 +60,12 @@ def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
         pool.shutdown(cancel_futures=True)
 
 
+def described(table: pa.Table) -> list[str]:
+    return [f"{field.name} {field.type}".replace(" not null", "") for field in table.schema]
+
+
 def test_every_job_has_one_check():
-    assert sorted([*SQL, *EXPECTED, *LAWS]) == sorted(JOBS)
+    assert sorted([*SQL, *EXPECTED, *LAWS]) == sorted(JOBS) == sorted(COLUMNS)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -68,6 +73,7 @@ def test_every_job_has_one_check():
 def test_job_result(data, name, results, folders, tables):
     result = results[data, name].result()
     assert (result.num_rows == 0) == (data == "empty")
+    assert described(result) == described(arrow_table(COLUMNS[name], []))
     if name in SQL:
         expected = run_sql(SQL[name], folders[data])
         assert result.column_names == expected.column_names
