@@ -1,10 +1,14 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All but
 the last return the columns that they were given. Nulls, ties and repeated rows are treated as each stage's
 operator describes, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from crawlframe.llm.line_dedup import remove_repeated_lines
 from crawlframe.llm.quality import judge_documents
 from crawlframe.llm.simhash import drop_near_duplicates
 from crawlframe.llm.tables import read_corpus_table
+from crawlframe.session import build_session
 from crawlframe.sources.scratch import materialize, scratch_scope
 from crawlframe.sources.tables import spread
 
@@ -69,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = materialize(stage(spark, spread(docs), sf_dir), lasting=True)
     return docs
+
+
+def main() -> None:
+    arguments = argparse.ArgumentParser(description="Turn a table of documents into training tokens.")
+    arguments.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    arguments.add_argument("output", help="new folder for the result, as Parquet")
+    options = arguments.parse_args()
+    run(build_session("corpus_pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

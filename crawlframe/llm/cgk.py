@@ -18,7 +18,8 @@ PADDING = np.uint64(0)
 
 _KEYS_PER_WALK = 4
 _SAMPLES_PER_KEY = 4
-_WALK_COUNTS = (1, 2, 4, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
+_WALKS_PER_DRAW = 4
+_MOST_DRAWS = 64
 _TRIALS = 400
 _COORDINATES_AT_ONCE = 1 << 20
 
@@ -52,10 +53,14 @@ class Walks:
         originals = _odd(random, (_TRIALS, length + max_edits))
         copies = _edited(originals, length, max_edits, random)
         needed = min(1.0, recall + 2 * math.sqrt(recall * (1 - recall) / _TRIALS))
-        for n_walks in _WALK_COUNTS:
-            walks = cls.draw(length, n_walks, random)
-            if (walks.keys(originals[:, :length]) == walks.keys(copies[:, :length])).any(axis=1).mean() >= needed:
-                return walks
+        draws, missed = [], np.arange(_TRIALS)
+        for _ in range(_MOST_DRAWS):
+            walks = cls.draw(length, _WALKS_PER_DRAW, random)
+            draws.append((walks.coins, walks.sampled, walks.weights))
+            missed = missed[(walks.keys(originals[missed, :length]) != walks.keys(copies[missed, :length])).all(axis=1)]
+            if 1 - len(missed) / _TRIALS >= needed:
+                coins, sampled, weights = zip(*draws)
+                return cls(np.hstack(coins), np.vstack(sampled), np.vstack(weights))
         raise ValueError(f"recall {recall} is out of reach for {max_edits} edits in {length} symbols")
 
     def embed(self, sequences: np.ndarray) -> np.ndarray:

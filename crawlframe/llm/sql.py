@@ -22,7 +22,8 @@ by_word AS (
 ),
 measured AS (
     SELECT doc_id, nullif(source, '') AS source,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
+        [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
         coalesce(n_words, 0) AS n_words,
         coalesce(word_chars, 0)::BIGINT AS word_chars,
         len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,

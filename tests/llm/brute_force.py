@@ -96,7 +96,8 @@ def without_repeated_lines(docs: list[tuple], max_edits: int = 2, min_chars: int
     for doc_id, text in sorted(docs):
         lines = (text or "").split("\n")
         removed = [number for number, line in enumerate(lines) if words_of(line) and repeats(line)]
-        results.append((doc_id, text and "\n".join(line for no, line in enumerate(lines) if no not in removed), removed))
+        kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
+        results.append((doc_id, text and kept, removed))
     return results
 
 

@@ -39,4 +39,5 @@ def test_encoding_and_decoding_a_table(spark, tokenizer):
 def test_decoding_gives_raw_bytes_or_null(spark, tokenizer):
     half_a_character = [plain_encoding().encode_single_token(b"\xc3")]
     expected = [(half_a_character, b"\xc3"), ([], b""), (None, None), ([1, None], None), ([-1], None), ([10**6], None)]
-    assert_same_rows(bpe.decode(frame(spark, "token_ids array<int>", [row[:1] for row in expected]), tokenizer), expected)
+    id_lists = frame(spark, "token_ids array<int>", [row[:1] for row in expected])
+    assert_same_rows(bpe.decode(id_lists, tokenizer), expected)

@@ -27,13 +27,14 @@ def test_typed_parts_become_ordered_placeholders(spark):
         '<turn role="assistant">See<document 3><image 4>.</turn>\n<turn role="user"></turn>\n'
     )
     assert [text[start : start + length] for start, length in spans] == ["See", "."]
-    assert [(it.uri, it.n_tokens) for it in attachments] == [("a.png", 1024), ("b.wav", 75), ("c.pdf", 3072), (None, 256)]
+    expanded = [(it.uri, it.n_tokens) for it in attachments]
+    assert expanded == [("a.png", 1024), ("b.wav", 75), ("c.pdf", 3072), (None, 256)]
     assert all(text.startswith(f"<{it.type} {it.number}>", it.start) for it in attachments) and n_tokens == 4427
 
 
 def test_any_text_and_role_can_be_read_back(spark):
     rng = random.Random(0)
-    pieces = ["<", "\\", "</turn>\n", '<turn role="', '">', "<image 1>", "/", "turn", "\n", "😀", "﻿", "%+ ", "a"]
+    pieces = ["<", "\\", "</turn>\n", '<turn role="', '">', "<image 1>", "/", "turn", "\n", "😀", "\ufeff", "%+ ", "a"]
 
     def hostile() -> str:
         return "".join(rng.choices(pieces, k=rng.randrange(8)))

@@ -32,7 +32,7 @@ def test_base_rules_pass_at_their_thresholds(spark):
 def test_a_large_bad_host_is_rejected_and_a_small_one_is_not(spark):
     junk = " | ".join(prose(0, 60).split())
     hosts = {f"good{n}.test": (20, 1 + n % 3) for n in range(60)} | {"spam.test": (200, 160), "tiny.test": (2, 2)}
-    rows = [(n, junk if n < n_bad else prose(n, 60), host) for host, (size, n_bad) in hosts.items() for n in range(size)]
+    rows = [(n, junk if n < bad else prose(n, 60), host) for host, (size, bad) in hosts.items() for n in range(size)]
     rows += [(None, prose(0, 60), "HTTPS://user@www.Spam.test:8080/page"), *[(7, junk, "")] * 50]
     judged = judge_documents(frame(spark, SOURCED, rows))
     assert_same_rows(judged.select("source", "kept"), [(host, "spam" not in host.lower()) for *_, host in rows])

@@ -56,7 +56,8 @@ def test_deduplicated_lines(spark, data_dir):
 
 
 def test_benchmark_contamination(spark, data_dir):
-    texts, items = dict(table(data_dir, "documents", "doc_id", "text")), dict(table(data_dir, "benchmark", "item_id", "text"))
+    texts = dict(table(data_dir, "documents", "doc_id", "text"))
+    items = dict(table(data_dir, "benchmark", "item_id", "text"))
     report = queries.benchmark_contamination(spark, data_dir).collect()
     flagged = {row.doc_id: items[row.item_id] for row in report if row.contaminated}
     verbatim = {doc_id for doc_id, text in texts.items() if any(item in text for item in items.values())}
@@ -76,7 +77,8 @@ def test_main_texts(spark, data_dir):
 
 
 def test_languages(spark, data_dir):
-    labels, predicted = dict(table(data_dir, "documents", "doc_id", "lang")), queries.languages(spark, data_dir).collect()
+    labels = dict(table(data_dir, "documents", "doc_id", "lang"))
+    predicted = queries.languages(spark, data_dir).collect()
     is_right = [row.lang_pred == labels[row.doc_id] for row in predicted if row.held_out]
     assert len(predicted) == len(labels) and 0.2 < len(is_right) / len(labels) < 0.3
     assert sum(is_right) >= 0.98 * len(is_right)

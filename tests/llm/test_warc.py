@@ -51,8 +51,9 @@ def test_payloads_survive_and_copies_become_revisits(spark, tmp_path):
     huge = bytes(range(256)) * 20_000
     first = [version_block(1), record(1, "http://a.test/late", HEAD + LOOKALIKE, "20010101000000")]
     first += [record(1, "http://a.test/empty", HEAD)] * 2
-    second = [version_block(2), record(2, "http://a.test/early", HEAD + LOOKALIKE), record(2, "http://b.test/", HEAD + huge)]
-    files = {"a.arc": b"".join(first), "sub folder/b%20.arc.gz": b"".join(map(gzip.compress, second)), "notes.txt": b"?"}
+    second = [version_block(2), record(2, "http://a.test/early", HEAD + LOOKALIKE)]
+    second += [record(2, "http://b.test/", HEAD + huge)]
+    files = {"a.arc": b"".join(first), "sub folder/b%20.arc.gz": b"".join(map(gzip.compress, second)), "c.txt": b"?"}
     assert convert(spark, tmp_path, files) == [("a.arc", 4, 2, 0, 0), ("sub folder/b%20.arc.gz", 3, 0, 0, 0)]
 
     records = read_warc_files(spark, str(tmp_path / "warc"))
