@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from crawlframe.llm.batches import Words, merged, run_hashes, sliced, utf8_bytes
 from crawlframe.llm.frames import DOCUMENT_KEY, prompt_shuffle_cleanup
 from crawlframe.operators.skew import lookup, task_count
-from crawlframe.sources.scratch import materialize, materialize_measuring
+from crawlframe.sources.scratch import materialize, materialize_measuring, release
 
 # About half a megabyte of text. An automaton takes some 80 bytes for each byte of its passages.
 _ANCHORS_PER_SHARD = 12_000
@@ -59,6 +59,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
         n_shards = max(math.ceil(measured["n_anchors"] / _ANCHORS_PER_SHARD), 8 * task_count(spark))
         shard = f"int(pmod(doc, {n_shards})) AS shard"
         stretches = _stretches(texts, anchors, window_words).selectExpr("*", shard)
+        release(anchors)
         passages = materialize(_recurring_passages(stretches, window_words))
 
     others = [name for name in docs.columns if name.lower() not in StructType.fromDDL(_RESULT).names]
@@ -78,8 +79,11 @@ def _stretches(texts: DataFrame, anchors: DataFrame, window_words: int) -> DataF
     cut = lookup(texts, materialize(marks), "doc").mapInArrow(
         partial(_cut_stretches, window_words), "doc_rank bigint, doc bigint, start bigint, text string"
     )
-    in_order = materialize(cut).orderBy(*_ORDER)
-    return materialize(in_order.withColumn("place", F.shiftleft(F.monotonically_increasing_id(), _OFFSET_BITS)))
+    cut = materialize(cut)
+    place = F.shiftleft(F.monotonically_increasing_id(), _OFFSET_BITS)
+    stretches = materialize(cut.orderBy(*_ORDER).withColumn("place", place))
+    release(cut)
+    return stretches
 
 
 def _recurring_passages(stretches: DataFrame, window_words: int) -> DataFrame:
@@ -88,7 +92,8 @@ def _recurring_passages(stretches: DataFrame, window_words: int) -> DataFrame:
         partial(_windows, window_words), "fingerprint bigint, place bigint, shard int"
     )
     counted = windows.groupBy("fingerprint").agg(F.min("place").alias("first"), F.count("*").alias("count"))
-    repeats = lookup(windows, counted.where("count > 1").drop("count"), "fingerprint").where("place > first")
+    recurring = materialize(counted.where("count > 1").drop("count"))
+    repeats = lookup(windows, recurring, "fingerprint").where("place > first")
     runs = (
         repeats.drop("fingerprint")
         .repartition(F.shiftright("place", _OFFSET_BITS))
