@@ -77,6 +77,7 @@ def format_conversations(
     parts: Column | str = "parts",
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
+    turns_per_row: int | None = None,
 ) -> DataFrame:
     """`(conv_id, text, loss_spans, attachments, attachment_tokens)` from rows of `conv_id`, `turn` and `role`.
 
@@ -84,12 +85,16 @@ def format_conversations(
     points from 0, of the texts of `trained_role`. `attachments` are `(number, type, uri, start, n_tokens)`.
 
     Turns are ordered by `turn` with nulls last, ties by role and content; repeated rows are repeated turns. A
-    null role, text or list of parts is empty. Rows with a null `conv_id` form one conversation. Nothing is cut,
-    and as a conversation becomes one string, it has to fit in one row.
+    null role, text or list of parts is empty. Rows with a null `conv_id` form one conversation.
+
+    Nothing is cut, so a conversation has to fit in one string. Where one may be endless, `turns_per_row` spreads
+    it over rows and tasks: each `segment` holds that range of turn numbers and is formatted on its own.
     """
-    conversation = Window.partitionBy("conv_id")
-    visited = turns.select(
-        "conv_id",
+    segment = {"segment": F.expr(f"turn DIV {turns_per_row}")} if turns_per_row else {}
+    keys = ["conv_id", *segment]
+    conversation = Window.partitionBy(keys)
+    visited = turns.withColumns(segment).select(
+        *keys,
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce(F.transform(parts, visitor.visit), F.array()).alias("pieces"),
@@ -100,8 +105,8 @@ def format_conversations(
     so_far = conversation.orderBy("turn_no", "piece_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_attachment = F.col("type").isin(*_ATTACHMENT_TYPES)
     placed = (
-        visited.select("conv_id", "turn_no", "role", F.posexplode(framed).alias("piece_no", "piece"))
-        .select("conv_id", "turn_no", "piece_no", "role", "piece.*")
+        visited.select(*keys, "turn_no", "role", F.posexplode(framed).alias("piece_no", "piece"))
+        .select(*keys, "turn_no", "piece_no", "role", "piece.*")
         .withColumn("number", F.count_if(is_attachment).over(so_far))
         .withColumn("text", F.coalesce("text", F.format_string("<%s %d>", "type", "number")))
         .withColumn("length", F.length("text"))
@@ -111,7 +116,7 @@ def format_conversations(
     def in_order(wanted: Column, *fields: str) -> Column:
         return F.sort_array(F.collect_list(F.when(wanted & (F.col("length") > 0), F.struct(*fields))))
 
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(keys).agg(
         F.array_join(in_order(F.lit(True), "start", "text")["text"], "").alias("text"),
         in_order((F.col("type") == "text") & (F.col("role") == trained_role), "start", "length").alias("loss_spans"),
         in_order(is_attachment, "number", "type", "uri", "start", "n_tokens").alias("attachments"),

@@ -52,6 +52,13 @@ def test_any_text_and_role_can_be_read_back(spark):
         assert loss == "".join(text for role, text in talks[number] if role == "assistant")
 
 
+def test_an_endless_conversation_can_be_spread_over_rows(spark):
+    turns = spark.range(1000).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
+    whole = chat.format_conversations(turns, chat.text_parts("text")).first().text
+    segments = chat.format_conversations(turns, chat.text_parts("text"), turns_per_row=300).orderBy("segment").collect()
+    assert len(segments) == 4 and "".join(segment.text for segment in segments) == whole
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     rows += [(1, 0, None, None), (None, 0, "assistant", None), (None, 1, "assistant", "x")]
