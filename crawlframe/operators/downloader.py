@@ -139,12 +139,13 @@ class Downloads(Store):
 
     def add(self, made: DataFrame, batch: str) -> None:
         """Store a written table of the attempts of one pass."""
-        attempts, settled = made.union(self.read("unsettled")), made.where("retry_ms IS NULL").select("url")
+        last, failed = made.where("retry_ms IS NULL"), made.where("retry_ms IS NOT NULL").union(self.read("unsettled"))
+        settled = last.union(failed.join(last, "url", "left_semi"))
         hosts = self.read("hosts").union(made.selectExpr("host", "start_ms + delay_ms"))
         self.commit(
-            append={"attempts": attempts.join(settled, "url", "left_semi").withColumn("batch", F.lit(batch))},
+            append={"attempts": settled.withColumn("batch", F.lit(batch))},
             replace={
-                "unsettled": unseen(attempts.where("retry_ms IS NOT NULL"), settled),
+                "unsettled": unseen(failed, last),
                 "hosts": hosts.groupBy("host").agg(F.max("free_ms").alias("free_ms")),
             },
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import markup, urls
-from crawlframe.operators.addresses import requestable
+from crawlframe.operators.addresses import hosted
 from crawlframe.operators.downloader import Client, Downloads, fetch_urls
 from crawlframe.operators.outcomes import classify_outcomes, settled_answers
 from crawlframe.operators.robots import MIN_DELAY_MS, USER_AGENT, apply_robots, host_policies, robots_targets
@@ -90,8 +90,7 @@ class LiveWeb(Web):
         new_hosts = robots_targets(queue, downloaded_robots(self._downloads), position="url")
         requests = new_hosts.selectExpr("robots_url AS url", "host", f"{MIN_DELAY_MS}L AS delay_ms")
         fetch_urls(requests, replace(self._client, max_attempts=1), self._downloads, ROBOTS_BATCH)
-        hosts = requestable(queue).select("host").distinct()
-        needed = downloaded_robots(self._downloads).join(hosts, "host", "left_semi")
+        needed = sieve(downloaded_robots(self._downloads), hosted(queue), "host")
         return host_policies(needed, self._client.user_agent)
 
     def visit(self, queue: DataFrame, step: str, bodies: bool = True, promptly: bool = False) -> DataFrame:
