@@ -39,7 +39,9 @@ class PageArchive(Store):
 
         A batch with a `label` is applied at most once, and is trusted to hold only new writes.
         """
-        writes = writes.selectExpr("*", f"{generation} AS generation", "generation AS first_generation", "0 AS n_writes")
+        writes = writes.selectExpr(
+            "*", f"{generation} AS generation", f"{generation} AS first_generation", "1L AS n_writes"
+        )
         new = writes.select("store_key", "generation", "put_id").distinct()
         if not label:
             new = new.join(self.read("writes").where(f"generation = {generation}"), new.columns, "left_anti")

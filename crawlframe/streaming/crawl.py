@@ -65,7 +65,8 @@ class StreamingCrawl:
         def parse(claims: DataFrame, label: str) -> None:
             since, version = claims.selectExpr("coalesce(min(commit_no), 0)", "coalesce(max(commit_no) + 1, 0)").first()
             pages = self.fetcher.read("pages", version, since)
-            parsed, page_ms = events.materialize_timed(discovery.parse_claims(claims, pages, cross_domain, "url", parser))
+            parsed = discovery.parse_claims(claims, pages, cross_domain, "url", parser)
+            parsed, page_ms = events.materialize_timed(parsed)
             tables = {
                 "offers": shallowest(parsed.selectExpr("explode(targets) AS url", "depth + 1 AS depth")),
                 "download_errors": discovery.download_errors(parsed),

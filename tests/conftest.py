@@ -1,7 +1,13 @@
-"""Sessions and data folders shared by all tests."""
+"""Sessions and data folders shared by all tests.
 
+On tables this small a test mostly waits for Spark's planner. So the Spark tests that need only the fixtures in
+`HARMLESS`, and therefore patch nothing, come first and run several at a time, each in a session of its own.
+"""
+
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,6 +24,8 @@ pytest.register_assert_rewrite("tests.helpers", "tests.brute_force.laws")
 # Thousands of tiny jobs never run long enough for the optimizing compiler to pay off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
+HARMLESS = {"spark", "tmp_path", "sample_dir"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -45,3 +53,43 @@ def tiny_chunks(spark: SparkSession) -> Iterator[None]:
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    """Tables that are small enough for brute force."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def side_by_side(spark, tmp_path_factory, request) -> Iterator[dict[pytest.Item, Future]]:
+    """The runs of all selected tests that use this fixture."""
+
+    def arguments(item: pytest.Function) -> dict:
+        own = {"spark": spark.newSession(), "tmp_path": tmp_path_factory.mktemp("test"), **parameters(item)}
+        names = inspect.signature(item.function).parameters
+        return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+
+    selected = [item for item in request.session.items if "side_by_side" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {item: pool.submit(item.function, **arguments(item)) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+def parameters(item: pytest.Function) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    for item in items:
+        fixtures = set(inspect.signature(item.function).parameters) - set(parameters(item))
+        if "spark" in fixtures and fixtures <= HARMLESS and Path(__file__).parent in item.path.parents:
+            item.fixturenames.append("side_by_side")
+    items.sort(key=lambda item: "side_by_side" not in item.fixturenames)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if "side_by_side" not in pyfuncitem.fixturenames:
+        return None
+    pyfuncitem.funcargs["side_by_side"][pyfuncitem].result()
+    return True

@@ -15,8 +15,7 @@ from tests.helpers import assert_same_rows, at, frame, rows_of
 from tests.sites import BODIES, FETCHED, HOME, OUTCOMES, LoggingTransport, captured_site
 
 
-@pytest.fixture
-def start_lists(spark):
+def seeds(spark):
     return frame(spark, "start_urls", [(1, f"{HOME},,{HOME}"), (2, None)])
 
 
@@ -42,17 +41,17 @@ def assert_site_is_crawled(state: CrawlState) -> None:
     assert_same_rows(state.read("dead_letters").select("url", "depth"), [(f"{HOME}gone", 1)])
 
 
-def test_a_crashed_or_paused_crawl_carries_on(spark, start_lists, tmp_path, monkeypatch):
+def test_a_crashed_or_paused_crawl_carries_on(spark, tmp_path, monkeypatch):
     web, folder = captured_site(spark), str(tmp_path / "state")
-    assert crawl.crawl(start_lists, web, CrawlState(spark, folder), max_waves=1).count() == 1
+    assert crawl.crawl(seeds(spark), web, CrawlState(spark, folder), max_waves=1).count() == 1
     crash_on_commit(monkeypatch, f"commit-{CrawlState(spark, folder).version() + 1:09d}")
     with pytest.raises(OSError, match="crash"):
         crawl.resume(web, CrawlState(spark, folder))
-    crawl.crawl(start_lists, web, CrawlState(spark, folder))
+    crawl.crawl(seeds(spark), web, CrawlState(spark, folder))
     assert_site_is_crawled(CrawlState(spark, folder))
 
 
-def test_each_wave_is_published_and_never_parsed_again(spark, start_lists, tmp_path, monkeypatch):
+def test_each_wave_is_published_and_never_parsed_again(spark, tmp_path, monkeypatch):
     def parser(content: bytes) -> tuple[str, list[str]]:
         (tmp_path / f"{uuid4().hex}.parsed").write_bytes(content)
         return str(1 / content.count(b"<a")), [href.decode() for href in content.split(b"'")[1::2]]
@@ -60,11 +59,11 @@ def test_each_wave_is_published_and_never_parsed_again(spark, start_lists, tmp_p
     state = CrawlState(spark, str(tmp_path / "state"))
     crash_on_commit(monkeypatch, "commit-000000003")
     with pytest.raises(OSError, match="crash"):
-        crawl.crawl(start_lists, captured_site(spark), state, parser=parser)
+        crawl.crawl(seeds(spark), captured_site(spark), state, parser=parser)
     sizes = {"outcomes": 5, "pages": 3, "claim_checks": 3, "dead_letters": 1, "texts": 3, "crawl_log": 18}
     assert {name: state.read(name).count() for name in sizes} == sizes
 
-    crawl.crawl(start_lists, captured_site(spark), CrawlState(spark, state.folder), parser=parser)
+    crawl.crawl(seeds(spark), captured_site(spark), CrawlState(spark, state.folder), parser=parser)
     assert_site_is_crawled(state)
     # Only `deep` belongs to the wave that crashed.
     expected = sorted(BODIES[url] for url in [*FETCHED, f"{HOME}deep"])
@@ -100,10 +99,10 @@ def test_a_second_refresh_stores_and_queues_nothing(spark):
     assert rows_of(state.read("gone_pages").select("url")) == [(f"{HOME}gone",)] and state.read("pages").count() == 5
 
 
-def test_the_stages_in_turn_make_the_same_crawl(spark, start_lists):
+def test_the_stages_in_turn_make_the_same_crawl(spark):
     web, state = captured_site(spark), CrawlState(spark)
-    assert rows_of(stages.seed(start_lists, state)) == [(HOME, 0, 2, True)]
-    assert rows_of(stages.seed(start_lists, state)) == [(HOME, 0, 2, False)]
+    assert rows_of(stages.seed(seeds(spark), state)) == [(HOME, 0, 2, True)]
+    assert rows_of(stages.seed(seeds(spark), state)) == [(HOME, 0, 2, False)]
     while not state.is_empty("frontier"):
         stages.fetch(web, state)
         stages.parse(state)
@@ -149,24 +148,24 @@ def test_tables_can_be_taken_over_one_after_another(spark):
     assert state.read("parser_queue").count() == 1
 
 
-def test_a_live_crawl_repeats_no_request_after_a_crash(spark, start_lists, tmp_path, monkeypatch):
+def test_a_live_crawl_repeats_no_request_after_a_crash(spark, tmp_path, monkeypatch):
     transport, folder = LoggingTransport(tmp_path), str(tmp_path / "state")
     client = Client(transport, InstantClock())
     crash_on_commit(monkeypatch, "state/commit-000000002")
     with pytest.raises(OSError, match="crash"):
-        crawl.crawl_live(start_lists, client, folder)
-    crawl.crawl_live(start_lists, client, folder)
+        crawl.crawl_live(seeds(spark), client, folder)
+    crawl.crawl_live(seeds(spark), client, folder)
     assert_site_is_crawled(CrawlState(spark, folder))
     expected = [(url, 0) for url in (*FETCHED, f"{HOME}robots.txt")] + [(f"{HOME}gone", n) for n in range(3)]
     assert [request[:2] for request in transport.requests()] == sorted(expected)
 
 
-def test_the_reports_run_on_an_exported_live_crawl(spark, start_lists, tmp_path):
+def test_the_reports_run_on_an_exported_live_crawl(spark, tmp_path):
     folder, data_dir = str(tmp_path / "state"), str(tmp_path / "tables")
     client = Client(LoggingTransport(tmp_path), InstantClock())
-    crawl.crawl_live(start_lists, client, folder)
+    crawl.crawl_live(seeds(spark), client, folder)
     assert repair.replay_dead_letters(CrawlState(spark, folder)).count() == 1
-    assert crawl.crawl_live(start_lists, client, folder).where(f"url = '{HOME}gone'").count() == 2
+    assert crawl.crawl_live(seeds(spark), client, folder).where(f"url = '{HOME}gone'").count() == 2
     assert sum(request.url == f"{HOME}gone" for request in client.transport.requests()) == 6
 
     export_tables(spark, folder, data_dir)
