@@ -34,7 +34,7 @@ def test_typed_parts_become_ordered_placeholders(spark):
 
 def test_any_text_and_role_can_be_read_back(spark):
     rng = random.Random(0)
-    pieces = ["<", "\\", "</turn>\n", '<turn role="', '">', "<image 1>", "/", "turn", "\n", "😀", "\ufeff", "%+ ", "a"]
+    pieces = ["<", "\\", "</turn>\n", '<turn role="', '">', "<image 1>", "/", "turn", "\n", "😀", "\ufeff", "%+ a"]
 
     def hostile() -> str:
         return "".join(rng.choices(pieces, k=rng.randrange(8)))

@@ -15,18 +15,13 @@ from tests.helpers import assert_same_rows, rows_of
 from tests.llm import brute_force
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def table(sample_dir: str, name: str, *columns: str) -> list[tuple]:
+    return rows_of(pq.read_table(f"{sample_dir}/{name}.parquet", columns=list(columns)))
 
 
-def table(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return rows_of(pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)))
-
-
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, sample_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS SELECT * FROM '{data_dir}/documents.parquet'")
+        database.execute(f"CREATE VIEW documents AS SELECT * FROM '{sample_dir}/documents.parquet'")
         return pa.table(database.sql(statement))
 
 
@@ -39,26 +34,27 @@ def digest(text: str) -> str:
     [(queries.host_quality, sql.HOST_QUALITY_SQL), (queries.deduplicated_passages, sql.DEDUPLICATED_PASSAGES_SQL)],
     ids=["host_quality", "deduplicated_passages"],
 )
-def test_jobs_that_sql_can_state(spark, data_dir, job, statement):
-    result, expected = job(spark, data_dir).toArrow(), run_sql(statement, data_dir)
+def test_jobs_that_sql_can_state(spark, sample_dir, job, statement):
+    result, expected = job(spark, sample_dir).toArrow(), run_sql(statement, sample_dir)
     assert (result.column_names, result.schema.types) == (expected.column_names, expected.schema.types)
     assert_same_rows(result, rows_of(expected))
 
 
-def test_simhash_groups(spark, data_dir):
-    groups = brute_force.simhash_groups(table(data_dir, "documents", "doc_id", "text"))
-    assert_same_rows(queries.simhash_groups(spark, data_dir), [(n, f"{bits:016x}", group) for n, bits, group in groups])
+def test_simhash_groups(spark, sample_dir):
+    groups = brute_force.simhash_groups(table(sample_dir, "documents", "doc_id", "text"))
+    expected = [(doc_id, f"{bits:016x}", group) for doc_id, bits, group in groups]
+    assert_same_rows(queries.simhash_groups(spark, sample_dir), expected)
 
 
-def test_deduplicated_lines(spark, data_dir):
-    cleaned = brute_force.without_repeated_lines(table(data_dir, "documents", "doc_id", "text"))
-    assert_same_rows(queries.deduplicated_lines(spark, data_dir), [(n, len(gone), text) for n, text, gone in cleaned])
+def test_deduplicated_lines(spark, sample_dir):
+    cleaned = brute_force.without_repeated_lines(table(sample_dir, "documents", "doc_id", "text"))
+    assert_same_rows(queries.deduplicated_lines(spark, sample_dir), [(n, len(gone), text) for n, text, gone in cleaned])
 
 
-def test_benchmark_contamination(spark, data_dir):
-    texts = dict(table(data_dir, "documents", "doc_id", "text"))
-    items = dict(table(data_dir, "benchmark", "item_id", "text"))
-    report = queries.benchmark_contamination(spark, data_dir).collect()
+def test_benchmark_contamination(spark, sample_dir):
+    texts = dict(table(sample_dir, "documents", "doc_id", "text"))
+    items = dict(table(sample_dir, "benchmark", "item_id", "text"))
+    report = queries.benchmark_contamination(spark, sample_dir).collect()
     flagged = {row.doc_id: items[row.item_id] for row in report if row.contaminated}
     verbatim = {doc_id for doc_id, text in texts.items() if any(item in text for item in items.values())}
     assert len(report) == len(texts) and verbatim and verbatim <= set(flagged)
@@ -66,40 +62,40 @@ def test_benchmark_contamination(spark, data_dir):
         assert brute_force.edit_distance(item.split(), texts[doc_id].split(), anywhere=True) <= len(item.split()) - 8
 
 
-def test_main_texts(spark, data_dir):
+def test_main_texts(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
 
-    pages = table(data_dir, "pages", "page_id", "url", "html")
+    pages = table(sample_dir, "pages", "page_id", "url", "html")
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
-    assert_same_rows(queries.main_texts(spark, data_dir), expected)
+    assert_same_rows(queries.main_texts(spark, sample_dir), expected)
 
 
-def test_languages(spark, data_dir):
-    labels = dict(table(data_dir, "documents", "doc_id", "lang"))
-    predicted = queries.languages(spark, data_dir).collect()
+def test_languages(spark, sample_dir):
+    labels = dict(table(sample_dir, "documents", "doc_id", "lang"))
+    predicted = queries.languages(spark, sample_dir).collect()
     is_right = [row.lang_pred == labels[row.doc_id] for row in predicted if row.held_out]
     assert len(predicted) == len(labels) and 0.2 < len(is_right) / len(labels) < 0.3
     assert sum(is_right) >= 0.98 * len(is_right)
 
 
-def test_token_round_trip(spark, data_dir):
-    docs, encode = table(data_dir, "documents", "doc_id", "text"), brute_force.plain_encoding().encode_ordinary
+def test_token_round_trip(spark, sample_dir):
+    docs, encode = table(sample_dir, "documents", "doc_id", "text"), brute_force.plain_encoding().encode_ordinary
     expected = [(n, len(ids := encode(text)), digest(",".join(map(str, ids))), digest(text)) for n, text in docs]
-    assert_same_rows(queries.token_round_trip(spark, data_dir), expected)
+    assert_same_rows(queries.token_round_trip(spark, sample_dir), expected)
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
-    passing = {row["doc_id"] for row in run_sql(sql.HOST_QUALITY_SQL, data_dir).to_pylist() if row["kept"]}
-    docs = [row for row in table(data_dir, "documents", "doc_id", "text") if row[0] in passing]
+def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
+    passing = {row["doc_id"] for row in run_sql(sql.HOST_QUALITY_SQL, sample_dir).to_pylist() if row["kept"]}
+    docs = [row for row in table(sample_dir, "documents", "doc_id", "text") if row[0] in passing]
     texts = {doc_id: text for doc_id, text, _ in brute_force.without_repeated_lines(docs) if text.strip()}
     unique = {doc_id for doc_id, _, group in brute_force.simhash_groups(list(texts.items())) if doc_id == group}
-    items = [item for item, in table(data_dir, "benchmark", "text")]
+    items = [item for item, in table(sample_dir, "benchmark", "text")]
     lines = [line for item in items for line in item.split("\n") if len(line.split()) >= 10]
     clean = {doc_id for doc_id in unique if not any(passage in texts[doc_id] for passage in items + lines)}
 
-    encode, result = brute_force.plain_encoding().encode_ordinary, corpus_pipeline.run(spark, data_dir).collect()
+    encode, result = brute_force.plain_encoding().encode_ordinary, corpus_pipeline.run(spark, sample_dir).collect()
     assert len(clean) < len(unique) and {row.doc_id for row in result} <= clean and len(result) >= 0.995 * len(clean)
     for row in result:
         assert (row.token_ids, row.n_chars, row.lossless) == (encode(texts[row.doc_id]), len(texts[row.doc_id]), True)
