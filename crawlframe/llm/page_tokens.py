@@ -130,11 +130,12 @@ def _inside(outer: Context, name: str, attributes: str) -> Context:
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
         names = _MODIFIER_NAME.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
         words = [word.lower() for word in _NAME_WORD.findall(names)]
-        hint, cues = words[0] if words else hint, cues | _FURNITURE_WORDS.intersection(words)
-        landmark = max(landmark, LANDMARKS.get(values.get("role"), 0))
+        # An article's later classes tend to describe its surroundings, as in `post comments-open`.
+        cues |= _FURNITURE_WORDS.intersection(words[:1] if landmark else words)
+        hint, landmark = words[0] if words else hint, max(landmark, LANDMARKS.get(values.get("role"), 0))
         if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
             cues |= {"hidden"}
-    # The header of an article holds its headline.
-    is_furniture = outer.is_furniture or bool(cues - {"header"} if outer.landmark else cues)
+    # The header of an article holds its headline, and `main` is trusted even in a form that wraps the whole page.
+    is_furniture = outer.is_furniture and name != "main" or bool(cues - {"header"} if outer.landmark else cues)
     block_tag = name if name in _BLOCKS else outer.block_tag
     return Context(max(outer.landmark, landmark), is_furniture, outer.is_link or name == "a", block_tag, hint)

@@ -29,6 +29,7 @@ PAGES = {
         </article><p>Read next</main><aside><p>{prose(5, 90)}</aside><footer>Imprint""": f"Headline\n{FIRST}\n{SECOND}",
     f"""<div><div>Log in</div>{MENU}</div><div><h1>Headline</h1><p>{FIRST}</p><p>{SECOND} <a href=x>more</a></p></div>
         <div>{MENU}<div>All rights reserved</div></div>""": f"Headline\n{FIRST}\n{SECOND} more",
+    "<form>Search<main><article class='post comments-open'>Story</article><article class=comment>Nice": "Story",
     "<article>" + "<div><p>deep" * 20_000: "\n".join(["deep"] * 20_000),
 }
 
