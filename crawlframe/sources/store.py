@@ -116,25 +116,18 @@ class Store:
         return list(self._listed.values())
 
     def _write_all(self, tables: Mapping[str, DataFrame], staging: str) -> None:
-        """Run the writes as concurrent jobs. A DataFrame that goes to several tables is computed once."""
-        names_by_frame: dict[int, list[str]] = {}
-        for table, rows in tables.items():
-            names_by_frame.setdefault(id(rows), []).append(table)
+        """Run the writes as concurrent jobs."""
         with ThreadPoolExecutor() as pool:
             writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), tables[names[0]], names, staging)
-                for names in names_by_frame.values()
+                pool.submit(inheritable_thread_target(self.spark)(self._write), rows, table, f"{staging}/{table}")
+                for table, rows in tables.items()
             ]
         for write in writes:
             write.result()
 
-    def _write(self, rows: DataFrame, tables: list[str], staging: str) -> None:
-        """Write the first table and copy it to the others. An empty table leaves no folder."""
-        for table in tables:
-            schema, path = self._schemas[table], f"{staging}/{table}"
-            conformed, written = observed(conform(rows, schema), rows="count(*)")
-            conformed.write.save(path, self._format)
-            if not written.get["rows"]:
-                self._files.remove(path)
-                return
-            rows = self.spark.read.load(path, self._format, schema)
+    def _write(self, rows: DataFrame, table: str, path: str) -> None:
+        """An empty table leaves no folder."""
+        conformed, written = observed(conform(rows, self._schemas[table]), rows="count(*)")
+        conformed.write.save(path, self._format)
+        if not written.get["rows"]:
+            self._files.remove(path)
