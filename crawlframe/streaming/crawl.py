@@ -6,6 +6,7 @@ Each service writes only its own subfolder and reads the other's, so they can ru
 separate applications. The queues carry pointers; bodies stay in the fetcher's `pages`.
 """
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ _CLAIM = f"{TABLES['claim_checks']}, commit_no int"
 _FETCHER_TABLES = {"outcomes": OUTCOME, **FETCH_TABLES, "claim_checks": _CLAIM, **_EVENT_TABLES}
 _PARSER_TABLES = {"offers": "url string, depth int", **PARSE_TABLES, **_EVENT_TABLES}
 
+_POLL_INTERVAL = "100 milliseconds"
+
 
 class StreamingCrawl:
     """The stored side of both services. The fetcher's `outcomes` have one row per URL ever admitted."""
@@ -77,11 +80,22 @@ class StreamingCrawl:
 
         return consume(self.fetcher.read_stream("claim_checks"), self.parser, "parse", parse, every)
 
-    def run_until_idle(self, start_lists: DataFrame, web: Web, cross_domain: bool = False) -> DataFrame:
-        """Let the services drain their queues in turn until the parser offers nothing; returns the outcomes."""
-        while True:
-            offered = self.parser.paths("offers")
-            self.start_fetcher(start_lists, web).awaitTermination()
-            self.start_parser(cross_domain).awaitTermination()
-            if self.parser.paths("offers") == offered:
-                return self.fetcher.read("outcomes")
+    def run_until_idle(
+        self, start_lists: DataFrame, web: Web, cross_domain: bool = False, parser: Parser | None = None
+    ) -> DataFrame:
+        """Run both services until they have drained their queues and nothing new is on offer; returns the outcomes.
+
+        Each is started once, so the URLs seen stay loaded from level to level. If one fails, the other is stopped.
+        """
+        with ExitStack() as running:
+            fetching = self.start_fetcher(start_lists, web, _POLL_INTERVAL)
+            running.callback(fetching.stop)
+            parsing = self.start_parser(cross_domain, _POLL_INTERVAL, parser)
+            running.callback(parsing.stop)
+            offered = None
+            while offered != (offered := self.parser.paths("offers")):
+                for service in (fetching, parsing):
+                    service.processAllAvailable()
+                    if not service.isActive:
+                        raise service.exception() or RuntimeError("a service was stopped before the crawl ended")
+        return self.fetcher.read("outcomes")
