@@ -15,7 +15,7 @@ from crawlframe.plans.state import CrawlState, together
 from crawlframe.plans.web import LiveWeb, Web
 from crawlframe.sources.scratch import materialize, scratch_scope
 
-# Each wave adds a folder to the visited set and reads them all, so they are merged when there are this many.
+# Each wave adds a folder to the visited set and opens them all, so they are merged when there are this many.
 _MOST_VISITED_FOLDERS = 32
 
 
@@ -75,7 +75,7 @@ def resume(
         with scratch_scope(state.spark):
             _wave(web, state, queue, queue if is_level else _due(queue, cross_domain), cross_domain, parser)
         if len(state.paths("visited")) >= _MOST_VISITED_FOLDERS:
-            state.compact("visited")
+            state.compact_visited()
         n_waves += 1
     return state.read("outcomes")
 

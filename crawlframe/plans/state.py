@@ -64,6 +64,7 @@ class CrawlState(Store):
     """A crawl's queues, visited set and outputs.
 
     `frontier` and `parser_queue` hold pending work only, and `frontier` and `visited` hold each URL once.
+    The files of `visited` are sorted by URL, so that a step can read just the sites that it touches.
     `crawl_log` and `queue_events` record the crawl's work in the form that the reports read.
     """
 
@@ -114,3 +115,10 @@ class CrawlState(Store):
         """Put never-seen URLs on the queue and into the visited set, in one commit with other changes."""
         admitted = admitted.withColumn("origin", F.lit(origin))
         self.commit(together(with_pushes({"frontier": admitted, "visited": admitted}), also or {}), replace, clear)
+
+    def compact_visited(self) -> None:
+        """Rewrite the visited set as files of disjoint ranges of URLs."""
+        self.commit(replace={"visited": self.read("visited").repartitionByRange("url")})
+
+    def _write(self, rows: DataFrame, table: str, path: str) -> None:
+        super()._write(rows.sortWithinPartitions("url") if table == "visited" else rows, table, path)

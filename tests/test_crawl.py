@@ -5,13 +5,14 @@ from uuid import uuid4
 import pytest
 
 from crawlframe.operators.downloader import Client
+from crawlframe.operators.frontier import around, unseen_increment
 from crawlframe.plans import crawl, refresh, repair, stages
 from crawlframe.plans.export import export_tables
 from crawlframe.plans.state import CrawlState
 from crawlframe.queries import linking, monitoring, parsing
 from crawlframe.sources.files import FileSystem
 from crawlframe.sources.http import InstantClock, Reply, Request
-from tests.helpers import assert_same_rows, at, frame, rows_of
+from tests.helpers import assert_same_rows, at, frame, rows_of, rows_scanned
 from tests.sites import BODIES, FETCHED, HOME, OUTCOMES, LoggingTransport, captured_site
 
 
@@ -137,6 +138,23 @@ def test_a_taken_over_crawl_finds_the_smallest_depth(spark):
     assert state.read("visited").count() == state.read("outcomes").count() == 6
 
 
+def test_a_narrow_wave_reads_little_of_a_large_visited_set(spark):
+    session = spark.newSession()
+    state, n_urls = CrawlState(session), 1_000_000
+    known = "concat('http://h', id % 1000, '.test/', id DIV 1000) AS url"
+    state.take_over(visited=session.range(0, n_urls, 1, 2).selectExpr(known, "0 AS depth"))
+    new = [("http://h7.test/new",), ("http://h70.test/it's \\ ü😀",), ("mailto:x",), ("",)]
+    few = frame(session, "url string", [*new, ("http://h7.test/0",), ("http://h70.test/999",)])
+    scanned = rows_scanned(around(few, state.read("visited")))
+    state.compact_visited()
+    assert rows_scanned(around(few, state.read("visited"))) <= scanned <= n_urls / 10
+
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    for offers in (few, few.union(session.range(1000, 2000).selectExpr(known))):
+        assert_same_rows(unseen_increment(offers, state.read("visited")), new)
+    assert rows_of(unseen_increment(few.limit(0), state.read("visited"))) == []
+
+
 def test_tables_can_be_taken_over_one_after_another(spark):
     state = CrawlState(spark)
     claims = frame(spark, "claim_checks", [(1, "u", "k", 0, at(0))])
