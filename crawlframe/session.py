@@ -17,6 +17,12 @@ SETTINGS = {
     # Iterative jobs build the same plans again and again: keep their generated code, and record no call sites.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Plans are described anew after every stage, for listeners only, and those that parse HTML are long.
+    "spark.sql.ui.explainMode": "simple",
+    # No job adds artifacts. Isolated, each stream would compile its code and start its Python workers afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and hash table clears a whole page first, by default of up to 64 MB. This allows 32 GB to a task.
+    "spark.buffer.pageSize": "4m",
 }
 
 
