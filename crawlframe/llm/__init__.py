@@ -2,4 +2,5 @@
 
 A table of documents has an integer `doc_id` and a `text`. Operators that return the documents pass all other
 columns through, and a column that they add replaces any of the same name. An empty table gives an empty result.
+Bytes that are not UTF-8 stop no job: an operator that needs characters reads them as U+FFFD.
 """

@@ -34,7 +34,12 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
     return (batch[part] for batch in batches for part in slices(batch[column]))
 
 
-def map_slices(function: Callable[[pa.Array], pa.Array], column: str, result_type: str) -> Column:
+def readable(column: str) -> Column:
+    """A text column with U+FFFD for bytes that are not UTF-8, which Spark lets through and Python does not."""
+    return F.make_valid_utf8(column).alias(column)
+
+
+def map_slices(function: Callable[[pa.Array], pa.Array], column: Column | str, result_type: str) -> Column:
     """Apply a function that returns one value per row to the `slices` of a column."""
 
     @F.arrow_udf(result_type)

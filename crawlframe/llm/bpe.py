@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from crawlframe.llm.batches import map_slices, shared, struct_of
+from crawlframe.llm.batches import map_slices, readable, shared, struct_of
 from crawlframe.llm.frames import with_fields
 
 #: The public GPT-2 pattern. Each match is encoded on its own.
@@ -77,9 +77,10 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `token_ids` and `n_tokens`.
 
     Each row stands alone, so ids may be null or repeated. A null or empty text has no tokens, a long one is
-    encoded whole, and the spelling of a special token is ordinary text.
+    encoded whole, and the spelling of a special token is ordinary text. Bytes that are not UTF-8 are encoded as
+    U+FFFD. An empty table gives no rows, and the added columns replace any of the same name.
     """
-    return _apply(docs, "text", tokenizer, _encode, _ENCODED)
+    return _apply(docs, readable("text"), tokenizer, _encode, _ENCODED)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -89,10 +90,10 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """`encode` and then `decode`, without sending the ids to Spark and back in between."""
-    return _apply(docs, "text", tokenizer, _round_trip, f"{_ENCODED}, decoded binary")
+    return _apply(docs, readable("text"), tokenizer, _round_trip, f"{_ENCODED}, decoded binary")
 
 
-def _apply(rows: DataFrame, column: str, tokenizer: Tokenizer, function: Callable, fields: str) -> DataFrame:
+def _apply(rows: DataFrame, column: Column | str, tokenizer: Tokenizer, function: Callable, fields: str) -> DataFrame:
     task = shared(rows.sparkSession, lambda values: struct_of(**function(tokenizer, values)))
     return with_fields(rows, map_slices(task, column, fields))
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.batches import Words, map_slices, merged, run_hashes, shared, utf8_bytes
+from crawlframe.llm.batches import Words, map_slices, merged, readable, run_hashes, shared, utf8_bytes
 from crawlframe.llm.cgk import PADDING, Walks
 from crawlframe.llm.frames import DOCUMENT_KEY, attach, keyed_texts, on_columns, with_fields
 from crawlframe.operators.skew import OrderedGroups, Running
@@ -67,7 +67,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 
     Null and empty texts are clean, and texts and items of any length are compared whole. Items without a word
     match nothing, repeated items count once and a null `item_id` is reported as such. The verdict depends on the
-    text alone, so document ids may be null or repeated.
+    text alone, so document ids may be null or repeated. An empty table gives no rows, an empty benchmark leaves
+    all clean, and the added columns replace any of the same name.
     """
     if not 0 <= search.max_edit_rate < 1:
         raise ValueError("max_edit_rate must be at least 0 and below 1")
@@ -76,7 +77,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     for number, items in enumerate(_blocks(benchmark, search.block_bytes)):
         if number:
             earlier.append(materialize(keyed_texts(docs).select(*DOCUMENT_KEY, F.explode(matches).alias("match"))))
-        matches = map_slices(shared(docs.sparkSession, _Index(items, search).matches), "text", _MATCHES)
+        matches = map_slices(shared(docs.sparkSession, _Index(items, search).matches), readable("text"), _MATCHES)
     if earlier:
         found = reduce(DataFrame.union, earlier).groupBy(*DOCUMENT_KEY).agg(F.collect_set("match").alias("matches"))
         docs, matches = attach(docs, found, **DOCUMENT_KEY), F.concat(matches, F.coalesce("matches", F.array()))
@@ -113,7 +114,8 @@ def closest_passage(item: Sequence[str], words: Sequence[str]) -> tuple[int, int
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, in tables that exceed `block_bytes` by one item at most."""
-    items = benchmark.where("text != ''").selectExpr("0 AS suite", "bigint(item_id) AS item_id", "text").distinct()
+    texts = benchmark.where("text != ''").select("item_id", readable("text"))
+    items = texts.selectExpr("0 AS suite", "bigint(item_id) AS item_id", "text").distinct()
     in_order = OrderedGroups.of(items, ["suite"], ["item_id", "text"])
     placed = in_order.with_running(offset=Running("sum", "octet_length(text)", include_current=False)).rows
     last_offset = placed.agg(F.max("offset")).first()[0]

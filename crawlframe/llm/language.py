@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.batches import MULTIPLIERS, map_slices, shared, slices, struct_of
+from crawlframe.llm.batches import MULTIPLIERS, map_slices, readable, shared, slices, struct_of
 from crawlframe.llm.frames import with_fields
 from crawlframe.operators.skew import lookup
 from crawlframe.sources.scratch import materialize, materialize_measuring
@@ -66,7 +66,7 @@ def train_filters(
     is at least `min_contrast` times as common as in any other, which keeps quotations and menus out. Each
     filter has `2 ** cell_bits` bits.
     """
-    examples = labelled.selectExpr("string(lang) AS lang", "text").dropna()
+    examples = labelled.selectExpr("string(lang) AS lang", "text").dropna().withColumn("text", readable("text"))
     partial_counts = examples.mapInArrow(_count_ngrams, "lang string, ngram bigint, n bigint")
     counts = materialize(partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
     totals, measured = materialize_measuring(counts.groupBy("lang").agg(F.sum("n").alias("total")), n="count(*)")
@@ -95,10 +95,11 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add `lang_pred` and `score`, the estimated share of the text's n-grams that are typical of it.
 
     Only `text` is looked at, and all of it. A null text, one without a letter, and any text when no language
-    was learned, is `und` with score 0. A tie goes to the better attested language.
+    was learned, is `und` with score 0. A tie goes to the better attested language. Repeated rows each get a
+    row, an empty table gives none, and the added columns replace any of the same name.
     """
     predict = shared(docs.sparkSession, filters.predict)
-    return with_fields(docs, map_slices(predict, "text", "lang_pred string, score double"))
+    return with_fields(docs, map_slices(predict, readable("text"), "lang_pred string, score double"))
 
 
 def _ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

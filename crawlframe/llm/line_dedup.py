@@ -36,7 +36,8 @@ def remove_repeated_lines(
 
     Every row is returned. Blank lines stay, so null and empty texts are unchanged. Lines of any length are
     compared whole. Null ids come last, different texts under one id are taken in a fixed order, and rows that
-    agree in id and text are one document with one result. `bucket_limit` affects the plan only.
+    agree in id and text are one document with one result. An empty table gives no rows, and a column named
+    `removed_lines` is replaced. `bucket_limit` affects the plan only.
     """
     texts = keyed_texts(docs)
     occurrences = (

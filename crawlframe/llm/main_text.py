@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.batches import map_slices, shared, sliced, struct_of
+from crawlframe.llm.batches import map_slices, readable, shared, sliced, struct_of
 from crawlframe.llm.frames import with_fields
 from crawlframe.llm.page_tokens import LANDMARKS, Context, Page
 
@@ -68,8 +68,8 @@ def train_weights(labelled: DataFrame, max_kinds: int = 100_000) -> TokenWeights
     token, and rarer ones fall back on a more general kind.
     """
     counts = (
-        labelled.select("html", "main_text")
-        .dropna()
+        labelled.dropna(subset=["html", "main_text"])
+        .select(readable("html"), readable("main_text"))
         .mapInArrow(_count_tokens, "kind array<string>, n_inside bigint, n bigint")
         .groupBy("kind")
         .agg(F.sum("n_inside").alias("n_inside"), F.sum("n").alias("n"))
@@ -85,7 +85,7 @@ def train_on_landmarks(pages: DataFrame, max_pages: int = 2000) -> TokenWeights:
     """
     marked = pages.where(F.col("html").rlike("(?i)<(?:article|main)")).selectExpr("xxhash64(html) AS hash", "html")
     chosen = marked.select("hash").distinct().orderBy("hash").limit(max_pages)
-    sample = marked.join(F.broadcast(chosen), "hash").select("html").distinct()
+    sample = marked.join(F.broadcast(chosen), "hash").select(readable("html")).distinct()
     return train_weights(with_fields(sample, map_slices(_landmark_texts, "html", "main_text string")))
 
 
@@ -95,9 +95,10 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     Character references are decoded and white space is collapsed. Adverts, forms and the like that lie inside
     the best stretch are left out. A null or empty page, or one without prose, gives an empty text. Pages of any
     length are scanned whole, and of equally good stretches the first wins. Each row stands alone, so other
-    columns may be null or repeated.
+    columns may be null or repeated. An empty table gives no rows, and a column named `text` is replaced.
     """
-    return with_fields(pages, map_slices(shared(pages.sparkSession, weights.main_texts), "html", "text string"))
+    extract = shared(pages.sparkSession, weights.main_texts)
+    return with_fields(pages, map_slices(extract, readable("html"), "text string"))
 
 
 def best_stretch(scores: Iterable[float]) -> range:

@@ -81,7 +81,8 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
 
     The column `host` holds host names or URLs. A null or empty one belongs to no host: its rate is null and only
     the base rules apply. A null or empty text has no words and fails them. Texts of any length are measured
-    whole. Repeated rows each count, and a value exactly at a threshold passes.
+    whole. Repeated rows each count, and a value exactly at a threshold passes. An empty table gives no rows, and
+    the added columns replace any of the same name.
 
     Texts are never copied to a working table: they are measured once for the hosts and again for the result.
     With `texts=False` the result lacks `text`, and one pass is enough.

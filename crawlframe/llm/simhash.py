@@ -32,6 +32,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Documents link when their fingerprints differ in at most `max_distance` bits, and `component_id` is the
     smallest `doc_id` that links lead to. Null and empty texts have fingerprint 0 and link like any other; long
     ones are read whole. A null id joins its group but never names it, and repeated rows each get a row.
+    An empty table gives none.
     """
     return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id", "component_size")
 
@@ -39,7 +40,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row of each of the `near_duplicate_groups`: that with the smallest id, a null id coming last.
 
-    A tie is settled by the rows' contents, so the same row stays in every run.
+    A tie is settled by the rows' contents, so the same row stays in every run. All columns are returned unchanged.
     """
     verdicts = _grouped(docs, shingle_words, max_distance).groupBy(*DOCUMENT_KEY, "is_first").count()
     surplus, measured = materialize_measuring(verdicts.where("NOT is_first OR count > 1"), ties="count_if(is_first)")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crawlframe.llm.batches import Words, merged, run_hashes, sliced, utf8_bytes
+from crawlframe.llm.batches import Words, merged, readable, run_hashes, sliced, utf8_bytes
 from crawlframe.llm.frames import DOCUMENT_KEY, prompt_shuffle_cleanup
 from crawlframe.operators.skew import lookup, task_count
 from crawlframe.sources.scratch import materialize, materialize_measuring, release
@@ -47,9 +47,10 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
 
     Every row is returned. A null or empty text has no words and becomes empty; a long one is searched whole.
     Null ids come last, different texts under one id are taken in a fixed order, and rows that agree in id and
-    text are one document with one result.
+    text are one document with one result. An empty table gives no rows, the added columns replace any of the same
+    name, and bytes that are not UTF-8 become U+FFFD.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.withColumn("text", readable("text"))
     texts = docs.selectExpr(_RANK, _DOC, "text")
     with prompt_shuffle_cleanup(spark):
         anchors, measured = materialize_measuring(

@@ -63,7 +63,7 @@ def convert_arc_files(
     Of HTTP responses with equal payloads of at least `min_revisit_bytes`, one stays a response and the others
     become revisits of it. It is the one with the smallest `precedence`, SQL over `file`, `offset`, `url`, `date` and
     `http_head`; nulls come last and ties go by identifier. Empty payloads are payloads, long ones are kept whole,
-    and repeated records get identifiers of their own.
+    and repeated records get identifiers of their own. A folder without ARC files gives no rows.
 
     Lines that are not header lines are skipped and counted. A record that the file's end cuts off is marked as
     truncated. A file that has no version block, or whose compression is broken, is an error that names the file.

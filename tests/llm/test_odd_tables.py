@@ -1,4 +1,4 @@
-"""Every operator and pipeline stage on an empty table, and beside columns named like those that it uses."""
+"""Every operator and pipeline stage on an empty table, on broken text and beside columns named like its own."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -12,7 +12,7 @@ import corpus_pipeline
 from crawlframe.llm import bpe, decontamination, language, line_dedup, main_text, quality, simhash, substring_dedup
 from crawlframe.llm.tables import SCHEMAS, read_corpus_table
 from tests.helpers import arrow_table
-from tests.llm.brute_force import prose
+from tests.llm.brute_force import plain_encoding, prose
 
 EXTRA = [
     *"row others doc doc_rank text_hash _key_hash domain start shard place line count first label fingerprint".split(),
@@ -24,6 +24,11 @@ STORY, LEAK = prose(0, 60), prose(1, 60)
 ROWS = [(1, STORY, "en", "a", 1)] * 2 + [(1, LEAK, None, None, None), (None, prose(2, 20_000), "en", "a", 1)]
 ROWS += [(2, "", "en", "b", 0), (None, None, None, None, None)]
 
+# Made up for the test: Latin-1 and a cut-off character, as a cast of raw payloads to strings leaves them.
+BROKEN = [
+    b"<article>caf\xe9 %b\n%b \xf0\x9f" % (prose(3, 25).encode(), prose(4 + n, 60).encode()) for n in range(2)
+]
+
 
 def benchmark(docs: DataFrame, folder: str) -> DataFrame:
     return read_corpus_table(docs.sparkSession, folder, "benchmark")
@@ -57,13 +62,14 @@ def results(spark, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
         odd = odd.append_column(name, pa.repeat("untouched", len(odd)))
     pq.write_table(odd, folder / "odd")
     pq.write_table(odd[:0], folder / "empty")
+    pq.write_table(odd[:2].set_column(1, "text", pa.array(BROKEN).view(pa.string())), folder / "broken")
     pq.write_table(arrow_table(SCHEMAS["benchmark"], [(1, LEAK)]), folder / "benchmark.parquet")
 
     def run(name: str, data: str) -> pa.Table:
         return JOBS[name][0](spark.newSession().read.parquet(str(folder / data)), str(folder)).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
-        yield {(name, data): pool.submit(run, name, data) for name in JOBS for data in ("odd", "empty")}
+        yield {(name, data): pool.submit(run, name, data) for name in JOBS for data in ("odd", "empty", "broken")}
         pool.shutdown(cancel_futures=True)
 
 
@@ -79,3 +85,14 @@ def test_other_columns_pass_through(name, results):
 def test_an_empty_table_gives_an_empty_result(name, results):
     result = results[name, "empty"].result()
     assert (result.num_rows, result.column_names) == (0, results[name, "odd"].result().column_names)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_bytes_that_are_not_utf8_stop_no_job(name, results):
+    assert results[name, "broken"].result().num_rows == len(BROKEN)
+
+
+def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(results):
+    encoded, encode = results["bpe_encoding", "broken"].result().to_pydict(), plain_encoding().encode_ordinary
+    assert encoded["token_ids"] == [encode(text.decode(errors="replace")) for text in BROKEN]
+    assert encoded["lossless"] == [False, False]
