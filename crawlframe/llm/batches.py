@@ -87,6 +87,12 @@ def covered_by(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:size] > 0
 
 
+def range_members(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All members of some half-open ranges, and the number of the range that each comes from."""
+    origins = np.repeat(np.arange(len(starts)), stops - starts)
+    return np.arange(len(origins)) + (stops - np.cumsum(stops - starts))[origins], origins
+
+
 def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The union of half-open ranges, in order."""
     union: list[tuple[int, int]] = []

@@ -3,6 +3,9 @@
 Items are indexed under the keys of their CGK embeddings. Each document is scanned where it lies: its item-sized
 windows are embedded in the same way, a shared key makes a candidate, and the exact edit distance decides. Windows
 with too few of the benchmark's word n-grams to be close to any item are not embedded, which loses no match.
+
+A benchmark too large for one broadcast is indexed in blocks. The corpus is then screened once against all of them,
+and each block searches only the distinct texts that pass.
 """
 
 from __future__ import annotations
@@ -10,27 +13,29 @@ from __future__ import annotations
 import math
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.batches import Words, map_slices, merged, readable, run_hashes, shared, utf8_bytes
+from crawlframe.llm.batches import Words, map_slices, merged, range_members, readable, shared, utf8_bytes
 from crawlframe.llm.cgk import PADDING, Walks
-from crawlframe.llm.frames import DOCUMENT_KEY, attach, keyed_texts, on_columns, with_fields
+from crawlframe.llm.frames import attach, on_columns, with_fields
+from crawlframe.llm.ngram_screen import LONGEST_PIECE, NgramScreen
 from crawlframe.operators.skew import OrderedGroups, Running
-from crawlframe.sources.scratch import materialize
+from crawlframe.sources.scratch import materialize, release
+from crawlframe.sources.tables import spread
 
-# Walks over long sequences with many edits rarely meet again, so a longer item is indexed in pieces. If the item
-# is close to a passage, one of its pieces is just as close. A bit mask of piece lengths also fits a word.
-_LONGEST_PIECE = 64
 _WINDOWS_AT_ONCE = 1024
+# The screen over all blocks takes 32 MB.
+_SCREEN_CELL_BITS = 22
+_TEXT_DIGEST = "unhex(sha2(text, 256))"
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_MARKS = "[\u00a0«»¡¿\u2000-\u206f]"
@@ -51,13 +56,16 @@ class Search:
     recall: float = 0.95
     #: An item's lines of this many words also count on their own, as line-wise cleaning pulls items apart.
     min_line_words: int = 10
-    #: How much benchmark text is indexed and broadcast at a time. Each block costs one scan of the documents.
+    #: How much benchmark text is indexed and broadcast at a time. It affects the plan only.
     block_bytes: int = 2 << 20
     seed: int = 0
 
     def max_edits(self, n_words: int) -> int:
         return math.floor(n_words * self.max_edit_rate + 1e-9)
 
+    def walks(self, n_words: int) -> Walks:
+        return Walks.for_recall(n_words, self.max_edits(n_words), self.recall, self.seed)
+
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Add `contaminated` and `matches`, for the rows of `(item_id, text)` in `benchmark`.
@@ -72,15 +80,12 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     """
     if not 0 <= search.max_edit_rate < 1:
         raise ValueError("max_edit_rate must be at least 0 and below 1")
-    # The last block is searched in passing, so that a benchmark of one block needs no shuffle at all.
-    matches, earlier = F.expr(f"CAST(array() AS {_MATCHES})"), []
-    for number, items in enumerate(_blocks(benchmark, search.block_bytes)):
-        if number:
-            earlier.append(materialize(keyed_texts(docs).select(*DOCUMENT_KEY, F.explode(matches).alias("match"))))
-        matches = map_slices(shared(docs.sparkSession, _Index(items, search).matches), readable("text"), _MATCHES)
-    if earlier:
-        found = reduce(DataFrame.union, earlier).groupBy(*DOCUMENT_KEY).agg(F.collect_set("match").alias("matches"))
-        docs, matches = attach(docs, found, **DOCUMENT_KEY), F.concat(matches, F.coalesce("matches", F.array()))
+    blocks, matches = _blocks(benchmark, search.block_bytes), F.expr(f"CAST(array() AS {_MATCHES})")
+    if len(blocks) == 1:
+        matches = _matches(blocks[0], search, search.walks)
+    elif blocks:
+        docs = attach(docs, _matches_by_digest(docs, blocks, search), digest=_TEXT_DIGEST)
+        matches = F.coalesce("matches", matches)
     flagged = with_fields(docs, F.struct(F.sort_array(matches).alias("matches")))
     return flagged.withColumn("contaminated", F.size("matches") > 0)
 
@@ -112,17 +117,42 @@ def closest_passage(item: Sequence[str], words: Sequence[str]) -> tuple[int, int
     return best
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items, in tables that exceed `block_bytes` by one item at most."""
     texts = benchmark.where("text != ''").select("item_id", readable("text"))
     items = texts.selectExpr("0 AS suite", "bigint(item_id) AS item_id", "text").distinct()
     in_order = OrderedGroups.of(items, ["suite"], ["item_id", "text"])
     placed = in_order.with_running(offset=Running("sum", "octet_length(text)", include_current=False)).rows
-    last_offset = placed.agg(F.max("offset")).first()[0]
-    for start in range(0, 0 if last_offset is None else last_offset + 1, block_bytes):
-        block = placed.where(F.col("offset").between(start, start + block_bytes - 1)).toArrow()
-        if block.num_rows:
-            yield block
+    numbered = materialize(placed.selectExpr("item_id", "text", f"offset DIV {block_bytes} AS block"))
+    return [numbered.where(F.col("block") == row.block) for row in numbered.select("block").distinct().collect()]
+
+
+def _matches(block: DataFrame, search: Search, walks: Callable[[int], Walks]) -> Column:
+    """The matches of one block in the column `text`, which takes no shuffle."""
+    index = _Index(_Passages(block.toArrow(), search), search, walks)
+    return map_slices(shared(block.sparkSession, index.matches), readable("text"), _MATCHES)
+
+
+def _matches_by_digest(docs: DataFrame, blocks: Sequence[DataFrame], search: Search) -> DataFrame:
+    """`(digest, matches)` for each distinct text that holds an item of any block."""
+    suspects, walks = materialize(_suspects(docs, blocks, search)), cache(search.walks)
+    texts = spread(suspects).withColumn("digest", F.expr(_TEXT_DIGEST))
+    found = [
+        materialize(texts.select("digest", F.explode(_matches(block, search, walks)).alias("match")))
+        for block in blocks
+    ]
+    release(suspects)
+    return reduce(DataFrame.union, found).groupBy("digest").agg(F.collect_list("match").alias("matches"))
+
+
+def _suspects(docs: DataFrame, blocks: Sequence[DataFrame], search: Search) -> DataFrame:
+    """The distinct texts that pass one screen of fixed size over all blocks."""
+    screen = NgramScreen(_SCREEN_CELL_BITS)
+    for block in blocks:
+        for length, _, pieces in _Passages(block.toArrow(), search).pieces():
+            screen.add(pieces, search.max_edits(length))
+    passes = shared(docs.sparkSession, lambda texts: pa.array(screen.passes(_normalized_words(texts))))
+    return docs.select("text").where(map_slices(passes, readable("text"), "boolean")).distinct()
 
 
 def _normalized_words(texts: pa.Array) -> Words:
@@ -136,33 +166,43 @@ def _fewest_edits_then_longest(match: tuple) -> tuple[int, int, int]:
     return edits, start - stop, start
 
 
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All members of some half-open ranges, and the number of the range that each comes from."""
-    origins = np.repeat(np.arange(len(starts)), stops - starts)
-    return np.arange(len(origins)) + (stops - np.cumsum(stops - starts))[origins], origins
+class _Passages:
+    """What is looked for from one block of the benchmark: its items and their long lines."""
+
+    def __init__(self, items: pa.Table, search: Search):
+        texts = items["text"].combine_chunks()
+        split = pc.split_pattern(texts, "\n")
+        lines, parents = split.flatten(), pc.list_parent_indices(split).to_numpy()
+        line_words, item_words = (np.diff(_normalized_words(some).bounds) for some in (lines, texts))
+        stands_alone = (line_words >= search.min_line_words) & (line_words < item_words[parents])
+        self.item_ids = items["item_id"].to_pylist()
+        self.parents = [*range(len(texts)), *parents[stands_alone].tolist()]
+        self.words = _normalized_words(pa.concat_arrays([texts, lines.filter(stands_alone)]))
+
+    def pieces(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, where such pieces start and a matrix of their word hashes.
+
+        Walks over long sequences with many edits rarely meet again, so a long passage is indexed in pieces. If it
+        is close to some text, one of its pieces is just as close.
+        """
+        by_length: dict[int, list[int]] = defaultdict(list)
+        for start, stop in pairwise(self.words.bounds.tolist()):
+            cuts = np.linspace(start, stop, math.ceil((stop - start) / LONGEST_PIECE) + 1).round().astype(int)
+            for low, high in pairwise(cuts.tolist()):
+                by_length[high - low].append(low)
+        symbols = self.words.hashes()
+        for length, starts in by_length.items():
+            yield length, np.array(starts), symbols[np.add.outer(starts, np.arange(length))]
 
 
 class _Table:
     """The keys of all pieces of one length."""
 
-    def __init__(self, length: int, starts: np.ndarray, symbols: np.ndarray, search: Search):
-        self.length = length
-        max_edits = search.max_edits(length)
-        self.walks = Walks.for_recall(length, max_edits, search.recall, search.seed)
-        keys = self.walks.keys(symbols[starts[:, None] + np.arange(length)])
+    def __init__(self, starts: np.ndarray, pieces: np.ndarray, walks: Walks):
+        self.length, self.walks = pieces.shape[1], walks
+        keys = walks.keys(pieces)
         order = np.argsort(keys, axis=None)
         self.keys, self.starts = keys.ravel()[order], starts[order // keys.shape[1]].astype(np.int32)
-        # An edit spoils at most n of a piece's n-grams.
-        self.ngram_words = min(3, length // (max_edits + 1))
-        self.min_ngrams = length + 1 - self.ngram_words * (max_edits + 1)
-
-    def plausible_windows(self, known: np.ndarray, words: Words) -> np.ndarray:
-        """The starts of the windows that hold enough of the n-grams at the positions `known`."""
-        last = known[self.min_ngrams - 1 :]
-        first = known[: len(last)]
-        earliest = np.maximum(last - (self.length - self.ngram_words), words.bounds[words.owners[last]])
-        dense = earliest <= first
-        return np.unique(_ranges(earliest[dense], first[dense] + 1)[0])
 
     def collisions(self, starts: np.ndarray, words: Words, symbols: np.ndarray) -> Iterator[tuple[int, int]]:
         """The distinct `(window start, piece start)` that share a key."""
@@ -170,40 +210,23 @@ class _Table:
             some = starts[offset : offset + _WINDOWS_AT_ONCE]
             positions, ends = some[:, None] + np.arange(self.length), words.bounds[words.owners[some] + 1]
             keys = self.walks.keys(np.where(positions < ends[:, None], symbols.take(positions, mode="clip"), PADDING))
-            entries, probes = _ranges(*(np.searchsorted(self.keys, keys.ravel(), side) for side in ("left", "right")))
+            low, high = (np.searchsorted(self.keys, keys.ravel(), side) for side in ("left", "right"))
+            entries, probes = range_members(low, high)
             pairs = np.unique(some[probes // keys.shape[1]] << 32 | self.starts[entries])
             yield from zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())
 
 
 class _Index:
-    """One block of the benchmark. Its passages are the items and their long lines."""
+    """The keys of one block of the benchmark, behind a screen of its own."""
 
-    def __init__(self, items: pa.Table, search: Search):
+    def __init__(self, passages: _Passages, search: Search, walks: Callable[[int], Walks]):
         self._search = search
-        texts = items["text"].combine_chunks()
-        split = pc.split_pattern(texts, "\n")
-        lines, parents = split.flatten(), pc.list_parent_indices(split).to_numpy()
-        line_words, item_words = (np.diff(_normalized_words(some).bounds) for some in (lines, texts))
-        stands_alone = (line_words >= search.min_line_words) & (line_words < item_words[parents])
-        self._item_ids = items["item_id"].to_pylist()
-        self._parents = [*range(len(texts)), *parents[stands_alone].tolist()]
-        self._passages = _normalized_words(pa.concat_arrays([texts, lines.filter(stands_alone)]))
-
-        pieces: dict[int, list[int]] = defaultdict(list)
-        for start, stop in pairwise(self._passages.bounds.tolist()):
-            cuts = np.linspace(start, stop, math.ceil((stop - start) / _LONGEST_PIECE) + 1).round().astype(int)
-            for low, high in pairwise(cuts.tolist()):
-                pieces[high - low].append(low)
-        symbols = self._passages.hashes()
-        self._tables = [_Table(length, np.array(starts), symbols, search) for length, starts in pieces.items()]
-
-        # By the hash of an n-gram, the lengths of the pieces that may contain it.
-        self._shift = 64 - max(16, len(symbols).bit_length() + 2)
-        self._lengths = np.zeros(1 << 64 - self._shift, np.uint64)
-        cells = self._cells(symbols)
-        for table in self._tables:
-            positions = np.array(pieces[table.length])[:, None] + np.arange(table.length - table.ngram_words + 1)
-            self._lengths[cells[table.ngram_words][positions]] |= np.uint64(1 << table.length - 1)
+        self._passages, self._parents, self._item_ids = passages.words, passages.parents, passages.item_ids
+        self._screen = NgramScreen(max(16, len(passages.words.codes).bit_length() + 2))
+        self._tables: dict[int, _Table] = {}
+        for length, starts, pieces in passages.pieces():
+            self._screen.add(pieces, search.max_edits(length))
+            self._tables[length] = _Table(starts, pieces, walks(length))
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the closest verified match of each item."""
@@ -223,21 +246,10 @@ class _Index:
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], list[int]]:
         """By text and passage, where colliding windows suggest that the passage starts."""
-        symbols, known = words.hashes(), {}
-        for ngram_words, cells in self._cells(symbols).items():
-            lengths = self._lengths.take(cells)
-            positions = np.flatnonzero((lengths != 0) & words.within_text(ngram_words))
-            known[ngram_words] = positions, lengths[positions]
-        candidates = defaultdict(list)
-        for table in self._tables:
-            positions, lengths = known[table.ngram_words]
-            starts = table.plausible_windows(positions[lengths & np.uint64(1 << table.length - 1) != 0], words)
-            for window, piece in table.collisions(starts, words, symbols):
+        symbols, candidates = words.hashes(), defaultdict(list)
+        for length, starts in self._screen.windows(words, symbols):
+            for window, piece in self._tables[length].collisions(starts, words, symbols):
                 passage = self._passages.owners.item(piece)
                 offset = piece - self._passages.bounds.item(passage)
                 candidates[words.owners.item(window), passage].append(window - offset)
         return candidates
-
-    def _cells(self, symbols: np.ndarray) -> dict[int, np.ndarray]:
-        sizes = {table.ngram_words for table in self._tables}
-        return {size: (run_hashes(symbols, size) >> self._shift).view(np.int64) for size in sizes}
