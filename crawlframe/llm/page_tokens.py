@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 # Anything left open runs to the end of the page, so scanning takes linear time.
@@ -39,6 +40,11 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related share sidebar social sponsor sponsored subscribe""".split()
 )
 
+# Frameworks also put these around a whole page, as in `<form id=page>` or `<div class=content-sidebar-wrap>`. Such
+# a wrapper is told by holding a top-level heading and this share of the page's words.
+_WRAPPER_CUES = frozenset({"form", "sidebar"})
+_WRAPPER_SHARE = 2 / 3
+
 #: How narrowly an element claims to hold the page's main text.
 LANDMARKS = {"main": 1, "article": 2}
 
@@ -74,7 +80,15 @@ class Page:
 
     @classmethod
     def parse(cls, html: str) -> Page:
-        tokens, blocks, pieces, elements, landmark = [], [], [], _OpenElements(), 0
+        """A page whose article turns out to lie in a wrapper that looks like furniture is scanned a second time."""
+        page, furniture_starts = cls._scan(html)
+        wrapper = None if page.landmark else _wrapper(page.tokens, furniture_starts)
+        return page if wrapper is None else cls._scan(html, wrapper)[0]
+
+    @classmethod
+    def _scan(cls, html: str, wrapper: int | None = None) -> tuple[Page, list[int]]:
+        """The page, and the positions of the tags that open its outermost furniture, but for that of the `wrapper`."""
+        tokens, blocks, pieces, elements, landmark, furniture_starts = [], [], [], _OpenElements(), 0, []
         for text, _, closing, name, attributes in map(re.Match.groups, _TOKEN.finditer(html)):
             if text:
                 text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
@@ -89,9 +103,25 @@ class Page:
                 if pieces and name in _BLOCKS:
                     blocks.append(" ".join("".join(pieces).split()))
                     pieces = []
-                context = elements.close(name) if closing else elements.open(name, attributes)
+                was_furniture = elements.context.is_furniture
+                context = elements.close(name) if closing else elements.open(name, attributes, len(tokens) == wrapper)
+                if context.is_furniture and not was_furniture and not closing:
+                    furniture_starts.append(len(tokens))
                 tokens.append(Token(closing + name, context, 1, len(blocks)))
-        return cls(tokens, [*blocks, " ".join("".join(pieces).split())], landmark)
+        return cls(tokens, [*blocks, " ".join("".join(pieces).split())], landmark), furniture_starts
+
+
+def _wrapper(tokens: list[Token], furniture_starts: list[int]) -> int | None:
+    """The start of the furniture that holds most of the page's words and a top-level heading, if none stands free."""
+    words = [token for token in tokens if not token.tag]
+    if any(token.context.block_tag == "h1" and not token.context.is_furniture for token in words):
+        return None
+    enough = _WRAPPER_SHARE * sum(token.size for token in words)
+    for start, stop in pairwise([*furniture_starts, len(tokens)]):
+        held = [token for token in tokens[start:stop] if not token.tag and token.context.is_furniture]
+        if sum(token.size for token in held) >= enough and any(token.context.block_tag == "h1" for token in held):
+            return start
+    return None
 
 
 class _OpenElements:
@@ -102,13 +132,13 @@ class _OpenElements:
         self._stack: list[tuple[str, Context]] = []
         self._depths: Counter[str] = Counter()
 
-    def open(self, name: str, attributes: str) -> Context:
+    def open(self, name: str, attributes: str, is_wrapper: bool) -> Context:
         """Enter an element and return the context inside it."""
         if name in _BLOCKS and name != "br":
             self.close("p")
         if name == "a" or name in _CLOSED_BY_SIBLING and name == self.context.block_tag:
             self.close(name)
-        inner = _inside(self.context, name, attributes)
+        inner = _inside(self.context, name, attributes, is_wrapper)
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
             self._stack.append((name, self.context))
             self._depths[name] += 1
@@ -124,7 +154,7 @@ class _OpenElements:
         return inner
 
 
-def _inside(outer: Context, name: str, attributes: str) -> Context:
+def _inside(outer: Context, name: str, attributes: str, is_wrapper: bool) -> Context:
     landmark, hint, cues = LANDMARKS.get(name, 0), outer.hint, _FURNITURE_TAGS & {name}
     if attributes and name not in ("html", "body", "main"):
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
@@ -135,6 +165,8 @@ def _inside(outer: Context, name: str, attributes: str) -> Context:
         hint, landmark = words[0] if words else hint, max(landmark, LANDMARKS.get(values.get("role"), 0))
         if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
             cues |= {"hidden"}
+    if is_wrapper:
+        cues -= _WRAPPER_CUES
     # The header of an article holds its headline, and `main` is trusted even in a form that wraps the whole page.
     is_furniture = outer.is_furniture and name != "main" or bool(cues - {"header"} if outer.landmark else cues)
     block_tag = name if name in _BLOCKS else outer.block_tag

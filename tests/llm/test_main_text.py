@@ -30,6 +30,12 @@ PAGES = {
     f"""<div><div>Log in</div>{MENU}</div><div><h1>Headline</h1><p>{FIRST}</p><p>{SECOND} <a href=x>more</a></p></div>
         <div>{MENU}<div>All rights reserved</div></div>""": f"Headline\n{FIRST}\n{SECOND} more",
     "<form>Search<main><article class='post comments-open'>Story</article><article class=comment>Nice": "Story",
+    f"""<form>Search</form><form id=page><nav>{MENU}</nav><div><h1>Headline</h1><p>{FIRST}</p></div>
+        <div class=sidebar><p>{SECOND}</div><footer>Imprint</footer></form>""": f"Headline\n{FIRST}",
+    f"""<header><h1>Site name</h1></header><div class="content-sidebar-wrap"><article><h1>Headline</h1><p>{FIRST}
+        </article><div class=sidebar><p>{prose(5, 90)}</div></div>""": f"Headline\n{FIRST}",
+    f"<div><h1>Headline</h1><p>{SECOND}</div><div class=sidebar><h1>About</h1>{prose(5, 90)}": f"Headline\n{SECOND}",
+    f"<div class=cookie-notice><h1>Your privacy</h1><p>{FIRST}</div>": "",
     "<article>" + "<div><p>deep" * 20_000: "\n".join(["deep"] * 20_000),
 }
 
