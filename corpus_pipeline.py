@@ -1,6 +1,6 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
-    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--state FOLDER]
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All but
 the last return the columns that they were given. Nulls, ties and repeated rows are treated as each stage's
@@ -8,6 +8,7 @@ operator describes, and no documents give no rows.
 """
 
 import argparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from crawlframe.llm.quality import judge_documents
 from crawlframe.llm.simhash import drop_near_duplicates
 from crawlframe.llm.tables import read_corpus_table
 from crawlframe.session import build_session
-from crawlframe.sources.scratch import materialize, scratch_scope
+from crawlframe.sources.files import FileSystem
+from crawlframe.sources.scratch import materialize, release, scratch_scope
 from crawlframe.sources.tables import spread
 
 
@@ -63,25 +65,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents`.
 
     Each result is written as Parquet under `spark.checkpoint.dir` and read back, so a lost executor costs part of
-    one stage. A stage's working tables are removed when it ends.
+    one stage. When a stage ends, its working tables and its predecessor's result are removed.
+
+    With a `state` folder the results are kept there instead, as `1_quality_rules` and so on, and a later run goes
+    on after the last one that is complete. Take a new folder for new documents.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = state and f"{state}/{number}_{name}"
+        if folder and FileSystem(spark, folder).exists(folder):
+            docs = spark.read.parquet(folder)
+            continue
         with scratch_scope(spark):
-            docs = materialize(stage(spark, spread(docs), sf_dir), lasting=True)
+            result = stage(spark, spread(docs), sf_dir)
+            result = _publish(result, folder) if folder else materialize(result, lasting=True)
+        release(docs)
+        docs = result
     return docs
 
 
+def _publish(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` so that `folder` appears complete or not at all, and read them back."""
+    files, staging = FileSystem(rows.sparkSession, folder), f"{folder}.staging-{uuid4().hex}"
+    try:
+        rows.write.parquet(staging)
+        files.rename(staging, folder)
+    finally:
+        files.remove(staging)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def main() -> None:
     arguments = argparse.ArgumentParser(description="Turn a table of documents into training tokens.")
     arguments.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
     arguments.add_argument("output", help="new folder for the result, as Parquet")
+    arguments.add_argument("--state", help="folder that keeps each stage's result, so that a stopped run can go on")
     options = arguments.parse_args()
-    run(build_session("corpus_pipeline"), options.data).write.parquet(options.output)
+    run(build_session("corpus_pipeline"), options.data, options.state).write.parquet(options.output)
 
 
 if __name__ == "__main__":
