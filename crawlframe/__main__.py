@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,9 @@ def _fetcher(options: argparse.Namespace) -> None:
     spark = build_session("fetcher")
     seeds = Store(spark, f"{options.state}/seeds", {"start_lists": "urls string"})
     seeds.commit(append={"start_lists": _start_lists(spark, options)})
-    web = LiveWeb(_client(options), Downloads(spark, f"{options.state}/downloads"))
+    # New URLs wait for the running batch, so a service keeps its passes and pauses short.
+    client = replace(_client(options), pass_s=60.0, max_idle_s=60.0)
+    web = LiveWeb(client, Downloads(spark, f"{options.state}/downloads"))
     services = StreamingCrawl(spark, options.state)
     services.start_fetcher(seeds.read_stream("start_lists"), web, options.every).awaitTermination()
 

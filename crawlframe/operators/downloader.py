@@ -57,6 +57,12 @@ class Client:
     hosts_at_once: int = 32
     #: How long a task goes on starting requests. What is left is carried over to the next pass.
     pass_s: float = 600.0
+    #: How long to wait before a pass when nothing is due yet. A service bounds it, to look for new URLs meanwhile.
+    max_idle_s: float = math.inf
+
+    def begin_pass(self, due_ms: int) -> int:
+        """Wait until the first request is due, but `max_idle_s` at most, and return the time."""
+        return self.clock.wait_until(int(min(due_ms, self.clock.wait_until(0) + 1000 * self.max_idle_s)))
 
     def fetch_partition(self, pass_start_ms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The attempts of one pass for a partition of requests that is sorted by host and then in fetch order."""
@@ -187,7 +193,7 @@ def _run_pass(pending: DataFrame, client: Client, downloads: Downloads, batch: s
         in_reach = (F.col("place") <= per_task) & ((F.col("place") - 1.0) * F.col("delay_ms") <= 1000 * client.pass_s)
         todo, measured = materialize_measuring(numbered.where(in_reach), **measures)
 
-    fetch = partial(client.fetch_partition, client.clock.wait_until(measured["due_ms"]))
+    fetch = partial(client.fetch_partition, client.begin_pass(measured["due_ms"]))
     attempts = (
         todo.repartition(max(task_count(downloads.spark), math.ceil(measured["n_urls"] / per_task)), "host")
         .sortWithinPartitions("host", "depth", "url")

@@ -6,6 +6,7 @@ Each service writes only its own subfolder and reads the other's, so they can ru
 separate applications. The queues carry pointers; bodies stay in the fetcher's `pages`.
 """
 
+import time
 from contextlib import ExitStack
 from functools import reduce
 
@@ -15,11 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crawlframe.operators import discovery, events
 from crawlframe.operators.custom_parser import Parser
-from crawlframe.operators.frontier import listed_urls, shallowest
+from crawlframe.operators.frontier import listed_urls, shallowest, unseen
 from crawlframe.operators.outcomes import fetch_records
 from crawlframe.plans.state import OUTCOME, TABLES, together
 from crawlframe.plans.web import Web
-from crawlframe.sources.scratch import scratch_folder
+from crawlframe.sources.scratch import materialize, scratch_folder
 from crawlframe.sources.store import Store
 from crawlframe.streaming.events import once_each
 from crawlframe.streaming.runner import consume
@@ -28,8 +29,11 @@ from crawlframe.streaming.services import FETCH_TABLES, PARSE_TABLES
 _EVENT_TABLES = {name: TABLES[name] for name in ("crawl_log", "queue_events")}
 # A claim check names the commit that holds its page.
 _CLAIM = f"{TABLES['claim_checks']}, commit_no int"
-_FETCHER_TABLES = {"outcomes": OUTCOME, **FETCH_TABLES, "claim_checks": _CLAIM, **_EVENT_TABLES}
-_PARSER_TABLES = {"offers": "url string, depth int", **PARSE_TABLES, **_EVENT_TABLES}
+_OFFER = "url string, depth int"
+# Admitted URLs whose host has had no turn for them yet. One of them is offered again, which sets off another batch.
+_BACKLOG_TABLES = {"waiting": _OFFER, "reminders": _OFFER}
+_FETCHER_TABLES = {"outcomes": OUTCOME, **FETCH_TABLES, "claim_checks": _CLAIM, **_BACKLOG_TABLES, **_EVENT_TABLES}
+_PARSER_TABLES = {"offers": _OFFER, **PARSE_TABLES, **_EVENT_TABLES}
 
 _POLL_INTERVAL = "100 milliseconds"
 
@@ -48,16 +52,28 @@ class StreamingCrawl:
         return reduce(DataFrame.union, [store.read(table) for store, tables in stores if table in tables])
 
     def start_fetcher(self, start_lists: DataFrame, web: Web, every: str | None = None) -> StreamingQuery:
-        """Admit and fetch what a stream of start lists and the parser offer. The URLs seen are keyed state."""
+        """Admit and fetch what a stream of start lists and the parser offer. The URLs seen are keyed state.
+
+        Against real hosts and with an interval, a batch lasts one pass of the client. What a slow host has not
+        served by then goes on in later batches, beside the new URLs of other hosts.
+        """
 
         def fetch(admitted: DataFrame, label: str) -> None:
-            visits, page_ms = events.materialize_timed(web.visit(admitted, label))
-            pushes = {"queue_events": events.pushes(visits, "frontier", "finished_at")}
+            queue = admitted.unionByName(self.fetcher.read("waiting"))
+            admitted_at = f"timestamp_micros({time.time_ns() // 1000})"
+            visits, page_ms = events.materialize_timed(web.visit(queue, label, promptly=every is not None))
+            pushes = {"queue_events": events.pushes(admitted, "frontier", admitted_at)}
             tables = together(fetch_records(visits), events.fetch_events(visits, page_ms), pushes)
             tables["claim_checks"] = tables["claim_checks"].withColumn("commit_no", F.lit(self.fetcher.version()))
-            self.fetcher.commit(append=tables, label=label)
+            backlog = {}
+            if web.is_paced:
+                backlog["waiting"] = materialize(unseen(queue, visits))
+                tables["reminders"] = backlog["waiting"].limit(1)
+            self.fetcher.commit(append=tables, replace=backlog, label=label)
 
         offered = listed_urls(start_lists).unionByName(self.parser.read_stream("offers"))
+        if web.is_paced:
+            offered = offered.unionByName(self.fetcher.read_stream("reminders"))
         return consume(once_each(offered, "url"), self.fetcher, "fetch", fetch, every, stateful=True)
 
     def start_parser(

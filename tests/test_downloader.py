@@ -36,6 +36,11 @@ def test_delays_hold_across_retries_and_passes(spark, tmp_path, tiny_chunks):
     assert 1000 <= second[1] - first[1] < 1500 and 2000 <= third[1] - second[1] < 3000
 
 
+def test_an_idle_client_waits_no_longer_than_it_may():
+    assert Client(clock=InstantClock()).begin_pass(3_600_000) == 3_600_000
+    assert [Client(clock=InstantClock(), max_idle_s=60).begin_pass(due) for due in (500, 3_600_000)] == [500, 60_000]
+
+
 def test_backoff_delays_only_its_own_url_and_shallow_urls_go_first(spark):
     wanted = frame(spark, f"{REQUESTS}, depth int", [(f"http://a.test/{n}", "a.test", 1000, -n) for n in range(100)])
     attempts = fetch_urls(wanted, Client(lambda request: Reply(503), InstantClock()), Downloads(spark))
