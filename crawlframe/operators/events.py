@@ -19,10 +19,10 @@ _NOW = "current_timestamp()"
 _ENTRY = {"frontier": "url", "parser_queue": "url, store_key, depth, saved_at", "dlq": "url, letter_no"}
 
 
-def materialize_timed(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_timed(rows: DataFrame, lasting: bool = False) -> tuple[DataFrame, int]:
     """`materialize`, also returning the milliseconds that it took per row."""
     started = time.monotonic()
-    table, measured = materialize_measuring(rows, n_rows="count(*)")
+    table, measured = materialize_measuring(rows, lasting, n_rows="count(*)")
     return table, math.ceil(1000 * (time.monotonic() - started) / max(measured["n_rows"], 1))
 
 

@@ -1,5 +1,8 @@
 """A whole crawl, breadth first, as a loop of atomic waves over the stored queue."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from crawlframe.operators.skew import lookup
 from crawlframe.plans import stages
 from crawlframe.plans.state import CrawlState, together
 from crawlframe.plans.web import LiveWeb, Web
-from crawlframe.sources.scratch import materialize, scratch_scope
+from crawlframe.sources.scratch import materialize, materialize_measuring, release, scratch_scope
 
 # Each wave adds a folder to the visited set and opens them all, so they are merged when there are this many.
 _MOST_VISITED_FOLDERS = 32
@@ -65,18 +68,33 @@ def resume(
 
     Pending claim checks are parsed first, against `archive` if their pages were stored elsewhere. Each wave
     fetches and parses its own URLs only, and publishes everything that it has learned of them.
+
+    In a replay, a wave is published while the next is being fetched. Real hosts are asked only once it is stored,
+    so that a crash repeats no request.
     """
     if not state.is_empty("parser_queue"):
         stages.parse(state, cross_domain, archive=archive, parser=parser)
     n_waves, is_level = 0, web.is_paced
-    while not state.is_empty("frontier") and n_waves != max_waves:
-        queue = state.read("frontier")
-        is_level = is_level or _is_level(queue)
-        with scratch_scope(state.spark):
-            _wave(web, state, queue, queue if is_level else _due(queue, cross_domain), cross_domain, parser)
-        if len(state.paths("visited")) >= _MOST_VISITED_FOLDERS:
-            state.compact_visited()
-        n_waves += 1
+    frontier, has_work = state.read("frontier"), not state.is_empty("frontier")
+    with ThreadPoolExecutor(1) as background:
+        published, publish = background.submit(lambda: None), inheritable_thread_target(state.spark)(_publish)
+        while has_work and n_waves != max_waves:
+            queue = frontier.drop("admitted_at")
+            is_level = is_level or _is_level(queue)
+            if web.is_paced:
+                published.result()
+            with scratch_scope(state.spark):
+                due = queue if is_level else _due(queue, cross_domain)
+                visits = discovery.parse_pages(web.visit(due, state.next_step(), promptly=True), cross_domain, parser)
+                visits, page_ms = events.materialize_timed(visits, lasting=True)
+                published.result()
+                waiting = unseen(queue, visits) if web.is_paced or not is_level else None
+                following = _next_frontier(visits, waiting, state.read("visited"))
+                following, measured = materialize_measuring(following, lasting=True, n_urls="count(*)")
+            release(frontier)
+            frontier, has_work, n_waves = following, measured["n_urls"] > 0, n_waves + 1
+            published = background.submit(publish, state, visits, page_ms, frontier)
+        published.result()
     return state.read("outcomes")
 
 
@@ -96,24 +114,28 @@ def _due(queue: DataFrame, cross_domain: bool) -> DataFrame:
     return materialize(lookup(scoped, floors, "scope").where(is_due).select(queue.columns))
 
 
-def _wave(
-    web: Web, state: CrawlState, queue: DataFrame, due: DataFrame, cross_domain: bool, parser: Parser | None
-) -> None:
-    """Follow the URLs that are `due`. The rest of the queue and the URLs that they newly lead to are the next."""
-    visits = discovery.parse_pages(web.visit(due, state.next_step(), promptly=True), cross_domain, parser)
-    visits, page_ms = events.materialize_timed(visits)
+def _next_frontier(visits: DataFrame, waiting: DataFrame | None, visited: DataFrame) -> DataFrame:
+    """The URLs that a wave newly leads to, with `admitted_at`, and those that it has left `waiting`."""
+    offers = shallowest(visits.where("outcome = 'fetched'").selectExpr("explode(targets) AS url", "depth + 1 AS depth"))
+    admitted = unseen_increment(offers, visited).selectExpr("url", "depth", "'link' AS origin", "now() AS admitted_at")
+    if waiting is None:
+        return admitted
+    waiting = waiting.join(offers.withColumnRenamed("depth", "offered"), "url", "left")
+    return admitted.union(waiting.selectExpr("url", "least(depth, offered) AS depth", "origin", "NULL AS admitted_at"))
+
+
+def _publish(state: CrawlState, visits: DataFrame, page_ms: int, frontier: DataFrame) -> None:
+    """Store a wave's records together with the next `frontier`, and release its `visits`."""
     parsed = visits.where("outcome = 'fetched'").withColumnRenamed("finished_at", "saved_at")
-    offers = shallowest(parsed.selectExpr("explode(targets) AS url", "depth + 1 AS depth"))
-    admitted = materialize(unseen_increment(offers, state.read("visited")).withColumn("origin", F.lit("link")))
-    frontier = admitted
-    if web.is_paced or due is not queue:
-        waiting = unseen(queue, visits).join(offers.withColumnRenamed("depth", "offered"), "url", "left")
-        frontier = admitted.union(waiting.selectExpr("url", "least(depth, offered) AS depth", "origin"))
+    admitted = frontier.where("admitted_at IS NOT NULL")
     records = together(
         fetch_records(visits),
         events.fetch_events(visits, page_ms),
         discovery.parse_records(parsed),
         events.parse_events(parsed, page_ms),
-        {"visited": admitted, "queue_events": events.pushes(admitted, "frontier")},
+        {"visited": admitted, "queue_events": events.pushes(admitted, "frontier", "admitted_at")},
     )
     state.commit(append=records, replace={"frontier": frontier})
+    release(visits)
+    if len(state.paths("visited")) >= _MOST_VISITED_FOLDERS:
+        state.compact_visited()

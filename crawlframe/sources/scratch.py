@@ -69,10 +69,12 @@ def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observat
     return rows.observe(observation, *measures), observation
 
 
-def materialize_measuring(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(
+    rows: DataFrame, /, lasting: bool = False, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also returning named SQL aggregates over the rows without a second job."""
     watched, observation = observed(rows, **aggregates)
-    return materialize(watched), observation.get
+    return materialize(watched, lasting), observation.get
 
 
 def _application_folder(spark: SparkSession) -> str:

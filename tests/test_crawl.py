@@ -75,6 +75,15 @@ def test_each_wave_is_published_and_never_parsed_again(spark, tmp_path, monkeypa
     assert rows_of(in_time) == [(op, op != "parse") for op in ("robots", "fetch", "upload", "download", "parse")]
 
 
+def test_overlapping_waves_record_every_push_before_its_pop(spark):
+    state = CrawlState(spark)
+    crawl.crawl(seeds(spark), captured_site(spark), state)
+    moves = state.read("queue_events").where("queue_name = 'frontier'").select("entry_id", "delta", "ts")
+    times = {(entry_id, delta): ts for entry_id, delta, ts in rows_of(moves)}
+    assert len(times) == 2 * len(OUTCOMES)
+    assert all(times[entry_id, 1] < times[entry_id, -1] for entry_id, _ in times)
+
+
 def test_a_slow_host_holds_up_no_other(spark):
     def answer(request: Request) -> Reply:
         if request.url.endswith("robots.txt"):
