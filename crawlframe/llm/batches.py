@@ -21,12 +21,16 @@ _SLICE_BYTES = 1 << 19
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
+def even_runs(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Cut a sequence into runs whose `sizes` add up to about `total`, not counting the first of each run."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // total, prepend=-1))
+    return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(sizes)]))
+
+
+def slices(values: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs of about equal size. A value is never cut."""
     sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    parts = np.cumsum(sizes.fill_null(0).to_numpy() + 64, dtype=np.int64) // _SLICE_BYTES
-    cuts = [*np.flatnonzero(np.diff(parts, prepend=-1)).tolist(), len(values)]
-    return (slice(start, stop) for start, stop in pairwise(cuts))
+    return even_runs(sizes.fill_null(0).to_numpy() + 64, slice_bytes)
 
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -39,12 +43,14 @@ def readable(column: str) -> Column:
     return F.make_valid_utf8(column).alias(column)
 
 
-def map_slices(function: Callable[[pa.Array], pa.Array], column: Column | str, result_type: str) -> Column:
+def map_slices(
+    function: Callable[[pa.Array], pa.Array], column: Column | str, result_type: str, slice_bytes: int = _SLICE_BYTES
+) -> Column:
     """Apply a function that returns one value per row to the `slices` of a column."""
 
     @F.arrow_udf(result_type)
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(values[part]) for values in batches for part in slices(values))
+        return (function(values[part]) for values in batches for part in slices(values, slice_bytes))
 
     return by_slice(column)
 

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a folder of tables, each a function of `(spark, data_dir)`.
+"""The corpus operators as jobs over a folder of tables, `(spark, data_dir)`, or as reports on given rows.
 
 They return one compact row per document or page, mostly with digests in place of texts, for audits and for
 comparing runs. Call the operators themselves for the texts, spans and tokens.
@@ -6,11 +6,13 @@ comparing runs. Call the operators themselves for the texts, spans and tokens.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlframe.llm import bpe
+from crawlframe.llm import bpe, word_bpe
 from crawlframe.llm.decontamination import flag_contaminated
 from crawlframe.llm.language import identify_languages, train_filters
 from crawlframe.llm.line_dedup import remove_repeated_lines
 from crawlframe.llm.main_text import extract_main_text, train_on_landmarks
+from crawlframe.llm.periodic_runs import find_runs
+from crawlframe.llm.prefix_trie import build_trie
 from crawlframe.llm.quality import judge_documents
 from crawlframe.llm.simhash import near_duplicate_groups
 from crawlframe.llm.substring_dedup import remove_repeated_passages
@@ -78,5 +80,34 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
     )
 
 
+def word_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's number of word-level BPE tokens, with digests of the ids and of the text that they decode to."""
+    tokenizer = word_bpe.WordTokenizer.from_file(tokenizer_file)
+    return word_bpe.round_trip(_documents(spark, data_dir), tokenizer).selectExpr(
+        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """For given documents, their number of periodic runs, the longest, and digests of all and of what they leave."""
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1) AS longest"
+    lines = r"transform(runs, _run -> concat(_run.start, ',', _run.length, ',', _run.period, '\n'))"
+    return find_runs(docs, min_words=12).selectExpr("doc_id", "runs", "collapsed", longest).selectExpr(
+        *("doc_id", "bigint(size(runs)) AS n_runs", "longest.*"),
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def trie_report(turns: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """For given conversations, the nodes of their prefix trie, with a digest of the ids that end at each."""
+    trie = build_trie(turns, members)
+    return trie.nodes.join(trie.end_digests(), "node", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"),
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns))

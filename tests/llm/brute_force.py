@@ -5,14 +5,18 @@ import os
 import random
 import re
 import string
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import tiktoken
+import tokenizers
 from xxhash import xxh64_intdigest
 
 from crawlframe.llm.bpe import DEFAULT_RANK_FILE, SPLIT_PATTERN
+from crawlframe.llm.word_bpe import DEFAULT_TOKENIZER_FILE
 
 DOCS = "doc_id bigint, text string"
 
@@ -119,3 +123,59 @@ def plain_encoding() -> tiktoken.Encoding:
     lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def library_tokenizer() -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER_FILE)))
+
+
+def digest(content: str | bytes) -> str:
+    return sha256(content.encode() if isinstance(content, str) else content).hexdigest()
+
+
+def periodic_runs(words: Sequence[str], min_words: int = 12) -> list[tuple[int, int, int]]:
+    """`(start, length, period)`, by comparing the text with itself at every shift."""
+    numbers, runs = {}, []
+    codes = np.array([numbers.setdefault(word, len(numbers)) for word in words])
+    for period in range(1, len(words) // 2 + 1):
+        is_equal = (codes[:-period] == codes[period:]).tobytes()
+        for match in re.finditer(b"\x01{%d,}" % max(period, min_words - period), is_equal):
+            run = words[match.start() : match.end() + period]
+            if not any(run[shorter:] == run[:-shorter] for shorter in range(1, period)):
+                runs.append((match.start(), len(run), period))
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words: Sequence[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {position for start, length, period in runs for position in range(start + period, start + length)}
+    return " ".join(word for position, word in enumerate(words) if position not in dropped)
+
+
+def run_report(words: Sequence[str]) -> tuple:
+    runs, longest = periodic_runs(words), (None,) * 4
+    if runs:
+        start, length, period = min(runs, key=lambda run: (-run[1], run[0], run[2]))
+        longest = (start, length, period, 1000 * length // period)
+    listed = "".join(",".join(map(str, run)) + "\n" for run in runs)
+    return len(runs), *longest, digest(listed), digest(collapsed(words, runs))
+
+
+def trie_report(conversations: Mapping[int, Sequence[tuple[str, str]]]) -> list[tuple]:
+    """From each conversation's `(role, text)` in order, by listing the members and the subtree of every prefix."""
+    members, below = defaultdict(list), defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    for node in members:
+        for depth in range(len(node) + 1):
+            below[node[:depth]].append(node)
+    n_children = Counter(node[:-1] for node in members if node)
+    return [
+        (
+            *(ids[0], len(node), members[node[:-1]][0] if node else None, len(ids), n_children[node]),
+            sum(not n_children[other] for other in below[node]),
+            sum((len(members[other]) - 1) * len(other[-1][1]) for other in below[node] if other),
+            digest(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node))),
+        )
+        for node, ids in members.items()
+    ]

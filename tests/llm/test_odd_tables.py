@@ -9,7 +9,18 @@ import pytest
 from pyspark.sql import DataFrame
 
 import corpus_pipeline
-from crawlframe.llm import bpe, decontamination, language, line_dedup, main_text, quality, simhash, substring_dedup
+from crawlframe.llm import (
+    bpe,
+    decontamination,
+    language,
+    line_dedup,
+    main_text,
+    periodic_runs,
+    quality,
+    simhash,
+    substring_dedup,
+    word_bpe,
+)
 from crawlframe.llm.tables import SCHEMAS, read_corpus_table
 from tests.helpers import arrow_table
 from tests.llm.brute_force import plain_encoding, prose
@@ -48,6 +59,8 @@ JOBS = {
     "leaks": (lambda docs, folder: decontamination.flag_contaminated(docs, benchmark(docs, folder)), 6, {"matches"}),
     "languages": (lambda docs, _: language.identify_languages(docs, language.train_filters(docs)), 6, {"score"}),
     "tokens": (lambda docs, _: bpe.encode(docs, bpe.Tokenizer.from_file()), 6, {"token_ids"}),
+    "word_tokens": (lambda docs, _: word_bpe.encode(docs, word_bpe.WordTokenizer.from_file()), 6, {"token_ids"}),
+    "runs": (lambda docs, _: periodic_runs.find_runs(docs), 6, {"N_Words"}),
     "main_text": (extract, 6, set()),
 } | {
     name: (lambda docs, folder, stage=stage: stage(docs.sparkSession, docs, folder), n_rows, replaced)

@@ -2,7 +2,7 @@
 
 import html
 import re
-from hashlib import sha256
+import struct
 
 import duckdb
 import pyarrow as pa
@@ -11,8 +11,10 @@ import pytest
 
 import corpus_pipeline
 from crawlframe.llm import queries, sql
+from crawlframe.llm.tables import read_corpus_table
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm import brute_force
+from tests.llm.brute_force import digest
 
 
 def table(sample_dir: str, name: str, *columns: str) -> list[tuple]:
@@ -25,10 +27,6 @@ def run_sql(statement: str, sample_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def digest(text: str) -> str:
-    return sha256(text.encode()).hexdigest()
-
-
 @pytest.mark.parametrize(
     "job, statement",
     [(queries.host_quality, sql.HOST_QUALITY_SQL), (queries.deduplicated_passages, sql.DEDUPLICATED_PASSAGES_SQL)],
@@ -86,6 +84,30 @@ def test_token_round_trip(spark, sample_dir):
     assert_same_rows(queries.token_round_trip(spark, sample_dir), expected)
 
 
+def test_word_token_round_trip(spark, sample_dir):
+    library, expected = brute_force.library_tokenizer(), []
+    for doc_id, text in table(sample_dir, "documents", "doc_id", "text"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        packed, decoded = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), digest(packed), digest(decoded)))
+    assert_same_rows(queries.word_token_round_trip(spark, sample_dir), expected)
+
+
+def test_run_report(spark, sample_dir):
+    docs = table(sample_dir, "documents", "doc_id", "text")
+    expected = [(doc_id, *brute_force.run_report(brute_force.words_of(text))) for doc_id, text in docs]
+    assert any(n_runs for _, n_runs, *_ in expected)
+    assert_same_rows(queries.run_report(read_corpus_table(spark, sample_dir, "documents")), expected)
+
+
+def test_trie_report(spark, sample_dir):
+    conversations = {}
+    for conv_id, _, role, text in sorted(table(sample_dir, "conversations", "conv_id", "turn", "role", "text")):
+        conversations.setdefault(conv_id, []).append((role, text))
+    report = queries.trie_report(read_corpus_table(spark, sample_dir, "conversations"))
+    assert_same_rows(report, brute_force.trie_report(conversations))
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     passing = {row["doc_id"] for row in run_sql(sql.HOST_QUALITY_SQL, sample_dir).to_pylist() if row["kept"]}
     docs = [row for row in table(sample_dir, "documents", "doc_id", "text") if row[0] in passing]
