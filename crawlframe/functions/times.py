@@ -30,3 +30,9 @@ def millis_between(start: str, end: str) -> Column:
 
 def _floor_div(number: str, divisor: int) -> str:
     return f"({number} - pmod({number}, {divisor})) DIV {divisor}"
+
+
+def utc_text(ts: str) -> str:
+    """SQL for a timestamp in RFC 3339 form, in UTC and rounded down to whole seconds."""
+    in_utc = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({ts}) * INTERVAL 1 MICROSECOND"
+    return f"""date_format({in_utc}, "yyyy-MM-dd'T'HH:mm:ss'Z'")"""

@@ -130,6 +130,12 @@ def storage_key(url: str) -> Column:
     return F.expr(let("_rest", f"regexp_replace({url}, '^(http://)?(https://)?', '')", key))
 
 
+def printable(url: str) -> Column:
+    """The URL with every byte outside `!` to `~` as an upper-case `%XX`, and otherwise unchanged."""
+    encoded = "if(_run RLIKE '^[!-~]', _run, regexp_replace(hex(_run), '..', '%$0'))"
+    return F.expr(f"array_join(transform(regexp_extract_all({url}, '[!-~]+|[^!-~]+', 0), _run -> {encoded}), '')")
+
+
 def canonical(url: str) -> Column:
     """One spelling for all variants of a valid HTTP URL.
 

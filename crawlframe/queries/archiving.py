@@ -2,18 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.times import MICROS_PER_DAY
 from crawlframe.operators import pages
 from crawlframe.plans.publish import publish_objects
+from crawlframe.plans.sitemaps import SitemapExport
+from crawlframe.queries.inputs import policies
 from crawlframe.reports import costs, history
 from crawlframe.sources import records
 from crawlframe.sources.archive import PageArchive, writes_of
 from crawlframe.sources.scratch import scratch_folder, write_table
 from crawlframe.sources.store import Store
 from crawlframe.sources.tables import read_for_parsing, read_table, read_tables
+from crawlframe.sources.write_log import WriteLog
 
 
 def write_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -34,6 +37,23 @@ def publish_page_objects(spark: SparkSession, data_dir: str, folder: str | None
     )
 
 
+def export_sitemaps(spark: SparkSession, data_dir: str, folder: str | None = None, per_file: int = 50) -> DataFrame:
+    """Publish XML sitemaps of each site's archived pages that robots.txt allows, and read them back."""
+    sitemaps = SitemapExport(spark, folder)
+    sitemaps.export(read_table(spark, data_dir, "page_store"), policies(spark, data_dir), per_file)
+    return sitemaps.entries()
+
+
+def prune_archive(
+    spark: SparkSession, data_dir: str, folder: str | None = None, cut_off: datetime | None = None
+) -> DataFrame:
+    """Delete the writes that were already superseded at a cut-off, by default a week before the last write."""
+    archive = WriteLog(spark, folder)
+    archive.add(read_table(spark, data_dir, "page_store"), label="import")
+    archive.prune(cut_off or _week_before_last_write(archive.read("writes")))
+    return archive.inventory()
+
+
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match claim checks with archived bodies, flagging objects that are missing or were overwritten."""
     return pages.load_pages(*read_tables(spark, data_dir, "claim_checks", "page_store"))
@@ -49,8 +69,7 @@ def archive_snapshot(
 ) -> DataFrame:
     """Publish the archived web as it stood at an instant, by default a week before the last write."""
     writes = read_table(spark, data_dir, "page_store")
-    week_before = F.timestamp_micros(F.unix_micros(history.last_write_time(writes)) - 7 * MICROS_PER_DAY)
-    return write_table(history.snapshot(writes, instant or week_before), folder).drop("body")
+    return write_table(history.snapshot(writes, instant or _week_before_last_write(writes)), folder).drop("body")
 
 
 def page_change_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -90,3 +109,7 @@ def write_crawl_records(spark: SparkSession, data_dir: str, folder: str | None =
     return records.parse_records(exported.lines()).selectExpr(
         "queue_name", "url", "depth", "coalesce(store_key, reason) AS detail", "payload"
     )
+
+
+def _week_before_last_write(writes: DataFrame) -> Column:
+    return F.timestamp_micros(F.unix_micros(history.last_write_time(writes)) - 7 * MICROS_PER_DAY)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators import addresses, attempts, frontier, politeness, robots, seen_filter
+from crawlframe.plans.fifo import FifoFrontier, replay_offers
 from crawlframe.queries.inputs import policies
 from crawlframe.sources.scratch import write_table
 from crawlframe.sources.tables import read_table, read_tables
@@ -42,6 +43,14 @@ def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.next_batch(*read_tables(spark, data_dir, "frontier", "crawl_log"))
 
 
+def run_frontier(spark: SparkSession, data_dir: str, folder: str | None = None, pop_size: int = 500) -> DataFrame:
+    """Run the frontier as a stored first-in, first-out queue: push each six hours' offers, then pop a batch."""
+    queue = FifoFrontier(spark, folder)
+    queue.take_over(*read_tables(spark, data_dir, "frontier", "visited"))
+    replay_offers(queue, read_table(spark, data_dir, "candidates"), period_s=6 * 3600, pop_size=pop_size)
+    return queue.entries()
+
+
 def robots_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the robots.txt files that the queue needs and that were never asked for."""
     return robots.robots_targets(*read_tables(spark, data_dir, "frontier", "robots_files"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.sql import evaluate_once, let, quote
+from crawlframe.functions.times import utc_text
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.store import Store
 
@@ -111,8 +112,6 @@ class ExportedRecords(Store):
 
     def export(self, frontier: DataFrame, claims: DataFrame, letters: DataFrame) -> None:
         target = ["url AS ID", "url AS URL", "depth AS Depth"]
-        in_utc = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros(recorded_at) * INTERVAL 1 MICROSECOND"
-        time = f"""date_format({in_utc}, "yyyy-MM-dd'T'HH:mm:ss'Z'")"""
         self.commit(
             replace={
                 "frontier": frontier.selectExpr(*target),
@@ -120,7 +119,7 @@ class ExportedRecords(Store):
                 "dlq": letters.selectExpr(
                     f"struct({', '.join(target)}) AS target",
                     "coalesce(reason, '') AS error",
-                    f"coalesce({time}, '') AS time",
+                    f"coalesce({utc_text('recorded_at')}, '') AS time",
                 ),
             }
         )

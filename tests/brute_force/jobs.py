@@ -208,6 +208,34 @@ def refresh_archive(t):
         yield url, outcome, status, change, n_captures, sha256(body), n_links
 
 
+@job
+def run_frontier(t):
+    queue = [[item.url, item.depth, 0, None] for item in sorted(t.frontier, key=lambda item: item.item_id)]
+    seen = {row.url for row in t.visited + t.frontier}
+    periods = grouped(t.candidates, lambda offer: offer.found_at.timestamp() // (6 * 3600))
+    for round_no, period in enumerate(sorted(periods), 1):
+        for offer in sorted(periods[period], key=lambda offer: offer.candidate_id):
+            if offer.url and offer.url not in seen:
+                seen.add(offer.url)
+                queue.append([offer.url, offer.depth, round_no, None])
+        for entry in [entry for entry in queue if entry[3] is None][:500]:
+            entry[3] = round_no
+    return [(position, *entry) for position, entry in enumerate(queue, 1)]
+
+
+@job
+def export_sitemaps(t):
+    changes = []
+    for url, writes in t.history.items():
+        loc = "".join(chr(byte) if 0x21 <= byte <= 0x7E else f"%{byte:02X}" for byte in url.encode())
+        changed = [writes[0], *(write for before, write in pairwise(writes) if write.body != before.body)]
+        if urls.is_requestable(url) and t.allows(url) and len(loc) < 2048:
+            changes.append((loc, changed[-1].saved_at.replace(microsecond=0)))
+    lastmod = dict(sorted(changes))
+    for site, locs in grouped(lastmod, lambda loc: f"{loc.split(':')[0].lower()}://{urls.host(loc)}").items():
+        yield from ((loc, site, lastmod[loc], number // 50 + 1) for number, loc in enumerate(locs))
+
+
 @job
 def publish_page_objects(t):
     def is_safe(key: str) -> bool:

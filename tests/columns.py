@@ -2,6 +2,12 @@
 
 COLUMNS = {
     "seed_frontier": "url string, depth int, times_listed bigint, admitted boolean",
+    "run_frontier": "queue_pos bigint, url string, depth int, pushed_round int, popped_round int",
+    "export_sitemaps": "loc string, site string, lastmod timestamp, file_no int",
+    "prune_archive": (
+        "put_id bigint, url string, store_key string, saved_at timestamp, kept boolean, n_bytes bigint, "
+        "body_sha256 string"
+    ),
     "merge_visited": "url string, depth int, is_new boolean",
     "fetch_stage": (
         "url string, depth int, host string, outcome string, status_code int, n_attempts int, reason string, "
