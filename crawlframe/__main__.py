@@ -9,13 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.operators.downloader import Client, Downloads
+from crawlframe.operators.backlog import Downloads
+from crawlframe.operators.downloader import Client
 from crawlframe.operators.robots import USER_AGENT
 from crawlframe.plans.crawl import crawl_live
 from crawlframe.plans.export import export_tables
 from crawlframe.plans.web import LiveWeb
 from crawlframe.queries import catalog
 from crawlframe.session import build_session
+from crawlframe.sources.bucket import FolderStore, open_bucket
+from crawlframe.sources.files import FileSystem
 from crawlframe.sources.store import Store
 from crawlframe.streaming.crawl import StreamingCrawl
 
@@ -41,9 +44,17 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _crawl(options: argparse.Namespace) -> None:
-    start_lists = _start_lists(build_session("crawl"), options)
-    outcomes = crawl_live(start_lists, _client(options), options.state, options.cross_domain, options.max_waves)
-    _deliver(outcomes, options.output)
+    spark = build_session("crawl")
+    crawl = partial(crawl_live, max_waves=options.max_waves, object_store=_bucket(spark, options))
+    _deliver(crawl(_start_lists(spark, options), _client(options), options.state, options.cross_domain), options.output)
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    spark = build_session("superseded")
+    inner = FileSystem(spark, options.state).subfolders(options.state, 1)
+    for folder in [options.state, *(path for path in inner if not path.rpartition("/")[2].startswith("commit-"))]:
+        for path in Store(spark, folder, {}).superseded():
+            print(path)
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -58,7 +69,8 @@ def _fetcher(options: argparse.Namespace) -> None:
     client = replace(_client(options), pass_s=60.0, max_idle_s=60.0)
     web = LiveWeb(client, Downloads(spark, f"{options.state}/downloads"))
     services = StreamingCrawl(spark, options.state)
-    services.start_fetcher(seeds.read_stream("start_lists"), web, options.every).awaitTermination()
+    start_lists = seeds.read_stream("start_lists")
+    services.start_fetcher(start_lists, web, options.every, _bucket(spark, options)).awaitTermination()
 
 
 def _parser(options: argparse.Namespace) -> None:
@@ -74,6 +86,10 @@ def _client(options: argparse.Namespace) -> Client:
     return Client(user_agent=options.user_agent, hosts_at_once=options.hosts_at_once)
 
 
+def _bucket(spark: SparkSession, options: argparse.Namespace) -> FolderStore | None:
+    return open_bucket(spark, options.bucket, escaped=False) if options.bucket else None
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -96,16 +112,18 @@ def _arguments() -> argparse.ArgumentParser:
     export = add("export", _export, "turn the state of `crawl`, or of the services, into tables for `run`")
     fetcher = add("fetcher", _fetcher, "the streaming service that fetches from real hosts")
     parser = add("parser", _parser, "the streaming service that parses what `fetcher` stores")
+    superseded = add("superseded", _superseded, "list the folders of a state that hold no current row and can go")
 
     run.add_argument("job", choices=catalog(), metavar="job", help="a name from `list`")
     run.add_argument("--data", required=True, help="folder that holds the tables")
     run.add_argument("--state", help="folder in which the job keeps what it stores")
     export.add_argument("--data", required=True, help="new folder for the tables")
     crawl.add_argument("--max-waves", type=int, help="pause after this many breadth-first waves")
-    for command in (crawl, export, fetcher, parser):
+    for command in (crawl, export, fetcher, parser, superseded):
         command.add_argument("--state", required=True, help="folder of the queues, the visited set and the pages")
     for command in (crawl, fetcher):
         command.add_argument("--seed", action="append", default=[], help="comma-separated start URLs")
+        command.add_argument("--bucket", help="folder in which each page is also saved as a file under its key")
         command.add_argument("--user-agent", default=USER_AGENT)
         command.add_argument("--hosts-at-once", type=int, default=Client.hosts_at_once, help="hosts per task")
     for command in (crawl, parser):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions import markup, urls
 from crawlframe.functions.sql import evaluate_once
 from crawlframe.operators.custom_parser import Parser, run_parser
-from crawlframe.operators.frontier import unseen, unseen_increment
+from crawlframe.operators.frontier import unseen
 from crawlframe.operators.pages import latest, with_targets
 from crawlframe.operators.skew import lookup, sieve
 
@@ -35,6 +35,14 @@ def parse_claims(
     return _resolved(lookup(claims, latest(extracted, by, **extracts), by, "left"), cross_domain)
 
 
+def parse_objects(
+    claims: DataFrame, objects: DataFrame, cross_domain: bool, parser: Parser | None = None, by: str = "store_key"
+) -> DataFrame:
+    """`parse_claims` against a table that has one `body` for each key or URL, and little that is not claimed."""
+    extracts = _extracted(objects.select(by, "body"), parser).drop("body")
+    return _resolved(lookup(claims, extracts, by, "left"), cross_domain)
+
+
 def parse_records(parsed: DataFrame) -> dict[str, DataFrame]:
     """By table name, the counts of a parse step and what a caller's parser has found or failed on."""
     if "text" not in parsed.columns:
@@ -61,8 +69,8 @@ def parse_counts(parsed: DataFrame) -> DataFrame:
     ).unpivot("counted_at", None, "counter", "value")
 
 
-def discover_urls(parsed: DataFrame, visited: DataFrame) -> DataFrame:
-    """Each unvisited target of the parsed claims once, one level below its shallowest parent.
+def link_offers(parsed: DataFrame) -> DataFrame:
+    """Each target of the parsed claims once, one level below its shallowest parent.
 
     `parent_url` is the smallest such parent; `only_external` says that no page of the target's own host
     links to it.
@@ -76,7 +84,7 @@ def discover_urls(parsed: DataFrame, visited: DataFrame) -> DataFrame:
         F.min("offer").alias("offer"),
         F.bool_and(~urls.host("target").eqNullSafe(F.col("parent_host"))).alias("only_external"),
     )
-    return unseen_increment(best, visited).select("url", "offer.*", "only_external")
+    return best.select("url", "offer.*", "only_external")
 
 
 def discover_from_pages(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from functools import partial
 from heapq import heappop, heappush
@@ -12,34 +13,17 @@ from itertools import batched, count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crawlframe.functions import urls
 from crawlframe.operators.attempts import FIRST_BACKOFF_MS, MAX_ATTEMPTS, MAX_BACKOFF_MS
-from crawlframe.operators.frontier import unseen
+from crawlframe.operators.backlog import ATTEMPT, Downloads
 from crawlframe.operators.robots import USER_AGENT
-from crawlframe.operators.skew import OrderedGroups, Running, chunk_rows, lookup, task_count
+from crawlframe.operators.skew import chunk_rows, task_count
 from crawlframe.sources.http import Clock, HttpTransport, Reply, Request, SystemClock, Transport
 from crawlframe.sources.scratch import materialize_measuring, scratch_scope
-from crawlframe.sources.store import Store
-
-_ATTEMPT = pa.schema({
-    "url": pa.string(),
-    "attempt": pa.int32(),
-    "host": pa.string(),
-    "delay_ms": pa.int64(),
-    "start_ms": pa.int64(),
-    "duration_ms": pa.int64(),
-    "status_code": pa.int32(),
-    "body": pa.binary(),
-    "content_type": pa.string(),
-    "error": pa.string(),
-    "redirects": pa.list_(pa.struct({"status_code": pa.int32(), "location": pa.string()})),
-    # When the URL's next attempt is due; null after its last.
-    "retry_ms": pa.int64(),
-})
 
 # How many attempts, bodies included, a task gathers before emitting them.
 _ATTEMPTS_PER_BATCH = 256
@@ -68,8 +52,9 @@ class Client:
         """The attempts of one pass for a partition of requests that is sorted by host and then in fetch order."""
         requests = (request for batch in batches for request in batch.to_pylist())
         hosts = {host: _HostQueue(list(own)) for host, own in groupby(requests, itemgetter("host"))}
-        for attempts in batched(self._serve(hosts, self.clock.wait_until(pass_start_ms)), _ATTEMPTS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(attempts, _ATTEMPT)
+        with self.transport if hosts and isinstance(self.transport, AbstractContextManager) else nullcontext():
+            for attempts in batched(self._serve(hosts, self.clock.wait_until(pass_start_ms)), _ATTEMPTS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(attempts, ATTEMPT)
 
     def _serve(self, hosts: dict[str, "_HostQueue"], now_ms: int) -> Iterator[dict]:
         """Threads only make requests and never wait for a turn, so a slow host occupies none."""
@@ -127,81 +112,50 @@ class _HostQueue:
             heappush(self.retries, (attempt["retry_ms"], attempt["url"], attempt | {"attempt": attempt["attempt"] + 1}))
 
 
-class Downloads(Store):
-    """Every attempt ever made, under the name of the `batch` of requests in which its URL was settled.
-
-    Until then a URL's failed attempts wait in `unsettled`. `hosts` has the moment from which each host is free.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        attempt = from_arrow_schema(_ATTEMPT).toDDL()
-        schemas = {"attempts": f"batch string, {attempt}", "unsettled": attempt, "hosts": "host string, free_ms bigint"}
-        super().__init__(spark, folder, schemas)
-
-    def attempts(self, batch: str | None = None) -> DataFrame:
-        """The attempts of all settled URLs, or of those of one batch."""
-        attempts = self.read("attempts")
-        return attempts if batch is None else attempts.where(F.col("batch") == batch)
-
-    def add(self, made: DataFrame, batch: str) -> None:
-        """Store a written table of the attempts of one pass."""
-        last, failed = made.where("retry_ms IS NULL"), made.where("retry_ms IS NOT NULL").union(self.read("unsettled"))
-        settled = last.union(failed.join(last, "url", "left_semi"))
-        hosts = self.read("hosts").union(made.selectExpr("host", "start_ms + delay_ms"))
-        self.commit(
-            append={"attempts": settled.withColumn("batch", F.lit(batch))},
-            replace={
-                "unsettled": unseen(failed, last),
-                "hosts": hosts.groupBy("host").agg(F.max("free_ms").alias("free_ms")),
-            },
-        )
-
-
 def fetch_urls(
-    requests: DataFrame, client: Client, downloads: Downloads, batch: str = "default", max_passes: int | None = None
+    requests: DataFrame,
+    client: Client,
+    downloads: Downloads,
+    batch: str = "default",
+    max_passes: int | None = None,
+    lane: str = "default",
+    all_new: bool = False,
 ) -> DataFrame:
     """Request each HTTP URL among the rows `(url, host, delay_ms)` and return the attempts of those settled.
 
-    A host's URLs go by `depth`, if there is such a column, and then by URL. Its delay can only be kept by one task
-    at a time, so requests are made in passes of bounded time and size, until all are settled or `max_passes` are
-    done. Each pass is stored before the next begins: reading the result repeats no request, and neither does
-    calling again with the same `batch`. A lost executor repeats the requests of its own tasks in that pass.
+    A host's URLs are booked by `depth`, if there is such a column, and then by URL. Its delay can only be kept by one
+    task at a time, so requests are made in passes of bounded time and size, until all are settled or `max_passes` are
+    done. The rest waits in the `lane`, and is settled by later calls, in their batches. `all_new` vouches that none of
+    the requests waits there already.
+
+    Each pass is stored before the next begins: reading the result repeats no request, and neither does calling again
+    with the same `batch`. A lost executor repeats the requests of its own tasks in that pass.
     """
-    wanted = requests.where(urls.has_http_scheme("url")).where("host != ''").groupBy("url", "host").agg(
-        F.max("delay_ms").alias("delay_ms"), F.min("depth" if "depth" in requests.columns else F.lit(0)).alias("depth")
-    )
+    kept = (F.min(name if name in requests.columns else F.lit(None)).alias(name) for name in ("depth", "origin"))
+    valid = requests.where(urls.has_http_scheme("url")).where("host != ''")
+    wanted = valid.groupBy("url", "host").agg(F.max("delay_ms").alias("delay_ms"), *kept)
+    with scratch_scope(downloads.spark):
+        downloads.submit(wanted, lane, batch, client.pass_s, all_new)
     for _ in islice(count(), max_passes):
+        if not downloads.lane_folders(lane):
+            break
         with scratch_scope(downloads.spark):
-            if not _run_pass(unseen(wanted, downloads.attempts(batch)), client, downloads, batch):
-                break
+            _run_pass(client, downloads, lane, batch)
     return downloads.attempts(batch)
 
 
-def _run_pass(pending: DataFrame, client: Client, downloads: Downloads, batch: str) -> int:
-    """Make and store one pass, and return how many URLs are still pending."""
-    retries = downloads.read("unsettled").groupBy("url").agg(
-        F.expr("max(attempt) + 1 AS attempt"), F.max("retry_ms").alias("retry_ms")
+def _run_pass(client: Client, downloads: Downloads, lane: str, batch: str) -> None:
+    todo, measured = materialize_measuring(
+        downloads.due(lane), n_urls="count(*)", due_ms="min(greatest(free_ms, retry_ms))"
     )
-    pending = lookup(pending.join(retries, "url", "left"), downloads.read("hosts"), "host", "left").fillna(0)
-    measures = {"n_urls": "count(*)", "due_ms": "min(greatest(free_ms, retry_ms))"}
-    todo, measured = materialize_measuring(pending, **measures)
-    n_pending, per_task = measured["n_urls"], chunk_rows(downloads.spark)
-    if not n_pending:
-        return 0
-    if n_pending > per_task:
-        numbered = OrderedGroups.of(todo, ["host"], ["depth", "url"]).with_running(place=Running("sum", "1")).rows
-        in_reach = (F.col("place") <= per_task) & ((F.col("place") - 1.0) * F.col("delay_ms") <= 1000 * client.pass_s)
-        todo, measured = materialize_measuring(numbered.where(in_reach), **measures)
-
-    fetch = partial(client.fetch_partition, client.begin_pass(measured["due_ms"]))
+    n_tasks = max(task_count(downloads.spark), math.ceil(measured["n_urls"] / chunk_rows(downloads.spark)))
     attempts = (
-        todo.repartition(max(task_count(downloads.spark), math.ceil(measured["n_urls"] / per_task)), "host")
+        todo.repartition(n_tasks, "host")
         .sortWithinPartitions("host", "depth", "url")
-        .mapInArrow(fetch, from_arrow_schema(_ATTEMPT))
+        .mapInArrow(partial(client.fetch_partition, client.begin_pass(measured["due_ms"])), from_arrow_schema(ATTEMPT))
     )
     made, counted = materialize_measuring(attempts, n_settled="count_if(retry_ms IS NULL)")
-    downloads.add(made, batch)
-    return n_pending - counted["n_settled"]
+    downloads.finish_pass(made, lane, batch, client.pass_s, is_complete=counted["n_settled"] == measured["n_urls"])
 
 
 def _backoff_ms(url: str, attempt: int) -> int:

@@ -1,7 +1,8 @@
 """A crawl's record of its own work, as rows of the tables `crawl_log` and `queue_events`.
 
 Events are stored in the same commit as the work that they describe, so none is lost or doubled. Pages are stored,
-loaded and parsed in bulk; as its duration, each of these events gets an equal share of the job's time.
+loaded and parsed in bulk; as its duration, each of these events gets an equal share of the job's time. Only a
+save to an object store is timed on its own.
 """
 
 import math
@@ -49,7 +50,11 @@ def fetch_events(outcomes: DataFrame, page_ms: int) -> dict[str, DataFrame]:
             status_code="status_code",
             error_type="CASE outcome WHEN 'fetch_failed' THEN 'network' WHEN 'nil_body' THEN 'nil body' END",
         ),
-        _event("upload", "outcome = 'fetched'", "finished_at + INTERVAL 1 MICROSECOND", "true", page_ms),
+        _event(
+            *("upload", "outcome IN ('fetched', 'store_failed')", "finished_at + INTERVAL 1 MICROSECOND"),
+            ok="outcome = 'fetched'",
+            duration_ms="save_ms" if "save_ms" in outcomes.columns else page_ms,
+        ),
     )
     moves = (
         pops(outcomes, "frontier", "finished_at")

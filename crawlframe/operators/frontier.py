@@ -1,16 +1,9 @@
 """Admission to the fetch queue. URLs are equal only when their strings are."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.operators.skew import lookup
-from crawlframe.sources.scratch import materialize
-
-# Up to this many ranges of URLs are pushed into a scan of the visited set.
-_MOST_PUSHED_RANGES = 128
 
 
 def listed_urls(start_lists: DataFrame) -> DataFrame:
@@ -23,37 +16,17 @@ def shallowest(offers: DataFrame) -> DataFrame:
     return offers.groupBy("url").agg(F.min("depth").alias("depth"))
 
 
+def first_offers(offers: DataFrame) -> DataFrame:
+    """Each non-empty `url` once, with its smallest `candidate_id` and the `depth` of that offer."""
+    firsts = F.min("candidate_id").alias("candidate_id"), F.min_by("depth", "candidate_id").alias("depth")
+    return offers.where("url != ''").groupBy("url").agg(*firsts)
+
+
 def unseen(offers: DataFrame, visited: DataFrame) -> DataFrame:
     """The offers, already one per URL, whose `url` is not in `visited`."""
     return offers.join(visited.select("url"), "url", "left_anti")
 
 
-def unseen_increment(offers: DataFrame, visited: DataFrame) -> DataFrame:
-    """`unseen` for one of many steps against a stored visited set, which may dwarf the step's offers.
-
-    An anti-join can broadcast only the visited side, so every step would shuffle the whole set. Once the set
-    is too large for the cluster to scan at one go, the offers are written down instead. If Spark then finds
-    them small, it broadcasts them, and only the part of the set that lies `around` them is scanned.
-    """
-    if visited.rdd.getNumPartitions() <= 2 * visited.sparkSession.sparkContext.defaultParallelism:
-        return unseen(offers, visited)
-    offers = materialize(offers)
-    return unseen(offers, around(offers, visited).join(offers, "url", "left_semi"))
-
-
-def around(offers: DataFrame, visited: DataFrame) -> DataFrame:
-    """The rows of `visited` between the first and the last URL offered for some site; all if the sites are many.
-
-    Most waves of a deep crawl touch a few sites only. Their ranges reach the Parquet reader, which skips the
-    other pages of files that are sorted by URL.
-    """
-    sites = offers.groupBy(F.substring_index("url", "/", 3)).agg(F.min("url"), F.max("url"))
-    ranges = sites.take(_MOST_PUSHED_RANGES + 1)
-    if len(ranges) > _MOST_PUSHED_RANGES:
-        return visited
-    return visited.where(reduce(or_, (F.col("url").between(first, last) for _, first, last in ranges), F.lit(False)))
-
-
 def admit_urls(candidates: DataFrame, visited: DataFrame) -> DataFrame:
     """Each never-seen URL on offer once, with its smallest depth, first sighting and number of offers."""
     offers = candidates.where("url != ''").groupBy("url").agg(

@@ -13,7 +13,7 @@ STORE_FAILED_REASON = "Storage Upload Failed"
 
 OUTCOME_DETAILS = ("outcome", "status_code", "n_attempts", "reason", "store_key")
 
-_IS_FAILURE = "outcome IN ('fetch_failed', 'read_error', 'nil_body')"
+_IS_FAILURE = "outcome IN ('fetch_failed', 'read_error', 'nil_body', 'store_failed')"
 
 
 def settled_answers(responses: DataFrame, bodies: bool) -> DataFrame:

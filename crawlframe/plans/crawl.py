@@ -10,17 +10,16 @@ from crawlframe.functions import urls
 from crawlframe.operators import discovery, events
 from crawlframe.operators.custom_parser import Parser
 from crawlframe.operators.downloader import Client
-from crawlframe.operators.frontier import shallowest, unseen, unseen_increment
+from crawlframe.operators.frontier import shallowest, unseen
 from crawlframe.operators.outcomes import fetch_records
 from crawlframe.operators.skew import lookup
+from crawlframe.operators.uploads import save_pages
 from crawlframe.plans import stages
 from crawlframe.plans.state import CrawlState, together
 from crawlframe.plans.web import LiveWeb, Web
+from crawlframe.sources.objects import ObjectStore
 from crawlframe.sources.scratch import materialize, materialize_measuring, release, scratch_scope
 
-# Each wave adds a folder to the visited set and opens them all, so they are merged when there are this many.
-_MOST_VISITED_FOLDERS = 32
-
 
 def crawl(
     start_lists: DataFrame,
@@ -29,14 +28,16 @@ def crawl(
     cross_domain: bool = False,
     max_waves: int | None = None,
     parser: Parser | None = None,
+    object_store: ObjectStore | None = None,
 ) -> DataFrame:
     """Visit every URL that the start lists lead to, once, and return the outcomes.
 
     `depth` is the fewest links from a start URL. Calling again after a crash, or after `max_waves` has
     paused the crawl, carries on where it stopped. With a `parser`, its links lead on and its texts are stored.
+    With an `object_store`, pages are saved there too, and one whose save fails is dead-lettered and leads nowhere.
     """
     stages.seed(start_lists, state)
-    return resume(web, state, cross_domain, max_waves, parser=parser)
+    return resume(web, state, cross_domain, max_waves, parser=parser, object_store=object_store)
 
 
 def crawl_live(
@@ -46,14 +47,15 @@ def crawl_live(
     cross_domain: bool = False,
     max_waves: int | None = None,
     parser: Parser | None = None,
+    object_store: ObjectStore | None = None,
 ) -> DataFrame:
     """`crawl` against real hosts, keeping the state and every download in `folder`.
 
-    A wave lasts one pass of the client, and what a slow host has not served by then stays queued. Nothing waits
-    for it, so `depth` is the fewest links among the pages fetched before.
+    A wave lasts one pass of the client, and what a slow host has not served by then stays in the backlog, which no
+    wave rewrites. Nothing waits for it, so `depth` is the fewest links among the pages fetched when a URL was found.
     """
     state = CrawlState(start_lists.sparkSession, folder)
-    return crawl(start_lists, LiveWeb(client, state.downloads()), state, cross_domain, max_waves, parser)
+    return crawl(start_lists, LiveWeb(client, state.downloads()), state, cross_domain, max_waves, parser, object_store)
 
 
 def resume(
@@ -63,6 +65,7 @@ def resume(
     max_waves: int | None = None,
     archive: DataFrame | None = None,
     parser: Parser | None = None,
+    object_store: ObjectStore | None = None,
 ) -> DataFrame:
     """Work off both stored queues until nothing new appears, and return all outcomes.
 
@@ -74,8 +77,8 @@ def resume(
     """
     if not state.is_empty("parser_queue"):
         stages.parse(state, cross_domain, archive=archive, parser=parser)
-    n_waves, is_level = 0, web.is_paced
-    frontier, has_work = state.read("frontier"), not state.is_empty("frontier")
+    n_waves, is_level, frontier = 0, web.is_paced, state.read("frontier")
+    has_work = not state.is_empty("frontier") or web.owes_outcomes(state.next_wave())
     with ThreadPoolExecutor(1) as background:
         published, publish = background.submit(lambda: None), inheritable_thread_target(state.spark)(_publish)
         while has_work and n_waves != max_waves:
@@ -85,14 +88,14 @@ def resume(
                 published.result()
             with scratch_scope(state.spark):
                 due = queue if is_level else _due(queue, cross_domain)
-                visits = discovery.parse_pages(web.visit(due, state.next_step(), promptly=True), cross_domain, parser)
+                visits = save_pages(web.work_off(due, state.next_wave(), max_passes=1), object_store)
+                visits = discovery.parse_pages(visits, cross_domain, parser)
                 visits, page_ms = events.materialize_timed(visits, lasting=True)
                 published.result()
-                waiting = unseen(queue, visits) if web.is_paced or not is_level else None
-                following = _next_frontier(visits, waiting, state.read("visited"))
+                following = _next_frontier(visits, None if is_level else unseen(queue, visits), state)
                 following, measured = materialize_measuring(following, lasting=True, n_urls="count(*)")
             release(frontier)
-            frontier, has_work, n_waves = following, measured["n_urls"] > 0, n_waves + 1
+            frontier, has_work, n_waves = following, measured["n_urls"] or web.owes_outcomes(), n_waves + 1
             published = background.submit(publish, state, visits, page_ms, frontier)
         published.result()
     return state.read("outcomes")
@@ -114,10 +117,10 @@ def _due(queue: DataFrame, cross_domain: bool) -> DataFrame:
     return materialize(lookup(scoped, floors, "scope").where(is_due).select(queue.columns))
 
 
-def _next_frontier(visits: DataFrame, waiting: DataFrame | None, visited: DataFrame) -> DataFrame:
+def _next_frontier(visits: DataFrame, waiting: DataFrame | None, state: CrawlState) -> DataFrame:
     """The URLs that a wave newly leads to, with `admitted_at`, and those that it has left `waiting`."""
     offers = shallowest(visits.where("outcome = 'fetched'").selectExpr("explode(targets) AS url", "depth + 1 AS depth"))
-    admitted = unseen_increment(offers, visited).selectExpr("url", "depth", "'link' AS origin", "now() AS admitted_at")
+    admitted = state.unseen("visited", offers).selectExpr("url", "depth", "'link' AS origin", "now() AS admitted_at")
     if waiting is None:
         return admitted
     waiting = waiting.join(offers.withColumnRenamed("depth", "offered"), "url", "left")
@@ -135,7 +138,7 @@ def _publish(state: CrawlState, visits: DataFrame, page_ms: int, frontier: DataF
         events.parse_events(parsed, page_ms),
         {"visited": admitted, "queue_events": events.pushes(admitted, "frontier", "admitted_at")},
     )
-    state.commit(append=records, replace={"frontier": frontier})
+    state.commit(append=records, replace={"frontier": frontier}, notes={"n_waves": state.note("n_waves") + 1})
     release(visits)
-    if len(state.paths("visited")) >= _MOST_VISITED_FOLDERS:
-        state.compact_visited()
+    state.tidy("visited")
+    state.free()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.operators.downloader import Downloads
+from crawlframe.operators.backlog import Downloads
 from crawlframe.operators.pages import with_targets
 from crawlframe.operators.skew import lookup
 from crawlframe.plans.state import CrawlState

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.operators.pages import latest
-from crawlframe.sources.bucket import IS_UNSAFE_KEY, read_bucket, write_bucket
+from crawlframe.sources.bucket import IS_UNSAFE_KEY, read_bucket, withdraw_objects, write_bucket
 from crawlframe.sources.scratch import materialize, scratch_scope
 from crawlframe.sources.store import Store
 
@@ -15,18 +15,25 @@ _FOLDERS = "transform(slice(split(store_key, '/'), 2, 1024), (name, n) -> substr
 def publish_objects(writes: DataFrame, bucket: str, quarantine_folder: str | None = None) -> DataFrame:
     """Write each key's latest body below `bucket`, and return `(store_key, status, body)` as read back.
 
-    A key that cannot be a path is an `unsafe_key`, and one that another key needs as a folder `is_folder`. These
-    objects go to the table `quarantine`; all others are `published`. Publishing again overwrites files in place and
-    removes none, so a key that has become a folder since then is an error and calls for a new bucket.
+    A key that cannot be a path is an `unsafe_key`, one that another key needs as a folder `is_folder`, and one whose
+    file the system refuses `write_failed`. These objects go to the table `quarantine`; all others are `published`.
+
+    Publishing a grown archive again gives the same files as publishing it afresh. Files are overwritten in place, and
+    that of a key which has become a folder is kept in the folder `withdrawn`. It and the bucket's manifest lie in
+    `quarantine_folder`, by default `<bucket>.quarantine`, which has to be on the bucket's file system.
     """
-    spark = writes.sparkSession
-    store = Store(spark, quarantine_folder, {"quarantine": "store_key string, status string, body binary"})
+    spark, folder = writes.sparkSession, quarantine_folder or f"{bucket.rstrip('/')}.quarantine"
+    store = Store(spark, folder, {"quarantine": "store_key string, status string, body binary"})
+    manifest = f"{folder}/manifest"
     folders = writes.where(f"NOT {IS_UNSAFE_KEY}").selectExpr(f"explode({_FOLDERS}) AS store_key", "true AS is_folder")
     status = f"CASE WHEN {IS_UNSAFE_KEY} THEN 'unsafe_key' WHEN is_folder THEN 'is_folder' ELSE 'published' END"
     with scratch_scope(spark):
         objects = latest(writes, "store_key", body=F.col("body")).join(folders.distinct(), "store_key", "left")
         objects = materialize(objects.withColumn("status", F.expr(status)))
-        write_bucket(objects.where("status = 'published'"), bucket, escaped=False)
-        store.commit(replace={"quarantine": objects.where("status != 'published'")})
-    published = read_bucket(spark, bucket, escaped=False).withColumn("status", F.lit("published"))
+        withdraw_objects(objects.where("status = 'is_folder'"), bucket, f"{folder}/withdrawn", manifest)
+        saves = write_bucket(objects.where("status = 'published'"), bucket, escaped=False, manifest=manifest)
+        failed = objects.join(saves.where("save_error IS NOT NULL"), "store_key", "left_semi")
+        set_aside = objects.where("status != 'published'").union(failed.withColumn("status", F.lit("write_failed")))
+        store.commit(replace={"quarantine": set_aside})
+    published = read_bucket(spark, bucket, escaped=False, manifest=manifest).withColumn("status", F.lit("published"))
     return store.read("quarantine").unionByName(published)

@@ -20,19 +20,19 @@ _CHANGE = """CASE
 def refresh_archive(web: Web, state: CrawlState) -> DataFrame:
     """Revisit every URL in `pages`, store the bodies that changed and queue their same-host links that are new.
 
-    Returns the table `revisits`, with one row per URL, and lists the pages that have disappeared in `gone_pages`.
-    Old writes are kept. A second run finds the stored bodies current, and so stores and queues nothing.
+    Returns the table `revisits`, with one row per URL, and each URL's number of captures and latest digest as read
+    back from `pages`. The pages that have disappeared are listed in `gone_pages`, and old writes are kept. A second
+    run finds the stored bodies current, and so stores and queues nothing.
     """
     with scratch_scope(state.spark):
         known = state.read("pages").groupBy("url").agg(
             F.max_by(body_sha256(), F.struct(*WRITE_ORDER)).alias("old_sha256"),
             F.max("saved_at").alias("old_saved_at"),
             F.max("put_id").alias("old_put_id"),
-            F.count("*").alias("n_old"),
         )
         known, measured = materialize_measuring(known, next_put_id="coalesce(max(old_put_id) + 1, 0)")
         compared = (
-            web.visit(known, f"refresh-after-{state.last_written('revisits') or 'start'}")
+            web.visit(known, f"refresh-after-{state.last_written('revisits')}")
             .withColumn("new_sha256", body_sha256())
             .withColumn("change", F.expr(_CHANGE))
             .withColumns({
@@ -48,11 +48,12 @@ def refresh_archive(web: Web, state: CrawlState) -> DataFrame:
         )
         links = materialize(lookup(links, visited.select("url").union(known.select("url")), "url", "left_anti"))
         n_links = links.groupBy(F.col("page_url").alias("url")).count()
-        revisits = visits.join(n_links, "url", "left").withColumns({
-            "n_captures": F.expr("n_old + int(change = 'changed')"),
-            "body_sha256": F.expr("if(change = 'changed', new_sha256, old_sha256)"),
-            "n_new_links": F.expr("coalesce(count, 0)"),
-        })
+        revisits = visits.join(n_links, "url", "left").withColumn("n_new_links", F.expr("coalesce(count, 0)"))
         lists = {"revisits": revisits, "gone_pages": visits.where("change = 'gone'")}
         state.enqueue(shallowest(links), "link", also={"pages": changed}, replace=lists)
-    return state.read("revisits")
+    stored = state.read("pages").groupBy("url").agg(
+        F.count("*").alias("n_captures"), F.max_by(body_sha256(), F.struct(*WRITE_ORDER)).alias("body_sha256")
+    )
+    return state.read("revisits").join(stored, "url").select(
+        "url", "outcome", "status_code", "change", "n_captures", "body_sha256", "n_new_links"
+    )

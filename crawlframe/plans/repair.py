@@ -17,7 +17,7 @@ def replay_dead_letters(state: CrawlState, archive: DataFrame | None = None) ->
     """
     letters = state.read("dead_letters")
     writes = state.read("pages") if archive is None else archive
-    replayed = materialize(recovery.replayable(letters, state.read("frontier"), writes))
+    replayed = materialize(recovery.replayable(letters, state.queued(), writes))
     withdrawn = {"queue_events": events.pops(lookup(letters, replayed.select("url"), "url", "left_semi"), "dlq")}
     state.commit(
         append=together(with_pushes({"frontier": replayed.withColumn("origin", F.lit("replay"))}), withdrawn),
@@ -36,7 +36,7 @@ def requeue_lost(never_fetched: DataFrame, never_parsed: DataFrame, state: Crawl
             never_parsed.withColumn("action", F.lit("reparse")), allowMissingColumns=True
         )
     )
-    items = unseen(lost.where("action = 'refetch'"), state.read("frontier"))
+    items = unseen(lost.where("action = 'refetch'"), state.queued())
     claims = unseen(lost.where("action = 'reparse'"), state.read("parser_queue").select("url").distinct())
     state.commit(with_pushes({"frontier": items.withColumn("origin", F.lit("recovery")), "parser_queue": claims}))
     return lost.select("url", "action", "depth", "store_key")

@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from crawlframe.operators import discovery, events
 from crawlframe.operators.custom_parser import Parser
-from crawlframe.operators.frontier import listed_urls, shallowest, unseen, unseen_increment
+from crawlframe.operators.frontier import listed_urls, shallowest, unseen
 from crawlframe.operators.outcomes import fetch_records
 from crawlframe.operators.politeness import politeness_slots
+from crawlframe.operators.uploads import save_pages
 from crawlframe.plans.state import CrawlState, together
 from crawlframe.plans.web import Web
+from crawlframe.sources.objects import ObjectStore
 from crawlframe.sources.scratch import materialize
 
 
 def seed(start_lists: DataFrame, state: CrawlState) -> DataFrame:
     """Queue the listed URLs that were never seen. Returns `(url, depth, times_listed, admitted)`."""
     listed = listed_urls(start_lists).groupBy("url", "depth").agg(F.count("*").alias("times_listed"))
-    seen = state.read("visited").join(listed, "url", "left_semi").selectExpr("url", "false AS admitted")
+    seen = state.for_join("visited", listed).selectExpr("url", "false AS admitted")
     seeds = materialize(listed.join(seen, "url", "left").fillna({"admitted": True}))
     state.enqueue(seeds.where("admitted"), "seed")
     return seeds
@@ -24,32 +26,41 @@ def seed(start_lists: DataFrame, state: CrawlState) -> DataFrame:
 
 def merge_visited(offers: DataFrame, state: CrawlState) -> None:
     """Mark offered URLs as visited without queueing them. Rows that are already there never change."""
-    new = unseen_increment(shallowest(offers.where("url != ''")), state.read("visited"))
+    new = state.unseen("visited", shallowest(offers.where("url != ''")))
     state.commit(append={"visited": new.withColumn("origin", F.lit("link"))})
+    state.tidy("visited")
+    state.free()
 
 
-def fetch(web: Web, state: CrawlState, queue: DataFrame | None = None) -> None:
+def fetch(web: Web, state: CrawlState, queue: DataFrame | None = None, object_store: ObjectStore | None = None) -> None:
     """Validate, check, schedule and fetch URLs; store pages, claim checks, dead letters and counts.
 
-    Empties the state's own frontier. Given a `queue` of `(url, depth)`, works on that instead and skips the
-    URLs that already have an outcome.
+    Empties the state's own frontier. Given a `queue` of `(url, depth)`, and perhaps `item_id`, works on that instead
+    and skips the URLs that already have an outcome. With an `object_store`, a page counts once it is saved there.
     """
     todo = state.read("frontier")
     if queue is not None:
-        todo = unseen(shallowest(queue), state.read("outcomes")).withColumn("origin", F.lit("import"))
+        firsts = (F.min(name).alias(name) for name in ("depth", "item_id") if name in queue.columns)
+        todo = unseen(queue.groupBy("url").agg(*firsts), state.read("outcomes")).withColumn("origin", F.lit("import"))
     gated = materialize(web.gate(todo))
     allowed = gated.where("allowed").withColumn("ready_at", F.current_timestamp())
     added = {"schedule": politeness_slots(allowed, "ready_at", ["depth", "url"])}
-    visits, page_ms = events.materialize_timed(web.visit(gated, state.next_step()))
+    if queue is None:
+        visits = web.work_off(gated, state.next_wave(), max_passes=None)
+    else:
+        visits = web.visit(gated, f"after-{state.last_written('outcomes')}")
+    visits, page_ms = events.materialize_timed(save_pages(visits, object_store))
     records = fetch_records(visits)
     added["parser_queue"] = records["claim_checks"]
     if queue is not None:
-        added["visited"] = unseen(gated, state.read("visited"))
+        added["visited"] = state.unseen("visited", gated)
         added["queue_events"] = events.pushes(visits, "frontier", "finished_at")
     state.commit(
         append=together(records, events.fetch_events(visits, page_ms), added),
         clear=["frontier"] if queue is None else [],
+        notes={"n_waves": state.note("n_waves") + (queue is None)},
     )
+    state.free()
 
 
 def parse(
@@ -76,7 +87,7 @@ def parse(
         )
     writes, by = (state.read("pages"), "url") if archive is None else (archive, "store_key")
     parsed, page_ms = events.materialize_timed(discovery.parse_claims(todo, writes, cross_domain, by, parser))
-    discovered = materialize(discovery.discover_urls(parsed, state.read("visited")))
+    discovered = materialize(state.unseen("visited", discovery.link_offers(parsed)))
     added = {"download_errors": discovery.download_errors(parsed)}
     if claims is not None:
         added |= {"parsed_claims": parsed, "queue_events": events.pushes(parsed, "parser_queue")}

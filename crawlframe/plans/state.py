@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators import events
-from crawlframe.operators.downloader import Downloads
+from crawlframe.operators.backlog import Downloads
 from crawlframe.operators.frontier import shallowest, unseen
-from crawlframe.sources.store import Store
+from crawlframe.plans.web import CRAWL_LANE
+from crawlframe.sources.keyed import KeyedStore
 from crawlframe.sources.tables import SCHEMAS
 
 OUTCOME = (
@@ -35,10 +36,7 @@ TABLES = {
     "counts": "counter string, value bigint, counted_at timestamp",
     "crawl_log": SCHEMAS["crawl_log"],
     "queue_events": SCHEMAS["queue_events"],
-    "revisits": (
-        "url string, outcome string, status_code int, change string, n_captures bigint, body_sha256 string, "
-        "n_new_links bigint"
-    ),
+    "revisits": "url string, outcome string, status_code int, change string, n_new_links bigint",
     "gone_pages": "url string, status_code int, finished_at timestamp",
 }
 
@@ -60,24 +58,29 @@ def with_pushes(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return together(tables, *({"queue_events": pushes} for pushes in queued))
 
 
-class CrawlState(Store):
+class CrawlState(KeyedStore):
     """A crawl's queues, visited set and outputs.
 
     `frontier` and `parser_queue` hold pending work only, and `frontier` and `visited` hold each URL once.
-    The files of `visited` are sorted by URL, so that a step can read just the sites that it touches.
+    `visited` is bucketed by URL: a step never shuffles it, and a small step reads little of it.
     `crawl_log` and `queue_events` record the crawl's work in the form that the reports read.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder, TABLES)
+        super().__init__(spark, folder, TABLES, {"visited": "url"})
 
     def downloads(self) -> Downloads:
         """Every request that this crawl has made to real hosts."""
         return Downloads(self.spark, f"{self.folder}/downloads")
 
-    def next_step(self) -> str:
-        """A name for the coming fetch step that stays the same until the step's outcomes are stored."""
-        return f"after-{self.last_written('outcomes') or 'start'}"
+    def queued(self) -> DataFrame:
+        """All URLs that are still to be fetched: the `frontier`, and those that wait for their turn at a real host."""
+        frontier = self.read("frontier")
+        return frontier.union(self.downloads().backlog(CRAWL_LANE).select(frontier.columns))
+
+    def next_wave(self) -> str:
+        """A name for the coming step over the frontier. It changes when a commit notes one more of `n_waves`."""
+        return f"wave-{self.note('n_waves')}"
 
     def take_over(
         self,
@@ -91,11 +94,11 @@ class CrawlState(Store):
         tables, origin = {}, F.lit("import")
         if frontier is not None:
             frontier = shallowest(frontier)
-            handled = self.read("frontier").select("url").union(self.read("outcomes").select("url"))
+            handled = self.queued().select("url").union(self.read("outcomes").select("url"))
             tables["frontier"] = unseen(frontier, handled).withColumn("origin", origin)
             visited = frontier if visited is None else visited.unionByName(unseen(frontier, visited))
         if visited is not None:
-            tables["visited"] = unseen(visited, self.read("visited")).withColumn("origin", origin)
+            tables["visited"] = self.unseen("visited", visited).withColumn("origin", origin)
         if claims is not None:
             tables["parser_queue"] = claims.distinct().withColumnRenamed("enqueued_at", "saved_at")
         if letters is not None:
@@ -115,10 +118,5 @@ class CrawlState(Store):
         """Put never-seen URLs on the queue and into the visited set, in one commit with other changes."""
         admitted = admitted.withColumn("origin", F.lit(origin))
         self.commit(together(with_pushes({"frontier": admitted, "visited": admitted}), also or {}), replace, clear)
-
-    def compact_visited(self) -> None:
-        """Rewrite the visited set as files of disjoint ranges of URLs."""
-        self.commit(replace={"visited": self.read("visited").repartitionByRange("url")})
-
-    def _write(self, rows: DataFrame, table: str, path: str) -> None:
-        super()._write(rows.sortWithinPartitions("url") if table == "visited" else rows, table, path)
+        self.tidy("visited")
+        self.free()

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions import markup, urls
 from crawlframe.operators.addresses import hosted
-from crawlframe.operators.downloader import Client, Downloads, fetch_urls
+from crawlframe.operators.backlog import Downloads
+from crawlframe.operators.downloader import Client, fetch_urls
+from crawlframe.operators.frontier import unseen
 from crawlframe.operators.outcomes import classify_outcomes, settled_answers
 from crawlframe.operators.robots import MIN_DELAY_MS, USER_AGENT, apply_robots, host_policies, robots_targets
 from crawlframe.operators.skew import sieve
-from crawlframe.sources.file_index import FileIndex
+from crawlframe.sources.keyed import KeyedStore
 from crawlframe.sources.scratch import materialize
 
-# The batch under which a live crawl keeps its robots.txt downloads.
+# The batch and lane of a live crawl's robots.txt downloads, and the lane in which its URLs wait for their turn.
 ROBOTS_BATCH = "robots"
+CRAWL_LANE = "crawl"
 
 
 class Web(ABC):
@@ -35,11 +38,19 @@ class Web(ABC):
         """`host_policies` for at least the hosts of the queued URLs."""
 
     @abstractmethod
-    def visit(self, queue: DataFrame, step: str, bodies: bool = True, promptly: bool = False) -> DataFrame:
-        """Take each queued URL through validation, robots.txt and the fetch to its outcome and, if asked, `body`.
+    def visit(self, queue: DataFrame, step: str, bodies: bool = True) -> DataFrame:
+        """Take each queued URL through validation, robots.txt and the fetch to its outcome and, if asked, `body`."""
 
-        With `promptly`, URLs whose turn has not come after a bounded time are left out, to be visited later.
+    def work_off(self, arrivals: DataFrame, step: str, max_passes: int | None) -> DataFrame:
+        """`visit` for the steps of a crawl, which hand each URL over once, with its `depth` and `origin`.
+
+        A URL whose turn has not come after `max_passes` stays with the web, and a later step returns its outcome.
         """
+        return self.visit(arrivals, step)
+
+    def owes_outcomes(self, step: str | None = None) -> bool:
+        """Whether `work_off` has something to return even without arrivals: now, or on repeating a step."""
+        return False
 
     def gate(self, queue: DataFrame) -> DataFrame:
         """The queue with the host, delay and robots.txt verdict of each URL, unless it has them already."""
@@ -49,20 +60,13 @@ class Web(ABC):
 class CapturedWeb(Web):
     """A replay from tables of responses and robots.txt downloads; an uncaptured URL answers 404.
 
-    A visit moves only the captures of its own URLs. With an `index` by `url` it also reads only their files.
+    A visit scans all captures, and moves only those of its own URLs.
     """
 
-    def __init__(
-        self,
-        responses: DataFrame,
-        robots_files: DataFrame,
-        user_agent: str = USER_AGENT,
-        index: FileIndex | None = None,
-    ):
+    def __init__(self, responses: DataFrame, robots_files: DataFrame, user_agent: str = USER_AGENT):
         self._responses = responses
         self._robots_files = robots_files
         self._user_agent = user_agent
-        self._index = index
 
     @cached_property
     def _policies(self) -> DataFrame:
@@ -71,10 +75,43 @@ class CapturedWeb(Web):
     def policies(self, queue: DataFrame) -> DataFrame:
         return self._policies
 
-    def visit(self, queue: DataFrame, step: str, bodies: bool = True, promptly: bool = False) -> DataFrame:
-        responses = self._index.narrow(self._responses, queue) if self._index else self._responses
-        answers = settled_answers(sieve(responses, queue, "url"), bodies)
-        return classify_outcomes(self.gate(queue), answers.selectExpr("*", "timestamp(NULL) AS requested_at"))
+    def visit(self, queue: DataFrame, step: str, bodies: bool = True) -> DataFrame:
+        gated = self.gate(queue)
+        return classify_outcomes(gated, self._answers(queue, bodies).selectExpr("*", "timestamp(NULL) AS requested_at"))
+
+    def _answers(self, queue: DataFrame, bodies: bool) -> DataFrame:
+        return settled_answers(sieve(self._responses, queue, "url"), bodies)
+
+
+class BucketedWeb(CapturedWeb):
+    """A replay for jobs of many steps. Each URL's deciding answer is stored once in `folder`, bucketed by URL.
+
+    A visit then reads only the shards of its own URLs, and sends these to the bodies instead of moving any.
+    """
+
+    def __init__(
+        self, responses: DataFrame, robots_files: DataFrame, folder: str | None = None, user_agent: str = USER_AGENT
+    ):
+        super().__init__(responses, robots_files, user_agent)
+        self._tables = {
+            "answers": settled_answers(responses, bodies=True),
+            "policies": host_policies(robots_files, user_agent),
+        }
+        schemas = {name: table.schema.toNullable().toDDL() for name, table in self._tables.items()}
+        self._store = KeyedStore(responses.sparkSession, folder, schemas, {"answers": "url"})
+
+    @cached_property
+    def _stored(self) -> KeyedStore:
+        self._store.commit(append=self._tables, label="import")
+        return self._store
+
+    @cached_property
+    def _policies(self) -> DataFrame:
+        return self._stored.read("policies")
+
+    def _answers(self, queue: DataFrame, bodies: bool) -> DataFrame:
+        answers = sieve(self._stored.for_join("answers", queue), queue, "url")
+        return answers if bodies else answers.drop("body")
 
 
 class LiveWeb(Web):
@@ -89,13 +126,26 @@ class LiveWeb(Web):
     def policies(self, queue: DataFrame) -> DataFrame:
         new_hosts = robots_targets(queue, downloaded_robots(self._downloads), position="url")
         requests = new_hosts.selectExpr("robots_url AS url", "host", f"{MIN_DELAY_MS}L AS delay_ms")
-        fetch_urls(requests, replace(self._client, max_attempts=1), self._downloads, ROBOTS_BATCH)
+        fetch_urls(requests, replace(self._client, max_attempts=1), self._downloads, ROBOTS_BATCH, lane=ROBOTS_BATCH)
         needed = sieve(downloaded_robots(self._downloads), hosted(queue), "host")
         return host_policies(needed, self._client.user_agent)
 
-    def visit(self, queue: DataFrame, step: str, bodies: bool = True, promptly: bool = False) -> DataFrame:
+    def visit(self, queue: DataFrame, step: str, bodies: bool = True) -> DataFrame:
         gated = materialize(self.gate(queue))
-        attempts = fetch_urls(gated.where("allowed"), self._client, self._downloads, step, 1 if promptly else None)
+        return self._outcomes(gated, fetch_urls(gated.where("allowed"), self._client, self._downloads, step), bodies)
+
+    def work_off(self, arrivals: DataFrame, step: str, max_passes: int | None) -> DataFrame:
+        gated = materialize(self.gate(arrivals))
+        attempts = fetch_urls(
+            gated.where("allowed"), self._client, self._downloads, step, max_passes, CRAWL_LANE, all_new=True
+        )
+        answered = attempts.where("retry_ms IS NULL").selectExpr("url", "depth", "origin", "host", "true AS allowed")
+        return self._outcomes(gated.unionByName(unseen(answered, gated), allowMissingColumns=True), attempts)
+
+    def owes_outcomes(self, step: str | None = None) -> bool:
+        return bool(self._downloads.lane_folders(CRAWL_LANE) or step and self._downloads.batch_folders(step))
+
+    def _outcomes(self, gated: DataFrame, attempts: DataFrame, bodies: bool = True) -> DataFrame:
         spans = attempts.groupBy("url").agg(
             F.expr("timestamp_millis(min(start_ms)) AS requested_at"),
             F.expr("max(start_ms + duration_ms) - min(start_ms) AS total_ms"),

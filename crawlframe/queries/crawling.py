@@ -10,7 +10,7 @@ from crawlframe.operators.robots import USER_AGENT, host_policies
 from crawlframe.plans import crawl as waves
 from crawlframe.plans import refresh, repair, stages
 from crawlframe.plans.state import CrawlState
-from crawlframe.queries.inputs import captured_web, indexed_web
+from crawlframe.queries.inputs import bucketed_web, captured_web
 from crawlframe.reports.metrics import event_counts
 from crawlframe.sources.records import dumped_letters
 from crawlframe.sources.scratch import write_table
@@ -105,7 +105,7 @@ def crawl_resume(spark: SparkSession, data_dir: str, folder: str | None = None)
     state = CrawlState(spark, folder)
     state.take_over(*read_tables(spark, data_dir, "visited", "frontier", "claim_checks"))
     archive = read_for_parsing(spark, data_dir, "page_store")
-    processed = waves.resume(indexed_web(spark, data_dir, folder), state, archive=archive)
+    processed = waves.resume(bucketed_web(spark, data_dir, folder), state, archive=archive)
     return processed.selectExpr("url", "depth", "outcome", "origin = 'import' AS was_queued")
 
 
@@ -150,5 +150,5 @@ def _crawl(
     spark: SparkSession, data_dir: str, folder: str | None, cross_domain: bool = False, parser: Parser | None = None
 ) -> CrawlState:
     start_lists, state = read_table(spark, data_dir, "start_urls"), CrawlState(spark, folder)
-    waves.crawl(start_lists, indexed_web(spark, data_dir, folder), state, cross_domain, parser=parser)
+    waves.crawl(start_lists, bucketed_web(spark, data_dir, folder), state, cross_domain, parser=parser)
     return state

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators.robots import USER_AGENT, host_policies
-from crawlframe.plans.web import CapturedWeb
-from crawlframe.sources.file_index import FileIndex
+from crawlframe.plans.web import BucketedWeb, CapturedWeb
 from crawlframe.sources.tables import read_table, read_tables
 
 
@@ -18,7 +17,7 @@ def captured_web(spark: SparkSession, data_dir: str, user_agent: str = USER_AGEN
     return CapturedWeb(*read_tables(spark, data_dir, "responses", "robots_files"), user_agent)
 
 
-def indexed_web(spark: SparkSession, data_dir: str, state_folder: str | None) -> CapturedWeb:
-    """`captured_web` for jobs of many steps, with an index of the captures that is kept beside their state."""
-    index = FileIndex(spark, "url", state_folder and f"{state_folder}/capture_index")
-    return CapturedWeb(*read_tables(spark, data_dir, "responses", "robots_files"), index=index)
+def bucketed_web(spark: SparkSession, data_dir: str, state_folder: str | None) -> BucketedWeb:
+    """`captured_web` for jobs of many steps, whose answers are laid out once beside their state."""
+    responses, robots_files = read_tables(spark, data_dir, "responses", "robots_files")
+    return BucketedWeb(responses, robots_files, state_folder and f"{state_folder}/captures")

@@ -6,8 +6,8 @@ Run again with the same `folder`, each picks up just the files that were added s
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators.outcomes import OUTCOME_DETAILS
-from crawlframe.queries.inputs import indexed_web, policies
-from crawlframe.sources.tables import read_for_parsing, read_table, stream_table
+from crawlframe.queries.inputs import bucketed_web, policies
+from crawlframe.sources.tables import read_table, stream_table
 from crawlframe.streaming import gauges, monitors, services
 from crawlframe.streaming.crawl import StreamingCrawl
 
@@ -30,22 +30,23 @@ def stream_politeness(spark: SparkSession, data_dir: str, folder: str | None = N
 def stream_fetch(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Gate, fetch, archive and hand over each queue item as it arrives."""
     service = services.FetchService(spark, folder)
-    service.start(stream_table(spark, data_dir, "frontier"), indexed_web(spark, data_dir, folder)).awaitTermination()
+    service.start(stream_table(spark, data_dir, "frontier"), bucketed_web(spark, data_dir, folder)).awaitTermination()
     return service.read("outcomes").select("item_id", "url", "depth", *OUTCOME_DETAILS)
 
 
 def stream_parse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load each claimed page on arrival and emit its same-host links one level deeper."""
     service = services.ParseService(spark, folder)
-    claims = stream_table(spark, data_dir, "claim_checks")
-    service.start(claims, lambda: read_for_parsing(spark, data_dir, "page_store")).awaitTermination()
+    archive = services.ArchiveService(spark, f"{service.folder}/archive")
+    archive.start(stream_table(spark, data_dir, "page_store")).awaitTermination()
+    service.start(stream_table(spark, data_dir, "claim_checks"), archive).awaitTermination()
     return service.read("children")
 
 
 def stream_crawl(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run fetcher and parser as separate services that feed each other, until both are idle."""
     start_lists = stream_table(spark, data_dir, "start_urls")
-    outcomes = StreamingCrawl(spark, folder).run_until_idle(start_lists, indexed_web(spark, data_dir, folder))
+    outcomes = StreamingCrawl(spark, folder).run_until_idle(start_lists, bucketed_web(spark, data_dir, folder))
     return outcomes.select("url", "depth", "outcome")
 
 

@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions import urls
-from crawlframe.sources.store import Store
+from crawlframe.operators.skew import sieve
+from crawlframe.sources.keyed import KeyedStore
 
 _OBJECTS = (
     "store_key string, saved_at timestamp, generation int, put_id bigint, url string, body binary, "
     "first_generation int, n_writes bigint"
 )
-_WRITES = "store_key string, generation int, put_id bigint"
+_WRITES = "generation int, put_id bigint"
+
+# A shard is compacted when this many upserts have written to it, which bounds the versions that a read meets.
+_MOST_VERSIONS = 4
 
 
 def writes_of(responses: DataFrame) -> DataFrame:
@@ -24,42 +28,61 @@ def writes_of(responses: DataFrame) -> DataFrame:
     )
 
 
-class PageArchive(Store):
+class PageArchive(KeyedStore):
     """Objects by `store_key`. The greatest `saved_at` wins, then the later `generation`, then `put_id`.
 
-    An upsert stores the winners of its own batch and a read picks the winner among batches, so an upsert
-    costs what its batch costs and never rewrites the archive. Writes may come in any order.
+    An upsert adds the winners of its own batch to their shards, and a read picks the winner among batches, without a
+    shuffle. Writes may come in any order. Only shards that are written to again and again are compacted. What they
+    held is freed by a later upsert, once readers have had `readers_s` seconds to finish.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder, {"objects": _OBJECTS, "writes": _WRITES})
+    def __init__(self, spark: SparkSession, folder: str | None = None, readers_s: float = 600):
+        keys = {"objects": "store_key", "writes": "put_id"}
+        super().__init__(spark, folder, {"objects": _OBJECTS, "writes": _WRITES}, keys)
+        self._readers_s = readers_s
 
     def upsert(self, writes: DataFrame, generation: int = 0, label: str | None = None) -> None:
         """Apply rows of `(put_id, store_key, url, saved_at, body)`. Copies and writes applied before do not count.
 
-        A batch with a `label` is applied at most once, and is trusted to hold only new writes.
+        `put_id` tells the writes of a generation apart. A batch with a `label` is applied at most once, and is trusted
+        to hold only new writes.
         """
+        if label and self.has(label):
+            return
         writes = writes.selectExpr(
             "*", f"{generation} AS generation", f"{generation} AS first_generation", "1L AS n_writes"
         )
         new = writes.select("store_key", "generation", "put_id").distinct()
         if not label:
-            new = new.join(self.read("writes").where(f"generation = {generation}"), new.columns, "left_anti")
+            applied = self.for_join("writes", new).where(f"generation = {generation}")
+            new = new.join(applied, "put_id", "left_anti")
         counts = new.groupBy("store_key").agg(F.count("*").alias("n_writes"))
-        objects = _winners(writes, body=F.col("body")).drop("n_writes").join(counts, "store_key")
+        objects = _current(writes).drop("n_writes").join(counts, "store_key")
         self.commit(append={"objects": objects, "writes": new}, label=label)
+        self.tidy("objects", _current, _MOST_VERSIONS)
+        self.tidy("writes")
+        self.free(self._readers_s)
 
     def objects(self) -> DataFrame:
         """The current object of each key, with its body."""
-        return _winners(self.read("objects"), body=F.col("body"))
+        return _current(self.read("objects"))
+
+    def load(self, claims: DataFrame) -> DataFrame:
+        """The `objects` under each `store_key` of `claims`, and a few others. Reads only their partitions."""
+        return _current(sieve(self.near("objects", claims), claims, "store_key"))
 
     def listing(self) -> DataFrame:
-        """`objects` with the stored body's `n_bytes` and `body_sha256` in its place; shuffles no body."""
+        """`objects` with the stored body's `n_bytes` and `body_sha256` in its place."""
         return _winners(self.read("objects"), n_bytes=F.length("body").cast("long"), body_sha256=F.sha2("body", 256))
 
     def merge_batches(self) -> None:
-        """Store the current objects alone, so that later reads skip what has been superseded."""
+        """Compact all shards now, so that only the current objects are left."""
         self.commit(replace={"objects": self.objects()})
+        self.free(self._readers_s)
+
+
+def _current(objects: DataFrame) -> DataFrame:
+    return _winners(objects, body=F.col("body"))
 
 
 def _winners(objects: DataFrame, **content: Column) -> DataFrame:

@@ -4,31 +4,36 @@ An object store takes any key as a name. A file system does not: `a/b` cannot be
 are short and case may be ignored. Keys are therefore escaped by default; with `escaped=False` the names
 are the keys verbatim.
 
-Spark's `binaryFile` source is not used because it skips empty files and gathers the whole listing in one
-process. Here tasks walk the folders, with a shuffle between levels.
+A bucket that is written here gets a manifest, a table of its keys, and is then read without listing anything. Other
+buckets are walked by tasks, with a shuffle between levels. Spark's `binaryFile` source is not used because it skips
+empty files and gathers the whole listing in one process.
 """
 
 import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from itertools import batched
 from urllib.parse import unquote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crawlframe.operators.skew import task_count
 from crawlframe.sources.files import FileSystem, arrow_uri
-from crawlframe.sources.scratch import materialize_measuring, write_table
+from crawlframe.sources.objects import load_objects, save_objects
+from crawlframe.sources.scratch import materialize, materialize_measuring, write_table
+from crawlframe.sources.store import Store
 
 # Escaping leaves no `@` in a name, so these endings cannot clash with a folder or with one another.
 _OBJECT_ENDING = "@"
 _DIGEST_ENDING = "@digest"
 _KEY_ENDING = "@key"
+_MANIFEST_FOLDER = "@manifest"
 _MAX_NAME_LENGTH = 240
 _MAX_PATH_LENGTH = 720
 
@@ -53,28 +58,111 @@ def object_path(key: str) -> str:
     return f"%long/{digest[:2]}/{digest}{_DIGEST_ENDING}"
 
 
-def write_bucket(objects: DataFrame, folder: str, escaped: bool = True) -> int:
-    """Write rows of `(store_key, body)` with distinct keys as files, and return how many.
+@dataclass(frozen=True)
+class FolderStore:
+    """A bucket as an `ObjectStore`, from `open_bucket`. Without escaping, saving under an unsafe key fails."""
 
-    A repeated task writes the same bytes to the same paths. Without escaping, an unsafe key is an error.
-    """
-    spark = objects.sparkSession
-    FileSystem(spark, folder).make_folder(folder)
-    key = "store_key" if escaped else f"if({IS_UNSAFE_KEY}, raise_error('unsafe key: ' || store_key), store_key)"
-    spread = objects.selectExpr(f"{key} AS store_key", "body").repartition(task_count(spark), "store_key")
-    written = spread.mapInArrow(partial(_write_files, arrow_uri(spark, folder), escaped), "n_files bigint")
-    return written.agg(F.sum("n_files")).first()[0] or 0
+    uri: str
+    escaped: bool = True
+
+    def save(self, key: str, body: bytes) -> None:
+        path = self._path(key)
+        self._location[0].create_dir(path.rpartition("/")[0])
+        if self.escaped and path.endswith(_DIGEST_ENDING):
+            self._write(path + _KEY_ENDING, key.encode())
+        self._write(path, body)
 
+    def load(self, key: str) -> bytes | None:
+        try:
+            with self._location[0].open_input_stream(self._path(key), compression=None) as stream:
+                return stream.readall()
+        except (OSError, ValueError):
+            if self.holds(key):
+                raise
+            return None
 
-def read_bucket(spark: SparkSession, folder: str, escaped: bool = True) -> DataFrame:
-    """Scan a bucket into `(store_key, body)`, empty objects included.
+    def holds(self, key: str) -> bool:
+        """Whether there is a file for the key."""
+        return (self.escaped or _is_safe(key)) and self._location[0].get_file_info(self._path(key)).is_file
 
-    Folders are listed level by level to any depth, so no task holds more than one folder's entries, and the files
-    are spread evenly before they are read. A missing bucket is an error, and so is a name that is not escaped
-    when it should be.
+    def move_out(self, key: str, target: "FolderStore") -> None:
+        """Keep an object's file under a fresh name in another folder of the same file system."""
+        self._location[0].create_dir(target._location[1])
+        self._location[0].move(self._path(key), target._path(uuid4().hex))
+
+    @cached_property
+    def _location(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self.uri)
+
+    def _path(self, key: str) -> str:
+        if not self.escaped and not _is_safe(key):
+            raise ValueError(f"unsafe key: {key}")
+        return f"{self._location[1]}/{object_path(key) if self.escaped else key}"
+
+    def _write(self, path: str, content: bytes) -> None:
+        with self._location[0].open_output_stream(path, compression=None) as stream:
+            stream.write(content)
+
+
+def open_bucket(spark: SparkSession, folder: str, escaped: bool = True) -> FolderStore:
+    """The store for a folder. What it saves enters no manifest, so the bucket's own is given up."""
+    if (listed := _manifest(spark, folder, escaped, None)) and listed.is_complete():
+        listed.commit(clear=["keys"], notes={"is_complete": 0})
+    return FolderStore(arrow_uri(spark, folder), escaped)
+
+
+def write_bucket(objects: DataFrame, folder: str, escaped: bool = True, manifest: str | None = None) -> DataFrame:
+    """Write rows of `(store_key, body)` with distinct keys as files, and return `(store_key, save_ms, save_error)`.
+
+    A file that cannot be written stops no other, and a repeated task writes the same bytes to the same paths. The keys
+    written go into the manifest: in the folder `manifest`, or else inside an escaped bucket. A bucket that had files
+    before it had a manifest gets none.
+    """
+    spark, files = objects.sparkSession, FileSystem(objects.sparkSession, folder)
+    files.make_folder(folder)
+    listed = _manifest(spark, folder, escaped, manifest)
+    if listed and not files.has_entries(folder):
+        listed.commit(clear=["keys"], notes={"is_complete": 1})
+    store = FolderStore(arrow_uri(spark, folder), escaped)
+    saves, measured = materialize_measuring(
+        save_objects(objects.select("store_key", "body"), store).drop("body"), n_failed="count(save_error)"
+    )
+    if listed and listed.is_complete():
+        listed.add(saves.where("save_error IS NULL"))
+        if measured["n_failed"]:
+            listed.strike(saves.where("save_error IS NOT NULL"))
+    return saves
+
+
+def withdraw_objects(keys: DataFrame, folder: str, keep_in: str, manifest: str | None = None) -> None:
+    """Take the files of some plain keys out of a bucket, where there are any. They are kept in the folder `keep_in`."""
+    spark = keys.sparkSession
+    bucket, kept = (FolderStore(arrow_uri(spark, path), escaped=False) for path in (folder, keep_in))
+    if FileSystem(spark, folder).exists(folder):
+        if (listed := _manifest(spark, folder, False, manifest)) and listed.is_complete():
+            listed.strike(keys)
+        materialize(keys.select("store_key").mapInArrow(partial(_move_files, bucket, kept), "store_key string"))
+
+
+def read_bucket(spark: SparkSession, folder: str, escaped: bool = True, manifest: str | None = None) -> DataFrame:
+    """Scan a bucket into `(store_key, body)`, empty objects included. A missing bucket is an error.
+
+    With a manifest, its keys are spread over the tasks and nothing is listed. A file that others have added since is
+    then not seen, and one that they have removed has a null body; `walk_bucket` goes by the files alone.
     """
     if not FileSystem(spark, folder).exists(folder):
         raise FileNotFoundError(f"there is no bucket at {folder}")
+    if (listed := _manifest(spark, folder, escaped, manifest)) and listed.is_complete():
+        return load_objects(listed.read("keys"), FolderStore(arrow_uri(spark, folder), escaped))
+    return walk_bucket(spark, folder, escaped)
+
+
+def walk_bucket(spark: SparkSession, folder: str, escaped: bool = True) -> DataFrame:
+    """`read_bucket` without a manifest.
+
+    Folders are listed level by level to any depth, so no task holds more than one folder's entries, and the files
+    are spread evenly before they are read. A name that is not escaped when it should be is an error.
+    """
     uri, n_tasks = arrow_uri(spark, folder), task_count(spark)
     entries, files, n_folders = spark.sql("SELECT '' AS path, true AS is_folder"), [], 1
     while n_folders:
@@ -96,21 +184,33 @@ def _escape(match: re.Match) -> str:
     return "".join(f"%{byte:02x}" for byte in match[0].encode())
 
 
-def _write_files(uri: str, escaped: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = fs.FileSystem.from_uri(uri)
+def _is_safe(key: str) -> bool:
+    return "\0" not in key and {"", ".", ".."}.isdisjoint(key.split("/"))
+
+
+class _Manifest(Store):
+    """The keys of a bucket's files, each once."""
+
+    def is_complete(self) -> bool:
+        return bool(self.note("is_complete"))
+
+    def add(self, keys: DataFrame) -> None:
+        self.commit(append={"keys": keys.join(self.read("keys"), "store_key", "left_anti")})
+
+    def strike(self, keys: DataFrame) -> None:
+        self.commit(replace={"keys": self.read("keys").join(keys.select("store_key"), "store_key", "left_anti")})
+
+
+def _manifest(spark: SparkSession, bucket: str, escaped: bool, folder: str | None) -> _Manifest | None:
+    folder = folder or (f"{bucket}/{_MANIFEST_FOLDER}" if escaped else None)
+    return _Manifest(spark, folder, {"keys": "store_key string"}) if folder else None
 
-    def write(path: str, content: bytes) -> None:
-        with system.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
 
+def _move_files(bucket: FolderStore, kept: FolderStore, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for key, body in zip(batch["store_key"].to_pylist(), batch["body"]):
-            path = f"{root}/{object_path(key) if escaped else key}"
-            system.create_dir(path.rpartition("/")[0])
-            if escaped and path.endswith(_DIGEST_ENDING):
-                write(path + _KEY_ENDING, key.encode())
-            write(path, body.as_py())
-        yield pa.record_batch({"n_files": [batch.num_rows]})
+        for key in filter(bucket.holds, batch["store_key"].to_pylist()):
+            bucket.move_out(key, kept)
+        yield batch
 
 
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +245,7 @@ def _read_files(uri: str, escaped: bool, batches: Iterator[pa.RecordBatch]) -> I
             return read(path + _KEY_ENDING).decode()
         if path.endswith(_OBJECT_ENDING):
             return "/".join("" if name == "%" else unquote(name) for name in path[1:-1].split("/"))
-        if path.endswith(_KEY_ENDING):
+        if path.endswith(_KEY_ENDING) or path.startswith(f"/{_MANIFEST_FOLDER}/"):
             return None
         raise ValueError(f"{path} is not an escaped name; read a bucket of plain keys with escaped=False")
 

@@ -1,6 +1,7 @@
 """Folder operations on whichever Hadoop file system a path belongs to."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,19 +30,40 @@ class FileSystem:
         """The names of a folder's entries."""
         return {entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))}
 
+    def has_entries(self, folder: str) -> bool:
+        """Whether a folder holds anything, without listing all of it."""
+        return self._system.listStatusIterator(self._path(folder)).hasNext()
+
+    def subfolders(self, folder: str, depth: int) -> list[str]:
+        """The paths that lie `depth` levels below a folder, without hidden ones."""
+        paths = [folder]
+        for _ in range(depth):
+            paths = [f"{path}/{name}" for path in paths for name in sorted(self.names(path)) if name[0] not in "._"]
+        return paths
+
+    def size(self, folder: str) -> int:
+        """The bytes in all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def touch(self, path: str) -> None:
-        self._system.createNewFile(self._path(path))
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make a small new file, and the folders above it."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
 
     def rename(self, source: str, target: str) -> None:
-        """Give a folder a name that is not taken yet."""
+        """Give a file or folder a name that is not taken yet."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
     def remove(self, path: str) -> None:
-        """Remove a working folder that the caller has just made."""
+        """Remove a folder that the caller has made in this run."""
         self._system.delete(self._path(path), True)
 
     def remove_at_exit(self, path: str) -> None:

@@ -6,10 +6,11 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable
+from contextlib import closing
 from http.client import HTTPConnection, HTTPException, HTTPResponse
 from socket import socket
 from string import punctuation
-from typing import NamedTuple, Protocol
+from typing import Any, NamedTuple, Protocol
 
 
 class Request(NamedTuple):
@@ -30,7 +31,8 @@ class Reply(NamedTuple):
     redirects: tuple[tuple[int, str], ...] = ()
 
 
-# A transport may raise; that counts as an attempt without a status. Several threads call it at once.
+# A transport may raise; that counts as an attempt without a status. Several threads call it at once. If it is a context
+# manager, each task enters it before its first request and leaves it after its last.
 Transport = Callable[[Request], Reply]
 
 
@@ -77,6 +79,39 @@ class HttpTransport:
         return reply._replace(redirects=tuple(get.hops))
 
 
+class SessionTransport:
+    """A GET through a caller's pooled client, so that a task keeps its connections to its hosts open.
+
+    `open_session` is called once in each task and returns something with the interface of `requests.Session`; that
+    class itself will do. The client applies the timeout to each step, and the body has to arrive within it in all.
+    """
+
+    def __init__(self, open_session: Callable[[], Any]):
+        self._open_session, self._session = open_session, None
+
+    def __enter__(self) -> None:
+        self._session = self._open_session()
+
+    def __exit__(self, *failure: object) -> None:
+        self._session.close()
+
+    def __call__(self, request: Request) -> Reply:
+        deadline, headers = time.monotonic() + request.timeout_s, {"User-Agent": request.user_agent}
+        get = self._session.get(_ascii_url(request.url), headers=headers, timeout=request.timeout_s, stream=True)
+        with closing(get) as response:
+            hops = tuple((hop.status_code, hop.headers.get("Location")) for hop in response.history)
+            if response.status_code != 200:
+                return Reply(response.status_code, redirects=hops)
+            content_type, pieces = response.headers.get("Content-Type"), []
+            try:
+                for piece in response.iter_content(1 << 14):
+                    _time_left(deadline)
+                    pieces.append(piece)
+            except OSError as error:
+                return Reply(200, None, content_type, str(error) or repr(error), hops)
+            return Reply(200, b"".join(pieces), content_type, None, hops)
+
+
 class _RecordingRedirects(urllib.request.HTTPRedirectHandler):
     """Notes each hop in the list `hops`, which all requests of one chain share, as they do the `deadline`."""
 

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from crawlframe.sources.files import FileSystem
 
+#: The write option for tables whose completeness is known in some other way.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _application_folders: dict[str, str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -40,10 +43,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         FileSystem(spark, folder).remove(folder)
 
 
-def write_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Write `rows` as Parquet to a new `folder`, by default a working one, and read them back."""
     folder = folder or scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -51,7 +54,7 @@ def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute `rows` once, for a result that several steps read; a `lasting` one outlives any scope."""
     spark = rows.sparkSession
     folder = f"{_application_folder(spark)}/{uuid4().hex}" if lasting else scratch_folder(spark)
-    table = write_table(rows, folder)
+    table = write_table(rows, folder, **NO_SUCCESS_FILE)
     _table_folders[table] = folder
     return table
 

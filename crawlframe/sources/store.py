@@ -3,77 +3,103 @@
 A crawl step takes items off a queue, stores pages and queues new work; a crash between those writes would
 lose or repeat URLs. So a step writes all its tables under `_staging` and publishes them by one rename:
 
-    <folder>/commit-000000007/<table>/part-*.parquet
+    <folder>/commit-000000007/<table>/[<partition>/]part-*.parquet
 
-Published files are never changed or removed. A folder has one writer at a time and any number of readers,
-and needs atomic renames, as Spark's streaming checkpoints do.
+The file `_commit.json` beside the tables names these folders and the earlier ones that they supersede. Published files
+never change. A folder has one writer at a time and any number of readers, and needs atomic renames, as Spark's
+streaming checkpoints do.
 """
 
-from collections.abc import Iterable, Mapping
+import json
+import time
+from collections import defaultdict, deque
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from threading import RLock
+from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.sources.files import FileSystem
-from crawlframe.sources.scratch import observed, scratch_folder
+from crawlframe.sources.scratch import NO_SUCCESS_FILE, observed, scratch_folder
 from crawlframe.sources.tables import conform
 
-# An empty file `_reset_<table>` in a commit says that the table's earlier rows no longer count.
-_RESET = "_reset_"
-# An empty folder `_label_<label>` names a commit.
-_LABEL = "_label_"
+_RECORD = "_commit.json"
+
+# The current folders that this process has written. No others are ever removed.
+_own_folders: set[str] = set()
+
+
+def partition_value(folder: str) -> str:
+    """What follows the last `=` in the name of a partition's folder."""
+    return folder.rpartition("=")[2]
 
 
 class Store:
     """The tables named in `schemas`, kept in `folder`; without one, in a fresh working folder."""
 
+    #: By table, further columns of the rows given to `commit`, whose values name partitions and are not stored.
+    partitions: Mapping[str, Sequence[str]] = {}
+    write_options: Mapping[str, str] = {}
+
     def __init__(
         self, spark: SparkSession, folder: str | None, schemas: Mapping[str, str], file_format: str = "parquet"
     ):
         self.spark = spark
-        self.folder = folder or scratch_folder(spark)
+        self.folder = (folder or scratch_folder(spark)).rstrip("/")
         self._schemas = schemas
         self._format = file_format
         self._files = FileSystem(spark, self.folder)
-        self._listed: dict[int, set[str]] = {}
+        self._contents, self._lock = _Contents(), RLock()
+        self._to_free: deque[tuple[float, str]] = deque()
 
     def version(self) -> int:
         """The number of commits so far."""
-        return len(self._commits())
+        return self._latest().version
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has been published."""
-        return any(_LABEL + label in entries for entries in self._commits())
+        return label in self._latest().labels
 
-    def last_written(self, table: str) -> str | None:
-        """The name of the latest commit that holds current rows of the table."""
-        paths = self.paths(table)
-        return paths[-1].split("/")[-2] if paths else None
+    def note(self, name: str) -> int:
+        """The number that was last committed under this name, such as a queue's cursor; 0 at first."""
+        return self._latest().notes.get(name, 0)
+
+    def last_written(self, table: str) -> int:
+        """The version right after the latest commit that holds current rows of the table; 0 without any."""
+        with self._lock:
+            return next(reversed(self._latest().folders[table].values()), -1) + 1
 
     def paths(self, table: str, version: int | None = None, since: int = 0) -> list[str]:
-        """The folders that hold the table's rows, oldest first: now, or after `version` commits.
+        """The folders, one per partition, that hold the table's rows, oldest first: now, or after `version` commits.
 
         With `since`, only those that were added after that many commits.
         """
-        commits = list(enumerate(self._commits()))[since:version]
-        reset = max((number for number, entries in commits if _RESET + table in entries), default=0)
-        return [f"{self._path(number)}/{table}" for number, entries in commits if table in entries and number >= reset]
+        with self._lock:
+            contents = self._latest()
+            if version is not None and version < contents.stable_from[table]:
+                contents = _Contents(map(self._record, range(version)))
+            numbers = range(since, contents.version if version is None else version)
+            return [f"{self.folder}/{name}" for name, number in contents.folders[table].items() if number in numbers]
 
     def is_empty(self, table: str) -> bool:
         """Whether the table has no rows, told from the folders alone."""
-        return not self.paths(table)
+        return not self.last_written(table)
 
     def read(self, table: str, version: int | None = None, since: int = 0) -> DataFrame:
         """The rows in the table's `paths`. Later commits do not change the returned DataFrame."""
-        schema, paths = self._schemas[table], self.paths(table, version, since)
-        if not paths:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-        return self.spark.read.load(paths, self._format, schema)
+        return self.read_folders(table, self.paths(table, version, since))
+
+    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's `paths`."""
+        if not folders:
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self._schemas[table]}>>)) LIMIT 0")
+        return self.spark.read.load(list(folders), self._format, self._schemas[table])
 
     def read_stream(self, table: str) -> DataFrame:
-        """Every row written to the table, past and future, as a stream."""
+        """Every row written to an unpartitioned table, past and future, as a stream. Each trigger lists all commits."""
         return self.spark.readStream.load(f"{self.folder}/commit-*/{table}", self._format, self._schemas[table])
 
     def commit(
@@ -82,52 +108,106 @@ class Store:
         replace: Mapping[str, DataFrame] | None = None,
         clear: Iterable[str] = (),
         label: str | None = None,
+        retire: Iterable[str] = (),
+        notes: Mapping[str, int] | None = None,
     ) -> None:
-        """Add rows to some tables, replace others and empty yet others, all at once.
+        """Add rows to some tables, replace others, empty yet others and `retire` single `paths`, all at once.
 
         A labelled commit happens only once: repeating it does nothing.
         """
         if label and self.has(label):
             return
-        version = self.version()
+        version, replace = self.version(), replace or {}
+        retired = [*retire, *(path for table in (*replace, *clear) for path in self.paths(table))]
         staging = f"{self.folder}/_staging/{uuid4().hex}"
-        self._files.make_folder(f"{staging}/{_LABEL}{label}" if label else staging)
         try:
-            self._write_all({**(append or {}), **(replace or {})}, staging)
-            for table in (*(replace or {}), *clear):
-                self._files.touch(f"{staging}/{_RESET}{table}")
+            record = {
+                "label": label,
+                "notes": notes or {},
+                "added": self._write_all({**(append or {}), **replace}, staging, set(replace)),
+                "retired": [path.removeprefix(f"{self.folder}/") for path in retired],
+            }
+            self._files.write_text(f"{staging}/{_RECORD}", json.dumps(record))
             if self.version() != version:
                 raise RuntimeError(f"another writer has changed {self.folder}")
-            self._files.rename(staging, self._path(version))
+            self._files.rename(staging, f"{self.folder}/{_commit_name(version)}")
         finally:
             self._files.remove(staging)
+        _own_folders.update(f"{self.folder}/{_commit_name(version)}/{name}" for name in record["added"])
+        self._to_free.extend((time.monotonic(), path) for path in retired if path in _own_folders)
+        _own_folders.difference_update(retired)
 
     def compact(self, *tables: str) -> None:
         """Rewrite tables that many small commits have fragmented. Not for tables read as a stream."""
         self.commit(replace={table: self.read(table).hint("rebalance") for table in tables})
 
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/commit-{number:09d}"
+    def free(self, after_s: float = 0) -> None:
+        """Remove the folders that this process wrote and superseded `after_s` seconds ago or earlier.
 
-    def _commits(self) -> list[set[str]]:
-        """What each commit holds. As it never changes, it is listed once; after that only the next is looked for."""
-        while self._files.exists(self._path(number := len(self._listed))):
-            self._listed[number] = self._files.names(self._path(number))
-        return list(self._listed.values())
-
-    def _write_all(self, tables: Mapping[str, DataFrame], staging: str) -> None:
-        """Run the writes as concurrent jobs."""
+        A DataFrame that still reads them will fail. Folders from earlier runs stay, and are listed by `superseded`.
+        """
+        while self._to_free and self._to_free[0][0] + after_s <= time.monotonic():
+            self._files.remove(self._to_free.popleft()[1])
+
+    def superseded(self) -> list[str]:
+        """The folders that take up space but hold no current row, for a retention job to delete."""
+        names = (name for number in range(self.version()) for name in self._record(number)["retired"])
+        return [path for name in names if self._files.exists(path := f"{self.folder}/{name}")]
+
+    def _record(self, number: int) -> dict[str, Any]:
+        return json.loads(self._files.read_text(f"{self.folder}/{_commit_name(number)}/{_RECORD}"))
+
+    def _latest(self) -> "_Contents":
+        """As a commit never changes, it is read once; after that only the next is looked for."""
+        with self._lock:
+            while self._files.exists(f"{self.folder}/{_commit_name(self._contents.version)}"):
+                self._contents.apply(self._record(self._contents.version))
+        return self._contents
+
+    def _write_all(self, tables: Mapping[str, DataFrame], staging: str, replaced: set[str]) -> list[str]:
+        """Run the writes as concurrent jobs, and return the folders that have rows."""
         with ThreadPoolExecutor() as pool:
+            write = inheritable_thread_target(self.spark)
             writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), rows, table, f"{staging}/{table}")
+                pool.submit(write(self._write), rows, table, f"{staging}/{table}", table in replaced)
                 for table, rows in tables.items()
             ]
-        for write in writes:
-            write.result()
+        return [path.removeprefix(f"{staging}/") for written in writes for path in written.result()]
 
-    def _write(self, rows: DataFrame, table: str, path: str) -> None:
+    def _write(self, rows: DataFrame, table: str, path: str, is_replacement: bool) -> list[str]:
         """An empty table leaves no folder."""
-        conformed, written = observed(conform(rows, self._schemas[table]), rows="count(*)")
-        conformed.write.save(path, self._format)
+        partitions = self.partitions.get(table, ())
+        conformed, written = observed(conform(rows, self._schemas[table], *partitions), rows="count(*)")
+        conformed.write.partitionBy(*partitions).save(path, self._format, **NO_SUCCESS_FILE, **self.write_options)
         if not written.get["rows"]:
             self._files.remove(path)
+            return []
+        return self._files.subfolders(path, len(partitions))
+
+
+class _Contents:
+    """What a sequence of commits adds up to."""
+
+    def __init__(self, records: Iterable[dict[str, Any]] = ()):
+        self.version, self.labels, self.notes = 0, set(), {}
+        #: By table, its current folders with the numbers of their commits.
+        self.folders: dict[str, dict[str, int]] = defaultdict(dict)
+        #: By table, the version since which it has only grown.
+        self.stable_from: dict[str, int] = defaultdict(int)
+        for record in records:
+            self.apply(record)
+
+    def apply(self, record: dict[str, Any]) -> None:
+        for name in record["added"]:
+            self.folders[name.split("/")[0]][f"{_commit_name(self.version)}/{name}"] = self.version
+        self.version += 1
+        for name in record["retired"]:
+            table = name.split("/")[1]
+            self.folders[table].pop(name, None)
+            self.stable_from[table] = self.version
+        self.labels.add(record["label"])
+        self.notes |= record["notes"]
+
+
+def _commit_name(number: int) -> str:
+    return f"commit-{number:09d}"

@@ -43,10 +43,10 @@ SCHEMAS = {
 }
 
 
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """Exactly the columns of `schema`, in its order and with its types."""
+def conform(rows: DataFrame, schema: str, *more: str) -> DataFrame:
+    """Exactly the columns of `schema`, in its order and with its types, and then any `more`."""
     fields = StructType.fromDDL(schema)
-    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields), *more)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

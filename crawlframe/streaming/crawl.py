@@ -3,7 +3,8 @@
     start lists -> Fetcher -> claim_checks -> Parser -> offers -> Fetcher ...
 
 Each service writes only its own subfolder and reads the other's, so they can run, scale and restart as
-separate applications. The queues carry pointers; bodies stay in the fetcher's `pages`.
+separate applications. The queues carry pointers; bodies stay in the fetcher's `pages`. How far a service has
+read the other's queue is part of its own commits, so nothing is lost or taken twice.
 """
 
 import time
@@ -11,29 +12,26 @@ from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlframe.operators import discovery, events
 from crawlframe.operators.custom_parser import Parser
-from crawlframe.operators.frontier import listed_urls, shallowest, unseen
+from crawlframe.operators.frontier import listed_urls, shallowest
 from crawlframe.operators.outcomes import fetch_records
+from crawlframe.operators.uploads import save_pages
 from crawlframe.plans.state import OUTCOME, TABLES, together
 from crawlframe.plans.web import Web
-from crawlframe.sources.scratch import materialize, scratch_folder
+from crawlframe.sources.keyed import KeyedStore
+from crawlframe.sources.objects import ObjectStore
+from crawlframe.sources.scratch import materialize_measuring, scratch_folder
 from crawlframe.sources.store import Store
-from crawlframe.streaming.events import once_each
+from crawlframe.streaming.handoff import signal, signals
 from crawlframe.streaming.runner import consume
 from crawlframe.streaming.services import FETCH_TABLES, PARSE_TABLES
 
 _EVENT_TABLES = {name: TABLES[name] for name in ("crawl_log", "queue_events")}
-# A claim check names the commit that holds its page.
-_CLAIM = f"{TABLES['claim_checks']}, commit_no int"
-_OFFER = "url string, depth int"
-# Admitted URLs whose host has had no turn for them yet. One of them is offered again, which sets off another batch.
-_BACKLOG_TABLES = {"waiting": _OFFER, "reminders": _OFFER}
-_FETCHER_TABLES = {"outcomes": OUTCOME, **FETCH_TABLES, "claim_checks": _CLAIM, **_BACKLOG_TABLES, **_EVENT_TABLES}
-_PARSER_TABLES = {"offers": _OFFER, **PARSE_TABLES, **_EVENT_TABLES}
+_FETCHER_TABLES = {"seen": "url string", "outcomes": OUTCOME, **FETCH_TABLES, **_EVENT_TABLES}
+_PARSER_TABLES = {"offers": "url string, depth int", **PARSE_TABLES, **_EVENT_TABLES}
 
 _POLL_INTERVAL = "100 milliseconds"
 
@@ -43,7 +41,7 @@ class StreamingCrawl:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         folder = folder or scratch_folder(spark)
-        self.fetcher = Store(spark, f"{folder}/fetcher", _FETCHER_TABLES)
+        self.fetcher = KeyedStore(spark, f"{folder}/fetcher", _FETCHER_TABLES, {"seen": "url"})
         self.parser = Store(spark, f"{folder}/parser", _PARSER_TABLES)
 
     def read(self, table: str) -> DataFrame:
@@ -51,40 +49,50 @@ class StreamingCrawl:
         stores = [(self.fetcher, _FETCHER_TABLES), (self.parser, _PARSER_TABLES)]
         return reduce(DataFrame.union, [store.read(table) for store, tables in stores if table in tables])
 
-    def start_fetcher(self, start_lists: DataFrame, web: Web, every: str | None = None) -> StreamingQuery:
-        """Admit and fetch what a stream of start lists and the parser offer. The URLs seen are keyed state.
+    def start_fetcher(
+        self, start_lists: DataFrame, web: Web, every: str | None = None, object_store: ObjectStore | None = None
+    ) -> StreamingQuery:
+        """Admit and fetch what a stream of start lists and the parser offer, saving pages to any `object_store`.
 
         Against real hosts and with an interval, a batch lasts one pass of the client. What a slow host has not
         served by then goes on in later batches, beside the new URLs of other hosts.
         """
 
-        def fetch(admitted: DataFrame, label: str) -> None:
-            queue = admitted.unionByName(self.fetcher.read("waiting"))
-            admitted_at = f"timestamp_micros({time.time_ns() // 1000})"
-            visits, page_ms = events.materialize_timed(web.visit(queue, label, promptly=every is not None))
-            pushes = {"queue_events": events.pushes(admitted, "frontier", admitted_at)}
-            tables = together(fetch_records(visits), events.fetch_events(visits, page_ms), pushes)
-            tables["claim_checks"] = tables["claim_checks"].withColumn("commit_no", F.lit(self.fetcher.version()))
-            backlog = {}
-            if web.is_paced:
-                backlog["waiting"] = materialize(unseen(queue, visits))
-                tables["reminders"] = backlog["waiting"].limit(1)
-            self.fetcher.commit(append=tables, replace=backlog, label=label)
-
-        offered = listed_urls(start_lists).unionByName(self.parser.read_stream("offers"))
-        if web.is_paced:
-            offered = offered.unionByName(self.fetcher.read_stream("reminders"))
-        return consume(once_each(offered, "url"), self.fetcher, "fetch", fetch, every, stateful=True)
+        def fetch(batch: DataFrame, label: str) -> None:
+            version, tables = self.parser.version(), {}
+            offers = self.parser.read("offers", version, since=self.fetcher.note("offers_read"))
+            offers = shallowest(offers.union(batch.where("url IS NOT NULL").select("url", "depth")))
+            admitted, measured = materialize_measuring(self.fetcher.unseen("seen", offers), n_urls="count(*)")
+            if measured["n_urls"] or web.owes_outcomes(label):
+                pushes = events.pushes(admitted, "frontier", f"timestamp_micros({time.time_ns() // 1000})")
+                visits = save_pages(web.work_off(admitted, label, max_passes=every and 1), object_store)
+                visits, page_ms = events.materialize_timed(visits)
+                admission = {"seen": admitted, "queue_events": pushes}
+                tables = together(fetch_records(visits), events.fetch_events(visits, page_ms), admission)
+            self.fetcher.commit(append=tables, label=label, notes={"offers_read": version})
+
+        def hand_over() -> None:
+            signal(self.fetcher, "claim_checks", self.fetcher.last_written("claim_checks"))
+            if web.owes_outcomes():
+                signal(self.fetcher, "backlog", self.fetcher.version())
+            self.fetcher.tidy("seen")
+            self.fetcher.free()
+
+        wake_ups = signals(self.parser, "offers").union(signals(self.fetcher, "backlog"))
+        arrivals = listed_urls(start_lists).unionByName(wake_ups, allowMissingColumns=True)
+        return consume(arrivals, self.fetcher, "fetch", fetch, every, afterwards=hand_over)
 
     def start_parser(
         self, cross_domain: bool = False, every: str | None = None, parser: Parser | None = None
     ) -> StreamingQuery:
         """Parse the pages that the fetcher hands over, with `parser` if given, and offer their link targets."""
 
-        def parse(claims: DataFrame, label: str) -> None:
-            since, version = claims.selectExpr("coalesce(min(commit_no), 0)", "coalesce(max(commit_no) + 1, 0)").first()
-            pages = self.fetcher.read("pages", version, since)
-            parsed = discovery.parse_claims(claims, pages, cross_domain, "url", parser)
+        def parse(wake_ups: DataFrame, label: str) -> None:
+            since, version = self.parser.note("claims_read"), self.fetcher.last_written("claim_checks")
+            if version <= since:
+                return
+            claims, pages = (self.fetcher.read(table, version, since) for table in ("claim_checks", "pages"))
+            parsed = discovery.parse_objects(claims, pages, cross_domain, parser, by="url")
             parsed, page_ms = events.materialize_timed(parsed)
             tables = {
                 "offers": shallowest(parsed.selectExpr("explode(targets) AS url", "depth + 1 AS depth")),
@@ -92,26 +100,44 @@ class StreamingCrawl:
                 **discovery.parse_records(parsed),
                 **events.parse_events(parsed, page_ms),
             }
-            self.parser.commit(append=tables, label=label)
+            unread = self.parser.paths("offers", since=self.fetcher.note("offers_read"))
+            taken = set(self.parser.paths("offers")).difference(unread)
+            self.parser.commit(append=tables, label=label, retire=taken, notes={"claims_read": version})
+
+        def hand_over() -> None:
+            signal(self.parser, "offers", self.parser.last_written("offers"))
+            self.parser.free()
 
-        return consume(self.fetcher.read_stream("claim_checks"), self.parser, "parse", parse, every)
+        return consume(signals(self.fetcher, "claim_checks"), self.parser, "parse", parse, every, afterwards=hand_over)
 
     def run_until_idle(
-        self, start_lists: DataFrame, web: Web, cross_domain: bool = False, parser: Parser | None = None
+        self,
+        start_lists: DataFrame,
+        web: Web,
+        cross_domain: bool = False,
+        parser: Parser | None = None,
+        object_store: ObjectStore | None = None,
     ) -> DataFrame:
         """Run both services until they have drained their queues and nothing new is on offer; returns the outcomes.
 
-        Each is started once, so the URLs seen stay loaded from level to level. If one fails, the other is stopped.
+        Each is started once. If one fails, the other is stopped.
         """
         with ExitStack() as running:
-            fetching = self.start_fetcher(start_lists, web, _POLL_INTERVAL)
+            fetching = self.start_fetcher(start_lists, web, _POLL_INTERVAL, object_store)
             running.callback(fetching.stop)
             parsing = self.start_parser(cross_domain, _POLL_INTERVAL, parser)
             running.callback(parsing.stop)
-            offered = None
-            while offered != (offered := self.parser.paths("offers")):
+            n_parsed = None
+            while n_parsed != (n_parsed := self.parser.version()) or self._has_unread_work(web):
                 for service in (fetching, parsing):
                     service.processAllAvailable()
                     if not service.isActive:
                         raise service.exception() or RuntimeError("a service was stopped before the crawl ended")
         return self.fetcher.read("outcomes")
+
+    def _has_unread_work(self, web: Web) -> bool:
+        return (
+            self.parser.last_written("offers") > self.fetcher.note("offers_read")
+            or self.fetcher.last_written("claim_checks") > self.parser.note("claims_read")
+            or web.owes_outcomes()
+        )

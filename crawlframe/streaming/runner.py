@@ -25,13 +25,19 @@ _STATE_SETTINGS = {
 
 
 def consume(
-    stream: DataFrame, store: Store, name: str, handle: BatchHandler, every: str | None, stateful: bool = False
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    handle: BatchHandler,
+    every: str | None,
+    stateful: bool = False,
+    afterwards: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to `handle`, keeping its checkpoint in the store's folder.
 
     It runs `every` interval, such as "10 seconds", or with None stops once the input at hand is done. After
     a crash Spark replays the last batch, which is skipped if its commit is already there. A `stateful`
-    stream delivers the rows that changed.
+    stream delivers the rows that changed. `afterwards` follows every batch, even a skipped one.
     """
     spark = store.spark
 
@@ -46,6 +52,8 @@ def consume(
                 batch = spark.read.schema(batch.schema).parquet(copy)
             if not store.has(label):
                 handle(batch, label)
+        if afterwards:
+            afterwards()
 
     writer = (
         stream.writeStream.foreachBatch(on_batch)

@@ -4,26 +4,26 @@ Each service is the `Store` of its own outputs. `start` returns the running quer
 again on the same folder continues with nothing lost or doubled.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlframe.operators import discovery
+from crawlframe.operators.addresses import with_host
 from crawlframe.operators.custom_parser import Parser
-from crawlframe.operators.frontier import unseen
+from crawlframe.operators.frontier import first_offers
 from crawlframe.operators.outcomes import fetch_records
 from crawlframe.operators.politeness import politeness_slots
 from crawlframe.operators.robots import apply_robots
 from crawlframe.operators.skew import lookup
+from crawlframe.operators.uploads import save_pages
 from crawlframe.plans.state import OUTCOME, TABLES
 from crawlframe.plans.web import Web
 from crawlframe.sources.archive import PageArchive
-from crawlframe.sources.file_index import FileIndex
+from crawlframe.sources.keyed import KeyedStore
+from crawlframe.sources.objects import ObjectStore
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.store import Store
-from crawlframe.sources.tables import spread
 from crawlframe.streaming.events import once_each
 from crawlframe.streaming.runner import consume
 
@@ -31,50 +31,53 @@ FETCH_TABLES = {name: TABLES[name] for name in ("pages", "claim_checks", "dead_l
 PARSE_TABLES = {name: TABLES[name] for name in ("download_errors", "texts", "parse_errors", "counts")}
 
 
-class AdmitService(Store):
+class AdmitService(KeyedStore):
     """Lets each offered URL into the table `queue` once.
 
-    The URLs seen are the stream's keyed state, so a batch looks up its own URLs and reads no others.
+    `seen` has two tiers, both bucketed by URL: what was visited before the stream began is written once, and each
+    batch adds just its new URLs on top. A batch reads the parts in which its own URLs lie, and shuffles none of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder, {"queue": "url string, candidate_id bigint, depth int"})
+        tables = {"queue": "url string, candidate_id bigint, depth int", "seen": "url string"}
+        super().__init__(spark, folder, tables, {"seen": "url"})
 
     def start(self, offers: DataFrame, visited: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume `(candidate_id, url, depth)`; `visited` is what was seen before the stream began."""
-        seen_before = Store(self.spark, f"{self.folder}/seen_before", {"urls": "url string"})
-        seen_before.commit(append={"urls": visited}, label="import")
+        self.commit(append={"seen": visited}, label="import")
 
         def admit(batch: DataFrame, label: str) -> None:
-            # All of `visited` enters the state with the first batch, in which an offer can come ahead of it.
-            new = batch.where("is_offer") if self.version() else unseen(batch, seen_before.read("urls"))
-            self.commit(append={"queue": new}, label=label)
+            new = materialize(self.unseen("seen", first_offers(batch)))
+            self.commit(append={"queue": new, "seen": new}, label=label)
+            self.tidy("seen")
+            self.free()
 
-        offers = offers.where("url != ''").selectExpr("url", "candidate_id", "depth", "true AS is_offer")
-        sightings = offers.unionByName(seen_before.read_stream("urls"), allowMissingColumns=True)
-        return consume(once_each(sightings, "url"), self, "admit", admit, every, stateful=True)
+        return consume(offers.select("url", "candidate_id", "depth"), self, "admit", admit, every)
 
 
-class PolitenessService(Store):
-    """Appends start times to `starts` and carries each host's next free moment in `hosts`."""
+class PolitenessService(KeyedStore):
+    """Appends start times to `starts`. `hosts` logs the next free moment of each host that a batch has touched."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        starts = "item_id bigint, host string, start_at timestamp"
-        super().__init__(spark, folder, {"starts": starts, "hosts": "host string, free_at timestamp"})
+        starts, hosts = "item_id bigint, host string, start_at timestamp", "host string, free_at timestamp"
+        super().__init__(spark, folder, {"starts": starts, "hosts": hosts}, {"hosts": "host"})
 
     def start(self, items: DataFrame, policies: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume `(item_id, url, enqueued_at)` in `item_id` order; blocked and invalid items take no slot."""
 
+        def latest(hosts: DataFrame) -> DataFrame:
+            return hosts.groupBy("host").agg(F.max("free_at").alias("free_at"))
+
         def schedule(batch: DataFrame, label: str) -> None:
-            hosts = self.read("hosts")
             allowed = apply_robots(batch, policies).where("allowed")
-            ready = lookup(allowed, hosts, "host", "left").selectExpr(
+            ready = lookup(allowed, latest(self.for_join("hosts", with_host(batch))), "host", "left").selectExpr(
                 "item_id", "host", "delay_ms", "greatest(enqueued_at, free_at) AS ready_at"
             )
             starts = materialize(politeness_slots(ready, "ready_at", ["item_id"]))
-            freed = starts.selectExpr("host", "timestamp_micros(try_add(unix_micros(start_at), delay_ms * 1000))")
-            hosts = hosts.union(freed).groupBy("host").agg(F.max("free_at").alias("free_at"))
-            self.commit(append={"starts": starts}, replace={"hosts": hosts}, label=label)
+            free_at = F.expr("timestamp_micros(try_add(unix_micros(start_at), delay_ms * 1000))")
+            self.commit(append={"starts": starts, "hosts": latest(starts.withColumn("free_at", free_at))}, label=label)
+            self.tidy("hosts", latest)
+            self.free()
 
         return consume(items, self, "politeness", schedule, every)
 
@@ -85,12 +88,18 @@ class FetchService(Store):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder, {"outcomes": f"item_id bigint, {OUTCOME}", **FETCH_TABLES})
 
-    def start(self, items: DataFrame, web: Web, every: str | None = None) -> StreamingQuery:
-        """Consume `(item_id, url, depth)`. A URL that is queued twice gets two outcomes."""
+    def start(
+        self, items: DataFrame, web: Web, every: str | None = None, object_store: ObjectStore | None = None
+    ) -> StreamingQuery:
+        """Consume `(item_id, url, depth)`. A URL that is queued twice gets two outcomes.
+
+        With an `object_store`, a page gets its claim check once it is saved there, and else a dead letter.
+        """
 
         def fetch(batch: DataFrame, label: str) -> None:
-            visits = materialize(web.visit(batch.select("url").distinct(), label))
-            outcomes = materialize(lookup(batch, visits.drop("body"), "url"))
+            queue = batch.groupBy("url").agg(F.min("item_id").alias("item_id"))
+            visits = materialize(save_pages(web.visit(queue, label), object_store))
+            outcomes = materialize(lookup(batch, visits.drop("item_id", "body"), "url"))
             self.commit(append=fetch_records(visits, outcomes), label=label)
 
         return consume(items.select("item_id", "url", "depth"), self, "fetch", fetch, every)
@@ -106,21 +115,19 @@ class ParseService(Store):
     def start(
         self,
         claims: DataFrame,
-        read_archive: Callable[[], DataFrame],
+        archive: PageArchive,
         cross_domain: bool = False,
         every: str | None = None,
         parser: Parser | None = None,
     ) -> StreamingQuery:
         """Consume `(claim_id, url, store_key, depth)`, each `claim_id` once.
 
-        `read_archive` is called for every batch, so that pages stored after the start are found. If it returns a
-        scan of Parquet files, a batch reads only those that hold its pages.
+        A batch reads only the partitions of `archive` that hold its pages, as they are then, so pages that were
+        stored after the start are found.
         """
-        index = FileIndex(self.spark, "store_key", f"{self.folder}/archive_index")
 
         def parse(batch: DataFrame, label: str) -> None:
-            writes = spread(index.narrow(read_archive(), batch))
-            parsed = materialize(discovery.parse_claims(batch, writes, cross_domain, parser=parser))
+            parsed = materialize(discovery.parse_objects(batch, archive.load(batch), cross_domain, parser))
             links = parsed.selectExpr("claim_id", "explode(targets) AS url", "depth + 1 AS depth")
             tables = {
                 "children": links.groupBy(links.columns).agg(F.count("*").alias("n_links")),

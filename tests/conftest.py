@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 import tests
 from crawlframe.operators.skew import CHUNK_ROWS_SETTING
 from crawlframe.session import build_session
+from crawlframe.sources.keyed import MIN_SHARDS_SETTING
 
 cloudpickle.register_pickle_by_value(tests)
 pytest.register_assert_rewrite("tests.helpers", "tests.brute_force.laws")
@@ -28,12 +29,14 @@ HARMLESS = {"spark", "tmp_path", "sample_dir"}
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-XX:+IgnoreUnrecognizedVMOptions {QUICK_JVM}",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        MIN_SHARDS_SETTING: "4",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("crawlframe-tests", settings)

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -51,6 +52,21 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def exchanged_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that the plan shuffles or broadcasts."""
+    inputs = re.findall(r"Exchange\nInput.*", physical_plan(rows, "formatted"))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def stored_bytes(folder: str | Path) -> int:
+    return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))
+
+
+def stored_rows(folder: str | Path, table: str) -> int:
+    """The rows in all files that a table has on disk, current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).glob(f"commit-*/{table}/**/*.parquet"))
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows the reader decodes for a filtered scan."""
     rows.collect()

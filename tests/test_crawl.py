@@ -5,14 +5,13 @@ from uuid import uuid4
 import pytest
 
 from crawlframe.operators.downloader import Client
-from crawlframe.operators.frontier import around, unseen_increment
 from crawlframe.plans import crawl, refresh, repair, stages
 from crawlframe.plans.export import export_tables
 from crawlframe.plans.state import CrawlState
 from crawlframe.queries import linking, monitoring, parsing
 from crawlframe.sources.files import FileSystem
 from crawlframe.sources.http import InstantClock, Reply, Request
-from tests.helpers import assert_same_rows, at, frame, rows_of, rows_scanned
+from tests.helpers import assert_same_rows, at, frame, rows_of, rows_scanned, stored_rows
 from tests.sites import BODIES, FETCHED, HOME, OUTCOMES, LoggingTransport, captured_site
 
 
@@ -50,6 +49,7 @@ def test_a_crashed_or_paused_crawl_carries_on(spark, tmp_path, monkeypatch):
         crawl.resume(web, CrawlState(spark, folder))
     crawl.crawl(seeds(spark), web, CrawlState(spark, folder))
     assert_site_is_crawled(CrawlState(spark, folder))
+    assert stored_rows(folder, "frontier") == 0
 
 
 def test_each_wave_is_published_and_never_parsed_again(spark, tmp_path, monkeypatch):
@@ -94,7 +94,10 @@ def test_a_slow_host_holds_up_no_other(spark):
     state, client = CrawlState(spark), Client(answer, InstantClock())
     done = crawl.crawl_live(start_lists, client, state.folder, max_waves=3).groupBy("host").count()
     assert_same_rows(done, [("fast.test", 4), ("slow.test", 1)])
-    assert_same_rows(state.read("frontier").select("url"), [("http://slow.test/a",), ("http://slow.test/b",)])
+    assert_same_rows(state.queued().select("url"), [("http://slow.test/a",), ("http://slow.test/b",)])
+    assert stored_rows(state.folder, "frontier") + stored_rows(state.downloads().folder, "backlog") == 2
+    slow = crawl.crawl_live(start_lists, client, state.folder).where("host = 'slow.test'")
+    assert_same_rows(slow.select("depth", "origin"), [(0, "seed"), (1, "link"), (1, "link"), (2, "link")])
 
 
 def test_a_second_refresh_stores_and_queues_nothing(spark):
@@ -154,14 +157,14 @@ def test_a_narrow_wave_reads_little_of_a_large_visited_set(spark):
     state.take_over(visited=session.range(0, n_urls, 1, 2).selectExpr(known, "0 AS depth"))
     new = [("http://h7.test/new",), ("http://h70.test/it's \\ ü😀",), ("mailto:x",), ("",)]
     few = frame(session, "url string", [*new, ("http://h7.test/0",), ("http://h70.test/999",)])
-    scanned = rows_scanned(around(few, state.read("visited")))
-    state.compact_visited()
-    assert rows_scanned(around(few, state.read("visited"))) <= scanned <= n_urls / 10
-
-    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    for offers in (few, few.union(session.range(1000, 2000).selectExpr(known))):
-        assert_same_rows(unseen_increment(offers, state.read("visited")), new)
-    assert rows_of(unseen_increment(few.limit(0), state.read("visited"))) == []
+    scanned = rows_scanned(state.near("visited", few))
+    state.compact("visited")
+    assert rows_scanned(state.near("visited", few)) <= scanned <= n_urls / 10
+
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for n_known in (0, 300, 30_000):
+        assert_same_rows(state.unseen("visited", few.union(session.range(1000, 1000 + n_known).selectExpr(known))), new)
+    assert rows_of(state.unseen("visited", few.limit(0))) == []
 
 
 def test_tables_can_be_taken_over_one_after_another(spark):

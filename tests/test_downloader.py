@@ -5,15 +5,18 @@ import io
 import os
 import time
 from itertools import pairwise
+from types import SimpleNamespace
 from unittest.mock import patch
 from urllib.error import URLError
+from uuid import uuid4
 
 import pytest
 from pyspark import TaskContext
 
-from crawlframe.operators.downloader import Client, Downloads, fetch_urls
-from crawlframe.sources.http import HttpTransport, InstantClock, Reply, Request, SystemClock
-from tests.helpers import frame, rows_of
+from crawlframe.operators.backlog import Downloads
+from crawlframe.operators.downloader import Client, fetch_urls
+from crawlframe.sources.http import HttpTransport, InstantClock, Reply, Request, SessionTransport, SystemClock
+from tests.helpers import frame, rows_of, stored_bytes, stored_rows
 from tests.sites import BODIES, HOME, LoggingTransport
 
 REQUESTS = "url string, host string, delay_ms bigint"
@@ -27,7 +30,7 @@ def test_delays_hold_across_retries_and_passes(spark, tmp_path, tiny_chunks):
         attempts = fetch_urls(frame(spark, REQUESTS, wanted), Client(transport, InstantClock(), "bot/2"), downloads)
     rows = rows_of(attempts.orderBy("start_ms").select("host", "start_ms", "status_code", "error"))
 
-    assert downloads.version() == 2
+    assert downloads.note("n_passes") == 2
     assert len(transport.requests()) == len(rows) == len(BODIES) + 3 + 3
     assert {request[2:] for request in transport.requests()} == {("bot/2", 5.0)}
     assert all(b - a >= 1500 for a, b in pairwise(row[1] for row in rows if row[0] == "a.test"))
@@ -59,6 +62,55 @@ def test_a_pass_is_bounded_in_time_and_the_rest_is_carried_over(spark, tmp_path)
     assert len(client.transport.requests()) == len(BODIES) + 3 and downloads.is_empty("unsettled")
 
 
+def test_a_pass_writes_no_more_when_the_backlog_is_ten_times_as_long(spark):
+    client, written = Client(lambda request: Reply(200, b""), InstantClock()), []
+    for n_urls in (6_000, 60_000):
+        columns = ("concat('http://a.test/', md5(string(id))) AS url", "'a.test' AS host", "1000L AS delay_ms")
+        downloads = Downloads(spark)
+        assert fetch_urls(spark.range(n_urls).selectExpr(*columns), client, downloads, max_passes=2).count() == 1200
+        assert stored_rows(downloads.folder, "backlog") == n_urls - 1200 and len(downloads.paths("backlog")) <= 64
+        written.append(stored_bytes(f"{downloads.folder}/commit-{downloads.version() - 1:09d}"))
+    assert written[1] < 1.1 * written[0]
+
+
+def test_a_host_that_is_slower_than_booked_loses_no_url(spark):
+    def failing_once(request: Request) -> Reply:
+        return Reply(200, b"") if request.attempt or "slow" in request.url else Reply(503)
+
+    # The slow host is booked beyond the passes that have a partition each.
+    wanted = [(f"http://a.test/{n}", "a.test", 1000) for n in range(8)]
+    wanted += [(f"http://slow.test/{n}", "slow.test", 500_000) for n in range(2)]
+    downloads, client = Downloads(spark), Client(failing_once, InstantClock(), pass_s=6)
+    made = fetch_urls(frame(spark, REQUESTS, wanted), client, downloads)
+    attempts = rows_of(made.select("start_ms", "url", "attempt"))
+    expected = [(url, attempt) for url, host, _ in wanted for attempt in range(2 if host == "a.test" else 1)]
+    assert sorted(row[1:] for row in attempts) == expected
+    assert all(b - a >= 1000 for a, b in pairwise(sorted(start for start, url, _ in attempts if "slow" not in url)))
+    assert stored_rows(downloads.folder, "backlog") == stored_rows(downloads.folder, "unsettled") == 0
+
+
+def test_a_task_opens_one_pooled_session_for_all_its_requests(spark, tmp_path):
+    class MadeUpSession(list):
+        def get(self, url: str, headers: dict, timeout: float, stream: bool) -> SimpleNamespace:
+            def content(size: int):
+                yield headers["User-Agent"].encode()
+                if url.endswith("/0"):
+                    raise ConnectionError("cut off")
+
+            self.append(timeout)
+            hops = [SimpleNamespace(status_code=301, headers={"Location": "/new"})]
+            return SimpleNamespace(status_code=200, history=hops, headers={}, iter_content=content, close=lambda: None)
+
+        def close(self) -> None:
+            (tmp_path / uuid4().hex).write_text(repr(self))
+
+    wanted = frame(spark, REQUESTS, [(f"http://a.test/{n}", "a.test", 1000) for n in range(20)])
+    attempts = fetch_urls(wanted, Client(SessionTransport(MadeUpSession), InstantClock(), "bot/2"), Downloads(spark))
+    answers = rows_of(attempts.orderBy("url").selectExpr("body", "error", "redirects[0].location"))
+    assert answers == [(None, "cut off", "/new")] + [(b"bot/2", None, "/new")] * 19
+    assert [path.read_text() for path in tmp_path.iterdir()] == [repr([5.0] * 20)]
+
+
 def test_a_lost_worker_doubles_no_stored_attempt(spark):
     def dying(request: Request) -> Reply:
         if request.url.endswith("/9") and TaskContext.get().attemptNumber() == 0:
