@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -55,15 +55,28 @@ def map_slices(
     return by_slice(column)
 
 
-def shared(spark: SparkSession, function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+def shared(spark: SparkSession, function: Callable[[pa.Array], pa.Array]) -> SharedFunction:
     """Broadcast a function with the model that it holds, so that each worker unpacks it once and not per task."""
 
     class WithItsCode:
         def __reduce__(self) -> tuple:
             return cloudpickle.loads, (cloudpickle.dumps(function),)
 
-    broadcast = spark.sparkContext.broadcast(WithItsCode())
-    return lambda values: broadcast.value(values)
+    return SharedFunction(spark.sparkContext.broadcast(WithItsCode()))
+
+
+class SharedFunction:
+    """A function that tasks call through a broadcast."""
+
+    def __init__(self, broadcast: Broadcast):
+        self._broadcast = broadcast
+
+    def __call__(self, values: pa.Array) -> pa.Array:
+        return self._broadcast.value(values)
+
+    def close(self) -> None:
+        """Free it everywhere, once all that needs it has been written down."""
+        self._broadcast.destroy()
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:

@@ -3,7 +3,8 @@
 The embedding of Chakraborty, Goldenberg and Koucký (2016) walks along a sequence. Each step copies the current
 symbol, and moves on if a coin that depends on the step and the symbol says so. After an edit two walks drift
 apart, but once they meet they stay together, so few edits tend to become a small Hamming distance. Sampling
-coordinates of the embedding then gives keys on which close sequences tend to agree.
+coordinates of the embedding then gives keys on which close sequences tend to agree. Edits that all shift the same
+way keep two walks apart for long, so each key samples one short stretch, and needs them together only there.
 """
 
 from __future__ import annotations
@@ -15,9 +16,23 @@ import numpy as np
 
 #: Fills a window past the end of its text. A walk stays on it.
 PADDING = np.uint64(0)
-
-_KEYS_PER_WALK = 4
+#: Stands for a key that fell beyond the end of its sequence, and matches nothing.
+NO_KEY = np.uint64(0)
+
+#: The ways to edit that recall has to hold for: the shifts that an edit may cause, and whether all are in one place.
+EDIT_PATTERNS = {
+    "mixed": ((-1, 0, 1), False),
+    "substitutions": ((0,), False),
+    "insertions": ((-1,), False),
+    "deletions": ((1,), False),
+    "phrase replaced": ((0,), True),
+    "phrase inserted": ((-1,), True),
+    "phrase deleted": ((1,), True),
+}
+
+_KEYS_PER_WALK = 6
 _SAMPLES_PER_KEY = 4
+_STEPS_PER_KEY = 16
 _WALKS_PER_DRAW = 4
 _MOST_DRAWS = 64
 _TRIALS = 400
@@ -37,28 +52,32 @@ class Walks:
 
     @classmethod
     def draw(cls, length: int, n_walks: int, random: np.random.Generator) -> Walks:
-        """A walk reaches the end after about two steps per symbol. Each key samples all along that stretch."""
+        """A walk reaches the end after about two steps per symbol. Its keys' stretches are spread from end to end."""
         n_steps, shape = 2 * length, (n_walks, _KEYS_PER_WALK, _SAMPLES_PER_KEY)
-        sampled = (np.arange(_SAMPLES_PER_KEY) + random.random(shape)) * n_steps / _SAMPLES_PER_KEY
+        stretch = min(_STEPS_PER_KEY, n_steps)
+        within = (np.arange(_SAMPLES_PER_KEY) + random.random(shape)) * stretch / _SAMPLES_PER_KEY
+        sampled = np.linspace(0, n_steps - stretch, _KEYS_PER_WALK)[:, None] + within
         return cls(_odd(random, (n_steps, n_walks)), sampled.astype(np.intp), _odd(random, shape))
 
     @classmethod
     def for_recall(cls, length: int, max_edits: int, recall: float, seed: int = 0) -> Walks:
-        """Enough walks that a sequence and a copy with `max_edits` random edits share a key with chance `recall`.
+        """Enough walks that a sequence and a copy with `max_edits` edits share a key with chance `recall`.
 
-        The known bounds are too loose to be of use, so recall is measured on random sequences, and has to hold
-        with two standard errors to spare.
+        The known bounds are too loose to be of use, so recall is measured on random sequences. It has to hold for
+        each of the `EDIT_PATTERNS` by itself, with two standard errors to spare.
         """
         random = np.random.default_rng([seed, length])
-        originals = _odd(random, (_TRIALS, length + max_edits))
-        copies = _edited(originals, length, max_edits, random)
+        drawn = _odd(random, (len(EDIT_PATTERNS), _TRIALS, length + max_edits))
+        edited = [_edited(rows, max_edits, *pattern, random) for rows, pattern in zip(drawn, EDIT_PATTERNS.values())]
+        originals, copies = np.vstack(drawn)[:, :length], np.vstack(edited)[:, :length]
         needed = min(1.0, recall + 2 * math.sqrt(recall * (1 - recall) / _TRIALS))
-        draws, missed = [], np.arange(_TRIALS)
+        draws, missed = [], np.arange(len(originals))
         for _ in range(_MOST_DRAWS):
             walks = cls.draw(length, _WALKS_PER_DRAW, random)
             draws.append((walks.coins, walks.sampled, walks.weights))
-            missed = missed[(walks.keys(originals[missed, :length]) != walks.keys(copies[missed, :length])).all(axis=1)]
-            if 1 - len(missed) / _TRIALS >= needed:
+            keys = walks.keys(originals[missed])
+            missed = missed[((keys != walks.keys(copies[missed])) | (keys == NO_KEY)).all(axis=1)]
+            if 1 - np.bincount(missed // _TRIALS).max(initial=0) / _TRIALS >= needed:
                 coins, sampled, weights = zip(*draws)
                 return cls(np.hstack(coins), np.vstack(sampled), np.vstack(weights))
         raise ValueError(f"recall {recall} is out of reach for {max_edits} edits in {length} symbols")
@@ -78,10 +97,13 @@ class Walks:
         """One row of 64-bit keys for each row of a matrix of symbols."""
         walk = np.arange(self.coins.shape[1])[:, None, None]
         n_parts = math.ceil(len(sequences) * self.coins.size / _COORDINATES_AT_ONCE)
-        keys = [
-            (self.embed(part)[self.sampled, walk] * self.weights[..., None]).sum(axis=2).reshape(-1, len(part)).T
-            for part in np.array_split(sequences, n_parts)
-        ]
+        keys = []
+        for part in np.array_split(sequences, n_parts):
+            samples = self.embed(part)[self.sampled, walk]
+            # A walk's first key always counts, so that equal sequences are sure to share one.
+            is_blank = (samples[:, :, -2] == PADDING) & (np.arange(_KEYS_PER_WALK) > 0)[:, None]
+            folded = np.where(is_blank, NO_KEY, (samples * self.weights[..., None]).sum(axis=2) | np.uint64(1))
+            keys.append(folded.reshape(-1, len(part)).T)
         return np.concatenate(keys)
 
 
@@ -89,11 +111,15 @@ def _odd(random: np.random.Generator, shape: tuple[int, ...]) -> np.ndarray:
     return random.integers(0, 2**64, shape, np.uint64) | np.uint64(1)
 
 
-def _edited(rows: np.ndarray, length: int, n_edits: int, random: np.random.Generator) -> np.ndarray:
-    """Each row after random insertions, substitutions and deletions among its first `length` symbols."""
-    columns = np.arange(rows.shape[1])
+def _edited(
+    rows: np.ndarray, n_edits: int, shifts: tuple[int, ...], in_one_place: bool, random: np.random.Generator
+) -> np.ndarray:
+    """Each row after insertions (shift -1), substitutions (0) or deletions (1) before its last `n_edits` symbols."""
+    columns, length = np.arange(rows.shape[1]), np.full((len(rows), 1), rows.shape[1] - n_edits)
+    at = random.integers(length - n_edits + 1)
     for _ in range(n_edits):
-        at, shift = random.integers(length, size=(len(rows), 1)), random.integers(-1, 2, (len(rows), 1))
+        at, shift = at if in_one_place else random.integers(length), random.choice(shifts, (len(rows), 1))
         moved = np.take_along_axis(rows, (columns + shift * (columns >= at)).clip(0, columns[-1]), axis=1)
         rows = np.where((columns == at) & (shift < 1), _odd(random, at.shape), moved)
+        at, length = at + (shift < 1), length - shift
     return rows

@@ -14,6 +14,7 @@ import math
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cache, reduce
 from itertools import pairwise
@@ -21,28 +22,40 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.batches import Words, map_slices, merged, range_members, readable, shared, utf8_bytes
-from crawlframe.llm.cgk import PADDING, Walks
+from crawlframe.llm.batches import (
+    SharedFunction,
+    Words,
+    map_slices,
+    merged,
+    range_members,
+    readable,
+    shared,
+    utf8_bytes,
+)
+from crawlframe.llm.cgk import NO_KEY, PADDING, Walks
 from crawlframe.llm.frames import attach, on_columns, with_fields
-from crawlframe.llm.ngram_screen import LONGEST_PIECE, NgramScreen
+from crawlframe.llm.ngram_screen import NgramScreen
 from crawlframe.operators.skew import OrderedGroups, Running
 from crawlframe.sources.scratch import materialize, release
 from crawlframe.sources.tables import spread
 
+_LONGEST_PIECE = 29
 _WINDOWS_AT_ONCE = 1024
 # The screen over all blocks takes 32 MB.
 _SCREEN_CELL_BITS = 22
 _TEXT_DIGEST = "unhex(sha2(text, 256))"
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_TYPOGRAPHIC_MARKS = "[\u00a0«»¡¿\u2000-\u206f]"
+_TYPOGRAPHIC_MARKS = "[\u00a0«»¡¿\u2000-\u206f\u3000-\u3003\u3008-\u3011！（），：；？]"
+# In scripts that put no spaces between words, each character counts as one.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
-_MATCHES = "array<struct<edits: int, item_id: bigint, start: bigint, stop: bigint>>"
+_MATCHES = "array<struct<partial: boolean, edits: int, item_id: bigint, start: bigint, stop: bigint>>"
 _ARROW_MATCHES = pa.list_(
-    pa.struct({"edits": pa.int32(), "item_id": pa.int64(), "start": pa.int64(), "stop": pa.int64()})
+    pa.struct({"partial": pa.bool_(), "edits": pa.int32(), **dict.fromkeys(("item_id", "start", "stop"), pa.int64())})
 )
 
 
@@ -52,10 +65,12 @@ class Search:
 
     #: Words inserted, deleted or replaced, as a share of the item's words. Case and punctuation are ignored.
     max_edit_rate: float = 0.2
-    #: The chance of finding a passage with that many edits. Closer ones are found more often, unedited ones always.
+    #: The chance of finding a passage with that many edits, whichever of `cgk.EDIT_PATTERNS` they follow. Closer
+    #: passages are found more often, and unedited ones always.
     recall: float = 0.95
-    #: An item's lines of this many words also count on their own, as line-wise cleaning pulls items apart.
-    min_line_words: int = 10
+    #: If set, an item's lines of this many words also count on their own, as `partial` matches. That finds what
+    #: line-wise cleaning has left of an item, but also a mere instruction that many items begin with.
+    min_line_words: int | None = None
     #: How much benchmark text is indexed and broadcast at a time. It affects the plan only.
     block_bytes: int = 2 << 20
     seed: int = 0
@@ -70,8 +85,8 @@ class Search:
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Add `contaminated` and `matches`, for the rows of `(item_id, text)` in `benchmark`.
 
-    A match is `(edits, item_id, start, stop)`, with a range of word numbers that holds the passage. There is one
-    per item found, the closest first and ties by id. Every match has been verified exactly.
+    A match is `(partial, edits, item_id, start, stop)`, with a range of word numbers that holds the passage. There
+    is one per item found: whole items first, then the closest, and ties by id. Every match has been verified exactly.
 
     Null and empty texts are clean, and texts and items of any length are compared whole. Items without a word
     match nothing, repeated items count once and a null `item_id` is reported as such. The verdict depends on the
@@ -82,7 +97,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
         raise ValueError("max_edit_rate must be at least 0 and below 1")
     blocks, matches = _blocks(benchmark, search.block_bytes), F.expr(f"CAST(array() AS {_MATCHES})")
     if len(blocks) == 1:
-        matches = _matches(blocks[0], search, search.walks)
+        matches = map_slices(_matcher(blocks[0], search, search.walks), readable("text"), _MATCHES)
     elif blocks:
         docs = attach(docs, _matches_by_digest(docs, blocks, search), digest=_TEXT_DIGEST)
         matches = F.coalesce("matches", matches)
@@ -127,20 +142,20 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [numbered.where(F.col("block") == row.block) for row in numbered.select("block").distinct().collect()]
 
 
-def _matches(block: DataFrame, search: Search, walks: Callable[[int], Walks]) -> Column:
-    """The matches of one block in the column `text`, which takes no shuffle."""
-    index = _Index(_Passages(block.toArrow(), search), search, walks)
-    return map_slices(shared(block.sparkSession, index.matches), readable("text"), _MATCHES)
+def _matcher(block: DataFrame, search: Search, walks: Callable[[int], Walks]) -> SharedFunction:
+    """From texts to their matches in one block."""
+    return shared(block.sparkSession, _Index(_Passages(block.toArrow(), search), search, walks).matches)
 
 
 def _matches_by_digest(docs: DataFrame, blocks: Sequence[DataFrame], search: Search) -> DataFrame:
     """`(digest, matches)` for each distinct text that holds an item of any block."""
     suspects, walks = materialize(_suspects(docs, blocks, search)), cache(search.walks)
     texts = spread(suspects).withColumn("digest", F.expr(_TEXT_DIGEST))
-    found = [
-        materialize(texts.select("digest", F.explode(_matches(block, search, walks)).alias("match")))
-        for block in blocks
-    ]
+    found = []
+    for block in blocks:
+        with closing(_matcher(block, search, walks)) as matcher:
+            match = F.explode(map_slices(matcher, readable("text"), _MATCHES)).alias("match")
+            found.append(materialize(texts.select("digest", match)))
     release(suspects)
     return reduce(DataFrame.union, found).groupBy("digest").agg(F.collect_list("match").alias("matches"))
 
@@ -157,24 +172,25 @@ def _suspects(docs: DataFrame, blocks: Sequence[DataFrame], search: Search) -> D
 
 def _normalized_words(texts: pa.Array) -> Words:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _TYPOGRAPHIC_MARKS, " ")
+    plain = pc.replace_substring_regex(plain, _UNSPACED, r" \0 ")
     spaced = [text.translate(_PUNCTUATION_TO_SPACE) for text in utf8_bytes(plain)]
     return Words.of(pa.array(spaced, pa.large_binary()).view(pa.large_string()))
 
 
-def _fewest_edits_then_longest(match: tuple) -> tuple[int, int, int]:
-    edits, _, start, stop = match
-    return edits, start - stop, start
+def _whole_then_closest_then_longest(match: tuple) -> tuple[bool, int, int, int]:
+    is_partial, edits, _, start, stop = match
+    return is_partial, edits, start - stop, start
 
 
 class _Passages:
-    """What is looked for from one block of the benchmark: its items and their long lines."""
+    """What is looked for from one block of the benchmark: its items and, if asked, their long lines."""
 
     def __init__(self, items: pa.Table, search: Search):
         texts = items["text"].combine_chunks()
         split = pc.split_pattern(texts, "\n")
         lines, parents = split.flatten(), pc.list_parent_indices(split).to_numpy()
         line_words, item_words = (np.diff(_normalized_words(some).bounds) for some in (lines, texts))
-        stands_alone = (line_words >= search.min_line_words) & (line_words < item_words[parents])
+        stands_alone = (line_words >= (search.min_line_words or math.inf)) & (line_words < item_words[parents])
         self.item_ids = items["item_id"].to_pylist()
         self.parents = [*range(len(texts)), *parents[stands_alone].tolist()]
         self.words = _normalized_words(pa.concat_arrays([texts, lines.filter(stands_alone)]))
@@ -187,7 +203,7 @@ class _Passages:
         """
         by_length: dict[int, list[int]] = defaultdict(list)
         for start, stop in pairwise(self.words.bounds.tolist()):
-            cuts = np.linspace(start, stop, math.ceil((stop - start) / LONGEST_PIECE) + 1).round().astype(int)
+            cuts = np.linspace(start, stop, math.ceil((stop - start) / _LONGEST_PIECE) + 1).round().astype(int)
             for low, high in pairwise(cuts.tolist()):
                 by_length[high - low].append(low)
         symbols = self.words.hashes()
@@ -201,7 +217,7 @@ class _Table:
     def __init__(self, starts: np.ndarray, pieces: np.ndarray, walks: Walks):
         self.length, self.walks = pieces.shape[1], walks
         keys = walks.keys(pieces)
-        order = np.argsort(keys, axis=None)
+        order = np.argsort(keys, axis=None)[np.count_nonzero(keys == NO_KEY) :]
         self.keys, self.starts = keys.ravel()[order], starts[order // keys.shape[1]].astype(np.int32)
 
     def collisions(self, starts: np.ndarray, words: Words, symbols: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -240,8 +256,8 @@ class _Index:
             edits, stop, low = min((*closest_passage(item, words.between(low, high)), low) for low, high in regions)
             if edits <= slack:
                 parent, stop = self._parents[passage], stop + low - begin
-                match = (edits, self._item_ids[parent], max(stop - len(item) - edits, 0), stop)
-                found[owner][parent] = min(match, found[owner].get(parent, match), key=_fewest_edits_then_longest)
+                match = (passage != parent, edits, self._item_ids[parent], max(stop - len(item) - edits, 0), stop)
+                found[owner][parent] = min(match, found[owner].get(parent, match), key=_whole_then_closest_then_longest)
         return pa.array([list(by_item.values()) for by_item in found], _ARROW_MATCHES)
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], list[int]]:

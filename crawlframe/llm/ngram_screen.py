@@ -10,7 +10,7 @@ import numpy as np
 
 from crawlframe.llm.batches import Words, range_members, run_hashes
 
-#: A bit mask of piece lengths has to fit a word.
+#: The screen takes no longer pieces, as a bit mask of their lengths has to fit a word.
 LONGEST_PIECE = 64
 
 

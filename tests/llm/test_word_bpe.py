@@ -46,7 +46,7 @@ def test_rounds_merge_like_one_pair_at_a_time(seed):
         if pair not in [rule[:2] for rule in rules] and lengths[pair[0]] + lengths[pair[1]] <= 5:
             rules.append((*pair, len(lengths)))
             lengths.append(lengths[pair[0]] + lengths[pair[1]])
-    runs = [[[rng.randrange(3)] * rng.choice([1, 1, 1, 2, 3, 21]) for _ in range(rng.randint(1, 30))] for _ in range(60)]
+    runs = [[[rng.randrange(3)] * rng.choice([1, 1, 1, 2, 3, 21]) for _ in range(size // 2)] for size in range(2, 62)]
     words = [sum(word, []) for word in runs]
     is_last = np.array([at == len(word) - 1 for word in words for at in range(len(word))])
     tokens, _ = MergeTable(rules, max(lengths)).apply(np.concatenate(words), is_last)
