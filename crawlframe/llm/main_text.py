@@ -1,101 +1,133 @@
 """The main text of web pages, as a maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Labelled pages tell how likely each kind of token is to lie inside the main text. With that chance `p`, a word
-scores `-log(1 - p)`, always positive, and a tag `log(p)`, always negative. One linear scan finds the stretch of
-the page with the highest sum.
+A logistic model, fitted to labelled pages, gives each token its chance `p` of lying inside the main text. A word
+scores `-log(1 - p)`, always positive, and a tag `log(p)`, always negative. One linear scan finds the stretch of the
+page with the highest sum. A second model then takes out what was set into that stretch, such as an advert between two
+paragraphs. No element, class name or landmark counts for anything but through its learned weight.
 """
 
+from __future__ import annotations
+
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, partial
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.llm.batches import map_slices, readable, shared, sliced, struct_of
 from crawlframe.llm.frames import with_fields
-from crawlframe.llm.page_tokens import LANDMARKS, Context, Page
+from crawlframe.llm.page_cues import LANDMARKS, Outline
+from crawlframe.llm.page_layouts import dress
+from crawlframe.llm.page_tokens import Page, Token
+from crawlframe.operators.skew import task_count
+from crawlframe.sources.scratch import materialize_measuring
+
+# Features are hashed into a table of this many weights, whatever the pages hold.
+_N_WEIGHTS = 1 << 20
 
-_PROSE_TAGS = frozenset(
-    """a abbr b blockquote br cite code em figcaption figure h1 h2 h3 h4 h5 h6 i img li mark p pre q s small span
-    strong sub sup time u""".split()
-)
+# Neighbouring words are far from independent, so a word is never taken as strong evidence. Its odds are raised to a
+# power, or the many words of a long but unlikely line would add up to a gain.
+_WORD_CHANCES, _WORD_POWER = (1e-9, 0.85), 4
+_TAG_CHANCES = (0.001, 0.97)
+# A page has no main text if not even the likeliest line of its best stretch has these log odds.
+_LEAST_LOG_ODDS = -4.0
 
-# How many tokens of a kind it takes to outweigh what is known about the more general kind.
-_SMOOTHING = 2.0
-# Neighbouring words are far from independent, so a word is never taken as strong evidence.
-_WORD_CHANCES = (0.001, 0.85)
-_TAG_CHANCES = (0.001, 0.999)
+_N_STEPS, _STEP_SIZE, _PENALTY = 120, 0.4, 0.02
+_PLAIN_PAGE = "<article><h1>Headline</h1>" + "".join(f"<p>{'word ' * size}</p>" for size in (40, 8, 90, 20, 3, 60))
+_LANDMARK_TAG = rf"(?i)(</?)(?:{'|'.join(LANDMARKS)})(?=[\s/>])"
+_LANDMARK_ROLE = rf"""(?i)\srole\s*=\s*(["']?)(?:{'|'.join(LANDMARKS)})\1"""
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """For each kind of token, how often it was seen inside main text and in all. Without counts, defaults apply."""
+    """The weights of three models, by the hash of a model's name and a feature. Untrained, all are zero.
 
-    counts: Mapping[tuple[str, ...], tuple[int, int]] = field(default_factory=dict)
+    `word` and `tag` tell whether a token lies in the main text, and `line` whether a line amid it belongs there.
+    """
 
-    def weight(self, tag: str, context: Context, page_landmark: int) -> float:
-        """The score of a tag or, if `tag` is empty, of one word."""
-        kinds = _kinds(tag, context, page_landmark)
-        chance = _default_chance(*kinds[0])
-        for kind in kinds:
-            n_inside, n = self.counts.get(kind, (0, 0))
-            chance = (n_inside + _SMOOTHING * chance) / (n + _SMOOTHING)
-        low, high = _TAG_CHANCES if tag else _WORD_CHANCES
-        chance = min(max(chance, low), high)
-        return math.log(chance) if tag else -math.log(1 - chance)
+    table: np.ndarray = field(default_factory=partial(np.zeros, _N_WEIGHTS, np.float32))
 
     def main_texts(self, pages: pa.Array) -> pa.StructArray:
-        """For each page, the `text` of the blocks that its best stretch touches."""
-        weight = cache(self.weight)
+        """For each page, the `text` of the lines in its best stretch."""
+        scorer = Scorer(self)
+        return struct_of(text=pa.array([scorer.main_text(html or "") for html in pages.to_pylist()], pages.type))
+
+
+class Scorer:
+    """Applies weights, and remembers the sums of the features that it has met."""
 
-        def main_text(page: Page) -> str:
-            best = best_stretch(weight(tag, context, page.landmark) * size for tag, context, size, _ in page.tokens)
-            blocks = page.blocks[page.tokens[best[0]].block : page.tokens[best[-1]].block + 1] if best else []
-            return "\n".join(filter(None, blocks))
+    def __init__(self, weights: TokenWeights):
+        self._sum = cache(lambda model, cues: math.fsum(map(weights.table.item, _hashed(model, cues))))
 
-        return struct_of(text=pa.array([main_text(Page.parse(html or "")) for html in pages.to_pylist()], pages.type))
+    def score(self, token: Token, outline: Outline) -> float:
+        """That of a tag, or of all words of a line."""
+        (low, high), power = (_TAG_CHANCES, 1) if token.tag else (_WORD_CHANCES, _WORD_POWER)
+        chance = min(max((1 + math.tanh(power * self._log_odds(token, outline) / 2)) / 2, low), high)
+        return math.log(chance) if token.tag else -math.log(1 - chance) * token.n_words
 
+    def main_text(self, html: str) -> str:
+        outline = Outline(page := Page.parse(html))
+        best = best_stretch(self.score(token, outline) for token in page.tokens)
+        lines = [token for token in page.tokens[best.start : best.stop] if not token.tag]
+        if not any(self._log_odds(line, outline) >= _LEAST_LOG_ODDS for line in lines):
+            return ""
+        least = -self._sum("line", ("any",))
+        return "\n".join(line.text for line in lines if self._sum("line", outline.names(line)) >= least)
 
-def train_weights(labelled: DataFrame, max_kinds: int = 100_000) -> TokenWeights:
+    def _log_odds(self, token: Token, outline: Outline) -> float:
+        model, (place, own) = "tag" if token.tag else "word", outline.cues(token)
+        return self._sum(model, place) + self._sum(model, own)
+
+
+def train_weights(labelled: DataFrame, max_examples: int = 200_000) -> TokenWeights:
     """Learn from rows of `html` and `main_text`, which has one block on each line; null labels are skipped.
 
-    Like tokens count once per page, so that no long page outweighs the others. Each page is also learned with its
-    landmarks hidden, for the sake of pages that have none. The model keeps the `max_kinds` most frequent kinds of
-    token, and rarer ones fall back on a more general kind.
+    Like tokens count once per page, so that no long page outweighs the others. The models are fitted to a sample of at
+    most `max_examples` distinct labelled tokens, those with the smallest hashes.
     """
-    counts = (
+    examples = (
         labelled.dropna(subset=["html", "main_text"])
         .select(readable("html"), readable("main_text"))
-        .mapInArrow(_count_tokens, "kind array<string>, n_inside bigint, n bigint")
-        .groupBy("kind")
-        .agg(F.sum("n_inside").alias("n_inside"), F.sum("n").alias("n"))
+        .mapInArrow(_count_examples, "features array<bigint>, label boolean, n bigint")
+        .groupBy("features", "label")
+        .agg(F.sum("n").alias("n"))
     )
-    frequent = counts.orderBy(F.desc("n"), "kind").limit(max_kinds).collect()
-    return TokenWeights({tuple(row.kind): (row.n_inside, row.n) for row in frequent})
+    return _fit(examples.orderBy(F.xxhash64("features", "label")).limit(max_examples).toArrow())
 
 
-def train_on_landmarks(pages: DataFrame, max_pages: int = 2000) -> TokenWeights:
-    """Learn from pages whose authors labelled them with `<article>` or `<main>`.
+def train_on_landmarks(pages: DataFrame, max_pages: int = 2000, n_layouts: int = 3000) -> TokenWeights:
+    """Learn from pages whose authors labelled their article with `<article>` or `<main>`.
 
-    The sample is the `max_pages` distinct ones with the smallest hashes, so it is the same in every run.
+    The sample is the `max_pages` distinct ones with the smallest hashes, so it is the same in every run. Each is
+    learned with these marks hidden, as they gave its label. Their articles are also set into about `n_layouts` random
+    layouts, in which the marks are one unreliable cue among others. Without any such page, a plain one stands in.
     """
-    marked = pages.where(F.col("html").rlike("(?i)<(?:article|main)")).selectExpr("xxhash64(html) AS hash", "html")
+    marked = pages.where(F.col("html").rlike(_LANDMARK_TAG)).selectExpr("xxhash64(html) AS hash", "html")
     chosen = marked.select("hash").distinct().orderBy("hash").limit(max_pages)
-    sample = marked.join(F.broadcast(chosen), "hash").select(readable("html")).distinct()
-    return train_weights(with_fields(sample, map_slices(_landmark_texts, "html", "main_text string")))
+    chosen, measured = materialize_measuring(chosen, n_pages="count(*)")
+    sample = marked.join(F.broadcast(chosen), "hash").select("hash", readable("html")).distinct()
+    if not measured["n_pages"]:
+        sample = pages.sparkSession.range(1).select(F.col("id").alias("hash"), F.lit(_PLAIN_PAGE).alias("html"))
+    label = partial(_labelled_pages, math.ceil(n_layouts / max(measured["n_pages"], 1)))
+    dealt = sample.repartition(min(task_count(pages.sparkSession), 16))
+    return train_weights(dealt.mapInArrow(label, "html string, main_text string"))
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Add `text`, the main text of `html`, with one block on each line.
 
-    Character references are decoded and white space is collapsed. Adverts, forms and the like that lie inside
-    the best stretch are left out. A null or empty page, or one without prose, gives an empty text. Pages of any
-    length are scanned whole, and of equally good stretches the first wins. Each row stands alone, so other
-    columns may be null or repeated. An empty table gives no rows, and a column named `text` is replaced.
+    Character references are decoded and white space is collapsed. A null or empty page, or one with nothing like an
+    article, gives an empty text. Pages of any length are scanned whole, and of equally good stretches the first wins.
+    Each row stands alone, so other columns may be null or repeated. An empty table gives no rows, and a column named
+    `text` is replaced.
     """
     extract = shared(pages.sparkSession, weights.main_texts)
     return with_fields(pages, map_slices(extract, readable("html"), "text string"))
@@ -113,57 +145,67 @@ def best_stretch(scores: Iterable[float]) -> range:
     return best
 
 
-def _kinds(tag: str, context: Context, page_landmark: int) -> list[tuple[str, ...]]:
-    """Three descriptions of a token, from the most general to the most specific."""
-    zone = "unmarked" if not page_landmark else "inside" if context.landmark == page_landmark else "outside"
-    if tag:
-        role = "prose tag" if tag.lstrip("/") in _PROSE_TAGS else "layout tag"
-    else:
-        role = "link word" if context.is_link else "word"
-    name = tag or context.block_tag
-    if not page_landmark and name.lstrip("/") in LANDMARKS:
-        name = "/div" if name.startswith("/") else "div"
-    general = (role, zone, "furniture" if context.is_furniture else "plain")
-    return [general, (*general, name[:32]), (*general, name[:32], context.hint[:32])]
-
-
-def _default_chance(role: str, zone: str, setting: str) -> float:
-    if zone == "inside" and (setting == "plain" or role.endswith("tag")):
-        return 0.95
-    if zone == "outside" or setting == "furniture":
-        return 0.001
-    return {"word": 0.6, "link word": 0.1, "prose tag": 0.85, "layout tag": 0.02}[role]
-
+def _hashed(model: str, cues: Iterable[str]) -> tuple[int, ...]:
+    return tuple(sorted(crc32(f"{model} {cue}".encode()) % _N_WEIGHTS for cue in cues))
 
-def _landmark_texts(pages: pa.Array) -> pa.StructArray:
-    def landmark_text(page: Page) -> str | None:
-        marked = {token.block for token in page.tokens if not token.tag and token.context.landmark == page.landmark}
-        return "\n".join(page.blocks[block] for block in sorted(marked)) if page.landmark else None
 
-    return struct_of(main_text=pa.array([landmark_text(Page.parse(html)) for html in pages.to_pylist()], pages.type))
+def _labelled_pages(n_layouts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for rows in sliced(batches, "html") for row in rows.to_pylist()):
+        outline = Outline(page := Page.parse(row["html"]))
+        claims = [box for box in map(outline.best_landmark, LANDMARKS) if box]
+        # An article without a headline may be a teaser, and then the larger landmark is believed.
+        with_headline = [box for box in claims if box in outline.headline_depths]
+        inside = set(with_headline[:1] or sorted(claims, key=outline.n_words.get)[-1:])
+        for box in page.boxes:
+            if box.parent in inside:
+                inside.add(box)
+        if lines := [token.text for token in page.tokens if token.text and token.box in inside]:
+            unmarked = re.sub(_LANDMARK_ROLE, "", re.sub(_LANDMARK_TAG, r"\1div", row["html"]))
+            pairs = [(unmarked, "\n".join(lines)), *(dress(lines, row["hash"] + seed) for seed in range(n_layouts))]
+            yield pa.record_batch(list(map(list, zip(*pairs))), ["html", "main_text"])
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in sliced(batches, "html"):
-        seen, n, n_inside = Counter(), Counter(), Counter()
-        for page, main_text in zip(map(Page.parse, rows["html"].to_pylist()), rows["main_text"].to_pylist()):
-            labels = zip(page.tokens, _labels(page, main_text))
-            seen.update({(token.tag, token.context, page.landmark, inside) for token, inside in labels})
-        for (tag, context, landmark, inside), count in seen.items():
-            for kind in {*_kinds(tag, context, landmark), *_kinds(tag, context, 0)}:
-                n[kind] += count
-                n_inside[kind] += count * inside
-        if n:
-            yield pa.RecordBatch.from_pylist([{"kind": kind, "n_inside": n_inside[kind], "n": n[kind]} for kind in n])
-
-
-def _labels(page: Page, main_text: str) -> list[bool]:
-    """Words are inside the main text if their block is one of its lines; tags if they stand between such words."""
-    lines = {" ".join(line.split()) for line in main_text.split("\n")}
-    wanted = {
-        number
-        for number, token in enumerate(page.tokens)
-        if not token.tag and not token.context.is_furniture and page.blocks[token.block] in lines
-    }
-    between = range(min(wanted, default=0), max(wanted, default=0))
-    return [number in (between if token.tag else wanted) for number, token in enumerate(page.tokens)]
+        counts, hashed = Counter(), cache(_hashed)
+        for html, main_text in zip(rows["html"].to_pylist(), rows["main_text"].to_pylist()):
+            counts.update(set(_examples(Page.parse(html), main_text)))
+        if counts:
+            yield pa.RecordBatch.from_pylist([
+                {"features": hashed(model, place) + hashed(model, own), "label": label, "n": n}
+                for (model, place, own, label), n in counts.items()
+            ])
+
+
+def _examples(page: Page, main_text: str) -> Iterator[tuple[str, frozenset[str], tuple[str, ...], bool]]:
+    """A line is inside the main text if it is one of its lines; a tag if it stands between such lines or around one."""
+    outline, lines = Outline(page), {" ".join(line.split()) for line in main_text.split("\n")} - {""}
+    matches = [position for position, token in enumerate(page.tokens) if token.text in lines]
+    span = range(min(matches, default=0), max(matches, default=-1) + 1)
+    holders = {page.tokens[position].box for position in matches}
+    for box in reversed(page.boxes):
+        if box in holders:
+            holders.add(box.parent)
+    for position, token in enumerate(page.tokens):
+        if token.tag:
+            yield "tag", *outline.cues(token), position in span or token.box in holders
+        else:
+            yield "word", *outline.cues(token), token.text in lines
+            if position in span:
+                yield "line", outline.names(token), ("any",), token.text in lines
+
+
+def _fit(examples: pa.Table) -> TokenWeights:
+    """Logistic regression with a ridge penalty, by Adam (Kingma and Ba, 2015)."""
+    weights, features = TokenWeights(), examples["features"].combine_chunks()
+    cells, columns = np.unique(features.flatten().to_numpy(), return_inverse=True)
+    rows = pc.list_parent_indices(features).to_numpy()
+    labels, counts = examples["label"].to_numpy(), examples["n"].to_numpy()
+    used, drift, spread = np.zeros((3, len(cells)))
+    for step in range(1, _N_STEPS + 1):
+        chances = (1 + np.tanh(np.bincount(rows, used[columns], len(labels)) / 2)) / 2
+        gradient = np.bincount(columns, (counts * (chances - labels))[rows], len(cells)) + _PENALTY * used
+        drift, spread = 0.9 * drift + 0.1 * gradient, 0.95 * spread + 0.05 * gradient**2
+        used -= _STEP_SIZE * (1 - step / _N_STEPS) * drift / (np.sqrt(spread) + 1e-9)
+    weights.table[cells] = used
+    return weights

@@ -1,12 +1,11 @@
-"""A page as the sequence of tags and runs of words that main-text extraction scores."""
+"""A page as the sequence of tags and blocks of words that main-text extraction scores."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
-from itertools import pairwise
 from typing import NamedTuple
 
 # Anything left open runs to the end of the page, so scanning takes linear time.
@@ -18,156 +17,111 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_MODIFIER_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits; eight significant ones are out of range already.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
+# HTML's elements without content, with an optional end tag, whose content is not shown as text, and that break a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("li dt dd td th".split())
+_NOT_SHOWN = frozenset("datalist select svg template".split())
 _BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split()
-)
-
-# Elements, and words in classes, ids and roles, that say that their content is not part of the article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related share sidebar social sponsor sponsored subscribe""".split()
-)
-
-# Frameworks also put these around a whole page, as in `<form id=page>` or `<div class=content-sidebar-wrap>`. Such
-# a wrapper is told by holding a top-level heading and this share of the page's words.
-_WRAPPER_CUES = frozenset({"form", "sidebar"})
-_WRAPPER_SHARE = 2 / 3
-
-#: How narrowly an element claims to hold the page's main text.
-LANDMARKS = {"main": 1, "article": 2}
+) | {"button"}
 
 
-class Context(NamedTuple):
-    """Where a token stands."""
+@dataclass(slots=True, eq=False)
+class Box:
+    """An element that breaks the line. The page itself is one without a name or parent."""
 
-    landmark: int = 0
-    is_furniture: bool = False
-    is_link: bool = False
-    block_tag: str = "body"
-    #: The first word of the nearest class or id.
-    hint: str = ""
+    name: str
+    parent: Box | None = None
+    attributes: dict[str, str] = field(default_factory=dict)
 
 
 class Token(NamedTuple):
-    """A tag such as `p` or `/p`, or with an empty `tag` a run of `size` words."""
+    """A tag such as `p` or `/p` or, with an empty `tag`, the words of one line. `box` is the innermost around it."""
 
     tag: str
-    context: Context
-    size: int
-    block: int
+    box: Box
+    text: str = ""
+    n_words: int = 0
+    n_link_words: int = 0
 
 
 @dataclass(frozen=True)
 class Page:
-    """Tokens, and the text of each block without that of furniture. Scripts, styles and comments leave nothing."""
+    """What a browser would show, in order. Scripts, styles, comments and hidden elements leave nothing."""
 
     tokens: list[Token]
-    blocks: list[str]
-    #: The narrowest landmark that holds text; 0 without any.
-    landmark: int
+    #: Each box comes after its parent.
+    boxes: list[Box]
 
     @classmethod
     def parse(cls, html: str) -> Page:
-        """A page whose article turns out to lie in a wrapper that looks like furniture is scanned a second time."""
-        page, furniture_starts = cls._scan(html)
-        wrapper = None if page.landmark else _wrapper(page.tokens, furniture_starts)
-        return page if wrapper is None else cls._scan(html, wrapper)[0]
-
-    @classmethod
-    def _scan(cls, html: str, wrapper: int | None = None) -> tuple[Page, list[int]]:
-        """The page, and the positions of the tags that open its outermost furniture, but for that of the `wrapper`."""
-        tokens, blocks, pieces, elements, landmark, furniture_starts = [], [], [], _OpenElements(), 0, []
+        reader = _Reader()
         for text, _, closing, name, attributes in map(re.Match.groups, _TOKEN.finditer(html)):
             if text:
-                text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-                context, n_words = elements.context, len(text.split())
-                if not context.is_furniture:
-                    pieces.append(text)
-                    landmark = max(landmark, context.landmark if n_words else 0)
-                if n_words:
-                    tokens.append(Token("", context, n_words, len(blocks)))
+                reader.read_text(text)
+            elif name and closing:
+                reader.close(name.lower())
             elif name:
-                name = name.lower()
-                if pieces and name in _BLOCKS:
-                    blocks.append(" ".join("".join(pieces).split()))
-                    pieces = []
-                was_furniture = elements.context.is_furniture
-                context = elements.close(name) if closing else elements.open(name, attributes, len(tokens) == wrapper)
-                if context.is_furniture and not was_furniture and not closing:
-                    furniture_starts.append(len(tokens))
-                tokens.append(Token(closing + name, context, 1, len(blocks)))
-        return cls(tokens, [*blocks, " ".join("".join(pieces).split())], landmark), furniture_starts
-
-
-def _wrapper(tokens: list[Token], furniture_starts: list[int]) -> int | None:
-    """The start of the furniture that holds most of the page's words and a top-level heading, if none stands free."""
-    words = [token for token in tokens if not token.tag]
-    if any(token.context.block_tag == "h1" and not token.context.is_furniture for token in words):
-        return None
-    enough = _WRAPPER_SHARE * sum(token.size for token in words)
-    for start, stop in pairwise([*furniture_starts, len(tokens)]):
-        held = [token for token in tokens[start:stop] if not token.tag and token.context.is_furniture]
-        if sum(token.size for token in held) >= enough and any(token.context.block_tag == "h1" for token in held):
-            return start
-    return None
-
-
-class _OpenElements:
-    """The elements around the current position, with the end tags that HTML lets authors omit."""
+                reader.open(name.lower(), attributes)
+        reader.end_line()
+        return cls(reader.tokens, reader.boxes)
+
+
+class _Reader:
+    """Follows the open elements, with the end tags that HTML lets authors omit."""
 
     def __init__(self) -> None:
-        self.context = Context()
-        self._stack: list[tuple[str, Context]] = []
+        self.tokens, self.boxes = [], [Box("")]
+        self._box, self._is_hidden = self.boxes[0], False
+        self._stack: list[tuple[str, Box, bool]] = []
         self._depths: Counter[str] = Counter()
+        self._pieces, self._n_link_words = [], 0
+
+    def read_text(self, text: str) -> None:
+        if not self._is_hidden:
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            if self._depths.get("a"):
+                self._n_link_words += len(text.split())
 
-    def open(self, name: str, attributes: str, is_wrapper: bool) -> Context:
-        """Enter an element and return the context inside it."""
-        if name in _BLOCKS and name != "br":
+    def open(self, name: str, source: str) -> None:
+        if name in _BLOCKS and name not in ("br", "button") and self._depths.get("p"):
             self.close("p")
-        if name == "a" or name in _CLOSED_BY_SIBLING and name == self.context.block_tag:
+        if name == "a" and self._depths.get("a") or name in _CLOSED_BY_SIBLING and name == self._box.name:
             self.close(name)
-        inner = _inside(self.context, name, attributes, is_wrapper)
-        if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            self._stack.append((name, self.context))
+        attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(source)} if source else {}
+        is_hidden = self._is_hidden or name in _NOT_SHOWN or "hidden" in attributes
+        is_hidden, box = is_hidden or bool(_INVISIBLE_STYLE.search(attributes.get("style", ""))), self._box
+        if not is_hidden:
+            if name in _BLOCKS:
+                self.end_line()
+                self.boxes.append(box := Box(name, box, attributes))
+            self.tokens.append(Token(name, box))
+        if name not in _VOID and not source.endswith(('"/', "'/", " /")) and source != "/":
+            self._stack.append((name, self._box, self._is_hidden))
             self._depths[name] += 1
-            self.context = inner
-        return inner
+            self._box, self._is_hidden = box, is_hidden
 
-    def close(self, name: str) -> Context:
-        """Leave the innermost such element, if there is one, and return the context that was inside it."""
-        inner, depth = self.context, self._depths.get(name)
+    def close(self, name: str) -> None:
+        """Leave the innermost such element, if there is one, and all that are open inside it."""
+        box, was_hidden, depth = self._box, self._is_hidden, self._depths.get(name)
         while depth and self._depths[name] == depth:
-            inner, (closed, self.context) = self.context, self._stack.pop()
+            closed, outer, is_hidden = self._stack.pop()
+            if outer is not self._box:
+                self.end_line()
+            box, was_hidden, self._box, self._is_hidden = self._box, self._is_hidden, outer, is_hidden
             self._depths[closed] -= 1
-        return inner
-
-
-def _inside(outer: Context, name: str, attributes: str, is_wrapper: bool) -> Context:
-    landmark, hint, cues = LANDMARKS.get(name, 0), outer.hint, _FURNITURE_TAGS & {name}
-    if attributes and name not in ("html", "body", "main"):
-        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-        names = _MODIFIER_NAME.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
-        words = [word.lower() for word in _NAME_WORD.findall(names)]
-        # An article's later classes tend to describe its surroundings, as in `post comments-open`.
-        cues |= _FURNITURE_WORDS.intersection(words[:1] if landmark else words)
-        hint, landmark = words[0] if words else hint, max(landmark, LANDMARKS.get(values.get("role"), 0))
-        if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
-            cues |= {"hidden"}
-    if is_wrapper:
-        cues -= _WRAPPER_CUES
-    # The header of an article holds its headline, and `main` is trusted even in a form that wraps the whole page.
-    is_furniture = outer.is_furniture and name != "main" or bool(cues - {"header"} if outer.landmark else cues)
-    block_tag = name if name in _BLOCKS else outer.block_tag
-    return Context(max(outer.landmark, landmark), is_furniture, outer.is_link or name == "a", block_tag, hint)
+        if not was_hidden:
+            if name in _BLOCKS:
+                self.end_line()
+            self.tokens.append(Token(f"/{name}", box))
+
+    def end_line(self) -> None:
+        if self._pieces and (words := "".join(self._pieces).split()):
+            self.tokens.append(Token("", self._box, " ".join(words), len(words), self._n_link_words))
+        self._pieces, self._n_link_words = [], 0

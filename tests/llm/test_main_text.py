@@ -6,8 +6,12 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from crawlframe.llm.main_text import TokenWeights, best_stretch, extract_main_text, train_on_landmarks, train_weights
+from crawlframe.llm import main_text as extraction
+from crawlframe.llm.main_text import Scorer, TokenWeights, best_stretch, extract_main_text, train_weights
+from crawlframe.llm.page_cues import Outline
+from crawlframe.llm.page_layouts import dress
 from crawlframe.llm.page_tokens import Page
+from crawlframe.llm.tables import read_corpus_table
 from tests.helpers import assert_same_rows, frame
 from tests.llm.brute_force import prose
 
@@ -36,6 +40,16 @@ PAGES = {
         </article><div class=sidebar><p>{prose(5, 90)}</div></div>""": f"Headline\n{FIRST}",
     f"<div><h1>Headline</h1><p>{SECOND}</div><div class=sidebar><h1>About</h1>{prose(5, 90)}": f"Headline\n{SECOND}",
     f"<div class=cookie-notice><h1>Your privacy</h1><p>{FIRST}</div>": "",
+    f'<div class="site header-fixed"><article><h1>Headline</h1><p>{FIRST}</p></article></div>': f"Headline\n{FIRST}",
+    f'<div class="page nav-closed"><nav>{MENU}</nav><article><p>{FIRST}<p>{SECOND}</article>': f"{FIRST}\n{SECOND}",
+    f"<main><p>{prose(6, 120)}</p></main><article>Read more</article>": prose(6, 120),
+    f"<article><a>Other story</a></article><main><h1>Headline</h1><p>{FIRST}</p></main>": f"Headline\n{FIRST}",
+    f"""<article><h1>Headline</h1><p>{FIRST}<section id="related-work"><h2>Related work</h2><p>{SECOND}</section>
+        <h2 id="social-history">Social history</h2><pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>
+        </article>""": f"Headline\n{FIRST}\nRelated work\n{SECOND}\nSocial history\nx = 1 # one",
+    f'<article><h1>Headline</h1><p>{FIRST}</p><div class="replies"><p>{prose(7, 150)}</div>': f"Headline\n{FIRST}",
+    f'<div><h1>Headline</h1><p>{FIRST}</div><div class="replies"><p>{prose(7, 90)}<p>{SECOND}': f"Headline\n{FIRST}",
+    f'<article><h1>Headline</h1><p>{FIRST}</article><div class="leserbriefe"><p>{prose(8, 60)}': f"Headline\n{FIRST}",
     "<article>" + "<div><p>deep" * 20_000: "\n".join(["deep"] * 20_000),
 }
 
@@ -53,17 +67,39 @@ def test_the_scan_finds_the_best_stretch():
     assert best_stretch([2, -9, 2]) == range(1)
 
 
+@pytest.fixture(scope="module")
+def learned(spark, sample_dir) -> TokenWeights:
+    """Weights from the sample pages, which all have one layout that is none of those tested here."""
+    return extraction.train_on_landmarks(read_corpus_table(spark, sample_dir, "pages"))
+
+
 @pytest.mark.parametrize("html", PAGES, ids=map(str, range(len(PAGES))))
-def test_default_weights(html):
-    assert main_text(TokenWeights(), html) == PAGES[html]
+def test_learned_weights_on_other_layouts(learned, html):
+    assert main_text(learned, html) == PAGES[html]
 
 
-def test_weights_learned_from_landmarks(spark):
+def test_repeated_pages_and_the_signs_of_scores(spark, learned):
     pages = frame(spark, "html string", zip([*PAGES, *PAGES]))
-    weights = train_on_landmarks(pages)
-    assert_same_rows(extract_main_text(pages, weights), [*PAGES.items()] * 2)
+    assert_same_rows(extract_main_text(pages, learned), [*PAGES.items()] * 2)
     for page in (Page.parse(html[:5000]) for html in PAGES if html):
-        assert all((weights.weight(tag, context, page.landmark) < 0) == bool(tag) for tag, context, *_ in page.tokens)
+        scorer, outline = Scorer(learned), Outline(page)
+        assert all((scorer.score(token, outline) < 0) == bool(token.tag) for token in page.tokens)
+
+
+def test_held_out_layouts_need_both_the_weights_and_the_scan(learned, monkeypatch):
+    def share_right(weights: TokenWeights) -> float:
+        return sum(main_text(weights, html) == text for html, text in pages) / len(pages)
+
+    pages = [dress([prose((seed, line), 5 + 9 * line) for line in range(6)], seed) for seed in range(300)]
+    assert share_right(learned) > 0.8 and share_right(TokenWeights()) < 0.3
+    monkeypatch.setattr(extraction, "best_stretch", lambda scores: range(len(list(scores))))
+    assert share_right(learned) < 0.4
+
+
+def test_pages_without_any_landmark_still_give_weights(spark):
+    html = f"<nav>{MENU}</nav><div><h1>Headline</h1><p>{FIRST}</p></div><div class=footer>{SECOND}</div>"
+    weights = extraction.train_on_landmarks(frame(spark, "html string", [(html,)]), n_layouts=1000)
+    assert main_text(weights, html) == f"Headline\n{FIRST}"
 
 
 def test_labels_teach_a_layout_without_known_cues(spark):
