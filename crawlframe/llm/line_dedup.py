@@ -17,6 +17,7 @@ from crawlframe.llm.edit_distance import common_prefix, within_edits
 from crawlframe.llm.frames import DOCUMENT_KEY, attach, keyed_texts, prompt_shuffle_cleanup
 from crawlframe.operators.skew import lookup, sieve
 from crawlframe.sources.scratch import materialize, materialize_measuring
+from crawlframe.sources.tables import spread
 
 _LINES = r"split(text, '\n')"
 _PLACE = "struct(doc_rank, text_hash, line_no)"
@@ -25,6 +26,9 @@ _DIGEST = ("digest_low", "digest_high")
 # Each word flips one bit. An edit replaces two words by one at worst, and so changes at most three bits.
 _WORD_SKETCH = "aggregate(split(line, ' '), 0L, (_bits, _word) -> _bits ^ shiftleft(1L, hash(_word)))"
 
+# Pairs that are screened cost so much less that their buckets may be this many times as large.
+_SCREENED_BUCKETS = 4
+
 
 def remove_repeated_lines(
     docs: DataFrame, max_edits: int = 2, min_chars: int = 30, bucket_limit: int = 128
@@ -100,26 +104,31 @@ def _near_repeats(entries: DataFrame, max_edits: int, bucket_limit: int) -> Data
     is crowded if it has too many lines of one length. Two close lines are still close once the segment that they
     share is cut out, so such a bucket is searched by the same join on the `rest` of its lines.
     """
-    found, sparse = [], []
+    found = []
     while True:
         sizes = entries.where("indexed AND width > 0").groupBy("bucket", "line.n_chars").count()
-        crowded = sizes.where(F.col("count") > bucket_limit).select("bucket")
+        crowded = sizes.where(F.col("count") > bucket_limit * (_SCREENED_BUCKETS if found else 1)).select("bucket")
         crowded, measured = materialize_measuring(crowded, n_crowded="count(*)")
+        sparse = lookup(entries, crowded, "bucket", "left_anti") if measured["n_crowded"] else entries
+        found.append(_verified(sparse, max_edits, is_narrowed=bool(found)))
         if not measured["n_crowded"]:
-            return reduce(DataFrame.union, found, _verified(reduce(DataFrame.unionByName, sparse, entries), max_edits))
-        sparse.append(lookup(entries, crowded, "bucket", "left_anti"))
+            return reduce(DataFrame.union, found)
         members = materialize(_narrowed(lookup(entries, crowded, "bucket", "left_semi"), max_edits))
         found.append(members.where("is_repeat").select("line.place"))
         undecided = members.where("probing").select("scope").distinct()
-        entries = materialize(_entries(lookup(members, undecided, "scope", "left_semi"), max_edits))
+        entries = materialize(_entries(lookup(spread(members), undecided, "scope", "left_semi"), max_edits))
 
 
-def _verified(entries: DataFrame, max_edits: int) -> DataFrame:
+def _verified(entries: DataFrame, max_edits: int, is_narrowed: bool) -> DataFrame:
     """A semi-join, so that a probe stops at its first match and no pairs are produced."""
-    probes = entries.where("probing").select("bucket", "line")
-    index = entries.where("indexed").selectExpr("bucket AS other_bucket", "line AS other")
-    condition = f"bucket = other_bucket AND {_repeats('line', 'other', max_edits)}"
-    return probes.join(index, F.expr(condition), "left_semi").select("line.place")
+    carried, repeats = ["bucket", "line"], _repeats("line", "other_line", max_edits)
+    if is_narrowed:
+        carried.append("rest")
+        may_be_earlier = "other_line.place.doc_rank <= line.place.doc_rank"
+        repeats = _screened(may_be_earlier, "rest", "other_rest", repeats, max_edits)
+    probes = entries.where("probing").select(carried)
+    index = entries.where("indexed").selectExpr(*(f"{name} AS other_{name}" for name in carried))
+    return probes.join(index, F.expr(f"bucket = other_bucket AND {repeats}"), "left_semi").select("line.place")
 
 
 def _narrowed(members: DataFrame, max_edits: int) -> DataFrame:
@@ -137,7 +146,7 @@ def _narrowed(members: DataFrame, max_edits: int) -> DataFrame:
     shared = shared.withColumn("head", F.expr(common_prefix("heads.low", "heads.high"))).selectExpr(
         "bucket", "first", "head", f"least({common_prefix('tails.low', 'tails.high')}, shortest - head) AS tail"
     )
-    is_repeat = F.expr(f"probing AND {_repeats('line', 'first', max_edits)}")
+    is_repeat = F.expr(_screened("probing", "line.text", "first.text", _repeats("line", "first", max_edits), max_edits))
     return evaluate_once(lookup(members, shared, "bucket"), is_repeat=is_repeat).selectExpr(
         *("line", "indexed", "is_repeat", "bucket AS scope"),
         "probing AND NOT is_repeat AND line.place > first.place AS probing",
@@ -152,6 +161,14 @@ def _repeats(line: str, other: str, max_edits: int) -> str:
         {within_edits(f"{line}.text", f"{other}.text", max_edits)}, false)"""
 
 
+def _screened(condition: str, left: str, right: str, verification: str, max_edits: int) -> str:
+    """SQL that spares most pairs from a crowded bucket their `verification`.
+
+    Lines from one template differ in a word or two, which their sketches cannot tell from an edit.
+    """
+    return f"if({condition} AND levenshtein({left}, {right}, {max_edits}) >= 0, {verification}, false)"
+
+
 def _entries(lines: DataFrame, max_edits: int, choice: str = "{}") -> DataFrame:
     """One row for each of the `_substrings` of `rest`, or for those that the SQL template `choice` picks."""
     substrings = ", ".join(

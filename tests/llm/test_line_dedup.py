@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -45,6 +47,21 @@ def test_crowded_buckets_lose_no_match(spark):
     assert_same_rows(remove_repeated_lines(frame(spark, DOCS, docs), bucket_limit=25), expected)
 
 
+def test_many_lines_from_one_template(spark):
+    rng, expected, by_variant = random.Random(0), [], defaultdict(set)
+    numbers = [f"{rng.randrange(10**10):010d}" for _ in range(10_000)]
+    for doc_id, number in enumerate(numbers):
+        # Equally long strings within two edits become equal when each loses two characters.
+        variants = [by_variant[kept] for kept in combinations(number, 8)]
+        expected += [(doc_id,)] * any(edit_distance(number, other) <= 2 for other in set().union(*variants))
+        for sharing in variants:
+            sharing.add(number)
+    lines = (f"This page was last generated by our server with request id {number}" for number in numbers)
+    cleaned = remove_repeated_lines(frame(spark, DOCS, enumerate(lines)))
+    assert len(expected) > 10
+    assert_same_rows(cleaned.where("text = ''").select("doc_id"), expected)
+
+
 def test_long_texts_null_ids_and_repeated_rows(spark):
     long_line, many_lines = prose(0, 40_000), "\n".join(f"line {n % 20_000}" for n in range(40_000))
     rows = [(1, long_line), (2, f"x{long_line}x"), (3, f"{long_line}yyy"), (4, many_lines)]
