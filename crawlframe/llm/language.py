@@ -23,6 +23,7 @@ from crawlframe.sources.scratch import materialize, materialize_measuring
 UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 4
+_CHARS_AT_ONCE = 600_000
 _MAX_FILTER_BYTES = 64 << 20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
@@ -94,8 +95,8 @@ def train_filters(
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add `lang_pred` and `score`, the estimated share of the text's n-grams that are typical of it.
 
-    Only `text` is looked at, and all of it. A null text, one without a letter, and any text when no language
-    was learned, is `und` with score 0. A tie goes to the better attested language. Repeated rows each get a
+    Only `text` is looked at, and all of it, a part at a time. A null text, one without a letter, and any text when no
+    language was learned, is `und` with score 0. A tie goes to the better attested language. Repeated rows each get a
     row, an empty table gives none, and the added columns replace any of the same name.
     """
     predict = shared(docs.sparkSession, filters.predict)
@@ -103,23 +104,26 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def _ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 2, the hashed n-grams of all texts and how many each text has.
+    """The hashed n-grams of all texts, of each length from 2, a part at a time, and how many of these each text has.
 
     N-grams lie within a lower-cased word, which is a run of letters and marks with a blank at each end.
     """
     lowered = [text.lower() for text in texts]
-    points = np.frombuffer(f" {' '.join(lowered)} ".encode("utf-32-le"), np.uint32).astype(np.intp)
-    bounds = np.cumsum([0, *(len(text) + 1 for text in lowered)])
-    symbols = np.zeros(points.max() + 1, np.uint64)
-    for point in np.flatnonzero(np.bincount(points)).tolist():
-        symbols[point] = point if unicodedata.category(chr(point))[0] in "LM" else 0
-    codes = symbols.take(points)
-    in_word, hashes = codes != 0, codes + 1
-    for length in range(2, _LONGEST_NGRAM + 1):
-        hashes = hashes[:-1] * MULTIPLIERS[0] + codes[length - 1 :]
-        inner = [in_word[offset : offset + len(hashes)] for offset in range(1, length - 1)]
-        starts = np.flatnonzero(np.logical_and.reduce(inner) if inner else in_word[:-1] | in_word[1:])
-        yield hashes.take(starts), np.diff(np.searchsorted(starts, bounds))
+    joined, bounds = f" {' '.join(lowered)}{' ' * _LONGEST_NGRAM}", np.cumsum([0, *(len(text) + 1 for text in lowered)])
+    for first in range(0, bounds[-1], _CHARS_AT_ONCE):
+        part = joined[first : first + _CHARS_AT_ONCE + _LONGEST_NGRAM - 1]
+        points = np.frombuffer(part.encode("utf-32-le"), np.uint32).astype(np.intp)
+        symbols = np.zeros(points.max() + 1, np.uint64)
+        for point in np.flatnonzero(np.bincount(points)).tolist():
+            symbols[point] = point if unicodedata.category(chr(point))[0] in "LM" else 0
+        codes = symbols.take(points)
+        in_word, hashes = codes != 0, codes + 1
+        for length in range(2, _LONGEST_NGRAM + 1):
+            hashes = hashes[:-1] * MULTIPLIERS[0] + codes[length - 1 :]
+            inner = [in_word[offset : offset + len(hashes)] for offset in range(1, length - 1)]
+            is_ngram = np.logical_and.reduce(inner) if inner else in_word[:-1] | in_word[1:]
+            starts = np.flatnonzero(is_ngram[:_CHARS_AT_ONCE])
+            yield hashes.take(starts), np.diff(np.searchsorted(starts, bounds - first))
 
 
 def _cells(ngrams: np.ndarray, cell_bits: int) -> list[np.ndarray]:

@@ -4,14 +4,17 @@
    that equal windows share one. Only the stretches of text around recurring anchors are looked at further.
 2. Counting the fingerprints of all windows in those stretches confirms the passages that recur.
 3. Documents are dealt into shards. Each shard's automaton holds just the passages that recur in it, so it stays
-   small however many there are, and every document is streamed through exactly one. Since the automaton compares
-   the words themselves, no hash collision can remove anything.
+   small however many there are, and every document is streamed through its shard's. A shard with a very long
+   document gets several, one after another. Since they compare the words themselves, no hash collision can remove
+   anything.
 """
 
 import math
+import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -20,19 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crawlframe.llm.batches import Words, merged, readable, run_hashes, sliced, utf8_bytes
+from crawlframe.llm.batches import Words, even_runs, merged, readable, run_hashes, sliced, utf8_bytes
 from crawlframe.llm.frames import DOCUMENT_KEY, prompt_shuffle_cleanup
 from crawlframe.operators.skew import lookup, task_count
 from crawlframe.sources.scratch import materialize, materialize_measuring, release
 
 # About half a megabyte of text. An automaton takes some 80 bytes for each byte of its passages.
 _ANCHORS_PER_SHARD = 12_000
+_AUTOMATON_BYTES = 1 << 20
 
 # A window's place is its stretch's number followed by its offset. The last offset stays unused, so that places
 # in different stretches are never consecutive.
 _OFFSET_BITS = 8
 _STRETCH_WINDOWS = (1 << _OFFSET_BITS) - 1
 
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
 _RANK, _DOC = f"{DOCUMENT_KEY['doc_rank']} AS doc_rank", "xxhash64(doc_id, text) AS doc"
 _ORDER = ("doc_rank", "doc", "start")
 _RESULT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, stop: bigint>>"
@@ -181,17 +186,22 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows arrive shard by shard: first the passages, which have a `start`, and then the documents."""
-    current_shard, automaton = None, None
+    current_shard, passages = None, None
     for rows in sliced(batches):
         columns, results = [rows[name].to_pylist() for name in ("shard", *_ORDER)], []
-        for text, shard, *origin in zip(utf8_bytes(rows["text"]), *columns):
+        for shard, own in groupby(zip(*columns, utf8_bytes(rows["text"])), itemgetter(0)):
             if shard != current_shard:
-                current_shard, automaton = shard, ahocorasick.Automaton()
-            if origin[-1] is None:
-                results.append(_without_repeats(text.split(), origin[:-1], automaton))
-            else:
-                phrase, entry = _spaced(text), (origin, text.count(b" ") + 1)
-                automaton.add_word(phrase, min(entry, automaton.get(phrase, entry)))
+                current_shard, passages = shard, _Passages()
+            documents = []
+            for _, *origin, text in own:
+                if origin[-1] is None:
+                    documents.append((_spaced(re.sub(b"  +", b" ", text.translate(_TO_SPACES).strip())), origin, []))
+                else:
+                    passages.add(text, origin)
+            for automaton in passages.automata() if documents else ():
+                for spaced, origin, found in documents:
+                    found += _repeats(spaced, origin[:-1], automaton)
+            results += [_without(spaced, merged(found)) for spaced, _, found in documents]
         if results:
             kept, n_words, n_removed, spans = map(list, zip(*results))
             yield pa.record_batch({
@@ -203,24 +213,52 @@ def _scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _without_repeats(words: list[bytes], document: list[int], automaton: ahocorasick.Automaton) -> tuple:
-    text, found = b" ".join(words), []
-    if automaton.kind == ahocorasick.TRIE:
-        automaton.make_automaton()
-    if automaton.kind == ahocorasick.AHOCORASICK:
-        spaced, stop, counted_to = _spaced(text), 0, 0
-        for end, (origin, length) in automaton.iter(spaced):
-            stop, counted_to = stop + spaced.count(" ", counted_to, end), end
-            start = stop - length
-            # Matches come in the order of their ends, so overlapping ones can be joined on the way.
-            if origin < [*document, start]:
-                while found and found[-1][1] >= start:
-                    start = min(start, found.pop()[0])
-                found.append((start, stop))
+class _Passages:
+    """One shard's passages, each with its first occurrence and number of words."""
+
+    def __init__(self) -> None:
+        self._entries: dict[str, tuple[list[int], int]] = {}
+        self._automaton, self._compiled = ahocorasick.Automaton(), None
+
+    def add(self, text: bytes, origin: list[int]) -> None:
+        phrase, entry = _spaced(text), (origin, text.count(b" ") + 1)
+        self._entries[phrase] = min(entry, self._entries.get(phrase, entry))
+
+    def automata(self) -> Iterator[ahocorasick.Automaton]:
+        """Automata of bounded size that together hold all passages. Each is valid until the next is asked for."""
+        phrases = list(self._entries)
+        for some in even_runs(np.array([len(phrase) for phrase in phrases], np.int64), _AUTOMATON_BYTES):
+            if some != self._compiled:
+                self._automaton.clear()
+                for phrase in phrases[some]:
+                    self._automaton.add_word(phrase, self._entries[phrase])
+                self._automaton.make_automaton()
+                self._compiled = some
+            yield self._automaton
+
+
+def _repeats(spaced: str, document: list[int], automaton: ahocorasick.Automaton) -> list[tuple[int, int]]:
+    """The ranges of words that match a passage which first occurs earlier."""
+    found, stop, counted_to = [], 0, 0
+    for end, (origin, length) in automaton.iter(spaced):
+        stop, counted_to = stop + spaced.count(" ", counted_to, end), end
+        start = stop - length
+        # Matches come in the order of their ends, so overlapping ones can be joined on the way.
+        if origin < [*document, start]:
+            while found and found[-1][1] >= start:
+                start = min(start, found.pop()[0])
+            found.append((start, stop))
+    return found
+
+
+def _without(spaced: str, found: list[tuple[int, int]]) -> tuple:
+    content = spaced.encode("latin-1")
+    text, n_words = content[1:-1], content.count(b" ") - 1 if len(content) > 2 else 0
     if found:
-        gaps = pairwise([(0, 0), *found, (len(words), len(words))])
-        text = b" ".join(chain.from_iterable(words[start:stop] for (_, start), (stop, _) in gaps))
-    return text, len(words), sum(stop - start for start, stop in found), found
+        spaces = np.flatnonzero(np.frombuffer(content, np.uint8) == ord(" "))
+        gaps = pairwise([(0, 0), *found, (n_words, n_words)])
+        text = b"".join(content[spaces[start] : spaces[stop]] for (_, start), (stop, _) in gaps)[1:]
+    return text, n_words, sum(stop - start for start, stop in found), found
 
 
 def _spaced(words: bytes) -> str:

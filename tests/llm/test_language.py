@@ -1,10 +1,14 @@
 """Language identification, on made-up languages."""
 
 import random
+import tracemalloc
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from crawlframe.llm.language import identify_languages, train_filters
+from crawlframe.llm.language import LanguageFilters, identify_languages, train_filters
 from tests.helpers import assert_same_rows, frame, rows_of
 
 LABELLED = "text string, lang string"
@@ -28,6 +32,39 @@ def test_held_out_texts_in_more_languages_than_a_byte_holds(spark):
     assert all(lang == guess and 0 <= score <= (guess != "und") for lang, guess, score in predicted)
 
 
+def ngrams(text: str) -> Counter[str]:
+    words = [f" {word} " for word in text.lower().split()]
+    return Counter(word[at : at + n] for word in words for n in (2, 3, 4) for at in range(len(word) - n + 1))
+
+
+@pytest.mark.parametrize("min_contrast", [0, 0.2])
+def test_scores_equal_those_of_exact_ngram_sets(spark, min_contrast):
+    training = [sample(language, 2000, 0) for language in (0, 1, 2, 9)]
+    counts = {lang: ngrams(text) for text, lang in training}
+    shares = {lang: {ngram: n / own.total() for ngram, n in own.items()} for lang, own in counts.items()}
+    typical = {
+        lang: {it for it in own if own[it] >= min_contrast * max(other.get(it, 0) for other in shares.values())}
+        for lang, own in shares.items()
+    }
+    texts, expected = [f"{sample(n % 3, 9, n)[0]} {sample(n % 10, 4, n)[0]}" for n in range(60)], []
+    for text in [*texts, f"{sample(5, 100_000, 1)[0]} {sample(1, 200_000, 1)[0]}"]:
+        own = ngrams(text)
+        score, lang = max((sum(own[it] for it in known) / own.total(), lang) for lang, known in typical.items())
+        expected.append((text, lang, pytest.approx(score, abs=1e-5)))
+    filters = train_filters(frame(spark, LABELLED, training), min_contrast=min_contrast)
+    assert rows_of(identify_languages(frame(spark, "text string", [row[:1] for row in expected]), filters)) == expected
+
+
+def test_a_long_text_takes_little_more_memory_than_itself():
+    filters = LanguageFilters(("any",), np.zeros((1, 1024), np.uint8), np.zeros(1))
+    text = f"{sample(0, 1000, 1)[0]} " * 4000
+    tracemalloc.start()
+    filters.predict(pa.array([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(text)
+
+
 def test_a_crowded_filter_does_not_win_by_false_positives(spark):
     rng = random.Random(0)
     rich = " ".join("".join(rng.choices(ALPHABETS[9], k=5)) for _ in range(500))

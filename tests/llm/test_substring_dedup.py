@@ -30,3 +30,9 @@ def test_spans_null_ids_and_repeated_rows(spark):
     cleaned = remove_repeated_passages(frame(spark, DOCS, rows), 3).orderBy("doc_id").select("text", "removed_spans")
     spans = [{"start": 1, "stop": 4}, {"start": 5, "stop": 8}]
     assert rows_of(cleaned) == [("x y", spans), ("a b c", []), ("a b c", []), ("aa b c", [])]
+
+
+def test_a_long_copy_is_matched_by_several_automata_in_turn(spark):
+    text = prose(0, 400_000)
+    cleaned = remove_repeated_passages(frame(spark, DOCS, [(1, text), (2, f"before {text} after")]))
+    assert_same_rows(cleaned.select("text", "n_removed"), [(text, 0), ("before after", 400_000)])
