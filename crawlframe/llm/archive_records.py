@@ -9,15 +9,14 @@ from datetime import UTC, datetime
 from typing import BinaryIO
 from urllib.parse import quote
 
-# Old crawlers left spaces in URLs and media types, so a header line is matched as a whole instead of being split.
-_ARC_FIELDS = rb"(?P<url>\S.*?) (?P<ip>[0-9a-fA-F.:-]+) (?P<date>[0-9]{8,17}) (?P<media_type>[^ ;]*+(?:; ?[^ ;]++)*+)"
+# Old crawlers left spaces in URLs and media types, and fields empty, so a header line is matched as a whole.
+_ARC_FIELDS = rb"(?>(?P<url>\S.*?) (?P<ip>[0-9a-fA-F.:-]*+) (?P<date>[0-9]{8,17}) )(?P<media_type>.*?)"
 _ARC_2_FIELDS = rb" (?P<status>[0-9]+|-) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>[0-9]+) (?P<file_name>\S+)"
 _ARC_LENGTH = rb" (?P<length>[0-9]{1,18})\r?\n"
 _ARC_HEADERS = {1: re.compile(_ARC_FIELDS + _ARC_LENGTH), 2: re.compile(_ARC_FIELDS + _ARC_2_FIELDS + _ARC_LENGTH)}
 _VERSION_BLOCK_URL = b"filedesc:"
 
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
-_LONGEST_LINE = 1 << 20
 _READ_BYTES = 1 << 24
 _UNPRINTABLE = re.compile(rb"[^!-~]+")
 
@@ -63,7 +62,7 @@ def read_arc_records(stream: BinaryIO) -> Iterator[ArcRecord | bytes]:
     A version block sets the form of the header lines after it, so concatenated files can be read.
     """
     header_line, offset = None, 0
-    while line := stream.readline(_LONGEST_LINE):
+    while line := stream.readline():
         start, offset = offset, offset + len(line)
         if line.isspace():
             continue
@@ -88,7 +87,7 @@ def read_arc_records(stream: BinaryIO) -> Iterator[ArcRecord | bytes]:
 
 def read_warc_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-case name, and the block of each record of a WARC file."""
-    while line := stream.readline(_LONGEST_LINE):
+    while line := stream.readline():
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):

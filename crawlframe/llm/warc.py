@@ -41,7 +41,9 @@ _DESCRIPTION = {
 }
 _RESPONSES = pa.schema(_DESCRIPTION | {"offset": pa.int64()})
 _RECORDS = pa.schema(
-    _DESCRIPTION | {"record_type": pa.string(), "refers_to": pa.string(), "intact": pa.bool_(), "payload": pa.binary()}
+    _DESCRIPTION
+    | dict.fromkeys(("record_type", "refers_to", "held_digest"), pa.string())
+    | {"intact": pa.bool_(), "payload": pa.binary()}
 )
 _TOTALS = ("n_records", "n_revisits", "n_truncated", "n_skipped_bytes")
 
@@ -95,8 +97,9 @@ def read_warc_files(spark: SparkSession, folder: str, payloads: bool = True) ->
     """One row for each record of the `.warc` and `.warc.gz` files below `folder`.
 
     `record_id`, `record_type`, `url`, `date`, `payload_digest` and `refers_to` are as the record declares them, or
-    null. `http_head`, `payload` and `payload_bytes` are what it holds, so a revisit has an empty payload. `intact`
-    tells whether the block has its declared length and SHA-1. With `payloads=False`, `payload` is null.
+    null. `http_head`, `payload`, `payload_bytes` and `held_digest` describe what it holds, so a revisit has an empty
+    payload. `intact` tells whether the block has its declared length and SHA-1. With `payloads=False`, `payload` is
+    null.
     """
     files = _files(spark, folder, "*.{warc,warc.gz}")
     return _scan(files, arrow_uri(spark, folder), partial(_records, payloads), _RECORDS)
@@ -181,6 +184,7 @@ def _records(payloads: bool, file: str, stream: io.BufferedReader) -> Iterator[d
             "date": fields.get("warc-date"),
             "refers_to": fields.get("warc-refers-to"),
             "payload_digest": fields.get("warc-payload-digest"),
+            "held_digest": digest(payload),
             "intact": len(block) == int(fields["content-length"]) and not is_altered,
             "http_head": head.decode("latin-1"),
             "payload_bytes": len(payload),

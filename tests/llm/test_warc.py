@@ -47,6 +47,16 @@ def test_header_lines_of_both_versions():
     assert described[2::3] == [("resource", "dns:a.test", "1970-01-01T00:00:00Z", b"")] * 2
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_sloppy_and_very_long_header_lines_lose_no_record(version):
+    long_url = "http://a.test/" + "x" * (3 << 20)
+    content = version_block(version) + record(version, long_url, b"1")
+    content += record(version, "http://a.test/no-ip", b"2").replace(b"192.0.2.1", b"")
+    content += record(version, "http://a.test/type", b"3", media_type="text/html charset=x 7")
+    described = [(it.url, it.block) for it in read_arc_records(io.BytesIO(content))][1:]
+    assert described == [(long_url, b"1"), ("http://a.test/no-ip", b"2"), ("http://a.test/type", b"3")]
+
+
 def test_payloads_survive_and_copies_become_revisits(spark, tmp_path):
     huge = bytes(range(256)) * 20_000
     first = [version_block(1), record(1, "http://a.test/late", HEAD + LOOKALIKE, "20010101000000")]
@@ -58,6 +68,7 @@ def test_payloads_survive_and_copies_become_revisits(spark, tmp_path):
 
     records = read_warc_files(spark, str(tmp_path / "warc"))
     assert rows_of(records.selectExpr("count(DISTINCT record_id)", "bool_and(intact)")) == [(7, True)]
+    assert records.where("record_type = 'response' AND held_digest = payload_digest").count() == 3
     captures = resolve_revisits(records, "url", "payload_digest").where("record_type != 'warcinfo'")
     assert_same_rows(
         captures.selectExpr("url", "record_type", "payload", "original.url", f"payload_digest = '{EMPTY_DIGEST}'"),
