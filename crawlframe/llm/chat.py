@@ -86,7 +86,7 @@ def format_conversations(
 
     Turns are ordered by `turn` with nulls last, ties by role and content; repeated rows are repeated turns. A
     null role, text or list of parts is empty. Rows with a null `conv_id` form one conversation, and an empty table
-    gives none.
+    gives none. In a text, bytes that are not UTF-8 become U+FFFD.
 
     Nothing is cut, so a conversation has to fit in one string. Where one may be endless, `turns_per_row` spreads
     it over rows and tasks: each `segment` holds that range of turn numbers and is formatted on its own.

@@ -2,9 +2,12 @@
 
 import random
 import re
+from itertools import groupby
 
 from crawlframe.llm import chat
+from crawlframe.llm.tables import read_corpus_table
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
+from tests.llm.brute_force import digest
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -69,3 +72,20 @@ def test_nulls_ties_and_repeated_rows(spark):
     counts = chat.audit_conversations(formatted).select("conv_id", "n_turns", "loss_chars")
     assert_same_rows(counts, [(1, 5, 0), (None, 2, 1)])
     assert rows_of(chat.format_conversations(turns.limit(0), chat.text_parts("text"))) == []
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    turns = spark.sql("SELECT 1L AS conv_id, 0L AS turn, 'assistant' AS role, string(X'61ff62') AS text")
+    audit = chat.audit_conversations(chat.format_conversations(turns, chat.text_parts("text")))
+    assert rows_of(audit.select("loss_chars", "loss_sha256")) == [(3, digest("a\ufffdb"))]
+
+
+def test_the_audit_of_the_sample_conversations_equals_plain_python(spark, sample_dir):
+    turns, expected = read_corpus_table(spark, sample_dir, "conversations"), []
+    for conv_id, rows in groupby(sorted(rows_of(turns)), lambda row: row[0]):
+        said = [row[2:] for row in rows]
+        everything = "".join(f"{role}\n{text}\n" for role, text in said)
+        loss = "".join(text for role, text in said if role == "assistant")
+        expected.append((conv_id, len(said), digest(everything), len(loss), digest(loss)))
+    audit = chat.audit_conversations(chat.format_conversations(turns, chat.text_parts("text")))
+    assert_same_rows(audit.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"), expected)
