@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.functions.sql import let
 from crawlframe.llm.batches import Words, covered_by, map_slices, struct_of, utf8_bytes
 from crawlframe.llm.frames import attach, with_fields
 from crawlframe.sources.scratch import materialize, materialize_measuring
@@ -43,6 +44,17 @@ class Rules:
         """SQL over the `MEASURES` for the rules that reject a document."""
         return f"(n_words < {self.min_words} OR 100 * n_repeat_words > {self.max_repeat_percent} * n_words)"
 
+    def base_failed_by(self, text: str) -> str:
+        """`base_failed` as SQL over a text itself, to judge a few rewritten documents again without Python."""
+        last = _REPEAT_WINDOW - 1
+        window = f"struct(xxhash64(slice(_words, _at + 1, {_REPEAT_WINDOW})) AS key, _at AS at)"
+        windows = f"sort_array(transform(slice(_words, 1, greatest(n_words - {last}, 0)), (_word, _at) -> {window}))"
+        repeated = "filter(_windows, (_it, _no) -> _it.key IN (get(_windows, _no - 1).key, get(_windows, _no + 1).key))"
+        covered = f"size(array_distinct(flatten(transform({repeated}, _it -> sequence(_it.at, _it.at + {last})))))"
+        verdict = let("n_repeat_words", let("_windows", windows, covered), self.base_failed)
+        words = rf"regexp_extract_all(coalesce({text}, ''), '[^\\x20\\x09-\\x0D]+', 0)"
+        return let("_words", words, let("n_words", "size(_words)", verdict))
+
     @property
     def any_failed(self) -> str:
         """SQL over the `MEASURES` for all rules that count against a host."""
