@@ -5,26 +5,35 @@
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All but
 the last return the columns that they were given. Nulls, ties and repeated rows are treated as each stage's
 operator describes, and no documents give no rows.
+
+Line deduplication comes early and pulls texts apart: of a near copy it leaves the lines that differ, and of a leaked
+test item those that no other document has. So the next two stages also look up what a document was at first.
 """
 
 import argparse
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions.sql import evaluate_once
 from crawlframe.llm import bpe
-from crawlframe.llm.decontamination import drop_contaminated
-from crawlframe.llm.frames import on_columns
+from crawlframe.llm.decontamination import Search, flag_contaminated
+from crawlframe.llm.frames import attach, on_columns
 from crawlframe.llm.line_dedup import remove_repeated_lines
-from crawlframe.llm.quality import judge_documents
-from crawlframe.llm.simhash import drop_near_duplicates
+from crawlframe.llm.quality import Rules, judge_documents
+from crawlframe.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from crawlframe.llm.tables import read_corpus_table
+from crawlframe.operators.skew import lookup, sieve
 from crawlframe.session import build_session
 from crawlframe.sources.files import FileSystem
 from crawlframe.sources.scratch import materialize, release, scratch_scope
 from crawlframe.sources.tables import spread
 
+_SIMHASH = {"shingle_words": 3, "max_distance": 2}
+_LINE_HASHES = r"transform(split(text, '\n'), _line -> xxhash64(_line))"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, null and empty ones among them, and all those of failing sources."""
@@ -32,22 +41,49 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and update `n_chars`. A document goes if they were all the words that it had."""
+    """Remove repeated lines and update `n_chars`. A document goes if that leaves it too short or too repetitive."""
+    is_spoilt = f"if(size(removed_lines) > 0, {Rules().base_failed_by('text')}, false)"
 
     def rewrite(some: DataFrame) -> DataFrame:
-        return remove_repeated_lines(some).where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+        return evaluate_once(remove_repeated_lines(some), text=F.col("text")).where(f"NOT {is_spoilt}")
 
     return on_columns(docs, ["doc_id", "text"], rewrite).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and of repeated rows one."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    """Keep the document with the smallest id of each group of near duplicates, and of repeated rows one.
+
+    Documents are also near duplicates if they are what is left of such in the table `documents`.
+    """
+    kept, originals = drop_near_duplicates(docs, **_SIMHASH), _originals(spark, sf_dir)
+    groups = materialize(near_duplicate_groups(originals, **_SIMHASH).where("component_size > 1"))
+    now, before = (
+        sieve(texts.select("doc_id", "text"), groups, "doc_id").selectExpr("doc_id", f"{_LINE_HASHES} AS {name}")
+        for name, texts in [("lines_now", docs), ("lines_before", originals)]
+    )
+    remains = lookup(now, before, "doc_id").where("size(array_except(lines_now, lines_before)) = 0")
+    members = materialize(lookup(remains.select("doc_id"), groups, "doc_id"))
+    firsts = members.groupBy("component_id").agg(F.min("doc_id").alias("first"))
+    later = lookup(members, firsts, "component_id").where("doc_id > first").selectExpr("doc_id AS later_id")
+    return attach(kept, materialize(later), "left_anti", later_id="doc_id")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table `benchmark`. Null and empty texts stay."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the table `benchmark`. Null and empty texts stay.
+
+    A line of ten words from an item is enough if the document held a whole item in the table `documents`.
+    """
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+
+    def clean(some: DataFrame) -> DataFrame:
+        flagged = flag_contaminated(some, benchmark, Search(min_line_words=10))
+        rest = materialize(flagged.where("forall(matches, _match -> _match.partial)").drop("matches"))
+        suspects = rest.where("contaminated")
+        leaks = flag_contaminated(sieve(_originals(spark, sf_dir), suspects, "doc_id"), benchmark).where("contaminated")
+        cleared = lookup(suspects, leaks.select("doc_id"), "doc_id", "left_anti")
+        return rest.where("NOT contaminated").unionByName(cleared)
+
+    return on_columns(docs, ["doc_id", "text"], clean)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,6 +124,16 @@ def run(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame
     return docs
 
 
+def _originals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`(doc_id, text)` before any stage; nothing if a stage is called with a folder that has no documents."""
+    try:
+        return spread(read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.range(0).selectExpr("id AS doc_id", "string(id) AS text")
+
+
 def _publish(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` so that `folder` appears complete or not at all, and read them back."""
     files, staging = FileSystem(rows.sparkSession, folder), f"{folder}.staging-{uuid4().hex}"
