@@ -1,4 +1,4 @@
-"""How the pipeline hands results from stage to stage, shown with made-up stages."""
+"""How the pipeline hands results from stage to stage, shown with made-up stages and documents."""
 
 from pathlib import Path
 
@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.helpers import arrow_table, rows_of
-from tests.llm.brute_force import DOCS
+from tests.llm.brute_force import DOCS, prose, simhash
 
 
 @pytest.fixture
@@ -45,3 +45,22 @@ def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, data_dir, tm
     for _ in range(2):
         assert rows_of(corpus_pipeline.run(spark, data_dir, str(state))) == [(1, "abc")]
     assert len(inputs) == 2
+
+
+def test_what_line_dedup_leaves_of_copies_and_leaks_goes_too(spark, tmp_path):
+    story, instruction, answer = prose("story", 20_000), prose("instruction", 20), prose("answer", 20)
+    texts = {
+        "original": f"{story}\n{prose(1, 60)}",
+        "near copy": f"{story}\n{prose(1, 59)} altogether different",
+        "only the instruction": f"{prose(2, 60)}\n{instruction}",
+        "leak": f"{prose(3, 60)}\n{instruction}\n{answer}",
+        "left short": f"{prose(2, 60)}\n{prose(4, 49)}",
+        "left repetitive": f"{prose(2, 60)}\n{prose(5, 20)}{' over and' * 16}",
+        "left long enough": f"{prose(2, 60)}\n{prose(6, 26)}{' over and' * 12}",
+    }
+    assert (simhash(texts["original"]) ^ simhash(texts["near copy"])).bit_count() <= 2
+    pq.write_table(arrow_table(DOCS, enumerate(texts.values())), tmp_path / "documents.parquet")
+    items = arrow_table("item_id bigint, text string", [(1, f"{instruction}\n{answer}")])
+    pq.write_table(items, tmp_path / "benchmark.parquet")
+    kept = sorted(rows_of(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id")))
+    assert [list(texts)[doc_id] for doc_id, in kept] == ["original", "only the instruction", "left long enough"]

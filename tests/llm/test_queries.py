@@ -110,12 +110,17 @@ def test_trie_report(spark, sample_dir):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     passing = {row["doc_id"] for row in run_sql(sql.HOST_QUALITY_SQL, sample_dir).to_pylist() if row["kept"]}
-    docs = [row for row in table(sample_dir, "documents", "doc_id", "text") if row[0] in passing]
-    texts = {doc_id: text for doc_id, text, _ in brute_force.without_repeated_lines(docs) if text.strip()}
+    originals = dict(table(sample_dir, "documents", "doc_id", "text"))
+    rewritten = brute_force.without_repeated_lines([row for row in originals.items() if row[0] in passing])
+    measured = [(doc_id, text, brute_force.measures(text)) for doc_id, text, _ in rewritten]
+    texts = {doc_id: text for doc_id, text, counts in measured if counts[0] >= max(50, 2 * counts[4])}
     unique = {doc_id for doc_id, _, group in brute_force.simhash_groups(list(texts.items())) if doc_id == group}
+    groups = brute_force.simhash_groups(sorted(originals.items(), reverse=True))
+    unique &= set({group: doc_id for doc_id, _, group in groups if doc_id in texts}.values())
     items = [item for item, in table(sample_dir, "benchmark", "text")]
     lines = [line for item in items for line in item.split("\n") if len(line.split()) >= 10]
-    clean = {doc_id for doc_id in unique if not any(passage in texts[doc_id] for passage in items + lines)}
+    leaked = {doc_id for doc_id in unique if any(item in originals[doc_id] for item in items)}
+    clean = {n for n in unique if not any(passage in texts[n] for passage in items + lines * (n in leaked))}
 
     encode, result = brute_force.plain_encoding().encode_ordinary, corpus_pipeline.run(spark, sample_dir).collect()
     assert len(clean) < len(unique) and {row.doc_id for row in result} <= clean and len(result) >= 0.995 * len(clean)
