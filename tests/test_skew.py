@@ -7,8 +7,8 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from crawlframe.operators import similarity
-from crawlframe.operators.frontier import unseen_increment
 from crawlframe.operators.skew import OrderedGroups, Running, lookup, sieve
+from crawlframe.plans.state import CrawlState
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
 
 
@@ -56,11 +56,12 @@ def test_lookup_lets_spark_split_a_join_with_an_aggregate(spark):
 
 
 def test_a_few_offers_do_not_shuffle_a_large_visited_set(spark):
-    n_splits = 4 * spark.sparkContext.defaultParallelism
-    visited = spark.range(0, 2_000_000, 1, n_splits).selectExpr("string(id) AS url")
-    new = unseen_increment(frame(spark, "url string", [("7",), ("new",), ("new",)]).distinct(), visited)
+    state = CrawlState(spark)
+    state.take_over(visited=spark.range(500_000).selectExpr("if(id = 7, '7', md5(string(id))) AS url", "0 AS depth"))
+    new = state.unseen("visited", frame(spark, "url string", [("7",), ("new",), ("new",)]).distinct())
     assert new.collect() == [("new",)]
-    assert "LeftSemi, BuildRight" in physical_plan(new)
+    final_plan = physical_plan(new).partition("Initial Plan")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 1 and "In(key_cell" in final_plan
 
 
 def test_similar_sets_equal_all_pairs(spark, tiny_chunks, monkeypatch):
