@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from crawlframe.operators.addresses import with_host
 from crawlframe.operators.outcomes import claim_checks, dead_letters
-from crawlframe.sources.scratch import materialize_measuring
+from crawlframe.sources.scratch import materialize_measuring, packed
 
 _NOW = "current_timestamp()"
 
@@ -24,7 +24,7 @@ def materialize_timed(rows: DataFrame, lasting: bool = False) -> tuple[DataFrame
     """`materialize`, also returning the milliseconds that it took per row."""
     started = time.monotonic()
     table, measured = materialize_measuring(rows, lasting, n_rows="count(*)")
-    return table, math.ceil(1000 * (time.monotonic() - started) / max(measured["n_rows"], 1))
+    return packed(table), math.ceil(1000 * (time.monotonic() - started) / max(measured["n_rows"], 1))
 
 
 def pushes(rows: DataFrame, queue: str, at: str = _NOW) -> DataFrame:

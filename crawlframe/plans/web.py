@@ -76,11 +76,7 @@ class CapturedWeb(Web):
         return self._policies
 
     def visit(self, queue: DataFrame, step: str, bodies: bool = True) -> DataFrame:
-        gated = self.gate(queue)
-        return classify_outcomes(gated, self._answers(queue, bodies).selectExpr("*", "timestamp(NULL) AS requested_at"))
-
-    def _answers(self, queue: DataFrame, bodies: bool) -> DataFrame:
-        return settled_answers(sieve(self._responses, queue, "url"), bodies)
+        return _replayed(self.gate(queue), settled_answers(sieve(self._responses, queue, "url"), bodies))
 
 
 class BucketedWeb(CapturedWeb):
@@ -109,9 +105,14 @@ class BucketedWeb(CapturedWeb):
     def _policies(self) -> DataFrame:
         return self._stored.read("policies")
 
-    def _answers(self, queue: DataFrame, bodies: bool) -> DataFrame:
-        answers = sieve(self._stored.for_join("answers", queue), queue, "url")
-        return answers if bodies else answers.drop("body")
+    def visit(self, queue: DataFrame, step: str, bodies: bool = True) -> DataFrame:
+        if self._stored.is_small("answers"):
+            answers = self._stored.read("answers")
+        else:
+            answers = sieve(self._stored.near("answers", queue), queue, "url")
+        # Bodies compress so well that Spark would take them for small enough to broadcast.
+        answers = (answers if bodies else answers.drop("body")).hint("merge")
+        return _replayed(self._stored.aligned("answers", self.gate(queue)), answers)
 
 
 class LiveWeb(Web):
@@ -166,3 +167,7 @@ def downloaded_robots(downloads: Downloads) -> DataFrame:
         "status_code",
         markup.source("body").alias("body"),
     )
+
+
+def _replayed(gated: DataFrame, answers: DataFrame) -> DataFrame:
+    return classify_outcomes(gated, answers.selectExpr("*", "timestamp(NULL) AS requested_at"))

@@ -66,17 +66,31 @@ class KeyedStore(Store):
             return self.read_folders(table, folders)
         return self._bucketed_scan(table, folders).where(f"key_cell IN ({','.join(map(str, cells))})").drop("key_cell")
 
+    def is_small(self, table: str) -> bool:
+        """Whether Spark would broadcast all of the table, so that looking for its relevant parts does not pay."""
+        limit = self.spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return all(size <= limit for size in accumulate(map(self._size, self.paths(table))))
+
     def for_join(self, table: str, wanted: DataFrame) -> DataFrame:
-        """`near`, unless the table is so small that Spark would broadcast all of it anyway."""
-        limit, folders = self.spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), self.paths(table)
-        if folders and all(size <= limit for size in accumulate(map(self._size, folders))):
+        """`near`, or all of a table that `is_small`."""
+        if (folders := self.paths(table)) and self.is_small(table):
             return self.spark.read.load(_merged(folders), "parquet", self._schemas[table], recursiveFileLookup=True)
         return self.near(table, wanted)
 
+    def aligned(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows, dealt like the table's buckets. Were they in more partitions, a join would move the table."""
+        folders = self.paths(table)
+        return rows.repartition(_n_shards(folders), self._keys[table]) if folders else rows
+
     def unseen(self, table: str, offers: DataFrame) -> DataFrame:
         """The offers, already one per key, whose key is not in the table. They are read twice."""
         key = self._keys[table]
-        return offers.join(self.for_join(table, offers).select(key), key, "left_anti")
+        seen = self.for_join(table, offers).select(key)
+        if self.is_small(table):
+            return offers.join(seen, key, "left_anti")
+        # The optimizer would push an anti-join below the repartitioning.
+        marked = self.aligned(table, offers).join(seen.withColumn("_is_seen", F.lit(True)), key, "left")
+        return marked.where("_is_seen IS NULL").drop("_is_seen")
 
     def tidy(self, table: str, combine: Callable[[DataFrame], DataFrame] | None = None, n_layers: int = 12) -> None:
         """Compact the shards on which `n_layers` commits have piled up, and leave all others alone.

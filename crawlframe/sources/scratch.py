@@ -21,6 +21,8 @@ from crawlframe.sources.files import FileSystem
 #: The write option for tables whose completeness is known in some other way.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_PACKED_BYTES = 4 << 20
+
 _application_folders: dict[str, str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -59,6 +61,14 @@ def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     return table
 
 
+def packed(table: DataFrame) -> DataFrame:
+    """A result of `materialize` in no more partitions than its size calls for, so that writing it makes few files."""
+    folder = _table_folders[table]
+    fewer = table.coalesce(FileSystem(table.sparkSession, folder).size(folder) // _PACKED_BYTES + 1)
+    _table_folders[fewer] = folder
+    return fewer
+
+
 def release(table: DataFrame) -> None:
     """Remove a result of `materialize` that nothing will read again. Any other DataFrame is left alone."""
     if folder := _table_folders.pop(table, None):

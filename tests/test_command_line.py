@@ -6,6 +6,7 @@ from crawlframe import __main__ as command_line
 from crawlframe.operators.downloader import Client
 from crawlframe.queries import catalog
 from crawlframe.sources.http import InstantClock
+from crawlframe.sources.store import Store
 from crawlframe.streaming.crawl import StreamingCrawl
 from tests.helpers import assert_same_rows, rows_of, write_tables
 from tests.sites import HOME, OUTCOMES, LoggingTransport
@@ -44,3 +45,12 @@ def test_fetcher_and_parser_feed_each_other(spark, tmp_path, made_up_site):
         command_line.main([*command, "--state", f"{tmp_path}/state"])
     outcomes = StreamingCrawl(spark, f"{tmp_path}/state").fetcher.read("outcomes")
     assert_same_rows(outcomes.select("url", "depth", "outcome"), [row for row in OUTCOMES if row[1] <= 1])
+
+
+def test_superseded_folders_are_listed_and_left_alone(spark, tmp_path, capsys):
+    store = Store(spark, str(tmp_path / "downloads"), {"queue": "id bigint"})
+    store.commit(append={"queue": spark.range(1)})
+    old = store.paths("queue")
+    store.commit(clear=["queue"])
+    command_line.main(["superseded", "--state", str(tmp_path)])
+    assert capsys.readouterr().out.splitlines() == old == store.superseded()

@@ -2,6 +2,7 @@
 
 import re
 
+from crawlframe.operators.frontier import shallowest
 from crawlframe.plans.state import CrawlState
 from crawlframe.plans.web import BucketedWeb, CapturedWeb
 from crawlframe.sources import keyed
@@ -43,10 +44,12 @@ def test_a_wave_over_many_sites_shuffles_only_its_own_urls(spark):
     state, url = CrawlState(session), "concat('http://h', id % 500, '.test/', id) AS url"
     for start in (0, 10_000):
         state.enqueue(session.range(start, start + 10_000).selectExpr(url, "0 AS depth"), "link")
-    new = state.unseen("visited", session.range(15_000, 25_000).selectExpr(url, "id"))
-    plan = physical_plan(new)
-    assert plan.count("Exchange") == 1 and "Exchange" not in plan.partition("Range")[2] and "Bucketed: true" in plan
-    assert_same_rows(new.select("id"), zip(range(20_000, 25_000)))
+    for n_partitions in (2, 4, 64):
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        new = state.unseen("visited", shallowest(session.range(15_000, 25_000).selectExpr(url, "id AS depth")))
+        stored_side = physical_plan(new).partition("Range")[2]
+        assert "Exchange" not in stored_side and "Bucketed: true" in stored_side
+        assert_same_rows(new.select("depth"), zip(range(20_000, 25_000)))
 
 
 def test_a_visit_moves_no_body_and_reads_only_the_shards_of_its_urls(spark, sample_dir):
@@ -59,6 +62,8 @@ def test_a_visit_moves_no_body_and_reads_only_the_shards_of_its_urls(spark, samp
     expected = CapturedWeb(responses, robots_files).visit(queue, "all")
     assert_same_rows(visits.select(*compared), rows_of(expected.select(*compared)))
     assert len(shards_read(web.visit(queue.orderBy("url").limit(1), "one"))) == 1
+    queue.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "body" not in exchanged_columns(web.visit(queue, "with broadcasts"))
 
 
 def test_a_few_claims_read_only_their_partitions_of_the_archive(spark):

@@ -60,8 +60,8 @@ def test_a_few_offers_do_not_shuffle_a_large_visited_set(spark):
     state.take_over(visited=spark.range(500_000).selectExpr("if(id = 7, '7', md5(string(id))) AS url", "0 AS depth"))
     new = state.unseen("visited", frame(spark, "url string", [("7",), ("new",), ("new",)]).distinct())
     assert new.collect() == [("new",)]
-    final_plan = physical_plan(new).partition("Initial Plan")[0]
-    assert final_plan.count("Exchange hashpartitioning") == 1 and "In(key_cell" in final_plan
+    stored_side = physical_plan(new).partition("Initial Plan")[0].partition("Scan")[2]
+    assert "Exchange hashpartitioning" not in stored_side and "In(key_cell" in stored_side
 
 
 def test_similar_sets_equal_all_pairs(spark, tiny_chunks, monkeypatch):
