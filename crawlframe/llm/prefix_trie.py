@@ -7,6 +7,11 @@ flat arrays and adds them up through the array of parent slots, the deepest node
 
 Only the nodes on a shard's first and last path can lie in other shards too. Such a node belongs to the last shard
 that has it, which makes all figures sums over shards, and these few rows are added up afterwards.
+
+A conversation can be too long for one row or task, so the trie is also cut across, into bands of depth. In each band
+a conversation has a path of its own, which starts with its anchor: the node that it has reached so far. An anchor is
+one more node that several shards have. What lies below it is counted in a first pass over the deeper bands, and is
+then carried at the ends of the paths above.
 """
 
 from __future__ import annotations
@@ -26,10 +31,13 @@ from pyspark.sql import functions as F
 
 from crawlframe.llm.batches import range_members
 from crawlframe.llm.perfect_hash import PerfectHash
-from crawlframe.operators.skew import lookup, task_count
-from crawlframe.sources.scratch import materialize, release
+from crawlframe.operators.skew import OrderedGroups, Running, lookup, task_count
+from crawlframe.sources.scratch import materialize, materialize_measuring, release
 
 _DIGEST_BYTES = 16
+_ROOT = bytes(_DIGEST_BYTES)
+_CONV = "struct(bigint(conv_id) AS conv_id) AS conv"
+_CARRIED = ("more_leaves", "more_saved")
 _SUMS = ("n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens")
 _SHARD_NODES = (
     "node binary, parent binary, depth bigint, n_tokens bigint, conv_id bigint, parent_conv_id bigint, "
@@ -66,7 +74,11 @@ class PrefixTrie:
 
 
 def build_trie(
-    turns: DataFrame, members: DataFrame | None = None, tokens: Column | None = None, shard_turns: int = 200_000
+    turns: DataFrame,
+    members: DataFrame | None = None,
+    tokens: Column | None = None,
+    shard_turns: int = 200_000,
+    band_turns: int = 4096,
 ) -> PrefixTrie:
     """The trie of rows `(conv_id, turn, role, text)`. Turns are equal if role and text are.
 
@@ -76,75 +88,135 @@ def build_trie(
     A null role, text or size counts as empty. Null turn numbers come first, ties are taken in a fixed order, and a
     repeated row is one more turn. Rows without a `conv_id` form one conversation, which is a node's smallest member
     only if there is no other. Texts of any length are compared whole and byte by byte, so they need not be UTF-8. A
-    conversation takes 24 bytes per turn and has to fit in a row. Other columns are ignored, and without
-    conversations there is no node. `shard_turns` affects the plan only.
+    conversation may have any number of turns. Other columns are ignored, and without conversations there is no node.
+    `shard_turns` and `band_turns` change no figure, but digests are comparable only between equal `band_turns`.
     """
-    conversations = materialize(_paths(turns, members, tokens))
-    distinct = conversations.groupBy("path").agg(
-        F.first("sizes").alias("sizes"), F.count("*").alias("n_copies"), F.min("conv_id").alias("conv_id")
-    )
-    n_ranges = task_count(turns.sparkSession)
-    # Range bounds come from a sample, so the ranges are written down before anyone reads them.
-    ranged = materialize(distinct.repartitionByRange(n_ranges, "path").withColumn("range_no", F.spark_partition_id()))
-    firsts = ranged.groupBy("range_no").agg(F.min("path").alias("path"))
-    lookahead = firsts.selectExpr("lag(range_no) OVER (ORDER BY range_no) AS range_no", "path", "0L AS n_copies")
-    shares = materialize(
-        ranged.unionByName(lookahead.dropna(), allowMissingColumns=True)
-        .repartitionById(n_ranges, "range_no")
-        .sortWithinPartitions("path")
-        .mapInArrow(partial(_shard_tables, shard_turns), _SHARD_NODES)
-    )
-    release(ranged)
-    return PrefixTrie(_joined_at_borders(shares), conversations.selectExpr("conv_id", f"{_digest('path')} AS node"))
+    pieces = _pieces(_hashed(turns, tokens), members, band_turns)
+    pieces, measured = materialize_measuring(pieces, n_deep="count_if(top > 0)")
+    shares_of = partial(_shares, shard_turns=shard_turns, band_turns=band_turns)
+    paths = pieces.where("top = 0").withColumn("path", F.concat(F.lit(_ROOT), "path"))
+    if measured["n_deep"]:
+        deep = materialize(_anchored(pieces, band_turns))
+        paths = _with_carried(paths.unionByName(deep), shares_of(deep), band_turns)
+    tip = _digest(f"concat(substr(path, 1, {_DIGEST_BYTES}), {_digest(f'substr(path, {_DIGEST_BYTES + 1})')})")
+    ends = paths.groupBy("conv.conv_id").agg(F.expr(f"max_by(if(size(sizes) = 0, path, {tip}), top) AS node"))
+    return PrefixTrie(_joined_at_borders(shares_of(paths)), ends)
 
 
 def _digest(content: str) -> str:
     return f"substr(unhex(sha2({content}, 256)), 1, {_DIGEST_BYTES})"
 
 
-def _paths(turns: DataFrame, members: DataFrame | None, tokens: Column | None) -> DataFrame:
-    """Each conversation's `path`, the digests of its turns end to end, and their `sizes`."""
+def _hashed(turns: DataFrame, tokens: Column | None) -> DataFrame:
+    """`(conv, turn, digest, size)`. Inside the struct `conv`, a null id joins like any other."""
     role, text = "coalesce(role, '')", "coalesce(text, '')"
     hashed = turns.select(
-        *(F.expr("bigint(conv_id) AS conv_id"), "turn"),
+        *(F.expr(_CONV), "turn"),
         F.expr(_digest(f"concat(octet_length({role}), ':', {role}, {text})")).alias("digest"),
         F.coalesce(F.length("text") if tokens is None else tokens, F.lit(0)).cast("bigint").alias("size"),
     )
-    if tokens is not None:
-        hashed = lookup(hashed.drop("size"), hashed.groupBy("digest").agg(F.max("size").alias("size")), "digest")
+    if tokens is None:
+        return hashed
+    return lookup(hashed.drop("size"), hashed.groupBy("digest").agg(F.max("size").alias("size")), "digest")
+
+
+def _pieces(hashed: DataFrame, members: DataFrame | None, band_turns: int) -> DataFrame:
+    """Per conversation and band from depth `top`: the `path` of its turns' digests, end to end, and their `sizes`."""
+    conversations = OrderedGroups.of(hashed, ["conv"], ["turn", "digest"])
+    placed = conversations.with_running(place=Running("sum", "1L", include_current=False)).rows
+    placed = placed.withColumn("top", F.col("place") - F.col("place") % band_turns)
     if members is not None:
-        hashed = hashed.unionByName(members.selectExpr("bigint(conv_id) AS conv_id"), allowMissingColumns=True)
-    in_order = F.expr("sort_array(collect_list(struct(turn, digest, size)) FILTER (WHERE digest IS NOT NULL))")
-    return hashed.groupBy("conv_id").agg(in_order.alias("turns")).selectExpr(
-        "conv_id", "unhex(array_join(transform(turns, _it -> hex(_it.digest)), '')) AS path", "turns.size AS sizes"
+        placed = placed.unionByName(members.selectExpr(_CONV, "0L AS top"), allowMissingColumns=True)
+    in_order = F.expr("sort_array(collect_list(struct(place, digest, size)) FILTER (WHERE digest IS NOT NULL))")
+    path = "unhex(array_join(transform(turns, _it -> hex(_it.digest)), '')) AS path"
+    return placed.groupBy("conv", "top").agg(in_order.alias("turns")).selectExpr(
+        "conv", "top", path, "turns.size AS sizes", *(f"0L AS {name}" for name in _CARRIED)
     )
 
 
-def _joined_at_borders(shares: DataFrame) -> DataFrame:
-    """Add up the shares of the nodes that several shards may have, and tell their children their smallest member."""
-    borders = materialize(
-        shares.where("on_border")
-        .groupBy("node", "parent", "depth", "n_tokens")
-        .agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in _SUMS))
+def _anchored(pieces: DataFrame, band_turns: int) -> DataFrame:
+    """The pieces below the first band, each with its anchor in front. One digest per band is chained for that."""
+    full = pieces.where(F.size("sizes") == band_turns)
+    steps = full.selectExpr("conv", f"top + {band_turns} AS top", f"{_digest('path')} AS anchor")
+    anchors = steps.repartition("conv").sortWithinPartitions("conv", "top")
+    anchors = anchors.mapInArrow(partial(_chain_anchors, band_turns), steps.schema)
+    return pieces.join(anchors, ["conv", "top"]).withColumn("path", F.concat("anchor", "path")).drop("anchor")
+
+
+def _chain_anchors(band_turns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    anchor = _ROOT
+    for batch in batches:
+        anchors = []
+        for top, step in zip(batch["top"].to_pylist(), batch["anchor"].to_pylist()):
+            anchor = _below(_ROOT if top == band_turns else anchor, step)
+            anchors.append(anchor)
+        yield batch.drop_columns("anchor").append_column("anchor", pa.array(anchors, batch["anchor"].type))
+
+
+def _with_carried(paths: DataFrame, deep_shares: DataFrame, band_turns: int) -> DataFrame:
+    """Have each anchor's smallest member carry what the band below adds, on all its paths above.
+
+    Seen from above, the anchor is a leaf, so one leaf is counted already.
+    """
+    below = deep_shares.where("parent IS NULL").groupBy("node", "depth").agg(
+        F.min("conv_id").alias("conv_id"), F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved")
+    )
+    below = below.selectExpr(_CONV, f"depth - {band_turns} AS top", "n_leaves - 1", "saved")
+    is_full, piece = F.size("sizes") == band_turns, ["conv", "top"]
+    upwards = (f"sum({name}) OVER (PARTITION BY conv ORDER BY top DESC) AS {name}" for name in _CARRIED)
+    carried = paths.where(is_full).select(*piece, *_CARRIED).union(below).selectExpr(*piece, *upwards).distinct()
+    return paths.where(~is_full).unionByName(materialize(paths.where(is_full).drop(*_CARRIED).join(carried, piece)))
+
+
+def _shares(paths: DataFrame, shard_turns: int, band_turns: int) -> DataFrame:
+    """Every shard's share of each of its nodes."""
+    distinct = paths.groupBy("path", "top").agg(
+        *(F.first("sizes").alias("sizes"), F.count("*").alias("n_copies"), F.min("conv.conv_id").alias("conv_id")),
+        *(F.sum(name).alias(name) for name in _CARRIED),
+    )
+    n_ranges = task_count(paths.sparkSession)
+    # Range bounds come from a sample, so the ranges are written down before anyone reads them.
+    ranged = materialize(distinct.repartitionByRange(n_ranges, "path").withColumn("range_no", F.spark_partition_id()))
+    firsts = ranged.groupBy("range_no").agg(F.min("path").alias("path"))
+    lookahead = firsts.selectExpr("lag(range_no) OVER (ORDER BY range_no) AS range_no", "path", "0L AS n_copies")
+    shares = materialize(
+        ranged.unionByName(lookahead.dropna(), allowMissingColumns=True)
+        .repartitionById(n_ranges, "range_no")
+        .sortWithinPartitions("path")
+        .mapInArrow(partial(_shard_tables, shard_turns, band_turns), _SHARD_NODES)
     )
+    release(ranged)
+    return shares
+
+
+def _joined_at_borders(shares: DataFrame) -> DataFrame:
+    """Add up the shares of the nodes that several shards may have, and tell their children their smallest member.
+
+    The band below an anchor adds its children, and takes back the members that seemed to end there.
+    """
+    from_below = dict.fromkeys(_SUMS, "0") | {"n_children": "n_children", "n_ends": "-n_convs"}
+    sums = (f"sum(if(parent IS NULL AND depth > 0, {share}, {name})) AS {name}" for name, share in from_below.items())
+    figures = ("max(parent) AS parent", "max(n_tokens) AS n_tokens", "min(conv_id) AS conv_id", *sums)
+    borders = materialize(shares.where("on_border").groupBy("node", "depth").agg(*map(F.expr, figures)))
     nodes = shares.where("NOT on_border").drop("on_border").unionByName(borders, allowMissingColumns=True)
     parents = borders.selectExpr("node AS parent", "conv_id AS overall")
     joined = lookup(nodes, parents, "parent", "left")
     return joined.withColumn("parent_conv_id", F.coalesce("overall", "parent_conv_id")).select(nodes.columns)
 
 
-def _shard_tables(shard_turns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a range of sorted paths into shards. The first path of the next range comes last, without copies."""
+def _shard_tables(shard_turns: int, band_turns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a range of sorted paths into shards of one anchor. The next range's first path comes last, without copies."""
     shard, n_turns = [], 0
     for row in _rows(batches):
-        if n_turns >= shard_turns or not row["n_copies"]:
-            yield _Shard(shard, row["path"]).nodes()
+        is_other_anchor = shard and shard[0]["path"][:_DIGEST_BYTES] != row["path"][:_DIGEST_BYTES]
+        if n_turns >= shard_turns or is_other_anchor or not row["n_copies"]:
+            yield _Shard(shard, row["path"]).nodes(band_turns)
             shard, n_turns = [], 0
         if row["n_copies"]:
             shard.append(row)
             n_turns += len(row["sizes"]) + 1
     if shard:
-        yield _Shard(shard, None).nodes()
+        yield _Shard(shard, None).nodes(band_turns)
 
 
 def _rows(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[dict]:
@@ -153,13 +225,17 @@ def _rows(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[dic
             yield from batch.slice(start, at_once).to_pylist()
 
 
+def _below(anchor: bytes, turns_digest: bytes) -> bytes:
+    """The node that some turns lead to from an anchor."""
+    return hashlib.sha256(anchor + turns_digest[:_DIGEST_BYTES]).digest()[:_DIGEST_BYTES]
+
+
 def _prefix_digests(path: bytes) -> bytes:
-    """The digests of all prefixes of a path, from the empty one to the whole, end to end."""
-    running = hashlib.sha256()
-    digests = [running.digest()[:_DIGEST_BYTES]]
-    for start in range(0, len(path), _DIGEST_BYTES):
+    """The nodes of all prefixes of a path, from its anchor to the whole, end to end."""
+    running, digests = hashlib.sha256(), [path[:_DIGEST_BYTES]]
+    for start in range(_DIGEST_BYTES, len(path), _DIGEST_BYTES):
         running.update(path[start : start + _DIGEST_BYTES])
-        digests.append(running.digest()[:_DIGEST_BYTES])
+        digests.append(_below(digests[0], running.digest()))
     return b"".join(digests)
 
 
@@ -180,17 +256,16 @@ class _Shard:
         self._depths = self._scatter(depths)
         self._parents = self._scatter(np.where(depths > 0, np.roll(self._slots, 1), -1))
         self._tokens = self._scatter(np.array([size for row in rows for size in (0, *row["sizes"])]))
-        self._scatter(_matrix(b"".join(bytes(_DIGEST_BYTES) + row["path"] for row in rows)))
+        self._scatter(_matrix(b"".join(row["path"] for row in rows)))
 
         self._is_own, last = np.ones(self._n_nodes, bool), self._slots[-self._lengths[-1] :]
         if following is not None:
             ahead = _matrix(_prefix_digests(following))[: len(last)]
             self._is_own[last[: len(ahead)]] = (self._table.digests[last[: len(ahead)]] != ahead).any(axis=1)
 
-    def nodes(self) -> pa.RecordBatch:
+    def nodes(self, band_turns: int) -> pa.RecordBatch:
         """This shard's share of each of its nodes."""
-        n_ends, on_border = np.zeros(self._n_nodes, np.int64), np.zeros(self._n_nodes, bool)
-        n_ends[self._slots[self._lengths.cumsum() - 1]] = [row["n_copies"] for row in self._rows]
+        n_ends, on_border = self._at_ends("n_copies"), self._depths == band_turns
         on_border[self._slots[np.isin(self._owners, (0, len(self._rows) - 1))]] = True
         is_child = self._parents >= 0
         n_children = np.bincount(self._parents[is_child & self._is_own], minlength=self._n_nodes)
@@ -200,18 +275,24 @@ class _Shard:
         return pa.record_batch({
             "node": digests,
             "parent": digests.take(parents),
-            "depth": self._depths,
+            "depth": self._depths + self._rows[0]["top"],
             "n_tokens": self._tokens,
             "conv_id": smallest,
             "parent_conv_id": smallest.take(parents),
             "n_convs": n_convs,
             "n_ends": n_ends,
             "n_children": n_children,
-            "n_leaves": self._subtree_sums(self._is_own & (n_children == 0)),
-            "saved_tokens": self._subtree_sums((n_convs - self._is_own) * self._tokens),
+            "n_leaves": self._subtree_sums((self._is_own & (n_children == 0)) + self._at_ends("more_leaves")),
+            "saved_tokens": self._subtree_sums((n_convs - self._is_own) * self._tokens + self._at_ends("more_saved")),
             "on_border": on_border,
         })
 
+    def _at_ends(self, figure: str) -> np.ndarray:
+        """A figure of each path, in the slot of its last node."""
+        by_slot = np.zeros(self._n_nodes, np.int64)
+        by_slot[self._slots[self._lengths.cumsum() - 1]] = [row[figure] for row in self._rows]
+        return by_slot
+
     def _scatter(self, values: np.ndarray) -> np.ndarray:
         """Values by prefix as values by slot. Prefixes that share a slot must agree, or their digests collide."""
         by_slot = np.empty((self._n_nodes, *values.shape[1:]), values.dtype)
