@@ -3,9 +3,7 @@
 import math
 import re
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -46,10 +44,8 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
-    """The plan as text; after `collect`, as adaptive execution ran it."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain(mode=mode)
-    return text.getvalue()
+    """The plan as text; after `collect`, as adaptive execution ran it. Unlike `explain`, safe in threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def exchanged_columns(rows: DataFrame) -> set[str]:
