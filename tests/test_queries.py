@@ -1,4 +1,4 @@
-"""Every job against its SQL statement, its brute-force version or its laws, on three sets of tables."""
+"""Every job against its brute-force version or its laws, and against any SQL statement, on three sets of tables."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -11,6 +11,7 @@ from crawlframe.queries import catalog
 from crawlframe.queries.sql import statements
 from tests.brute_force.jobs import EXPECTED
 from tests.brute_force.laws import LAWS
+from tests.brute_force.reports import REPORTS
 from tests.brute_force.tables import Tables
 from tests.columns import COLUMNS
 from tests.helpers import arrow_table, assert_same_rows, rows_of, run_sql, write_tables
@@ -66,6 +67,7 @@ def described(table: pa.Table) -> list[str]:
 
 def test_every_job_has_one_check():
     assert sorted([*SQL, *EXPECTED, *LAWS]) == sorted(JOBS) == sorted(COLUMNS)
+    assert sorted(REPORTS) == sorted(SQL)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -78,6 +80,7 @@ def test_job_result(data, name, results, folders, tables):
         expected = run_sql(SQL[name], folders[data])
         assert result.column_names == expected.column_names
         assert_same_rows(result, rows_of(expected))
+        assert_same_rows(result, REPORTS[name](tables[data]))
     elif name in EXPECTED:
         assert_same_rows(result, EXPECTED[name](tables[data]))
     else:
