@@ -8,6 +8,7 @@ hosts, so that two bad pages do not condemn a small site.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions.sql import let
-from crawlframe.llm.batches import Words, covered_by, map_slices, struct_of, utf8_bytes
+from crawlframe.llm.batches import Words, map_slices, struct_of, utf8_bytes
 from crawlframe.llm.frames import attach, with_fields
 from crawlframe.sources.scratch import materialize, materialize_measuring
 
@@ -25,6 +26,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
+_WINDOWS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -163,11 +165,22 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 def _in_repeated_window(words: Words) -> np.ndarray:
     """Windows are sorted into classes word by word, and those left alone in their class drop out."""
-    starts = np.flatnonzero(words.within_text(_REPEAT_WINDOW))
-    classes = words.owners[starts]
-    for offset in range(_REPEAT_WINDOW):
-        refined = classes.astype(np.int64) * len(words.vocabulary) + words.codes[starts + offset]
-        classes = pa.array(refined).dictionary_encode().indices.to_numpy()
-        shared = np.bincount(classes)[classes] > 1
-        starts, classes = starts[shared], classes[shared]
-    return covered_by(starts, starts + _REPEAT_WINDOW, len(words.codes))
+    covered = np.zeros(len(words.codes), bool)
+    for starts in _window_parts(words):
+        classes = words.owners[starts]
+        for offset in range(_REPEAT_WINDOW):
+            refined = classes.astype(np.int64) * len(words.vocabulary) + words.codes[starts + offset]
+            classes = pa.array(refined).dictionary_encode().indices.to_numpy()
+            shared = np.bincount(classes)[classes] > 1
+            starts, classes = starts[shared], classes[shared]
+        for offset in range(_REPEAT_WINDOW):
+            covered[starts + offset] = True
+    return covered
+
+
+def _window_parts(words: Words) -> Iterator[np.ndarray]:
+    """The starts of all windows, in parts that keep equal windows together, to bound the hash tables of a long text."""
+    is_window = words.within_text(_REPEAT_WINDOW)
+    n_parts, codes = len(is_window) // _WINDOWS_AT_ONCE + 1, words.codes.view(np.uint32)
+    parts = sum(codes[offset : offset + len(is_window)] for offset in range(_REPEAT_WINDOW)) % n_parts
+    return (np.flatnonzero(is_window & (parts == part)) for part in range(n_parts))

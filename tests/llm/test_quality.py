@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from crawlframe.llm import quality
 from crawlframe.llm.quality import MEASURES, BetaPrior, judge_documents, measure
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.brute_force import DOCS, measures, prose
@@ -20,6 +22,15 @@ def test_measures_match_brute_force(spark):
     assert_same_rows(measured, [(number, *measures(text)) for number, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 500])
+def test_windows_may_be_counted_in_any_number_of_parts(monkeypatch, at_once):
+    rng = random.Random(at_once)
+    texts = [None, "a b", "a " * 40, *(" ".join(rng.choices("abcdefgh", k=n_words)) for n_words in (3, 30, 300, 900))]
+    monkeypatch.setattr(quality, "_WINDOWS_AT_ONCE", at_once)
+    measured = quality._measure(pa.array(texts)).to_pylist()
+    assert [tuple(row.values()) for row in measured] == [tuple(measures(text)) for text in texts]
+
+
 def test_base_rules_pass_at_their_thresholds(spark):
     half_repeated = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
     texts = [prose(0, 49), prose(0, 50), half_repeated, half_repeated.replace(prose(2, 30), prose(2, 29)), None, ""]
