@@ -22,6 +22,9 @@ from crawlframe.sources.files import FileSystem
 from crawlframe.sources.store import Store
 from crawlframe.streaming.crawl import StreamingCrawl
 
+# A crawl's state holds its downloads, which hold their robots.txt policies.
+_STORE_NESTING = 2
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -51,8 +54,12 @@ def _crawl(options: argparse.Namespace) -> None:
 
 def _superseded(options: argparse.Namespace) -> None:
     spark = build_session("superseded")
-    inner = FileSystem(spark, options.state).subfolders(options.state, 1)
-    for folder in [options.state, *(path for path in inner if not path.rpartition("/")[2].startswith("commit-"))]:
+    files, folders, level = FileSystem(spark, options.state), [options.state], [options.state]
+    for _ in range(_STORE_NESTING):
+        inner = (path for folder in level for path in files.subfolders(folder, 1))
+        level = [path for path in inner if not path.rpartition("/")[2].startswith("commit-")]
+        folders += level
+    for folder in folders:
         for path in Store(spark, folder, {}).superseded():
             print(path)
 

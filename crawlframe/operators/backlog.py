@@ -68,9 +68,9 @@ class Downloads(KeyedStore):
         """The attempts of all settled URLs, or of those of one batch."""
         return self.read_folders("attempts", self.paths("attempts") if batch is None else self.batch_folders(batch))
 
-    def batch_folders(self, batch: str) -> list[str]:
-        """The partitions of `attempts` that hold a batch."""
-        return [folder for folder in self.paths("attempts") if partition_value(folder) == batch]
+    def batch_folders(self, batch: str, since: int = 0) -> list[str]:
+        """The partitions of `attempts` that hold a batch; with `since`, those added after that many commits."""
+        return [folder for folder in self.paths("attempts", since=since) if partition_value(folder) == batch]
 
     def backlog(self, lane: str) -> DataFrame:
         """The requests that wait in a lane."""
@@ -90,10 +90,14 @@ class Downloads(KeyedStore):
         is_repeat = self.has(f"submit-{batch}")
         if is_repeat or not all_new:
             requests = unseen(requests, self.attempts(batch).select("url").union(self.backlog(lane).select("url")))
+        self.enqueue(requests, lane, pass_s, label=None if is_repeat else f"submit-{batch}")
+
+    def enqueue(self, requests: DataFrame, lane: str, pass_s: float, label: str | None = None) -> None:
+        """Book distinct requests that are known to be new, without looking at earlier ones."""
         next_pass = self.note(f"next_pass:{lane}")
         if booking := self._book(requests, lane, next_pass, pass_s):
             booking["backlog"] = _filed(booking["backlog"], lane, next_pass)
-            self.commit(append=booking, label=None if is_repeat else f"submit-{batch}")
+            self.commit(append=booking, label=label)
 
     def due(self, lane: str) -> DataFrame:
         """The requests of a lane's next pass, which must have some, with the `free_ms` of their hosts."""

@@ -136,12 +136,17 @@ def fetch_urls(
     wanted = valid.groupBy("url", "host").agg(F.max("delay_ms").alias("delay_ms"), *kept)
     with scratch_scope(downloads.spark):
         downloads.submit(wanted, lane, batch, client.pass_s, all_new)
+    run_passes(client, downloads, lane, batch, max_passes)
+    return downloads.attempts(batch)
+
+
+def run_passes(client: Client, downloads: Downloads, lane: str, batch: str, max_passes: int | None = None) -> None:
+    """Make the requests that wait in a lane, until none is left or `max_passes` are done."""
     for _ in islice(count(), max_passes):
         if not downloads.lane_folders(lane):
             break
         with scratch_scope(downloads.spark):
             _run_pass(client, downloads, lane, batch)
-    return downloads.attempts(batch)
 
 
 def _run_pass(client: Client, downloads: Downloads, lane: str, batch: str) -> None:

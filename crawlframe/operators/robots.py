@@ -22,14 +22,18 @@ _DIRECTIVE = quote(r"\A[ \t]*+(?i)(user-agent|allow|disallow|crawl-delay)[ \t]*+
 _SECONDS = quote(r"\A[0-9]{1,9}(\.[0-9]+)?\z")
 
 
-def robots_targets(frontier: DataFrame, robots_files: DataFrame, position: str = "item_id") -> DataFrame:
-    """One `robots_url` per queued host that was never asked, with the scheme of its first item."""
+def robots_urls(frontier: DataFrame, position: str = "item_id") -> DataFrame:
+    """One `robots_url` per queued host, with the scheme of its first item."""
     hosts = requestable(frontier).groupBy("host").agg(
         F.min_by("url", position).alias("first_url"), F.count("*").alias("n_items")
     )
     robots_url = F.concat(urls.scheme("first_url"), F.lit("://"), "host", F.lit("/robots.txt"))
-    new_hosts = hosts.join(robots_files.select("host").distinct(), "host", "left_anti")
-    return new_hosts.select("host", robots_url.alias("robots_url"), "n_items")
+    return hosts.select("host", robots_url.alias("robots_url"), "n_items")
+
+
+def robots_targets(frontier: DataFrame, robots_files: DataFrame) -> DataFrame:
+    """The `robots_urls` of the hosts that were never asked."""
+    return robots_urls(frontier).join(robots_files.select("host").distinct(), "host", "left_anti")
 
 
 def robots_rules(robots_files: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from crawlframe.operators.backlog import Downloads
 from crawlframe.operators.pages import with_targets
 from crawlframe.operators.skew import lookup
+from crawlframe.plans.robots_cache import ROBOTS_BATCH, downloaded_robots
 from crawlframe.plans.state import CrawlState
-from crawlframe.plans.web import ROBOTS_BATCH, downloaded_robots
 from crawlframe.sources.tables import SCHEMAS, conform
 from crawlframe.streaming.crawl import StreamingCrawl
 

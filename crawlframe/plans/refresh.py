@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.operators.discovery import parse_pages
-from crawlframe.operators.frontier import shallowest
+from crawlframe.operators.frontier import shallowest, unseen
 from crawlframe.operators.pages import WRITE_ORDER, body_sha256
 from crawlframe.operators.skew import lookup
 from crawlframe.plans.state import CrawlState
@@ -42,11 +42,8 @@ def refresh_archive(web: Web, state: CrawlState) -> DataFrame:
             })
         )
         visits = materialize(parse_pages(compared, cross_domain=False))
-        changed, visited = visits.where("change = 'changed'"), state.read("visited")
-        links = changed.join(visited, "url", "left").selectExpr(
-            "url AS page_url", "coalesce(depth, 0) + 1 AS depth", "explode(array_distinct(targets)) AS url"
-        )
-        links = materialize(lookup(links, visited.select("url").union(known.select("url")), "url", "left_anti"))
+        changed = visits.where("change = 'changed'")
+        links = materialize(_new_links(changed, known, state))
         n_links = links.groupBy(F.col("page_url").alias("url")).count()
         revisits = visits.join(n_links, "url", "left").withColumn("n_new_links", F.expr("coalesce(count, 0)"))
         lists = {"revisits": revisits, "gone_pages": visits.where("change = 'gone'")}
@@ -57,3 +54,14 @@ def refresh_archive(web: Web, state: CrawlState) -> DataFrame:
     return state.read("revisits").join(stored, "url").select(
         "url", "outcome", "status_code", "change", "n_captures", "body_sha256", "n_new_links"
     )
+
+
+def _new_links(changed: DataFrame, archived: DataFrame, state: CrawlState) -> DataFrame:
+    """`(url, page_url, depth)` for the links to URLs that are neither archived nor visited."""
+    targets = changed.selectExpr("explode(targets) AS url").distinct()
+    new = unseen(state.unseen("visited", targets), archived)
+    pages, visited = state.join_sides("visited", changed.select("url", "targets"))
+    links = pages.join(visited, "url", "left").selectExpr(
+        "url AS page_url", "coalesce(depth, 0) + 1 AS depth", "explode(array_distinct(targets)) AS url"
+    )
+    return lookup(links, new, "url", "left_semi")

@@ -18,8 +18,9 @@ from crawlframe.sources.scratch import materialize
 def seed(start_lists: DataFrame, state: CrawlState) -> DataFrame:
     """Queue the listed URLs that were never seen. Returns `(url, depth, times_listed, admitted)`."""
     listed = listed_urls(start_lists).groupBy("url", "depth").agg(F.count("*").alias("times_listed"))
-    seen = state.for_join("visited", listed).selectExpr("url", "false AS admitted")
-    seeds = materialize(state.aligned("visited", listed).join(seen, "url", "left").fillna({"admitted": True}))
+    listed, visited = state.join_sides("visited", listed)
+    seen = visited.selectExpr("url", "false AS admitted")
+    seeds = materialize(listed.join(seen, "url", "left").fillna({"admitted": True}))
     state.enqueue(seeds.where("admitted"), "seed")
     return seeds
 

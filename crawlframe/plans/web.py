@@ -1,25 +1,23 @@
 """The web that a crawl runs against: real hosts, or a table of captured responses."""
 
 from abc import ABC, abstractmethod
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions import markup, urls
-from crawlframe.operators.addresses import hosted
+from crawlframe.functions import urls
 from crawlframe.operators.backlog import Downloads
 from crawlframe.operators.downloader import Client, fetch_urls
 from crawlframe.operators.frontier import unseen
 from crawlframe.operators.outcomes import classify_outcomes, settled_answers
-from crawlframe.operators.robots import MIN_DELAY_MS, USER_AGENT, apply_robots, host_policies, robots_targets
+from crawlframe.operators.robots import USER_AGENT, apply_robots, host_policies
 from crawlframe.operators.skew import sieve
+from crawlframe.plans.robots_cache import RobotsCache
 from crawlframe.sources.keyed import KeyedStore
 from crawlframe.sources.scratch import materialize
 
-# The batch and lane of a live crawl's robots.txt downloads, and the lane in which its URLs wait for their turn.
-ROBOTS_BATCH = "robots"
+# The lane in which a live crawl's URLs wait for their turn.
 CRAWL_LANE = "crawl"
 
 
@@ -82,7 +80,7 @@ class CapturedWeb(Web):
 class BucketedWeb(CapturedWeb):
     """A replay for jobs of many steps. Each URL's deciding answer is stored once in `folder`, bucketed by URL.
 
-    A visit then reads only the shards of its own URLs, and sends these to the bodies instead of moving any.
+    A visit then reads only the shards of its own URLs, and sends these to the bodies: none is moved or sorted.
     """
 
     def __init__(
@@ -106,13 +104,8 @@ class BucketedWeb(CapturedWeb):
         return self._stored.read("policies")
 
     def visit(self, queue: DataFrame, step: str, bodies: bool = True) -> DataFrame:
-        if self._stored.is_small("answers"):
-            answers = self._stored.read("answers")
-        else:
-            answers = sieve(self._stored.near("answers", queue), queue, "url")
-        # Bodies compress so well that Spark would take them for small enough to broadcast.
-        answers = (answers if bodies else answers.drop("body")).hint("merge")
-        return _replayed(self._stored.aligned("answers", self.gate(queue)), answers)
+        gated, answers = self._stored.join_sides("answers", self.gate(queue), like=queue)
+        return _replayed(gated, answers if bodies else answers.drop("body"))
 
 
 class LiveWeb(Web):
@@ -123,13 +116,10 @@ class LiveWeb(Web):
     def __init__(self, client: Client, downloads: Downloads):
         self._client = client
         self._downloads = downloads
+        self._robots = RobotsCache(client, downloads)
 
     def policies(self, queue: DataFrame) -> DataFrame:
-        new_hosts = robots_targets(queue, downloaded_robots(self._downloads), position="url")
-        requests = new_hosts.selectExpr("robots_url AS url", "host", f"{MIN_DELAY_MS}L AS delay_ms")
-        fetch_urls(requests, replace(self._client, max_attempts=1), self._downloads, ROBOTS_BATCH, lane=ROBOTS_BATCH)
-        needed = sieve(downloaded_robots(self._downloads), hosted(queue), "host")
-        return host_policies(needed, self._client.user_agent)
+        return self._robots.policies(queue)
 
     def visit(self, queue: DataFrame, step: str, bodies: bool = True) -> DataFrame:
         gated = materialize(self.gate(queue))
@@ -158,16 +148,5 @@ class LiveWeb(Web):
         return outcomes.where(~is_unanswered)
 
 
-def downloaded_robots(downloads: Downloads) -> DataFrame:
-    """A live crawl's robots.txt downloads, failed ones included, as a `robots_files` table."""
-    return downloads.attempts(ROBOTS_BATCH).select(
-        F.col("start_ms").alias("fetch_id"),
-        "host",
-        F.timestamp_millis("start_ms").alias("fetched_at"),
-        "status_code",
-        markup.source("body").alias("body"),
-    )
-
-
 def _replayed(gated: DataFrame, answers: DataFrame) -> DataFrame:
     return classify_outcomes(gated, answers.selectExpr("*", "timestamp(NULL) AS requested_at"))

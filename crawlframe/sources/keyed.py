@@ -11,6 +11,7 @@ Such a table is written with Spark's own layouts, all by the hash of its key:
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate
 from uuid import uuid4
@@ -32,11 +33,28 @@ _MOST_SHARDS = 1 << 16
 _CELLS_PER_SHARD = 1024
 # Up to this many cells are pushed into a scan.
 _MOST_PUSHED_CELLS = 20_000
+# Up to this much of a step's rows is held in one task's hash table, which cannot spill.
+_MOST_HASHED_BYTES = 64 << 20
+_HASHED_ROW_OVERHEAD = 64
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(1 << 20), "parquet.block.row.count.limit": "10000"}
 # A partition is named like `shard_of_64=7`.
 _SHARD_OF = "shard_of_"
 
 
+@dataclass(frozen=True)
+class _Footprint:
+    """Where in a table the keys of a step's rows lie."""
+
+    #: For each shard that has any of the keys, roughly the memory that their rows take.
+    n_bytes: dict[int, int]
+    #: The cells of the keys; None if they are too many to spare the reader anything.
+    cells: list[int] | None
+
+    @property
+    def join_hint(self) -> str:
+        return "shuffle_hash" if max(self.n_bytes.values(), default=0) <= _MOST_HASHED_BYTES else "merge"
+
+
 class KeyedStore(Store):
     """A `Store` in which the tables named in `keys` are laid out by that column."""
 
@@ -52,44 +70,56 @@ class KeyedStore(Store):
 
     def near(self, table: str, wanted: DataFrame) -> DataFrame:
         """All rows whose key is in `wanted`, and their neighbours. Only shard and cell numbers are collected."""
-        folders, key = self.paths(table), self._keys[table]
-        if not folders:
-            return self.read_folders(table, [])
-        n_shards, key_type = _n_shards(folders), StructType.fromDDL(self._schemas[table])[key].dataType
-        all_cells = wanted.select(F.col(key).cast(key_type)).selectExpr(_cell(key, n_shards))
-        cells = [cell for cell, in all_cells.distinct().take(_MOST_PUSHED_CELLS + 1)]
-        shards = {cell % n_shards for cell in cells}
-        if len(cells) > _MOST_PUSHED_CELLS and len(shards) < n_shards:
-            shards = {shard for shard, in all_cells.selectExpr(f"key_cell % {n_shards}").distinct().collect()}
-        folders = [folder for folder in folders if int(partition_value(folder)) in shards]
-        if not folders or len(cells) > min(_MOST_PUSHED_CELLS, n_shards * _CELLS_PER_SHARD // 8):
-            return self.read_folders(table, folders)
-        return self._bucketed_scan(table, folders).where(f"key_cell IN ({','.join(map(str, cells))})").drop("key_cell")
+        if self.is_empty(table):
+            return self.read(table)
+        return self._within(table, self._footprint(table, wanted.select(self._keys[table])))
 
     def is_small(self, table: str) -> bool:
         """Whether Spark would broadcast all of the table, so that looking for its relevant parts does not pay."""
-        limit = self.spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        limit = _broadcast_bytes(self.spark)
         return all(size <= limit for size in accumulate(map(self._size, self.paths(table))))
 
     def for_join(self, table: str, wanted: DataFrame) -> DataFrame:
-        """`near`, or all of a table that `is_small`."""
-        if (folders := self.paths(table)) and self.is_small(table):
+        """All of a table that `is_small`. Else the rows whose key is in `wanted`, so that a join moves no others."""
+        if not (folders := self.paths(table)):
+            return self.read(table)
+        if self.is_small(table):
             return self.spark.read.load(_merged(folders), "parquet", self._schemas[table], recursiveFileLookup=True)
-        return self.near(table, wanted)
+        key = self._keys[table]
+        keys, stored = self.join_sides(table, self._typed(table, wanted.select(key)).distinct())
+        return keys.join(stored, key).select(stored.columns)
 
-    def aligned(self, table: str, rows: DataFrame) -> DataFrame:
-        """The rows, dealt like the table's buckets. Were they in more partitions, a join would move the table."""
-        folders = self.paths(table)
-        return rows.repartition(_n_shards(folders), self._keys[table]) if folders else rows
+    def join_sides(self, table: str, rows: DataFrame, like: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """A step's `rows`, one per key, and the stored rows `near` them, ready to be joined on the key.
+
+        The rows are dealt like the table's buckets. If each bucket's share is measured to fit in memory, it becomes a
+        hash table that the stored rows stream past, neither moved nor sorted. Otherwise both sides are sorted, which
+        is then in proportion to the step. `like` is measured in place of rows that are costly to compute twice.
+        """
+        if self.is_empty(table):
+            return rows, self.read(table)
+        dealt = rows.repartition(_n_shards(self.paths(table)), self._keys[table])
+        if self.is_small(table):
+            return dealt.hint("merge"), self.read(table)
+        footprint = self._footprint(table, rows if like is None else like)
+        return dealt.hint(footprint.join_hint), self._within(table, footprint)
 
     def unseen(self, table: str, offers: DataFrame) -> DataFrame:
-        """The offers, already one per key, whose key is not in the table. They are read twice."""
+        """The offers whose key is not in the table. Both hold a key once, and the offers are read more than once.
+
+        Offers that are measured to be few are broadcast to their shards, so that no task is started for the others.
+        """
         key = self._keys[table]
-        seen = self.for_join(table, offers).select(key)
         if self.is_small(table):
-            return offers.join(seen, key, "left_anti")
-        # The optimizer would push an anti-join below the repartitioning.
-        marked = self.aligned(table, offers).join(seen.withColumn("_is_seen", F.lit(True)), key, "left")
+            return offers.join(self.for_join(table, offers).select(key), key, "left_anti")
+        footprint, n_shards = self._footprint(table, offers), _n_shards(self.paths(table))
+        seen = self._within(table, footprint).select(key)
+        if 2 * len(footprint.n_bytes) <= n_shards and sum(footprint.n_bytes.values()) <= _broadcast_bytes(self.spark):
+            found = seen.join(F.broadcast(offers.select(key)), key, "left_semi")
+            return offers.join(F.broadcast(found), key, "left_anti")
+        # The optimizer would push an anti-join below the repartitioning, and could not hash its left side.
+        dealt = offers.repartition(n_shards, key).hint(footprint.join_hint)
+        marked = dealt.join(seen.withColumn("_is_seen", F.lit(True)), key, "left")
         return marked.where("_is_seen IS NULL").drop("_is_seen")
 
     def tidy(self, table: str, combine: Callable[[DataFrame], DataFrame] | None = None, n_layers: int = 12) -> None:
@@ -107,6 +137,35 @@ class KeyedStore(Store):
         elif piled := [folder for folders in by_shard.values() for folder in self._piled(folders, n_layers)]:
             self.commit(append={table: combine(self.read_folders(table, piled))}, retire=piled)
 
+    def _typed(self, table: str, rows: DataFrame) -> DataFrame:
+        """A key's hash depends on its type."""
+        key = self._keys[table]
+        return rows.withColumn(key, F.col(key).cast(StructType.fromDDL(self._schemas[table])[key].dataType))
+
+    def _footprint(self, table: str, rows: DataFrame) -> _Footprint:
+        """One job, which returns a row of bounded size for each shard."""
+        key, n_shards = self._keys[table], _n_shards(self.paths(table))
+        most_cells = min(_MOST_PUSHED_CELLS, n_shards * _CELLS_PER_SHARD // 8)
+        most_in_shard = 8 + 2 * most_cells // n_shards
+        size = f"octet_length(string(struct(*))) + {_HASHED_ROW_OVERHEAD + 8 * len(rows.columns)} AS n_bytes"
+        shards = (
+            self._typed(table, rows)
+            .selectExpr(_cell(key, n_shards), size)
+            .groupBy((F.col("key_cell") % n_shards).alias("shard"))
+            .agg(F.sum("n_bytes"), F.slice(F.collect_set("key_cell"), 1, most_in_shard + 1))
+            .collect()
+        )
+        cells = [cell for *_, own in shards for cell in own]
+        are_few = len(cells) <= most_cells and all(len(own) <= most_in_shard for *_, own in shards)
+        return _Footprint({shard: n_bytes for shard, n_bytes, _ in shards}, cells if are_few else None)
+
+    def _within(self, table: str, footprint: _Footprint) -> DataFrame:
+        folders = [folder for folder in self.paths(table) if int(partition_value(folder)) in footprint.n_bytes]
+        if not folders or footprint.cells is None:
+            return self.read_folders(table, folders)
+        in_cells = f"key_cell IN ({','.join(map(str, footprint.cells))})"
+        return self._bucketed_scan(table, folders).where(in_cells).drop("key_cell")
+
     def _piled(self, folders: list[str], n_layers: int) -> list[str]:
         for start in range(len(folders) - n_layers + 1):
             if self._size(folders[start]) <= sum(map(self._size, folders[start + 1 :])):
@@ -161,6 +220,10 @@ def _cell(key: str, n_shards: int) -> str:
     return f"pmod(hash({key}), {n_shards * _CELLS_PER_SHARD}) AS key_cell"
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _n_shards(folders: Sequence[str]) -> int:
     return int(folders[0].rpartition(_SHARD_OF)[2].partition("=")[0])
 

@@ -49,9 +49,42 @@ def test_a_wave_over_many_sites_shuffles_only_its_own_urls(spark):
         new = state.unseen("visited", shallowest(session.range(15_000, 25_000).selectExpr(url, "id AS depth")))
         stored_side = physical_plan(new).partition("Range")[2]
         assert "Exchange" not in stored_side and "Bucketed: true" in stored_side
+        assert "Sort" not in stored_side
         assert_same_rows(new.select("depth"), zip(range(20_000, 25_000)))
 
 
+def test_a_step_too_large_for_memory_is_sorted_and_still_moves_no_stored_row(spark, monkeypatch):
+    session = without_broadcasts(spark)
+    store = KeyedStore(session, None, {"seen": "id bigint"}, {"seen": "id"})
+    store.commit(append={"seen": session.range(5000)})
+    monkeypatch.setattr(keyed, "_MOST_HASHED_BYTES", 50_000)
+    for width, join in [(1, "ShuffledHashJoin"), (2000, "SortMergeJoin")]:
+        new = store.unseen("seen", session.range(4900, 5100).selectExpr("id", f"repeat('x', {width}) AS filler"))
+        assert join in physical_plan(new) and "Exchange" not in physical_plan(new).partition("Range")[2]
+        assert_same_rows(new.select("id"), zip(range(5000, 5100)))
+
+
+def test_a_wide_step_takes_only_its_own_keys_into_a_join(spark):
+    session = without_broadcasts(spark)
+    store = KeyedStore(session, None, {"hosts": "free_ms bigint, id bigint"}, {"hosts": "id"})
+    for free_ms in (1, 2):
+        store.commit(append={"hosts": session.range(20_000).selectExpr("id", f"{free_ms} AS free_ms")})
+    known = store.for_join("hosts", session.range(9000).selectExpr("int(id % 3000) AS id"))
+    assert "free_ms" not in exchanged_columns(known)
+    assert_same_rows(known, [(free_ms, key) for free_ms in (1, 2) for key in range(3000)])
+
+
+def test_a_few_offers_start_no_task_for_the_other_shards(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SHARDS_SETTING, "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+    store = KeyedStore(session, None, {"seen": "id bigint"}, {"seen": "id"})
+    store.commit(append={"seen": session.range(5000)})
+    new = store.unseen("seen", session.range(4998, 5002))
+    assert len(shards_read(new)) <= 4 and "Bucketed: false" in physical_plan(new)
+    assert_same_rows(new, [(5000,), (5001,)])
+
+
 def test_a_visit_moves_no_body_and_reads_only_the_shards_of_its_urls(spark, sample_dir):
     responses, robots_files, frontier = read_tables(
         without_broadcasts(spark), sample_dir, "responses", "robots_files", "frontier"
@@ -59,6 +92,7 @@ def test_a_visit_moves_no_body_and_reads_only_the_shards_of_its_urls(spark, samp
     web, queue = BucketedWeb(responses, robots_files), frontier.select("url").distinct()
     visits, compared = web.visit(queue, "all"), ("url", "outcome", "body")
     assert "url" in exchanged_columns(visits) and "body" not in exchanged_columns(visits)
+    assert not re.search(r"Sort\nInput.*\bbody#", physical_plan(visits, "formatted"))
     expected = CapturedWeb(responses, robots_files).visit(queue, "all")
     assert_same_rows(visits.select(*compared), rows_of(expected.select(*compared)))
     assert len(shards_read(web.visit(queue.orderBy("url").limit(1), "one"))) == 1

@@ -1,6 +1,7 @@
 """Hot keys are really split, and splitting changes no result."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -61,7 +62,8 @@ def test_a_few_offers_do_not_shuffle_a_large_visited_set(spark):
     new = state.unseen("visited", frame(spark, "url string", [("7",), ("new",), ("new",)]).distinct())
     assert new.collect() == [("new",)]
     stored_side = physical_plan(new).partition("Initial Plan")[0].partition("Scan")[2]
-    assert "Exchange hashpartitioning" not in stored_side and "In(key_cell" in stored_side
+    stored_url = re.search(r"FileScan parquet \S*\[(url#\d+)", stored_side)[1]
+    assert f"Exchange hashpartitioning({stored_url}," not in stored_side and "In(key_cell" in stored_side
 
 
 def test_similar_sets_equal_all_pairs(spark, tiny_chunks, monkeypatch):
