@@ -1,5 +1,6 @@
 """The page archive with its history: every write, until it is pruned."""
 
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,14 +9,19 @@ from pyspark.sql import functions as F
 from crawlframe.functions.times import MICROS_PER_DAY
 from crawlframe.operators.pages import WRITE_ORDER, body_sha256
 from crawlframe.operators.skew import lookup
-from crawlframe.sources.scratch import materialize, scratch_scope
+from crawlframe.sources.scratch import scratch_folder, scratch_scope
 from crawlframe.sources.store import Store, partition_value
 
 _WRITE = "put_id bigint, url string, store_key string, saved_at timestamp, n_bytes bigint"
 
+# A huge batch makes several parts for a day, each from this many tasks.
+_TASKS_PER_PART = 256
+# Up to this many ids of removed writes are broadcast at a time.
+_MOST_BROADCAST_IDS = 2_000_000
+
 
 class WriteLog(Store):
-    """`writes` has the bodies, in one part for each batch and day. `removed` lists what was pruned, without bodies."""
+    """`writes` has the bodies, in parts by batch and day. `removed` lists what was pruned, without bodies."""
 
     partitions = {"writes": ["of_part"]}
 
@@ -24,7 +30,8 @@ class WriteLog(Store):
 
     def add(self, writes: DataFrame, label: str | None = None) -> None:
         """Store rows of `(put_id, store_key, url, saved_at, body)` with new ids; with a `label`, at most once."""
-        part = F.expr(f"concat('batch-{self.version()}-day-', unix_micros(saved_at) DIV {MICROS_PER_DAY})")
+        day, tasks = f"unix_micros(saved_at) DIV {MICROS_PER_DAY}", f"spark_partition_id() DIV {_TASKS_PER_PART}"
+        part = F.expr(f"concat('batch-{self.version()}-day-', {day}, '-', {tasks})")
         stored = writes.withColumns({"n_bytes": F.length("body"), "part": part, "of_part": part})
         self.commit(append={"writes": stored}, label=label)
 
@@ -32,19 +39,19 @@ class WriteLog(Store):
         """Remove each write that a later one of the same URL and key had superseded by `cut_off`.
 
         Current pages and all snapshots from the cut-off on stay as they are. The choice reads no body. Only the parts
-        that lose a write are rewritten, in one commit with the list, and their old files are freed as `free` allows.
+        that lose a write are rewritten, some at a time: each step is one commit with its share of the list, and frees
+        the old files as `free` allows. So pruning needs spare room for one step, and a stop costs no more than that.
         """
         past = self.read("writes").drop("body").where(F.col("saved_at") <= F.lit(cut_off))
         past = past.withColumn("written", F.struct(*WRITE_ORDER))
         current = past.groupBy("url", "store_key").agg(F.max("written").alias("current"))
+        superseded = lookup(past, current, ["url", "store_key"]).where("written < current").drop("written", "current")
         with scratch_scope(self.spark):
-            removed = materialize(lookup(past, current, ["url", "store_key"]).where("written < current"))
-            parts = {part for part, in removed.select("part").distinct().collect()}
-            if folders := [folder for folder in self.paths("writes") if partition_value(folder) in parts]:
-                kept = self.read_folders("writes", folders).join(removed.select("put_id"), "put_id", "left_anti")
-                tables = {"writes": kept.withColumn("of_part", F.col("part")), "removed": removed}
-                self.commit(append=tables, retire=folders)
-        self.free()
+            by_part = scratch_folder(self.spark)
+            superseded.hint("rebalance", "part").write.partitionBy("part").parquet(by_part)
+            removed = self.spark.read.schema(superseded.schema).parquet(by_part)
+            for parts, n_removed in _steps(dict(removed.groupBy("part").count().collect())):
+                self._rewrite(parts, removed.where(F.col("part").isin(parts)), n_removed)
 
     def inventory(self) -> DataFrame:
         """Every write ever added, without its body: whether it is `kept`, and if so the digest of what is stored."""
@@ -52,3 +59,24 @@ class WriteLog(Store):
         kept = self.read("writes").select(*described, F.lit(True).alias("kept"), "n_bytes", body_sha256())
         removed = self.read("removed").select(*described, F.lit(False), "n_bytes", F.lit(None))
         return kept.union(removed).toDF(*described, "kept", "n_bytes", "body_sha256")
+
+    def _rewrite(self, parts: set[str], removed: DataFrame, n_removed: int) -> None:
+        """The ids go to the bodies, which are shuffled only if a single part loses too many writes for that."""
+        folders = [folder for folder in self.paths("writes") if partition_value(folder) in parts]
+        ids = removed.select("put_id").hint("broadcast" if n_removed <= _MOST_BROADCAST_IDS else "merge")
+        kept = self.read_folders("writes", folders).join(ids, "put_id", "left_anti")
+        self.commit(append={"writes": kept.withColumn("of_part", F.col("part")), "removed": removed}, retire=folders)
+        self.free()
+
+
+def _steps(losses: Mapping[str, int]) -> Iterator[tuple[set[str], int]]:
+    """Groups of parts, with the writes that they lose together: no more than can be broadcast, or a single part's."""
+    parts, n_removed = set(), 0
+    for part, loss in sorted(losses.items()):
+        if parts and n_removed + loss > _MOST_BROADCAST_IDS:
+            yield parts, n_removed
+            parts, n_removed = set(), 0
+        parts.add(part)
+        n_removed += loss
+    if parts:
+        yield parts, n_removed

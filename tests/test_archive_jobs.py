@@ -9,8 +9,9 @@ from crawlframe.operators.robots import host_policies
 from crawlframe.plans import sitemaps
 from crawlframe.plans.sitemaps import SitemapExport
 from crawlframe.reports.history import snapshot
+from crawlframe.sources import write_log
 from crawlframe.sources.write_log import WriteLog
-from tests.helpers import assert_same_rows, at, frame, rows_of, stored_rows
+from tests.helpers import assert_same_rows, at, exchanged_columns, frame, rows_of, stored_rows
 
 DAY = 86_400
 NAMESPACE = "{http://www.sitemaps.org/schemas/sitemap/0.9}"
@@ -46,6 +47,43 @@ def test_pruning_rewrites_only_the_days_that_lose_a_write(spark):
     assert_same_rows(archive.inventory().where("kept").select("put_id"), zip([4, 5, 6, 7]))
 
 
+def test_pruning_goes_in_steps_that_move_no_body_and_outlast_a_stop(spark, monkeypatch):
+    session, moves_bodies = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(write_log, "_TASKS_PER_PART", 1)
+    monkeypatch.setattr(write_log, "_MOST_BROADCAST_IDS", 8)
+
+    class Stopping(WriteLog):
+        def commit(self, append, **options) -> None:
+            super().commit(append, **options)
+            if "removed" in append:
+                moves_bodies.append("body" in exchanged_columns(append["writes"]))
+
+        def free(self) -> None:
+            super().free()
+            if len(moves_bodies) == 1:
+                raise OSError("crash")
+
+    # Of four parts with eight writes each, three lose every second write and one all but its last.
+    archive = Stopping(session)
+    archive.add(
+        session.range(0, 32, 1, 4).selectExpr(
+            *("id AS put_id", "'k' AS store_key", "string(least(id DIV 2, 12)) AS url"),
+            *("timestamp_seconds(id) AS saved_at", "binary(string(id)) AS body"),
+        )
+    )
+    with pytest.raises(OSError, match="crash"):
+        archive.prune(at(0))
+    assert stored_rows(archive.folder, "writes") == 24 and archive.inventory().count() == 32
+
+    monkeypatch.setattr(write_log, "_MOST_BROADCAST_IDS", 6)
+    archive.prune(at(0))
+    kept = [*range(1, 24, 2), 31]
+    assert moves_bodies == [False, False, True] and stored_rows(archive.folder, "writes") == len(kept)
+    assert_same_rows(archive.read("writes").select("put_id", "body"), [(n, b"%d" % n) for n in kept])
+    assert_same_rows(archive.read("removed").select("put_id"), [(n,) for n in range(32) if n not in kept])
+
+
 def exported(spark, folder: Path, urls: list[str], per_file: int) -> dict[Path, list[str]]:
     """Each file of an export with the addresses in it, as an XML parser reads them."""
     writes = frame(spark, "page_store", [(n, "key", url, at(0.5), b"") for n, url in enumerate(urls)])
