@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import urls
+from crawlframe.operators.addresses import with_host
 from crawlframe.operators.backlog import Downloads
 from crawlframe.operators.downloader import Client, fetch_urls
 from crawlframe.operators.frontier import unseen
@@ -80,7 +81,8 @@ class CapturedWeb(Web):
 class BucketedWeb(CapturedWeb):
     """A replay for jobs of many steps. Each URL's deciding answer is stored once in `folder`, bucketed by URL.
 
-    A visit then reads only the shards of its own URLs, and sends these to the bodies: none is moved or sorted.
+    A visit then reads only the shards of its own URLs, and sends these to the bodies: none is moved or sorted. The
+    robots.txt policies are stored by host in the same way, and only those of a visit's own hosts leave the scan.
     """
 
     def __init__(
@@ -92,16 +94,15 @@ class BucketedWeb(CapturedWeb):
             "policies": host_policies(robots_files, user_agent),
         }
         schemas = {name: table.schema.toNullable().toDDL() for name, table in self._tables.items()}
-        self._store = KeyedStore(responses.sparkSession, folder, schemas, {"answers": "url"})
+        self._store = KeyedStore(responses.sparkSession, folder, schemas, {"answers": "url", "policies": "host"})
 
     @cached_property
     def _stored(self) -> KeyedStore:
         self._store.commit(append=self._tables, label="import")
         return self._store
 
-    @cached_property
-    def _policies(self) -> DataFrame:
-        return self._stored.read("policies")
+    def policies(self, queue: DataFrame) -> DataFrame:
+        return self._stored.for_join("policies", with_host(queue))
 
     def visit(self, queue: DataFrame, step: str, bodies: bool = True) -> DataFrame:
         gated, answers = self._stored.join_sides("answers", self.gate(queue), like=queue)

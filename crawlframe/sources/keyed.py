@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate
 from uuid import uuid4
 
@@ -197,6 +197,13 @@ class KeyedStore(Store):
         return self._files.subfolders(path, 1)
 
 
+def keyed_copy(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Compute the static side of a stream's join once, into a working table. Returns its `for_join`."""
+    store = KeyedStore(rows.sparkSession, None, {"rows": rows.schema.toNullable().toDDL()}, {"rows": key})
+    store.commit(append={"rows": rows})
+    return partial(store.for_join, "rows")
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """A name for an external table. Spark knows of buckets only through its catalog; files and plans outlive it."""

@@ -20,7 +20,7 @@ from crawlframe.operators.uploads import save_pages
 from crawlframe.plans.state import OUTCOME, TABLES
 from crawlframe.plans.web import Web
 from crawlframe.sources.archive import PageArchive
-from crawlframe.sources.keyed import KeyedStore
+from crawlframe.sources.keyed import KeyedStore, keyed_copy
 from crawlframe.sources.objects import ObjectStore
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.store import Store
@@ -63,14 +63,19 @@ class PolitenessService(KeyedStore):
         super().__init__(spark, folder, {"starts": starts, "hosts": hosts}, {"hosts": "host"})
 
     def start(self, items: DataFrame, policies: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Consume `(item_id, url, enqueued_at)` in `item_id` order; blocked and invalid items take no slot."""
+        """Consume `(item_id, url, enqueued_at)` in `item_id` order; blocked and invalid items take no slot.
+
+        The `policies` are computed once, as they are now, and a batch looks up those of its own hosts.
+        """
+        policies_of = keyed_copy(policies, "host")
 
         def latest(hosts: DataFrame) -> DataFrame:
             return hosts.groupBy("host").agg(F.max("free_at").alias("free_at"))
 
         def schedule(batch: DataFrame, label: str) -> None:
-            allowed = apply_robots(batch, policies).where("allowed")
-            ready = lookup(allowed, latest(self.for_join("hosts", with_host(batch))), "host", "left").selectExpr(
+            touched = with_host(batch)
+            allowed = apply_robots(batch, policies_of(touched)).where("allowed")
+            ready = lookup(allowed, latest(self.for_join("hosts", touched)), "host", "left").selectExpr(
                 "item_id", "host", "delay_ms", "greatest(enqueued_at, free_at) AS ready_at"
             )
             starts = materialize(politeness_slots(ready, "ready_at", ["item_id"]))

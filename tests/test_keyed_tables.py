@@ -100,6 +100,21 @@ def test_a_visit_moves_no_body_and_reads_only_the_shards_of_its_urls(spark, samp
     assert "body" not in exchanged_columns(web.visit(queue, "with broadcasts"))
 
 
+def test_a_visit_takes_only_the_policies_of_its_own_hosts(spark):
+    session = without_broadcasts(spark)
+    robots_files = session.range(2000).selectExpr(
+        *("id AS fetch_id", "concat('h', id, '.test') AS host", "timestamp_seconds(0) AS fetched_at"),
+        *("200 AS status_code", r"concat('User-agent: *\nDisallow: /', id) AS body"),
+    )
+    verdicts = [("http://h7.test/7", False), ("http://h7.test/8", True), ("http://new.test/7", True), ("%", False)]
+    web = BucketedWeb(frame(session, "responses", []), robots_files)
+    queue = frame(session, "url string", [(url,) for url, _ in verdicts])
+    policies = web.policies(queue)
+    assert rows_of(policies.select("host")) == [("h7.test",)] and "rules" not in exchanged_columns(policies)
+    assert 1 <= len(shards_read(policies)) <= 3
+    assert_same_rows(web.gate(queue).select("url", "allowed"), verdicts)
+
+
 def test_a_few_claims_read_only_their_partitions_of_the_archive(spark):
     session = without_broadcasts(spark)
     session.conf.set(MIN_SHARDS_SETTING, "8")
