@@ -7,6 +7,7 @@ from crawlframe.operators.pages import latest
 from crawlframe.sources.bucket import IS_UNSAFE_KEY, read_bucket, withdraw_objects, write_bucket
 from crawlframe.sources.scratch import materialize, scratch_scope
 from crawlframe.sources.store import Store
+from crawlframe.sources.tables import spread
 
 # The folders above a safe key, which has at most 1024 bytes.
 _FOLDERS = "transform(slice(split(store_key, '/'), 2, 1024), (name, n) -> substring_index(store_key, '/', n + 1))"
@@ -31,7 +32,7 @@ def publish_objects(writes: DataFrame, bucket: str, quarantine_folder: str | Non
         objects = latest(writes, "store_key", body=F.col("body")).join(folders.distinct(), "store_key", "left")
         objects = materialize(objects.withColumn("status", F.expr(status)))
         withdraw_objects(objects.where("status = 'is_folder'"), bucket, f"{folder}/withdrawn", manifest)
-        saves = write_bucket(objects.where("status = 'published'"), bucket, escaped=False, manifest=manifest)
+        saves = write_bucket(spread(objects.where("status = 'published'")), bucket, escaped=False, manifest=manifest)
         failed = objects.join(saves.where("save_error IS NOT NULL"), "store_key", "left_semi")
         set_aside = objects.where("status != 'published'").union(failed.withColumn("status", F.lit("write_failed")))
         store.commit(replace={"quarantine": set_aside})

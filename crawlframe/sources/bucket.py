@@ -114,9 +114,9 @@ def open_bucket(spark: SparkSession, folder: str, escaped: bool = True) -> Folde
 def write_bucket(objects: DataFrame, folder: str, escaped: bool = True, manifest: str | None = None) -> DataFrame:
     """Write rows of `(store_key, body)` with distinct keys as files, and return `(store_key, save_ms, save_error)`.
 
-    A file that cannot be written stops no other, and a repeated task writes the same bytes to the same paths. The keys
-    written go into the manifest: in the folder `manifest`, or else inside an escaped bucket. A bucket that had files
-    before it had a manifest gets none.
+    Each task writes the rows that it holds. A file that cannot be written stops no other, and a repeated task writes
+    the same bytes to the same paths. The keys written go into the manifest: in the folder `manifest`, or else inside an
+    escaped bucket. A bucket that had files before it had a manifest gets none.
     """
     spark, files = objects.sparkSession, FileSystem(objects.sparkSession, folder)
     files.make_folder(folder)

@@ -29,20 +29,25 @@ def save_objects(objects: DataFrame, store: ObjectStore, *order: str) -> DataFra
     """Save each row's `body` under its `store_key`, and add that save's `save_ms` and `save_error`.
 
     Rows with a null body are passed through. A failed save is not retried and stops no other. The saves of one key are
-    made by one task, by the columns `order`, so the last one that succeeds wins, also when a task is repeated. Write
-    the result down before using it twice: every action on it saves again.
+    made by one task, by the columns `order`, so the last one that succeeds wins, also when a task is repeated. Without
+    an `order` the keys have to be distinct, and no body is moved. Write the result down before using it twice: every
+    action on it saves again.
     """
-    # Rows without a key are dealt evenly.
-    place = F.coalesce("store_key", F.concat_ws(" ", *order))
-    in_order = objects.repartition(task_count(objects.sparkSession), place).sortWithinPartitions("store_key", *order)
+    if order:
+        # Rows without a key are dealt evenly.
+        place = F.coalesce("store_key", F.concat_ws(" ", *order))
+        objects = objects.repartition(task_count(objects.sparkSession), place).sortWithinPartitions("store_key", *order)
     schema = StructType([*objects.schema, *StructType.fromDDL("save_ms bigint, save_error string")])
-    return in_order.mapInArrow(partial(_save_all, store), schema)
+    return objects.mapInArrow(partial(_save_all, store), schema)
 
 
-def load_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
-    """`(store_key, body)` for each distinct `store_key`, with a null body where the store has none."""
+def load_objects(keys: DataFrame, store: ObjectStore, strict: bool = True) -> DataFrame:
+    """`(store_key, body)` for each distinct `store_key`, with a null body where the store has none.
+
+    A failed load fails its task if `strict`, and otherwise gives a null body too.
+    """
     dealt = keys.select("store_key").distinct().repartition(task_count(keys.sparkSession))
-    return dealt.mapInArrow(partial(_load_all, store), "store_key string, body binary")
+    return dealt.mapInArrow(partial(_load_all, store, strict), "store_key string, body binary")
 
 
 def _save_all(store: ObjectStore, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +67,16 @@ def _save_all(store: ObjectStore, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield timed.append_column("save_error", pa.array([failure for _, failure in saves], pa.string()))
 
 
-def _load_all(store: ObjectStore, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _load_all(store: ObjectStore, strict: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def load(key: str) -> bytes | None:
+        try:
+            return store.load(key)
+        except Exception:
+            if strict:
+                raise
+            return None
+
     for batch in batches:
         for start in range(0, len(batch), _OBJECTS_PER_BATCH):
             keys = batch.slice(start, _OBJECTS_PER_BATCH)
-            yield keys.append_column("body", pa.array(map(store.load, keys["store_key"].to_pylist()), pa.binary()))
+            yield keys.append_column("body", pa.array(map(load, keys["store_key"].to_pylist()), pa.binary()))

@@ -21,7 +21,7 @@ from crawlframe.plans.state import OUTCOME, TABLES
 from crawlframe.plans.web import Web
 from crawlframe.sources.archive import PageArchive
 from crawlframe.sources.keyed import KeyedStore, keyed_copy
-from crawlframe.sources.objects import ObjectStore
+from crawlframe.sources.objects import ObjectStore, load_objects
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.store import Store
 from crawlframe.streaming.events import once_each
@@ -120,7 +120,7 @@ class ParseService(Store):
     def start(
         self,
         claims: DataFrame,
-        archive: PageArchive,
+        archive: PageArchive | ObjectStore,
         cross_domain: bool = False,
         every: str | None = None,
         parser: Parser | None = None,
@@ -128,11 +128,14 @@ class ParseService(Store):
         """Consume `(claim_id, url, store_key, depth)`, each `claim_id` once.
 
         A batch reads only the partitions of `archive` that hold its pages, as they are then, so pages that were
-        stored after the start are found.
+        stored after the start are found. From an object store, each of its pages is loaded once by the task that parses
+        it, and a failed load is a download error like a missing page.
         """
 
         def parse(batch: DataFrame, label: str) -> None:
-            parsed = materialize(discovery.parse_objects(batch, archive.load(batch), cross_domain, parser))
+            is_table = isinstance(archive, PageArchive)
+            pages = archive.load(batch) if is_table else load_objects(batch, archive, strict=False)
+            parsed = materialize(discovery.parse_objects(batch, pages, cross_domain, parser))
             links = parsed.selectExpr("claim_id", "explode(targets) AS url", "depth + 1 AS depth")
             tables = {
                 "children": links.groupBy(links.columns).agg(F.count("*").alias("n_links")),

@@ -9,7 +9,7 @@ from crawlframe.sources.http import InstantClock
 from crawlframe.sources.store import Store
 from crawlframe.streaming.crawl import StreamingCrawl
 from tests.helpers import assert_same_rows, rows_of, write_tables
-from tests.sites import HOME, OUTCOMES, LoggingTransport
+from tests.sites import BODIES, HOME, OUTCOMES, LoggingTransport
 
 
 @pytest.fixture
@@ -35,9 +35,11 @@ def test_a_report_takes_no_state():
 
 
 def test_crawl_and_export(spark, tmp_path, made_up_site):
-    command_line.main(["crawl", "--state", f"{tmp_path}/state", "--seed", f"{HOME},{HOME}%zz", "--max-waves", "1"])
+    one_wave = ["--seed", f"{HOME},{HOME}%zz", "--max-waves", "1", "--bucket", f"{tmp_path}/bucket"]
+    command_line.main(["crawl", "--state", f"{tmp_path}/state", *one_wave])
     command_line.main(["export", "--state", f"{tmp_path}/state", "--data", f"{tmp_path}/tables"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/tables/page_store.parquet").select("url")) == [(HOME,)]
+    assert (tmp_path / "bucket" / "a.test" / "index.html").read_bytes() == BODIES[HOME]
 
 
 def test_fetcher_and_parser_feed_each_other(spark, tmp_path, made_up_site):
