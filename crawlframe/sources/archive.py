@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions import urls
 from crawlframe.operators.skew import sieve
 from crawlframe.sources.keyed import KeyedStore
+from crawlframe.sources.store import READERS_S
 
 _OBJECTS = (
     "store_key string, saved_at timestamp, generation int, put_id bigint, url string, body binary, "
@@ -36,7 +37,7 @@ class PageArchive(KeyedStore):
     held is freed by a later upsert, once readers have had `readers_s` seconds to finish.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, readers_s: float = 600):
+    def __init__(self, spark: SparkSession, folder: str | None = None, readers_s: float = READERS_S):
         keys = {"objects": "store_key", "writes": "put_id"}
         super().__init__(spark, folder, {"objects": _OBJECTS, "writes": _WRITES}, keys)
         self._readers_s = readers_s

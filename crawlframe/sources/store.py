@@ -26,6 +26,9 @@ from crawlframe.sources.files import FileSystem
 from crawlframe.sources.scratch import NO_SUCCESS_FILE, observed, scratch_folder
 from crawlframe.sources.tables import conform
 
+#: How many seconds superseded rows are kept by default for readers outside the writing job.
+READERS_S = 600
+
 _RECORD = "_commit.json"
 
 # The current folders that this process has written. No others are ever removed.

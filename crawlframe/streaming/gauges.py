@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crawlframe.functions.times import floor_to
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.store import Store
+from crawlframe.sources.store import READERS_S, Store
 from crawlframe.streaming.events import on_time, once_each
 from crawlframe.streaming.runner import consume
 
@@ -66,16 +66,18 @@ class QueueGauges(Store):
     """Each queue's traffic, backlog and oldest waiting entry in `gauges`, for events in any order.
 
     `ledger` holds what the gauges are made from: each queue's totals, under a null `entry_id`, and the
-    entries that are waiting. Its size follows the backlog, not the history.
+    entries that are waiting. Its size follows the backlog, not the history: what a batch replaces is freed by a later
+    one, once readers have had `readers_s` seconds to finish.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, readers_s: float = READERS_S):
         totals = "queue_name string, n_pushed bigint, n_popped bigint, depth bigint"
         tables = {
             "ledger": f"{totals}, entry_id bigint, pushed_at timestamp",
             "gauges": f"{totals}, n_waiting bigint, oldest_waiting_at timestamp",
         }
         super().__init__(spark, folder, tables)
+        self._readers_s = readers_s
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume `(event_id, ts, queue_name, entry_id, delta)`, each `event_id` once."""
@@ -103,6 +105,7 @@ class QueueGauges(Store):
                 F.expr("min(pushed_at) FILTER (WHERE entry_id IS NOT NULL) AS oldest_waiting_at"),
             )
             self.commit(replace={"ledger": ledger, "gauges": gauges}, label=label)
+            self.free(self._readers_s)
 
         return consume(changes, self, "gauges", record, every, stateful=True)
 

@@ -1,7 +1,8 @@
 """Telling another service that there is work, through one flat folder of signals.
 
 A file stream lists all its folders on every trigger, and a `Store` has one for each commit. So a producer leaves one
-small signal per commit, and its consumer streams these and reads the commits that lie beyond its own cursor.
+small signal per commit, and its consumer streams these and reads the commits that lie beyond its own cursor. A signal
+thus says all that earlier ones did, and takes their place: the folder stays small however long the services run.
 """
 
 from uuid import uuid4
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame
 from crawlframe.sources.files import FileSystem
 from crawlframe.sources.store import Store
 
+# By folder, the last signal that this process has written. No others are ever removed.
+_own_signals: dict[str, str] = {}
+
 
 def signal(store: Store, topic: str, version: int) -> None:
     """Announce that the store has something as of `version`, unless that is 0. Repeating it does nothing."""
@@ -19,13 +23,16 @@ def signal(store: Store, topic: str, version: int) -> None:
     if version and not files.exists(f"{folder}/{version}"):
         files.write_text(unfinished, str(version))
         files.rename(unfinished, f"{folder}/{version}")
+        if folder in _own_signals:
+            files.remove(_own_signals[folder])
+        _own_signals[folder] = f"{folder}/{version}"
 
 
 def signals(store: Store, topic: str) -> DataFrame:
-    """The `version` of every signal on a topic, past and future, as a stream."""
+    """The `version` of the signals on a topic, as a stream. One that was replaced before it is read is skipped."""
     folder = _folder(store, topic)
     FileSystem(store.spark, folder).make_folder(folder)
-    return store.spark.readStream.text(folder).selectExpr("int(value) AS version")
+    return store.spark.readStream.option("ignoreMissingFiles", True).text(folder).selectExpr("int(value) AS version")
 
 
 def _folder(store: Store, topic: str) -> str:

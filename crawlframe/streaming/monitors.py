@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crawlframe.functions.times import millis_between
 from crawlframe.operators.skew import OrderedGroups, Running
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.store import Store
+from crawlframe.sources.store import READERS_S, Store
 from crawlframe.streaming.events import LATENESS, on_time, once_each
 from crawlframe.streaming.runner import consume
 
@@ -22,7 +22,10 @@ _HOST_FETCHES = "op = 'fetch' AND host IS NOT NULL"
 
 
 class Monitor(Store, ABC):
-    """A view with the tables `settled` and `provisional`, and the `open` rows that the next batch needs."""
+    """A view with the tables `settled` and `provisional`, and the `open` rows that the next batch needs.
+
+    What a batch replaces is freed by a later one, once readers have had `readers_s` seconds to finish.
+    """
 
     #: The events that the view uses, as a SQL condition, and their columns other than id and times.
     events: str
@@ -31,9 +34,10 @@ class Monitor(Store, ABC):
     result_schema: str
     open_schema: str
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, readers_s: float = READERS_S):
         tables = {"settled": self.result_schema, "provisional": self.result_schema, "open": self.open_schema}
         super().__init__(spark, folder, tables)
+        self._readers_s = readers_s
 
     @abstractmethod
     def advance(self, events: DataFrame, still_open: DataFrame) -> DataFrame:
@@ -58,6 +62,7 @@ class Monitor(Store, ABC):
                 replace={"open": still_open, "provisional": self.publish(still_open)},
                 label=label,
             )
+            self.free(self._readers_s)
 
         events = on_time(log).where(self.events).select("event_id", "ts", "arrived_at", *self.columns)
         return consume(once_each(events, "event_id", "arrived_at"), self, "monitor", record, every, stateful=True)
