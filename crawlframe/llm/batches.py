@@ -50,7 +50,10 @@ def map_slices(
 
     @F.arrow_udf(result_type)
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(values[part]) for values in batches for part in slices(values, slice_bytes))
+        yield from (function(values[part]) for values in batches for part in slices(values, slice_bytes))
+        # A worker outlives its task, and while it idles its allocators would keep what the next stage needs.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return by_slice(column)
 
