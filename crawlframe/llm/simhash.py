@@ -142,7 +142,9 @@ def _verified(signatures: DataFrame, max_distance: int) -> DataFrame:
     """Equal segments share all their signatures; they meet under the first only, where `hidden` is null."""
     hidden = "if(wildcard = 0, NULL, getbit(segment, wildcard))"
     index = signatures.selectExpr("signature", "fingerprint", f"{hidden} AS hidden")
-    candidates = index.toDF("signature", "src", "src_bit").join(index.toDF("signature", "dst", "dst_bit"), "signature")
+    # Spark takes the index for as small as the fingerprints, of which it has 64 rows each, and would broadcast it.
+    others = index.toDF("signature", "dst", "dst_bit").hint("merge")
+    candidates = index.toDF("signature", "src", "src_bit").join(others, "signature")
     return candidates.where(
         f"src < dst AND coalesce(src_bit != dst_bit, true) AND bit_count(src ^ dst) <= {max_distance}"
     ).select("src", "dst")

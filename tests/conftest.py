@@ -12,11 +12,12 @@ from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import tests
 from crawlframe.operators.skew import CHUNK_ROWS_SETTING
 from crawlframe.session import build_session
+from crawlframe.sources import scratch
 from crawlframe.sources.keyed import MIN_SHARDS_SETTING
 
 cloudpickle.register_pickle_by_value(tests)
@@ -52,6 +53,19 @@ def tiny_chunks(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(CHUNK_ROWS_SETTING)
 
 
+@pytest.fixture
+def steps(monkeypatch) -> list[DataFrame]:
+    """What has been written as a working table so far, for looking at the plans inside a job."""
+    written, write_table = [], scratch.write_table
+
+    def noting(rows: DataFrame, *arguments, **options) -> DataFrame:
+        written.append(rows)
+        return write_table(rows, *arguments, **options)
+
+    monkeypatch.setattr(scratch, "write_table", noting)
+    return written
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

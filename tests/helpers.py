@@ -54,6 +54,12 @@ def exchanged_columns(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
+def broadcast_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that the plan broadcasts."""
+    inputs = re.findall(r"BroadcastExchange\nInput.*", physical_plan(rows, "formatted"))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def stored_bytes(folder: str | Path) -> int:
     return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))
 

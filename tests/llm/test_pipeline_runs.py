@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.helpers import arrow_table, rows_of
+from tests.helpers import arrow_table, broadcast_columns, rows_of
 from tests.llm.brute_force import DOCS, prose, simhash
 
 
@@ -64,3 +64,11 @@ def test_what_line_dedup_leaves_of_copies_and_leaks_goes_too(spark, tmp_path):
     pq.write_table(items, tmp_path / "benchmark.parquet")
     kept = sorted(rows_of(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id")))
     assert [list(texts)[doc_id] for doc_id, in kept] == ["original", "only the instruction", "left long enough"]
+
+
+def test_deduplicating_documents_broadcasts_no_signature(spark, tmp_path, steps):
+    texts = [(1, prose(0, 80)), (2, prose(0, 80)), (3, prose(1, 80))]
+    pq.write_table(arrow_table(DOCS, texts), tmp_path / "documents.parquet")
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(rows_of(corpus_pipeline.deduplicate_documents(spark, docs, str(tmp_path)))) == [texts[0], texts[2]]
+    assert steps and not any("signature" in broadcast_columns(step) for step in steps)
