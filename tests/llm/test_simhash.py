@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from crawlframe.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, broadcast_columns, frame, rows_of
 from tests.llm.brute_force import DOCS, prose, simhash_groups
 
 
@@ -39,3 +39,9 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(drop_near_duplicates(docs), [rows[1], rows[3], rows[6], rows[8]])
     groups = near_duplicate_groups(docs).select("component_id", "component_size")
     assert_same_rows(groups, [(9, 2)] * 2 + [(4, 4)] * 4 + [(None, 2)] * 2 + [(2, 2)] * 2)
+
+
+def test_the_index_is_not_broadcast_however_small_the_fingerprints_look(spark):
+    pairs = close_pairs(spark.range(4).toDF("fingerprint"))
+    assert sorted(map(tuple, pairs.collect())) == list(combinations(range(4), 2))
+    assert not broadcast_columns(pairs)
