@@ -68,8 +68,9 @@ def hubs_and_authorities(graph: Graph, iterations: int = 20) -> DataFrame:
 
 
 def _pass_along(edges: DataFrame, scores: DataFrame, forward: bool) -> DataFrame:
+    """Each task hashes its share of the scores. A broadcast would pass through the driver again in every step."""
     routes = edges.select(["src", "dst"] if forward else ["dst", "src"]).toDF("id", "receiver")
-    return lookup(routes, scores, "id").groupBy("receiver").sum("score").toDF("id", "score")
+    return lookup(routes, scores.hint("shuffle_hash"), "id").groupBy("receiver").sum("score").toDF("id", "score")
 
 
 def _normalized(scores: DataFrame) -> DataFrame:

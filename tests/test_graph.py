@@ -5,10 +5,10 @@ from itertools import pairwise
 
 import pytest
 
-from crawlframe.graph import communities, components, paths
+from crawlframe.graph import communities, components, paths, ranking
 from crawlframe.graph.edges import Graph
 from tests.brute_force import graphs
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, broadcast_columns, frame, rows_of
 
 
 def graph_of(spark, edges: set) -> Graph:
@@ -76,3 +76,11 @@ def test_click_depth_has_no_limit(spark, monkeypatch, max_links):
     links = frame(spark, "parent_url string, url string", [*pairwise(pages), ("https://a.test/?x", pages[9])])
     expected = [(url, n, pages[n - 1] if n else None) for n, url in enumerate(pages)]
     assert_same_rows(paths.click_depth(links).drop("host"), [*expected, ("https://a.test/?x", None, None)])
+
+
+def test_hubs_and_authorities_broadcast_nothing_while_they_iterate(spark, steps):
+    graph = graph_of(spark, {(hub, authority) for hub in "ab" for authority in "wxyz"})
+    steps.clear()
+    scores = ranking.hubs_and_authorities(graph, iterations=5)
+    assert_same_rows(scores, [(name, 0.5, 0.0) for name in "ab"] + [(name, 0.0, 0.25) for name in "wxyz"])
+    assert steps and not any(map(broadcast_columns, steps))
