@@ -39,7 +39,8 @@ def parse_objects(
     claims: DataFrame, objects: DataFrame, cross_domain: bool, parser: Parser | None = None, by: str = "store_key"
 ) -> DataFrame:
     """`parse_claims` against a table that has one `body` for each key or URL, and little that is not claimed."""
-    extracts = _extracted(objects.select(by, "body"), parser).drop("body")
+    # Going by their compressed pages, Spark would broadcast the links of every batch.
+    extracts = _extracted(objects.select(by, "body"), parser).drop("body").hint("merge")
     return _resolved(lookup(claims, extracts, by, "left"), cross_domain)
 
 

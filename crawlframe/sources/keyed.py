@@ -36,6 +36,8 @@ _MOST_PUSHED_CELLS = 20_000
 # Up to this much of a step's rows is held in one task's hash table, which cannot spill.
 _MOST_HASHED_BYTES = 64 << 20
 _HASHED_ROW_OVERHEAD = 64
+# Up to this size on disk a table is broadcast whole, which takes it through the driver again in every step.
+_MOST_BROADCAST_BYTES = 512 << 10
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(1 << 20), "parquet.block.row.count.limit": "10000"}
 # A partition is named like `shard_of_64=7`.
 _SHARD_OF = "shard_of_"
@@ -75,19 +77,22 @@ class KeyedStore(Store):
         return self._within(table, self._footprint(table, wanted.select(self._keys[table])))
 
     def is_small(self, table: str) -> bool:
-        """Whether Spark would broadcast all of the table, so that looking for its relevant parts does not pay."""
-        limit = _broadcast_bytes(self.spark)
-        return all(size <= limit for size in accumulate(map(self._size, self.paths(table))))
+        """Whether the table is within Spark's broadcast limit, so that looking for its relevant parts does not pay."""
+        return self._fits(table, _broadcast_bytes(self.spark))
 
     def for_join(self, table: str, wanted: DataFrame) -> DataFrame:
-        """All of a table that `is_small`. Else the rows whose key is in `wanted`, so that a join moves no others."""
+        """All of a table that `is_small`. Else the rows whose key is in `wanted`, so that a join moves no others.
+
+        Unless the table is tiny, the rows are marked to be joined by a shuffle and not by a broadcast.
+        """
         if not (folders := self.paths(table)):
             return self.read(table)
         if self.is_small(table):
-            return self.spark.read.load(_merged(folders), "parquet", self._schemas[table], recursiveFileLookup=True)
+            whole = self.spark.read.load(_merged(folders), "parquet", self._schemas[table], recursiveFileLookup=True)
+            return whole if self._is_tiny(table) else whole.hint("merge")
         key = self._keys[table]
         keys, stored = self.join_sides(table, self._typed(table, wanted.select(key)).distinct())
-        return keys.join(stored, key).select(stored.columns)
+        return keys.join(stored, key).select(stored.columns).hint("merge")
 
     def join_sides(self, table: str, rows: DataFrame, like: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """A step's `rows`, one per key, and the stored rows `near` them, ready to be joined on the key.
@@ -110,17 +115,16 @@ class KeyedStore(Store):
         Offers that are measured to be few are broadcast to their shards, so that no task is started for the others.
         """
         key = self._keys[table]
-        if self.is_small(table):
+        if self._is_tiny(table):
             return offers.join(self.for_join(table, offers).select(key), key, "left_anti")
+        if self.is_small(table):
+            return _unmatched(*self.join_sides(table, offers), key)
         footprint, n_shards = self._footprint(table, offers), _n_shards(self.paths(table))
         seen = self._within(table, footprint).select(key)
         if 2 * len(footprint.n_bytes) <= n_shards and sum(footprint.n_bytes.values()) <= _broadcast_bytes(self.spark):
             found = seen.join(F.broadcast(offers.select(key)), key, "left_semi")
             return offers.join(F.broadcast(found), key, "left_anti")
-        # The optimizer would push an anti-join below the repartitioning, and could not hash its left side.
-        dealt = offers.repartition(n_shards, key).hint(footprint.join_hint)
-        marked = dealt.join(seen.withColumn("_is_seen", F.lit(True)), key, "left")
-        return marked.where("_is_seen IS NULL").drop("_is_seen")
+        return _unmatched(offers.repartition(n_shards, key).hint(footprint.join_hint), seen, key)
 
     def tidy(self, table: str, combine: Callable[[DataFrame], DataFrame] | None = None, n_layers: int = 12) -> None:
         """Compact the shards on which `n_layers` commits have piled up, and leave all others alone.
@@ -137,6 +141,12 @@ class KeyedStore(Store):
         elif piled := [folder for folders in by_shard.values() for folder in self._piled(folders, n_layers)]:
             self.commit(append={table: combine(self.read_folders(table, piled))}, retire=piled)
 
+    def _fits(self, table: str, limit: int) -> bool:
+        return all(size <= limit for size in accumulate(map(self._size, self.paths(table))))
+
+    def _is_tiny(self, table: str) -> bool:
+        return self._fits(table, min(_broadcast_bytes(self.spark), _MOST_BROADCAST_BYTES))
+
     def _typed(self, table: str, rows: DataFrame) -> DataFrame:
         """A key's hash depends on its type."""
         key = self._keys[table]
@@ -214,6 +224,12 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _unmatched(dealt: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The optimizer would push an anti-join below the repartitioning, and could not hash its left side."""
+    marked = dealt.join(stored.select(key).withColumn("_is_seen", F.lit(True)), key, "left")
+    return marked.where("_is_seen IS NULL").drop("_is_seen")
+
+
 def _merged(folders: Sequence[str]) -> list[str]:
     """The same files in fewer folders: one for all shards of a commit."""
     n_shards, by_commit = _n_shards(folders), defaultdict(list)
