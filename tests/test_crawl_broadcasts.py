@@ -53,3 +53,8 @@ def test_the_links_of_a_batch_are_not_broadcast(spark):
 def test_a_streaming_crawl_broadcasts_no_policies(spark, many_hosts, steps):
     assert rows_of(streams.stream_crawl(spark, many_hosts)) == [(HOME, 0, "fetched")]
     assert broadcasts_no_rules(steps)
+
+
+def test_a_crawl_broadcasts_no_policies(spark, many_hosts, steps):
+    assert_same_rows(crawling.crawl(spark, many_hosts), [(HOME, 0, "fetched", 1)])
+    assert broadcasts_no_rules(steps)
