@@ -58,3 +58,8 @@ def test_a_streaming_crawl_broadcasts_no_policies(spark, many_hosts, steps):
 def test_a_crawl_broadcasts_no_policies(spark, many_hosts, steps):
     assert_same_rows(crawling.crawl(spark, many_hosts), [(HOME, 0, "fetched", 1)])
     assert broadcasts_no_rules(steps)
+
+
+def test_a_crawl_that_counts_its_events_broadcasts_no_policies(spark, many_hosts, steps):
+    assert rows_of(crawling.record_crawl_events(spark, many_hosts))
+    assert broadcasts_no_rules(steps)
