@@ -63,3 +63,8 @@ def test_a_crawl_broadcasts_no_policies(spark, many_hosts, steps):
 def test_a_crawl_that_counts_its_events_broadcasts_no_policies(spark, many_hosts, steps):
     assert rows_of(crawling.record_crawl_events(spark, many_hosts))
     assert broadcasts_no_rules(steps)
+
+
+def test_a_crawl_with_a_parser_broadcasts_no_policies(spark, many_hosts, steps):
+    assert rows_of(crawling.crawl_with_parser(spark, many_hosts).select("url", "text")) == [(HOME, "Home")]
+    assert broadcasts_no_rules(steps)
