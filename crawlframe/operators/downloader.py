@@ -3,14 +3,15 @@
 import math
 import random
 from collections import deque
-from collections.abc import Iterator
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, closing, nullcontext
 from dataclasses import dataclass, field
 from functools import partial
 from heapq import heappop, heappush
 from itertools import batched, count, groupby, islice
 from operator import itemgetter
+from queue import Empty, SimpleQueue
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,20 +59,20 @@ class Client:
 
     def _serve(self, hosts: dict[str, "_HostQueue"], now_ms: int) -> Iterator[dict]:
         """Threads only make requests and never wait for a turn, so a slow host occupies none."""
-        deadline_ms, running = now_ms + 1000 * self.pass_s, set()
+        deadline_ms = now_ms + 1000 * self.pass_s
         idle = sorted((queue.due_ms(), host) for host, queue in hosts.items())
-        with ThreadPoolExecutor(self.hosts_at_once) as pool:
+        with closing(_Connections(self._attempt, self.hosts_at_once)) as connections:
             while True:
-                due_ms = max(idle[0][0], now_ms) if idle and len(running) < self.hosts_at_once else None
+                due_ms = max(idle[0][0], now_ms) if idle and connections.n_open < self.hosts_at_once else None
                 can_start = due_ms is not None and due_ms <= deadline_ms
-                if can_start and (due_ms == now_ms or not running):
+                if can_start and (due_ms == now_ms or not connections.n_open):
                     now_ms = self.clock.wait_until(due_ms)
-                    running.add(pool.submit(self._attempt, hosts[heappop(idle)[1]].take(now_ms), now_ms))
+                    request = hosts[heappop(idle)[1]].take(now_ms)
+                    connections.start(request, now_ms, is_alone=not idle and not connections.n_open)
                     continue
-                if not running:
+                if not connections.n_open:
                     return
-                done, running = wait(running, min((due_ms - now_ms) / 1000, 60) if can_start else None, FIRST_COMPLETED)
-                for attempt in (future.result() for future in done):
+                if attempt := connections.finished(min((due_ms - now_ms) / 1000, 60) if can_start else None):
                     queue = hosts[attempt["host"]]
                     queue.record(attempt)
                     if queue.fresh or queue.retries:
@@ -92,6 +93,49 @@ class Client:
         return request | reply._asdict() | timing
 
 
+class _Connections:
+    """Requests in flight. They reach their threads by plain queues, as a future each costs more than a fast reply."""
+
+    def __init__(self, attempt: Callable[[dict, int], dict], most: int):
+        self._attempt, self._pool = attempt, ThreadPoolExecutor(most)
+        self._started, self._finished = SimpleQueue(), SimpleQueue()
+        self.n_open = self._n_threads = 0
+
+    def start(self, request: dict, now_ms: int, is_alone: bool) -> None:
+        """The request of a host that `is_alone` can hold up no other, and is made without a change of threads."""
+        self.n_open += 1
+        if is_alone:
+            self._finished.put(self._attempt(request, now_ms))
+            return
+        if self._n_threads < self.n_open:
+            self._n_threads += 1
+            self._pool.submit(self._work)
+        self._started.put((request, now_ms))
+
+    def finished(self, timeout_s: float | None) -> dict | None:
+        """The next attempt to end; None if none does in time."""
+        try:
+            attempt = self._finished.get(timeout=timeout_s)
+        except Empty:
+            return None
+        self.n_open -= 1
+        if isinstance(attempt, BaseException):
+            raise attempt
+        return attempt
+
+    def close(self) -> None:
+        for _ in range(self._n_threads):
+            self._started.put(None)
+        self._pool.shutdown()
+
+    def _work(self) -> None:
+        for request, now_ms in iter(self._started.get, None):
+            try:
+                self._finished.put(self._attempt(request, now_ms))
+            except BaseException as error:
+                self._finished.put(error)
+
+
 class _HostQueue:
     """One host's requests. A URL that backs off steps aside, and goes first once its time has come."""
 

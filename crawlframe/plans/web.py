@@ -144,7 +144,8 @@ class LiveWeb(Web):
         )
         # No two requests to a host start together, so the start tells a URL's attempts apart.
         answers = settled_answers(attempts.withColumn("response_id", F.col("start_ms")), bodies)
-        outcomes = classify_outcomes(gated, answers.drop("total_ms").join(spans, "url"))
+        # Broadcast, the bodies would pass through the driver and be parsed by the few tasks that read the URLs.
+        outcomes = classify_outcomes(gated, answers.drop("total_ms").join(spans.hint("merge"), "url").hint("merge"))
         is_unanswered = F.expr("n_attempts > 0 AND host != '' AND response_id IS NULL") & urls.has_http_scheme("url")
         return outcomes.where(~is_unanswered)
 

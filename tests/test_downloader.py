@@ -3,6 +3,7 @@
 import http.client
 import io
 import os
+import threading
 import time
 from itertools import pairwise
 from types import SimpleNamespace
@@ -10,13 +11,15 @@ from unittest.mock import patch
 from urllib.error import URLError
 from uuid import uuid4
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from crawlframe.operators.backlog import Downloads
 from crawlframe.operators.downloader import Client, fetch_urls
+from crawlframe.plans.web import LiveWeb
 from crawlframe.sources.http import HttpTransport, InstantClock, Reply, Request, SessionTransport, SystemClock
-from tests.helpers import frame, rows_of, stored_bytes, stored_rows
+from tests.helpers import broadcast_columns, frame, rows_of, stored_bytes, stored_rows
 from tests.sites import BODIES, HOME, LoggingTransport
 
 REQUESTS = "url string, host string, delay_ms bigint"
@@ -218,3 +221,28 @@ def test_the_http_transport_travels_to_the_tasks(spark):
     wanted = frame(spark, REQUESTS, [("http://a.test/", "a.test", 1000)])
     attempts = fetch_urls(wanted, Client(over_canned_wire), Downloads(spark)).select("body", "error", "redirects")
     assert rows_of(attempts) == [(b"page", None, [{"status_code": 308, "location": "http://a.test/new"}])]
+
+
+def served(transport, hosts: str) -> list[dict]:
+    """The attempts of one task, given a request for each letter of `hosts`."""
+    timing = {"attempt": 0, "delay_ms": 1000, "free_ms": 0}
+    requests = [{"url": f"http://{host}.test/{n}", "host": host, **timing} for n, host in enumerate(hosts)]
+    batches = Client(transport, InstantClock()).fetch_partition(0, [pa.RecordBatch.from_pylist(requests)])
+    return [attempt for batch in batches for attempt in batch.to_pylist()]
+
+
+def test_the_last_host_of_a_task_is_served_without_changing_threads():
+    attempts = served(lambda request: Reply(200, b"%d" % threading.get_ident()), "aaab")
+    made = sorted((it["host"], it["start_ms"], int(it["body"]) == threading.get_ident()) for it in attempts)
+    assert made == [("a", 0, False), ("a", 1000, True), ("a", 2000, True), ("b", 0, False)]
+
+
+def test_a_transport_that_returns_no_reply_fails_the_task():
+    with pytest.raises(AttributeError):
+        served(lambda request: None, "abc")
+
+
+def test_downloaded_bodies_are_not_broadcast(spark):
+    web = LiveWeb(Client(lambda request: Reply(200, b"page"), InstantClock()), Downloads(spark))
+    visits = web.visit(frame(spark, f"{REQUESTS}, allowed boolean", [(HOME, "a.test", 1000, True)]), "only")
+    assert [row.body for row in visits.collect()] == [b"page"] and not broadcast_columns(visits)
