@@ -19,4 +19,5 @@ def upload_report(claims: DataFrame, letters: DataFrame, store: ObjectStore) ->
     failed = letters.where(F.col("reason") == STORE_FAILED_REASON)
     pages = stored.union(failed.select("url", "depth", urls.storage_key("url"), F.lit("store_failed"), "reason"))
     objects = load_objects(pages, store).select("store_key", body_sha256().alias("object_sha256"))
-    return lookup(pages, objects, "store_key").select(*pages.columns, "object_sha256")
+    # Spark takes the loaded objects for as small as their keys, and would broadcast them.
+    return lookup(pages, objects.hint("merge"), "store_key").select(*pages.columns, "object_sha256")

@@ -1,16 +1,18 @@
 """A failed upload costs one page, in the fetch stage, the fetcher service and both kinds of crawl."""
 
 import time
+from hashlib import sha256
 
 from crawlframe.operators.outcomes import STORE_FAILED_REASON
 from crawlframe.plans import crawl, stages
 from crawlframe.plans.state import CrawlState
+from crawlframe.reports.uploads import upload_report
 from crawlframe.sources.bucket import FolderStore, open_bucket, read_bucket
 from crawlframe.sources.store import Store
 from crawlframe.sources.tables import SCHEMAS
 from crawlframe.streaming.crawl import StreamingCrawl
 from crawlframe.streaming.services import FetchService
-from tests.helpers import assert_same_rows, at, frame, rows_of
+from tests.helpers import assert_same_rows, at, broadcast_columns, frame, rows_of
 from tests.sites import BODIES, HOME, captured_site
 
 REFUSED = f"{HOME}index.html"
@@ -64,3 +66,12 @@ def test_a_folder_of_plain_keys_refuses_single_pages_and_a_rerun_changes_nothing
     assert rows_of(read_bucket(spark, str(tmp_path), escaped=False)) == [("bucket/a.test/p", b"http://a.test/p")]
     assert_same_rows(state.read("claim_checks").select("url"), zip(urls[:2]))
     assert_same_rows(state.read("dead_letters").select("url"), zip(urls[2:]))
+
+
+def test_the_report_does_not_broadcast_what_it_reads_back(spark, tmp_path):
+    store = FolderStore(str(tmp_path))
+    store.save("a.test/index.html", b"page")
+    claims = frame(spark, "url string, depth int, store_key string", [(HOME, 0, "a.test/index.html")])
+    report = upload_report(claims, frame(spark, "url string, depth int, reason string", []), store)
+    assert [row.object_sha256 for row in report.collect()] == [sha256(b"page").hexdigest()]
+    assert not broadcast_columns(report)
