@@ -91,7 +91,9 @@ def _smallest_upstream(edges: DataFrame, undirected: bool = False) -> DataFrame:
         if not measured["n_changed"]:
             return labels.drop("previous")
         routes = edges.unionByName(labels.selectExpr("label AS src", "id AS dst"))
-        passed = lookup(routes, labels.selectExpr("id AS src", "label"), "src").selectExpr("dst AS id", "label")
+        # Broadcast, the labels would be built in the driver's memory once more in every iteration.
+        senders = labels.selectExpr("id AS src", "label").hint("merge")
+        passed = lookup(routes, senders, "src").selectExpr("dst AS id", "label")
         if undirected:
             # Telling its former label moves, in the next iteration, all the nodes that still follow that one.
             passed = passed.unionByName(labels.selectExpr("previous AS id", "label"))

@@ -4,6 +4,9 @@ Cut into `max_distance // 2 + 1` segments, two fingerprints within the distance
 segment. Each segment is indexed once per bit, with that bit as a wildcard, so such a pair shares a signature.
 An equality join on signatures finds the candidates, and their distance is then counted. The segments are up to
 twice as long as exact matching would allow, which keeps chance meetings rare among billions of documents.
+
+Every table here grows with the corpus and takes far more room as a hash table than on disk, which is what Spark goes
+by. So all joins are marked as sort-merge joins: they can spill, and build nothing in the driver's memory.
 """
 
 from functools import partial, reduce
@@ -44,6 +47,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     verdicts = _grouped(docs, shingle_words, max_distance).groupBy(*DOCUMENT_KEY, "is_first").count()
     surplus, measured = materialize_measuring(verdicts.where("NOT is_first OR count > 1"), ties="count_if(is_first)")
+    surplus = surplus.hint("merge")
     kept = attach(docs, surplus.select(*DOCUMENT_KEY), "left_anti", **DOCUMENT_KEY)
     if not measured["ties"]:
         return kept
@@ -79,6 +83,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, bucket_limit: in
         signatures = _variants(segments)
         if not measured["n_crowded"]:
             return reduce(DataFrame.union, found, _verified(signatures, max_distance)).distinct()
+        crowded = crowded.hint("merge")
         found.append(_verified(lookup(signatures, crowded, "signature", "left_anti"), max_distance))
         members = lookup(signatures, crowded, "signature", "left_semi")
         rows, width = materialize(members.select(*rows.columns)), width - width // n_segments
@@ -90,13 +95,13 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     key = F.struct(*DOCUMENT_KEY, "doc_id")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first"), F.count("*").alias("size")))
     links = materialize(close_pairs(distinct, max_distance))
-    labels = connected_labels(links).withColumnRenamed("id", "fingerprint")
+    labels = connected_labels(links).withColumnRenamed("id", "fingerprint").hint("merge")
 
     def labelled(rows: DataFrame) -> DataFrame:
         return lookup(rows, labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
 
     groups = labelled(distinct).groupBy("label").agg(F.min("first").alias("first"), F.sum("size").alias("size"))
-    return lookup(labelled(prints), groups, "label").withColumns({
+    return lookup(labelled(prints), groups.hint("merge"), "label").withColumns({
         "component_id": F.col("first.doc_id"),
         "component_size": F.col("size"),
         "is_first": key == F.col("first"),

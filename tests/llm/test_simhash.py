@@ -45,3 +45,22 @@ def test_the_index_is_not_broadcast_however_small_the_fingerprints_look(spark):
     pairs = close_pairs(spark.range(4).toDF("fingerprint"))
     assert sorted(map(tuple, pairs.collect())) == list(combinations(range(4), 2))
     assert not broadcast_columns(pairs)
+
+
+def test_neither_labels_nor_groups_are_broadcast(spark, steps):
+    drifting = prose(0, 1300).split()
+    texts = list(enumerate(" ".join(drifting[start : start + 1200]) for start in range(0, 40, 2)))
+    expected = simhash_groups(texts)
+    firsts = {group for *_, group in expected}
+    assert len(firsts) < len({bits for _, bits, _ in expected})
+    groups = near_duplicate_groups(frame(spark, DOCS, texts))
+    kept = drop_near_duplicates(frame(spark, DOCS, texts * 2))
+    assert_same_rows(groups.select("doc_id", "component_id"), [(doc_id, group) for doc_id, _, group in expected])
+    assert_same_rows(kept.select("doc_id"), zip(firsts))
+    assert steps and not any(map(broadcast_columns, [*steps, groups, kept]))
+
+
+def test_crowded_buckets_are_not_broadcast(spark, steps):
+    pairs = close_pairs(spark.range(8).toDF("fingerprint"), bucket_limit=4)
+    assert_same_rows(pairs, [(a, b) for a, b in combinations(range(8), 2) if (a ^ b).bit_count() <= 2])
+    assert len(steps) > 1 and not any(map(broadcast_columns, [*steps, pairs]))
