@@ -1,4 +1,7 @@
-"""A whole crawl, breadth first, as a loop of atomic waves over the stored queue."""
+"""A whole crawl, breadth first, as a loop of atomic waves over the stored queue.
+
+A wave's own tables are joined by sort-merge joins. Broadcasts of them would add up in the driver, wave after wave.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -92,7 +95,7 @@ def resume(
                 visits = discovery.parse_pages(visits, cross_domain, parser)
                 visits, page_ms = events.materialize_timed(visits, lasting=True)
                 published.result()
-                following = _next_frontier(visits, None if is_level else unseen(queue, visits), state)
+                following = _next_frontier(visits, None if is_level else unseen(queue, visits.hint("merge")), state)
                 following, measured = materialize_measuring(following, lasting=True, n_urls="count(*)")
             release(frontier)
             frontier, has_work, n_waves = following, measured["n_urls"] or web.owes_outcomes(), n_waves + 1
@@ -112,7 +115,7 @@ def _due(queue: DataFrame, cross_domain: bool) -> DataFrame:
     A found URL waits while a queued page that could link to it is more than one level shallower.
     """
     scoped = queue.withColumn("scope", F.lit("") if cross_domain else F.coalesce(urls.host("url"), F.lit("")))
-    floors = scoped.groupBy("scope").agg(F.min("depth").alias("floor"))
+    floors = scoped.groupBy("scope").agg(F.min("depth").alias("floor")).hint("merge")
     is_due = "NOT (origin = 'link' AND depth > floor + 1L) <=> true"
     return materialize(lookup(scoped, floors, "scope").where(is_due).select(queue.columns))
 
@@ -123,7 +126,7 @@ def _next_frontier(visits: DataFrame, waiting: DataFrame | None, state: CrawlSta
     admitted = state.unseen("visited", offers).selectExpr("url", "depth", "'link' AS origin", "now() AS admitted_at")
     if waiting is None:
         return admitted
-    waiting = waiting.join(offers.withColumnRenamed("depth", "offered"), "url", "left")
+    waiting = waiting.join(offers.withColumnRenamed("depth", "offered").hint("merge"), "url", "left")
     return admitted.union(waiting.selectExpr("url", "least(depth, offered) AS depth", "origin", "NULL AS admitted_at"))
 
 

@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from crawlframe.operators.discovery import parse_objects
+from crawlframe.plans.crawl import crawl
+from crawlframe.plans.state import CrawlState
 from crawlframe.queries import crawling, streams
+from crawlframe.queries.inputs import bucketed_web
+from crawlframe.sources import keyed
 from crawlframe.sources.keyed import KeyedStore
 from tests.helpers import assert_same_rows, at, broadcast_columns, frame, physical_plan, rows_of, write_tables
 
@@ -68,3 +72,18 @@ def test_a_crawl_that_counts_its_events_broadcasts_no_policies(spark, many_hosts
 def test_a_crawl_with_a_parser_broadcasts_no_policies(spark, many_hosts, steps):
     assert rows_of(crawling.crawl_with_parser(spark, many_hosts).select("url", "text")) == [(HOME, "Home")]
     assert broadcasts_no_rules(steps)
+
+
+def test_waves_of_mixed_depths_broadcast_no_urls(spark, tmp_path, steps, monkeypatch):
+    monkeypatch.setattr(keyed, "_MOST_BROADCAST_BYTES", 0)
+    links = {"": "a", "a": "b", "late": "b"}
+    responses = [
+        (n, HOME + path, 0, at(0), 5, 200, "text/html", [], f'<a href="/{target}">on</a>'.encode(), None)
+        for n, (path, target) in enumerate(links.items())
+    ]
+    web, state = bucketed_web(spark, write_tables(tmp_path, responses=responses), None), CrawlState(spark)
+    crawl(frame(spark, "start_urls", [(1, HOME)]), web, state, max_waves=2)
+    reached = crawl(frame(spark, "start_urls", [(2, f"{HOME}late")]), web, state)
+    depths = {"": 0, "late": 0, "a": 1, "b": 1}
+    assert_same_rows(reached.select("url", "depth"), [(HOME + path, depth) for path, depth in depths.items()])
+    assert steps and not any({"url", "scope"} & broadcast_columns(step) for step in steps)
