@@ -36,7 +36,7 @@ _MOST_PUSHED_CELLS = 20_000
 # Up to this much of a step's rows is held in one task's hash table, which cannot spill.
 _MOST_HASHED_BYTES = 64 << 20
 _HASHED_ROW_OVERHEAD = 64
-# Up to this size on disk a table is broadcast whole, which takes it through the driver again in every step.
+# Up to this size on disk a table's keys are broadcast, which takes them through the driver again in every step.
 _MOST_BROADCAST_BYTES = 512 << 10
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(1 << 20), "parquet.block.row.count.limit": "10000"}
 # A partition is named like `shard_of_64=7`.
@@ -83,13 +83,11 @@ class KeyedStore(Store):
     def for_join(self, table: str, wanted: DataFrame) -> DataFrame:
         """All of a table that `is_small`. Else the rows whose key is in `wanted`, so that a join moves no others.
 
-        Unless the table is tiny, the rows are marked to be joined by a shuffle and not by a broadcast.
+        The rows are marked to be joined by a shuffle. Values that many keys share take next to no room on disk, but a
+        broadcast would unpack them all in the driver, in every step.
         """
-        if not (folders := self.paths(table)):
-            return self.read(table)
         if self.is_small(table):
-            whole = self.spark.read.load(_merged(folders), "parquet", self._schemas[table], recursiveFileLookup=True)
-            return whole if self._is_tiny(table) else whole.hint("merge")
+            return self._whole(table).hint("merge")
         key = self._keys[table]
         keys, stored = self.join_sides(table, self._typed(table, wanted.select(key)).distinct())
         return keys.join(stored, key).select(stored.columns).hint("merge")
@@ -116,7 +114,7 @@ class KeyedStore(Store):
         """
         key = self._keys[table]
         if self._is_tiny(table):
-            return offers.join(self.for_join(table, offers).select(key), key, "left_anti")
+            return offers.join(self._whole(table).select(key), key, "left_anti")
         if self.is_small(table):
             return _unmatched(*self.join_sides(table, offers), key)
         footprint, n_shards = self._footprint(table, offers), _n_shards(self.paths(table))
@@ -147,6 +145,12 @@ class KeyedStore(Store):
     def _is_tiny(self, table: str) -> bool:
         return self._fits(table, min(_broadcast_bytes(self.spark), _MOST_BROADCAST_BYTES))
 
+    def _whole(self, table: str) -> DataFrame:
+        """All rows as plain files, without their buckets."""
+        if not (folders := self.paths(table)):
+            return self.read(table)
+        return self.spark.read.load(_merged(folders), "parquet", self._schemas[table], recursiveFileLookup=True)
+
     def _typed(self, table: str, rows: DataFrame) -> DataFrame:
         """A key's hash depends on its type."""
         key = self._keys[table]

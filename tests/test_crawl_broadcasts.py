@@ -87,3 +87,15 @@ def test_waves_of_mixed_depths_broadcast_no_urls(spark, tmp_path, steps, monkeyp
     depths = {"": 0, "late": 0, "a": 1, "b": 1}
     assert_same_rows(reached.select("url", "depth"), [(HOME + path, depth) for path, depth in depths.items()])
     assert steps and not any({"url", "scope"} & broadcast_columns(step) for step in steps)
+
+
+def test_rules_that_many_hosts_share_are_not_broadcast_however_well_they_compress(spark, tmp_path, steps):
+    body = "User-agent: *\n" + "".join(f"Disallow: /section-{n}/\n" for n in range(200))
+    data_dir = write_tables(
+        tmp_path,
+        start_urls=[(1, f"{HOME}section-7/")],
+        robots_files=[(n, f"h{n}.test", at(0), 200, body) for n in range(50)],
+    )
+    counts = crawling.record_crawl_events(spark, data_dir).select("kind", "ok", "n_events")
+    assert_same_rows(counts, [("frontier_push", True, 1), ("frontier_pop", True, 1), ("robots", False, 1)])
+    assert broadcasts_no_rules(steps)
