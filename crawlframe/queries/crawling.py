@@ -84,7 +84,8 @@ def crawl_with_parser(
     parsed = state.read("texts").selectExpr("url", "false AS parse_failed", "text", "n_links")
     failed = state.read("parse_errors").selectExpr("url", "true AS parse_failed")
     reached = state.read("outcomes").select("url", "depth", "outcome")
-    return reached.join(parsed.unionByName(failed, allowMissingColumns=True), "url", "left")
+    # Going by their compressed size, Spark would broadcast the texts of the whole crawl.
+    return reached.join(parsed.unionByName(failed, allowMissingColumns=True).hint("merge"), "url", "left")
 
 
 def record_crawl_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

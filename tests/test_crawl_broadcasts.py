@@ -99,3 +99,9 @@ def test_rules_that_many_hosts_share_are_not_broadcast_however_well_they_compres
     counts = crawling.record_crawl_events(spark, data_dir).select("kind", "ok", "n_events")
     assert_same_rows(counts, [("frontier_push", True, 1), ("frontier_pop", True, 1), ("robots", False, 1)])
     assert broadcasts_no_rules(steps)
+
+
+def test_the_texts_that_a_parser_found_are_not_broadcast(spark, many_hosts):
+    reached = crawling.crawl_with_parser(spark, many_hosts)
+    assert [tuple(row) for row in reached.collect()] == [(HOME, 0, "fetched", False, "Home", 0)]
+    assert not broadcast_columns(reached)
