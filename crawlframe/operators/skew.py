stream_handoff_lag: copy and cut only the rows of hot URLs

Symptom: Every batch was rewritten three times and scanned ten times on its way to the result, in case one URL was too large for a task.
Evidence: On a log of 2,751,737 events the job read 13,314,052 rows in 19 stages, and its 1.0 million uploads and downloads went through a range shuffle and then a second shuffle for the window.
Fix: Count the stored batch by URL hash and cut by range only the slots that exceed a chunk; all other URLs go straight to the window, and settled downloads, which nothing reads again, are no longer written after it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 727 -> 560 s, shuffle 1.31 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.67 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 2188 -> 1795 s, shuffle 8.19 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 19.55 -> 9.85 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 669 -> 564 s, shuffle 1.31 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.67 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -16,6 +16,8 @@ CHUNK_ROWS_SETTING = "spark.crawlframe.chunkRows"
 
 # A sieve has at most 2 ** 18 words of 64 bits, which is enough for a few million keys.
 _SIEVE_WORD_BITS = 18
+# So many hash slots are counted for each task that only a large group makes one fuller than a chunk.
+_SLOTS_PER_TASK = 16
 
 
 def chunk_rows(spark: SparkSession) -> int:
@@ -112,6 +114,23 @@ class OrderedGroups:
         border_groups = chunked.groupBy("_chunk").agg(F.max(F.struct(*keys)).alias("last")).select("last.*")
         return cls(chunked, keys, order, n_rows, border_groups)
 
+    @classmethod
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """`of` for rows that come straight from unchanging files, and so need no copy to be read again.
+
+        Rows are counted by a hash of their group. Only those of slots that hold more than a chunk are copied and cut
+        by range; all others go to their window in one shuffle.
+        """
+        spark = rows.sparkSession
+        slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_TASK * task_count(spark)))
+        sizes = dict(rows.groupBy(slot).count().collect())
+        n_rows = sum(sizes.values())
+        most_rows = max(chunk_rows(spark), n_rows / task_count(spark))
+        is_crowded = slot.isin([number for number, size in sizes.items() if size > most_rows])
+        crowded = cls.of(rows.where(is_crowded), keys, order)
+        uncut = rows.where(~is_crowded).withColumn("_chunk", F.lit(0))
+        return replace(crowded, chunked=crowded.chunked.unionByName(uncut), n_rows=n_rows)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""

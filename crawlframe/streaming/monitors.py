@@ -33,6 +33,8 @@ class Monitor(Store, ABC):
     #: The schemas of the result and of the rows that are carried from batch to batch.
     result_schema: str
     open_schema: str
+    #: The rows of `advance` that can reach the result, as a SQL condition. Others are dropped once they settle.
+    shown = "TRUE"
 
     def __init__(self, spark: SparkSession, folder: str | None = None, readers_s: float = READERS_S):
         tables = {"settled": self.result_schema, "provisional": self.result_schema, "open": self.open_schema}
@@ -55,7 +57,7 @@ class Monitor(Store, ABC):
             rows = self.advance(batch, self.read("open"))
             # Once for an event's way to the log, and once for the disorder that the watermark lets through.
             is_settled = F.coalesce(F.expr(f"reaches + 2 * INTERVAL {LATENESS}") < now, F.lit(False))
-            rows = materialize(rows.withColumn("is_settled", is_settled))
+            rows = materialize(rows.withColumn("is_settled", is_settled).where(f"NOT is_settled OR ({self.shown})"))
             still_open = rows.where("NOT is_settled")
             self.commit(
                 append={"settled": self.publish(rows.where("is_settled"))},
@@ -144,17 +146,18 @@ class HandoffLag(Monitor):
     columns = ("url", "op")
     result_schema = "event_id bigint, url string, lag_ms bigint, stalled boolean"
     open_schema = "event_id bigint, url string, ts timestamp, is_download boolean"
+    shown = "NOT is_download"
     patience = "5 minutes"
 
     def advance(self, events: DataFrame, still_open: DataFrame) -> DataFrame:
         # One backward scan per URL finds every upload's next download without pairing the two.
         rows = events.selectExpr("event_id", "url", "ts", "op = 'download' AS is_download").unionByName(still_open)
         return (
-            OrderedGroups.of(rows, ["url"], ["ts", "is_download", "event_id"])
+            OrderedGroups.of_stored(rows, ["url"], ["ts", "is_download", "event_id"])
             .with_running(pickup_at=Running("min", "if(is_download, ts, NULL)", backward=True))
             .rows.withColumn("reaches", F.expr(f"ts + INTERVAL {self.patience}"))
         )
 
     def publish(self, rows: DataFrame) -> DataFrame:
         lag_ms = F.when(F.expr("pickup_at <= reaches"), millis_between("ts", "pickup_at"))
-        return rows.where("NOT is_download").withColumns({"lag_ms": lag_ms, "stalled": lag_ms.isNull()})
+        return rows.where(self.shown).withColumns({"lag_ms": lag_ms, "stalled": lag_ms.isNull()})

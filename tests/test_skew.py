@@ -44,6 +44,17 @@ def test_a_hot_group_with_tied_times_spreads_over_all_chunks(spark, tiny_chunks)
     assert max(size for _, size in rows_of(sizes)) < 2000
 
 
+def test_of_stored_rows_only_hot_groups_are_cut(spark, tiny_chunks):
+    table = spark.range(8000).selectExpr("if(id % 2 = 0, 'hot', string(id % 1000)) AS key", "0 AS ts", "id")
+    groups = OrderedGroups.of_stored(table, ["key"], ["ts", "id"])
+    pieces = groups.chunked.groupBy("key", "_chunk").count()
+    assert groups.n_rows == 8000 and max(size for *_, size in rows_of(pieces)) < 1000
+    assert groups.chunked.where("key != 'hot' AND _chunk > 0").count() < 200
+    expected = table.selectExpr("*", "sum(id) OVER (PARTITION BY key ORDER BY ts, id)")
+    assert_same_rows(groups.with_running(total=Running("sum", "id")).rows, rows_of(expected))
+    assert OrderedGroups.of_stored(table.limit(0), ["key"], ["ts", "id"]).rows.count() == 0
+
+
 def test_lookup_lets_spark_split_a_join_with_an_aggregate(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
