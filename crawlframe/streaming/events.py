stream_metrics: keep events that count for nothing out of the shuffle

Symptom: The job shuffled about twice the size of the log, because every event was sent to the deduplication by id and remembered there.
Evidence: On a log of 2,751,737 events that exchange moved 2,696,720 rows and 59 of the 79 MB, though most were successful robots checks, uploads and downloads, which only show that their window exists.
Fix: Where the log is read, keep one such event per window in each block of rows, and carry the second timestamp only for clocks that run ahead; counted events are deduplicated as before and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 769 -> 622 s, shuffle 0.88 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3120 -> 1846 s, shuffle 4.07 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 698 -> 631 s, shuffle 0.88 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -16,20 +16,33 @@ def on_time(log: DataFrame) -> DataFrame:
     return log.where(f"arrived_at <= ts + INTERVAL {LATENESS}")
 
 
-def once_each(stream: DataFrame, key: str, event_time: str | None = None) -> DataFrame:
+def once_each(stream: DataFrame, key: str, event_time: str | None = None, alike: str | None = None) -> DataFrame:
     """The stream without copies, which are rows with the same `key`.
 
     With an `event_time` column the result has a watermark, and a key is forgotten once a copy would be late;
     without one, keys are kept for good. `dropDuplicates` on a stream does not combine rows before it
     shuffles them, so copies are first thinned out where they are read, in case one event floods the log.
+
+    Rows that share a value in the column `alike` can stand for each other, so they are thinned out there too: at least
+    one of them is kept. Rows with a null in it are not affected, and the column is dropped.
     """
-    thinned = stream.mapInArrow(partial(_first_rows, key), stream.schema)
+    thinned = stream.mapInArrow(partial(_first_rows, key, alike), stream.schema)
+    if alike:
+        thinned = thinned.drop(alike)
     if event_time is None:
         return thinned.dropDuplicates([key])
     # Spark drops a row that lies exactly on the watermark, which `on_time` still accepts.
     return thinned.withWatermark(event_time, f"{LATENESS} 1 second").dropDuplicates([key, event_time])
 
 
-def _first_rows(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_rows(key: str, alike: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+        rows = _first_of_each(batch, key)
+        if alike:
+            yield _first_of_each(rows.filter(rows[alike].is_valid()), alike)
+            rows = rows.filter(rows[alike].is_null())
+        yield rows
+
+
+def _first_of_each(batch: pa.RecordBatch, column: str) -> pa.RecordBatch:
+    return batch.take(pc.index_in(pc.unique(batch[column]), batch[column]))

@@ -10,14 +10,17 @@ from crawlframe.sources.store import READERS_S, Store
 from crawlframe.streaming.events import on_time, once_each
 from crawlframe.streaming.runner import consume
 
+_COUNTED = {
+    "pages_fetched": "op = 'fetch' AND status_code = 200",
+    "fetch_errors": "op = 'fetch' AND NOT ok",
+    "robots_blocked": "op = 'robots' AND NOT ok",
+    "upload_errors": "op = 'upload' AND NOT ok",
+    "download_errors": "op = 'download' AND NOT ok",
+    "pages_parsed": "op = 'parse' AND ok",
+}
 _COUNTERS = {
-    "pages_fetched": "count_if(op = 'fetch' AND status_code = 200)",
-    "fetch_errors": "count_if(op = 'fetch' AND NOT ok)",
-    "robots_blocked": "count_if(op = 'robots' AND NOT ok)",
-    "upload_errors": "count_if(op = 'upload' AND NOT ok)",
-    "download_errors": "count_if(op = 'download' AND NOT ok)",
-    "pages_parsed": "count_if(op = 'parse' AND ok)",
-    "links_found": "coalesce(sum(if(op = 'parse' AND ok, n_links, NULL)), 0)",
+    **{name: f"count_if({condition})" for name, condition in _COUNTED.items()},
+    "links_found": f"coalesce(sum(if({_COUNTED['pages_parsed']}, n_links, NULL)), 0)",
 }
 
 
@@ -35,15 +38,26 @@ class CrawlCounters(Store):
 
         A node whose clock runs ahead must not drag the watermark along and make punctual events look late.
         So event time stops at the arrival, and such a node's events form a slice of their window.
+
+        An event that no counter counts only shows that its window exists. One does that as well as many, so most
+        of them are dropped before they are shuffled and remembered by id.
         """
-        events = on_time(log).selectExpr(
-            "event_id", "ts", "least(ts, arrived_at) AS event_time", "op", "ok", "status_code", "n_links"
+        is_counted = F.expr(" OR ".join(f"({condition})" for condition in _COUNTED.values()))
+        events = on_time(log).select(
+            "event_id",
+            F.expr("least(ts, arrived_at) AS event_time"),
+            F.expr("if(ts > arrived_at, ts, NULL) AS ts_if_ahead"),
+            F.when(is_counted, None).otherwise(floor_to("ts", self._window_s)).alias("only_opens"),
+            "op",
+            "ok",
+            "status_code",
+            "n_links",
         )
         changes = (
-            once_each(events, "event_id", "event_time")
+            once_each(events, "event_id", "event_time", alike="only_opens")
             .groupBy(
                 F.window("event_time", f"{self._window_s} seconds"),
-                floor_to("ts", self._window_s).alias("window_start"),
+                floor_to("coalesce(ts_if_ahead, event_time)", self._window_s).alias("window_start"),
             )
             .agg(*(F.expr(counter).alias(name) for name, counter in _COUNTERS.items()))
             .selectExpr("window_start", "window.start AS slice_start", *_COUNTERS)
