@@ -4,6 +4,10 @@ Entries are numbered as they are pushed, and written once, in segments that are
 pop reads the segments at the head, moves a cursor and frees those that it has used up.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from crawlframe.sources.store import Store, partition_value
 
 _ENTRY = "queue_pos bigint, url string, depth int, pushed_round int"
 _TABLES = {"seen": "url string", "queue": _ENTRY, "popped": f"{_ENTRY}, popped_round int"}
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 class FifoFrontier(KeyedStore):
@@ -38,8 +43,10 @@ class FifoFrontier(KeyedStore):
     def push(self, offers: DataFrame, round_no: int) -> None:
         """Queue the never-seen, non-empty URLs among `(candidate_id, url, depth)`, each as it was first offered."""
         if not self.has(f"push-{round_no}"):
-            with scratch_scope(self.spark):
-                new = _in_order(self.unseen("seen", first_offers(offers)), "candidate_id")
+            firsts = first_offers(offers)
+            # Against a large seen set they are read to find their shards, and again for the join.
+            with scratch_scope(self.spark), nullcontext() if self.is_small("seen") else _computed_once(firsts):
+                new = _in_order(self.unseen("seen", firsts), "candidate_id")
                 self._append(new, new.rows, round_no, f"push-{round_no}")
             self.tidy("seen")
             self.free()
@@ -98,5 +105,23 @@ class _OffersByPeriod(Store):
     partitions = {"offers": ["period"]}
 
 
+@contextmanager
+def _computed_once(rows: DataFrame) -> Iterator[None]:
+    """Keep `rows` on the executors' disks for the reads in the block, in no more partitions than their size needs."""
+    conf = rows.sparkSession.conf
+    is_unset = conf.get(_COALESCE_CACHED, None) is None
+    if is_unset:
+        conf.set(_COALESCE_CACHED, "true")
+    try:
+        rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        if is_unset:
+            conf.unset(_COALESCE_CACHED)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def _in_order(rows: DataFrame, position: str) -> OrderedGroups:
     return OrderedGroups.of(rows.selectExpr("0 AS line", position, "url", "depth"), ["line"], [position])

@@ -1,5 +1,9 @@
 """The stored first-in, first-out queue: its order, its restarts and what a step costs."""
 
+import pytest
+from pyspark import StorageLevel
+
+from crawlframe.operators.frontier import first_offers
 from crawlframe.plans.fifo import FifoFrontier
 from tests.helpers import assert_same_rows, frame, rows_of, stored_rows
 
@@ -35,3 +39,32 @@ def test_a_step_touches_only_the_ends_of_a_long_queue(spark):
     assert len(read) == 2 and len(set(segments) - set(queue.paths("queue"))) == 1
     sizes = {table: stored_rows(queue.folder, table) for table in ("queue", "popped", "seen")}
     assert sizes == {"queue": 140_001, "popped": 12_000, "seen": 150_001}
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "20000", "10m"])
+def test_a_push_reads_its_offers_once_and_a_small_one_starts_few_tasks(spark, broadcast_bytes):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    context, group = spark.sparkContext, f"push-{broadcast_bytes}"
+    queue, n_read = FifoFrontier(spark), context.accumulator(0)
+    visited = spark.range(20_000).selectExpr("string(id) AS url")
+    queue.take_over(frame(spark, "item_id bigint, url string, depth int", []), visited)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    settings = spark.conf.getAll
+    rows = [(5, "new", 0), (3, "new", None), (3, "new", None), (1, "17", 0), (0, None, 0), (2, "", 0)]
+    offers = frame(spark, OFFERS, rows).mapInArrow(counted, OFFERS)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    queue.push(offers, 1)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert n_read.value == len(rows) and rows_of(queue.waiting()) == [(1, "new", None, 1)]
+    assert first_offers(offers).storageLevel == StorageLevel.NONE and spark.conf.getAll == settings
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds]
+    assert max(info.numTasks for stage in stages if (info := status.getStageInfo(stage))) < 200
+    queue.push(offers.limit(0), 2)
+    assert queue.entries().count() == 1
